@@ -1,0 +1,63 @@
+"""Setting up the lake, landing folder or stream that a named query works on."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filmlake.jobs.load import import_catalogue
+from filmlake.jobs.refresh import catch_up
+from filmlake.operators.ordering import quantile_bounds, range_of
+from filmlake.runtime import scratch_path, spread
+from filmlake.sources.database import Database
+from filmlake.sources.inputs import read_bronze, read_input
+from filmlake.sources.lake import Lake
+from filmlake.sources.uploads import land_uploads
+from filmlake.streaming.journal import stream_input
+
+# A recorded table is fed to a stream in this many deliveries. The stream stops and restarts between them.
+DELIVERIES = 2
+
+
+def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue, ready for work that takes long per row."""
+    return spread(read_bronze(spark, data_dir), "seq")
+
+
+def new_lake(spark: SparkSession, database: Database | None = None) -> Lake:
+    return Lake(spark, scratch_path(spark, "lake"), database=database)
+
+
+def stocked_lake(
+    spark: SparkSession, data_dir: str, layers: Sequence[str] = (), database: Database | None = None
+) -> Lake:
+    """A new lake with the stored catalogue as its bronze table, and the given layers built from it."""
+    lake = new_lake(spark, database)
+    import_catalogue(lake, spread_bronze(spark, data_dir))
+    catch_up(lake, layers)
+    return lake
+
+
+def landed_uploads(spark: SparkSession, data_dir: str) -> str:
+    """A new landing folder that holds all recorded uploads as files."""
+    folder = scratch_path(spark, "landing")
+    land_uploads(read_input(spark, data_dir, "upload_files"), folder)
+    return folder
+
+
+def deliveries(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
+    """All of ``rows`` in consecutive parts, by rising ``arrival``. Equal values arrive together."""
+    part = range_of(arrival, quantile_bounds(rows, arrival, DELIVERIES))
+    return (rows.where(part == number) for number in range(DELIVERIES))
+
+
+def replay_input(
+    spark: SparkSession, data_dir: str, name: str, arrival: str, run: Callable[[DataFrame], None]
+) -> None:
+    """Feed a whole input table to a streaming job, starting the job anew for each delivery."""
+    folder = scratch_path(spark, name)
+    for delivery in deliveries(read_input(spark, data_dir, name), F.col(arrival).cast("bigint")):
+        delivery.write.mode("append").parquet(folder)
+        run(stream_input(spark, folder, name))
