@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from filmlake.analytics.reports import each_genre_and_all
 from filmlake.functions.lists import genres
 from filmlake.functions.numbers import total
 from filmlake.functions.text import terms
-from filmlake.operators.keyed import lookup
+from filmlake.operators.keyed import lookup, union_all
 from filmlake.runtime import materialize
 
 # A term speaks for a genre if they occur together this many standard deviations more often than by chance.
@@ -60,7 +60,7 @@ def suggest_genres(bronze: DataFrame) -> DataFrame:
         .where((together > 1) & (together - expected > SIGNIFICANCE * F.sqrt(expected)))
         .select("term", "genre_name", "prior", _points((together + assumed) / (expected + assumed)).alias("points"))
     )
-    scores = films.select("seq", F.explode("terms").alias("term")).join(evidence, "term")
+    scores = films.select("seq", F.explode("terms").alias("term")).join(materialize(evidence), "term")
     scores = scores.groupBy("seq", "genre_name").agg((F.sum("points") + _points(F.max("prior"))).alias("score"))
     best = scores.groupBy("seq").agg(F.max(F.struct("score", "genre_name"))["genre_name"].alias("best"))
     commonest = priors.agg(F.max(F.struct("prior", "genre_name"))["genre_name"]).scalar()
@@ -71,7 +71,7 @@ def suggest_genres(bronze: DataFrame) -> DataFrame:
 def find_themes(bronze: DataFrame, themes: int = THEMES, max_share: float = MAX_FILM_SHARE) -> DataFrame:
     """Cluster the overviews by their words, and report each theme's words, films, revenue and best seller.
 
-    The method is k-means on unit vectors of the words that are neither rare nor in more than ``max_share`` of
+    The method is spherical k-means on the words that are neither rare nor in more than ``max_share`` of
     the films. Films without such a word are reported under a null theme, so the totals are the catalogue's.
     """
     films = materialize(bronze.select("name", "revenue", "score", _overview_terms()))
@@ -81,11 +81,12 @@ def find_themes(bronze: DataFrame, themes: int = THEMES, max_share: float = MAX_
 
     themed, labels = films.withColumn("theme", F.lit(None).cast("int")), [""]
     if words:
-        counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="counts")
-        vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(films))
-        has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-        model = KMeans(k=themes, seed=SEED, maxIter=15).fit(vectors.where(has_words))
-        themed = model.transform(vectors).withColumn("theme", F.when(has_words, F.col("prediction")))
+        counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="features")
+        vectors = counter.transform(films)
+        has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+        kmeans = KMeans(k=themes, seed=SEED, maxIter=15, distanceMeasure="cosine", predictionCol="theme")
+        model = kmeans.fit(vectors.where(has_words))
+        themed = union_all([model.transform(vectors.where(has_words)), vectors.where(~has_words)])
         labels = [
             " ".join(words[index] for index in (-centre).argsort(stable=True)[:WORDS_PER_THEME] if centre[index])
             for centre in model.clusterCenters()

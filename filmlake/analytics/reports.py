@@ -59,7 +59,7 @@ def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
         return (before < upper) & (before + size >= lower)
 
     spans = Ordering(group=(group,), ranges=("range",), by=(value,)).spans(values)
-    middle = spans.where(holds_middle(F.col("rows_before"), F.col("span_rows")))
+    middle = materialize(spans.where(holds_middle(F.col("rows_before"), F.col("span_rows"))))
     counted = lookup(values, middle, [group, "range"]).groupBy(*middle.columns, value).count()
     through = F.col("rows_before") + F.sum("count").over(Window.partitionBy(group, "range").orderBy(value))
     placed = counted.withColumn("before", through - F.col("count"))

@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmlake.functions.arrays import bind
 from filmlake.functions.text import strip
 
 
@@ -17,12 +16,9 @@ def _hyphenated(digits: Column) -> Column:
 
 def uuid5(text: Column, namespace: uuid.UUID = uuid.NAMESPACE_DNS) -> Column:
     """The name-based version 5 UUID of RFC 4122: a SHA-1 digest with its version and variant bits set."""
-
-    def with_marker_bits(digest: Column) -> Column:
-        variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
-        return F.overlay(F.overlay(digest, F.lit("5"), 13), variant, 17)
-
-    return _hyphenated(bind(F.sha1(F.concat(F.lit(namespace.bytes), text.cast("binary"))), with_marker_bits))
+    digest = F.sha1(F.concat(F.lit(namespace.bytes), text.cast("binary")))
+    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
+    return _hyphenated(F.overlay(F.overlay(digest, F.lit("5"), 13), variant, 17))
 
 
 def identity(name: Column | str = "name", orig_title: Column | str = "orig_title") -> Column:

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake import schemas
+from filmlake.functions.numbers import finite
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.jobs.reporting import report, stamp
 from filmlake.operators import admission, records
-from filmlake.operators.cleaning import clean_records, standardize_columns
+from filmlake.operators.cleaning import MissingColumnsError, clean_records, standardize_columns
 from filmlake.operators.ordering import number_rows
 from filmlake.runtime import in_parallel, materialize
 from filmlake.sources.lake import Lake
@@ -39,9 +40,20 @@ class Load:
     refused: DataFrame | None = None
 
 
-def import_catalogue(lake: Lake, stored: DataFrame) -> None:
-    """Make an existing catalogue the lake's bronze table. It keeps its ``seq``, ids and stamps."""
-    lake.bronze.replace(standardize_columns(stored))
+def adopt_catalogue(lake: Lake, path: str) -> None:
+    """Make existing Parquet data with bronze's columns the lake's bronze table. It is neither copied nor changed.
+
+    Data with other column names is copied under the standard ones. It still needs ``seq`` and ``uuid``; load
+    anything else with `load_batches`.
+    """
+    stored = lake.spark.read.parquet(path)
+    if set(schemas.BRONZE_COLUMNS) <= set(stored.columns):
+        lake.bronze.adopt(path)
+    elif {"seq", "uuid"} <= set(stored.columns):
+        numbers = {field: finite(F.col(field)) for field in schemas.NUMBER_FIELDS}
+        lake.bronze.replace(standardize_columns(stored).withColumns(numbers))
+    else:
+        raise MissingColumnsError(f"{path} is no stored catalogue: it lacks seq or uuid")
 
 
 def append_unseen(
@@ -55,13 +67,14 @@ def append_unseen(
 ) -> Load:
     """Append the cleaned records with an unknown identity, in the order of their ``load`` and ``position``.
 
-    Records that share a new identity inside one load all enter, unless ``first_only`` is set. ``cleaned`` is
-    read several times and should be stored. Nothing is written if nothing is new.
+    Records that share a new identity inside one load all enter, unless ``first_only`` is set. Rows that also
+    share their position are one record, delivered again. ``cleaned`` is read several times and should be
+    stored. Nothing is written if nothing is new.
     """
     bronze = lake.bronze.read()
     order = [*load, position]
     unseen = admission.unseen_records(cleaned, bronze, order if first_only else load)
-    added, count = number_rows(unseen, order, "seq", after=bronze.agg(F.max("seq")).first()[0] or 0)
+    added, count = number_rows(unseen, order, "seq", after=admission.last_seq(bronze))
     log.info("%d new records", count)
     if count:
         lake.bronze.append(_as_bronze_rows(added, bronze.columns, now))
@@ -95,7 +108,7 @@ def load_batches(
 
     Columns beyond the film fields are kept as text.
     """
-    standard = standardize_columns(feed).dropDuplicates(["batch_id", "row_id"])
+    standard = standardize_columns(feed)
     extras = [name for name in standard.columns if name not in (*schemas.BRONZE_COLUMNS, *_FEED_COLUMNS)]
     if extras:
         packed = admission.as_extras(dict(zip(extras, extras))).alias("extras")

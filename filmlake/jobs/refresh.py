@@ -131,14 +131,13 @@ def _refresh_silver(lake: Lake, films: DataFrame, changes: Changes | None) -> No
     def store(name: str, rows: DataFrame) -> None:
         (lake.silver[name].append if changes else lake.silver[name].replace)(rows)
 
-    def store_dimension(name: str) -> None:
-        store(name, builder.dimension(name, stored.get(name)))
-
     def store_film_table(name: str) -> None:
         store(name, star.FILM_TABLES[name](builder, dimensions))
 
-    roles = [] if changes else [lambda: store("dim_role", star.dim_role(lake.spark))]
-    in_parallel(lake.spark, *(partial(store_dimension, name) for name in star.DIMENSIONS), *roles)
+    members = builder.dimensions(*star.DIMENSIONS, stored=stored)
+    if not changes:
+        members["dim_role"] = star.dim_role(lake.spark)
+    in_parallel(lake.spark, *(partial(store, name, rows) for name, rows in members.items()))
     dimensions = {name: lake.silver[name].read() for name in star.DIMENSIONS}
     in_parallel(lake.spark, *(partial(store_film_table, name) for name in star.FILM_TABLES))
 

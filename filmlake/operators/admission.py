@@ -30,6 +30,11 @@ def unseen_records(records: DataFrame, bronze: DataFrame, load: Sequence[str]) -
     return lookup(records, unseen, ["uuid", *load], "left_semi")
 
 
+def last_seq(bronze: DataFrame) -> int:
+    """The position after which new rows are numbered."""
+    return bronze.agg(F.max("seq")).first()[0] or 0
+
+
 def judge_by_name(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """Apply the title rule: ``outcome`` is skipped if a stored film has exactly that name, else loaded.
 

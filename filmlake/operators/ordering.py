@@ -66,11 +66,12 @@ def rows_before_parts(rows: DataFrame, part: Column) -> list[int]:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number rows from ``after + 1`` by a unique ``order`` of any type, and count them.
+    """Number rows from ``after + 1`` by ``order`` columns of any type, and count them.
 
-    The sorted rows are stored before they are counted, so the numbers cannot change on a retry.
+    Rows that agree in ``order`` are taken for copies, of which one is kept. The sorted rows are stored before
+    they are counted, so the numbers cannot change on a retry.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).dropDuplicates(list(order)).sortWithinPartitions(*order)
     stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _POSITION_BITS).cast("int")
     before = rows_before_parts(stored, part)
@@ -123,12 +124,12 @@ class Ordering:
         """Each request's page of its group, with the row's position as ``name`` and ``group_rows``.
 
         ``requests`` has request_id, the group columns, ``skip`` and ``take``. Ranges are counted first, and
-        only those that overlap a page are sorted, so a deep page costs no more than the first.
+        only those that overlap a page are shuffled and sorted, so a deep page costs no more than the first.
         """
         skip, before = F.col("skip"), F.col("rows_before")
         last = skip + F.col("take")
         spans = self.spans(rows).join(requests, list(self.group))
-        wanted = spans.where((before < last) & (before + F.col("span_rows") > skip))
+        wanted = materialize(spans.where((before < last) & (before + F.col("span_rows") > skip)))
         place = F.row_number().over(Window.partitionBy("request_id", *self.ranges).orderBy(*self.by))
         ranked = rows.join(wanted, [*self.group, *self.ranges]).withColumn(name, before + place)
         on_page = ranked.where(F.col(name).between(skip + 1, last))

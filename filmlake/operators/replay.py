@@ -51,7 +51,7 @@ def follow_renames(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     retitling = settings.where(F.coalesce(*_TITLES).isNotNull()).withColumn("operation", F.lit(_UPDATE))
     log = _Log(*number_rows(retitling, ["ordinal"], "step"))
 
-    rows = _with_cohort(with_key_in(bronze.select("seq", "uuid", *_TITLES), log.entries, "uuid"), F.lit(0))
+    rows = with_key_in(bronze, log.entries, "uuid").select("seq", "uuid", _cohort(F.lit(0)))
     moves = _moves(_starts(rows), _exits(log), log)
     outcomes = moves.groupBy("cohort").agg(
         F.max_by(F.struct(F.col("uuid").alias("final_uuid"), *_TITLES), "since").alias("last"),
@@ -65,8 +65,8 @@ def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: D
     """The rows left after applying all requests in the order received, each seeing all before it.
 
     ``creates`` holds the cleaned records of accepted requests, and the other two their accepted entries.
-    Gives uuid, the film fields, and where the row came from: ``origin`` stored with its seq as ``origin_id``
-    and ``record_no`` 0, or created with its request and position.
+    Gives bronze's columns and ``_changed``. A created row has no ``seq`` yet, and has its ``_request_id``,
+    its ``_record_no`` and the ``_step`` at which it was inserted.
     """
     spark = bronze.sparkSession
     creates, entries = in_parallel(
@@ -87,14 +87,26 @@ def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: D
     ends = materialize(last_per_key(states, "cohort", "since"))
     stays = _stays(moves, ends, log)
 
-    fates = ends.select("cohort", F.struct("deleted", "uuid", *_TITLES).alias("end"))
-    fates = fates.join(_last_settings(stays, settings, log), "cohort", "left")
-    inserted = lookup(rows.withColumn("birth", _birth()), _refused_births(stays, log), "birth", "left_anti")
+    endings = ends.select("cohort", F.struct("deleted", "uuid", *_TITLES).alias("end"))
+    fates, refused = in_parallel(
+        spark,
+        lambda: materialize(endings.join(_last_settings(stays, settings, log), "cohort", "left")),
+        lambda: _refused_births(stays, log),
+    )
+    return _final_rows(rows, fates, refused)
+
+
+def _final_rows(rows: DataFrame, fates: DataFrame, refused: DataFrame) -> DataFrame:
+    inserted = lookup(rows.withColumn("birth", _birth()), refused, "birth", "left_anti")
     remaining = lookup(inserted, fates, "cohort", "left").where(F.isnull("end") | ~F.col("end.deleted"))
-    final = {field: patched_value(F.col(f"patch.{field}"), F.col(field)) for field in _OTHER_FIELDS}
+    stored = remaining.selectExpr("row.*", "end AS _end", "patch AS _patch")
+
+    film = F.struct("uuid", *schemas.FILM_FIELDS)
+    final = {field: patched_value(F.col(f"_patch.{field}"), F.col(field)) for field in _OTHER_FIELDS}
     for column in ("uuid", *_TITLES):
-        final[column] = F.when(F.isnull("end"), F.col(column)).otherwise(F.col(f"end.{column}"))
-    return remaining.withColumns(final).select("origin", "origin_id", "record_no", "uuid", *schemas.FILM_FIELDS)
+        final[column] = F.when(F.isnull("_end"), F.col(column)).otherwise(F.col(f"_end.{column}"))
+    replayed = stored.withColumns({**final, "_before": film}).withColumn("_changed", film != F.col("_before"))
+    return replayed.drop("_end", "_patch", "_before")
 
 
 def _change_entries(updates: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -118,18 +130,17 @@ def _merge_log(creates: DataFrame, entries: DataFrame) -> _Log:
 
 
 def _candidate_rows(bronze: DataFrame, creates: DataFrame, log: _Log) -> DataFrame:
-    """Stored rows and all records that ask to be inserted, each with its cohort."""
+    """Stored rows and all records that ask to be inserted, as (uuid, cohort, the whole row)."""
     steps = log.entries.where(F.col("operation") == _CREATE).select("request_id", "step")
-    film = ("uuid", *schemas.FILM_FIELDS)
-    stored = bronze.selectExpr("'stored' AS origin", "seq AS origin_id", "0 AS record_no", "0L AS step", *film)
     created = lookup(creates, steps, "request_id").selectExpr(
-        "'created' AS origin", "request_id AS origin_id", "record_no", "step", *film
+        "request_id AS _request_id", "record_no AS _record_no", "step AS _step", "uuid", *schemas.FILM_FIELDS
     )
-    return _with_cohort(stored.unionByName(created), F.col("step")).drop("step")
+    rows = union_all([bronze.withColumn("_step", F.lit(0)), created])
+    return rows.select("uuid", _cohort(F.col("_step")), F.struct("*").alias("row"))
 
 
-def _with_cohort(rows: DataFrame, since: Column) -> DataFrame:
-    return rows.withColumn("cohort", F.struct("uuid", *_TITLES, since.cast("bigint").alias("since")))
+def _cohort(since: Column) -> Column:
+    return F.struct("uuid", *_TITLES, since.cast("bigint").alias("since")).alias("cohort")
 
 
 def _birth() -> Column:

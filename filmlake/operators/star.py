@@ -7,7 +7,7 @@ the lasting identity of a film is its ``uuid`` in bronze.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from filmlake.functions.lists import credited_names, crew_credits, genre_links,
 from filmlake.functions.numbers import profit
 from filmlake.operators.keyed import lookup, union_all
 from filmlake.operators.ordering import Ordering, balanced_ranges
+from filmlake.runtime import materialize
 from filmlake.schemas import SILVER_KEYS
 
 Tables = Mapping[str, DataFrame]
@@ -43,7 +44,7 @@ DIMENSIONS = {
 FILM_DIMENSIONS = ("dim_date", "dim_language", "dim_country")
 
 _FILM_ORDER = Ordering(ranges=("range",), by=("seq",))
-_MEMBER_ORDER = Ordering(ranges=("range",), by=("seq", "position"))
+_MEMBER_ORDER = Ordering(group=("dimension",), ranges=("range",), by=("seq", "position"))
 
 
 class StarBuilder:
@@ -58,19 +59,14 @@ class StarBuilder:
         self._last_keys = dict.fromkeys(SILVER_KEYS, 0) | dict(last_keys or {})
         self._range = balanced_ranges(films, "seq").alias("range")
 
-    def dimension(self, table: str, stored: DataFrame | None = None) -> DataFrame:
-        """The members of one of `DIMENSIONS`, apart from those already ``stored``. Null is a member too."""
-        member, key = DIMENSIONS[table].member, SILVER_KEYS[table]
-        values = F.posexplode(F.array_distinct(DIMENSIONS[table].values())).alias("position", member)
-        first = F.min("seq").alias("seq"), F.min_by("position", "seq").alias("position")
-        members = self._films.select("seq", values).groupBy(member).agg(*first)
-        if stored is not None:
-            members = lookup(members, stored.select(member), member, "left_anti")
-        numbered = _MEMBER_ORDER.rank(members.select("*", self._range), key, self._last_keys[table])
-        return numbered.select(key, member).withColumns(date_parts(member) if table == "dim_date" else {})
+    def dimension(self, table: str) -> DataFrame:
+        """One of `DIMENSIONS`. Null is a member like any other."""
+        return self._as_dimension(self._members([table], None), table)
 
-    def dimensions(self, *tables: str) -> dict[str, DataFrame]:
-        return {table: self.dimension(table) for table in tables}
+    def dimensions(self, *tables: str, stored: Tables | None = None) -> dict[str, DataFrame]:
+        """Several dimensions from one pass over the films, without the members already ``stored``."""
+        members = materialize(self._members(tables, stored).sortWithinPartitions("dimension"))
+        return {table: self._as_dimension(members, table) for table in tables}
 
     def dim_movie(self, dimensions: Tables) -> DataFrame:
         films = self._keyed_films(dimensions, "name", "orig_title", "overview", "status", "crew", "genre")
@@ -114,6 +110,24 @@ class StarBuilder:
         keyed = lookup(named, dimensions["dim_crew"], "crew_name")
         return keyed.select("movie_crew_id", "movie_id", "crew_id", role_id, "item.character_name")
 
+    def _members(self, tables: Sequence[str], stored: Tables | None) -> DataFrame:
+        """(dimension, member as text, number) for the distinct values, numbered by first appearance."""
+        lists = (F.struct(F.lit(table), F.array_distinct(DIMENSIONS[table].values())) for table in tables)
+        labelled = F.array(*(one.cast("struct<dimension: string, members: array<string>>") for one in lists))
+        seen = self._films.select("seq", F.inline(labelled))
+        seen = seen.select("seq", "dimension", F.posexplode("members").alias("position", "member"))
+        first = F.min("seq").alias("seq"), F.min_by("position", "seq").alias("position")
+        members = seen.groupBy("dimension", "member").agg(*first)
+        if stored:
+            members = lookup(members, list_members(stored, tables), ["dimension", "member"], "left_anti")
+        return _MEMBER_ORDER.rank(members.select("*", self._range), "number")
+
+    def _as_dimension(self, members: DataFrame, table: str) -> DataFrame:
+        key = (F.col("number") + self._last_keys[table]).alias(SILVER_KEYS[table])
+        member = F.col("member").cast("date" if table == "dim_date" else "string")
+        rows = members.where(F.col("dimension") == table).select(key, member.alias(DIMENSIONS[table].member))
+        return rows.withColumns(date_parts("date_x")) if table == "dim_date" else rows
+
     def _keyed_films(self, dimensions: Tables, *columns: str) -> DataFrame:
         films = self._films.select(
             "seq",
@@ -163,16 +177,15 @@ def last_keys(star: Tables) -> dict[str, int]:
     return dict(keys.groupBy("table").max("key").collect())
 
 
-def list_members(star: Tables) -> DataFrame:
-    """The members of the six growing dimensions as (dimension, member_id, member text)."""
-    columns = {table: dimension.member for table, dimension in DIMENSIONS.items()} | {"dim_movie": "name"}
+def list_members(star: Tables, tables: Sequence[str] = (*DIMENSIONS, "dim_movie")) -> DataFrame:
+    """The members of dimensions as (dimension, member_id, member as text). A film is listed by its name."""
     return union_all(
         star[table].select(
             F.lit(table).alias("dimension"),
             F.col(SILVER_KEYS[table]).alias("member_id"),
-            F.col(member).cast("string").alias("member"),
+            F.col(DIMENSIONS[table].member if table in DIMENSIONS else "name").cast("string").alias("member"),
         )
-        for table, member in columns.items()
+        for table in tables
     )
 
 

@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.jobs.load import import_catalogue
+from filmlake.jobs.load import adopt_catalogue
 from filmlake.jobs.refresh import catch_up
 from filmlake.operators.ordering import quantile_bounds, range_of
 from filmlake.runtime import scratch_path, spread
 from filmlake.sources.database import Database
-from filmlake.sources.inputs import read_bronze, read_input
+from filmlake.sources.inputs import input_path, read_bronze, read_input
 from filmlake.sources.lake import Lake
 from filmlake.sources.uploads import land_uploads
 from filmlake.streaming.journal import stream_input
@@ -35,7 +35,7 @@ def stocked_lake(
 ) -> Lake:
     """A new lake with the stored catalogue as its bronze table, and the given layers built from it."""
     lake = new_lake(spark, database)
-    import_catalogue(lake, spread_bronze(spark, data_dir))
+    adopt_catalogue(lake, input_path(data_dir, "bronze_movies"))
     catch_up(lake, layers)
     return lake
 

@@ -114,8 +114,8 @@ def search(collection: Collection, requests: DataFrame, fuzzy: bool = True) -> D
 
 
 def with_films(collection: Collection, hits: DataFrame) -> DataFrame:
-    """Add the film record of each hit."""
-    return hits.join(as_films(collection.documents), "id")
+    """Add the film record of each hit. Once Spark knows how few the hits are, it shuffles no documents."""
+    return materialize(hits).join(as_films(collection.documents), "id")
 
 
 def facets(collection: Collection, requests: DataFrame, fuzzy: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Cannot create {folder}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; it must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as out:
+        out.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
 class Bookmark:
     """A stored number that only rises, such as the bronze version that a layer was built from.
 

@@ -9,8 +9,12 @@ from filmlake import schemas
 from filmlake.functions.numbers import finite
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.INPUTS[name]).parquet(input_path(data_dir, name))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

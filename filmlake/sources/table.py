@@ -3,7 +3,7 @@
 Overwriting Parquet deletes the old files before the new ones exist, and it rewrites a whole table to change
 one row. Here each write is an ordinary ``DataFrame.write.parquet`` into a new numbered folder::
 
-    bronze_movies/000001-full      all rows
+    bronze_movies/000001-full      all rows (or -link: the path of existing Parquet data that holds them)
     bronze_movies/000002-append    further rows
     bronze_movies/000003-merge     keys whose earlier rows no longer count, and further rows
 
@@ -15,18 +15,20 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from filmlake.functions.numbers import finite
 from filmlake.sources import filesystem
 
-FULL, APPEND, MERGE = "full", "append", "merge"
+FULL, LINK, APPEND, MERGE = "full", "link", "append", "merge"
 # Every merge adds an anti-join to each read; beyond this many, rewriting the table pays off.
 MERGES_BEFORE_COMPACTION = 6
 
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{MERGE})")
+_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{LINK}|{APPEND}|{MERGE})")
 _REMOVED = "_removed"
 
 
@@ -82,7 +84,7 @@ class Table:
         schema = self._schema_at(writes[-1])
         runs: list[list[_Write]] = []
         for write in writes:
-            if write.kind == APPEND:
+            if write.kind == APPEND and runs[-1][0].kind != LINK:
                 runs[-1].append(write)
             else:
                 runs.append([write])
@@ -111,7 +113,13 @@ class Table:
             self.replace(self._empty())
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(FULL, self._conform(rows, self._declared_schema()))
+        self._write(FULL, self._conform(rows, self._declared_schema))
+
+    def adopt(self, source: str) -> None:
+        """Replace the rows by existing Parquet data without copying it. The data must stay as it is."""
+        folder = self._next_folder(LINK)
+        filesystem.write_text(self.spark, f"{folder}/_SOURCE", filesystem.qualified(self.spark, source))
+        filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, aligned by column name; columns that they lack are null."""
@@ -161,29 +169,34 @@ class Table:
         for write in reversed(self._attempts()):
             if (version is None or write.version <= version) and self._is_complete(write):
                 live.insert(0, write)
-                if write.kind == FULL:
+                if write.kind in (FULL, LINK):
                     return live
         if live or version:
             raise FileNotFoundError(f"{self.path} has lost folders that this read needs")
         return live
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
+    def _next_folder(self, kind: str) -> str:
         version = max((write.version for write in self._attempts()), default=0) + 1
-        folder = f"{self.path}/{version:06d}-{kind}"
+        return f"{self.path}/{version:06d}-{kind}"
+
+    def _write(self, kind: str, rows: DataFrame) -> None:
+        folder = self._next_folder(kind)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schemas[folder] = rows.schema
 
+    def _data_path(self, write: _Write) -> str:
+        return filesystem.read_text(self.spark, f"{write.path}/_SOURCE") if write.kind == LINK else write.path
+
+    @cached_property
     def _declared_schema(self) -> StructType:
-        if self._columns not in self._schemas:
-            self._schemas[self._columns] = StructType.fromDDL(self._columns or "struct<>")
-        return self._schemas[self._columns]
+        return StructType.fromDDL(self._columns or "struct<>")
 
     def _schema_at(self, write: _Write) -> StructType:
         """Each write carries all columns known before it, so one footer tells the whole schema."""
         if not self._extensible:
-            return self._declared_schema()
+            return self._declared_schema
         if write.path not in self._schemas:
-            self._schemas[write.path] = self.spark.read.parquet(write.path).schema
+            self._schemas[write.path] = self.spark.read.parquet(self._data_path(write)).schema
         stored = self._schemas[write.path].toNullable()
         return StructType([field for field in stored if field.name != _REMOVED])
 
@@ -194,16 +207,20 @@ class Table:
         return rows.to(schema)
 
     def _empty(self) -> DataFrame:
-        return self.spark.range(0, numPartitions=1).drop("id").to(self._declared_schema())
+        return self.spark.range(0, numPartitions=1).drop("id").to(self._declared_schema)
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         marked = StructType([*schema, StructField(_REMOVED, BooleanType())])
-        return self.spark.read.schema(marked).parquet(*(write.path for write in writes))
+        return self.spark.read.schema(marked).parquet(*map(self._data_path, writes))
 
     def _added(self, writes: list[_Write], schema: StructType) -> DataFrame:
         rows = self._scan(writes, schema)
         if any(write.kind == MERGE for write in writes):
             rows = rows.where(F.isnull(_REMOVED))
+        if writes[0].kind == LINK:
+            # Other writers may have stored a missing number as NaN or infinity.
+            numbers = [field.name for field in self._declared_schema if field.dataType == DoubleType()]
+            rows = rows.withColumns({name: finite(F.col(name)) for name in numbers})
         return rows.drop(_REMOVED)
 
     def _removed(self, merges: list[_Write], schema: StructType) -> DataFrame:

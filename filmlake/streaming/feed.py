@@ -38,7 +38,7 @@ class BatchStream:
         self._journal.run(clean_records(feed), self._admit, every_seconds)
 
     def _admit(self, step: Step) -> None:
-        append_unseen(self._lake, step.rows.dropDuplicates(["row_id", "batch_id", "uuid"]), ["batch_id"], "row_id")
+        append_unseen(self._lake, step.rows, ["batch_id"], "row_id")
         catch_up(self._lake, self._refresh)
 
 

@@ -46,7 +46,7 @@ class UpdateStream:
         original = self._original().select("seq", "uuid", film.alias("original"))
         addressed = original.join(self._patches.read().select("uuid", "last_ordinal"), "uuid").drop("uuid")
         current = self._lake.bronze.read().select("seq", "uuid", *schemas.FILM_FIELDS)
-        return current.join(addressed, "seq").where(film != F.col("original")).drop("original")
+        return current.join(materialize(addressed), "seq").where(film != F.col("original")).drop("original")
 
     def _original(self) -> DataFrame:
         bronze = self._lake.bronze
@@ -70,6 +70,6 @@ class UpdateStream:
         """Store the rows that are not yet as wanted, which includes those that return to their original."""
         row = F.struct("uuid", *schemas.FILM_FIELDS)
         current = self._lake.bronze.read().select("seq", row.alias("_current"))
-        outdated = wanted.join(current, "seq").where(row != F.col("_current"))
+        outdated = materialize(wanted).join(current, "seq").where(row != F.col("_current"))
         outdated = outdated.withColumn("_stored_uuid", F.col("_current.uuid")).drop("_current")
         rewrite_rows(self._lake, materialize(outdated))
