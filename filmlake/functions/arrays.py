@@ -19,6 +19,6 @@ def number_array(numbers: Iterable[int | float]) -> Column:
     return F.expr(f"array({', '.join(literals)})")
 
 
-def value_at_key(keys: Column | str, values: Column | str, key: Column | str) -> Column:
-    """The element of ``values`` at the first position where ``keys`` holds ``key``; null if there is none."""
-    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+def word_array(words: Iterable[str]) -> Column:
+    """A constant array of one or more texts without commas, likewise built at once."""
+    return F.split(F.lit(",".join(words)), ",")

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake import schemas
-from filmlake.functions.arrays import value_at_key
+from filmlake.functions.arrays import word_array
 from filmlake.functions.identity import identity, normal_id
-from filmlake.operators.cleaning import clean_value
+from filmlake.operators.cleaning import cleaned
 from filmlake.operators.keyed import lookup, shared_keys, union_all, with_key_in
 
 OUTCOMES = {
@@ -35,7 +35,7 @@ def check_patches(entries: DataFrame, bronze: DataFrame) -> DataFrame:
     """After `check_ids`, fault the entries that would set an unknown field of a stored film."""
     settable = sorted({*schemas.FILM_FIELDS, *schemas.TITLE_ALIASES})
     fields = F.array_compact("patch")["field"]
-    strays = F.array_size(F.array_except(fields, F.lit(settable))) > 0
+    strays = F.array_size(F.array_except(fields, word_array(settable))) > 0
     stored = shared_keys(bronze, entries.where(strays), "uuid").withColumn("_stored", F.lit(True))
     fault = F.coalesce("fault", F.when(strays & F.col("_stored"), "unknown_field"))
     return lookup(entries, stored, "uuid", "left").withColumn("fault", fault).drop("_stored")
@@ -73,16 +73,14 @@ def read_patches(entries: DataFrame, fields: Sequence[str] = schemas.FILM_FIELDS
 
     The last element for a field counts, and ``names`` stands for ``name`` unless the patch has both.
     """
-
-    def setting(field: str, key: str) -> Column:
-        value = clean_value(field, value_at_key("_keys", "_values", key))
-        return F.when(F.array_contains("_keys", key), F.struct("ordinal", value.alias("value")))
-
-    settings = {field: setting(field, field) for field in fields}
-    if "name" in fields:
-        settings["name"] = F.coalesce(settings["name"], setting("name", "names"))
-    last_first = entries.withColumns({"_keys": F.reverse("patch.field"), "_values": F.reverse("patch.value")})
-    return last_first.withColumns(settings).drop("patch", "_keys", "_values")
+    elements = {field: f"try_element_at(filter(patch, one -> one.field = '{field}'), -1)" for field in (*fields, "names")}
+    elements["name"] = f"coalesce({elements['name']}, {elements.pop('names')})"
+    given = entries.selectExpr("*", *(f"{element} AS _{field}" for field, element in elements.items()))
+    raw = given.selectExpr("*", *(f"_{field}.value AS {field}" for field in fields))
+    return raw.withColumns({field: cleaned(field) for field in fields}).selectExpr(
+        *entries.drop("patch").columns,
+        *(f"if(_{field} IS NULL, null, struct(ordinal, {field} AS value)) AS {field}" for field in fields),
+    )
 
 
 def net_patches(entries: DataFrame) -> DataFrame:
@@ -93,13 +91,13 @@ def net_patches(entries: DataFrame) -> DataFrame:
 
 def combine_patches(patches: DataFrame) -> DataFrame:
     """Reduce rows of `net_patches` from several batches to one per id. Their order does not matter."""
-    latest = (F.max(column).alias(column) for column in ("last_ordinal", *schemas.FILM_FIELDS))
+    latest = (F.expr(f"max({column}) AS {column}") for column in ("last_ordinal", *schemas.FILM_FIELDS))
     return patches.groupBy("uuid").agg(F.sum("entries").alias("entries"), *latest)
 
 
-def patched_value(setting: Column, current: Column) -> Column:
-    """The value that a setting gives a field, which may be null; the current one if there is no setting."""
-    return F.when(setting.isNull(), current).otherwise(setting["value"])
+def patched_value(patch: str, field: str) -> Column:
+    """The value that the struct ``patch`` sets a field to, which may be null; else the field's current one."""
+    return F.expr(f"if({patch}.{field} IS NULL, {field}, {patch}.{field}.value)")
 
 
 def apply_patches(bronze: DataFrame, patches: DataFrame, addressed_only: bool = False) -> DataFrame:
@@ -111,7 +109,7 @@ def apply_patches(bronze: DataFrame, patches: DataFrame, addressed_only: bool =
         "uuid", F.col("last_ordinal").alias("_last_ordinal"), F.struct(*schemas.FILM_FIELDS).alias("_patch")
     )
     film, titles = F.struct(*schemas.FILM_FIELDS), F.struct(*schemas.TITLE_FIELDS)
-    values = {field: patched_value(F.col(f"_patch.{field}"), F.col(field)) for field in schemas.FILM_FIELDS}
+    values = {field: patched_value("_patch", field) for field in schemas.FILM_FIELDS}
     before = {"_stored_uuid": F.col("uuid"), "_film": film, "_titles": titles}
     after = {
         "uuid": F.when(titles != F.col("_titles"), identity()).otherwise(F.col("uuid")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,19 +47,22 @@ def standardize_columns(records: DataFrame) -> DataFrame:
     return standard.drop(*schemas.TITLE_ALIASES[1:], *schemas.DATE_ALIASES[1:])
 
 
-def clean_value(field: str, text: Column) -> Column:
-    """The stored form of a raw cell: a number, a stripped list that is never null, or stripped text."""
+@cache
+def cleaned(field: str) -> Column:
+    """The stored form of a column of raw text: a number, a stripped list that is never null, or stripped text."""
     if field in schemas.NUMBER_FIELDS:
-        return to_number(text)
+        return to_number(field)
     if field in schemas.LIST_FIELDS:
-        return F.when(text != _MISSING_LIST, strip(text)).otherwise("")
-    return strip(text) if field in schemas.TEXT_FIELDS else text
+        return F.when(F.col(field) != _MISSING_LIST, strip(field)).otherwise("")
+    return strip(field) if field in schemas.TEXT_FIELDS else F.col(field)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Clean the twelve film fields and set ``uuid`` to the film's identity. Other columns pass through."""
-    cleaned = {field: clean_value(field, F.col(field).cast("string")) for field in schemas.FILM_FIELDS}
-    return standardize_columns(records).withColumns(cleaned).withColumn("uuid", identity())
+    standard = standardize_columns(records)
+    typed = [name for name, kind in standard.dtypes if name in schemas.FILM_FIELDS and kind != "string"]
+    text = standard.withColumns({field: F.col(field).cast("string") for field in typed})
+    return text.withColumns({**{field: cleaned(field) for field in schemas.FILM_FIELDS}, "uuid": identity()})
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
@@ -69,7 +73,6 @@ def clean_feed(feed: DataFrame) -> DataFrame:
 def renormalize(bronze: DataFrame) -> DataFrame:
     """Clean stored rows again and recompute their ids. Adds ``_stored_uuid`` and ``_text_changed``."""
     fields = (*schemas.TEXT_FIELDS, *schemas.LIST_FIELDS)
-    cleaned = {field: clean_value(field, F.col(field)) for field in fields}
-    as_cleaned = F.struct(*(value.alias(field) for field, value in cleaned.items()))
-    marks = {"_stored_uuid": F.col("uuid"), "_text_changed": F.struct(*fields) != as_cleaned}
-    return bronze.withColumns({**cleaned, "uuid": identity(), **marks})
+    texts = {field: cleaned(field) for field in fields}
+    marks = {"_stored_uuid": F.col("uuid"), "_text_changed": F.array(*fields) != F.array(*texts.values())}
+    return bronze.withColumns({**texts, "uuid": identity(), **marks})

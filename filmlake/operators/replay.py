@@ -102,9 +102,9 @@ def _final_rows(rows: DataFrame, fates: DataFrame, refused: DataFrame) -> DataFr
     stored = remaining.selectExpr("row.*", "end AS _end", "patch AS _patch")
 
     film = F.struct("uuid", *schemas.FILM_FIELDS)
-    final = {field: patched_value(F.col(f"_patch.{field}"), F.col(field)) for field in _OTHER_FIELDS}
+    final = {field: patched_value("_patch", field) for field in _OTHER_FIELDS}
     for column in ("uuid", *_TITLES):
-        final[column] = F.when(F.isnull("_end"), F.col(column)).otherwise(F.col(f"_end.{column}"))
+        final[column] = F.expr(f"if(_end IS NULL, {column}, _end.{column})")
     replayed = stored.withColumns({**final, "_before": film}).withColumn("_changed", film != F.col("_before"))
     return replayed.drop("_end", "_patch", "_before")
 
@@ -191,7 +191,7 @@ def _moves(starts: DataFrame, exits: DataFrame, log: _Log) -> DataFrame:
     spark = starts.sparkSession
     no_effect = ~F.col("event.deleted") & F.equal_null("value", _title_named("field", "{}"))
     effective = F.min(F.when(no_effect, F.col("next_other")).otherwise(F.col("event"))).alias("event")
-    titles = [patched_value(F.col(f"event.{title}"), F.col(title)).alias(title) for title in _TITLES]
+    titles = [patched_value("event", title).alias(title) for title in _TITLES]
     came_from = [F.col("uuid").alias("left_uuid"), F.col("since").alias("left_since")]
     arrival = [identity(*titles).alias("uuid"), *titles, F.col("event.step").alias("since"), "event.deleted"]
 
@@ -252,5 +252,5 @@ def _last_settings(stays: DataFrame, settings: DataFrame, log: _Log) -> DataFram
     """Per cohort, a ``patch`` with the last setting of each field that reached it under any of its ids."""
     in_force = join_intervals(stays, settings, "uuid", "until", log.steps)
     reached = in_force.where(F.col("first_step") > F.col("since")).selectExpr("cohort", "first_step AS step")
-    latest = (F.max_by(field, F.when(F.isnotnull(field), F.col("step"))).alias(field) for field in _OTHER_FIELDS)
+    latest = (F.expr(f"max_by({field}, if({field} IS NULL, null, step)) AS {field}") for field in _OTHER_FIELDS)
     return lookup(reached, log.entries, "step").groupBy("cohort").agg(F.struct(*latest).alias("patch"))

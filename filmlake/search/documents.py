@@ -13,29 +13,38 @@ from filmlake.operators.keyed import first_per_key, last_per_key
 
 _FROM_BRONZE = {"uuid": "id", "orig_lang": "language", "budget_x": "budget"}
 
+# What each document field holds when it is missing, as SQL.
+_DEFAULTS = {
+    "name": "''",
+    "orig_title": "coalesce(name, '')",
+    "overview": "''",
+    "status": f"'{UNKNOWN}'",
+    "release_date": f"'{UNKNOWN}'",
+    "genres": "array()",
+    "crew": "array()",
+    "country": "''",
+    "language": "''",
+    "budget": "0",
+    "revenue": "0",
+    "score": "0",
+    "is_deleted": "false",
+}
+
 
 def with_defaults(documents: DataFrame) -> DataFrame:
     """Fill every null document field. A missing original title is the title."""
-    defaults = {
-        **dict.fromkeys(("name", "overview", "country", "language"), F.lit("")),
-        **dict.fromkeys(("status", "release_date"), F.lit(UNKNOWN)),
-        **dict.fromkeys(("genres", "crew"), F.array()),
-        **dict.fromkeys(schemas.DOCUMENT_NUMBERS, F.lit(0.0)),
-        "orig_title": F.coalesce("name", F.lit("")),
-        "is_deleted": F.lit(False),
-    }
-    return documents.withColumns({field: F.coalesce(field, default) for field, default in defaults.items()})
+    return documents.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in _DEFAULTS.items()})
 
 
 def _shape(films: DataFrame, date: Column, genres: Column, crew: Column, keep: tuple[str, ...]) -> DataFrame:
     parsed = {"release_date": date_text(date), "genres": genres, "crew": crew, "is_deleted": F.lit(False)}
     documents = with_defaults(films.withColumns(parsed).withColumnsRenamed(_FROM_BRONZE))
-    return documents.select("id", *keep, *schemas.DOCUMENT_FIELDS)
+    return documents.selectExpr("id", *keep, *schemas.DOCUMENT_FIELDS)
 
 
 def documents_of(films: DataFrame, *keep: str) -> DataFrame:
     """One document per ``uuid`` of the bronze rows, made from its last row, with the ``keep`` columns."""
-    latest = last_per_key(films.select("uuid", "seq", *keep, *schemas.FILM_FIELDS), "uuid", "seq")
+    latest = last_per_key(films.selectExpr("uuid", "seq", *keep, *schemas.FILM_FIELDS), "uuid", "seq")
     return _shape(latest, release_date(), genre_tokens(), crew_credits(), keep)
 
 
@@ -45,7 +54,7 @@ def lenient_documents_of(films: DataFrame) -> DataFrame:
     Each comes from the first row of its id. The jobs use `documents_of` throughout, so that a maintained
     index equals a rebuilt one.
     """
-    earliest = first_per_key(films.select("uuid", "seq", *schemas.FILM_FIELDS), "uuid", "seq")
+    earliest = first_per_key(films.selectExpr("uuid", "seq", *schemas.FILM_FIELDS), "uuid", "seq")
     return _shape(earliest, lenient_date(), plain_tokens("genre"), complete_credits(), ())
 
 
@@ -74,10 +83,7 @@ def drift(expected: DataFrame, actual: DataFrame) -> DataFrame:
         actual.select("id", whole.alias("actual")), "id", "full"
     )
     kind = F.when(F.isnull("actual"), "missing").when(F.isnull("expected"), "orphan").otherwise("different")
-    differing = (
-        F.when(~F.equal_null(f"expected.{field}", f"actual.{field}"), field)
-        for field in sorted(schemas.DOCUMENT_FIELDS)
-    )
+    differing = (F.expr(f"if(expected.{f} <=> actual.{f}, null, '{f}')") for f in sorted(schemas.DOCUMENT_FIELDS))
     return both.where(~F.equal_null("expected", "actual")).select(
         "id", kind.alias("drift"), F.when(kind == "different", F.concat_ws(",", *differing)).alias("fields")
     )

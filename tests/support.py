@@ -3,20 +3,139 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from filmlake import Lake, schemas
+from filmlake.operators import gold, star
+from filmlake.search.documents import documents_of
+from filmlake.search.postings import postings_of
 
 Row = Mapping[str, Any]
 
+STORED_AT = datetime(2024, 6, 1, tzinfo=timezone.utc)
+NOW = datetime(2025, 1, 15, tzinfo=timezone.utc)
+NBSP = "\N{NO-BREAK SPACE}"
+
+
+def film_id(name: str | None, orig_title: str | None) -> str:
+    return str(uuid.uuid5(uuid.NAMESPACE_DNS, "|".join((title or "").strip() for title in (name, orig_title))))
+
+
+def id_of(title: str) -> str:
+    return film_id(title, title)
+
+
+def record(title: str | None, **fields: Any) -> dict[str, Any]:
+    """The twelve fields of an ordinary film whose two titles are ``title``."""
+    ordinary = {
+        "name": title,
+        "date_x": "3/2/2023",
+        "score": 70.0,
+        "genre": "Drama",
+        "overview": "A quiet year",
+        "crew": "Ann, Hero",
+        "orig_title": title,
+        "status": "Released",
+        "orig_lang": "English",
+        "budget_x": 100.0,
+        "revenue": 300.0,
+        "country": "AU",
+    }
+    return ordinary | fields
+
+
+def film(seq: int, title: str | None, **fields: Any) -> dict[str, Any]:
+    """A bronze row, stored under its identity unless it is given another ``uuid``."""
+    row = record(title, **fields)
+    stamps = {"created_at": STORED_AT, "updated_at": STORED_AT}
+    return {"seq": seq, "uuid": film_id(row["name"], row["orig_title"]), **stamps, **row}
+
+
+def raw(row_id: int, batch_id: int, title: str | None, sent_at: datetime | None = NOW, **fields: Any) -> dict:
+    cells = {key: None if value is None else str(value) for key, value in record(title, **fields).items()}
+    return {"row_id": row_id, "batch_id": batch_id, "sent_at": sent_at, "names": cells.pop("name"), **cells}
+
+
+def entry(ordinal: int, target: str | None, request_id: int | None = None, minute: int = 0, **fields: Any) -> dict:
+    """An update entry that sets ``fields``, or a delete entry. By default it is a request of its own."""
+    return {
+        "ordinal": ordinal,
+        "request_id": ordinal if request_id is None else request_id,
+        "received_at": NOW + timedelta(minutes=minute),
+        "uuid": target,
+        "patch": [{"field": field, "value": value} for field, value in fields.items()],
+    }
+
+
+def _arrow_table(columns: str, rows: Iterable[Row]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(schemas.INPUTS.get(columns, columns)))
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Row]) -> DataFrame:
+    """Rows as a DataFrame. ``columns`` is DDL or the name of an input table; absent keys are null."""
+    return spark.createDataFrame(_arrow_table(columns, rows))
+
+
+def write_rows(path: Path, columns: str, rows: Iterable[Row]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(columns, rows), path)
+    return str(path)
 
-def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
-    return frame.toArrow().to_pylist()
+
+def write_inputs(folder: Path, **tables: Iterable[Row]) -> str:
+    """A data folder with the given rows; the other input tables are empty."""
+    for name in schemas.INPUTS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in schemas.INPUTS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def rows_of(rows: DataFrame) -> list[dict[str, Any]]:
+    return rows.toArrow().to_pylist()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of all rows, sorted by them."""
+    return [tuple(row.values()) for row in rows_of(rows.select(*columns).coalesce(1).sortWithinPartitions(*columns))]
+
+
+def values(rows: DataFrame, column: str, by: str | None = None) -> list[Any]:
+    return [row[-1] for row in tuples(rows, *filter(None, (by, column)))]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _sort_key(row: Row) -> tuple:
-    cells = [row[name] for name in sorted(row)]
+    cells = [row[name].timestamp() if isinstance(row[name], datetime) else row[name] for name in sorted(row)]
     exact = ["" if isinstance(cell, float) else repr(cell) for cell in cells]
     return exact, [cell for cell in cells if isinstance(cell, float)]
 
@@ -30,11 +149,35 @@ def _same(left: Any, right: Any) -> bool:
 def assert_same_rows(actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]) -> None:
     """The same rows in any order, repeats included. Floats may differ in their last digits."""
     actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
-        for rows in (actual, expected)
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys()
         differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
         assert not differences, f"(got, expected) = {differences} in {got}; {len(actual)}/{len(expected)} rows"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+
+
+def assert_index_is_current(lake: Lake) -> None:
+    documents = documents_of(lake.bronze.read())
+    assert_same_rows(lake.index.documents.read(), documents)
+    assert_same_rows(lake.index.postings.read(), postings_of(documents))
+
+
+def assert_gold_is_current(lake: Lake) -> None:
+    assert_same_rows(gold.stack(lake.read_gold()), gold.stack(gold.gold_tables(gold.totals_of(lake.bronze.read()))))
+
+
+def assert_silver_is_current(lake: Lake) -> None:
+    builder = star.StarBuilder(lake.bronze.read())
+    tables = builder.dimensions(*star.DIMENSIONS) | {"dim_role": star.dim_role(lake.spark)}
+    tables |= {name: build(builder, tables) for name, build in star.FILM_TABLES.items()}
+    for name, stored in lake.read_silver().items():
+        assert_same_rows(stored, tables[name])
+
+
+def assert_layers_are_current(lake: Lake) -> None:
+    """Every derived table holds what a rebuild from bronze would give."""
+    assert_index_is_current(lake)
+    assert_gold_is_current(lake)
+    assert_silver_is_current(lake)
