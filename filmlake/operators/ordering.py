@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -43,15 +44,16 @@ def quantile_bounds(rows: DataFrame, value: Column | str, ranges: int | None = N
 
 def range_of(value: Column, bounds: Sequence[int | float]) -> Column:
     """How many of the sorted ``bounds`` lie below ``value``, by binary search; 0 for null."""
+    if not bounds:
+        return F.lit(0)
     table = number_array(bounds)
 
     def advance(found: Column, stride: Column) -> Column:
         further = found + stride
-        return F.when(F.get(table, (further - 1).cast("int")) < value, further).otherwise(found)
+        return F.when(F.try_element_at(table, further) < value, further).otherwise(found)
 
-    strides = [1 << power for power in reversed(range(len(bounds).bit_length()))]
-    start = F.lit(0).cast("bigint")
-    return F.aggregate(number_array(strides), start, advance) if bounds else start
+    strides = number_array(1 << power for power in reversed(range(len(bounds).bit_length())))
+    return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
 
 
 def balanced_ranges(rows: DataFrame, column: str) -> Column:
@@ -59,12 +61,42 @@ def balanced_ranges(rows: DataFrame, column: str) -> Column:
     return range_of(F.col(column), quantile_bounds(rows, column))
 
 
-def rows_before_parts(rows: DataFrame, part: Column) -> list[int]:
-    """For parts numbered from 0, how many rows precede each one, followed by the number of all rows."""
-    sizes = dict(rows.groupBy(part).count().collect())
+def sums_before_parts(rows: DataFrame, part: Column, weight: Column | None = None) -> list[int]:
+    """For parts numbered from 0, how many rows precede each one, followed by the number of all rows.
+
+    With a ``weight``, a row counts that many times. One number per part is collected, so the parts must be
+    ranges or partitions.
+    """
+    sizes = dict(rows.groupBy(part).agg(F.count("*") if weight is None else F.sum(weight)).collect())
     return [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=-1) + 1))]
 
 
+class ArrivalOrder:
+    """Dense positions in a whole table, ordered by its unique ``seq``.
+
+    Select `range` along with the columns that are needed, and then add `position` or `sum_before`.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self.range = balanced_ranges(rows, "seq").alias("range")
+
+    @cached_property
+    def rows_before(self) -> list[int]:
+        """The number of rows before each range, and last that of all rows."""
+        return sums_before_parts(self._rows, self.range)
+
+    def position(self) -> Column:
+        """The row's rank, from 1. It stays right if whole ranges are filtered out first."""
+        within = F.row_number().over(Window.partitionBy("range").orderBy("seq"))
+        return F.get(number_array(self.rows_before), "range") + within
+
+    def sum_before(self, weight: Column) -> Column:
+        """The sum of a non-null ``weight`` over all earlier rows."""
+        within = F.coalesce(F.sum(weight).over(_preceding(["range"], ["seq"], F.asc)), F.lit(0))
+        return F.get(number_array(sums_before_parts(self._rows, self.range, weight)), "range") + within
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
     """Number rows from ``after + 1`` by ``order`` columns of any type, and count them.
 
@@ -74,7 +106,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     ordered = rows.repartitionByRange(*order).dropDuplicates(list(order)).sortWithinPartitions(*order)
     stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _POSITION_BITS).cast("int")
-    before = rows_before_parts(stored, part)
+    before = sums_before_parts(stored, part)
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
     return stored.withColumn(name, F.get(number_array(before), part) + position + (after + 1)), before[-1]
 

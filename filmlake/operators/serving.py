@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.arrays import number_array
 from filmlake.functions.dates import release_date
 from filmlake.functions.identity import normal_id
 from filmlake.operators.keyed import lookup, union_all, with_key_in
-from filmlake.operators.ordering import Ordering, balanced_ranges, range_of, rows_before_parts
+from filmlake.operators.ordering import ArrivalOrder, Ordering, balanced_ranges, range_of
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
@@ -51,25 +50,20 @@ def page_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     A page past the end keeps one row for its totals. Rows are counted per range of ``seq``, and only the
     ranges that hold a requested row are sorted.
     """
-    seq_range = balanced_ranges(bronze, "seq")
-    before = rows_before_parts(bronze, seq_range)
-    total = before[-1]
-
+    order = ArrivalOrder(bronze)
     pages = requests.select(
         "request_id",
         F.coalesce("page", F.lit(1)).alias("page"),
         F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
-        F.lit(total).cast("bigint").alias("total_records"),
+        F.lit(order.rows_before[-1]).cast("bigint").alias("total_records"),
     ).where(f"page >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}")
     pages = pages.withColumn("total_pages", F.expr("(total_records + page_size - 1) div page_size"))
     first, last = F.expr("(page - 1L) * page_size + 1"), F.expr("least(1L * page * page_size, total_records)")
     wanted = pages.withColumn("row_no", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
 
-    ranges = wanted.dropna(subset="row_no").select(range_of(F.col("row_no"), before[1:]).alias("range"))
-    rows = bronze.select("seq", seq_range.alias("range"), F.struct("*").alias("record"))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("seq"))
-    row_no = F.get(number_array(before), F.col("range").cast("int")) + place
-    numbered = with_key_in(rows, ranges, "range").select(row_no.alias("row_no"), "record")
+    ranges = wanted.dropna(subset="row_no").select(range_of(F.col("row_no"), order.rows_before[1:]).alias("range"))
+    rows = bronze.select("seq", order.range, F.struct("*").alias("record"))
+    numbered = with_key_in(rows, ranges, "range").select(order.position().alias("row_no"), "record")
     return lookup(wanted, numbered, "row_no", "left")
 
 

@@ -17,7 +17,7 @@ from filmlake.functions.dates import date_parts, release_date
 from filmlake.functions.lists import credited_names, crew_credits, genre_links, genre_tokens
 from filmlake.functions.numbers import profit
 from filmlake.operators.keyed import lookup, union_all
-from filmlake.operators.ordering import Ordering, balanced_ranges
+from filmlake.operators.ordering import ArrivalOrder, Ordering
 from filmlake.runtime import materialize
 from filmlake.schemas import SILVER_KEYS
 
@@ -43,7 +43,6 @@ DIMENSIONS = {
 }
 FILM_DIMENSIONS = ("dim_date", "dim_language", "dim_country")
 
-_FILM_ORDER = Ordering(ranges=("range",), by=("seq",))
 _MEMBER_ORDER = Ordering(group=("dimension",), ranges=("range",), by=("seq", "position"))
 
 
@@ -57,7 +56,7 @@ class StarBuilder:
     def __init__(self, films: DataFrame, last_keys: Mapping[str, int] | None = None):
         self._films = films
         self._last_keys = dict.fromkeys(SILVER_KEYS, 0) | dict(last_keys or {})
-        self._range = balanced_ranges(films, "seq").alias("range")
+        self._order = ArrivalOrder(films)
 
     def dimension(self, table: str) -> DataFrame:
         """One of `DIMENSIONS`. Null is a member like any other."""
@@ -120,7 +119,7 @@ class StarBuilder:
         members = seen.groupBy("dimension", "member").agg(*first)
         if stored:
             members = lookup(members, list_members(stored, tables), ["dimension", "member"], "left_anti")
-        return _MEMBER_ORDER.rank(members.select("*", self._range), "number")
+        return _MEMBER_ORDER.rank(members.select("*", self._order.range), "number")
 
     def _as_dimension(self, members: DataFrame, table: str) -> DataFrame:
         key = (F.col("number") + self._last_keys[table]).alias(SILVER_KEYS[table])
@@ -131,13 +130,13 @@ class StarBuilder:
     def _keyed_films(self, dimensions: Tables, *columns: str) -> DataFrame:
         films = self._films.select(
             "seq",
-            self._range,
+            self._order.range,
             release_date().alias("date_x"),
             F.col("orig_lang").alias("language_name"),
             F.col("country").alias("country_name"),
             *columns,
         )
-        films = _FILM_ORDER.rank(films, "movie_id", self._last_keys["dim_movie"])
+        films = films.withColumn("movie_id", self._movie_id())
         for table in FILM_DIMENSIONS:
             member = DIMENSIONS[table].member
             films = lookup(films, dimensions[table].select(member, SILVER_KEYS[table]), member)
@@ -145,12 +144,14 @@ class StarBuilder:
 
     def _links(self, table: str, source: str, items: Column, item_count: Column) -> DataFrame:
         """One numbered ``item`` per list element. Films are numbered, so the links are never sorted."""
-        films = self._films.select("seq", self._range, source)
-        counted = _FILM_ORDER.sum_before(films, films_before=F.lit(1), links_before=item_count)
-        links = counted.select("films_before", "links_before", F.posexplode(items).alias("position", "item"))
-        link_id = F.col("links_before") + F.col("position") + (self._last_keys[table] + 1)
-        movie_id = F.col("films_before") + (self._last_keys["dim_movie"] + 1)
-        return links.select(link_id.alias(SILVER_KEYS[table]), movie_id.alias("movie_id"), "item")
+        films = self._films.select("seq", self._order.range, source)
+        counted = films.withColumns({"movie_id": self._movie_id(), "before": self._order.sum_before(item_count)})
+        links = counted.select("movie_id", "before", F.posexplode(items).alias("position", "item"))
+        link_id = F.col("before") + F.col("position") + (self._last_keys[table] + 1)
+        return links.select(link_id.alias(SILVER_KEYS[table]), "movie_id", "item")
+
+    def _movie_id(self) -> Column:
+        return self._order.position() + self._last_keys["dim_movie"]
 
 
 FILM_TABLES = {

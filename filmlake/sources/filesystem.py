@@ -59,13 +59,13 @@ class Bookmark:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
 
     def get(self) -> int | None:
-        return max(map(int, list_names(self._spark, self._path)), default=None)
+        return max(map(int, list_names(self._spark, self.path)), default=None)
 
     def advance(self, value: int) -> None:
-        make_folder(self._spark, f"{self._path}/{value}")
+        make_folder(self._spark, f"{self.path}/{value}")
 
     def pin(self, value: int) -> int:
         """The value given to the first call ever, so that a retry starts from what the first attempt saw."""
