@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.analytics.pairs import pairs_in_list
+from filmlake.analytics.pairs import recurring_pairs
 from filmlake.functions.lists import actors
 from filmlake.functions.numbers import total
 from filmlake.operators.keyed import lookup
@@ -17,27 +17,18 @@ SIMILAR = Fraction(3, 5)
 MIN_CAST = 4
 
 
-def _under_several_ids() -> Column:
-    return (F.min("uuid") != F.max("uuid")).alias("several_ids")
-
-
 def costar_pairs(bronze: DataFrame) -> DataFrame:
     """The pairs of actors who appear together under at least two ids, with their films' revenue.
 
-    Actors known under one id only cannot be in such a pair and are removed first, and copies of a film are
-    reduced to one row, so pairs are made once per distinct cast of recurring actors.
+    Copies of a film are reduced to one row first.
     """
-    parts = bronze.select("seq", "uuid", "revenue", F.explode(actors()).alias("actor"))
-    recurring = parts.groupBy("actor").agg(_under_several_ids()).where("several_ids")
-    films = lookup(parts, recurring, "actor", "left_semi").groupBy("seq", "uuid", "revenue")
-    films = films.agg(F.sort_array(F.collect_list("actor")).alias("actors"))
-    casts = films.groupBy("uuid", "actors").agg(F.count("*").alias("rows"), total("revenue").alias("revenue"))
-    pairs = pairs_in_list(casts, "actors", "actor_a", "actor_b").groupBy("actor_a", "actor_b").agg(
-        F.count_distinct("uuid").alias("shared_ids"),
-        F.sum("rows").alias("shared_rows"),
-        total("revenue").alias("total_revenue"),
+    casts = bronze.groupBy("uuid", F.sort_array(actors()).alias("actors")).agg(
+        F.min("seq").alias("cast_id"), F.count("*").alias("copies"), total("revenue").alias("total_revenue")
+    )
+    pairs = recurring_pairs(materialize(casts).withColumn("actor", F.explode("actors")), "uuid", "copies", "total_revenue")
+    return pairs.selectExpr(
+        "actor_a", "actor_b", "occasions AS shared_ids", "bigint(copies) AS shared_rows", "total_revenue"
     )
-    return pairs.where("shared_ids >= 2")
 
 
 def similar_casts(bronze: DataFrame, threshold: Fraction = SIMILAR, min_cast: int = MIN_CAST) -> DataFrame:
@@ -48,7 +39,8 @@ def similar_casts(bronze: DataFrame, threshold: Fraction = SIMILAR, min_cast: in
     """
     films = materialize(bronze.select("seq", "uuid", F.sort_array(actors()).alias("actors")))
     films = films.where(F.size("actors") >= min_cast)
-    casts = materialize(films.groupBy("actors").agg(F.min("seq").alias("cast_id"), _under_several_ids()))
+    several_ids = (F.min("uuid") != F.max("uuid")).alias("several_ids")
+    casts = materialize(films.groupBy("actors").agg(F.min("seq").alias("cast_id"), several_ids))
 
     pairs = _candidates(casts, threshold)
     pairs = pairs.union(casts.where("several_ids").select("cast_id", "cast_id"))

@@ -116,6 +116,7 @@ def segment_films(bronze: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if cells.count() < 2:
         return points.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*measures))
-    kmeans = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=60, weightCol="films", predictionCol="segment")
+    # The block solver fails when there are fewer cells than segments.
+    kmeans = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=60, solver="row", weightCol="films", predictionCol="segment")
     model = kmeans.fit(cells.withColumn("features", position))
     return model.transform(points.withColumn("features", position)).drop("features")

@@ -1,7 +1,7 @@
 """The network in which two actors are linked if some film credits both.
 
 The links are not listed, since a cast of n actors has n squared of them. The algorithms move between actors
-and casts instead, over one row per actor of each distinct cast. Each iteration is stored before the next.
+and casts instead, over one row per actor of each distinct cast. Lineage is cut as they iterate.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.analytics.pairs import pairs_in_list
+from filmlake.analytics.pairs import CASTS_PER_TASK, recurring_pairs
 from filmlake.functions.lists import actors
 from filmlake.operators.keyed import lookup
-from filmlake.runtime import in_parallel, materialize, scratch_path
+from filmlake.runtime import Iterations, in_parallel, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -23,8 +23,8 @@ _ITERATIONS_PER_WRITE = 5
 
 def _memberships(bronze: DataFrame) -> DataFrame:
     """(cast_id, copies, size, actor) for each distinct cast, which ``copies`` rows have."""
-    casts = bronze.groupBy(F.sort_array(actors()).alias("actors"))
-    casts = casts.agg(F.min("seq").alias("cast_id"), F.count("*").alias("copies"))
+    casts = bronze.groupBy(F.sort_array(actors()).alias("actors")).agg(F.count("*").alias("copies"))
+    casts = casts.withColumn("cast_id", F.monotonically_increasing_id())
     members = casts.select("cast_id", "copies", F.size("actors").alias("size"), F.explode_outer("actors"))
     return materialize(members.withColumnRenamed("col", "actor")).where("size > 0")
 
@@ -62,7 +62,6 @@ def separation(bronze: DataFrame) -> DataFrame:
     Breadth-first search. Each level rewrites only the memberships of actors not reached before it, so the
     long tail of distant actors is cheap.
     """
-    spark = bronze.sparkSession
     members = _memberships(bronze)
     careers = members.groupBy("actor").agg(F.sum("copies").alias("films"))
     busiest = careers.orderBy(F.desc("films"), "actor").first()
@@ -71,17 +70,16 @@ def separation(bronze: DataFrame) -> DataFrame:
     hops = F.col("hops")
     level = members.select("cast_id", "actor", F.when(F.col("actor") == source, 0).alias("hops"))
     entry = F.min(F.when(hops.isNotNull(), F.col("actor"))).over(Window.partitionBy("cast_id"))
-    folders = []
+    levels = Iterations()
     for distance in count(1):
         offers = level.withColumn("via", entry).where(hops.isNull() & F.isnotnull("via"))
         reached = offers.groupBy("actor").agg(F.lit(distance).alias("hops"), F.min("via").alias("via"))
         unvisited = lookup(level.where(hops.isNull()).select("cast_id", "actor"), reached, "actor", "left")
-        folders.append(scratch_path(spark, "level"))
-        level = materialize(unvisited, folders[-1])
+        level = levels.store(unvisited)
         if level.where(hops.isNotNull()).isEmpty():
             break
 
-    paths = spark.read.schema(level.schema).parquet(*folders).where(hops.isNotNull()).drop("cast_id").distinct()
+    paths = levels.all_rows().where(hops.isNotNull()).drop("cast_id").distinct()
     return careers.join(paths, "actor", "left").select(
         F.col("actor").alias("actor_name"),
         source.alias("source_actor"),
@@ -102,33 +100,39 @@ def influence(bronze: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
 
 def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
-    """Each actor pays into all their casts, and draws from each what the other members paid in."""
-    link_weight = F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight")
-    weights = materialize(members.groupBy("actor").agg(link_weight))
-    share = (F.col("copies") / F.col("link_weight")).alias("share")
-    shares = materialize(lookup(members, weights, "actor").select("cast_id", "actor", share))
-
-    even = 1 / max(weights.count(), 1)
-    paid = F.col("rank") * F.col("share")
-    drawn = (F.sum(paid).over(Window.partitionBy("cast_id")) - paid).alias("drawn")
-    updated = ((1 - DAMPING) * even + DAMPING * F.sum("drawn")).alias("rank")
-    ranks = weights.select("actor", F.lit(even).alias("rank"))
+    """Each actor pays shares of their rank into one pool per cast, and draws the total of each of these pools.
+
+    Nobody is linked to themselves, so every actor also has a private pool that takes their payments back.
+    """
+    careers = members.groupBy("actor").agg(
+        F.sum("copies").alias("films"), F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight")
+    )
+    nodes = materialize(careers.withColumn("node", F.monotonically_increasing_id()))
+    stakes = lookup(members, nodes, "actor").selectExpr("node", "films", "cast_id AS pool", "copies / link_weight AS share")
+    stakes = stakes.union(nodes.selectExpr("node", "films", "-1 - node", "-films / link_weight"))
+    shard = F.pmod(F.hash("pool"), F.ceil(F.col("films") / CASTS_PER_TASK)).alias("shard")
+    payers = materialize(stakes.groupBy("node", shard).agg(F.collect_list(F.struct("pool", "share")).alias("stakes")))
+    pools = materialize(stakes.groupBy("pool").agg(F.collect_list("node").alias("nodes")))
+
+    even = 1 / max(nodes.count(), 1)
+    paid = F.sum(F.col("rank") * F.col("share")).alias("paid")
+    updated = ((1 - DAMPING) * even + DAMPING * F.sum("paid")).alias("rank")
+    ranks = nodes.select("node", F.lit(even).alias("rank"))
     for iteration in range(1, iterations + 1):
-        ranks = lookup(shares, ranks, "actor").select("actor", drawn).groupBy("actor").agg(updated)
+        totals = lookup(payers, ranks, "node").select("rank", F.inline_outer("stakes")).groupBy("pool").agg(paid)
+        drawn = pools.join(totals, "pool").select(F.explode_outer("nodes").alias("node"), "paid")
+        ranks = drawn.groupBy("node").agg(updated)
         if iteration % _ITERATIONS_PER_WRITE == 0:
             ranks = materialize(ranks)
-    return ranks
+    return nodes.join(ranks, "node").select("actor", "rank")
 
 
 def _count_costars(members: DataFrame) -> DataFrame:
     """The exact number of each actor's different partners.
 
-    Adding up cast sizes counts a partner once per shared cast. Only two actors who both have several casts
-    can share more than one, so only they are paired up to take the surplus off.
+    Adding up cast sizes counts a partner once per shared cast, so the repeated meetings are taken off again.
     """
-    meetings = members.groupBy("actor").agg(F.sum(F.col("size") - 1).alias("partners"), F.count("*").alias("casts"))
-    recurring = lookup(members, meetings.where("casts > 1"), "actor", "left_semi")
-    casts = recurring.groupBy("cast_id").agg(F.sort_array(F.collect_list("actor")).alias("actors"))
-    repeats = pairs_in_list(casts.drop("cast_id"), "actors", "one", "other").groupBy("one", "other").count()
-    surplus = repeats.where("count > 1").select(F.explode(F.array("one", "other")), 1 - F.col("count"))
-    return meetings.drop("casts").union(surplus).groupBy("actor").agg(F.sum("partners").alias("costars"))
+    meetings = members.select("actor", (F.col("size") - 1).alias("partners"))
+    repeats = recurring_pairs(members, "cast_id")
+    surplus = repeats.select(F.explode(F.array("actor_a", "actor_b")), 1 - F.col("occasions"))
+    return meetings.union(surplus).groupBy("actor").agg(F.sum("partners").alias("costars"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +16,16 @@ from filmlake.functions.text import terms
 from filmlake.operators.keyed import lookup, union_all
 from filmlake.runtime import materialize
 
-# A term speaks for a genre if they occur together this many standard deviations more often than by chance.
+# A term speaks for a genre if they occur together more often than by chance, both by this many standard
+# deviations and by this factor. Without the factor, every trifling excess would count in a large catalogue.
 SIGNIFICANCE = 3.0
+MIN_LIFT = 1.5
+# Nor does a term speak for a genre that fewer than this share of its films have.
+MIN_SHARE = 0.1
 # A term's genre shares are smoothed as if it also occurred in this many average films.
 _SMOOTHING_FILMS = 10
 
-THEMES = 24
+THEMES = 20
 WORDS_PER_THEME = 8
 # Themes are built from the most frequent terms among those found in at most this share of the films.
 THEME_VOCABULARY = 4_096
@@ -55,12 +60,14 @@ def suggest_genres(bronze: DataFrame) -> DataFrame:
 
     together, expected = F.col("count"), F.col("films") * F.col("prior")
     assumed = _SMOOTHING_FILMS * F.col("prior")
+    beyond_chance = F.greatest(MIN_LIFT * expected, expected + SIGNIFICANCE * F.sqrt(expected))
+    threshold = F.greatest(F.lit(1), MIN_SHARE * F.col("films"), beyond_chance)
     evidence = (
         lookup(uses.join(term_films, "term"), priors, "genre_name")
-        .where((together > 1) & (together - expected > SIGNIFICANCE * F.sqrt(expected)))
+        .where(together > threshold)
         .select("term", "genre_name", "prior", _points((together + assumed) / (expected + assumed)).alias("points"))
     )
-    scores = films.select("seq", F.explode("terms").alias("term")).join(materialize(evidence), "term")
+    scores = films.repartition("seq").select("seq", F.explode("terms").alias("term")).join(materialize(evidence), "term")
     scores = scores.groupBy("seq", "genre_name").agg((F.sum("points") + _points(F.max("prior"))).alias("score"))
     best = scores.groupBy("seq").agg(F.max(F.struct("score", "genre_name"))["genre_name"].alias("best"))
     commonest = priors.agg(F.max(F.struct("prior", "genre_name"))["genre_name"]).scalar()
@@ -75,25 +82,27 @@ def find_themes(bronze: DataFrame, themes: int = THEMES, max_share: float = MAX_
     the films. Films without such a word are reported under a null theme, so the totals are the catalogue's.
     """
     films = materialize(bronze.select("name", "revenue", "score", _overview_terms()))
-    spread = films.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = spread.where(F.col("count").between(2, max(2, max_share * films.count())))
-    words = [row["term"] for row in telling.orderBy(F.desc("count"), "term").take(THEME_VOCABULARY)]
+    most_films = max(2, int(max_share * films.count()))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, maxDF=most_films)
+    counter = counter.setVocabSize(THEME_VOCABULARY).fit(films)
 
     themed, labels = films.withColumn("theme", F.lit(None).cast("int")), [""]
-    if words:
-        counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="features")
-        vectors = counter.transform(films)
+    if counter.vocabulary:
+        vectors = materialize(counter.transform(films).drop("terms"))
         has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-        kmeans = KMeans(k=themes, seed=SEED, maxIter=15, distanceMeasure="cosine", predictionCol="theme")
+        kmeans = KMeans(k=themes, seed=SEED, maxIter=15, distanceMeasure="cosine", solver="row", predictionCol="theme")
         model = kmeans.fit(vectors.where(has_words))
         themed = union_all([model.transform(vectors.where(has_words)), vectors.where(~has_words)])
-        labels = [
-            " ".join(words[index] for index in (-centre).argsort(stable=True)[:WORDS_PER_THEME] if centre[index])
-            for centre in model.clusterCenters()
-        ]
+        labels = _distinctive_words(np.array(model.clusterCenters()), counter.vocabulary)
     return themed.groupBy("theme", F.get(F.lit(labels), "theme").alias("words")).agg(
         F.count("*").alias("movie_count"),
         total("revenue").alias("total_revenue"),
         F.avg("score").alias("avg_score"),
         F.max(F.struct("revenue", "name"))["name"].alias("top_movie"),
     )
+
+
+def _distinctive_words(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each centre, the words that weigh much in it and little in the others."""
+    weights = centres**2 / centres.sum(axis=0).clip(min=1e-12)
+    return [" ".join(vocabulary[i] for i in np.argsort(-row)[:WORDS_PER_THEME] if row[i]) for row in weights]

@@ -1,27 +1,47 @@
-"""Pairs of items that stand in the same row's list, such as two genres or two actors of one film."""
+"""Finding the actors who share a cast more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE = 32
+from filmlake.functions.numbers import total
+from filmlake.operators.keyed import lookup
 
+# An actor with more casts than this is split over several tasks.
+CASTS_PER_TASK = 1_000
 
-def pairs_in_list(rows: DataFrame, items: str, first: str, second: str) -> DataFrame:
-    """Replace the sorted, distinct array ``items`` by one row for each two of its items, lower one first.
 
-    Rows are never paired with other rows, so the work grows in line with the table. A long list is cut into
-    tiles that are shared out before they are expanded, so that no task gets all pairs of one list.
+def recurring_pairs(members: DataFrame, occasion: str, *amounts: str) -> DataFrame:
+    """The pairs (actor_a, actor_b) who meet on at least two ``occasions``, with their sums of ``amounts``.
+
+    ``members`` has one row per cast_id and actor. Casts with one value in the column ``occasion`` count as one
+    occasion.
+
+    Casts are never joined with each other, and single meetings are never shuffled as pairs. Actors with only
+    one cast are dropped. Each other actor is sent the busier members of their casts as lists, and counts them
+    locally. So a star, who has hardly any busier colleague, receives next to nothing.
     """
-    size = F.size(items)
-    tiles = (
-        rows.where(size > 1)
-        .withColumn("_top", F.explode(F.sequence(F.lit(1), size, F.lit(TILE))))
-        .withColumn("_side", F.explode(F.sequence("_top", size, F.lit(TILE))))
-        .withColumns({first: F.slice(items, "_top", TILE), second: F.slice(items, "_side", TILE)})
-        .drop(items, "_top", "_side")
-        .hint("rebalance")
+    careers = members.groupBy("actor").agg(F.count("*").alias("casts")).where("casts > 1")
+    casts = lookup(members, careers, "actor").groupBy("cast_id", F.col(occasion).alias("occasion"), *amounts)
+    casts = casts.agg(F.sort_array(F.collect_list(F.struct("casts", "actor"))).alias("rising"))
+    places = casts.select("occasion", *amounts, F.col("rising.actor").alias("names"), F.posexplode("rising"))
+
+    shards = F.ceil(F.col("col.casts") / CASTS_PER_TASK)
+    meetings = places.where(F.col("pos") + 1 < F.size("names")).select(
+        "col.actor",
+        F.when(shards > 1, F.pmod(F.hash("occasion"), shards)).alias("shard"),
+        F.slice("names", F.col("pos") + 2, F.size("names")).alias("busier"),
+        "occasion",
+        *amounts,
+    )
+    sums = [total(amount).alias(amount) for amount in amounts]
+    counted = (
+        meetings.repartition("actor", "shard")
+        .withColumn("partner", F.explode_outer("busier"))
+        .groupBy("actor", "shard", "partner")
+        .agg(F.count_distinct("occasion").alias("occasions"), *sums)
     )
-    pairs = tiles.withColumn(first, F.explode_outer(first)).withColumn(second, F.explode_outer(second))
-    return pairs.where(F.col(first) < F.col(second))
+    pair = F.least("actor", "partner").alias("actor_a"), F.greatest("actor", "partner").alias("actor_b")
+    possible = counted.where("occasions > 1 OR shard IS NOT NULL")
+    return possible.groupBy(*pair).agg(F.sum("occasions").alias("occasions"), *sums).where("occasions > 1")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.analytics.pairs import pairs_in_list
 from filmlake.functions.dates import release_year
 from filmlake.functions.lists import actors, credited_names, genre_links, genres
 from filmlake.functions.numbers import is_profitable, profit, total
@@ -125,7 +124,9 @@ def genre_pairs(bronze: DataFrame) -> DataFrame:
     with_any_genre = combinations.where(F.size("genres") > 0).agg(F.sum("films")).scalar()
     singles = combinations.select(F.explode("genres").alias("genre"), "films").groupBy("genre").sum("films")
 
-    pairs = pairs_in_list(combinations, "genres", "genre_a", "genre_b").groupBy("genre_a", "genre_b")
+    firsts = combinations.select("*", F.posexplode("genres").alias("place", "genre_a"))
+    later = F.explode(F.slice("genres", F.col("place") + 2, F.size("genres")))
+    pairs = firsts.withColumn("genre_b", later).groupBy("genre_a", "genre_b")
     pairs = pairs.agg(*(F.sum(name).alias(name) for name in sums))
     for side in "ab":
         pairs = lookup(pairs, singles.toDF(f"genre_{side}", f"films_{side}"), f"genre_{side}")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from filmlake import schemas
 from filmlake.jobs import change, indexing, load, refresh
 from filmlake.operators import gold, serving
+from filmlake.runtime import temporary_results
 from filmlake.search import ranking
 from filmlake.search.documents import documents_of, drift
 from filmlake.search.relevance import search_by_relevance
@@ -237,4 +238,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("filmlake").setLevel(logging.INFO)
-    _print(args.handler(_open_lake(SparkSession.getActiveSession() or build_session(), args), args))
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_results(spark):
+        _print(args.handler(_open_lake(spark, args), args))

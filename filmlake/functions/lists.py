@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmlake import schemas
+from filmlake.functions.arrays import bind
 from filmlake.functions.text import WHITE_SPACE_CLASS, strip
 
 SEPARATOR = ", "
 # The character of an actor who is listed last and has none.
 UNNAMED_CHARACTER = "Self"
 
-# Two tokens, each closed by the separator. A token left over at the end does not match.
-_CREDIT = f"(?s)\\G(.*?){SEPARATOR}(.*?){SEPARATOR}"
-
 
 def genre_tokens(genre: Column | str = "genre") -> Column:
     """The text cut at each comma that white space follows. Empty and repeated tokens stay."""
@@ -36,30 +33,35 @@ def plain_tokens(text: Column | str) -> Column:
     return F.when(F.octet_length(text) > 0, F.split(text, SEPARATOR)).otherwise(F.array())
 
 
-def _closed_crew(crew: Column | str) -> Column:
-    ending = F.lit(f"{SEPARATOR}{UNNAMED_CHARACTER}{SEPARATOR}")
-    return F.when(F.octet_length(crew) > 0, F.concat(crew, ending)).otherwise("")
+def _actor_tokens(tokens: Column) -> Column:
+    return F.filter(tokens, lambda _, position: position.bitwiseAND(1) == 0)
+
+
+def _paired(tokens: Column, unnamed: str | None) -> Column:
+    def pair_up(listed: Column) -> Column:
+        def credit(actor: Column, number: Column) -> Column:
+            character = F.coalesce(F.get(listed, 2 * number + 1), F.lit(unnamed))
+            return F.struct(actor.alias("actor_name"), character.alias("character_name"))
 
+        return F.transform(_actor_tokens(listed), credit)
 
-def _paired(closed_tokens: Column) -> Column:
-    sides = (F.regexp_extract_all(closed_tokens, F.lit(_CREDIT), side) for side in (1, 2))
-    return F.arrays_zip(*sides).cast(schemas.CREDITS)
+    return bind(tokens, pair_up)
 
 
 def crew_credits(crew: Column | str = "crew") -> Column:
     """The crew tokens paired by position as (actor_name, character_name); an odd last actor plays Self."""
-    return _paired(_closed_crew(crew))
+    return _paired(plain_tokens(crew), UNNAMED_CHARACTER)
 
 
 def complete_credits(crew: Column | str = "crew") -> Column:
     """Credits from the stripped, non-blank crew tokens; an odd last token is dropped."""
     tokens = F.array_remove(F.transform(plain_tokens(crew), strip), "")
-    return _paired(F.concat(F.array_join(tokens, SEPARATOR), F.lit(SEPARATOR)))
+    return F.filter(_paired(tokens, None), lambda credit: credit["character_name"].isNotNull())
 
 
 def credited_names(crew: Column | str = "crew") -> Column:
     """The actor name of each credit, in order. Empty and repeated names stay."""
-    return F.regexp_extract_all(_closed_crew(crew), F.lit(_CREDIT), 1)
+    return _actor_tokens(plain_tokens(crew))
 
 
 def actors(crew: Column | str = "crew") -> Column:

@@ -21,5 +21,5 @@ def strip(text: Column | str) -> Column:
 def terms(text: Column | str) -> Column:
     """The words of a text in order, lower-cased and reduced to letters and numbers. Null has none."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    bare = F.regexp_replace(lowered, rf"[^\p{{L}}\p{{N}}{WHITE_SPACE_CLASS}]+", "")
-    return F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]+"), 0)
+    bare = F.regexp_replace(lowered, rf"[^\p{{L}}{WHITE_SPACE_CLASS}\p{{N}}]+", "")
+    return F.array_remove(F.split(bare, f"[{WHITE_SPACE_CLASS}]"), "")

@@ -19,7 +19,7 @@ from filmlake.functions.identity import identity
 from filmlake.operators.changes import patched_value, read_patches
 from filmlake.operators.keyed import last_per_key, lookup, union_all, with_key_in
 from filmlake.operators.ordering import Ordering, join_intervals, number_rows, range_count
-from filmlake.runtime import in_parallel, materialize, scratch_path
+from filmlake.runtime import Iterations, in_parallel, materialize
 
 # Requests received at the same moment apply in this order.
 _CREATE, _UPDATE, _DELETE = range(3)
@@ -188,21 +188,19 @@ def _title_named(field: str, template: str) -> Column:
 
 def _moves(starts: DataFrame, exits: DataFrame, log: _Log) -> DataFrame:
     """Every retitling and deletion of every cohort: its new state, and the id and step it came from."""
-    spark = starts.sparkSession
     no_effect = ~F.col("event.deleted") & F.equal_null("value", _title_named("field", "{}"))
     effective = F.min(F.when(no_effect, F.col("next_other")).otherwise(F.col("event"))).alias("event")
     titles = [patched_value("event", title).alias(title) for title in _TITLES]
     came_from = [F.col("uuid").alias("left_uuid"), F.col("since").alias("left_since")]
     arrival = [identity(*titles).alias("uuid"), *titles, F.col("event.step").alias("since"), "event.deleted"]
 
-    states, folders = starts, []
-    while not folders or not states.isEmpty():
+    states, moves = starts, Iterations()
+    while True:
         ahead = join_intervals(states, exits, "uuid", "since", log.steps)
         leaving = ahead.groupBy("cohort", "uuid", *_TITLES, "since").agg(effective).where(F.isnotnull("event"))
-        folders.append(scratch_path(spark, "moves"))
-        moved = materialize(leaving.select("cohort", *came_from, *arrival), folders[-1])
-        states = moved.where("NOT deleted")
-    return spark.read.schema(moved.schema).parquet(*folders)
+        states = moves.store(leaving.select("cohort", *came_from, *arrival)).where("NOT deleted")
+        if states.isEmpty():
+            return moves.all_rows()
 
 
 def _stays(moves: DataFrame, ends: DataFrame, log: _Log) -> DataFrame:

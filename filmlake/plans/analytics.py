@@ -29,6 +29,11 @@ def natural_key_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.natural_key_revenue(read_bronze(spark, data_dir))
 
 
+def natural_key_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far matching facts to films by titles and date would shift each year's average score."""
+    return quality.natural_key_scores(read_bronze(spark, data_dir))
+
+
 def profit_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, revenue and profit by genre and year, with subtotals that count each film once."""
     return reports.profit_by_genre_and_year(read_bronze(spark, data_dir))

@@ -40,14 +40,24 @@ TITLE_VARIANT_GROUPS = statement(
     FILMS,
 )
 
+_NATURAL_FACTS = FILMS + (
+    """facts AS (
+        SELECT a.revenue, a.score, b.year, b.genre_links, a.seq = b.seq AS itself
+        FROM films a JOIN films b ON a.name IS NOT DISTINCT FROM b.name
+            AND a.orig_title IS NOT DISTINCT FROM b.orig_title AND a.released IS NOT DISTINCT FROM b.released)""",
+)
+
 NATURAL_KEY_REVENUE = statement(
     """SELECT genre_name, count(*) AS fact_links, coalesce(fsum(revenue), 0) AS total_revenue,
         coalesce(fsum(revenue) FILTER (itself), 0) AS plain_revenue
-    FROM (SELECT a.revenue, a.seq = b.seq AS itself, unnest(b.genre_links) AS genre_name
-          FROM films a JOIN films b ON a.name IS NOT DISTINCT FROM b.name
-              AND a.orig_title IS NOT DISTINCT FROM b.orig_title AND a.released IS NOT DISTINCT FROM b.released)
-    GROUP BY genre_name""",
-    FILMS,
+    FROM (SELECT *, unnest(genre_links) AS genre_name FROM facts) GROUP BY genre_name""",
+    _NATURAL_FACTS,
+)
+
+NATURAL_KEY_SCORES = statement(
+    """SELECT year, count(*) AS facts, avg(score) AS avg_score, avg(score) FILTER (itself) AS plain_score
+    FROM facts WHERE year IS NOT NULL GROUP BY year""",
+    _NATURAL_FACTS,
 )
 
 _PRICED = FILMS + (

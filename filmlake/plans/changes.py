@@ -99,6 +99,14 @@ def index_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("id", "name", "status", "release_date", "revenue", "score", "posting_count")
 
 
+def repair_stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the bronze rows with unclean text or a stale id, move their documents, and return those rows."""
+    lake = stocked_lake(spark, data_dir, [INDEX])
+    before = lake.bronze.version()
+    change.repair_bronze(lake, refresh=[INDEX])
+    return lake.bronze.changes_since(before).added.select("seq", "uuid", *FILM_FIELDS)
+
+
 def field_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each real change of a field in the update log, with its old value, new value and successor."""
     return field_changes(*_bronze_and_updates(spark, data_dir))

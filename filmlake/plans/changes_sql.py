@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from filmlake.plans import common_sql as sql
 from filmlake.plans.common_sql import FIELDS, STORED, Block, statement
-from filmlake.plans.ingest_sql import LOADED_CREATES
+from filmlake.plans.ingest_sql import LOADED_CREATES, RENORMALIZE_BRONZE
 from filmlake.schemas import FILM_FIELDS, LIST_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, TITLE_FIELDS
 
 _ID_FAULT = "WHEN uuid IS NULL THEN 'missing_id' WHEN id IS NULL THEN 'malformed_id'"
@@ -141,6 +141,8 @@ INDEX_AFTER_CHANGES = statement(
     sql.POSTINGS,
 )
 
+REPAIR_STORED_BRONZE = f"SELECT seq, uuid, {FIELDS} FROM ({RENORMALIZE_BRONZE}) WHERE id_changed OR text_changed"
+
 _STORED_VALUES = " ".join(
     f"UNION ALL SELECT uuid, NULL, NULL, '{field}', "
     f"{f'NULL, {field}' if field in NUMBER_FIELDS else f'{field}, NULL'} FROM first_rows"

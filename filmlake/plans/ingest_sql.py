@@ -62,7 +62,8 @@ FILES = (
             CASE WHEN file_type = 'json' THEN {_json_records("content")}
                 WHEN file_type = 'csv' AND len(string_split(content, '"')) % 2 = 1
                     AND list_max([len(line) FOR line IN lines]) = len(lines[1])
-                THEN [{{'keys': lines[1], 'cells': line}} FOR line IN lines[2:]] END AS parsed
+                THEN [{{'keys': [coalesce(title, '') FOR title IN lines[1]], 'cells': line}} FOR line IN lines[2:]]
+            END AS parsed
         FROM file_rows)""",
     """files AS (
         SELECT *, flatten([record.keys FOR record IN parsed]) AS keys,

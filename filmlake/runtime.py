@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from filmlake.sources.filesystem import locate
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the folder that the cluster shares for intermediate results.
@@ -29,16 +35,49 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     The result survives lost executors and has no lineage. As Parquet it is also pruned by column and has
     a true size, from which Spark decides whether it may be broadcast.
     """
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Iterations().store(rows)
+
+
+class Iterations:
+    """The materialized results of a loop, which can be read as one table however many there are."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+        self._reader: DataFrameReader | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_path(rows.sparkSession, "rows")
+        rows.write.parquet(folder)
+        self._folders.append(folder)
+        _temporary_folders.get([]).append(folder)
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        return self._reader.parquet(folder)
+
+    def all_rows(self) -> DataFrame:
+        return self._reader.parquet(*self._folders)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `materialize` has made inside it, and no others.
+
+    DataFrames that jobs returned inside the block can no longer be read afterwards.
+    """
+    made: list[str] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -53,5 +92,5 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

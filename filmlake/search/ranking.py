@@ -127,7 +127,7 @@ def facets(collection: Collection, requests: DataFrame, fuzzy: bool = False) ->
 
     year = F.when(F.col("release_date") == UNKNOWN, UNKNOWN).otherwise(F.substring("release_date", 1, 4))
     values = F.concat(
-        F.transform(F.array_remove(F.array_distinct("genres"), ""), lambda genre: facet("genre", genre)),
+        F.transform(F.array_except("genres", F.lit(["", None])), lambda genre: facet("genre", genre)),
         F.array(facet("language", F.col("language")), facet("country", F.col("country")), facet("year", year)),
     )
     described = collection.documents.select("id", "revenue", values.alias("facets"))

@@ -6,7 +6,7 @@ It differs from `filmlake.search.ranking` in four ways:
 * If no document has all words, words are dropped from the end, and failing that from the start.
 * Typos are a last resort: a query returns only the hits that need the fewest of them.
 * Among those, whole words come before completions, then words that stand closer together in one field, then
-  a field that is exactly the query, then heavier fields.
+  a title that is exactly the query, then heavier fields.
 """
 
 from __future__ import annotations
@@ -88,22 +88,23 @@ def _first_successful_attempt(attempts: DataFrame) -> DataFrame:
 def _shortest_gap(words: Column, wanted: Column) -> Column:
     """How many other words the shortest stretch with all distinct ``wanted`` words has; null without one."""
 
-    def step(state: Column, word: Column) -> Column:
-        position = state["position"] + 1
+    def step(state: Column, position: Column) -> Column:
+        word = F.element_at(words, position)
         seen = F.zip_with(wanted, state["seen"], lambda one, at: F.when(one == word, position).otherwise(at))
         gap = F.when(F.array_min(seen) > 0, position - F.array_min(seen) + 1 - F.size(wanted))
-        return F.struct(position.alias("position"), seen.alias("seen"), F.least(gap, state["gap"]).alias("gap"))
+        return F.struct(seen.alias("seen"), F.least(gap, state["gap"]).alias("gap"))
 
-    nothing_seen = F.struct(F.lit(0), F.array_repeat(F.lit(0), F.size(wanted)), F.lit(None))
-    return F.aggregate(words, nothing_seen.cast("struct<position: int, seen: array<int>, gap: int>"), step)["gap"]
+    positions = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.array_contains(wanted, F.get(words, at - 1)))
+    nothing_seen = F.struct(F.array_repeat(F.lit(0), F.size(wanted)), F.lit(None))
+    shortest = F.aggregate(positions, nothing_seen.cast("struct<seen: array<int>, gap: int>"), step)["gap"]
+    return F.when(F.forall(wanted, lambda one: F.array_contains(words, one)), shortest)
 
 
 def _with_closeness(hits: DataFrame, fields: list[str]) -> DataFrame:
-    matched = F.col("matched")
-    texts = F.when(matched[0] != MATCH_ALL, F.array(*(terms(field_text(field)) for field in fields)))
-    closest = F.array_min(F.transform("texts", lambda words: _shortest_gap(words, F.col("wanted"))))
-    return hits.withColumns({"texts": texts, "wanted": F.array_distinct(matched)}).select(
+    texts = F.array(*(terms(field_text(field)) for field in fields))
+    closest = F.array_min(F.transform(texts, lambda words: _shortest_gap(words, F.col("wanted"))))
+    return hits.withColumn("wanted", F.array_distinct("matched")).select(
         *("id", "query_id", "name", "dropped_words", "typos", "cost", "weight"),
         F.when(F.size("wanted") == 1, 0).otherwise(closest).alias("gap"),
-        F.coalesce(F.array_contains("texts", matched), F.lit(False)).alias("exact"),
+        (terms("name") == F.col("matched")).alias("exact"),
     )

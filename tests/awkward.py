@@ -46,7 +46,7 @@ HEADER = "names,date_x,revenue"
 FILES = {
     "plain.csv": f"{HEADER},studio\nOne,1/1/2020,5,North\nOne,1/2/2020,6,\nShort\n",
     "QUOTED.CSV": '\N{BYTE ORDER MARK}date,name,names,name\r\n\r\n1/1/2020,"a ""b"",\r\nc\\",x,y\r\n"",NA,,\r\n',
-    "clash.csv": "release_date,date_x,names,Score,Studio,_seq,a.`b`,uuid,file_id\n1/1/2021,,Two,1,2,3,4,5,6",
+    "clash.csv": "release_date,date_x,names,Score,Studio,_seq,a.`b`,uuid,file_id,\n1/1/2021,,Two,1,2,3,4,5,6,7",
     "csv": f"{HEADER}\nOne,1/1/2020,5\n \n",
     "long.csv": f"{HEADER}\nThree,1/1/2020,5,6\n",
     "cut.csv": f'{HEADER}\n"Three,1/1',

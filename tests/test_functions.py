@@ -105,8 +105,8 @@ def test_csv_written_by_python_reads_back(spark):
         texts.append(out.getvalue())
 
     for table, records in zip(tables, evaluate(spark, csv_records, texts)):
-        header, *rows = ([text or None for text in row] for row in table)
-        assert records == [{"keys": header, "cells": row} for row in rows]
+        header, *rows = table
+        assert records == [{"keys": header, "cells": [text or None for text in row]} for row in rows]
 
 
 def test_json_written_by_python_reads_back(spark):

@@ -10,7 +10,6 @@ from itertools import combinations, permutations
 import pytest
 
 from filmlake.analytics import casts, network
-from filmlake.analytics.pairs import TILE
 from tests.support import assert_same_rows, film, frame, tuples
 
 
@@ -26,7 +25,7 @@ def cast_lists() -> list[list[str]]:
     pool = [f"{initial}{number}" for initial in "aZé星" for number in range(8)]
     mainstream = [chance.sample(pool, 3) + ["Star"] * (number % 3 == 0) for number in range(30)]
     chain = [["a0", "link0"], *([f"link{number}", f"link{number + 1}"] for number in range(4))]
-    crowd = [f"extra{number}" for number in range(2 * TILE + 5)]
+    crowd = [f"extra{number}" for number in range(69)]
     odd = [["x", "y"], ["y", "x"], ["y", "z", "y", ""], ["Loner"], ["Star"], [""], []]
     return [*mainstream, *mainstream[:4], *chain, crowd, [*crowd, "Z1"], *odd]
 
@@ -94,7 +93,9 @@ def test_a_catalogue_without_actors_has_no_network(spark, measure):
     assert measure(frame(spark, "bronze_movies", films_with([[], [""]]))).isEmpty()
 
 
-def test_costar_pairs_cover_every_tile_of_a_large_cast(bronze, links):
+@pytest.mark.parametrize("casts_per_task", [1, 1_000])
+def test_costar_pairs_whether_or_not_busy_actors_are_split(bronze, links, monkeypatch, casts_per_task):
+    monkeypatch.setattr("filmlake.analytics.pairs.CASTS_PER_TASK", casts_per_task)
     expected = sorted((a, b, films) for a in links for b, films in links[a].items() if a < b and films > 1)
     assert tuples(casts.costar_pairs(bronze), "actor_a", "actor_b", "shared_ids") == expected
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from filmlake.runtime import in_parallel, scratch_path
+from filmlake.runtime import in_parallel, materialize, scratch_path, temporary_results
 from filmlake.sources import bulk
 from filmlake.sources.filesystem import Bookmark
 from filmlake.sources.table import MERGES_BEFORE_COMPACTION, Table
@@ -110,6 +110,16 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster(s
         scratch_path(cluster, "rows")
 
 
+def test_temporary_results_removes_only_what_was_materialized_inside_it(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            kept = materialize(spark.range(3))
+            with temporary_results(spark):
+                in_parallel(spark, lambda: materialize(kept), lambda: materialize(kept))
+                assert len(os.listdir(tmp_path)) == 3
+    assert len(os.listdir(tmp_path)) == 1 and kept.count() == 3
+
+
 def test_a_failed_parallel_step_fails_the_whole(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
