@@ -25,8 +25,8 @@ def costar_pairs(bronze: DataFrame) -> DataFrame:
     casts = bronze.groupBy("uuid", F.sort_array(actors()).alias("actors")).agg(
         F.min("seq").alias("cast_id"), F.count("*").alias("copies"), total("revenue").alias("total_revenue")
     )
-    pairs = recurring_pairs(materialize(casts).withColumn("actor", F.explode("actors")), "uuid", "copies", "total_revenue")
-    return pairs.selectExpr(
+    members = materialize(casts).withColumn("actor", F.explode("actors"))
+    return recurring_pairs(members, "uuid", "copies", "total_revenue").selectExpr(
         "actor_a", "actor_b", "occasions AS shared_ids", "bigint(copies) AS shared_rows", "total_revenue"
     )
 

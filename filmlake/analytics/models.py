@@ -117,6 +117,6 @@ def segment_films(bronze: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*measures))
     # The block solver fails when there are fewer cells than segments.
-    kmeans = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=60, solver="row", weightCol="films", predictionCol="segment")
-    model = kmeans.fit(cells.withColumn("features", position))
+    kmeans = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=60, solver="row", weightCol="films")
+    model = kmeans.fit(cells.withColumn("features", position)).setPredictionCol("segment")
     return model.transform(points.withColumn("features", position)).drop("features")

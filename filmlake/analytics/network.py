@@ -108,8 +108,9 @@ def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
         F.sum("copies").alias("films"), F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight")
     )
     nodes = materialize(careers.withColumn("node", F.monotonically_increasing_id()))
-    stakes = lookup(members, nodes, "actor").selectExpr("node", "films", "cast_id AS pool", "copies / link_weight AS share")
-    stakes = stakes.union(nodes.selectExpr("node", "films", "-1 - node", "-films / link_weight"))
+    shared = lookup(members, nodes, "actor").selectExpr("node", "films", "cast_id", "copies / link_weight")
+    private = nodes.selectExpr("node", "films", "-1 - node", "-films / link_weight")
+    stakes = shared.union(private).toDF("node", "films", "pool", "share")
     shard = F.pmod(F.hash("pool"), F.ceil(F.col("films") / CASTS_PER_TASK)).alias("shard")
     payers = materialize(stakes.groupBy("node", shard).agg(F.collect_list(F.struct("pool", "share")).alias("stakes")))
     pools = materialize(stakes.groupBy("pool").agg(F.collect_list("node").alias("nodes")))

@@ -67,8 +67,9 @@ def suggest_genres(bronze: DataFrame) -> DataFrame:
         .where(together > threshold)
         .select("term", "genre_name", "prior", _points((together + assumed) / (expected + assumed)).alias("points"))
     )
-    scores = films.repartition("seq").select("seq", F.explode("terms").alias("term")).join(materialize(evidence), "term")
-    scores = scores.groupBy("seq", "genre_name").agg((F.sum("points") + _points(F.max("prior"))).alias("score"))
+    words = films.repartition("seq").select("seq", F.explode("terms").alias("term"))
+    score = (F.sum("points") + _points(F.max("prior"))).alias("score")
+    scores = words.join(materialize(evidence), "term").groupBy("seq", "genre_name").agg(score)
     best = scores.groupBy("seq").agg(F.max(F.struct("score", "genre_name"))["genre_name"].alias("best"))
     commonest = priors.agg(F.max(F.struct("prior", "genre_name"))["genre_name"]).scalar()
     suggestion = F.coalesce("best", commonest).alias("suggested_genre")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +13,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def number_array(numbers: Iterable[int | float]) -> Column:
-    """A constant array of bigints or doubles, built with one call to the JVM however long it is."""
-    literals = (f"{number!r}{'D' if isinstance(number, float) else 'L'}" for number in numbers)
-    return F.expr(f"array({', '.join(literals)})")
-
-
 def word_array(words: Iterable[str]) -> Column:
-    """A constant array of one or more texts without commas, likewise built at once."""
+    """A constant array of one or more texts without commas. However long it is, the plan holds one literal."""
     return F.split(F.lit(",".join(words)), ",")
+
+
+def number_array(numbers: Sequence[int] | Sequence[float]) -> Column:
+    """As `word_array`, for bigints or doubles."""
+    return word_array(map(repr, numbers)).cast("array<double>" if isinstance(numbers[0], float) else "array<bigint>")

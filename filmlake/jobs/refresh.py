@@ -49,8 +49,8 @@ def catch_up(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None =
         films = standardize_columns(lake.bronze.read())
         steps = {INDEX: _refresh_index, SILVER: _refresh_silver, GOLD: partial(_refresh_gold, now=now)}
         _run(lake, version, {layer: partial(steps[layer], lake, films, changes[layer]) for layer in stale})
-    if lake.bronze.needs_compaction():
-        compact_bronze(lake)
+        if set(layers) == set(LAYERS):
+            _compact_bronze(lake)
     return stale
 
 
@@ -77,11 +77,13 @@ def publish_gold(lake: Lake) -> None:
         lake.database.replace(name, rows)
 
 
-def compact_bronze(lake: Lake) -> None:
-    """Rewrite bronze as one folder. Its rows stay the same, so layers that were current remain so."""
-    current = [layer for layer in LAYERS if _reflected_version(lake, layer) == lake.bronze.version()]
-    lake.bronze.replace(lake.bronze.read())
-    _run(lake, lake.bronze.version(), dict.fromkeys(current, lambda: None))
+def _compact_bronze(lake: Lake) -> None:
+    """Compaction changes bronze's version but not its rows, so the layers, all current, remain so."""
+    lake.bronze.compact_if_due()
+    version = lake.bronze.version()
+    for layer in LAYERS:
+        for mark in ("begun", "done"):
+            lake.bookmark(f"{layer}_{mark}").advance(version)
 
 
 def _run(lake: Lake, version: int, steps: dict[str, Callable[[], None]]) -> None:
@@ -129,15 +131,22 @@ def _refresh_silver(lake: Lake, films: DataFrame, changes: Changes | None) -> No
     builder = star.StarBuilder(changes.added, star.last_keys(stored)) if changes else star.StarBuilder(films)
 
     def store(name: str, rows: DataFrame) -> None:
-        (lake.silver[name].append if changes else lake.silver[name].replace)(rows)
+        if changes:
+            lake.silver[name].append(rows)
+            lake.silver[name].compact_if_due()
+        else:
+            lake.silver[name].replace(rows)
 
     def store_film_table(name: str) -> None:
         store(name, star.FILM_TABLES[name](builder, dimensions))
 
-    members = builder.dimensions(*star.DIMENSIONS, stored=stored)
-    if not changes:
-        members["dim_role"] = star.dim_role(lake.spark)
-    in_parallel(lake.spark, *(partial(store, name, rows) for name, rows in members.items()))
+    def store_dimensions() -> None:
+        members = builder.dimensions(*star.DIMENSIONS, stored=stored)
+        if not changes:
+            members["dim_role"] = star.dim_role(lake.spark)
+        in_parallel(lake.spark, *(partial(store, name, rows) for name, rows in members.items()))
+
+    in_parallel(lake.spark, store_dimensions, builder.count_links)
     dimensions = {name: lake.silver[name].read() for name in star.DIMENSIONS}
     in_parallel(lake.spark, *(partial(store_film_table, name) for name in star.FILM_TABLES))
 

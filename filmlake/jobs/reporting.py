@@ -17,4 +17,6 @@ def stamp(now: datetime | None = None) -> Column:
 
 def report(lake: Lake, name: str, rows: DataFrame) -> None:
     """Append ``rows`` to one of the lake's reports."""
-    lake.report(name).append(rows.withColumn("reported_at", stamp()))
+    table = lake.report(name)
+    table.append(rows.withColumn("reported_at", stamp()))
+    table.compact_if_due()

@@ -35,7 +35,7 @@ def last_seq(bronze: DataFrame) -> int:
     return bronze.agg(F.max("seq")).first()[0] or 0
 
 
-def judge_by_name(records: DataFrame, bronze: DataFrame) -> DataFrame:
+def apply_title_rule(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """Apply the title rule: ``outcome`` is skipped if a stored film has exactly that name, else loaded.
 
     ``identity_known`` tells what the identity rule would have said.

@@ -73,8 +73,12 @@ def read_patches(entries: DataFrame, fields: Sequence[str] = schemas.FILM_FIELDS
 
     The last element for a field counts, and ``names`` stands for ``name`` unless the patch has both.
     """
-    elements = {field: f"try_element_at(filter(patch, one -> one.field = '{field}'), -1)" for field in (*fields, "names")}
-    elements["name"] = f"coalesce({elements['name']}, {elements.pop('names')})"
+
+    def last_element(field: str) -> str:
+        return f"try_element_at(filter(patch, element -> element.field = '{field}'), -1)"
+
+    elements = {field: last_element(field) for field in fields}
+    elements["name"] = f"coalesce({last_element('name')}, {last_element('names')})"
     given = entries.selectExpr("*", *(f"{element} AS _{field}" for field, element in elements.items()))
     raw = given.selectExpr("*", *(f"_{field}.value AS {field}" for field in fields))
     return raw.withColumns({field: cleaned(field) for field in fields}).selectExpr(

@@ -8,25 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmlake.functions.arrays import number_array
-from filmlake.runtime import materialize
+from filmlake.runtime import materialize, partition_count
 
 # Ranges are hashed to partitions; several for each partition even out the collisions.
 RANGES_PER_PARTITION = 4
+# One bound and a few sums per range become constants of a plan, so their number is limited.
+MAX_RANGES = 2**16
+# For more ranges than this, merging a fine sketch from every task would be slow; a sample gives the bounds.
+_SKETCHED_RANGES = 1_024
+_SAMPLED_PER_RANGE = 50
 # monotonically_increasing_id() keeps the position within a partition in its lower 33 bits.
 _POSITION_BITS = 33
 
 
 def range_count(spark: SparkSession) -> int:
     """Into how many ranges an order is cut. It follows the size of the cluster, not that of the data."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return RANGES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
+    return min(RANGES_PER_PARTITION * partition_count(spark), MAX_RANGES)
 
 
 def quantile_bounds(rows: DataFrame, value: Column | str, ranges: int | None = None) -> list[int | float]:
@@ -35,10 +38,12 @@ def quantile_bounds(rows: DataFrame, value: Column | str, ranges: int | None = N
     The bounds affect only the balance of the work, never a result.
     """
     ranges = ranges or range_count(rows.sparkSession)
-    if ranges < 2:
-        return []
-    shares = number_array(index / ranges for index in range(1, ranges))
-    bounds = rows.agg(F.percentile_approx(value, shares, max(4 * ranges, 100))).first()[0]
+    values = rows.select(value).toDF("value")
+    if ranges > _SKETCHED_RANGES:
+        wanted = _SAMPLED_PER_RANGE * ranges
+        values = values.sample(wanted / max(values.count(), wanted), seed=0).repartition(1)
+    shares = number_array([index / ranges for index in range(1, ranges)])
+    bounds = values.agg(F.percentile_approx("value", shares, max(4 * ranges, 100))).first()[0]
     return sorted(set(bounds or []))
 
 
@@ -52,7 +57,7 @@ def range_of(value: Column, bounds: Sequence[int | float]) -> Column:
         further = found + stride
         return F.when(F.try_element_at(table, further) < value, further).otherwise(found)
 
-    strides = number_array(1 << power for power in reversed(range(len(bounds).bit_length())))
+    strides = number_array([1 << power for power in reversed(range(len(bounds).bit_length()))])
     return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
 
 
@@ -61,40 +66,46 @@ def balanced_ranges(rows: DataFrame, column: str) -> Column:
     return range_of(F.col(column), quantile_bounds(rows, column))
 
 
-def sums_before_parts(rows: DataFrame, part: Column, weight: Column | None = None) -> list[int]:
-    """For parts numbered from 0, how many rows precede each one, followed by the number of all rows.
+def sums_before_parts(rows: DataFrame, part: Column, /, **weights: Column) -> dict[str, list[int]]:
+    """For each weight, its sum before each of the parts numbered from 0, followed by its total.
 
-    With a ``weight``, a row counts that many times. One number per part is collected, so the parts must be
-    ranges or partitions.
+    One row per part is collected, so the parts must be ranges or partitions.
     """
-    sizes = dict(rows.groupBy(part).agg(F.count("*") if weight is None else F.sum(weight)).collect())
-    return [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=-1) + 1))]
+    sums = rows.groupBy(part).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+    found = {row[0]: row.asDict() for row in sums.collect()}
+    parts = [found.get(index, {}) for index in range(max(found, default=-1) + 1)]
+    return {name: [0, *accumulate(one.get(name, 0) for one in parts)] for name in weights}
 
 
 class ArrivalOrder:
     """Dense positions in a whole table, ordered by its unique ``seq``.
 
-    Select `range` along with the columns that are needed, and then add `position` or `sum_before`.
+    Select `range` along with the columns that are needed, and then add `position` or `sum_before`. The
+    ``weights`` are non-null numbers per row, such as the length of a list.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **weights: Column):
         self._rows = rows
+        self._weights = {"rows": F.lit(1), **weights}
+        self._before: dict[str, list[int]] = {}
         self.range = balanced_ranges(rows, "seq").alias("range")
 
-    @cached_property
-    def rows_before(self) -> list[int]:
-        """The number of rows before each range, and last that of all rows."""
-        return sums_before_parts(self._rows, self.range)
+    def measure(self, *weights: str) -> dict[str, list[int]]:
+        """`sums_before_parts` of the ranges, for ``rows`` and the named weights. Each is computed only once."""
+        missing = {name: self._weights[name] for name in ("rows", *weights) if name not in self._before}
+        if missing:
+            self._before |= sums_before_parts(self._rows, self.range, **missing)
+        return self._before
 
     def position(self) -> Column:
         """The row's rank, from 1. It stays right if whole ranges are filtered out first."""
         within = F.row_number().over(Window.partitionBy("range").orderBy("seq"))
-        return F.get(number_array(self.rows_before), "range") + within
+        return F.get(number_array(self.measure()["rows"]), "range") + within
 
-    def sum_before(self, weight: Column) -> Column:
-        """The sum of a non-null ``weight`` over all earlier rows."""
-        within = F.coalesce(F.sum(weight).over(_preceding(["range"], ["seq"], F.asc)), F.lit(0))
-        return F.get(number_array(sums_before_parts(self._rows, self.range, weight)), "range") + within
+    def sum_before(self, weight: str) -> Column:
+        """The sum of the named weight over all earlier rows."""
+        within = F.sum(self._weights[weight]).over(_preceding(["range"], ["seq"], F.asc))
+        return F.get(number_array(self.measure(weight)[weight]), "range") + F.coalesce(within, F.lit(0))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
@@ -106,7 +117,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     ordered = rows.repartitionByRange(*order).dropDuplicates(list(order)).sortWithinPartitions(*order)
     stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _POSITION_BITS).cast("int")
-    before = sums_before_parts(stored, part)
+    before = sums_before_parts(stored, part, rows=F.lit(1))["rows"]
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
     return stored.withColumn(name, F.get(number_array(before), part) + position + (after + 1)), before[-1]
 
@@ -160,12 +171,13 @@ class Ordering:
         """
         skip, before = F.col("skip"), F.col("rows_before")
         last = skip + F.col("take")
-        spans = self.spans(rows).join(requests, list(self.group))
+        page = [*self.group, "skip", "take"]
+        spans = self.spans(rows).join(requests.select(*page).distinct(), list(self.group))
         wanted = materialize(spans.where((before < last) & (before + F.col("span_rows") > skip)))
-        place = F.row_number().over(Window.partitionBy("request_id", *self.ranges).orderBy(*self.by))
+        place = F.row_number().over(Window.partitionBy(*page, *self.ranges).orderBy(*self.by))
         ranked = rows.join(wanted, [*self.group, *self.ranges]).withColumn(name, before + place)
         on_page = ranked.where(F.col(name).between(skip + 1, last))
-        return on_page.drop("skip", "take", "span_rows", "rows_before")
+        return requests.join(on_page, page).drop("skip", "take", "span_rows", "rows_before")
 
     def _running(
         self,

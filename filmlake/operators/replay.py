@@ -229,8 +229,8 @@ def _refused_births(stays: DataFrame, log: _Log) -> DataFrame:
         possible = lookup(contested, verdicts, "birth", "left").where(inserted.isNull() | inserted)
         exists = inserted | (F.col("birth.since") == 0)
         held = _BY_ARRIVAL.max_before(possible, surely=F.when(exists, until), perhaps=until)
-        judged = held.where(is_birth).select("birth", verdict.alias("inserted"))
-        verdicts = materialize(judged.union(verdicts.where(~inserted)))
+        decided = held.where(is_birth).select("birth", verdict.alias("inserted"))
+        verdicts = materialize(decided.union(verdicts.where(~inserted)))
         if verdicts.where(inserted.isNull()).isEmpty():
             return verdicts.where(~inserted).select("birth")
 

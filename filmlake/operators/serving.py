@@ -14,12 +14,17 @@ DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 
 
+def has_valid_paging() -> Column:
+    """Whether a request's page_limit is at least 1 and its page_offset not negative. Null takes the default."""
+    return F.expr("(page_limit < 1 OR page_offset < 0) IS NOT TRUE")
+
+
 def valid_pages(requests: DataFrame) -> DataFrame:
     """Turn page_offset and page_limit into ``skip`` and ``take``, dropping requests with invalid values."""
     skip = F.coalesce("page_offset", F.lit(0)).cast("bigint")
     take = F.coalesce("page_limit", F.lit(DEFAULT_PAGE_SIZE)).cast("bigint")
-    paged = requests.withColumns({"skip": skip, "take": take}).drop("page_offset", "page_limit")
-    return paged.where("skip >= 0 AND take >= 1")
+    paged = requests.where(has_valid_paging()).withColumns({"skip": skip, "take": take})
+    return paged.drop("page_offset", "page_limit")
 
 
 def find_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
@@ -51,17 +56,18 @@ def page_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     ranges that hold a requested row are sorted.
     """
     order = ArrivalOrder(bronze)
+    rows_before = order.measure()["rows"]
     pages = requests.select(
         "request_id",
         F.coalesce("page", F.lit(1)).alias("page"),
         F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
-        F.lit(order.rows_before[-1]).cast("bigint").alias("total_records"),
+        F.lit(rows_before[-1]).cast("bigint").alias("total_records"),
     ).where(f"page >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}")
     pages = pages.withColumn("total_pages", F.expr("(total_records + page_size - 1) div page_size"))
     first, last = F.expr("(page - 1L) * page_size + 1"), F.expr("least(1L * page * page_size, total_records)")
     wanted = pages.withColumn("row_no", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
 
-    ranges = wanted.dropna(subset="row_no").select(range_of(F.col("row_no"), order.rows_before[1:]).alias("range"))
+    ranges = wanted.dropna(subset="row_no").select(range_of(F.col("row_no"), rows_before[1:]).alias("range"))
     rows = bronze.select("seq", order.range, F.struct("*").alias("record"))
     numbered = with_key_in(rows, ranges, "range").select(order.position().alias("row_no"), "record")
     return lookup(wanted, numbered, "row_no", "left")

@@ -56,7 +56,11 @@ class StarBuilder:
     def __init__(self, films: DataFrame, last_keys: Mapping[str, int] | None = None):
         self._films = films
         self._last_keys = dict.fromkeys(SILVER_KEYS, 0) | dict(last_keys or {})
-        self._order = ArrivalOrder(films)
+        self._order = ArrivalOrder(films, genre=F.size(genre_links()), crew=F.size(credited_names()))
+
+    def count_links(self) -> None:
+        """Count films and links in one pass, which spares each film-level table a pass of its own."""
+        self._order.measure("genre", "crew")
 
     def dimension(self, table: str) -> DataFrame:
         """One of `DIMENSIONS`. Null is a member like any other."""
@@ -98,12 +102,12 @@ class StarBuilder:
         )
 
     def bridge_movie_genre(self, dimensions: Tables) -> DataFrame:
-        links = self._links("bridge_movie_genre", "genre", genre_links(), F.size(genre_links()))
+        links = self._links("bridge_movie_genre", "genre", genre_links())
         keyed = lookup(links.withColumnRenamed("item", "genre_name"), dimensions["dim_genre"], "genre_name")
         return keyed.select("movie_genre_id", "movie_id", "genre_id")
 
     def bridge_movie_crew(self, dimensions: Tables) -> DataFrame:
-        links = self._links("bridge_movie_crew", "crew", crew_credits(), F.size(credited_names()))
+        links = self._links("bridge_movie_crew", "crew", crew_credits())
         named = links.withColumn("crew_name", F.col("item.actor_name"))
         role_id = F.lit(ACTOR_ROLE_ID).cast("bigint").alias("role_id")
         keyed = lookup(named, dimensions["dim_crew"], "crew_name")
@@ -142,10 +146,10 @@ class StarBuilder:
             films = lookup(films, dimensions[table].select(member, SILVER_KEYS[table]), member)
         return films
 
-    def _links(self, table: str, source: str, items: Column, item_count: Column) -> DataFrame:
+    def _links(self, table: str, source: str, items: Column) -> DataFrame:
         """One numbered ``item`` per list element. Films are numbered, so the links are never sorted."""
         films = self._films.select("seq", self._order.range, source)
-        counted = films.withColumns({"movie_id": self._movie_id(), "before": self._order.sum_before(item_count)})
+        counted = films.withColumns({"before": self._order.sum_before(source), "movie_id": self._movie_id()})
         links = counted.select("movie_id", "before", F.posexplode(items).alias("position", "item"))
         link_id = F.col("before") + F.col("position") + (self._last_keys[table] + 1)
         return links.select(link_id.alias(SILVER_KEYS[table]), "movie_id", "item")

@@ -110,7 +110,7 @@ def predict_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_profitable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's chance of a profit, judged by what is known before its release."""
+    """Each film's chance of a profit, going by what is known before its release."""
     return models.predict_profitable(read_bronze(spark, data_dir))
 
 

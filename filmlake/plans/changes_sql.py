@@ -16,10 +16,10 @@ DELETES = (
 )
 
 
-def updates_of(table: str, judged_by: str = "request_id") -> Block:
+def updates_of(table: str, rejected_by: str = "request_id") -> Block:
     """The accepted ``updates``, each field that they set as ``settings``, and ``table`` as ``updated``.
 
-    A fault rejects all entries with the same value of ``judged_by``.
+    A fault rejects all entries with the same value of ``rejected_by``.
     """
 
     def patched(field: str) -> str:
@@ -33,7 +33,7 @@ def updates_of(table: str, judged_by: str = "request_id") -> Block:
                     IF one IS NOT NULL AND coalesce(one.field, '') NOT IN {(*FILM_FIELDS, "names")}]) > 0
                 THEN 'unknown_field' END AS fault
             FROM (SELECT *, {sql.normal_id("uuid")} AS id FROM update_requests))""",
-        f"updates AS (FROM update_entries QUALIFY count(fault) OVER (PARTITION BY {judged_by}) = 0)",
+        f"updates AS (FROM update_entries QUALIFY count(fault) OVER (PARTITION BY {rejected_by}) = 0)",
         """elements AS (
             SELECT id, ordinal, received_at, if(one.field = 'names', 'name', one.field) AS field, one.value AS raw
             FROM (SELECT *, unnest(patch) AS one, generate_subscripts(patch, 1) AS place FROM updates)

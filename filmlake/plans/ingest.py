@@ -54,7 +54,7 @@ def renormalize_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_existing_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed rows the title rule would load or skip, and whether their identity is known."""
     feed = cleaning.clean_feed(read_input(spark, data_dir, "raw_movies")).select("row_id", "name", "uuid")
-    return admission.judge_by_name(feed, read_bronze(spark, data_dir)).select(
+    return admission.apply_title_rule(feed, read_bronze(spark, data_dir)).select(
         "row_id", "name", "uuid", "outcome", "identity_known"
     )
 

@@ -70,9 +70,8 @@ def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of full film records per request, matched as in `search_fuzzy`."""
-    collection, requests = _index_and_requests(spark, data_dir)
-    hits = ranking.with_films(collection, ranking.search(collection, requests))
-    return hits.select("request_id", "hit_rank", *DOCUMENT_FIELDS)
+    films = indexing.answer_searches(_indexed_lake(spark, data_dir), read_input(spark, data_dir, "search_requests"))
+    return films.select("request_id", "hit_rank", *DOCUMENT_FIELDS)
 
 
 def search_live_movies(spark: SparkSession, data_dir: str) -> DataFrame:

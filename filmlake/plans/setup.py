@@ -12,10 +12,9 @@ from filmlake.jobs.refresh import catch_up
 from filmlake.operators.ordering import quantile_bounds, range_of
 from filmlake.runtime import scratch_path, spread
 from filmlake.sources.database import Database
-from filmlake.sources.inputs import input_path, read_bronze, read_input
+from filmlake.sources.inputs import input_path, read_bronze, read_input, stream_input
 from filmlake.sources.lake import Lake
 from filmlake.sources.uploads import land_uploads
-from filmlake.streaming.journal import stream_input
 
 # A recorded table is fed to a stream in this many deliveries. The stream stops and restarts between them.
 DELIVERIES = 2

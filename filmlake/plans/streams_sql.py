@@ -29,7 +29,7 @@ STREAM_APPLY_UPDATES = statement(
     f"""SELECT seq, uuid, {FIELDS}, (SELECT max(ordinal) FROM updates WHERE id = stored_uuid) AS last_ordinal
     FROM updated WHERE changed""",
     STORED,
-    updates_of("stored", judged_by="ordinal"),
+    updates_of("stored", rejected_by="ordinal"),
 )
 
 STREAM_INDEX_MAINTENANCE = statement("SELECT * FROM maintained", MAINTAINED)

@@ -80,6 +80,11 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many tasks the session is set up to divide a large table into."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share out a file scan by its unique ``key`` if it has too few splits to keep the cores busy.
 

@@ -23,12 +23,12 @@ class SearchIndex:
         self.spark = spark
         self.weights = weights
         self.documents = Table(spark, f"{path}/documents", schemas.DOCUMENTS, key="id")
-        self.postings = Table(spark, f"{path}/postings", schemas.POSTINGS, key="id")
+        self.postings = Table(spark, f"{path}/postings", schemas.POSTINGS, key="id", sorted_by="term")
 
     def replace(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content of the index."""
         self.documents.replace(documents)
-        self.postings.replace(self._postings_of(self.documents.read()))
+        self.postings.replace(postings_of(self.documents.read(), self.weights))
 
     def merge(self, ids: DataFrame, documents: DataFrame) -> None:
         """Remove the documents with the given ``id`` values, with their postings, and add ``documents``.
@@ -39,10 +39,7 @@ class SearchIndex:
         in_parallel(
             self.spark,
             lambda: self.documents.merge(ids, documents),
-            lambda: self.postings.merge(ids, self._postings_of(documents)),
+            lambda: self.postings.merge(ids, postings_of(documents, self.weights)),
         )
-        if self.documents.needs_compaction():
-            self.replace(self.documents.read())
-
-    def _postings_of(self, documents: DataFrame) -> DataFrame:
-        return postings_of(documents, self.weights).sortWithinPartitions("term")
+        self.documents.compact_if_due()
+        self.postings.compact_if_due()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.text import terms
 from filmlake.operators.keyed import lookup
 from filmlake.runtime import materialize
-from filmlake.search.matching import EXACT_COST, MATCH_ALL, PREFIX_COST, loose_matches, query_words
+from filmlake.search.matching import EXACT_COST, PREFIX_COST, loose_matches, query_words
 from filmlake.search.postings import field_text
 from filmlake.search.ranking import Collection, best_matches, page_hits, paged_queries
 

@@ -21,3 +21,13 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue, with NaN and infinity read as missing."""
     stored = read_input(spark, data_dir, "bronze_movies")
     return stored.withColumns({field: finite(F.col(field)) for field in schemas.NUMBER_FIELDS})
+
+
+def stream_files(spark: SparkSession, folder: str, file_format: str, columns: str) -> DataFrame:
+    """The files that arrive in ``folder``. By default Spark would skip those dated a week before the newest."""
+    return spark.readStream.load(folder, file_format, columns, maxFileAge="36500d")
+
+
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with the schema of the input ``name``."""
+    return stream_files(spark, folder, "parquet", schemas.INPUTS[name])

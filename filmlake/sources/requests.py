@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import schemas
+from filmlake.operators.serving import MAX_PAGE_SIZE
 
 Records = Mapping[str, Any] | Sequence[Mapping[str, Any]]
 
@@ -21,6 +22,16 @@ def _request(spark: SparkSession, table: str, entries: Sequence[Mapping[str, Any
     return spark.createDataFrame(rows, schemas.INPUTS[table]).limit(len(rows))
 
 
+def _check_range(name: str, value: int | None, lowest: int, highest: int = 2**31 - 1) -> int | None:
+    if value is not None and not lowest <= value <= highest:
+        raise ValueError(f"The {name} must lie between {lowest} and {highest}, not {value}")
+    return value
+
+
+def _paging(limit: int | None, offset: int | None) -> dict[str, int | None]:
+    return {"page_limit": _check_range("limit", limit, 1), "page_offset": _check_range("offset", offset, 0)}
+
+
 def create_request(spark: SparkSession, records: Records) -> DataFrame:
     """A request to insert one record or a list of records."""
     return _request(spark, "create_requests", [{"body": json.dumps(records, default=str)}])
@@ -50,15 +61,15 @@ def lookup_request(spark: SparkSession, identifier: str) -> DataFrame:
 
 def page_request(spark: SparkSession, page: int | None = None, size: int | None = None) -> DataFrame:
     """A request for one page of bronze."""
-    return _request(spark, "page_requests", [{"page": page, "page_size": size}])
+    entry = {"page": _check_range("page", page, 1), "page_size": _check_range("size", size, 1, MAX_PAGE_SIZE)}
+    return _request(spark, "page_requests", [entry])
 
 
 def search_request(
     spark: SparkSession, text: str, limit: int | None = None, offset: int | None = None
 ) -> DataFrame:
     """A request for one page of search hits."""
-    entry = {"query_text": text, "page_limit": limit, "page_offset": offset}
-    return _request(spark, "search_requests", [entry])
+    return _request(spark, "search_requests", [{"query_text": text, **_paging(limit, offset)}])
 
 
 def filter_request(
@@ -70,4 +81,4 @@ def filter_request(
         raise TypeError(f"Unknown filters: {', '.join(sorted(unknown))}")
     if filters.get("min_score") is not None:
         filters["min_score"] = float(filters["min_score"])
-    return _request(spark, "filter_requests", [{**filters, "page_limit": limit, "page_offset": offset}])
+    return _request(spark, "filter_requests", [filters | _paging(limit, offset)])

@@ -19,17 +19,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from filmlake.functions.numbers import finite
 from filmlake.sources import filesystem
 
 FULL, LINK, APPEND, MERGE = "full", "link", "append", "merge"
-# Every merge adds an anti-join to each read; beyond this many, rewriting the table pays off.
-MERGES_BEFORE_COMPACTION = 6
+# Beyond this many folders, small files and removed rows slow reads enough for a rewrite to pay off.
+WRITES_BEFORE_COMPACTION = 100
 
 _FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{LINK}|{APPEND}|{MERGE})")
-_REMOVED = "_removed"
+# Appends and merges carry their version in each row, and merges flag the rows that only name a removed key.
+_VERSION, _REMOVED = "_version", "_removed"
 
 
 @dataclass(frozen=True, order=True)
@@ -55,17 +56,25 @@ class Table:
     """A table at ``path``.
 
     ``columns`` is its schema as DDL. An ``extensible`` table also keeps any further columns written to it.
-    ``key`` is the column by which `merge` removes rows.
+    ``key`` is the column by which `merge` removes rows, and each file is sorted by the column ``sorted_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, key: str | None = None, extensible: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: str | None = None,
+        *,
+        extensible: bool = False,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self._columns = columns
         self._key = key
         self._extensible = extensible
+        self._sorted_by = sorted_by
         self._schemas: dict[str, StructType] = {}
 
     def version(self) -> int:
@@ -82,18 +91,19 @@ class Table:
         if not writes:
             return self._empty()
         schema = self._schema_at(writes[-1])
-        runs: list[list[_Write]] = []
-        for write in writes:
-            if write.kind == APPEND and runs[-1][0].kind != LINK:
-                runs[-1].append(write)
-            else:
-                runs.append([write])
-        rows = self._added(runs[0], schema)
-        for run in runs[1:]:
-            removed = self._removed(run[:1], schema).select(F.col(self._key).alias(_REMOVED))
-            kept = rows.join(removed, F.col(self._key) == F.col(_REMOVED), "left_anti")
-            rows = kept.unionByName(self._added(run, schema))
-        return rows
+        base, *later = writes
+        rows = self._scan([base], schema)
+        if base.kind == LINK:
+            # Other writers may have stored a missing number as NaN or infinity.
+            numbers = [field.name for field in self._declared_schema if field.dataType == DoubleType()]
+            rows = rows.withColumns({name: finite(F.col(name)) for name in numbers})
+        if later:
+            rows = rows.unionByName(self._scan(later, schema).where(F.isnull(_REMOVED)))
+        if (removed := self._removed(later, schema)) is not None:
+            removed = removed.selectExpr(f"{self._key} AS _removed_key", f"{_VERSION} AS _removed_in")
+            outdated = F.expr(f"{self._key} = _removed_key AND coalesce({_VERSION}, 0) < _removed_in")
+            rows = rows.join(removed, outdated, "left_anti")
+        return rows.drop(_VERSION, _REMOVED)
 
     def changes_since(self, version: int) -> Changes | None:
         """The writes after ``version``; None if the whole table has been replaced since."""
@@ -103,9 +113,9 @@ class Table:
         later = [write for write in writes if write.version > version]
         if not later:
             return Changes(self._empty(), None)
-        merges = [write for write in later if write.kind == MERGE]
         schema = self._schema_at(later[-1])
-        return Changes(self._added(later, schema), self._removed(merges, schema) if merges else None)
+        added, removed = self._scan(later, schema).where(F.isnull(_REMOVED)), self._removed(later, schema)
+        return Changes(added.to(schema), None if removed is None else removed.to(schema))
 
     def create(self) -> None:
         """Write the table empty and typed, unless it exists."""
@@ -117,7 +127,7 @@ class Table:
 
     def adopt(self, source: str) -> None:
         """Replace the rows by existing Parquet data without copying it. The data must stay as it is."""
-        folder = self._next_folder(LINK)
+        folder = self._next_write(LINK).path
         filesystem.write_text(self.spark, f"{folder}/_SOURCE", filesystem.qualified(self.spark, source))
         filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
 
@@ -144,12 +154,12 @@ class Table:
             self.replace(rows)
             return
         self.merge(rows.select(self._key), rows)
-        if self.needs_compaction():
-            self.replace(self.read())
+        self.compact_if_due()
 
-    def needs_compaction(self) -> bool:
-        """Whether so many merges have piled up that the table should be replaced by its own rows."""
-        return sum(write.kind == MERGE for write in self._live_writes()) > MERGES_BEFORE_COMPACTION
+    def compact_if_due(self) -> None:
+        """Replace the table by its own rows if too many folders have piled up."""
+        if len(self._live_writes()) > WRITES_BEFORE_COMPACTION:
+            self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
         """Failed and superseded writes, which a retention job may remove once nothing reads old versions."""
@@ -175,14 +185,18 @@ class Table:
             raise FileNotFoundError(f"{self.path} has lost folders that this read needs")
         return live
 
-    def _next_folder(self, kind: str) -> str:
+    def _next_write(self, kind: str) -> _Write:
         version = max((write.version for write in self._attempts()), default=0) + 1
-        return f"{self.path}/{version:06d}-{kind}"
+        return _Write(version, kind, f"{self.path}/{version:06d}-{kind}")
 
     def _write(self, kind: str, rows: DataFrame) -> None:
-        folder = self._next_folder(kind)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        self._schemas[folder] = rows.schema
+        write = self._next_write(kind)
+        if kind != FULL:
+            rows = rows.withColumn(_VERSION, F.lit(write.version))
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+        self._schemas[write.path] = rows.schema
 
     def _data_path(self, write: _Write) -> str:
         return filesystem.read_text(self.spark, f"{write.path}/_SOURCE") if write.kind == LINK else write.path
@@ -198,7 +212,7 @@ class Table:
         if write.path not in self._schemas:
             self._schemas[write.path] = self.spark.read.parquet(self._data_path(write)).schema
         stored = self._schemas[write.path].toNullable()
-        return StructType([field for field in stored if field.name != _REMOVED])
+        return StructType([field for field in stored if field.name not in (_VERSION, _REMOVED)])
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         if self._extensible:
@@ -210,18 +224,9 @@ class Table:
         return self.spark.range(0, numPartitions=1).drop("id").to(self._declared_schema)
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        marked = StructType([*schema, StructField(_REMOVED, BooleanType())])
+        marked = StructType([*schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
         return self.spark.read.schema(marked).parquet(*map(self._data_path, writes))
 
-    def _added(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        rows = self._scan(writes, schema)
-        if any(write.kind == MERGE for write in writes):
-            rows = rows.where(F.isnull(_REMOVED))
-        if writes[0].kind == LINK:
-            # Other writers may have stored a missing number as NaN or infinity.
-            numbers = [field.name for field in self._declared_schema if field.dataType == DoubleType()]
-            rows = rows.withColumns({name: finite(F.col(name)) for name in numbers})
-        return rows.drop(_REMOVED)
-
-    def _removed(self, merges: list[_Write], schema: StructType) -> DataFrame:
-        return self._scan(merges, schema).where(_REMOVED).drop(_REMOVED)
+    def _removed(self, writes: list[_Write], schema: StructType) -> DataFrame | None:
+        merges = [write for write in writes if write.kind == MERGE]
+        return self._scan(merges, schema).where(_REMOVED) if merges else None

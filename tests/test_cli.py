@@ -39,7 +39,14 @@ def test_a_whole_session(run, tmp_path):
 
     assert [row["total_revenue"] for row in run("gold", "revenue_by_genre")] == [301]
     assert [row["uuid"] for row in run("lookup", "Beta")] == [id_of("Beta")]
-    assert [(row["total_pages"], row["record"]["name"]) for row in run("page", "--page", 2, "--size", 1)] == [(2, "Beta")]
+    (second,) = run("page", "--page", 2, "--size", 1)
+    assert (second["total_pages"], second["record"]["name"]) == (2, "Beta")
     assert [row["name"] for row in run("filter", "--min-score", 60, "--end-date", "2023-03-02")] == ["Alpha"]
     assert [(row["name"], row["release_date"]) for row in run("search", "boxar ret")] == [("Alpha", "2023-03-02")]
     assert run("export", tmp_path / "export") == [{"films": 2}]
+
+
+@pytest.mark.parametrize("arguments", ["page --size 101", "search x --limit 0", "filter --offset -1"])
+def test_invalid_paging_is_an_error(run, arguments):
+    with pytest.raises(ValueError, match="must lie between"):
+        run(*arguments.split())

@@ -80,6 +80,9 @@ def test_six_films_from_feed_to_gold(spark, lake):
     ]
     assert tuples(marts["avg_score_by_year"], "year", "avg_score", "updated_at") == [(2022, None, NOW), (2023, 70, NOW)]
     assert values(lake.index.documents.read(), "revenue", by="name") == [500, 20, 7, 40, 0]
+    lake.register_views()
+    by_year = "SELECT year, sum(profit) AS profit FROM fact_movie_performance JOIN dim_date USING (date_id) GROUP BY 1"
+    assert tuples(spark.sql(by_year), "year", "profit") == [(None, -60), (2022, -93), (2023, 520)]
 
     written = data_folders(lake)
     assert load.load_batches(lake, feed).count == 0
@@ -114,7 +117,8 @@ def test_files_keep_their_stamp_and_extra_columns_and_refusals_are_reported(spar
     (folder / "2__b.pdf").write_text("x")
     (folder / "3__c.json").write_text("")
     assert load.load_files(stocked, str(folder), refresh=(), now=NOW).count == 2
-    change.update_records(stocked, requests.update_request(spark, {"uuid": film_id("One", None), "score": 1}), refresh=())
+    update = requests.update_request(spark, {"uuid": film_id("One", None), "score": 1})
+    change.update_records(stocked, update, refresh=())
 
     supplied = datetime(2020, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
     stored = stocked.bronze.read().where("seq > 2")
@@ -201,16 +205,25 @@ def test_a_load_that_fails_in_the_middle_of_every_layer_is_finished_by_the_next_
     assert_layers_are_current(restarted)
 
 
-def test_repair_and_compaction_keep_the_index_current(spark, lake, tmp_path):
+def test_repair_keeps_the_index_current(lake, tmp_path):
     load.adopt_catalogue(lake, write_rows(tmp_path / "stored.parquet", "bronze_movies", awkward.BRONZE))
     refresh.catch_up(lake, [INDEX])
     # Three rows have a null list, one a padded list and two a stale id. A padded " nan " takes two passes.
     assert [change.repair_bronze(lake, refresh=[INDEX]) for _ in range(3)] == [6, 1, 0]
-    refresh.compact_bronze(lake)
     assert refresh.catch_up(lake, [INDEX, GOLD]) == [GOLD]
     assert_index_is_current(lake)
 
 
+def test_compaction_leaves_every_layer_current(spark, stocked, monkeypatch):
+    monkeypatch.setattr("filmlake.sources.table.WRITES_BEFORE_COMPACTION", 1)
+    refresh.catch_up(stocked)
+    load.load_batches(stocked, frame(spark, "raw_movies", SIX_FILMS))
+    for table in (stocked.bronze, stocked.index.postings, stocked.silver["dim_movie"]):
+        assert len(table.obsolete_folders()) == 2
+    assert refresh.catch_up(stocked) == []
+    assert_layers_are_current(stocked)
+
+
 def test_layers_can_lie_in_separate_places(spark, tmp_path):
     places = {layer: str(tmp_path / f"{layer}-store") for layer in ("bronze", "silver", "gold")}
     refresh.initialize(Lake(spark, str(tmp_path / "root"), **places))

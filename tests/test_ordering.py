@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.analytics.reports import exact_medians
-from filmlake.operators.ordering import Ordering, balanced_ranges, join_intervals, number_rows, range_count, range_of
+from filmlake.operators.ordering import (
+    ArrivalOrder,
+    Ordering,
+    balanced_ranges,
+    join_intervals,
+    number_rows,
+    range_count,
+    range_of,
+)
 from tests.support import frame, settings, tuples, values
 
 BY_SEQ = Ordering(group=("key",), ranges=("range",), by=("seq",))
@@ -44,6 +52,16 @@ def test_ranges_are_balanced_however_the_keys_are_spaced(spark, events, ranged):
     assert max(values(ranged.groupBy("range").count(), "count")) <= 2 * len(events) / range_count(spark) + 1
 
 
+def test_thousands_of_ranges_are_balanced_and_give_exact_positions(spark):
+    rows = spark.range(400_000).select("id", (F.col("id") * F.col("id")).alias("seq"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        order = ArrivalOrder(rows, twice=F.lit(2))
+    ranged = rows.select("*", order.range)
+    assert max(values(ranged.groupBy("range").count(), "count")) <= 3 * 400_000 / 2_000
+    numbered = ranged.withColumns({"position": order.position(), "before": order.sum_before("twice")})
+    assert numbered.where("position != id + 1 OR before != 2 * id").isEmpty()
+
+
 def test_running_aggregates_cross_ranges(events, ranged):
     value = F.col("value")
     result = BY_SEQ.rank(ranged, "rank", after=10)
@@ -64,8 +82,9 @@ def test_running_aggregates_cross_ranges(events, ranged):
 def test_pages_of_any_depth(spark, events, ranged):
     asked = [("a", 0, 3), ("a", 395, 50), ("b", 20, 10**9), ("c", 10**9, 5), ("z", 0, 5)]
     columns = ("request_id", "key", "skip", "take")
-    requests = [dict(zip(columns, (number, *page))) for number, page in enumerate(asked)]
-    pages = BY_SEQ.pages(ranged, frame(spark, "request_id int, key string, skip bigint, take bigint", requests), "place")
+    rows = [dict(zip(columns, (number, *page))) for number, page in enumerate(asked)]
+    requests = frame(spark, "request_id int, key string, skip bigint, take bigint", rows)
+    pages = BY_SEQ.pages(ranged, requests, "place")
 
     expected = []
     for number, (key, skip, take) in enumerate(asked):

@@ -54,7 +54,7 @@ def replay_in_a_loop(bronze_movies, create_requests, update_requests, delete_req
             in_use = {row["uuid"] for row in rows}
             for number, new in enumerate(json.loads(request["body"]), start=1):
                 if (uuid := film_id(new["name"], new["orig_title"])) not in in_use:
-                    rows.append({**new, "uuid": uuid, "origin": "created", "origin_id": request_id, "record_no": number})
+                    rows.append(dict(new, uuid=uuid, origin="created", origin_id=request_id, record_no=number))
         elif operation == 1:
             for row in [row for row in rows if row["uuid"] == request["uuid"]]:
                 apply_patch(row, request["patch"])

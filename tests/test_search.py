@@ -149,9 +149,9 @@ def test_a_retried_import_leaves_the_same_index_and_reports_what_it_could_not_do
 def test_lines_without_an_id_get_distinct_random_ones(spark, tmp_path):
     lines = awkward.IMPORTS + [line for line in awkward.IMPORTS if not line["id"]]
     result = assign_fallback_ids(spark, write_inputs(tmp_path, document_imports=lines))
-    rows = sorted(rows_of(result), key=lambda row: row["line_id"])
+    rows = rows_of(result)
 
-    assert [(row["line_id"], row["given_id"]) for row in rows] == [(3, "new"), (8, awkward.GAMMA), (9, None), (10, None)]
+    assert tuples(result, "line_id", "given_id") == [(3, "new"), (8, awkward.GAMMA), (9, None), (10, None)]
     assert all(row["assigned"] == (row["id"] != row["given_id"]) for row in rows)
     drawn = {row["id"] for row in rows if row["assigned"]}
     assert len(drawn) == 2 and all(str(uuid.UUID(one, version=4)) == one for one in drawn)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filmlake.runtime import in_parallel, materialize, scratch_path, temporary_results
 from filmlake.sources import bulk
 from filmlake.sources.filesystem import Bookmark
-from filmlake.sources.table import MERGES_BEFORE_COMPACTION, Table
+from filmlake.sources.table import Table
 from filmlake.sources.uploads import land_uploads, read_uploads
 from tests import awkward
 from tests.support import assert_same_rows, frame, settings, tuples, values, write_rows
@@ -76,8 +76,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert f"{table.path}/000003-append" in table.obsolete_folders()
 
 
-def test_upserts_compact_the_table_without_deleting_anything(spark, table):
-    for amount in range(MERGES_BEFORE_COMPACTION + 2):
+def test_upserts_compact_the_table_without_deleting_anything(spark, table, monkeypatch):
+    monkeypatch.setattr("filmlake.sources.table.WRITES_BEFORE_COMPACTION", 7)
+    for amount in range(8):
         table.upsert(amounts(spark, {0: amount, amount + 1: 0}))
     assert len(os.listdir(table.path)) == len(table.obsolete_folders()) + 1
     assert content(table.read()) == [(0, amount), *((key, 0) for key in range(1, amount + 2))]

@@ -13,10 +13,10 @@ from filmlake.jobs.refresh import GOLD, INDEX
 from filmlake.operators import gold
 from filmlake.plans import streams_sql
 from filmlake.sources.filesystem import Bookmark
+from filmlake.sources.inputs import stream_input
 from filmlake.sources.uploads import land_uploads
 from filmlake.streaming.feed import BatchStream, FeedMonitor, NewFilmStream
 from filmlake.streaming.index import IndexStream
-from filmlake.streaming.journal import stream_input
 from filmlake.streaming.landing import LandingStream
 from filmlake.streaming.updates import UpdateStream
 from tests import awkward
