@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schemas
-from filmlake.jobs import change, indexing, load, refresh
+from filmlake.jobs import change, indexing, layers, load, refresh
 from filmlake.operators import gold, serving
 from filmlake.runtime import temporary_results
 from filmlake.search import ranking
@@ -120,7 +120,7 @@ def _refresh(lake: Lake, args: argparse.Namespace) -> Answer:
 @_command("publish")
 def _publish(lake: Lake, args: argparse.Namespace) -> Answer:
     """Copy the gold tables to the database given by --jdbc-url."""
-    return refresh.publish_gold(lake)
+    return layers.publish_gold(lake)
 
 
 @_command("gold", {"table": {"choices": list(schemas.GOLD)}})

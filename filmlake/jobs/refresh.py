@@ -1,4 +1,4 @@
-"""Deriving the search index, silver and gold from bronze.
+"""Keeping the search index, silver and gold in step with bronze.
 
 The lake remembers which bronze version each of these layers reflects. Every job ends with `catch_up`, which
 compares those versions with bronze instead of asking whether the job itself changed anything. So a run that
@@ -8,21 +8,17 @@ finds nothing new does no work, and a run that follows a crash finishes what the
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from filmlake.jobs.reporting import stamp
-from filmlake.operators import gold, star
+from filmlake.jobs import layers as write
 from filmlake.operators.cleaning import renormalize, standardize_columns
-from filmlake.operators.keyed import with_key_in
-from filmlake.runtime import in_parallel, materialize
-from filmlake.search.documents import documents_of
+from filmlake.runtime import in_parallel
 from filmlake.sources.lake import Lake
-from filmlake.sources.table import Changes
 
 log = logging.getLogger(__name__)
 
@@ -42,16 +38,15 @@ def catch_up(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None =
     rebuilt after updates and deletes, which shift their keys.
     """
     version = lake.bronze.version()
-    reflected = {layer: _reflected_version(lake, layer) for layer in layers}
-    stale = [layer for layer in layers if reflected[layer] != version]
+    stale = [layer for layer in _layers(lake, layers, now) if layer.reflected_version() != version]
     if stale:
-        changes = {layer: _changes_to_apply(lake, layer, reflected[layer]) for layer in stale}
         films = standardize_columns(lake.bronze.read())
-        steps = {INDEX: _refresh_index, SILVER: _refresh_silver, GOLD: partial(_refresh_gold, now=now)}
-        _run(lake, version, {layer: partial(steps[layer], lake, films, changes[layer]) for layer in stale})
-        if set(layers) == set(LAYERS):
-            _compact_bronze(lake)
-    return stale
+        in_parallel(lake.spark, *(partial(layer.advance, films, version) for layer in stale))
+    if set(layers) == set(LAYERS) and lake.bronze.compact_if_due():
+        # Bronze has a new version but the same rows.
+        for layer in _layers(lake, layers, now):
+            layer.mark_current(lake.bronze.version())
+    return [layer.name for layer in stale]
 
 
 def full_refresh(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None) -> None:
@@ -61,106 +56,68 @@ def full_refresh(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | Non
     it is; `filmlake.jobs.change.repair_bronze` gives it the same ids.
     """
     version, films = lake.bronze.version(), standardize_columns(lake.bronze.read())
-    steps = {
-        INDEX: lambda: _refresh_index(lake, renormalize(films), None),
-        SILVER: lambda: _refresh_silver(lake, films, None),
-        GOLD: lambda: _refresh_gold(lake, films, None, now),
-    }
-    _run(lake, version, {layer: steps[layer] for layer in layers})
-
-
-def publish_gold(lake: Lake) -> None:
-    """Replace the gold tables in the lake's database by the stored ones."""
-    if lake.database is None:
-        raise ValueError("The lake has no database to publish to")
-    for name, rows in lake.read_gold().items():
-        lake.database.replace(name, rows)
-
-
-def _compact_bronze(lake: Lake) -> None:
-    """Compaction changes bronze's version but not its rows, so the layers, all current, remain so."""
-    lake.bronze.compact_if_due()
-    version = lake.bronze.version()
-    for layer in LAYERS:
-        for mark in ("begun", "done"):
-            lake.bookmark(f"{layer}_{mark}").advance(version)
-
-
-def _run(lake: Lake, version: int, steps: dict[str, Callable[[], None]]) -> None:
-    def tracked(layer: str) -> None:
-        lake.bookmark(f"{layer}_begun").advance(version)
-        steps[layer]()
-        lake.bookmark(f"{layer}_done").advance(version)
-        log.info("Layer %s reflects bronze version %d", layer, version)
-
-    in_parallel(lake.spark, *(partial(tracked, layer) for layer in steps))
-
-
-def _reflected_version(lake: Lake, layer: str) -> int | None:
-    if layer not in LAYERS:
-        raise ValueError(f"Unknown layer {layer!r}: expected one of {', '.join(LAYERS)}")
-    return lake.bookmark(f"{layer}_done").get()
-
-
-def _changes_to_apply(lake: Lake, layer: str, reflected: int | None) -> Changes | None:
-    """The changes of bronze that a layer lacks; None if it has to be rebuilt.
-
-    An index merge can be repeated. An extension that broke off may have added some of its rows already.
-    """
-    if reflected is None or (layer != INDEX and lake.bookmark(f"{layer}_begun").get() != reflected):
-        return None
-    changes = lake.bronze.changes_since(reflected)
-    return changes if changes and (layer == INDEX or changes.append_only) else None
-
-
-def _refresh_index(lake: Lake, films: DataFrame, changes: Changes | None) -> None:
-    if changes is None:
-        lake.index.replace(documents_of(films))
-    elif changes.append_only:
-        # Appended rows come last, so they decide their documents without a look at the stored rows.
-        documents = materialize(documents_of(changes.added))
-        lake.index.merge(documents, documents)
-    else:
-        touched = changes.added.select("uuid").union(changes.removed.select("uuid")).distinct()
-        documents = materialize(documents_of(with_key_in(films, touched, "uuid")))
-        lake.index.merge(touched.select(F.col("uuid").alias("id")), documents)
-
-
-def _refresh_silver(lake: Lake, films: DataFrame, changes: Changes | None) -> None:
-    stored = lake.read_silver() if changes else {}
-    builder = star.StarBuilder(changes.added, star.last_keys(stored)) if changes else star.StarBuilder(films)
-
-    def store(name: str, rows: DataFrame) -> None:
-        if changes:
-            lake.silver[name].append(rows)
-            lake.silver[name].compact_if_due()
-        else:
-            lake.silver[name].replace(rows)
-
-    def store_film_table(name: str) -> None:
-        store(name, star.FILM_TABLES[name](builder, dimensions))
-
-    def store_dimensions() -> None:
-        members = builder.dimensions(*star.DIMENSIONS, stored=stored)
-        if not changes:
-            members["dim_role"] = star.dim_role(lake.spark)
-        in_parallel(lake.spark, *(partial(store, name, rows) for name, rows in members.items()))
-
-    in_parallel(lake.spark, store_dimensions, builder.count_links)
-    dimensions = {name: lake.silver[name].read() for name in star.DIMENSIONS}
-    in_parallel(lake.spark, *(partial(store_film_table, name) for name in star.FILM_TABLES))
-
-
-def _refresh_gold(lake: Lake, films: DataFrame, changes: Changes | None, now: datetime | None) -> None:
-    if changes:
-        lake.gold_totals.replace(gold.add_totals(lake.gold_totals.read(), gold.totals_of(changes.added)))
-    else:
-        lake.gold_totals.replace(gold.totals_of(films))
-    updated_at = stamp(now)
-    writes = (
-        partial(lake.gold[name].replace, rows.withColumn("updated_at", updated_at))
-        for name, rows in gold.gold_tables(lake.gold_totals.read()).items()
+    rebuilds = (
+        partial(layer.rebuild, renormalize(films) if layer.name == INDEX else films, version)
+        for layer in _layers(lake, layers, now)
     )
-    in_parallel(lake.spark, *writes)
-    if lake.database:
-        publish_gold(lake)
+    in_parallel(lake.spark, *rebuilds)
+
+
+def _layers(lake: Lake, names: Sequence[str], now: datetime | None) -> list[_Layer]:
+    if unknown := set(names) - set(LAYERS):
+        raise ValueError(f"Unknown layers {sorted(unknown)}: expected any of {', '.join(LAYERS)}")
+    return [_Layer(lake, name, now) for name in LAYERS if name in names]
+
+
+class _Layer:
+    """One derived layer and the stored marks of its progress."""
+
+    def __init__(self, lake: Lake, name: str, now: datetime | None):
+        self.name = name
+        self._lake = lake
+        self._now = now
+        self._version = lake.bookmark(f"{name}/bronze_version")
+        self._begun = lake.bookmark(f"{name}/attempts_begun")
+        self._ended = lake.bookmark(f"{name}/attempts_ended")
+
+    def reflected_version(self) -> int | None:
+        """The bronze version that the layer reflects; None if it was never built or is half written."""
+        return self._version.get() if self._begun.get() == self._ended.get() else None
+
+    def mark_current(self, version: int) -> None:
+        self._version.advance(version)
+        log.info("Layer %s reflects bronze version %d", self.name, version)
+
+    def advance(self, films: DataFrame, version: int) -> None:
+        """Reach ``version`` by the cheapest way that is open."""
+        reflected = self.reflected_version()
+        changes = None if reflected is None else self._lake.bronze.changes_since(reflected)
+        if changes and self.name == INDEX:
+            write.update_index(self._lake, films, changes)
+            self.mark_current(version)
+        elif changes and changes.append_only:
+            with self._attempt(version):
+                if self.name == SILVER:
+                    write.extend_silver(self._lake, changes.added)
+                else:
+                    write.extend_gold(self._lake, changes.added, self._now)
+        else:
+            self.rebuild(films, version)
+
+    def rebuild(self, films: DataFrame, version: int) -> None:
+        with self._attempt(version):
+            if self.name == INDEX:
+                write.rebuild_index(self._lake, films)
+            elif self.name == SILVER:
+                write.rebuild_silver(self._lake, films)
+            else:
+                write.rebuild_gold(self._lake, films, self._now)
+
+    @contextmanager
+    def _attempt(self, version: int) -> Iterator[None]:
+        """Encloses writes that cannot be taken up half way. If they break off, the layer will be rebuilt."""
+        number = (self._begun.get() or 0) + 1
+        self._begun.advance(number)
+        yield
+        self.mark_current(version)
+        self._ended.advance(number)

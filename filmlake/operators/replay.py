@@ -1,66 +1,31 @@
-"""Applying a change log as if one entry at a time, without ever running it in sequence.
+"""Applying inserts, updates and deletes as if one at a time, without running them in sequence.
 
-The log is numbered into steps from 1; stored rows exist since step 0. What happens to a row depends only on
-its id, its titles and the step at which it appeared, so rows that agree in these are followed as one
-*cohort*. All cohorts advance together, each straight to the next entry that retitles or deletes it. The
-number of passes is therefore the length of the longest chain of renames, not that of the log. It cannot be
-less, because the id after a rename is a digest of titles that the rename before it has set.
+1. The three kinds of request are merged into one numbered log.
+2. Stored rows, and all records as if they had been inserted, are followed through the renames and deletes
+   (see `filmlake.operators.renames`). That gives each cohort's *stays*: which id it holds during which steps.
+3. The stays tell which records found their identity in use, and so were never inserted.
+4. They also tell which entries reached a cohort, and so the last value of each of its other fields.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake import schemas
-from filmlake.functions.identity import identity
 from filmlake.operators.changes import patched_value, read_patches
 from filmlake.operators.keyed import last_per_key, lookup, union_all, with_key_in
-from filmlake.operators.ordering import Ordering, join_intervals, number_rows, range_count
-from filmlake.runtime import Iterations, in_parallel, materialize
+from filmlake.operators.ordering import Ordering, join_intervals
+from filmlake.operators.renames import FIELD_HISTORY, Log, cohort, starting_states, trace_moves
+from filmlake.runtime import in_parallel, materialize
+from filmlake.schemas import FILM_FIELDS, TITLE_FIELDS
 
 # Requests received at the same moment apply in this order.
 _CREATE, _UPDATE, _DELETE = range(3)
 
-_TITLES = schemas.TITLE_FIELDS
-_OTHER_FIELDS = tuple(field for field in schemas.FILM_FIELDS if field not in _TITLES)
-_BY_FIELD = Ordering(group=("uuid", "field"), ranges=("range",), by=("step",))
+_OTHER_FIELDS = tuple(field for field in FILM_FIELDS if field not in TITLE_FIELDS)
 _BY_ARRIVAL = Ordering(group=("uuid",), ranges=("range",), by=("since",))
 
 
-@dataclass(frozen=True)
-class _Log:
-    """Entries with their ``step``, from 1 to ``steps``, their ``operation`` and their settings."""
-
-    entries: DataFrame
-    steps: int
-
-    def range_of(self, step: str) -> Column:
-        width = self.steps // range_count(self.entries.sparkSession) + 1
-        return F.expr(f"{step} div {width}")
-
-
-def follow_renames(bronze: DataFrame, updates: DataFrame) -> DataFrame:
-    """Follow stored rows through accepted update entries, each addressed to the id a row has by then.
-
-    Gives seq, stored_uuid, final_uuid, both final titles and ``renames`` for rows whose id ever changed.
-    """
-    settings = read_patches(updates.select("ordinal", "uuid", "patch"), _TITLES)
-    retitling = settings.where(F.coalesce(*_TITLES).isNotNull()).withColumn("operation", F.lit(_UPDATE))
-    log = _Log(*number_rows(retitling, ["ordinal"], "step"))
-
-    rows = with_key_in(bronze, log.entries, "uuid").select("seq", "uuid", _cohort(F.lit(0)))
-    moves = _moves(_starts(rows), _exits(log), log)
-    outcomes = moves.groupBy("cohort").agg(
-        F.max_by(F.struct(F.col("uuid").alias("final_uuid"), *_TITLES), "since").alias("last"),
-        F.count_if(F.col("uuid") != F.col("left_uuid")).cast("int").alias("renames"),
-    )
-    renamed = lookup(rows, outcomes.where(F.col("renames") > 0), "cohort")
-    return renamed.select("seq", F.col("uuid").alias("stored_uuid"), "last.*", "renames")
-
-
 def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
     """The rows left after applying all requests in the order received, each seeing all before it.
 
@@ -75,180 +40,106 @@ def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: D
     log = _merge_log(creates, entries)
     rows = _candidate_rows(bronze, creates, log)
 
-    mentioned = log.entries.select("uuid").union(creates.select("uuid"))
-    starts, exits, settings = in_parallel(
-        spark,
-        lambda: materialize(_starts(with_key_in(rows, mentioned, "uuid"))),
-        lambda: _exits(log),
-        lambda: _settings_in_force(log),
-    )
-    moves = _moves(starts, exits, log)
+    mentioned = entries.select("uuid").union(creates.select("uuid"))
+    starts = materialize(starting_states(with_key_in(rows, mentioned, "uuid")))
+    moves, settings = in_parallel(spark, lambda: trace_moves(starts, log), lambda: _settings_in_force(log))
     states = starts.withColumn("deleted", F.lit(False)).unionByName(moves.drop("left_uuid", "left_since"))
     ends = materialize(last_per_key(states, "cohort", "since"))
     stays = _stays(moves, ends, log)
 
-    endings = ends.select("cohort", F.struct("deleted", "uuid", *_TITLES).alias("end"))
-    fates, refused = in_parallel(
+    endings = ends.select("cohort", F.struct("deleted", "uuid", *TITLE_FIELDS).alias("end"))
+    refused, fates = in_parallel(
         spark,
+        lambda: _refused_insertions(stays, log),
         lambda: materialize(endings.join(_last_settings(stays, settings, log), "cohort", "left")),
-        lambda: _refused_births(stays, log),
     )
-    return _final_rows(rows, fates, refused)
-
-
-def _final_rows(rows: DataFrame, fates: DataFrame, refused: DataFrame) -> DataFrame:
-    inserted = lookup(rows.withColumn("birth", _birth()), refused, "birth", "left_anti")
-    remaining = lookup(inserted, fates, "cohort", "left").where(F.isnull("end") | ~F.col("end.deleted"))
-    stored = remaining.selectExpr("row.*", "end AS _end", "patch AS _patch")
-
-    film = F.struct("uuid", *schemas.FILM_FIELDS)
-    final = {field: patched_value("_patch", field) for field in _OTHER_FIELDS}
-    for column in ("uuid", *_TITLES):
-        final[column] = F.expr(f"if(_end IS NULL, {column}, _end.{column})")
-    replayed = stored.withColumns({**final, "_before": film}).withColumn("_changed", film != F.col("_before"))
-    return replayed.drop("_end", "_patch", "_before")
+    return _final_rows(lookup(rows.select("*", _insertion()), refused, "insertion", "left_anti"), fates)
 
 
 def _change_entries(updates: DataFrame, deletes: DataFrame) -> DataFrame:
-    return union_all(
-        [
-            read_patches(updates).withColumn("operation", F.lit(_UPDATE)),
-            deletes.withColumn("operation", F.lit(_DELETE)),
-        ]
-    )
+    patching = read_patches(updates).withColumn("operation", F.lit(_UPDATE))
+    return union_all([patching, deletes.withColumn("operation", F.lit(_DELETE))])
 
 
-def _merge_log(creates: DataFrame, entries: DataFrame) -> _Log:
+def _merge_log(creates: DataFrame, entries: DataFrame) -> Log:
     """A create request is one step, and so is each entry. A request's time is that of its earliest entry."""
     request = ["operation", "request_id"]
     times = entries.groupBy(*request).agg(F.min("received_at").alias("received_at"))
-    insertions = creates.where(F.col("record_no") == 1).select("request_id", "received_at")
-    steps = union_all(
-        [lookup(entries.drop("received_at"), times, request), insertions.withColumn("operation", F.lit(_CREATE))]
-    )
-    return _Log(*number_rows(steps, ["received_at", *request, "ordinal"], "step"))
+    inserting = creates.selectExpr("request_id", "received_at", f"{_CREATE} AS operation").distinct()
+    steps = union_all([lookup(entries.drop("received_at"), times, request), inserting])
+    return Log.of(steps.withColumn("deletes", F.col("operation") == _DELETE), ["received_at", *request, "ordinal"])
 
 
-def _candidate_rows(bronze: DataFrame, creates: DataFrame, log: _Log) -> DataFrame:
+def _candidate_rows(bronze: DataFrame, creates: DataFrame, log: Log) -> DataFrame:
     """Stored rows and all records that ask to be inserted, as (uuid, cohort, the whole row)."""
     steps = log.entries.where(F.col("operation") == _CREATE).select("request_id", "step")
     created = lookup(creates, steps, "request_id").selectExpr(
-        "request_id AS _request_id", "record_no AS _record_no", "step AS _step", "uuid", *schemas.FILM_FIELDS
+        "request_id AS _request_id", "record_no AS _record_no", "step AS _step", "uuid", *FILM_FIELDS
     )
     rows = union_all([bronze.withColumn("_step", F.lit(0)), created])
-    return rows.select("uuid", _cohort(F.col("_step")), F.struct("*").alias("row"))
+    return rows.select("uuid", cohort(F.col("_step")), F.struct("*").alias("row"))
 
 
-def _cohort(since: Column) -> Column:
-    return F.struct("uuid", *_TITLES, since.cast("bigint").alias("since")).alias("cohort")
+def _stays(moves: DataFrame, ends: DataFrame, log: Log) -> DataFrame:
+    """Which id each cohort holds when: the entries with ``since < step <= until`` reach it there."""
+    ended = moves.selectExpr("cohort", "left_uuid AS uuid", "left_since AS since", "since AS until")
+    lasting = ends.where("NOT deleted").select("cohort", "uuid", "since", F.lit(log.steps).alias("until"))
+    return ended.unionByName(lasting)
 
 
-def _birth() -> Column:
+def _insertion() -> Column:
     """The id and step at which a cohort appears. Cohorts that share both are inserted or refused together."""
-    return F.struct("cohort.uuid", "cohort.since")
-
+    return F.struct("cohort.uuid", "cohort.since").alias("insertion")
 
-def _starts(rows: DataFrame) -> DataFrame:
-    return rows.select("cohort").distinct().select("cohort", "cohort.*")
 
+def _refused_insertions(stays: DataFrame, log: Log) -> DataFrame:
+    """The insertions that find their identity in use.
 
-def _exits(log: _Log) -> DataFrame:
-    """For each id, way of leaving it and stretch of steps: the next ``event`` of that kind.
-
-    The ways are a new name, a new original title and deletion. An event that sets a title to the value a row
-    already has does not move it, so ``next_other`` is the first later event that sets a different value.
+    One is refused if a row that surely exists holds its id at that step, and goes ahead if not even a doubtful
+    row does. Each pass settles at least the earliest doubtful insertion, and a run of retries of one film,
+    however long, takes two.
     """
-    deleted = F.col("operation") == _DELETE
-    ways = [F.when(F.isnotnull(title), title) for title in _TITLES] + [F.when(deleted, "deleted")]
-    events = log.entries.select(
-        "uuid",
-        "step",
-        log.range_of("step").alias("range"),
-        F.struct("step", deleted.alias("deleted"), *_TITLES).alias("event"),
-        F.explode(F.array_compact(F.array(*ways))).alias("field"),
-    )
-    events = events.withColumn("value", _title_named("field", "event.{}.value"))
-    events = materialize(_BY_FIELD.max_before(events, previous=F.struct("step", "value")))
-    turning = F.when(~F.equal_null("value", "previous.value"), F.col("event"))
-    exits = _BY_FIELD.min_after(events, next_other=turning).select(
-        "uuid",
-        F.coalesce("previous.step", F.lit(0)).alias("first_step"),
-        (F.col("step") - 1).alias("last_step"),
-        "field",
-        "value",
-        "event",
-        "next_other",
-    )
-    return materialize(exits)
-
-
-def _title_named(field: str, template: str) -> Column:
-    return F.coalesce(*(F.when(F.col(field) == title, F.col(template.format(title))) for title in _TITLES))
-
-
-def _moves(starts: DataFrame, exits: DataFrame, log: _Log) -> DataFrame:
-    """Every retitling and deletion of every cohort: its new state, and the id and step it came from."""
-    no_effect = ~F.col("event.deleted") & F.equal_null("value", _title_named("field", "{}"))
-    effective = F.min(F.when(no_effect, F.col("next_other")).otherwise(F.col("event"))).alias("event")
-    titles = [patched_value("event", title).alias(title) for title in _TITLES]
-    came_from = [F.col("uuid").alias("left_uuid"), F.col("since").alias("left_since")]
-    arrival = [identity(*titles).alias("uuid"), *titles, F.col("event.step").alias("since"), "event.deleted"]
-
-    states, moves = starts, Iterations()
-    while True:
-        ahead = join_intervals(states, exits, "uuid", "since", log.steps)
-        leaving = ahead.groupBy("cohort", "uuid", *_TITLES, "since").agg(effective).where(F.isnotnull("event"))
-        states = moves.store(leaving.select("cohort", *came_from, *arrival)).where("NOT deleted")
-        if states.isEmpty():
-            return moves.all_rows()
-
-
-def _stays(moves: DataFrame, ends: DataFrame, log: _Log) -> DataFrame:
-    """Which id each cohort holds from when: entries with ``since < step <= until`` reach it there."""
-    closed = moves.selectExpr("cohort", "left_uuid AS uuid", "left_since AS since", "since AS until")
-    lasting = ends.where(~F.col("deleted")).select("cohort", "uuid", "since", F.lit(log.steps).alias("until"))
-    return closed.unionByName(lasting)
-
-
-def _refused_births(stays: DataFrame, log: _Log) -> DataFrame:
-    """The creates that find their identity in use.
-
-    Every record has been followed as if it were inserted. It is refused if a row that surely exists holds
-    its id at that step, and inserted if not even a doubtful row does. Each pass settles at least the earliest
-    doubtful record, and a run of retries of one film, however long, takes two.
-    """
-    stays = stays.groupBy("uuid", "since", _birth().alias("birth")).agg(F.max("until").alias("until"))
-    is_birth = (F.col("since") > 0) & (F.col("since") == F.col("birth.since"))
-    contested = with_key_in(stays, stays.where(is_birth), "uuid")
-    contested = materialize(contested.withColumn("range", log.range_of("since")))
-
     since, until, inserted = F.col("since"), F.col("until"), F.col("inserted")
-    verdict = F.when(F.col("surely") >= since, False).when(F.coalesce("perhaps", F.lit(0)) < since, True)
-    verdicts = contested.where(is_birth).select("birth", F.lit(None).cast("boolean").alias("inserted"))
+    was_stored = F.col("insertion.since") == 0
+    is_insertion = ~was_stored & (since == F.col("insertion.since"))
+    verdict = F.when(F.col("surely_held") >= since, False).when(F.coalesce("perhaps_held", F.lit(0)) < since, True)
+
+    stays = stays.groupBy("uuid", "since", _insertion()).agg(F.max("until").alias("until"))
+    contested = materialize(with_key_in(stays, stays.where(is_insertion), "uuid").select("*", log.range_of("since")))
+    verdicts = contested.where(is_insertion).selectExpr("insertion", "boolean(null) AS inserted")
     while True:
-        possible = lookup(contested, verdicts, "birth", "left").where(inserted.isNull() | inserted)
-        exists = inserted | (F.col("birth.since") == 0)
-        held = _BY_ARRIVAL.max_before(possible, surely=F.when(exists, until), perhaps=until)
-        decided = held.where(is_birth).select("birth", verdict.alias("inserted"))
+        possible = lookup(contested, verdicts, "insertion", "left").where("inserted IS NOT FALSE")
+        held = _BY_ARRIVAL.max_before(possible, surely_held=F.when(was_stored | inserted, until), perhaps_held=until)
+        decided = held.where(is_insertion).select("insertion", verdict.alias("inserted"))
         verdicts = materialize(decided.union(verdicts.where(~inserted)))
         if verdicts.where(inserted.isNull()).isEmpty():
-            return verdicts.where(~inserted).select("birth")
+            return verdicts.where(~inserted).select("insertion")
 
 
-def _settings_in_force(log: _Log) -> DataFrame:
-    """Each setting of a field other than the titles, with the steps during which it is the id's latest."""
+def _settings_in_force(log: Log) -> DataFrame:
+    """Each setting of a field other than the titles, as the steps during which it is the id's latest."""
     set_fields = F.array_compact(F.array(*(F.when(F.isnotnull(field), field) for field in _OTHER_FIELDS)))
-    settings = log.entries.select(
-        "uuid", "step", log.range_of("step").alias("range"), F.explode(set_fields).alias("field")
-    )
-    followed = _BY_FIELD.min_after(settings, next_step=F.col("step"))
-    last_step = F.coalesce(F.col("next_step") - 1, F.lit(log.steps))
-    return materialize(followed.select("uuid", F.col("step").alias("first_step"), last_step.alias("last_step")))
+    settings = log.entries.select("uuid", "step", log.range_of("step"), F.explode(set_fields).alias("field"))
+    followed = FIELD_HISTORY.min_after(settings, next_step=F.col("step"))
+    stretch = "step AS first_step", f"coalesce(next_step - 1, {log.steps}) AS last_step"
+    return materialize(followed.selectExpr("uuid", *stretch))
 
 
-def _last_settings(stays: DataFrame, settings: DataFrame, log: _Log) -> DataFrame:
+def _last_settings(stays: DataFrame, settings: DataFrame, log: Log) -> DataFrame:
     """Per cohort, a ``patch`` with the last setting of each field that reached it under any of its ids."""
     in_force = join_intervals(stays, settings, "uuid", "until", log.steps)
-    reached = in_force.where(F.col("first_step") > F.col("since")).selectExpr("cohort", "first_step AS step")
+    reached = in_force.where("first_step > since").selectExpr("cohort", "first_step AS step")
     latest = (F.expr(f"max_by({field}, if({field} IS NULL, null, step)) AS {field}") for field in _OTHER_FIELDS)
     return lookup(reached, log.entries, "step").groupBy("cohort").agg(F.struct(*latest).alias("patch"))
+
+
+def _final_rows(rows: DataFrame, fates: DataFrame) -> DataFrame:
+    """Give each row its cohort's ``end`` state and ``patch``. Rows that the log never mentions have neither."""
+    remaining = lookup(rows, fates, "cohort", "left").where("end.deleted IS NOT TRUE")
+    remaining = remaining.selectExpr("row.*", "end AS _end", "patch AS _patch")
+
+    film = F.struct("uuid", *FILM_FIELDS)
+    final = {field: patched_value("_patch", field) for field in _OTHER_FIELDS}
+    final |= {column: F.expr(f"if(_end IS NULL, {column}, _end.{column})") for column in ("uuid", *TITLE_FIELDS)}
+    replayed = remaining.withColumns({**final, "_before": film}).withColumn("_changed", film != F.col("_before"))
+    return replayed.drop("_end", "_patch", "_before")

@@ -49,13 +49,14 @@ _MEMBER_ORDER = Ordering(group=("dimension",), ranges=("range",), by=("seq", "po
 class StarBuilder:
     """Derives silver rows from the bronze rows ``films``.
 
-    To extend a stored star, pass only the new films, and its highest key per table as ``last_keys``.
+    To extend a stored star, pass only the new films, and the tables that they are ``extending``.
     The film-level tables take the dimensions to look their keys up in, so that stored ones can be used.
     """
 
-    def __init__(self, films: DataFrame, last_keys: Mapping[str, int] | None = None):
+    def __init__(self, films: DataFrame, extending: Tables | None = None):
         self._films = films
-        self._last_keys = dict.fromkeys(SILVER_KEYS, 0) | dict(last_keys or {})
+        self._stored = extending
+        self._last_keys = dict.fromkeys(SILVER_KEYS, 0) | (_last_keys(extending) if extending else {})
         self._order = ArrivalOrder(films, genre=F.size(genre_links()), crew=F.size(credited_names()))
 
     def count_links(self) -> None:
@@ -64,11 +65,11 @@ class StarBuilder:
 
     def dimension(self, table: str) -> DataFrame:
         """One of `DIMENSIONS`. Null is a member like any other."""
-        return self._as_dimension(self._members([table], None), table)
+        return self._as_dimension(self._members([table]), table)
 
-    def dimensions(self, *tables: str, stored: Tables | None = None) -> dict[str, DataFrame]:
-        """Several dimensions from one pass over the films, without the members already ``stored``."""
-        members = materialize(self._members(tables, stored).sortWithinPartitions("dimension"))
+    def dimensions(self, *tables: str) -> dict[str, DataFrame]:
+        """Several dimensions from one pass over the films."""
+        members = materialize(self._members(tables).sortWithinPartitions("dimension"))
         return {table: self._as_dimension(members, table) for table in tables}
 
     def dim_movie(self, dimensions: Tables) -> DataFrame:
@@ -113,16 +114,16 @@ class StarBuilder:
         keyed = lookup(named, dimensions["dim_crew"], "crew_name")
         return keyed.select("movie_crew_id", "movie_id", "crew_id", role_id, "item.character_name")
 
-    def _members(self, tables: Sequence[str], stored: Tables | None) -> DataFrame:
-        """(dimension, member as text, number) for the distinct values, numbered by first appearance."""
+    def _members(self, tables: Sequence[str]) -> DataFrame:
+        """(dimension, member as text, number) for the values not yet stored, numbered by first appearance."""
         lists = (F.struct(F.lit(table), F.array_distinct(DIMENSIONS[table].values())) for table in tables)
         labelled = F.array(*(one.cast("struct<dimension: string, members: array<string>>") for one in lists))
         seen = self._films.select("seq", F.inline(labelled))
         seen = seen.select("seq", "dimension", F.posexplode("members").alias("position", "member"))
         first = F.min("seq").alias("seq"), F.min_by("position", "seq").alias("position")
         members = seen.groupBy("dimension", "member").agg(*first)
-        if stored:
-            members = lookup(members, list_members(stored, tables), ["dimension", "member"], "left_anti")
+        if self._stored:
+            members = lookup(members, list_members(self._stored, tables), ["dimension", "member"], "left_anti")
         return _MEMBER_ORDER.rank(members.select("*", self._order.range), "number")
 
     def _as_dimension(self, members: DataFrame, table: str) -> DataFrame:
@@ -173,7 +174,7 @@ def dim_role(spark: SparkSession) -> DataFrame:
     )
 
 
-def last_keys(star: Tables) -> dict[str, int]:
+def _last_keys(star: Tables) -> dict[str, int]:
     """The highest key of each silver table that has rows."""
     keys = union_all(
         rows.select(F.lit(table).alias("table"), F.col(SILVER_KEYS[table]).alias("key"))

@@ -35,7 +35,6 @@ class SearchIndex:
 
         Doing so twice has the same effect as once, provided that ``ids`` covers the added documents.
         """
-        ids = ids.select("id")
         in_parallel(
             self.spark,
             lambda: self.documents.merge(ids, documents),

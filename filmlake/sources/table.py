@@ -42,7 +42,7 @@ class _Write:
 
 @dataclass(frozen=True)
 class Changes:
-    """What was written to a table after some version."""
+    """The rows ``added`` to a table after some version, and the rows of that version ``removed`` since."""
 
     added: DataFrame
     removed: DataFrame | None
@@ -114,8 +114,10 @@ class Table:
         if not later:
             return Changes(self._empty(), None)
         schema = self._schema_at(later[-1])
-        added, removed = self._scan(later, schema).where(F.isnull(_REMOVED)), self._removed(later, schema)
-        return Changes(added.to(schema), None if removed is None else removed.to(schema))
+        removed = self._removed(later, schema)
+        if removed is not None:
+            removed = self.read(version).join(removed.select(self._key), self._key, "left_semi")
+        return Changes(self._scan(later, schema).where(F.isnull(_REMOVED)).drop(_VERSION, _REMOVED), removed)
 
     def create(self) -> None:
         """Write the table empty and typed, unless it exists."""
@@ -143,7 +145,7 @@ class Table:
         """Drop all rows with a key in ``removed`` and add ``added``, in one write as small as the change."""
         self.create()
         schema = self._schema_at(self._live_writes()[-1])
-        rows = removed.to(schema).withColumn(_REMOVED, F.lit(True))
+        rows = removed.select(self._key).to(schema).withColumn(_REMOVED, F.lit(True))
         if added is not None:
             rows = rows.unionByName(self._conform(added, schema), allowMissingColumns=True)
         self._write(MERGE, rows)
@@ -153,13 +155,15 @@ class Table:
         if not self.exists():
             self.replace(rows)
             return
-        self.merge(rows.select(self._key), rows)
+        self.merge(rows, rows)
         self.compact_if_due()
 
-    def compact_if_due(self) -> None:
-        """Replace the table by its own rows if too many folders have piled up."""
-        if len(self._live_writes()) > WRITES_BEFORE_COMPACTION:
+    def compact_if_due(self) -> bool:
+        """Replace the table by its own rows if too many folders have piled up, and say whether it did."""
+        due = len(self._live_writes()) > WRITES_BEFORE_COMPACTION
+        if due:
             self.replace(self.read())
+        return due
 
     def obsolete_folders(self) -> list[str]:
         """Failed and superseded writes, which a retention job may remove once nothing reads old versions."""

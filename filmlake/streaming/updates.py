@@ -71,5 +71,4 @@ class UpdateStream:
         row = F.struct("uuid", *schemas.FILM_FIELDS)
         current = self._lake.bronze.read().select("seq", row.alias("_current"))
         outdated = materialize(wanted).join(current, "seq").where(row != F.col("_current"))
-        outdated = outdated.withColumn("_stored_uuid", F.col("_current.uuid")).drop("_current")
         rewrite_rows(self._lake, materialize(outdated))

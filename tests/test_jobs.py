@@ -214,6 +214,22 @@ def test_repair_keeps_the_index_current(lake, tmp_path):
     assert_index_is_current(lake)
 
 
+def test_a_full_refresh_that_breaks_off_is_finished_and_leaves_no_orphan_after_a_delete(spark, lake):
+    lake.bronze.replace(frame(spark, "bronze_movies", [film(1, "Alpha"), film(2, "Beta", uuid=awkward.STALE)]))
+    refresh.catch_up(lake, [INDEX])
+    broken = Lake(spark, lake.root)
+    broken.index.postings.replace = fail
+    with pytest.raises(OSError, match="unreachable"):
+        refresh.full_refresh(broken, [INDEX])
+    assert refresh.catch_up(lake, [INDEX]) == [INDEX]
+    assert_index_is_current(lake)
+
+    refresh.full_refresh(lake, [INDEX])
+    assert values(lake.index.documents.read(), "id", by="name") == [id_of("Alpha"), id_of("Beta")]
+    change.delete_records(lake, requests.delete_request(spark, awkward.STALE), refresh=[INDEX])
+    assert_index_is_current(lake)
+
+
 def test_compaction_leaves_every_layer_current(spark, stocked, monkeypatch):
     monkeypatch.setattr("filmlake.sources.table.WRITES_BEFORE_COMPACTION", 1)
     refresh.catch_up(stocked)
