@@ -15,7 +15,7 @@ from filmlake import schemas
 from filmlake.functions.arrays import word_array
 from filmlake.functions.identity import identity, normal_id
 from filmlake.operators.cleaning import cleaned
-from filmlake.operators.keyed import lookup, shared_keys, union_all, with_key_in
+from filmlake.operators.keyed import flag_known, lookup, shared_keys, union_all, with_key_in
 
 OUTCOMES = {
     "create": ("inserted", "skipped", "rejected"),
@@ -35,10 +35,10 @@ def check_patches(entries: DataFrame, bronze: DataFrame) -> DataFrame:
     """After `check_ids`, fault the entries that would set an unknown field of a stored film."""
     settable = sorted({*schemas.FILM_FIELDS, *schemas.TITLE_ALIASES})
     fields = F.array_compact("patch")["field"]
-    strays = F.array_size(F.array_except(fields, word_array(settable))) > 0
-    stored = shared_keys(bronze, entries.where(strays), "uuid").withColumn("_stored", F.lit(True))
-    fault = F.coalesce("fault", F.when(strays & F.col("_stored"), "unknown_field"))
-    return lookup(entries, stored, "uuid", "left").withColumn("fault", fault).drop("_stored")
+    has_stray_field = (F.array_size(F.array_except(fields, word_array(settable))) > 0).eqNullSafe(True)
+    suspects = flag_known(entries.where(has_stray_field), bronze, "uuid", "_stored")
+    fault = F.coalesce("fault", F.when(F.col("_stored"), "unknown_field"))
+    return entries.where(~has_stray_field).unionByName(suspects.withColumn("fault", fault).drop("_stored"))
 
 
 def check_updates(entries: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def update_outcomes(bronze: DataFrame, patches: DataFrame, addressed: DataFrame)
 def delete_outcomes(bronze: DataFrame, entries: DataFrame) -> DataFrame:
     """Per id among accepted delete ``entries``: deleted or not_found, and how many rows it removes."""
     asked = entries.groupBy("uuid").agg(F.count("*").alias("entries"), F.min("ordinal").alias("first_ordinal"))
-    found = with_key_in(bronze, entries, "uuid").groupBy("uuid").agg(F.count("*").alias("rows"))
+    found = with_key_in(bronze.groupBy("uuid").agg(F.count("*").alias("rows")), entries, "uuid")
     return asked.join(found, "uuid", "left").select(
         "uuid",
         "entries",

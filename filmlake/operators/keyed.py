@@ -25,17 +25,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
-def with_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``. Either side may repeat keys."""
-    return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
+def with_key_in(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``. Either side may repeat keys.
 
+    If the rows are to be grouped by the key, group them first. Spark then filters before the grouping when it can
+    broadcast ``wanted``, and after it otherwise, when a hot key has shrunk to one row.
+    """
+    return lookup(rows, wanted.select(*key).distinct(), key, "left_semi")
 
-def shared_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null keys of ``incoming`` that ``stored`` has.
 
-    Filtering the stored table first means that it is only scanned, not shuffled, for a small load.
-    """
-    return with_key_in(stored.select(key).where(F.isnotnull(key)), incoming, key).distinct()
+def shared_keys(stored: DataFrame, incoming: DataFrame, *key: str) -> DataFrame:
+    """The distinct non-null keys of ``incoming`` that ``stored`` has. For a small load it is only scanned."""
+    return with_key_in(stored.select(*key).dropna().distinct(), incoming, *key)
 
 
 def flag_known(incoming: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:

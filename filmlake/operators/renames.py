@@ -61,8 +61,9 @@ def follow_renames(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     settings = read_patches(updates.select("ordinal", "uuid", "patch"), TITLE_FIELDS)
     log = Log.of(settings.dropna("all", subset=TITLE_FIELDS).withColumn("deletes", F.lit(False)), ["ordinal"])
 
-    rows = with_key_in(bronze, log.entries, "uuid").select("seq", "uuid", cohort(F.lit(0)))
-    outcomes = trace_moves(starting_states(rows), log).groupBy("cohort").agg(
+    rows = bronze.select("seq", "uuid", cohort(F.lit(0)))
+    moves = trace_moves(with_key_in(starting_states(rows), log.entries, "uuid"), log)
+    outcomes = moves.groupBy("cohort").agg(
         F.max_by(F.struct(F.col("uuid").alias("final_uuid"), *TITLE_FIELDS), "since").alias("last"),
         F.count_if(F.col("uuid") != F.col("left_uuid")).cast("int").alias("renames"),
     )

@@ -41,7 +41,7 @@ def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: D
     rows = _candidate_rows(bronze, creates, log)
 
     mentioned = entries.select("uuid").union(creates.select("uuid"))
-    starts = materialize(starting_states(with_key_in(rows, mentioned, "uuid")))
+    starts = materialize(with_key_in(starting_states(rows), mentioned, "uuid"))
     moves, settings = in_parallel(spark, lambda: trace_moves(starts, log), lambda: _settings_in_force(log))
     states = starts.withColumn("deleted", F.lit(False)).unionByName(moves.drop("left_uuid", "left_since"))
     ends = materialize(last_per_key(states, "cohort", "since"))
@@ -71,13 +71,13 @@ def _merge_log(creates: DataFrame, entries: DataFrame) -> Log:
 
 
 def _candidate_rows(bronze: DataFrame, creates: DataFrame, log: Log) -> DataFrame:
-    """Stored rows and all records that ask to be inserted, as (uuid, cohort, the whole row)."""
+    """Stored rows and all records that ask to be inserted, as their cohort and the whole row."""
     steps = log.entries.where(F.col("operation") == _CREATE).select("request_id", "step")
     created = lookup(creates, steps, "request_id").selectExpr(
         "request_id AS _request_id", "record_no AS _record_no", "step AS _step", "uuid", *FILM_FIELDS
     )
     rows = union_all([bronze.withColumn("_step", F.lit(0)), created])
-    return rows.select("uuid", cohort(F.col("_step")), F.struct("*").alias("row"))
+    return rows.select(cohort(F.col("_step")), F.struct("*").alias("row"))
 
 
 def _stays(moves: DataFrame, ends: DataFrame, log: Log) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import release_date
 from filmlake.functions.identity import normal_id
-from filmlake.operators.keyed import lookup, union_all, with_key_in
+from filmlake.operators.keyed import lookup, shared_keys, union_all, with_key_in
 from filmlake.operators.ordering import ArrivalOrder, Ordering, balanced_ranges, range_of
 
 DEFAULT_PAGE_SIZE = 10
@@ -44,8 +44,8 @@ def find_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     stored = bronze.select(F.struct("*").alias("record"), handles)
     # An inner join and a list of misses, because an outer join could not broadcast the requests.
     on = ["matched_by", "key"]
-    found = lookup(stored.select(*on), asked.select(*on), on, "left_semi").distinct()
-    answers = union_all([lookup(stored, asked, on), asked.join(found, on, "left_anti")])
+    misses = asked.join(shared_keys(stored, asked, *on), on, "left_anti")
+    answers = union_all([lookup(stored, asked, on), misses])
     return answers.select("identifier", "matched_by", "request_count", "record")
 
 
