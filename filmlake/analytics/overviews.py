@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,18 +79,19 @@ def suggest_genres(bronze: DataFrame) -> DataFrame:
 def find_themes(bronze: DataFrame, themes: int = THEMES, max_share: float = MAX_FILM_SHARE) -> DataFrame:
     """Cluster the overviews by their words, and report each theme's words, films, revenue and best seller.
 
-    The method is spherical k-means on the words that are neither rare nor in more than ``max_share`` of
-    the films. Films without such a word are reported under a null theme, so the totals are the catalogue's.
+    The method is spherical k-means on TF-IDF vectors of the words that are neither rare nor in more than
+    ``max_share`` of the films. Films without such a word go under a null theme, so the totals are the catalogue's.
     """
     films = materialize(bronze.select("name", "revenue", "score", _overview_terms()))
     most_films = max(2, int(max_share * films.count()))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, maxDF=most_films)
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=2, maxDF=most_films)
     counter = counter.setVocabSize(THEME_VOCABULARY).fit(films)
 
     themed, labels = films.withColumn("theme", F.lit(None).cast("int")), [""]
     if counter.vocabulary:
-        vectors = materialize(counter.transform(films).drop("terms"))
-        has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+        counted = materialize(counter.transform(films).drop("terms"))
+        vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+        has_words = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
         kmeans = KMeans(k=themes, seed=SEED, maxIter=15, distanceMeasure="cosine", solver="row", predictionCol="theme")
         model = kmeans.fit(vectors.where(has_words))
         themed = union_all([model.transform(vectors.where(has_words)), vectors.where(~has_words)])

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,19 +125,24 @@ def read_files(uploads: DataFrame) -> DataFrame:
     return clean_records(records.file_records(records.check_files(uploads), keep_empty=True))
 
 
-def load_files(
+def load_files(lake: Lake, folder: str, **options: Any) -> Load:
+    """`load_uploads` for the files of a landing folder."""
+    return load_uploads(lake, read_uploads(lake.spark, folder), **options)
+
+
+def load_uploads(
     lake: Lake,
-    folder: str,
+    uploads: DataFrame,
     *,
     first_only: bool = False,
     refresh: Sequence[str] = LAYERS,
     now: datetime | None = None,
 ) -> Load:
-    """Load the CSV and JSON files of a landing folder, each by its own columns.
+    """Load CSV and JSON files, given as (file_id, file_name, content), each by its own columns.
 
     A file that cannot be loaded stops nothing. It is listed with the reason in the report ``refused_files``.
     """
-    files, cleaned = records.split_verdicts(materialize(read_files(read_uploads(lake.spark, folder))))
+    files, cleaned = records.split_verdicts(materialize(read_files(uploads)))
     refused = files.where(F.col("verdict") != records.OK).select(*FILE_ORDER, F.col("verdict").alias("reason"))
     result, _ = in_parallel(
         lake.spark,

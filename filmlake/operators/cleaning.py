@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +46,6 @@ def standardize_columns(records: DataFrame) -> DataFrame:
     return standard.drop(*schemas.TITLE_ALIASES[1:], *schemas.DATE_ALIASES[1:])
 
 
-@cache
 def cleaned(field: str) -> Column:
     """The stored form of a column of raw text: a number, a stripped list that is never null, or stripped text."""
     if field in schemas.NUMBER_FIELDS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.analytics import casts, estimates, models, network, overviews, quality, reports
-from filmlake.plans.setup import spread_bronze
+from filmlake.plans.staging import spread_bronze
 from filmlake.sources.inputs import read_bronze, read_input
 
 

@@ -13,7 +13,7 @@ from filmlake.operators import changes, gold
 from filmlake.operators.history import field_changes
 from filmlake.operators.keyed import union_all
 from filmlake.operators.renames import follow_renames
-from filmlake.plans.setup import new_lake, stocked_lake
+from filmlake.plans.staging import new_lake, stocked_lake
 from filmlake.schemas import FILM_FIELDS
 from filmlake.search.postings import with_posting_counts
 from filmlake.sources.inputs import read_bronze, read_input

@@ -10,8 +10,8 @@ from filmlake.jobs import load
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators import admission, cleaning, records
 from filmlake.operators.keyed import last_per_key
-from filmlake.plans.setup import landed_uploads, spread_bronze, stocked_lake
-from filmlake.runtime import in_parallel
+from filmlake.plans.staging import lake_and_uploads, landed_uploads, spread_bronze, stocked_lake
+from filmlake.runtime import spread
 from filmlake.schemas import FILM_FIELDS, NUMBER_FIELDS
 from filmlake.sources.inputs import read_bronze, read_input
 from filmlake.sources.lake import Lake
@@ -20,7 +20,7 @@ from filmlake.sources.uploads import read_uploads
 
 def check_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's type, whether it can be loaded or why not, and its number of records."""
-    checked = records.check_files(read_input(spark, data_dir, "upload_files"))
+    checked = records.check_files(spread(read_input(spark, data_dir, "upload_files"), "file_id"))
     return checked.selectExpr("file_id", "file_type", "verdict AS status", "bigint(records) AS records")
 
 
@@ -61,7 +61,7 @@ def skip_existing_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each insert request, with the first incomplete record and what it lacks."""
-    checked = records.check_create_requests(read_input(spark, data_dir, "create_requests"))
+    checked = records.check_create_requests(spread(read_input(spark, data_dir, "create_requests"), "request_id"))
     return checked.selectExpr("request_id", "verdict AS status", "records", "bad_record", "missing_keys")
 
 
@@ -71,11 +71,6 @@ def _as_stored(lake: Lake, loaded: load.Load, *origin: str) -> DataFrame:
     return stored.select(*origin, "seq", "uuid", *FILM_FIELDS)
 
 
-def lake_and_uploads(spark: SparkSession, data_dir: str, *layers: str) -> list:
-    """A lake with the stored catalogue and the given layers, and a folder with the uploads."""
-    return in_parallel(spark, lambda: stocked_lake(spark, data_dir, layers), lambda: landed_uploads(spark, data_dir))
-
-
 def seed_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into bronze and return the rows that this adds."""
     lake, folder = lake_and_uploads(spark, data_dir)

@@ -9,7 +9,7 @@ from filmlake.jobs import indexing
 from filmlake.jobs.refresh import INDEX, full_refresh
 from filmlake.operators.cleaning import renormalize
 from filmlake.operators.keyed import with_key_in
-from filmlake.plans.setup import new_lake, stocked_lake
+from filmlake.plans.staging import new_lake, stocked_lake
 from filmlake.schemas import DOCUMENT_FIELDS, DOCUMENT_NUMBERS
 from filmlake.search import documents, imports, postings, ranking
 from filmlake.search.ranking import Collection

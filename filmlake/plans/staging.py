@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmlake.jobs.load import adopt_catalogue
 from filmlake.jobs.refresh import catch_up
 from filmlake.operators.ordering import quantile_bounds, range_of
-from filmlake.runtime import scratch_path, spread
+from filmlake.runtime import in_parallel, scratch_path, spread
 from filmlake.sources.database import Database
 from filmlake.sources.inputs import input_path, read_bronze, read_input, stream_input
 from filmlake.sources.lake import Lake
@@ -46,6 +46,14 @@ def landed_uploads(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def lake_and_uploads(spark: SparkSession, data_dir: str, layers: Sequence[str] = ()) -> tuple[Lake, str]:
+    """`stocked_lake` and `landed_uploads`, set up side by side."""
+    lake, folder = in_parallel(
+        spark, lambda: stocked_lake(spark, data_dir, layers), lambda: landed_uploads(spark, data_dir)
+    )
+    return lake, folder
+
+
 def deliveries(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
     """All of ``rows`` in consecutive parts, by rising ``arrival``. Equal values arrive together."""
     part = range_of(arrival, quantile_bounds(rows, arrival, DELIVERIES))

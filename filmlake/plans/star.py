@@ -8,7 +8,7 @@ from filmlake.analytics.quality import audit_star
 from filmlake.jobs.load import load_batches
 from filmlake.jobs.refresh import SILVER
 from filmlake.operators.star import FILM_DIMENSIONS, StarBuilder, list_members, resolve_films
-from filmlake.plans.setup import stocked_lake
+from filmlake.plans.staging import stocked_lake
 from filmlake.sources.inputs import read_bronze, read_input
 
 

@@ -225,7 +225,7 @@ class Table:
         return rows.to(schema)
 
     def _empty(self) -> DataFrame:
-        return self.spark.range(0, numPartitions=1).drop("id").to(self._declared_schema)
+        return self.spark.range(0).drop("id").to(self._declared_schema).where(F.lit(False))
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         marked = StructType([*schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
