@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many join keys are also pushed into a scan as a filter; more are left to the join alone.
+MAX_PUSHED_VALUES = 5_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key. Null matches null.
@@ -45,6 +48,21 @@ def flag_known(incoming: DataFrame, stored: DataFrame, key: str, flag: str) -> D
     return lookup(incoming, known, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def few_values(rows: DataFrame, column: str) -> list[str] | None:
+    """The distinct values of a non-null text column; None if there are more than `MAX_PUSHED_VALUES`."""
+    values = rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)
+    return [value for (value,) in values] if len(values) <= MAX_PUSHED_VALUES else None
+
+
+def narrowed_to(scan: DataFrame, column: str, values: list[str] | None) -> DataFrame:
+    """Filter a scan by `few_values` ahead of a join. Unlike the join, the filter reaches the Parquet reader."""
+    if values is None:
+        return scan
+    # Written as hex, any text is a safe literal, and the whole list takes one call to the JVM.
+    literals = [f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values]
+    return scan.where(f"{column} IN ({', '.join(literals or ['NULL'])})")
+
+
 def _pick_per_key(rows: DataFrame, key: str, order: str, pick) -> DataFrame:
     row = F.struct(*(column for column in rows.columns if column != key))
     return rows.groupBy(key).agg(pick(row, order).alias("_row")).select(key, "_row.*")

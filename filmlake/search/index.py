@@ -9,26 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake import schemas
 from filmlake.runtime import in_parallel
 from filmlake.search.postings import FIELD_WEIGHTS, postings_of
+from filmlake.sources.filesystem import Bookmark
 from filmlake.sources.table import Table
 
+# A Bloom filter lets a page of hits skip the row groups that have none of its documents.
+_DOCUMENT_FILES = {"parquet.bloom.filter.expected.ndv#id": 200_000}
+# Parquet keeps a dictionary only while it is small and if it pays off on the first page. Larger limits let
+# postings refer to their document's id instead of spelling it out.
+_POSTING_FILES = {
+    "parquet.dictionary.page.size": 32 * 2**20,
+    "parquet.page.size": 8 * 2**20,
+    "parquet.page.row.count.limit": 200_000,
+}
+
 
 class SearchIndex:
     """A table of documents and a table of their postings, for the fields in ``weights``.
 
-    Postings stay in the partition of their document, so a common term burdens no single task. Each file is
-    sorted by term, which lets a search skip most of it by Parquet's statistics.
+    Postings stay in the partition of their document, so a common term burdens no single task. The files of both
+    tables are laid out so that a search can skip most of them, and the distinct terms are stored beside them so
+    that typo matching need not read the postings.
     """
 
     def __init__(self, spark: SparkSession, path: str, weights: Mapping[str, int] = FIELD_WEIGHTS):
         self.spark = spark
         self.weights = weights
-        self.documents = Table(spark, f"{path}/documents", schemas.DOCUMENTS, key="id")
-        self.postings = Table(spark, f"{path}/postings", schemas.POSTINGS, key="id", sorted_by="term")
+        self.documents = Table(
+            spark, f"{path}/documents", schemas.DOCUMENTS, key="id", sorted_by="id", parquet_options=_DOCUMENT_FILES
+        )
+        self.postings = Table(
+            spark, f"{path}/postings", schemas.POSTINGS, key="id", sorted_by="term", parquet_options=_POSTING_FILES
+        )
+        self._terms = Table(spark, f"{path}/terms", "term string")
+        self._terms_cover = Bookmark(spark, f"{path}/terms/postings_version")
 
     def replace(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content of the index."""
         self.documents.replace(documents)
         self.postings.replace(postings_of(self.documents.read(), self.weights))
+        self._store_terms()
 
     def merge(self, ids: DataFrame, documents: DataFrame) -> None:
         """Remove the documents with the given ``id`` values, with their postings, and add ``documents``.
@@ -41,4 +60,17 @@ class SearchIndex:
             lambda: self.postings.merge(ids, postings_of(documents, self.weights)),
         )
         self.documents.compact_if_due()
-        self.postings.compact_if_due()
+        if self.postings.compact_if_due():
+            self._store_terms()
+
+    def terms(self) -> DataFrame:
+        """Every ``term`` that has a posting. A few may repeat, or have lost their postings since."""
+        covered = self._terms_cover.get()
+        changes = None if covered is None else self.postings.changes_since(covered)
+        if changes is None:
+            return self.postings.read().select("term").distinct()
+        return self._terms.read().union(changes.added.select("term").distinct())
+
+    def _store_terms(self) -> None:
+        self._terms.replace(self.postings.read().select("term").distinct())
+        self._terms_cover.advance(self.postings.version())

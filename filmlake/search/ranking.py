@@ -8,38 +8,44 @@ weight descending, then by id.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.dates import UNKNOWN
 from filmlake.functions.numbers import total
+from filmlake.operators.keyed import few_values, narrowed_to
 from filmlake.operators.ordering import Ordering
 from filmlake.operators.serving import valid_pages
 from filmlake.runtime import materialize
 from filmlake.search.documents import as_films
 from filmlake.search.index import SearchIndex
 from filmlake.search.matching import MATCH_ALL, distinct_queries, exact_matches, loose_matches, query_words
-from filmlake.search.postings import FIELD_WEIGHTS
+from filmlake.search.postings import FIELD_WEIGHTS, postings_of
 
-# Up to this many terms are pushed into the scan of the postings as a filter; more are left to the join.
-MAX_PUSHED_TERMS = 5_000
 # Hits of equal score are split into ranges by this many leading characters of their id: 4,096 for UUIDs.
 _ID_RANGE_LENGTH = 3
 
 
 @dataclass(frozen=True)
 class Collection:
-    """Documents, their postings and the weights of the fields to search."""
+    """Documents, their postings, the terms that occur in those, and the weights of the fields to search."""
 
     documents: DataFrame
     postings: DataFrame
-    weights: Mapping[str, int] = field(default_factory=FIELD_WEIGHTS.copy)
+    terms: DataFrame
+    weights: Mapping[str, int]
 
     @classmethod
     def stored_in(cls, index: SearchIndex) -> Collection:
-        return cls(index.documents.read(), index.postings.read(), index.weights)
+        return cls(index.documents.read(), index.postings.read(), index.terms(), index.weights)
+
+    @classmethod
+    def of(cls, documents: DataFrame, weights: Mapping[str, int] = FIELD_WEIGHTS) -> Collection:
+        """Search documents without a stored index, in any of their text fields."""
+        postings = materialize(postings_of(documents, weights))
+        return cls(documents, postings, postings.select("term").distinct(), weights)
 
     def without_deleted(self) -> Collection:
         """The collection less the documents marked as deleted, which are otherwise found like any other."""
@@ -47,35 +53,28 @@ class Collection:
         live = self.documents.where("NOT is_deleted")
         return replace(self, documents=live, postings=self.postings.join(marked, "id", "left_anti"))
 
-    def weighted_postings(self) -> DataFrame:
+    def postings_for(self, matches: DataFrame) -> DataFrame:
+        """(term, id, weight) for at least the terms of ``matches``. Every document has ``*``, with weight 0."""
+        wanted = few_values(matches, "term")
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        searched = self.postings.where(F.col("field").isin(*self.weights))
-        return searched.select("term", "id", weights[F.col("field")].alias("weight"))
+        searched = narrowed_to(self.postings, "term", wanted).where(F.col("field").isin(*self.weights))
+        postings = searched.select("term", "id", weights[F.col("field")].alias("weight"))
+        if wanted is None or MATCH_ALL in wanted:
+            postings = postings.union(self.documents.select(F.lit(MATCH_ALL), "id", F.lit(0)))
+        return postings
 
 
 def best_matches(collection: Collection, matches: DataFrame, best: Column) -> DataFrame:
-    """Per query, document and query word, the least value of ``best`` over the word's matches there.
-
-    ``*`` is treated as a term that every document has, with weight 0.
-    """
-    postings = collection.weighted_postings()
-    wanted = [term for (term,) in matches.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
-    all_known = len(wanted) <= MAX_PUSHED_TERMS
-    if all_known:
-        # Terms consist of letters and numbers, so they need no escaping.
-        postings = postings.where("term IN ('" + "', '".join(wanted) + "')")
-    if MATCH_ALL in wanted or not all_known:
-        postings = postings.union(collection.documents.select(F.lit(MATCH_ALL), "id", F.lit(0)))
+    """Per query, document and query word, the least value of ``best`` over the word's matches there."""
     # Partitioned by document once, a posting is not shuffled again for each query that it serves.
-    matched = postings.repartition("id").join(matches, "term")
+    matched = collection.postings_for(matches).repartition("id").join(matches, "term")
     return matched.groupBy("id", "query_id", "word_count", "slot").agg(F.min(best).alias("best"))
 
 
 def find_hits(collection: Collection, queries: DataFrame, fuzzy: bool) -> DataFrame:
     """All hits of the queries, as (id, query_id, cost, weight)."""
     words = query_words(queries)
-    vocabulary = collection.postings.select("term").distinct()
-    matches = materialize(loose_matches(words, vocabulary)) if fuzzy else exact_matches(words)
+    matches = materialize(loose_matches(words, collection.terms)) if fuzzy else exact_matches(words)
 
     # One number orders by cost and then by falling weight, which keeps the aggregation in a hash table.
     heaviest = max(collection.weights.values())
@@ -114,8 +113,9 @@ def search(collection: Collection, requests: DataFrame, fuzzy: bool = True) -> D
 
 
 def with_films(collection: Collection, hits: DataFrame) -> DataFrame:
-    """Add the film record of each hit. Once Spark knows how few the hits are, it shuffles no documents."""
-    return materialize(hits).join(as_films(collection.documents), "id")
+    """Add the film record of each hit. For a few hits, most documents are neither read nor shuffled."""
+    hits = materialize(hits)
+    return hits.join(as_films(narrowed_to(collection.documents, "id", few_values(hits, "id"))), "id")
 
 
 def facets(collection: Collection, requests: DataFrame, fuzzy: bool = False) -> DataFrame:

@@ -32,7 +32,7 @@ def search_by_relevance(
     ``gap`` is the number of other words between the matched ones, null if no one field has them all.
     """
     queries, pages = paged_queries(requests)
-    matches = materialize(_plausible_matches(collection, queries, alternatives))
+    matches = _plausible_matches(collection, queries, alternatives)
     hits = _first_successful_attempt(materialize(_attempts(collection, matches)))
     scored = materialize(_with_closeness(hits.join(collection.documents, "id"), list(collection.weights)))
     score = [F.col("cost"), F.isnull("gap"), F.coalesce("gap", F.lit(0)), ~F.col("exact"), -F.col("weight")]
@@ -41,14 +41,14 @@ def search_by_relevance(
 
 
 def _plausible_matches(collection: Collection, queries: DataFrame, alternatives: int | None) -> DataFrame:
-    vocabulary = materialize(collection.postings.groupBy("term").agg(F.count("*").alias("postings")))
-    matches = loose_matches(query_words(queries), vocabulary)
+    matches = materialize(loose_matches(query_words(queries), collection.terms))
     if alternatives is None:
         return matches
-    place = F.row_number().over(Window.partitionBy("query_id", "slot").orderBy("cost", F.desc("postings"), "term"))
-    # The word itself always takes the first place.
-    ranked = matches.join(vocabulary, "term", "left").withColumn("place", place)
-    return ranked.where(F.col("place") <= alternatives + 1).drop("place", "postings")
+    frequencies = collection.postings_for(matches).groupBy("term").count()
+    place = F.row_number().over(Window.partitionBy("query_id", "slot").orderBy("cost", F.desc("count"), "term"))
+    others = matches.where("term != word").join(frequencies, "term").withColumn("place", place)
+    plausible = others.where(F.col("place") <= alternatives).drop("place", "count")
+    return materialize(matches.where("term = word").unionByName(plausible))
 
 
 def _array_sum(numbers: Column) -> Column:

@@ -14,6 +14,7 @@ a DataFrame that was read earlier keeps its rows. A table has one writer at a ti
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,7 +57,8 @@ class Table:
     """A table at ``path``.
 
     ``columns`` is its schema as DDL. An ``extensible`` table also keeps any further columns written to it.
-    ``key`` is the column by which `merge` removes rows, and each file is sorted by the column ``sorted_by``.
+    ``key`` is the column by which `merge` removes rows. Each file is sorted by the column ``sorted_by``, so that
+    a filter on a few of its values skips most pages.
     """
 
     def __init__(
@@ -68,6 +70,7 @@ class Table:
         *,
         extensible: bool = False,
         sorted_by: str | None = None,
+        parquet_options: Mapping[str, int] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -75,6 +78,7 @@ class Table:
         self._key = key
         self._extensible = extensible
         self._sorted_by = sorted_by
+        self._parquet_options = parquet_options or {}
         self._schemas: dict[str, StructType] = {}
 
     def version(self) -> int:
@@ -199,7 +203,8 @@ class Table:
             rows = rows.withColumn(_VERSION, F.lit(write.version))
         if self._sorted_by:
             rows = rows.sortWithinPartitions(self._sorted_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+        writer = rows.write.options(**self._parquet_options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(write.path)
         self._schemas[write.path] = rows.schema
 
     def _data_path(self, write: _Write) -> str:

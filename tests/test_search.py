@@ -25,8 +25,7 @@ FILMS = [
 
 
 def collection_of(spark, films, weights=FIELD_WEIGHTS) -> Collection:
-    documents = documents_of(frame(spark, "bronze_movies", films))
-    return Collection(documents, postings_of(documents, weights), weights)
+    return Collection.of(documents_of(frame(spark, "bronze_movies", films)), weights)
 
 
 def answers(collection: Collection, run, queries, *columns: str, **options) -> dict[str, list[tuple]]:
@@ -69,7 +68,7 @@ def test_loose_matching_misses_nothing(spark):
 
 @pytest.mark.parametrize("pushed_terms", [1, 5_000])
 def test_ranking_by_cost_then_weight(spark, monkeypatch, pushed_terms):
-    monkeypatch.setattr("filmlake.search.ranking.MAX_PUSHED_TERMS", pushed_terms)
+    monkeypatch.setattr("filmlake.operators.keyed.MAX_PUSHED_VALUES", pushed_terms)
     expected = {
         "alpha": [("Alpha", 0, 5), ("Gamma", 0, 4)],
         "boxer": [("Alpha", 0, 4), ("Beta", 1, 4)],
@@ -146,6 +145,23 @@ def test_a_retried_import_leaves_the_same_index_and_reports_what_it_could_not_do
     assert_same_rows(lake.index.postings.read(), postings_of(once))
 
 
+def test_a_changed_index_finds_new_words_and_odd_ids_and_reports_invalid_paging(spark, lake):
+    lake.index.replace(documents_of(frame(spark, "bronze_movies", FILMS)))
+    lines = [
+        {"line_id": 1, "action": "upsert", "id": "it's \\ ${odd} 星", "name": "Zeppelin"},
+        {"line_id": 2, "action": "delete", "id": FILMS[1]["uuid"]},
+    ]
+    indexing.import_documents(lake, frame(spark, "document_imports", lines))
+    requests = [
+        {"request_id": 1, "query_text": "zepelin"},
+        {"request_id": 2, "query_text": "bakary"},
+        {"request_id": 3, "query_text": "alpha", "page_limit": 0},
+    ]
+    films = indexing.answer_searches(lake, frame(spark, "search_requests", requests))
+    assert tuples(films, "request_id", "name") == [(1, "Zeppelin")]
+    assert tuples(lake.report("rejected_searches").read(), "request_id") == [(3,)]
+
+
 def test_lines_without_an_id_get_distinct_random_ones(spark, tmp_path):
     lines = awkward.IMPORTS + [line for line in awkward.IMPORTS if not line["id"]]
     result = assign_fallback_ids(spark, write_inputs(tmp_path, document_imports=lines))
