@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from filmlake.analytics.pairs import recurring_pairs
 from filmlake.functions.lists import actors
 from filmlake.functions.numbers import total
-from filmlake.operators.keyed import lookup
-from filmlake.runtime import materialize
+from filmlake.operators.keyed import lookup, with_key_in
+from filmlake.runtime import gathered, materialize
 
 SIMILAR = Fraction(3, 5)
 MIN_CAST = 4
@@ -34,30 +34,38 @@ def costar_pairs(bronze: DataFrame) -> DataFrame:
 def similar_casts(bronze: DataFrame, threshold: Fraction = SIMILAR, min_cast: int = MIN_CAST) -> DataFrame:
     """All pairs of rows under different ids whose casts have a Jaccard similarity of at least ``threshold``.
 
-    The search runs on distinct casts and is exact. Rows come back in at the end, id by id, so that the many
-    copies of one film are never paired with each other.
+    The search is exact. It runs on distinct casts, and the rows come back in at the end.
     """
     films = materialize(bronze.select("seq", "uuid", F.sort_array(actors()).alias("actors")))
     films = films.where(F.size("actors") >= min_cast)
     several_ids = (F.min("uuid") != F.max("uuid")).alias("several_ids")
     casts = materialize(films.groupBy("actors").agg(F.min("seq").alias("cast_id"), several_ids))
 
-    pairs = _candidates(casts, threshold)
-    pairs = pairs.union(casts.where("several_ids").select("cast_id", "cast_id"))
+    candidates = _candidates(casts, threshold).union(casts.where("several_ids").select("cast_id", "cast_id"))
+    pairs = materialize(_verified(candidates, casts, threshold))
+    involved = with_key_in(casts, pairs.select(F.explode(F.array("cast_a", "cast_b")).alias("cast_id")), "cast_id")
+    rows = lookup(films, involved, "actors").select("cast_id", "uuid", "seq")
+    return _row_pairs(pairs, materialize(gathered(rows)))
+
+
+def _verified(pairs: DataFrame, casts: DataFrame, threshold: Fraction) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(casts.selectExpr(f"cast_id AS cast_{side}", f"actors AS actors_{side}"), f"cast_{side}")
-    shared = F.col("shared_actors")
+    shared = F.size(F.array_intersect("actors_a", "actors_b"))
     either = F.size("actors_a") + F.size("actors_b") - shared
-    pairs = pairs.withColumn("shared_actors", F.size(F.array_intersect("actors_a", "actors_b")))
-    pairs = pairs.where(shared >= _at_least(either, threshold)).withColumn("similarity", shared / either)
+    similar = pairs.where(shared >= _at_least(either, threshold))
+    return similar.select("cast_a", "cast_b", shared.alias("shared_actors"), (shared / either).alias("similarity"))
+
 
-    ids = films.select("actors", "uuid").distinct()
+def _row_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Expand pairs of casts to ids first and then to rows, so that the many copies of one film never meet."""
+    ids = rows.select("cast_id", "uuid").distinct()
     for side in "ab":
-        pairs = pairs.join(ids.toDF(f"actors_{side}", f"uuid_{side}"), f"actors_{side}")
+        pairs = pairs.join(ids.toDF(f"cast_{side}", f"uuid_{side}"), f"cast_{side}")
     pairs = pairs.where("uuid_a < uuid_b OR (uuid_a > uuid_b AND cast_a != cast_b)")
     for side in "ab":
-        rows = films.toDF(f"seq_{side}", f"uuid_{side}", f"actors_{side}")
-        pairs = pairs.join(rows, [f"uuid_{side}", f"actors_{side}"])
+        owner = [f"cast_{side}", f"uuid_{side}"]
+        pairs = pairs.join(rows.toDF(*owner, f"seq_{side}"), owner)
     ordered = F.least("seq_a", "seq_b").alias("seq_a"), F.greatest("seq_a", "seq_b").alias("seq_b")
     return pairs.select(*ordered, "shared_actors", "similarity")
 

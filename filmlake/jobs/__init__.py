@@ -1 +1 @@
-"""Batch jobs that change a lake. Each one can be run again after a failure."""
+"""Batch jobs that change a lake. A job that fails leaves every table readable, and the next one catches up."""

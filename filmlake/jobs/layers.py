@@ -13,7 +13,7 @@ from filmlake.functions.identity import identity
 from filmlake.jobs.reporting import stamp
 from filmlake.operators import gold, star
 from filmlake.operators.keyed import with_key_in
-from filmlake.runtime import in_parallel, materialize
+from filmlake.runtime import gathered, in_parallel, materialize
 from filmlake.search.documents import documents_of
 from filmlake.sources.lake import Lake
 from filmlake.sources.table import Changes, Table
@@ -55,7 +55,7 @@ def _write_star(lake: Lake, builder: star.StarBuilder, write: Callable[[Table, D
     """The dimensions are stored first, so that the larger tables join to sides whose true size is known."""
 
     def write_dimensions() -> dict[str, DataFrame]:
-        members = builder.dimensions(*star.DIMENSIONS)
+        members = {name: gathered(rows) for name, rows in builder.dimensions(*star.DIMENSIONS).items()}
         in_parallel(lake.spark, *(partial(write, lake.silver[name], rows) for name, rows in members.items()))
         return {name: lake.silver[name].read() for name in members}
 

@@ -78,25 +78,10 @@ def append_unseen(
     added, count = number_rows(unseen, order, "seq", after=admission.last_seq(bronze))
     log.info("%d new records", count)
     if count:
-        lake.bronze.append(_as_bronze_rows(added, bronze.columns, now))
+        lake.bronze.append(admission.as_bronze_rows(added, bronze.columns, stamp(now)))
     return Load(added, count)
 
 
-def _as_bronze_rows(added: DataFrame, bronze_columns: list[str], now: datetime | None) -> DataFrame:
-    loaded_at = stamp(now)
-    supplied = F.col("created_at").try_cast("timestamp") if "created_at" in added.columns else F.lit(None)
-    keys = admission.extra_keys(added) if "extras" in added.columns else []
-    columns = admission.extra_columns(bronze_columns, keys)
-    return added.select(
-        "seq",
-        "uuid",
-        *schemas.FILM_FIELDS,
-        F.coalesce(supplied, loaded_at).alias("created_at"),
-        loaded_at.alias("updated_at"),
-        *(F.col("extras")[key].alias(columns[key]) for key in keys),
-    )
-
-
 def load_batches(
     lake: Lake,
     feed: DataFrame,

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.runtime import gathered
 from filmlake.sources.lake import Lake
 
 
@@ -18,5 +19,5 @@ def stamp(now: datetime | None = None) -> Column:
 def report(lake: Lake, name: str, rows: DataFrame) -> None:
     """Append ``rows`` to one of the lake's reports."""
     table = lake.report(name)
-    table.append(rows.withColumn("reported_at", stamp()))
+    table.append(gathered(rows).withColumn("reported_at", stamp()))
     table.compact_if_due()

@@ -45,7 +45,22 @@ def apply_title_rule(records: DataFrame, bronze: DataFrame) -> DataFrame:
     return flagged.withColumn("outcome", outcome).drop("name_known")
 
 
-def extra_keys(records: DataFrame) -> list[str]:
+def as_bronze_rows(records: DataFrame, bronze_columns: Iterable[str], loaded_at: Column) -> DataFrame:
+    """Stamp cleaned and numbered records, keeping a ``created_at`` that they bring, and spread their ``extras``."""
+    supplied = F.col("created_at").try_cast("timestamp") if "created_at" in records.columns else F.lit(None)
+    keys = _extra_keys(records) if "extras" in records.columns else []
+    columns = extra_columns(bronze_columns, keys)
+    return records.select(
+        "seq",
+        "uuid",
+        *schemas.FILM_FIELDS,
+        F.coalesce(supplied, loaded_at).alias("created_at"),
+        loaded_at.alias("updated_at"),
+        *(F.col("extras")[key].alias(columns[key]) for key in keys),
+    )
+
+
+def _extra_keys(records: DataFrame) -> list[str]:
     """The distinct keys of the records' ``extras``, which are about to become columns."""
     keys = records.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(keys) > MAX_EXTRA_COLUMNS:

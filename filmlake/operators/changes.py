@@ -15,13 +15,7 @@ from filmlake import schemas
 from filmlake.functions.arrays import word_array
 from filmlake.functions.identity import identity, normal_id
 from filmlake.operators.cleaning import cleaned
-from filmlake.operators.keyed import flag_known, lookup, shared_keys, union_all, with_key_in
-
-OUTCOMES = {
-    "create": ("inserted", "skipped", "rejected"),
-    "update": ("updated", "unchanged", "not_found", "rejected"),
-    "delete": ("deleted", "not_found", "rejected"),
-}
+from filmlake.operators.keyed import flag_known, lookup, shared_keys, with_key_in
 
 
 def check_ids(entries: DataFrame) -> DataFrame:
@@ -104,8 +98,8 @@ def patched_value(patch: str, field: str) -> Column:
     return F.expr(f"if({patch}.{field} IS NULL, {field}, {patch}.{field}.value)")
 
 
-def apply_patches(bronze: DataFrame, patches: DataFrame, addressed_only: bool = False) -> DataFrame:
-    """Bronze with `net_patches` applied. A row whose titles change takes their identity as its ``uuid``.
+def apply_patches(bronze: DataFrame, patches: DataFrame) -> DataFrame:
+    """The bronze rows that `net_patches` address, patched. One whose titles change takes their identity.
 
     Adds ``_stored_uuid``, ``_changed`` and ``_last_ordinal``.
     """
@@ -117,16 +111,16 @@ def apply_patches(bronze: DataFrame, patches: DataFrame, addressed_only: bool =
     before = {"_stored_uuid": F.col("uuid"), "_film": film, "_titles": titles}
     after = {
         "uuid": F.when(titles != F.col("_titles"), identity()).otherwise(F.col("uuid")),
-        "_changed": F.isnotnull("_patch") & (film != F.col("_film")),
+        "_changed": film != F.col("_film"),
     }
-    rows = lookup(bronze, packed, "uuid", "inner" if addressed_only else "left")
+    rows = lookup(bronze, packed, "uuid")
     return rows.withColumns({**values, **before}).withColumns(after).drop("_patch", "_film", "_titles")
 
 
 def update_outcomes(bronze: DataFrame, patches: DataFrame, addressed: DataFrame) -> DataFrame:
     """Per patched id: updated, unchanged or not_found, its id afterwards, and whether that id collides.
 
-    ``addressed`` is the result of `apply_patches` with ``addressed_only``.
+    ``addressed`` is the result of `apply_patches`.
     """
     effects = addressed.groupBy(F.col("_stored_uuid")).agg(
         F.count("*").alias("matched_rows"),
@@ -165,14 +159,3 @@ def delete_outcomes(bronze: DataFrame, entries: DataFrame) -> DataFrame:
         F.when(F.isnull("rows"), "not_found").otherwise("deleted").alias("outcome"),
         F.coalesce("rows", F.lit(0)).alias("removed_rows"),
     )
-
-
-def count_outcomes(outcomes: dict[str, DataFrame]) -> DataFrame:
-    """Count each operation's rows by their ``outcome``. Every possible outcome is listed, if only with 0."""
-
-    def counted(operation: str, rows: DataFrame) -> DataFrame:
-        names = OUTCOMES[operation]
-        counts = rows.agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in names))
-        return counts.withColumn("operation", F.lit(operation)).unpivot("operation", names, "outcome", "total")
-
-    return union_all(counted(operation, rows) for operation, rows in outcomes.items())

@@ -130,14 +130,13 @@ class Ordering:
     that is costly to compute.
     """
 
+    group: Sequence[str]
     ranges: Sequence[str]
     by: Sequence[str]
-    group: Sequence[str] = ()
 
-    def rank(self, rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-        """Add each row's position in its group, from ``after + 1``."""
-        counted = self.sum_before(rows, **{name: F.lit(1)})
-        return counted.withColumn(name, F.col(name) + (after + 1))
+    def rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position in its group, from 1."""
+        return self.sum_before(rows, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
     def sum_before(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each given name, the sum of the value over the earlier rows of the group, or 0."""

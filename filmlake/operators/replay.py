@@ -29,14 +29,12 @@ _BY_ARRIVAL = Ordering(group=("uuid",), ranges=("range",), by=("since",))
 def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
     """The rows left after applying all requests in the order received, each seeing all before it.
 
-    ``creates`` holds the cleaned records of accepted requests, and the other two their accepted entries.
+    ``creates`` holds the cleaned records of accepted requests, best stored, and the other two accepted entries.
     Gives bronze's columns and ``_changed``. A created row has no ``seq`` yet, and has its ``_request_id``,
     its ``_record_no`` and the ``_step`` at which it was inserted.
     """
     spark = bronze.sparkSession
-    creates, entries = in_parallel(
-        spark, lambda: materialize(creates), lambda: materialize(_change_entries(updates, deletes))
-    )
+    entries = materialize(_change_entries(updates, deletes))
     log = _merge_log(creates, entries)
     rows = _candidate_rows(bronze, creates, log)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from filmlake.jobs import change, load
 from filmlake.jobs.refresh import GOLD, INDEX, SILVER
-from filmlake.operators import changes, gold
+from filmlake.jobs.restore import restore_bronze
+from filmlake.operators import changes, gold, preview
 from filmlake.operators.history import field_changes
 from filmlake.operators.keyed import union_all
 from filmlake.operators.renames import follow_renames
@@ -44,7 +45,7 @@ def validate_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each id of the update batch: updated, unchanged or not found, and its id afterwards."""
-    return change.preview_updates(*_bronze_and_updates(spark, data_dir))
+    return preview.preview_updates(*_bronze_and_updates(spark, data_dir))
 
 
 def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all pending requests: how many would end in each outcome."""
-    return change.dry_run(read_bronze(spark, data_dir), *_requests(spark, data_dir))
+    return preview.dry_run(read_bronze(spark, data_dir), *_requests(spark, data_dir))
 
 
 def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +121,4 @@ def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore bronze by replaying every request in the order received, and return the surviving rows."""
     backup = read_bronze(spark, data_dir)
-    return change.restore_bronze(new_lake(spark), backup, *_requests(spark, data_dir), refresh=())
+    return restore_bronze(new_lake(spark), backup, *_requests(spark, data_dir), refresh=())

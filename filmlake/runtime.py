@@ -94,6 +94,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Prepare rows picked from a much larger scan for writing, so that not every scan task leaves a tiny file."""
+    return rows.hint("rebalance")
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -11,8 +11,8 @@ from filmlake import schemas
 from filmlake.jobs.change import rewrite_rows
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.operators import changes
-from filmlake.operators.keyed import with_key_in
-from filmlake.runtime import in_parallel, materialize
+from filmlake.operators.keyed import lookup, with_key_in
+from filmlake.runtime import gathered, in_parallel, materialize
 from filmlake.sources.lake import Lake
 from filmlake.streaming.journal import Journal, Step
 
@@ -44,9 +44,9 @@ class UpdateStream:
         """The bronze rows that differ from before the stream, with the ``last_ordinal`` addressed to them."""
         film = F.struct(*schemas.FILM_FIELDS)
         original = self._original().select("seq", "uuid", film.alias("original"))
-        addressed = original.join(self._patches.read().select("uuid", "last_ordinal"), "uuid").drop("uuid")
+        addressed = lookup(original, self._patches.read().select("uuid", "last_ordinal"), "uuid").drop("uuid")
         current = self._lake.bronze.read().select("seq", "uuid", *schemas.FILM_FIELDS)
-        return current.join(materialize(addressed), "seq").where(film != F.col("original")).drop("original")
+        return current.join(materialize(gathered(addressed)), "seq").where(film != F.col("original")).drop("original")
 
     def _original(self) -> DataFrame:
         bronze = self._lake.bronze
@@ -60,7 +60,7 @@ class UpdateStream:
         patches = materialize(changes.combine_patches(changes.net_patches(sound).unionByName(earlier)))
         in_parallel(
             self._lake.spark,
-            lambda: self._rewrite(changes.apply_patches(original, patches, addressed_only=True)),
+            lambda: self._rewrite(changes.apply_patches(original, patches)),
             lambda: self._patches.upsert(patches),
             lambda: self.rejected.upsert(checked.where(F.isnotnull("fault"))),
         )
@@ -70,5 +70,5 @@ class UpdateStream:
         """Store the rows that are not yet as wanted, which includes those that return to their original."""
         row = F.struct("uuid", *schemas.FILM_FIELDS)
         current = self._lake.bronze.read().select("seq", row.alias("_current"))
-        outdated = materialize(wanted).join(current, "seq").where(row != F.col("_current"))
-        rewrite_rows(self._lake, materialize(outdated))
+        outdated = materialize(gathered(wanted)).join(current, "seq").where(row != F.col("_current"))
+        rewrite_rows(self._lake, materialize(gathered(outdated)))

@@ -64,7 +64,7 @@ def test_thousands_of_ranges_are_balanced_and_give_exact_positions(spark):
 
 def test_running_aggregates_cross_ranges(events, ranged):
     value = F.col("value")
-    result = BY_SEQ.rank(ranged, "rank", after=10)
+    result = BY_SEQ.rank(ranged, "rank")
     result = result.join(BY_SEQ.sum_before(ranged, total=value).select("seq", "total"), "seq")
     result = result.join(BY_SEQ.max_before(ranged, highest=value).select("seq", "highest"), "seq")
     result = result.join(BY_SEQ.min_after(ranged, following=F.col("seq")).select("seq", "following"), "seq")
@@ -75,7 +75,7 @@ def test_running_aggregates_cross_ranges(events, ranged):
         earlier = [other["value"] for other in group if other["seq"] < event["seq"]]
         known = [number for number in earlier if number is not None]
         following = min((other["seq"] for other in group if other["seq"] > event["seq"]), default=None)
-        expected.append((event["seq"], len(earlier) + 11, sum(known), max(known, default=None), following))
+        expected.append((event["seq"], len(earlier) + 1, sum(known), max(known, default=None), following))
     assert tuples(result, "seq", "rank", "total", "highest", "following") == expected
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from filmlake.jobs.change import restore_bronze
+from filmlake.jobs.restore import restore_bronze
 from filmlake.plans import changes, changes_sql
 from filmlake.schemas import FILM_FIELDS, NUMBER_FIELDS
 from tests.support import (
@@ -105,7 +105,7 @@ def test_tangled_renames(spark, tmp_path, name):
 
 def test_restored_bronze_keeps_stored_rows_and_appends_created_ones_as_received(spark, lake):
     backup = [film(3, "Kept"), film(4, "Patched"), film(9, "Returns")]
-    creates = [create(1, 9, record("Returns", score=1)), create(2, 0, record("Returns"), record("New"))]
+    creates = [create(1, 9, record("Returns", score=1)), create(2, 0, record("Returns"), record("New", studio="N"))]
     updates = [entry(1, id_of("Patched"), score="5"), entry(2, id_of("New"), score="6", tagline="ignored")]
     updates += [entry(3, id_of("Kept"), score="7"), entry(4, "malformed", request_id=3)]
     restore_bronze(
@@ -123,3 +123,4 @@ def test_restored_bronze_keeps_stored_rows_and_appends_created_ones_as_received(
         (10, "New", 6, NOW, NOW),
         (11, "Returns", 1, NOW, NOW),
     ]
+    assert tuples(lake.bronze.read().dropna(subset="studio"), "name", "studio") == [("New", "N")]
