@@ -71,10 +71,17 @@ def _watch(lake: Lake, args: argparse.Namespace) -> Answer:
     return stream.load_log().groupBy("status").agg(F.count("*").alias("files"))
 
 
-@_command("ingest", {"feed": {"help": "a .csv, .json, .jsonl or .parquet path or glob"}})
+@_command(
+    "ingest",
+    {
+        "feed": {"help": "a .csv, .json, .jsonl or .parquet path or glob"},
+        "--split-csv": {"action": "store_true", "help": "no cell has a line break, so tasks may share a file"},
+    },
+)
 def _ingest(lake: Lake, args: argparse.Namespace) -> Answer:
     """Load a large feed of raw records and refresh all layers."""
-    return {"added": load.load_batches(lake, bulk.read_feed(lake.spark, args.feed)).count}
+    feed = bulk.read_feed(lake.spark, args.feed, multiline_csv=not args.split_csv)
+    return {"added": load.load_batches(lake, feed).count}
 
 
 @_command("create", _REQUESTS)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import schemas
 from filmlake.search.index import SearchIndex
+from filmlake.search.postings import FIELD_WEIGHTS
 from filmlake.sources import filesystem
 from filmlake.sources.database import Database
 from filmlake.sources.filesystem import Bookmark
@@ -16,7 +19,8 @@ class Lake:
     """A catalogue under ``root``. Making one touches no storage.
 
     Each layer lies in the folder of its name unless it is given a location of its own. With a ``database``,
-    the gold tables are also published there whenever they are refreshed.
+    the gold tables are also published there whenever they are refreshed. ``search_weights`` names the document
+    fields to index and search; after adding one, rebuild the index.
     """
 
     def __init__(
@@ -28,6 +32,7 @@ class Lake:
         silver: str | None = None,
         gold: str | None = None,
         database: Database | None = None,
+        search_weights: Mapping[str, int] = FIELD_WEIGHTS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -41,7 +46,7 @@ class Lake:
         self.silver = {name: Table(spark, f"{silver}/{name}", ddl) for name, ddl in schemas.SILVER.items()}
         self.gold = {name: Table(spark, f"{gold}/{name}", ddl) for name, ddl in schemas.GOLD.items()}
         self.gold_totals = Table(spark, f"{self.root}/state/gold_totals", schemas.GOLD_TOTALS)
-        self.index = SearchIndex(spark, f"{self.root}/index")
+        self.index = SearchIndex(spark, f"{self.root}/index", search_weights)
 
     def report(self, name: str) -> Table:
         """A log that jobs append to: refused files, rejected requests, outcomes per id and the like."""

@@ -11,11 +11,12 @@ from filmlake.jobs.load import FILE_ORDER, append_unseen, read_files
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.operators import records
 from filmlake.operators.admission import unseen_records
-from filmlake.runtime import in_parallel
+from filmlake.runtime import in_parallel, partition_count, session_settings
 from filmlake.sources.lake import Lake
 from filmlake.sources.uploads import read_empty_uploads, stream_uploads
 from filmlake.streaming.journal import Journal, Step
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LOAD_LOG = "upload string, file_id bigint, file_name string, status string, records bigint, new_records bigint"
 
 
@@ -30,8 +31,10 @@ class LandingStream:
         self._log = self._journal.table("load_log", _LOAD_LOG, key="upload")
 
     def run(self, every_seconds: int | None = None) -> None:
-        files = read_files(stream_uploads(self._lake.spark, self._folder))
-        self._journal.run(files, self._load, every_seconds)
+        spark = self._lake.spark
+        # Spark looks each new file up again, by default in a task of its own, which costs more than parsing it.
+        with session_settings(spark, {_LISTING_TASKS: str(partition_count(spark))}):
+            self._journal.run(read_files(stream_uploads(spark, self._folder)), self._load, every_seconds)
 
     def load_log(self) -> DataFrame:
         """Per file its status (loaded, nothing_new or why it was refused), records and new_records.

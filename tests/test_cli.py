@@ -6,8 +6,9 @@ import json
 
 import pytest
 
+from filmlake import Database
 from filmlake.cli import main
-from tests.support import id_of, record
+from tests.support import film, id_of, record, write_rows
 
 
 @pytest.fixture
@@ -50,3 +51,20 @@ def test_a_whole_session(run, tmp_path):
 def test_invalid_paging_is_an_error(run, arguments):
     with pytest.raises(ValueError, match="must lie between"):
         run(*arguments.split())
+
+
+def test_an_adopted_catalogue_is_published_imported_into_and_audited(spark, run, tmp_path):
+    stored = write_rows(tmp_path / "stored.parquet", "bronze_movies", [film(1, "Alpha")])
+    database = "--jdbc-url", Database.embedded(spark).url
+    (tmp_path / "feed.csv").write_text("names,orig_title,date\nAlpha,Alpha,1/1/2020\n")
+    run("init", "--adopt", stored)
+    assert run("ingest", tmp_path / "feed.csv", "--split-csv") == [{"added": 0}]
+    assert run("repair") == [{"rows": 0}]
+    run("publish", *database)
+    assert [(row["year"], row["avg_score"]) for row in run("gold", "avg_score_by_year", *database)] == [(2023, 70)]
+
+    line = {"line_id": 1, "action": "upsert", "id": "x", "name": "Alpha Two", "is_deleted": "true"}
+    lines = write_rows(tmp_path / "lines.parquet", "document_imports", [line])
+    assert run("import-documents", lines) == [{"existed": False, "remains": True, "ids": 1}]
+    assert run("audit") == [{"drift": "orphan", "documents": 1}]
+    assert [row["name"] for row in run("search", "alpha two", "--match", "relevance", "--hide-deleted")] == ["Alpha"]

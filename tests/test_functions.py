@@ -17,7 +17,8 @@ from filmlake.functions import dates, lists, numbers
 from filmlake.functions.formats import csv_records, json_records
 from filmlake.functions.identity import identity, normal_id
 from filmlake.functions.text import WHITE_SPACE, strip, terms
-from tests.support import NBSP, film_id, frame, rows_of, settings
+from filmlake.runtime import session_settings
+from tests.support import NBSP, film_id, frame, rows_of
 
 ALPHA = "045e5f41-7030-5f5e-ae43-66894ea6f96e"
 
@@ -69,7 +70,7 @@ def test_white_space_is_what_python_strips():
 
 
 def test_release_dates_do_not_depend_on_the_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
         assert evaluate(spark, dates.release_date, ["12/30/2011"]) == [date(2011, 12, 30)]
 
 

@@ -110,12 +110,20 @@ def test_nothing_is_written_without_a_title_or_date_column(spark, lake, tmp_path
     assert len(data_folders(lake)) == 1
 
 
+def test_a_catalogue_with_other_column_names_is_adopted_under_the_standard_ones(spark, lake, tmp_path):
+    stored = frame(spark, "bronze_movies", [film(7, "Alpha", revenue=float("nan"))])
+    stored.withColumnsRenamed({"name": "names", "date_x": "date"}).drop("crew").write.parquet(str(tmp_path / "stored"))
+    load.adopt_catalogue(lake, str(tmp_path / "stored"))
+    assert_same_rows(lake.bronze.read(), [film(7, "Alpha", revenue=None, crew=None)])
+
+
 def test_files_keep_their_stamp_and_extra_columns_and_refusals_are_reported(spark, stocked, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
     (folder / "1__a.csv").write_text("names,date,created_at,Score\nOne,1/1/2020,2020-05-06T07:08:09Z,x\nTwo,,,\n")
     (folder / "2__b.pdf").write_text("x")
     (folder / "3__c.json").write_text("")
+    (folder / "4__d.csv").write_text("names,date\nÉtoile,1/1/2020\n", encoding="latin-1")
     assert load.load_files(stocked, str(folder), refresh=(), now=NOW).count == 2
     update = requests.update_request(spark, {"uuid": film_id("One", None), "score": 1})
     change.update_records(stocked, update, refresh=())
@@ -128,7 +136,11 @@ def test_files_keep_their_stamp_and_extra_columns_and_refusals_are_reported(spar
         (7, None, None, NOW),
     ]
     refused = stocked.report("refused_files").read()
-    assert tuples(refused, "file_name", "reason") == [("b.pdf", "unsupported"), ("c.json", "unreadable")]
+    assert tuples(refused, "file_name", "reason") == [
+        ("b.pdf", "unsupported"),
+        ("c.json", "unreadable"),
+        ("d.csv", "unreadable"),
+    ]
 
 
 def test_clashing_extra_keys_get_distinct_columns_that_lead_back_to_them():

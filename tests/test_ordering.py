@@ -19,7 +19,8 @@ from filmlake.operators.ordering import (
     range_count,
     range_of,
 )
-from tests.support import frame, settings, tuples, values
+from filmlake.runtime import session_settings
+from tests.support import frame, tuples, values
 
 BY_SEQ = Ordering(group=("key",), ranges=("range",), by=("seq",))
 
@@ -54,7 +55,7 @@ def test_ranges_are_balanced_however_the_keys_are_spaced(spark, events, ranged):
 
 def test_thousands_of_ranges_are_balanced_and_give_exact_positions(spark):
     rows = spark.range(400_000).select("id", (F.col("id") * F.col("id")).alias("seq"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         order = ArrivalOrder(rows, twice=F.lit(2))
     ranged = rows.select("*", order.range)
     assert max(values(ranged.groupBy("range").count(), "count")) <= 3 * 400_000 / 2_000
@@ -94,7 +95,7 @@ def test_pages_of_any_depth(spark, events, ranged):
 
 
 def test_number_rows_is_dense_across_partitions_and_drops_copies(spark, events, ranged):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered, count = number_rows(ranged.union(ranged), ["key", "seq"], "number", after=100)
     ordered = sorted((event["key"], event["seq"]) for event in events)
     assert count == len(events) and len(numbered.inputFiles()) > 1

@@ -11,13 +11,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from filmlake.runtime import in_parallel, materialize, scratch_path, temporary_results
+from filmlake.runtime import in_parallel, materialize, scratch_path, session_settings, temporary_results
 from filmlake.sources import bulk
 from filmlake.sources.filesystem import Bookmark
 from filmlake.sources.table import Table
 from filmlake.sources.uploads import land_uploads, read_uploads
 from tests import awkward
-from tests.support import assert_same_rows, frame, settings, tuples, values, write_rows
+from tests.support import assert_same_rows, frame, tuples, values, write_rows
 
 COLUMNS = "id int, amount double"
 
@@ -112,8 +112,8 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster(s
 
 
 def test_temporary_results_removes_only_what_was_materialized_inside_it(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             kept = materialize(spark.range(3))
             with temporary_results(spark):
                 in_parallel(spark, lambda: materialize(kept), lambda: materialize(kept))
@@ -143,7 +143,7 @@ def test_unnumbered_uploads_are_ordered_by_modification_time(spark, tmp_path):
 
 def test_bulk_csv_keeps_the_order_of_a_split_file(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("names,score\n" + "".join(f"{number},NA\n" for number in range(2_000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         feed = bulk.read_csv(spark, str(tmp_path / "feed.csv"), multiline=False)
         assert feed.select(F.spark_partition_id()).distinct().count() > 5
         assert values(feed, "names", by="row_id") == [str(number) for number in range(2_000)]
