@@ -59,10 +59,24 @@ class Iterations:
         self._reader = rows.sparkSession.read.schema(rows.schema)
         return self._reader.parquet(folder)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and remove what this loop stored before, which can no longer be read afterwards."""
+        stored = self.store(rows)
+        *earlier, latest = self._folders
+        self._folders = [latest]
+        _remove(rows.sparkSession, earlier)
+        return stored
+
     def all_rows(self) -> DataFrame:
         return self._reader.parquet(*self._folders)
 
 
+def _remove(spark: SparkSession, own_folders: list[str]) -> None:
+    for folder in own_folders:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that `materialize` has made inside it, and no others.
@@ -75,9 +89,7 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_folders.reset(token)
-        for folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+        _remove(spark, made)
 
 
 @contextmanager

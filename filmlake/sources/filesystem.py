@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The path as ``pyarrow.fs.FileSystem.from_uri`` takes it, for tasks that write or read files themselves."""
+    scheme, _, location = qualified(spark, path).partition(":")
+    return {"file": location, "s3a": f"s3:{location}"}.get(scheme, f"{scheme}:{location}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
