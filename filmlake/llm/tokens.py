@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import weakref
 from collections.abc import Callable, Sequence
 from struct import pack
 
@@ -13,8 +14,9 @@ from filmlake.llm.tasks import Memo
 ID_BYTES = 4
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_STOPS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_STOPS}]?)")
+# Marks that begin neither a contraction nor a special token.
+_MARKS = '.,;:!?"()*#$%&/-'
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
 _SPACED_WORDS = " It's  two\twords,\n\nor 30\r\nmore.\x0bAnd\x0cmore "
 
 
@@ -34,7 +36,7 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     sample = _SPACED_WORDS.encode()
     if encode(sample) != b"".join(map(encode, sample.split())):
         return encode
-    words = Memo(_with_shortcut(tokenizer, encode))
+    words = _word_ids(tokenizer, encode)
     return lambda text: b"".join(map(words.__getitem__, text.split()))
 
 
@@ -42,30 +44,37 @@ def packed(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _with_shortcut(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
-    """Hand words of Latin letters straight to the tokenizer's model, as preparing a word costs more than merging it.
+def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
+    """The ids by word. Latin letters go straight to the tokenizer's model, as preparing a word costs more than that.
 
-    The tokenizer is asked how it prepares each letter, and whether it prepares a run of them letter by letter.
+    The tokenizer is first asked whether it ignores case, prepares letters one by one and parts them from marks. Then
+    ``Word,`` is also merged only once, together with ``word``.
     """
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return encode
+        return Memo(encode)
 
     def prepared(text: str) -> list[str]:
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
 
-    spelling = {ord(letter): "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    spelling = {ord(letter): "".join(prepared(letter.lower())) for letter in _LATIN_LETTERS}
     run = _LATIN_LETTERS + _LATIN_LETTERS[::-1]
-    if any(prepared(run + stop) != [run.translate(spelling), stop] for stop in _STOPS):
-        return encode
-    if any(_PLAIN_WORD.fullmatch(added.content) for added in tokenizer.get_added_tokens_decoder().values()):
-        return encode
-    stops = {stop: encode(stop.encode()) for stop in ["", *_STOPS]}
+    if any(prepared(run + mark) != [run.translate(spelling), mark] for mark in _MARKS):
+        return Memo(encode)
+    if any(set(added.content) <= set(run + _MARKS) for added in tokenizer.get_added_tokens_decoder().values()):
+        return Memo(encode)
     merge = tokenizer.model.tokenize
 
     def encode_word(word: bytes) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
         if not plain:
             return encode(word)
-        return packed([token.id for token in merge(plain[1].translate(spelling))]) + stops[plain[2]]
-
-    return encode_word
+        if marks := len(plain[2]):
+            return words[word[:-marks].lower()] + words[word[-marks:]]
+        if (lowered := word.lower()) != word:
+            return words[lowered]
+        return packed([token.id for token in merge(plain[1].translate(spelling))])
+
+    # A weak reference lets the words go with their task, without waiting for the cycle collector.
+    memo = Memo(encode_word)
+    words = weakref.proxy(memo)
+    return memo
