@@ -24,6 +24,8 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+# Words by which a host name gives away gambling, pornography and spam.
+UNWANTED_HOST_WORDS = "adult bets betting casino gambling pills poker porn spam viagra xxx".split()
 TOXIC_SCORE = 0.5
 SHINGLE_WORDS, FINGERPRINT_RADIUS = 3, 3
 DUPLICATE_COSINE = 0.98
@@ -106,10 +108,14 @@ def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL. Templates learn from the rules where one fits, and else from thin content."""
+    """Allow or block each page's URL, by the rule that fits it or else by its path template.
+
+    Templates learn from the rules' verdicts, and take other pages for bad if their host's name or thin content says so.
+    """
     url = F.col("url")
     blocked_by_rule = fitting_rule(url_host(url), url_path(url), URL_RULES)["verdict"] == BLOCK
-    bad = F.coalesce(blocked_by_rule, is_thin(F.col("html")))
+    unwanted_host = F.arrays_overlap(F.split(url_host(url), "[^a-z]+"), F.lit(UNWANTED_HOST_WORDS))
+    bad = F.coalesce(blocked_by_rule, unwanted_host | is_thin(F.col("html")))
     return judge_urls(read_table(spark, data_dir, "pages"), bad, URL_RULES)
 
 
