@@ -11,7 +11,7 @@ from filmlake.analytics.pairs import recurring_pairs
 from filmlake.functions.lists import actors
 from filmlake.functions.numbers import total
 from filmlake.operators.keyed import lookup, with_key_in
-from filmlake.runtime import gathered, materialize
+from filmlake.runtime import gathered, materialize, partition_count
 
 SIMILAR = Fraction(3, 5)
 MIN_CAST = 4
@@ -25,7 +25,7 @@ def costar_pairs(bronze: DataFrame) -> DataFrame:
     casts = bronze.groupBy("uuid", F.sort_array(actors()).alias("actors")).agg(
         F.min("seq").alias("cast_id"), F.count("*").alias("copies"), total("revenue").alias("total_revenue")
     )
-    members = materialize(casts).withColumn("actor", F.explode("actors"))
+    members = materialize(casts).withColumn("size", F.size("actors")).withColumn("actor", F.explode("actors"))
     return recurring_pairs(members, "uuid", "copies", "total_revenue").selectExpr(
         "actor_a", "actor_b", "occasions AS shared_ids", "bigint(copies) AS shared_rows", "total_revenue"
     )
@@ -58,14 +58,22 @@ def _verified(pairs: DataFrame, casts: DataFrame, threshold: Fraction) -> DataFr
 
 
 def _row_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Expand pairs of casts to ids first and then to rows, so that the many copies of one film never meet."""
-    ids = rows.select("cast_id", "uuid").distinct()
-    for side in "ab":
-        pairs = pairs.join(ids.toDF(f"cast_{side}", f"uuid_{side}"), f"cast_{side}")
-    pairs = pairs.where("uuid_a < uuid_b OR (uuid_a > uuid_b AND cast_a != cast_b)")
-    for side in "ab":
-        owner = [f"cast_{side}", f"uuid_{side}"]
-        pairs = pairs.join(rows.toDF(*owner, f"seq_{side}"), owner)
+    """Expand pairs of casts to pairs of rows.
+
+    The n rows of a cast are divided into about the square root of n blocks, which go to different tasks. The many
+    copies of one film fill blocks of their own, which the other copies pass over.
+    """
+    ids = rows.groupBy("cast_id", "uuid").agg(F.count("*").alias("copies"))
+    ids = lookup(ids, ids.groupBy("cast_id").agg(F.count("*").alias("ids")), "cast_id")
+    shares = (F.pmod(F.xxhash64(one), F.floor(F.sqrt(count))) for one, count in (("uuid", "ids"), ("seq", "copies")))
+    blocked = lookup(rows, ids, ["cast_id", "uuid"]).select("cast_id", F.xxhash64(*shares), "uuid", "seq")
+    blocked = blocked.toDF("cast_b", "block", "uuid_b", "seq_b")
+    sole_id = F.when(F.min("uuid_b") == F.max("uuid_b"), F.min("uuid_b")).alias("sole_id")
+
+    visits = pairs.join(blocked.groupBy("cast_b", "block").agg(sole_id), "cast_b")
+    visits = visits.join(rows.toDF("cast_a", "uuid_a", "seq_a"), "cast_a").where("NOT uuid_a <=> sole_id")
+    visits = visits.repartition(partition_count(rows.sparkSession), "cast_b", "block")
+    pairs = visits.join(blocked, ["cast_b", "block"]).where("uuid_a < uuid_b OR (uuid_a > uuid_b AND cast_a != cast_b)")
     ordered = F.least("seq_a", "seq_b").alias("seq_a"), F.greatest("seq_a", "seq_b").alias("seq_b")
     return pairs.select(*ordered, "shared_actors", "similarity")
 
@@ -85,13 +93,16 @@ def _candidates(casts: DataFrame, threshold: Fraction) -> DataFrame:
     rarity = F.row_number().over(Window.partitionBy("cast_id").orderBy("count", "actor"))
     ranked = lookup(parts, parts.groupBy("actor").count(), "actor").withColumn("rest", F.col("size") - rarity + 1)
     rare = ranked.where((F.col("rest") >= _at_least(F.col("size"), threshold)) & (F.col("count") > 1))
-    rare = materialize(rare.select("actor", "cast_id", "size", "rest"))
+    rare = materialize(rare.select("actor", "count", "cast_id", "size", "rest"))
 
     overlap = threshold / (1 + threshold)
     smaller = rare.where(F.col("rest") >= _at_least(2 * F.col("size"), overlap))
-    meetings = smaller.toDF("actor", "cast_a", "size_a", "rest_a").join(
-        rare.toDF("actor", "cast_b", "size_b", "rest_b"), "actor"
-    )
+    # An actor in n casts is split over the square root of n blocks, as these meetings can far outnumber the rows.
+    blocks = F.floor(F.sqrt("count"))
+    left = smaller.withColumn("count", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    right = rare.withColumn("count", F.pmod(F.xxhash64("cast_id"), blocks))
+    left, right = (one.toDF("actor", "block", f"cast_{s}", f"size_{s}", f"rest_{s}") for one, s in zip((left, right), "ab"))
+    meetings = left.repartition(partition_count(casts.sparkSession), "actor", "block").join(right, ["actor", "block"])
     enough_left = F.least("rest_a", "rest_b") >= _at_least(F.col("size_a") + F.col("size_b"), overlap)
     ordered = F.expr("size_a < size_b OR (size_a = size_b AND cast_a < cast_b)")
     return meetings.where(ordered & enough_left).select("cast_a", "cast_b").distinct()

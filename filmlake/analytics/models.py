@@ -5,10 +5,9 @@ Rows are held out from training by their id, so copies of a film are never on bo
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,12 +19,10 @@ from filmlake.runtime import materialize
 
 SEED = 7
 SEGMENTS = 6
-# Genres, countries, languages and statuses beyond the most frequent ones get no coefficient of their own.
-MAX_TRAITS = 1_000
+# All genres, countries, languages and statuses are hashed into this many coefficients.
+TRAIT_SLOTS = 2**15
 # The ridge penalty weighs as much as this many rows, so it fades as the catalogue grows.
 _PENALTY_ROWS = 30
-# Segments are fitted on cells of this width, in standard deviations.
-_CELL_WIDTH = 0.1
 
 
 def held_out() -> Column:
@@ -51,15 +48,12 @@ def _describe(bronze: DataFrame, with_score: bool, *columns: Column | str) -> Da
     return bronze.select("seq", *described, *columns)
 
 
-def _with_features(films: DataFrame, in_training: Column) -> DataFrame:
-    films = films.withColumn("figures", array_to_vector(F.col("figures")))
-    encoder = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=MAX_TRAITS),
-            VectorAssembler(inputCols=["figures", "flags"], outputCol="features"),
-        ]
-    )
-    return encoder.fit(films.where(in_training)).transform(films)
+def _with_features(films: DataFrame) -> DataFrame:
+    flagged = HashingTF(inputCol="traits", outputCol="flags", numFeatures=TRAIT_SLOTS).transform(films)
+    assembler = VectorAssembler(inputCols=["figures", "flags"], outputCol="features")
+    described = flagged.withColumn("figures", array_to_vector(F.col("figures")))
+    # Without their metadata, tens of thousands of feature names are not carried through every plan.
+    return assembler.transform(described).withMetadata("features", {})
 
 
 def predict_revenue(bronze: DataFrame) -> DataFrame:
@@ -69,8 +63,8 @@ def predict_revenue(bronze: DataFrame) -> DataFrame:
     films = materialize(_describe(bronze.where("budget_x > 0"), True, "budget_x", "revenue", log_return))
     examples = films.where(in_training).count()
     if examples:
-        films = _with_features(films, in_training)
-        regression = LinearRegression(solver="normal", regParam=_PENALTY_ROWS / examples)
+        films = _with_features(films)
+        regression = LinearRegression(solver="l-bfgs", regParam=_PENALTY_ROWS / examples)
         films = regression.fit(films.where(in_training)).transform(films)
     else:
         films = films.withColumn("prediction", F.lit(0.0))
@@ -86,7 +80,7 @@ def predict_profitable(bronze: DataFrame) -> DataFrame:
     in_training = ~F.col("held_out") & F.isnotnull("label")
     examples, share = films.where(in_training).agg(F.count("*"), F.avg("label")).first()
     if examples and 0 < share < 1:
-        films = _with_features(films, in_training)
+        films = _with_features(films)
         regression = LogisticRegression(regParam=_PENALTY_ROWS / examples, tol=1e-4)
         films = regression.fit(films.where(in_training)).transform(films)
         probability = vector_to_array(F.col("probability"))[1]
@@ -99,8 +93,7 @@ def predict_profitable(bronze: DataFrame) -> DataFrame:
 def segment_films(bronze: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Group the films that have all three figures by standardised log budget, log revenue and score.
 
-    K-means iterates over the weighted cells of a fine grid, whose number hardly grows with the catalogue.
-    Then every film goes to its nearest centre.
+    K-means runs on the distinct points, weighted by their films. Then every film goes to its nearest centre.
     """
     measures = {"budget_z": F.log("budget_x"), "revenue_z": F.log("revenue"), "score_z": F.col("score")}
     films = bronze.where("budget_x > 0 AND revenue > 0 AND score IS NOT NULL").withColumns(measures)
@@ -111,12 +104,11 @@ def segment_films(bronze: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     )
     points = films.select("seq", *standardised)
 
-    cells = points.groupBy(*(F.floor(F.col(axis) / _CELL_WIDTH).alias(f"{axis}_cell") for axis in measures))
-    cells = materialize(cells.agg(F.count("*").alias("films"), *(F.avg(axis).alias(axis) for axis in measures)))
-    if cells.count() < 2:
+    distinct = materialize(points.groupBy(*measures).agg(F.count("*").alias("films")))
+    if distinct.isEmpty():
         return points.withColumn("segment", F.lit(0))
     position = array_to_vector(F.array(*measures))
-    # The block solver fails when there are fewer cells than segments.
-    kmeans = KMeans(k=segments, seed=SEED, tol=0.01, maxIter=60, solver="row", weightCol="films")
-    model = kmeans.fit(cells.withColumn("features", position)).setPredictionCol("segment")
+    # The block solver fails when there are fewer points than segments. Any tolerance is too coarse for tight groups.
+    kmeans = KMeans(k=segments, seed=SEED, initSteps=3, tol=0, maxIter=60, solver="row", weightCol="films")
+    model = kmeans.fit(distinct.withColumn("features", position)).setPredictionCol("segment")
     return model.transform(points.withColumn("features", position)).drop("features")

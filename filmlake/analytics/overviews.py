@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.analytics.models import SEED, held_out
@@ -13,7 +12,7 @@ from filmlake.analytics.reports import each_genre_and_all
 from filmlake.functions.lists import genres
 from filmlake.functions.numbers import total
 from filmlake.functions.text import terms
-from filmlake.operators.keyed import lookup, union_all
+from filmlake.operators.keyed import lookup, salted_lookup
 from filmlake.runtime import materialize
 
 # A term speaks for a genre if they occur together more often than by chance, both by this many standard
@@ -27,9 +26,9 @@ _SMOOTHING_FILMS = 10
 
 THEMES = 20
 WORDS_PER_THEME = 8
-# Themes are built from the most frequent terms among those found in at most this share of the films.
-THEME_VOCABULARY = 4_096
+# Themes are built from all terms found in at least two films and at most this share of them, hashed into slots.
 MAX_FILM_SHARE = 0.08
+TERM_SLOTS = 2**15
 
 
 def _overview_terms() -> Column:
@@ -69,7 +68,7 @@ def suggest_genres(bronze: DataFrame) -> DataFrame:
     )
     words = films.repartition("seq").select("seq", F.explode("terms").alias("term"))
     score = (F.sum("points") + _points(F.max("prior"))).alias("score")
-    scores = words.join(materialize(evidence), "term").groupBy("seq", "genre_name").agg(score)
+    scores = salted_lookup(words, materialize(evidence), ["term"], "seq").groupBy("seq", "genre_name").agg(score)
     best = scores.groupBy("seq").agg(F.max(F.struct("score", "genre_name"))["genre_name"].alias("best"))
     commonest = priors.agg(F.max(F.struct("prior", "genre_name"))["genre_name"]).scalar()
     suggestion = F.coalesce("best", commonest).alias("suggested_genre")
@@ -82,29 +81,34 @@ def find_themes(bronze: DataFrame, themes: int = THEMES, max_share: float = MAX_
     The method is spherical k-means on TF-IDF vectors of the words that are neither rare nor in more than
     ``max_share`` of the films. Films without such a word go under a null theme, so the totals are the catalogue's.
     """
-    films = materialize(bronze.select("name", "revenue", "score", _overview_terms()))
-    most_films = max(2, int(max_share * films.count()))
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=2, maxDF=most_films)
-    counter = counter.setVocabSize(THEME_VOCABULARY).fit(films)
-
-    themed, labels = films.withColumn("theme", F.lit(None).cast("int")), [""]
-    if counter.vocabulary:
-        counted = materialize(counter.transform(films).drop("terms"))
+    films = materialize(bronze.select("seq", "name", "revenue", "score", _overview_terms()))
+    uses = films.select("seq", F.explode("terms").alias("term"))
+    telling = F.col("films").between(2, max(2, int(max_share * films.count())))
+    vocabulary = materialize(uses.groupBy("term").agg(F.count("*").alias("films")).where(telling))
+    worded = salted_lookup(uses, vocabulary, ["term"], "seq").groupBy("seq")
+    worded = materialize(worded.agg(F.collect_list("term").alias("terms")).sortWithinPartitions("seq"))
+
+    themed = worded.withColumn("theme", F.lit(0))
+    if not worded.isEmpty():
+        counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_SLOTS).transform(worded)
         vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-        has_words = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+        vectors = vectors.where(F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0))
         kmeans = KMeans(k=themes, seed=SEED, maxIter=15, distanceMeasure="cosine", solver="row", predictionCol="theme")
-        model = kmeans.fit(vectors.where(has_words))
-        themed = union_all([model.transform(vectors.where(has_words)), vectors.where(~has_words)])
-        labels = _distinctive_words(np.array(model.clusterCenters()), counter.vocabulary)
-    return themed.groupBy("theme", F.get(F.lit(labels), "theme").alias("words")).agg(
+        if not vectors.isEmpty():
+            themed = materialize(kmeans.fit(vectors).transform(vectors).select("seq", "terms", "theme"))
+    figures = films.drop("terms").join(themed, "seq", "left").groupBy("theme").agg(
         F.count("*").alias("movie_count"),
         total("revenue").alias("total_revenue"),
         F.avg("score").alias("avg_score"),
         F.max(F.struct("revenue", "name"))["name"].alias("top_movie"),
     )
+    return _distinctive_words(themed, vocabulary).join(figures, "theme", "right")
 
 
-def _distinctive_words(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each centre, the words that weigh much in it and little in the others."""
-    weights = centres**2 / centres.sum(axis=0).clip(min=1e-12)
-    return [" ".join(vocabulary[i] for i in np.argsort(-row)[:WORDS_PER_THEME] if row[i]) for row in weights]
+def _distinctive_words(themed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each theme, the ``words`` that many of its films have and few others."""
+    uses = themed.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.expr("count / films * count").desc(), "term"))
+    best = uses.join(vocabulary, "term").withColumn("place", place).where(F.col("place") <= WORDS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("words"))

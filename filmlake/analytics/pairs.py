@@ -7,41 +7,46 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import total
 from filmlake.operators.keyed import lookup
+from filmlake.runtime import partition_count
 
 # An actor with more casts than this is split over several tasks.
 CASTS_PER_TASK = 1_000
+# A large cast is split into blocks of about this many actors.
+ACTORS_PER_BLOCK = 64
 
 
 def recurring_pairs(members: DataFrame, occasion: str, *amounts: str) -> DataFrame:
     """The pairs (actor_a, actor_b) who meet on at least two ``occasions``, with their sums of ``amounts``.
 
-    ``members`` has one row per cast_id and actor. Casts with one value in the column ``occasion`` count as one
-    occasion.
+    ``members`` has one row per cast_id and actor, with the cast's ``size``. Casts with one value in the column
+    ``occasion`` count as one occasion.
 
-    Casts are never joined with each other, and single meetings are never shuffled as pairs. Actors with only
-    one cast are dropped. Each other actor is sent the busier members of their casts as lists, and counts them
-    locally. So a star, who has hardly any busier colleague, receives next to nothing.
+    Actors with only one occasion are dropped. The others are put into blocks, by their largest cast, and each block
+    is sent the casts of its actors once, as lists. It counts their meetings with busier colleagues locally, and
+    sends on only the pairs that can recur. So a large cast is counted in many tasks but copied once per block, not
+    once per actor, and a star, who has hardly any busier colleague, receives next to nothing.
     """
-    careers = members.groupBy("actor").agg(F.count("*").alias("casts")).where("casts > 1")
-    casts = lookup(members, careers, "actor").groupBy("cast_id", F.col(occasion).alias("occasion"), *amounts)
-    casts = casts.agg(F.sort_array(F.collect_list(F.struct("casts", "actor"))).alias("rising"))
-    places = casts.select("occasion", *amounts, F.col("rising.actor").alias("names"), F.posexplode("rising"))
-
-    shards = F.ceil(F.col("col.casts") / CASTS_PER_TASK)
-    meetings = places.where(F.col("pos") + 1 < F.size("names")).select(
-        "col.actor",
-        F.when(shards > 1, F.pmod(F.hash("occasion"), shards)).alias("shard"),
-        F.slice("names", F.col("pos") + 2, F.size("names")).alias("busier"),
-        "occasion",
-        *amounts,
+    careers = members.groupBy("actor").agg(
+        F.count("*").alias("casts"),
+        (F.min(occasion) != F.max(occasion)).alias("recurs"),
+        F.max(F.struct("size", "cast_id")).alias("largest"),
     )
+    split = F.col("casts") > CASTS_PER_TASK
+    shard = F.xxhash64("actor", F.pmod(F.hash(occasion), F.ceil(F.col("casts") / CASTS_PER_TASK)))
+    block = F.xxhash64("largest.cast_id", F.pmod(F.hash("actor"), F.ceil(F.col("largest.size") / ACTORS_PER_BLOCK)))
+    member = F.struct("casts", "actor", F.when(split, shard).otherwise(block).alias("block"))
+    casts = lookup(members, careers.where("recurs"), "actor").groupBy("cast_id", F.col(occasion).alias("occasion"), *amounts)
+    casts = casts.agg(F.sort_array(F.collect_list(member)).alias("rising"))
+
+    size = F.size("rising")
+    copies = casts.withColumn("block", F.explode(F.array_distinct(F.slice("rising.block", 1, size - 1))))
+    copies = copies.withColumn("rising", F.slice("rising", F.expr("int(array_position(rising.block, block))"), size))
+    arrived = copies.drop("cast_id").repartition(partition_count(members.sparkSession), "block")
+    places = arrived.select("*", F.col("rising.actor").alias("names"), F.posexplode("rising")).where("col.block = block")
+    meetings = places.select("*", "col.actor", "col.casts", F.explode(F.slice("names", F.col("pos") + 2, size)).alias("partner"))
+
     sums = [total(amount).alias(amount) for amount in amounts]
-    counted = (
-        meetings.repartition("actor", "shard")
-        .withColumn("partner", F.explode_outer("busier"))
-        .groupBy("actor", "shard", "partner")
-        .agg(F.count_distinct("occasion").alias("occasions"), *sums)
-    )
+    counted = meetings.groupBy("block", "actor", split.alias("split"), "partner")
+    possible = counted.agg(F.count_distinct("occasion").alias("occasions"), *sums).where("occasions > 1 OR split")
     pair = F.least("actor", "partner").alias("actor_a"), F.greatest("actor", "partner").alias("actor_b")
-    possible = counted.where("occasions > 1 OR shard IS NOT NULL")
     return possible.groupBy(*pair).agg(F.sum("occasions").alias("occasions"), *sums).where("occasions > 1")

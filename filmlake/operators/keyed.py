@@ -1,6 +1,6 @@
 """Joins and reductions by key that stay balanced when one key holds a large share of the rows.
 
-Nothing here, or anywhere in the library, forces a broadcast. Spark broadcasts a side only when its size is
+Nothing here forces a broadcast. Spark broadcasts a side only when its size is
 below the session's threshold, and otherwise shuffles both sides and splits the hot partitions.
 """
 
@@ -9,11 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.runtime import partition_count
+
 # Up to this many join keys are also pushed into a scan as a filter; more are left to the join alone.
 MAX_PUSHED_VALUES = 5_000
+# A salted join copies its table up to this many times. Adaptive execution splits what is still too large.
+_MOST_SALTS = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +32,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner `lookup` for keys that are sure to be hot, such as common words, and a much smaller ``table``.
+
+    Unless Spark can broadcast the table, it is copied, and the rows of each key are divided by ``spread_by``.
+    """
+    spark = rows.sparkSession
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return lookup(rows, table, on)
+    salts = min(partition_count(spark), _MOST_SALTS)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup(rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)), copies, [*on, "_salt"]).drop("_salt")
+
+
 def with_key_in(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``. Either side may repeat keys.
 
@@ -56,11 +74,16 @@ def few_values(rows: DataFrame, column: str) -> list[str] | None:
 
 def narrowed_to(scan: DataFrame, column: str, values: list[str] | None) -> DataFrame:
     """Filter a scan by `few_values` ahead of a join. Unlike the join, the filter reaches the Parquet reader."""
+    return scan.where(is_among(column, values))
+
+
+def is_among(column: str, values: list[str] | None) -> Column:
+    """The condition of `narrowed_to`, which is always true if the values are too many."""
     if values is None:
-        return scan
+        return F.lit(True)
     # Written as hex, any text is a safe literal, and the whole list takes one call to the JVM.
     literals = [f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values]
-    return scan.where(f"{column} IN ({', '.join(literals or ['NULL'])})")
+    return F.expr(f"{column} IN ({', '.join(literals or ['NULL'])})")
 
 
 def _pick_per_key(rows: DataFrame, key: str, order: str, pick) -> DataFrame:

@@ -130,6 +130,27 @@ def test_segments_are_compact_and_hold_their_nearest_films(bronze):
     assert distances[rows.index, rows.segment].sum() <= 0.35 * (points.values**2).sum()
 
 
+def test_all_six_segments_are_used_on_three_tight_groups(spark):
+    chance = random.Random(13)
+    figures = [[size * (1 + chance.random() / 1000) for _ in range(3)] for size in (10, 30, 90) for _ in range(100)]
+    films = [film(seq, "Film", budget_x=a, revenue=b, score=c) for seq, (a, b, c) in enumerate(figures)]
+    assert {row["segment"] for row in rows_of(models.segment_films(frame(spark, "bronze_movies", films)))} == {*range(6)}
+
+
+def test_a_trait_rarer_than_1500_others_is_still_learned(spark):
+    films = [film(seq, "Film", uuid=TRAINED, country=str(seq % 1500)) for seq in range(9000)]
+    films += [film(-seq, "Hit", uuid=TRAINED, country="rare", revenue=30_000.0) for seq in range(1, 6)]
+    predictions = models.predict_revenue(frame(spark, "bronze_movies", films))
+    assert predictions.where("seq = -1").first().predicted_revenue > 3_000
+
+
+def test_a_film_whose_words_are_rarer_than_5000_others_has_a_theme(spark):
+    plots = [" ".join(f"word{group}x{number}" for number in range(100)) for group in range(50)] * 3 + ["scarce"] * 2
+    films = [film(seq, "Film", overview=plot) for seq, plot in enumerate(plots)]
+    themes = rows_of(overviews.find_themes(frame(spark, "bronze_movies", films), themes=3))
+    assert sum(row["movie_count"] for row in themes if row["theme"] is not None) == len(films)
+
+
 def test_themes_recover_planted_topics(spark):
     chance = random.Random(12)
     topics = {name: [f"{name}{number}" for number in range(8)] for name in ("sea", "space", "farm")}

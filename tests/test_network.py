@@ -100,6 +100,12 @@ def test_costar_pairs_whether_or_not_busy_actors_are_split(bronze, links, monkey
     assert tuples(casts.costar_pairs(bronze), "actor_a", "actor_b", "shared_ids") == expected
 
 
+def test_a_huge_cast_counts_in_full_but_not_if_it_recurs_under_one_id_only(spark):
+    crowd, other = ([f"{kind}{number}" for number in range(size)] for kind, size in (("extra", 700), ("other", 20_000)))
+    films = films_with([crowd, [*crowd, "Star"], other, other[1:]], ids=["one", "two", "same", "same"])
+    assert casts.costar_pairs(frame(spark, "bronze_movies", films)).count() == 700 * 699 // 2
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
 def test_similar_casts_are_found_exactly(spark, threshold):
     chance = random.Random(11)
