@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schemas
-from filmlake.jobs import change, indexing, layers, load, refresh
+from filmlake.jobs import change, indexing, layers, load, maintenance, refresh
 from filmlake.operators import gold, serving
+from filmlake.operators.filtering import filter_films
 from filmlake.runtime import temporary_results
 from filmlake.search import ranking
-from filmlake.search.documents import documents_of, drift
+from filmlake.search.postings import FIELD_WEIGHTS
 from filmlake.search.relevance import search_by_relevance
 from filmlake.session import build_session
 from filmlake.sources import bulk, requests
 from filmlake.sources.database import Database
 from filmlake.sources.lake import Lake
+from filmlake.sources.table import TARGET_FILE_BYTES
 from filmlake.streaming.landing import LandingStream
 
 Answer = DataFrame | dict[str, Any] | None
@@ -50,7 +53,7 @@ def _read_requests(lake: Lake, path: str, table: str, from_json: Callable[..., D
 
 @_command("init", {"--adopt": {"help": "existing Parquet data that becomes bronze if there is none yet"}})
 def _init(lake: Lake, args: argparse.Namespace) -> Answer:
-    """Create the missing bronze, silver and gold tables."""
+    """Create the missing bronze, silver and gold tables, the latter also in the database if one is given."""
     if args.adopt and not lake.bronze.exists():
         load.adopt_catalogue(lake, args.adopt)
     return refresh.initialize(lake)
@@ -81,7 +84,8 @@ def _watch(lake: Lake, args: argparse.Namespace) -> Answer:
 def _ingest(lake: Lake, args: argparse.Namespace) -> Answer:
     """Load a large feed of raw records and refresh all layers."""
     feed = bulk.read_feed(lake.spark, args.feed, multiline_csv=not args.split_csv)
-    return {"added": load.load_batches(lake, feed).count}
+    loaded = load.load_batches(lake, feed)
+    return {"added": loaded.count, "refused_files": 0 if loaded.refused is None else loaded.refused.count()}
 
 
 @_command("create", _REQUESTS)
@@ -116,6 +120,27 @@ def _repair(lake: Lake, args: argparse.Namespace) -> Answer:
     return {"rows": change.repair_bronze(lake)}
 
 
+@_command("merge-duplicates")
+def _merge_duplicates(lake: Lake, args: argparse.Namespace) -> Answer:
+    """Merge the copies of each film into its first row."""
+    return {"removed": maintenance.merge_duplicates(lake).count()}
+
+
+@_command(
+    "compact",
+    {
+        "tables": {"nargs": "*", "help": "bronze_movies, silver tables, documents, postings or terms; by default all"},
+        "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
+    },
+)
+def _compact(lake: Lake, args: argparse.Namespace) -> Answer:
+    """Merge the small files of tables."""
+    tables = lake.tables()
+    if unknown := set(args.tables) - set(tables):
+        raise ValueError(f"Unknown tables {sorted(unknown)}: expected any of {', '.join(tables)}")
+    return {name: asdict(maintenance.compact(lake, tables[name], args.target_bytes)) for name in args.tables or tables}
+
+
 @_command("refresh", {"--full": {"action": "store_true", "help": "rebuild even what is up to date"}})
 def _refresh(lake: Lake, args: argparse.Namespace) -> Answer:
     """Bring the index, silver and gold up to date with bronze."""
@@ -165,7 +190,7 @@ def _filter(lake: Lake, args: argparse.Namespace) -> Answer:
     """Print one page of the films that pass the given filters."""
     filters = {name: getattr(args, name) for name in _FILTERS}
     request = requests.filter_request(lake.spark, args.limit, args.offset, **filters)
-    return serving.filter_films(lake.bronze.read(), request).orderBy("match_no")
+    return filter_films(lake.bronze.read(), request).orderBy("match_no")
 
 
 @_command(
@@ -200,8 +225,7 @@ def _import_documents(lake: Lake, args: argparse.Namespace) -> Answer:
 @_command("audit")
 def _audit(lake: Lake, args: argparse.Namespace) -> Answer:
     """Count the documents on which the search index and bronze disagree."""
-    differences = drift(documents_of(lake.bronze.read()), lake.index.documents.read())
-    return differences.groupBy("drift").agg(F.count("*").alias("documents"))
+    return indexing.audit_index(lake).groupBy("drift").agg(F.count("*").alias("documents"))
 
 
 @_command("export", {"folder": {"help": "a folder that does not exist yet"}})
@@ -210,6 +234,13 @@ def _export(lake: Lake, args: argparse.Namespace) -> Answer:
     return {"films": indexing.export_films(lake.index.documents.read(), args.folder).count()}
 
 
+def _field_weights(text: str) -> dict[str, int]:
+    weights = {field: int(weight) for field, weight in (pair.split("=") for pair in text.split(","))}
+    if any("string" not in schemas.DOCUMENT_TYPES.get(field, "") or field == "crew" for field in weights):
+        raise argparse.ArgumentTypeError(f"Only text fields can be searched, not all of {', '.join(weights)}")
+    return weights
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmlake", description="Keep and query a film catalogue on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -223,13 +254,20 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{layer}", help=f"where {layer} lies, if not under the root")
         command.add_argument("--jdbc-url", help="a database that serves the gold tables")
         command.add_argument("--jdbc-options", help="a local JSON file with its options, such as user and password")
+        command.add_argument(
+            "--fields",
+            type=_field_weights,
+            default=FIELD_WEIGHTS,
+            help="the fields to index and search, with their weights, as in name=5,overview=3,status=1",
+        )
     return parser
 
 
 def _open_lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     options = json.loads(Path(args.jdbc_options).read_text(encoding="utf-8")) if args.jdbc_options else {}
     database = Database(args.jdbc_url, options) if args.jdbc_url else None
-    return Lake(spark, args.lake, bronze=args.bronze, silver=args.silver, gold=args.gold, database=database)
+    places = {"bronze": args.bronze, "silver": args.silver, "gold": args.gold}
+    return Lake(spark, args.lake, **places, database=database, search_weights=args.fields)
 
 
 def _print(answer: Answer) -> None:

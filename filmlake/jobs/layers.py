@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -12,28 +13,47 @@ from pyspark.sql import functions as F
 from filmlake.functions.identity import identity
 from filmlake.jobs.reporting import stamp
 from filmlake.operators import gold, star
+from filmlake.operators.cleaning import renormalize
 from filmlake.operators.keyed import with_key_in
 from filmlake.runtime import gathered, in_parallel, materialize
 from filmlake.search.documents import documents_of
 from filmlake.sources.lake import Lake
-from filmlake.sources.table import Changes, Table
+from filmlake.sources.table import Table
 
 
-def rebuild_index(lake: Lake, films: DataFrame) -> None:
-    lake.index.replace(documents_of(films))
+@dataclass(frozen=True)
+class Changes:
+    """What a job did to bronze version ``since``: the rows that it ``added`` and ``removed``, ``count`` films in all.
 
+    An updated row is in both. Of a removed row, its id and titles are enough.
+    """
 
-def update_index(lake: Lake, films: DataFrame, changes: Changes) -> None:
-    """Add, replace or remove the documents of the ids that ``changes`` touch. Repeating this does no harm."""
+    since: int
+    count: int
+    added: DataFrame
+    removed: DataFrame | None = None
+
+    @property
+    def append_only(self) -> bool:
+        return self.removed is None
+
+
+def rebuild_index(lake: Lake, films: DataFrame, by_identity: bool) -> None:
+    """File the films under their stored ids, or freshly cleaned under their recomputed identities."""
+    lake.index.replace(documents_of(renormalize(films) if by_identity else films))
+
+
+def update_index(lake: Lake, films: DataFrame, changes: Changes, by_identity: bool) -> None:
+    """Add, replace or remove the documents that ``changes`` touch, by the rule that the index was built with."""
     if changes.append_only:
         # Appended rows come last, so they decide their documents without a look at the stored rows.
-        documents = materialize(documents_of(changes.added))
+        documents = materialize(documents_of(renormalize(changes.added) if by_identity else changes.added))
         lake.index.merge(documents, documents)
         return
-    # A full refresh has filed a row with a stale id under its identity instead.
-    former_ids = changes.removed.select(F.explode(F.array("uuid", identity())))
-    touched = materialize(changes.added.select("uuid").union(former_ids).distinct())
-    lake.index.merge(touched.toDF("id"), materialize(documents_of(with_key_in(films, touched, "uuid"))))
+    filed_under = identity().alias("uuid") if by_identity else F.col("uuid")
+    touched = materialize(changes.added.select(filed_under).union(changes.removed.select(filed_under)).distinct())
+    affected = with_key_in(renormalize(films) if by_identity else films, touched, "uuid")
+    lake.index.merge(touched.toDF("id"), materialize(documents_of(affected)))
 
 
 def rebuild_silver(lake: Lake, films: DataFrame) -> None:
@@ -47,8 +67,6 @@ def rebuild_silver(lake: Lake, films: DataFrame) -> None:
 def extend_silver(lake: Lake, added: DataFrame) -> None:
     """Append the members, links and facts of new films, with the keys that a rebuild would give them."""
     _write_star(lake, star.StarBuilder(added, extending=lake.read_silver()), Table.append)
-    for table in lake.silver.values():
-        table.compact_if_due()
 
 
 def _write_star(lake: Lake, builder: star.StarBuilder, write: Callable[[Table, DataFrame], None]) -> None:
@@ -59,7 +77,7 @@ def _write_star(lake: Lake, builder: star.StarBuilder, write: Callable[[Table, D
         in_parallel(lake.spark, *(partial(write, lake.silver[name], rows) for name, rows in members.items()))
         return {name: lake.silver[name].read() for name in members}
 
-    dimensions, _ = in_parallel(lake.spark, write_dimensions, builder.count_links)
+    dimensions, _ = in_parallel(lake.spark, write_dimensions, builder.store_base)
 
     def write_film_table(name: str) -> None:
         write(lake.silver[name], star.FILM_TABLES[name](builder, dimensions))

@@ -1,7 +1,7 @@
 """Adding films to bronze: from uploaded files, from feeds of raw records and from insert requests.
 
 A film whose identity is already known is skipped, so loading the same input again adds nothing. Each job
-then brings the layers named in ``refresh`` up to date; pass ``refresh=()`` to leave that to a later job.
+then brings the layers named in ``refresh`` up to date; a layer that is left out is rebuilt by a later job.
 """
 
 from __future__ import annotations
@@ -17,29 +17,37 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas
 from filmlake.functions.numbers import finite
+from filmlake.jobs.layers import Changes
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.jobs.reporting import report, stamp
 from filmlake.operators import admission, records
 from filmlake.operators.cleaning import MissingColumnsError, clean_records, standardize_columns
+from filmlake.operators.extras import as_extras
+from filmlake.operators.keyed import lookup
 from filmlake.operators.ordering import number_rows
 from filmlake.runtime import in_parallel, materialize
+from filmlake.sources.bulk import OVERLONG
 from filmlake.sources.lake import Lake
 from filmlake.sources.uploads import read_uploads
 
 log = logging.getLogger(__name__)
 
 FILE_ORDER = ("file_id", "file_name")
-_FEED_COLUMNS = ("batch_id", "row_id", "sent_at")
+_FEED_COLUMNS = ("batch_id", "row_id", "sent_at", OVERLONG)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The ``added`` records with their ``seq`` and origin, their ``count``, and what was ``refused``."""
+    """The ``added`` records with their ``seq`` and origin, the ``changes`` to bronze, and what was ``refused``."""
 
     added: DataFrame
-    count: int
+    changes: Changes
     refused: DataFrame | None = None
 
+    @property
+    def count(self) -> int:
+        return self.changes.count
+
 
 def adopt_catalogue(lake: Lake, path: str) -> None:
     """Make existing Parquet data with bronze's columns the lake's bronze table. It is neither copied nor changed.
@@ -57,6 +65,12 @@ def adopt_catalogue(lake: Lake, path: str) -> None:
         raise MissingColumnsError(f"{path} is no stored catalogue: it lacks seq or uuid")
 
 
+def last_seq(lake: Lake) -> int:
+    """The highest ``seq`` of bronze. After a load it is known without a scan."""
+    known = lake.bookmark(f"last_seq/{lake.bronze.version()}").get()
+    return admission.last_seq(lake.bronze.read()) if known is None else known
+
+
 def append_unseen(
     lake: Lake,
     cleaned: DataFrame,
@@ -72,14 +86,15 @@ def append_unseen(
     share their position are one record, delivered again. ``cleaned`` is read several times and should be
     stored. Nothing is written if nothing is new.
     """
-    bronze = lake.bronze.read()
-    order = [*load, position]
-    unseen = admission.unseen_records(cleaned, bronze, order if first_only else load)
-    added, count = number_rows(unseen, order, "seq", after=admission.last_seq(bronze))
+    order, last = [*load, position], last_seq(lake)
+    unseen = admission.unseen_records(cleaned, lake.bronze.read(), order if first_only else load)
+    added, count = number_rows(unseen, order, "seq", after=last)
     log.info("%d new records", count)
+    changes = Changes(lake.bronze.version(), count, admission.as_bronze_rows(added, stamp(now)))
     if count:
-        lake.bronze.append(admission.as_bronze_rows(added, bronze.columns, stamp(now)))
-    return Load(added, count)
+        lake.bronze.append(changes.added)
+        lake.bookmark(f"last_seq/{lake.bronze.version()}").advance(last + count)
+    return Load(added, changes)
 
 
 def load_batches(
@@ -92,22 +107,28 @@ def load_batches(
 ) -> Load:
     """Load raw records. Each ``batch_id`` is one load, and a redelivered ``row_id`` counts once.
 
-    Columns beyond the film fields are kept as text.
+    Columns beyond the film fields are kept as text. A batch from `filmlake.sources.bulk.read_csv` with a row longer
+    than its header is refused whole, and listed in the report ``refused_batches``.
     """
     standard = standardize_columns(feed)
     extras = [name for name in standard.columns if name not in (*schemas.BRONZE_COLUMNS, *_FEED_COLUMNS)]
     if extras:
-        packed = admission.as_extras(dict(zip(extras, extras))).alias("extras")
+        packed = as_extras(extras).alias("extras")
         standard = standard.select(*(name for name in standard.columns if name not in extras), packed)
-    cleaned = materialize(clean_records(standard))
+    cleaned, refused = materialize(clean_records(standard)), None
+    if OVERLONG in cleaned.columns:
+        refused = cleaned.where(OVERLONG).groupBy("batch_id").agg(F.count("*").alias("overlong_rows"))
+        report(lake, "refused_batches", refused)
+        cleaned = lookup(cleaned, refused, "batch_id", "left_anti")
     result = append_unseen(lake, cleaned, ["batch_id"], "row_id", first_only=first_only, now=now)
-    catch_up(lake, refresh, now)
-    return result
+    catch_up(lake, refresh, now, result.changes)
+    return replace(result, refused=refused)
 
 
-def read_files(uploads: DataFrame) -> DataFrame:
-    """The cleaned records of a batch or stream of uploads; a refused file leaves a row with its verdict."""
-    return clean_records(records.file_records(records.check_files(uploads), keep_empty=True))
+def read_files(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each upload, and the cleaned records of those that can be loaded."""
+    stored = materialize(clean_records(records.file_records(records.check_files(pieces), keep_files=True)))
+    return records.file_verdicts(stored), stored.where(F.isnotnull("record_no"))
 
 
 def load_files(lake: Lake, folder: str, **options: Any) -> Load:
@@ -117,24 +138,24 @@ def load_files(lake: Lake, folder: str, **options: Any) -> Load:
 
 def load_uploads(
     lake: Lake,
-    uploads: DataFrame,
+    pieces: DataFrame,
     *,
     first_only: bool = False,
     refresh: Sequence[str] = LAYERS,
     now: datetime | None = None,
 ) -> Load:
-    """Load CSV and JSON files, given as (file_id, file_name, content), each by its own columns.
+    """Load CSV and JSON files, given as the pieces of `filmlake.operators.framing`, each by its own columns.
 
     A file that cannot be loaded stops nothing. It is listed with the reason in the report ``refused_files``.
     """
-    files, cleaned = records.split_verdicts(materialize(read_files(uploads)))
+    files, cleaned = read_files(pieces)
     refused = files.where(F.col("verdict") != records.OK).select(*FILE_ORDER, F.col("verdict").alias("reason"))
     result, _ = in_parallel(
         lake.spark,
         lambda: append_unseen(lake, cleaned, FILE_ORDER, "record_no", first_only=first_only, now=now),
         lambda: report(lake, "refused_files", refused),
     )
-    catch_up(lake, refresh, now)
+    catch_up(lake, refresh, now, result.changes)
     return replace(result, refused=refused)
 
 
@@ -155,5 +176,5 @@ def create_records(
         lambda: append_unseen(lake, cleaned, ["request_id"], "record_no", now=now),
         lambda: report(lake, "rejected_creates", refused),
     )
-    catch_up(lake, refresh, now)
+    catch_up(lake, refresh, now, result.changes)
     return replace(result, refused=refused)

@@ -15,8 +15,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from filmlake import schemas
 from filmlake.jobs import layers as write
-from filmlake.operators.cleaning import renormalize, standardize_columns
+from filmlake.operators.cleaning import standardize_columns
+from filmlake.operators.gold import LAYOUT
 from filmlake.runtime import in_parallel
 from filmlake.sources.lake import Lake
 
@@ -26,43 +28,59 @@ INDEX, SILVER, GOLD = LAYERS = ("index", "silver", "gold")
 
 
 def initialize(lake: Lake) -> None:
-    """Create every missing bronze, silver and gold table, empty and typed. Nothing else is touched."""
+    """Create every missing bronze, silver and gold table empty and typed, also in the lake's database if it has one.
+
+    Nothing else is touched.
+    """
     tables = (lake.bronze, *lake.silver.values(), *lake.gold.values())
     in_parallel(lake.spark, *(table.create for table in tables))
+    if lake.database:
+        initialize_database(lake)
+
 
+def initialize_database(lake: Lake) -> None:
+    """Create the missing gold tables in the lake's database with their primary keys, so that they can be served."""
+    for name, columns in schemas.GOLD.items():
+        lake.database.create(lake.spark, name, columns, primary_key=LAYOUT[name][0])
 
-def catch_up(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None) -> list[str]:
+
+def catch_up(
+    lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None, changes: write.Changes | None = None
+) -> list[str]:
     """Bring those of ``layers`` that lag behind bronze up to date, and name them.
 
-    The index takes only the affected documents. Silver and gold are extended if bronze has only grown, and
-    rebuilt after updates and deletes, which shift their keys.
+    A layer that lags by just ``changes`` takes the short way: the index takes only the affected documents, and
+    silver and gold are extended if bronze has only grown. Any other lagging layer is rebuilt.
     """
     version = lake.bronze.version()
     stale = [layer for layer in _layers(lake, layers, now) if layer.reflected_version() != version]
     if stale:
         films = standardize_columns(lake.bronze.read())
-        in_parallel(lake.spark, *(partial(layer.advance, films, version) for layer in stale))
-    if set(layers) == set(LAYERS) and lake.bronze.compact_if_due():
-        # Bronze has a new version but the same rows.
-        for layer in _layers(lake, layers, now):
-            layer.mark_current(lake.bronze.version())
+        in_parallel(lake.spark, *(partial(layer.advance, films, version, changes) for layer in stale))
     return [layer.name for layer in stale]
 
 
 def full_refresh(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None) -> None:
     """Rebuild ``layers`` from all of bronze, whatever they hold.
 
-    The index is filled from freshly cleaned rows, under their recomputed identities. Bronze itself stays as
-    it is; `filmlake.jobs.change.repair_bronze` gives it the same ids.
+    The index is filled from freshly cleaned rows, under their recomputed identities, and later changes keep it
+    that way. Bronze itself stays as it is; `filmlake.jobs.change.repair_bronze` gives it the same ids.
     """
     version, films = lake.bronze.version(), standardize_columns(lake.bronze.read())
-    rebuilds = (
-        partial(layer.rebuild, renormalize(films) if layer.name == INDEX else films, version)
-        for layer in _layers(lake, layers, now)
-    )
+    rebuilds = (partial(layer.rebuild, films, version, by_identity=True) for layer in _layers(lake, layers, now))
     in_parallel(lake.spark, *rebuilds)
 
 
+@contextmanager
+def keeping_layers_current(lake: Lake) -> Iterator[None]:
+    """Encloses writes that change no row of bronze: the layers that were current before them still are."""
+    version = lake.bronze.version()
+    yield
+    for layer in _layers(lake, LAYERS, None):
+        if layer.reflected_version() == version:
+            layer.mark_current(lake.bronze.version())
+
+
 def _layers(lake: Lake, names: Sequence[str], now: datetime | None) -> list[_Layer]:
     if unknown := set(names) - set(LAYERS):
         raise ValueError(f"Unknown layers {sorted(unknown)}: expected any of {', '.join(LAYERS)}")
@@ -79,6 +97,7 @@ class _Layer:
         self._version = lake.bookmark(f"{name}/bronze_version")
         self._begun = lake.bookmark(f"{name}/attempts_begun")
         self._ended = lake.bookmark(f"{name}/attempts_ended")
+        self._by_identity = lake.bookmark(f"{name}/attempts_by_identity")
 
     def reflected_version(self) -> int | None:
         """The bronze version that the layer reflects; None if it was never built or is half written."""
@@ -88,14 +107,13 @@ class _Layer:
         self._version.advance(version)
         log.info("Layer %s reflects bronze version %d", self.name, version)
 
-    def advance(self, films: DataFrame, version: int) -> None:
+    def advance(self, films: DataFrame, version: int, changes: write.Changes | None) -> None:
         """Reach ``version`` by the cheapest way that is open."""
-        reflected = self.reflected_version()
-        changes = None if reflected is None else self._lake.bronze.changes_since(reflected)
-        if changes and self.name == INDEX:
-            write.update_index(self._lake, films, changes)
+        follows = changes is not None and changes.since == self.reflected_version()
+        if follows and self.name == INDEX:
+            write.update_index(self._lake, films, changes, by_identity=self._by_identity.get() == self._ended.get())
             self.mark_current(version)
-        elif changes and changes.append_only:
+        elif follows and changes.append_only:
             with self._attempt(version):
                 if self.name == SILVER:
                     write.extend_silver(self._lake, changes.added)
@@ -104,20 +122,22 @@ class _Layer:
         else:
             self.rebuild(films, version)
 
-    def rebuild(self, films: DataFrame, version: int) -> None:
-        with self._attempt(version):
+    def rebuild(self, films: DataFrame, version: int, by_identity: bool = False) -> None:
+        with self._attempt(version) as number:
             if self.name == INDEX:
-                write.rebuild_index(self._lake, films)
+                write.rebuild_index(self._lake, films, by_identity)
+                if by_identity:
+                    self._by_identity.advance(number)
             elif self.name == SILVER:
                 write.rebuild_silver(self._lake, films)
             else:
                 write.rebuild_gold(self._lake, films, self._now)
 
     @contextmanager
-    def _attempt(self, version: int) -> Iterator[None]:
+    def _attempt(self, version: int) -> Iterator[int]:
         """Encloses writes that cannot be taken up half way. If they break off, the layer will be rebuilt."""
         number = (self._begun.get() or 0) + 1
         self._begun.advance(number)
-        yield
+        yield number
         self.mark_current(version)
         self._ended.advance(number)

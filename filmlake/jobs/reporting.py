@@ -18,6 +18,4 @@ def stamp(now: datetime | None = None) -> Column:
 
 def report(lake: Lake, name: str, rows: DataFrame) -> None:
     """Append ``rows`` to one of the lake's reports."""
-    table = lake.report(name)
-    table.append(gathered(rows).withColumn("reported_at", stamp()))
-    table.compact_if_due()
+    lake.report(name).append(gathered(rows).withColumn("reported_at", stamp()))

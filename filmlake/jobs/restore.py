@@ -55,7 +55,7 @@ def restore_bronze(
     created = created.join(cleaned.select(*origin, "created_at", "extras"), origin)
     created, _ = number_rows(created, ["_step", "record_no"], "seq", after=last_seq(backup))
 
-    lake.bronze.replace(union_all([stored, as_bronze_rows(created, backup.columns, restored_at)]))
+    lake.bronze.replace(union_all([stored, as_bronze_rows(created, restored_at)]))
     catch_up(lake, refresh, now)
     return replayed.select(
         F.when(is_created, "created").otherwise("stored").alias("origin"),

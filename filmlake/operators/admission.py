@@ -1,10 +1,8 @@
-"""Deciding which incoming records enter bronze, and under which columns."""
+"""Deciding which incoming records enter bronze."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
-from itertools import chain, count
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +10,6 @@ from pyspark.sql import functions as F
 from filmlake import schemas
 from filmlake.operators.keyed import flag_known, lookup, shared_keys
 
-# A load that brings more new column names than this is a mistake, such as ids used as JSON keys.
-MAX_EXTRA_COLUMNS = 5_000
-
-_CLASH_SUFFIX = re.compile(r"#\d+\Z")
-
 
 def unseen_records(records: DataFrame, bronze: DataFrame, load: Sequence[str]) -> DataFrame:
     """The records whose identity is neither stored nor part of an earlier load.
@@ -45,55 +38,8 @@ def apply_title_rule(records: DataFrame, bronze: DataFrame) -> DataFrame:
     return flagged.withColumn("outcome", outcome).drop("name_known")
 
 
-def as_bronze_rows(records: DataFrame, bronze_columns: Iterable[str], loaded_at: Column) -> DataFrame:
-    """Stamp cleaned and numbered records, keeping a ``created_at`` that they bring, and spread their ``extras``."""
+def as_bronze_rows(records: DataFrame, loaded_at: Column) -> DataFrame:
+    """Stamp cleaned and numbered records, keeping a ``created_at`` and the ``extras`` that they bring."""
     supplied = F.col("created_at").try_cast("timestamp") if "created_at" in records.columns else F.lit(None)
-    keys = _extra_keys(records) if "extras" in records.columns else []
-    columns = extra_columns(bronze_columns, keys)
-    return records.select(
-        "seq",
-        "uuid",
-        *schemas.FILM_FIELDS,
-        F.coalesce(supplied, loaded_at).alias("created_at"),
-        loaded_at.alias("updated_at"),
-        *(F.col("extras")[key].alias(columns[key]) for key in keys),
-    )
-
-
-def _extra_keys(records: DataFrame) -> list[str]:
-    """The distinct keys of the records' ``extras``, which are about to become columns."""
-    keys = records.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(keys) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The load brings more than {MAX_EXTRA_COLUMNS} extra columns")
-    return sorted(key for (key,) in keys)
-
-
-def extra_columns(bronze_columns: Iterable[str], new_keys: Iterable[str] = ()) -> dict[str, str]:
-    """The bronze column of every extra key: those that it has, and further ones for ``new_keys``.
-
-    A column is named as the sender spells it. Spark ignores case in names, and a leading underscore marks
-    working columns, so a key that would clash gets a suffix: ``Score`` is stored as ``Score#2``.
-    """
-    stored = [column for column in bronze_columns if column not in schemas.BRONZE_COLUMNS]
-    columns = {_CLASH_SUFFIX.sub("", column): column for column in stored}
-    taken = {column.casefold() for column in (*schemas.BRONZE_COLUMNS, *stored)}
-    for key in new_keys:
-        if key not in columns:
-            usable = key and not key.startswith("_") and not _CLASH_SUFFIX.search(key)
-            names = chain([key] if usable else [], (f"{key}#{number}" for number in count(2)))
-            columns[key] = next(name for name in names if name.casefold() not in taken)
-            taken.add(columns[key].casefold())
-    return columns
-
-
-def as_extras(columns: dict[str, str]) -> Column:
-    """A text map with the given keys, each holding the value of the named column."""
-    quoted = ("`" + column.replace("`", "``") + "`" for column in columns.values())
-    cells = F.array(*(F.col(name).cast("string") for name in quoted))
-    return F.map_from_arrays(F.array(*map(F.lit, columns)), cells).cast("map<string, string>")
-
-
-def extra_cells(bronze: DataFrame) -> DataFrame:
-    """The non-null cells of bronze's extra columns as (seq, uuid, column_name, cell)."""
-    cells = F.explode(as_extras(extra_columns(bronze.columns))).alias("column_name", "cell")
-    return bronze.select("seq", "uuid", cells).where(F.isnotnull("cell"))
+    stamps = F.coalesce(supplied, loaded_at).alias("created_at"), loaded_at.alias("updated_at")
+    return records.select("seq", "uuid", *schemas.FILM_FIELDS, *stamps, *{"extras"} & set(records.columns))

@@ -1,0 +1,77 @@
+"""From the pieces of uploaded files to their CSV rows and JSON objects, without ever holding a file whole.
+
+Spark's CSV and JSON file readers want one schema for all files, cannot say why a file is broken, and hold a JSON
+array in memory. So its text reader cuts uploads into *pieces*, at each line feed of a CSV file and each closing
+brace of a JSON file, and running counts of quotes and braces tell which of those cuts end a record.
+
+A table of pieces has ``upload``, which is unique per file, ``cut_at``, ``place``, ``piece`` and ``file_bytes``. It
+also has one row per file with only ``upload``, ``file_id`` and ``file_name``; files without one are passed over.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+CUT_AT = {"csv": "\n", "json": "}"}
+FILE = ("upload", "file_id", "file_name")
+
+
+def file_type(file_name: Column | str = "file_name") -> Column:
+    """The lower-cased text after the last dot of a file name."""
+    return F.lower(F.substring_index(file_name, ".", -1))
+
+
+def whole_file() -> WindowSpec:
+    return Window.partitionBy("upload")
+
+
+def so_far(order: str) -> WindowSpec:
+    return whole_file().orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def pieces_of(uploads: DataFrame) -> DataFrame:
+    """The pieces of a table of (file_id, file_name, content), whose file ids are unique."""
+    cut_at = F.map_from_arrays(F.lit(list(CUT_AT)), F.lit(list(CUT_AT.values())))[file_type()]
+    sized = {"upload": F.col("file_id"), "cut_at": cut_at, "file_bytes": F.octet_length("content")}
+    pieces = F.array_prepend(F.split("content", F.col("cut_at")), F.lit(None).cast("string"))
+    placed = F.posexplode_outer(pieces).alias("place", "piece")
+    return uploads.withColumns(sized).select(*FILE, "cut_at", "file_bytes", placed)
+
+
+def record_texts(pieces: DataFrame) -> DataFrame:
+    """Each file cut into numbered ``part``s with their ``text``: a CSV row, or a JSON object with what precedes it.
+
+    Part 0 stands for the file and has no text. A file that is not UTF-8, or ends inside quotes or braces, is not
+    ``intact`` and has no other part. One shuffle by file serves this and all later steps on whole files.
+    """
+    is_json, piece, quotes, nesting = F.col("cut_at") == CUT_AT["json"], *map(F.col, ("piece", "quotes", "nesting"))
+    unescaped = F.when(is_json, F.regexp_replace(piece, r"(?s)\\.", "")).otherwise(piece)
+    cut_bytes = F.sum(F.octet_length(piece) + 1)
+    quoted = pieces.withColumn("quotes", F.regexp_count(unescaped, F.lit('"'))).withColumns(
+        {
+            "ends_quoted": F.sum(quotes).over(so_far("place")) % 2 == 1,
+            "was_cut": cut_bytes.over(so_far("place")) <= F.col("file_bytes"),
+        }
+    )
+    starts_quoted = F.col("ends_quoted") != (quotes % 2 == 1)
+    braces = F.regexp_replace(F.concat(F.when(starts_quoted, '"').otherwise(""), unescaped), '"[^"]*+"?|[^"{]++', "")
+    closes = (F.col("was_cut") & ~F.col("ends_quoted")).cast("int")
+    nested = quoted.withColumn("nesting", F.when(is_json, F.length(braces) - closes).otherwise(0))
+
+    # The text reader drops a byte-order mark, which JSON does not allow; the bytes then fall short.
+    marked = is_json & (cut_bytes.over(whole_file()) < F.col("file_bytes"))
+    unclosed = (F.sum(quotes).over(whole_file()) % 2 == 1) | (F.sum(nesting).over(whole_file()) != 0)
+    judged = nested.withColumns(
+        {
+            **{name: F.max(name).over(whole_file()) for name in ("file_id", "file_name")},
+            "broken": marked | unclosed | F.bool_or(~F.is_valid_utf8(piece)).over(whole_file()),
+            "opens": ~starts_quoted & (F.sum(nesting).over(so_far("place")) <= nesting),
+        }
+    ).where(F.isnotnull("file_id"))
+
+    sound = ~F.col("broken")
+    text = F.concat(piece, F.when(F.col("was_cut"), F.col("cut_at")).otherwise(""))
+    in_order = F.sort_array(F.collect_list(F.when(sound, F.struct("place", text.alias("text")))))
+    parts = judged.withColumn("part", F.count_if(sound & F.col("opens")).over(so_far("place"))).groupBy(*FILE, "part")
+    return parts.agg(F.array_join(in_order["text"], "").alias("text"), (F.count_if("broken") == 0).alias("intact"))

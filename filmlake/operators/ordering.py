@@ -6,14 +6,14 @@ inside a range, and a second, small window over one summary row per range carrie
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from filmlake.functions.arrays import number_array
+from filmlake.functions.arrays import bind, number_array, word_array
 from filmlake.runtime import materialize, partition_count
 
 # Ranges are hashed to partitions; several for each partition even out the collisions.
@@ -25,6 +25,8 @@ _SKETCHED_RANGES = 1_024
 _SAMPLED_PER_RANGE = 50
 # monotonically_increasing_id() keeps the position within a partition in its lower 33 bits.
 _POSITION_BITS = 33
+# A filter on ranges has at most this many terms; it takes in the narrowest gaps between further ones.
+_FILTER_TERMS = 32
 
 
 def range_count(spark: SparkSession) -> int:
@@ -47,20 +49,40 @@ def quantile_bounds(rows: DataFrame, value: Column | str, ranges: int | None = N
     return sorted(set(bounds or []))
 
 
-def range_of(value: Column, bounds: Sequence[int | float]) -> Column:
+def range_of(value: Column, bounds: Sequence[int | float] | Sequence[str]) -> Column:
     """How many of the sorted ``bounds`` lie below ``value``, by binary search; 0 for null."""
     if not bounds:
         return F.lit(0)
-    table = number_array(bounds)
+    if isinstance(bounds[0], str):
+        # As hex, texts keep their order and hold no comma.
+        table = word_array(bound.encode().hex().upper() for bound in bounds)
+        return bind(F.hex(value), lambda text: _search(text, table, len(bounds)))
+    return _search(value, number_array(bounds), len(bounds))
 
+
+def _search(value: Column, table: Column, size: int) -> Column:
     def advance(found: Column, stride: Column) -> Column:
         further = found + stride
         return F.when(F.try_element_at(table, further) < value, further).otherwise(found)
 
-    strides = number_array([1 << power for power in reversed(range(len(bounds).bit_length()))])
+    strides = number_array([1 << power for power in reversed(range(size.bit_length()))])
     return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
 
 
+def covering(column: str, bounds: Sequence[int], ranges: Iterable[int]) -> Column:
+    """A filter that reaches the Parquet reader and keeps at least the given ranges of `range_of`, each one whole."""
+    if not (ranges := sorted(ranges)):
+        return F.lit(False)
+    gaps = sorted((gap for gap in pairwise(ranges) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([ranges[0], *(end for gap in gaps[: _FILTER_TERMS - 1] for end in gap), ranges[-1]])
+
+    def stretch(first: int, last: int) -> str:
+        above = f"{column} > {bounds[first - 1]}" if first else "true"
+        return f"{above} AND {column} <= {bounds[last]}" if last < len(bounds) else above
+
+    return F.expr(" OR ".join(map(stretch, ends[::2], ends[1::2])))
+
+
 def balanced_ranges(rows: DataFrame, column: str) -> Column:
     """A range number that rises with a numeric ``column`` and divides ``rows`` about evenly."""
     return range_of(F.col(column), quantile_bounds(rows, column))
@@ -88,7 +110,11 @@ class ArrivalOrder:
         self._rows = rows
         self._weights = {"rows": F.lit(1), **weights}
         self._before: dict[str, list[int]] = {}
-        self.range = balanced_ranges(rows, "seq").alias("range")
+        self._bounds = quantile_bounds(rows, "seq")
+        self.range = range_of(F.col("seq"), self._bounds).alias("range")
+
+    def in_ranges(self, ranges: Iterable[int]) -> Column:
+        return covering("seq", self._bounds, ranges)
 
     def measure(self, *weights: str) -> dict[str, list[int]]:
         """`sums_before_parts` of the ranges, for ``rows`` and the named weights. Each is computed only once."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.dates import release_date
 from filmlake.functions.identity import normal_id
-from filmlake.operators.keyed import lookup, shared_keys, union_all, with_key_in
-from filmlake.operators.ordering import ArrivalOrder, Ordering, balanced_ranges, range_of
+from filmlake.operators.keyed import few_values, is_among, lookup, union_all
+from filmlake.operators.ordering import ArrivalOrder, range_of
+from filmlake.runtime import gathered, materialize
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
@@ -41,11 +41,12 @@ def find_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
         F.coalesce("normal", "identifier").alias("key"),
     )
     handles = F.stack(F.lit(2), F.lit("uuid"), "uuid", F.lit("name"), "name").alias("matched_by", "key")
-    stored = bronze.select(F.struct("*").alias("record"), handles)
+    keys = few_values(asked, "key")
+    stored = bronze.where(is_among("uuid", keys) | is_among("name", keys)).select(F.struct("*").alias("record"), handles)
     # An inner join and a list of misses, because an outer join could not broadcast the requests.
     on = ["matched_by", "key"]
-    misses = asked.join(shared_keys(stored, asked, *on), on, "left_anti")
-    answers = union_all([lookup(stored, asked, on), misses])
+    hits = materialize(gathered(lookup(stored, asked, on)))
+    answers = union_all([hits, asked.join(hits.select("identifier").distinct(), "identifier", "left_anti")])
     return answers.select("identifier", "matched_by", "request_count", "record")
 
 
@@ -53,7 +54,7 @@ def page_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     """Each valid request's page of bronze in arrival order, with the totals, ``row_no`` and the ``record``.
 
     A page past the end keeps one row for its totals. Rows are counted per range of ``seq``, and only the
-    ranges that hold a requested row are sorted.
+    ranges that hold a requested row are read and sorted.
     """
     order = ArrivalOrder(bronze)
     rows_before = order.measure()["rows"]
@@ -67,39 +68,6 @@ def page_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     first, last = F.expr("(page - 1L) * page_size + 1"), F.expr("least(1L * page * page_size, total_records)")
     wanted = pages.withColumn("row_no", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
 
-    ranges = wanted.dropna(subset="row_no").select(range_of(F.col("row_no"), rows_before[1:]).alias("range"))
-    rows = bronze.select("seq", order.range, F.struct("*").alias("record"))
-    numbered = with_key_in(rows, ranges, "range").select(order.position().alias("row_no"), "record")
-    return lookup(wanted, numbered, "row_no", "left")
-
-
-def filter_films(bronze: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's page of the films that pass its filters, in arrival order, numbered as ``match_no``.
-
-    A null filter passes everything. A film is offered under its own country and language and under null for
-    each, so that it meets only the requests for its market. Requests with equal filters share their work.
-    """
-    filters = ["country", "language", "min_score", "start_date", "end_date"]
-    paged = valid_pages(requests)
-    searches = paged.groupBy(*filters).agg(F.min("request_id").alias("search_id"))
-    pages = lookup(paged, searches, filters).select("request_id", "search_id", "skip", "take")
-
-    film = F.struct(
-        "name",
-        release_date().alias("release_date"),
-        "country",
-        F.col("orig_lang").alias("language"),
-        "score",
-        "revenue",
-    )
-    offers = bronze.select("seq", balanced_ranges(bronze, "seq").alias("range"), film.alias("film"))
-    for market in ("country", "language"):
-        offers = offers.withColumn(market, F.explode(F.array_distinct(F.array(f"film.{market}", F.lit(None)))))
-    matches = lookup(offers, searches, ["country", "language"]).where(
-        "(min_score IS NULL OR film.score >= min_score)"
-        " AND (start_date IS NULL OR film.release_date >= start_date)"
-        " AND (end_date IS NULL OR film.release_date <= end_date)"
-    )
-    by_arrival = Ordering(group=("search_id",), ranges=("range",), by=("seq",))
-    on_page = by_arrival.pages(matches.select("search_id", "range", "seq", "film"), pages, "match_no")
-    return on_page.select("request_id", "match_no", "seq", "film.*")
+    ranges = wanted.dropna(subset="row_no").agg(F.collect_set(range_of(F.col("row_no"), rows_before[1:]))).first()[0]
+    rows = bronze.where(order.in_ranges(ranges)).select("seq", order.range, F.struct("*").alias("record"))
+    return lookup(wanted, rows.select(order.position().alias("row_no"), "record"), "row_no", "left")

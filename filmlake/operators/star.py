@@ -19,7 +19,7 @@ from filmlake.functions.numbers import profit
 from filmlake.operators.keyed import lookup, union_all
 from filmlake.operators.ordering import ArrivalOrder, Ordering
 from filmlake.runtime import materialize
-from filmlake.schemas import SILVER_KEYS
+from filmlake.schemas import FILM_FIELDS, SILVER_KEYS
 
 Tables = Mapping[str, DataFrame]
 
@@ -58,10 +58,11 @@ class StarBuilder:
         self._stored = extending
         self._last_keys = dict.fromkeys(SILVER_KEYS, 0) | (_last_keys(extending) if extending else {})
         self._order = ArrivalOrder(films, genre=F.size(genre_links()), crew=F.size(credited_names()))
+        self._base: DataFrame | None = None
 
-    def count_links(self) -> None:
-        """Count films and links in one pass, which spares each film-level table a pass of its own."""
-        self._order.measure("genre", "crew")
+    def store_base(self) -> None:
+        """Number the films and their links in one sort and store them, for all film-level tables to derive from."""
+        self._base = materialize(self._numbered("genre", "crew"))
 
     def dimension(self, table: str) -> DataFrame:
         """One of `DIMENSIONS`. Null is a member like any other."""
@@ -133,15 +134,13 @@ class StarBuilder:
         return rows.withColumns(date_parts("date_x")) if table == "dim_date" else rows
 
     def _keyed_films(self, dimensions: Tables, *columns: str) -> DataFrame:
-        films = self._films.select(
-            "seq",
-            self._order.range,
+        films = self._numbered().select(
+            "movie_id",
             release_date().alias("date_x"),
             F.col("orig_lang").alias("language_name"),
             F.col("country").alias("country_name"),
             *columns,
         )
-        films = films.withColumn("movie_id", self._movie_id())
         for table in FILM_DIMENSIONS:
             member = DIMENSIONS[table].member
             films = lookup(films, dimensions[table].select(member, SILVER_KEYS[table]), member)
@@ -149,14 +148,19 @@ class StarBuilder:
 
     def _links(self, table: str, source: str, items: Column) -> DataFrame:
         """One numbered ``item`` per list element. Films are numbered, so the links are never sorted."""
-        films = self._films.select("seq", self._order.range, source)
-        counted = films.withColumns({"before": self._order.sum_before(source), "movie_id": self._movie_id()})
-        links = counted.select("movie_id", "before", F.posexplode(items).alias("position", "item"))
-        link_id = F.col("before") + F.col("position") + (self._last_keys[table] + 1)
+        before = f"{source}_links_before"
+        links = self._numbered(source).select("movie_id", before, F.posexplode(items).alias("position", "item"))
+        link_id = F.col(before) + F.col("position") + (self._last_keys[table] + 1)
         return links.select(link_id.alias(SILVER_KEYS[table]), "movie_id", "item")
 
-    def _movie_id(self) -> Column:
-        return self._order.position() + self._last_keys["dim_movie"]
+    def _numbered(self, *lists: str) -> DataFrame:
+        """The films with their ``movie_id``, and with how many links of the given lists come before theirs."""
+        if self._base is not None:
+            return self._base
+        self._order.measure(*lists)
+        movie_id = (self._order.position() + self._last_keys["dim_movie"]).alias("movie_id")
+        before = (self._order.sum_before(source).alias(f"{source}_links_before") for source in lists)
+        return self._films.select("seq", self._order.range, *FILM_FIELDS).select(movie_id, *before, *FILM_FIELDS)
 
 
 FILM_TABLES = {

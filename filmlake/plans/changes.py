@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.jobs import change, load
-from filmlake.jobs.refresh import GOLD, INDEX, SILVER
+from filmlake.jobs import change, load, maintenance
+from filmlake.jobs.refresh import GOLD, INDEX, SILVER, catch_up
 from filmlake.jobs.restore import restore_bronze
 from filmlake.operators import changes, gold, preview
 from filmlake.operators.history import field_changes
@@ -61,12 +62,9 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update batch, refresh all layers, and return bronze with a flag on the rewritten rows."""
-    lake = stocked_lake(spark, data_dir, [INDEX])
-    before = lake.bronze.version()
-    change.update_records(lake, read_input(spark, data_dir, "update_requests"))
-    rewritten = lake.bronze.changes_since(before).added.select("seq", F.lit(True).alias("changed"))
-    stored = lake.bronze.read().select("seq", "uuid", *FILM_FIELDS)
-    return stored.join(rewritten, "seq", "left").fillna({"changed": False})
+    lake, now = stocked_lake(spark, data_dir, [INDEX]), datetime.now(timezone.utc)
+    change.update_records(lake, read_input(spark, data_dir, "update_requests"), now=now)
+    return lake.bronze.read().select("seq", "uuid", *FILM_FIELDS, (F.col("updated_at") == now).alias("changed"))
 
 
 def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +75,10 @@ def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _apply_period(lake: Lake, data_dir: str, layers: Sequence[str]) -> None:
-    """Inserts, then updates, then deletes. The layers take all three in one refresh at the end."""
+    """Inserts, then updates, then deletes, with the ``layers`` following each of them."""
     creates, updates, deletes = _requests(lake.spark, data_dir)
-    load.create_records(lake, creates, refresh=())
-    change.update_records(lake, updates, refresh=())
+    load.create_records(lake, creates, refresh=layers)
+    change.update_records(lake, updates, refresh=layers)
     change.delete_records(lake, deletes, refresh=layers)
 
 
@@ -88,7 +86,8 @@ def gold_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gold figure before and after a whole period's inserts, updates and deletes."""
     lake = stocked_lake(spark, data_dir, [GOLD])
     before = lake.read_gold()
-    _apply_period(lake, data_dir, [SILVER, GOLD])
+    _apply_period(lake, data_dir, ())
+    catch_up(lake, [SILVER, GOLD])
     return gold.side_by_side(amount_before=before, amount_after=lake.read_gold())
 
 
@@ -102,10 +101,16 @@ def index_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the bronze rows with unclean text or a stale id, move their documents, and return those rows."""
+    lake, now = stocked_lake(spark, data_dir, [INDEX]), datetime.now(timezone.utc)
+    change.repair_bronze(lake, refresh=[INDEX], now=now)
+    return lake.bronze.read().where(F.col("updated_at") == now).select("seq", "uuid", *FILM_FIELDS)
+
+
+def merge_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the copies of each film, refresh all layers, and return bronze with the rows that each film had."""
     lake = stocked_lake(spark, data_dir, [INDEX])
-    before = lake.bronze.version()
-    change.repair_bronze(lake, refresh=[INDEX])
-    return lake.bronze.changes_since(before).added.select("seq", "uuid", *FILM_FIELDS)
+    absorbed = maintenance.merge_duplicates(lake).groupBy("merged_into").agg(F.count("*") + 1).toDF("seq", "source_rows")
+    return lake.bronze.read().select("seq", "uuid", *FILM_FIELDS).join(absorbed, "seq", "left").fillna(1, "source_rows")
 
 
 def field_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

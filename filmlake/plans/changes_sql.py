@@ -186,3 +186,20 @@ RESOLVE_RENAME_CHAINS = statement(
                   QUALIFY ordinal = min(ordinal) OVER (PARTITION BY seq)))""",
     ),
 )
+
+_AS_STORED = ("uuid", "name", "orig_title", "overview", "date_x")
+
+
+def _merged(field: str) -> str:
+    known = "" if field in _AS_STORED else f" FILTER ({field} IS NOT NULL)"
+    return f"first({field} ORDER BY seq){known} AS {field}"
+
+
+MERGE_DUPLICATE_FILMS = statement(
+    f"""SELECT min(seq) AS seq, {", ".join(map(_merged, ("uuid", *FILM_FIELDS)))}, count(*) AS source_rows
+    FROM (SELECT *, {sql.released("date_x")} AS released,
+                 {sql.each(sql.terms("$") + " AS $_terms", ("name", "orig_title", "overview"))} FROM stored)
+    GROUP BY released, name_terms, orig_title_terms, overview_terms,
+        if(released IS NULL OR len(name_terms) = 0 OR len(overview_terms) = 0, seq, NULL)""",
+    STORED,
+)

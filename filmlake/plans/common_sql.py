@@ -7,7 +7,7 @@ A block is a tuple of common table expressions that includes all it depends on.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from filmlake.schemas import FILM_FIELDS, LIST_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 
@@ -139,13 +139,18 @@ DOCUMENTS = (
         FROM films f QUALIFY seq = max(seq) OVER (PARTITION BY uuid))""",
 )
 
-POSTINGS = DOCUMENTS + (
-    """field_texts AS (
-        SELECT id, unnest(['name', 'overview', 'genres', 'country', 'language']) AS field,
-            unnest([5, 4, 3, 2, 1]) AS weight,
-            unnest([name, overview, array_to_string(genres, ' '), country, language]) AS text
-        FROM collection)""",
-    f"""postings AS (
-        SELECT term, id, field, weight, count(*)::INT AS frequency
-        FROM (SELECT id, field, weight, unnest({terms("text")}) AS term FROM field_texts) GROUP BY ALL)""",
-)
+
+def postings_of(weights: Mapping[str, int]) -> Block:
+    texts = ", ".join("array_to_string(genres, ' ')" if field == "genres" else field for field in weights)
+    return DOCUMENTS + (
+        f"""field_texts AS (
+            SELECT id, unnest({list(weights)}) AS field, unnest({list(weights.values())}) AS weight,
+                unnest([{texts}]) AS text
+            FROM collection)""",
+        f"""postings AS (
+            SELECT term, id, field, weight, count(*)::INT AS frequency
+            FROM (SELECT id, field, weight, unnest({terms("text")}) AS term FROM field_texts) GROUP BY ALL)""",
+    )
+
+
+POSTINGS = postings_of({"name": 5, "overview": 4, "genres": 3, "country": 2, "language": 1})

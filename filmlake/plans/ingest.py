@@ -9,6 +9,8 @@ from filmlake.functions.numbers import to_number
 from filmlake.jobs import load
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators import admission, cleaning, records
+from filmlake.operators.extras import extra_cells
+from filmlake.operators.framing import file_type, pieces_of
 from filmlake.operators.keyed import last_per_key
 from filmlake.plans.staging import lake_and_uploads, landed_uploads, spread_bronze, stocked_lake
 from filmlake.runtime import spread
@@ -20,13 +22,13 @@ from filmlake.sources.uploads import read_uploads
 
 def check_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's type, whether it can be loaded or why not, and its number of records."""
-    checked = records.check_files(spread(read_input(spark, data_dir, "upload_files"), "file_id"))
-    return checked.selectExpr("file_id", "file_type", "verdict AS status", "bigint(records) AS records")
+    checked = records.check_files(pieces_of(read_input(spark, data_dir, "upload_files")))
+    return records.file_verdicts(checked).selectExpr("file_id", "file_type", "verdict AS status", "records")
 
 
-def _uploaded_records(spark: SparkSession, data_dir: str, file_type: str) -> DataFrame:
-    files = read_uploads(spark, landed_uploads(spark, data_dir)).where(records.file_type() == file_type)
-    return records.file_records(records.check_files(files)).select("file_id", "record_no", *FILM_FIELDS)
+def _uploaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    rows = records.file_records(records.check_files(read_uploads(spark, landed_uploads(spark, data_dir))))
+    return rows.where(file_type() == kind).select("file_id", "record_no", *FILM_FIELDS)
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def append_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads and return the cells of the columns by which bronze grew."""
     lake, folder = lake_and_uploads(spark, data_dir)
     origins = load.load_files(lake, folder, refresh=()).added.select("seq", "file_id", "record_no")
-    return origins.join(admission.extra_cells(lake.bronze.read()), "seq").drop("seq")
+    return origins.join(extra_cells(lake.bronze.read()), "seq").drop("seq")
 
 
 def ingest_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +103,8 @@ def create_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_only_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the insert requests and return the documents that this adds to the index, with their origin."""
     lake = stocked_lake(spark, data_dir, [INDEX])
-    before = lake.index.documents.version()
+    before = lake.index.documents.read()
     loaded = load.create_records(lake, read_input(spark, data_dir, "create_requests"), refresh=[INDEX])
     origins = loaded.added.select(F.col("uuid").alias("id"), "seq", "request_id", "record_no")
-    added = lake.index.documents.changes_since(before).added
+    added = lake.index.documents.read().join(before, "id", "left_anti")
     return last_per_key(origins, "id", "seq").drop("seq").join(added, "id", "right")

@@ -56,3 +56,14 @@ RESUME_INTERRUPTED_LOAD = statement(
     sql.films_of("grown"),
     sql.DOCUMENTS,
 )
+
+INIT_GOLD_DATABASE = statement(
+    """SELECT layout.*, 0::BIGINT AS rows_at_start, count(group_key) AS rows_published,
+        rows_published AS rows_after_restart
+    FROM (VALUES ('revenue_by_genre', 'genre_name,total_revenue,updated_at', 'genre_name'),
+                 ('avg_score_by_year', 'year,avg_score,updated_at', 'year')
+         ) layout(gold_table, column_names, primary_key)
+    LEFT JOIN gold USING (gold_table) GROUP BY 1, 2, 3""",
+    FILMS,
+    sql.gold_of(),
+)

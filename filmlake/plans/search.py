@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from filmlake.jobs import indexing
 from filmlake.jobs.refresh import INDEX, full_refresh
 from filmlake.operators.cleaning import renormalize
-from filmlake.operators.keyed import with_key_in
 from filmlake.plans.staging import new_lake, stocked_lake
 from filmlake.schemas import DOCUMENT_FIELDS, DOCUMENT_NUMBERS
 from filmlake.search import documents, imports, postings, ranking
@@ -138,11 +137,7 @@ def soft_delete_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids on which the index, after all import lines, differs from what bronze says it should hold.
-
-    Only an id that some line names can differ, so no other documents are built.
-    """
-    lines = imports.conform(read_input(spark, data_dir, "document_imports")).where(F.col("verdict") == imports.OK)
-    named = with_key_in(read_bronze(spark, data_dir), lines.select(F.col("id").alias("uuid")), "uuid")
-    expected = documents.documents_of(named)
-    return documents.drift(expected, imports.apply_folds(expected, imports.fold_lines(lines)).where("remains"))
+    """The ids on which the index, after all import lines, differs from what bronze says it should hold."""
+    lake = _indexed_lake(spark, data_dir)
+    indexing.import_documents(lake, read_input(spark, data_dir, "document_imports"))
+    return indexing.audit_index(lake)

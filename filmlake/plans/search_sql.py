@@ -40,12 +40,12 @@ REBUILD_SEARCH_INDEX = statement(
 )
 
 
-def _hits(cost: str, searched: str = "collection") -> Block:
+def hits_of(cost: str, searched: str = "collection", requests: str = "search_requests") -> Block:
     """All ``hits`` of each request, for a ``cost`` of matching a word with a term, and the ``paged`` ones."""
     return (
         f"""query_words AS (
             SELECT request_id, len(words) AS word_count, generate_subscripts(words, 1) AS slot, unnest(words) AS word
-            FROM (SELECT request_id, {sql.terms("query_text")} AS words FROM search_requests))""",
+            FROM (SELECT request_id, {sql.terms("query_text")} AS words FROM {requests}))""",
         f"""word_matches AS (
             SELECT *, {cost} AS cost FROM query_words, (SELECT DISTINCT term FROM postings) WHERE cost >= 0)""",
         f"""hits AS (
@@ -55,11 +55,11 @@ def _hits(cost: str, searched: str = "collection") -> Block:
             WHERE id IN (SELECT id FROM {searched})
             GROUP BY request_id, id, word_count HAVING count(*) = word_count
             UNION ALL
-            SELECT request_id, id, 0, 0 FROM search_requests, {searched} WHERE {sql.stripped("query_text")} = '*')""",
-        """paged AS (
+            SELECT request_id, id, 0, 0 FROM {requests}, {searched} WHERE {sql.stripped("query_text")} = '*')""",
+        f"""paged AS (
             SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY cost, weight DESC, id) AS hit_rank,
                 id, cost, weight, count(*) OVER (PARTITION BY request_id) AS total_hits
-            FROM hits JOIN search_requests USING (request_id)
+            FROM hits JOIN {requests} USING (request_id)
             WHERE coalesce(page_limit, 10) >= 1 AND coalesce(page_offset, 0) >= 0
             QUALIFY (hit_rank - 1) // coalesce(page_limit, 10)
                 = coalesce(page_offset, 0) // coalesce(page_limit, 10))""",
@@ -74,12 +74,12 @@ def _one_byte_each(text: str) -> str:
 _TYPOS = "((length(word) >= 4)::INT + (length(word) >= 7)::INT)"
 _DISTANCE = f"""if(strlen(word || term) = length(word || term), levenshtein(word, term),
     levenshtein({_one_byte_each("word")}, {_one_byte_each("term")}))"""
-_LOOSE_COST = f"""CASE WHEN term = word THEN 0 WHEN slot = word_count AND starts_with(term, word) THEN 1
+LOOSE_COST = f"""CASE WHEN term = word THEN 0 WHEN slot = word_count AND starts_with(term, word) THEN 1
     WHEN abs(length(term) - length(word)) > {_TYPOS} THEN NULL
     WHEN {_DISTANCE} <= {_TYPOS} THEN 1 + {_DISTANCE} END"""
 
-_EXACT_HITS = FILMS + POSTINGS + _hits("if(term = word, 0, NULL)")
-_LOOSE_HITS = FILMS + POSTINGS + _hits(_LOOSE_COST)
+_EXACT_HITS = FILMS + POSTINGS + hits_of("if(term = word, 0, NULL)")
+_LOOSE_HITS = FILMS + POSTINGS + hits_of(LOOSE_COST)
 
 SEARCH_KEYWORDS = statement(
     "SELECT request_id, hit_rank, id, name, weight, total_hits FROM paged JOIN collection USING (id)", _EXACT_HITS
@@ -100,7 +100,7 @@ SEARCH_LIVE_MOVIES = statement(
     POSTINGS,
     DELETES,
     ("live AS (FROM collection WHERE id NOT IN (SELECT id FROM deletes))",),
-    _hits(_LOOSE_COST, "live"),
+    hits_of(LOOSE_COST, "live"),
 )
 
 SEARCH_FACETS = statement(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.jobs.indexing import export_films
 from filmlake.operators import serving
+from filmlake.operators.filtering import filter_films
 from filmlake.runtime import scratch_path
 from filmlake.search.documents import documents_of
 from filmlake.sources.inputs import read_bronze, read_input
@@ -27,7 +28,7 @@ def page_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of films for each request with optional filters on market, score and release date."""
-    return serving.filter_films(read_bronze(spark, data_dir), read_input(spark, data_dir, "filter_requests"))
+    return filter_films(read_bronze(spark, data_dir), read_input(spark, data_dir, "filter_requests"))
 
 
 def export_movies_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,9 @@ def build_silver_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_star_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw feed into a lake with a stored star, and return the members that this appends to it."""
     lake = stocked_lake(spark, data_dir, [SILVER])
-    before = {name: table.version() for name, table in lake.silver.items()}
+    before = list_members(lake.read_silver())
     load_batches(lake, read_input(spark, data_dir, "raw_movies"), refresh=[SILVER])
-    return list_members({name: table.changes_since(before[name]).added for name, table in lake.silver.items()})
+    return list_members(lake.read_silver()).join(before, ["dimension", "member_id"], "left_anti")
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake import schemas
 from filmlake.runtime import in_parallel
 from filmlake.search.postings import FIELD_WEIGHTS, postings_of
-from filmlake.sources.filesystem import Bookmark
 from filmlake.sources.table import Table
 
 # A Bloom filter lets a page of hits skip the row groups that have none of its documents.
@@ -28,7 +27,7 @@ class SearchIndex:
 
     Postings stay in the partition of their document, so a common term burdens no single task. The files of both
     tables are laid out so that a search can skip most of them, and the distinct terms are stored beside them so
-    that typo matching need not read the postings.
+    that typo matching need not read the postings. After changes some of them have lost their postings.
     """
 
     def __init__(self, spark: SparkSession, path: str, weights: Mapping[str, int] = FIELD_WEIGHTS):
@@ -40,37 +39,23 @@ class SearchIndex:
         self.postings = Table(
             spark, f"{path}/postings", schemas.POSTINGS, key="id", sorted_by="term", parquet_options=_POSTING_FILES
         )
-        self._terms = Table(spark, f"{path}/terms", "term string")
-        self._terms_cover = Bookmark(spark, f"{path}/terms/postings_version")
+        self.terms = Table(spark, f"{path}/terms", "term string")
 
     def replace(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content of the index."""
         self.documents.replace(documents)
         self.postings.replace(postings_of(self.documents.read(), self.weights))
-        self._store_terms()
+        self.terms.replace(self.postings.read().select("term").distinct())
 
     def merge(self, ids: DataFrame, documents: DataFrame) -> None:
         """Remove the documents with the given ``id`` values, with their postings, and add ``documents``.
 
         Doing so twice has the same effect as once, provided that ``ids`` covers the added documents.
         """
+        postings = postings_of(documents, self.weights)
         in_parallel(
             self.spark,
             lambda: self.documents.merge(ids, documents),
-            lambda: self.postings.merge(ids, postings_of(documents, self.weights)),
+            lambda: self.postings.merge(ids, postings),
+            lambda: self.terms.append(postings.select("term").subtract(self.terms.read())),
         )
-        self.documents.compact_if_due()
-        if self.postings.compact_if_due():
-            self._store_terms()
-
-    def terms(self) -> DataFrame:
-        """Every ``term`` that has a posting. A few may repeat, or have lost their postings since."""
-        covered = self._terms_cover.get()
-        changes = None if covered is None else self.postings.changes_since(covered)
-        if changes is None:
-            return self.postings.read().select("term").distinct()
-        return self._terms.read().union(changes.added.select("term").distinct())
-
-    def _store_terms(self) -> None:
-        self._terms.replace(self.postings.read().select("term").distinct())
-        self._terms_cover.advance(self.postings.version())

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import UNKNOWN
 from filmlake.functions.numbers import total
-from filmlake.operators.keyed import few_values, narrowed_to
-from filmlake.operators.ordering import Ordering
+from filmlake.operators.keyed import few_values, narrowed_to, salted_lookup
+from filmlake.operators.ordering import Ordering, range_count, range_of
 from filmlake.operators.serving import valid_pages
 from filmlake.runtime import materialize
 from filmlake.search.documents import as_films
@@ -24,8 +24,8 @@ from filmlake.search.index import SearchIndex
 from filmlake.search.matching import MATCH_ALL, distinct_queries, exact_matches, loose_matches, query_words
 from filmlake.search.postings import FIELD_WEIGHTS, postings_of
 
-# Hits of equal score are split into ranges by this many leading characters of their id: 4,096 for UUIDs.
-_ID_RANGE_LENGTH = 3
+# Hits of equal score are split into up to this many ranges of their ids.
+_MOST_ID_RANGES = 4_096
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Collection:
 
     @classmethod
     def stored_in(cls, index: SearchIndex) -> Collection:
-        return cls(index.documents.read(), index.postings.read(), index.terms(), index.weights)
+        return cls(index.documents.read(), index.postings.read(), index.terms.read(), index.weights)
 
     @classmethod
     def of(cls, documents: DataFrame, weights: Mapping[str, int] = FIELD_WEIGHTS) -> Collection:
@@ -54,25 +54,31 @@ class Collection:
         return replace(self, documents=live, postings=self.postings.join(marked, "id", "left_anti"))
 
     def postings_for(self, matches: DataFrame) -> DataFrame:
-        """(term, id, weight) for at least the terms of ``matches``. Every document has ``*``, with weight 0."""
+        """(term, id, weight) for at least the terms of ``matches``."""
         wanted = few_values(matches, "term")
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
         searched = narrowed_to(self.postings, "term", wanted).where(F.col("field").isin(*self.weights))
-        postings = searched.select("term", "id", weights[F.col("field")].alias("weight"))
-        if wanted is None or MATCH_ALL in wanted:
-            postings = postings.union(self.documents.select(F.lit(MATCH_ALL), "id", F.lit(0)))
-        return postings
+        return searched.select("term", "id", weights[F.col("field")].alias("weight"))
+
+    def with_match_all(self, hits: DataFrame, queries: DataFrame) -> DataFrame:
+        """Add the hits of the query ``*``, if it is asked, straight from the documents. Their figures are zero."""
+        asked = queries.where(F.col("words") == F.array(F.lit(MATCH_ALL))).select("query_id").collect()
+        if not asked:
+            return hits
+        zeros = {name: F.lit(0).cast(kind) for name, kind in hits.dtypes if name not in self.documents.columns}
+        return hits.union(self.documents.withColumns(zeros | {"query_id": F.lit(asked[0][0])}).select(hits.columns))
 
 
 def best_matches(collection: Collection, matches: DataFrame, best: Column) -> DataFrame:
     """Per query, document and query word, the least value of ``best`` over the word's matches there."""
-    # Partitioned by document once, a posting is not shuffled again for each query that it serves.
-    matched = collection.postings_for(matches).repartition("id").join(matches, "term")
-    return matched.groupBy("id", "query_id", "word_count", "slot").agg(F.min(best).alias("best"))
+    word = ["id", "query_id", "word_count", "slot"]
+    matched = salted_lookup(collection.postings_for(matches), matches, ["term"], "id").select(*word, best.alias("best"))
+    # This one shuffle also serves the grouping by query and document that follows.
+    return matched.repartition("id", "query_id").groupBy(*word).agg(F.min("best").alias("best"))
 
 
 def find_hits(collection: Collection, queries: DataFrame, fuzzy: bool) -> DataFrame:
-    """All hits of the queries, as (id, query_id, cost, weight)."""
+    """All hits of the queries other than ``*``, as (id, query_id, cost, weight)."""
     words = query_words(queries)
     matches = materialize(loose_matches(words, collection.terms)) if fuzzy else exact_matches(words)
 
@@ -95,7 +101,9 @@ def paged_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_hits(hits: DataFrame, pages: DataFrame, score: Sequence[Column]) -> DataFrame:
     """Each request's page of its query's hits, by rising ``score`` and id, with hit_rank and total_hits."""
     ranges = {f"_score_{index}": part for index, part in enumerate(score)}
-    ranges["_id_range"] = F.substring("id", 1, _ID_RANGE_LENGTH)
+    sample = hits.orderBy(F.xxhash64("id", "query_id")).select("id")
+    bounds = {one for (one,) in sample.take(min(range_count(hits.sparkSession), _MOST_ID_RANGES))}
+    ranges["_id_range"] = range_of(F.col("id"), sorted(bounds))
     by_score = Ordering(group=("query_id",), ranges=tuple(ranges), by=("id",))
     on_page = by_score.pages(hits.withColumns(ranges), pages, "hit_rank")
     return on_page.drop(*ranges).withColumnRenamed("group_rows", "total_hits")
@@ -107,7 +115,7 @@ def search(collection: Collection, requests: DataFrame, fuzzy: bool = True) -> D
     ``fuzzy`` tolerates typos and an unfinished last word. Requests with invalid paging get no rows.
     """
     queries, pages = paged_queries(requests)
-    hits = materialize(find_hits(collection, queries, fuzzy))
+    hits = collection.with_match_all(materialize(find_hits(collection, queries, fuzzy)), queries)
     ranked = page_hits(hits, pages, [F.col("cost"), -F.col("weight")])
     return ranked.select("request_id", "hit_rank", "id", "cost", "weight", "total_hits")
 
@@ -131,7 +139,7 @@ def facets(collection: Collection, requests: DataFrame, fuzzy: bool = False) ->
         F.array(facet("language", F.col("language")), facet("country", F.col("country")), facet("year", year)),
     )
     described = collection.documents.select("id", "revenue", values.alias("facets"))
-    hits = find_hits(collection, queries, fuzzy).join(described, "id")
+    hits = collection.with_match_all(find_hits(collection, queries, fuzzy), queries).join(described, "id")
     counts = (
         hits.select("query_id", "revenue", F.inline_outer("facets"))
         .groupBy("query_id", "facet", "facet_value")

@@ -35,6 +35,7 @@ def search_by_relevance(
     matches = _plausible_matches(collection, queries, alternatives)
     hits = _first_successful_attempt(materialize(_attempts(collection, matches)))
     scored = materialize(_with_closeness(hits.join(collection.documents, "id"), list(collection.weights)))
+    scored = collection.with_match_all(scored, queries)
     score = [F.col("cost"), F.isnull("gap"), F.coalesce("gap", F.lit(0)), ~F.col("exact"), -F.col("weight")]
     signals = ("dropped_words", "typos", "gap", "exact", "weight")
     return page_hits(scored, pages, score).select("request_id", "hit_rank", "id", "name", *signals, "total_hits")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-# Truncating keeps a table's keys and grants. numPartitions bounds the number of connections.
-_WRITE_DEFAULTS = {"truncate": "true", "batchsize": "10000", "numPartitions": "4"}
+# numPartitions bounds the number of connections.
+_WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "4"}
+_SQL_TYPES = {"string": "VARCHAR(32672)", "int": "INTEGER", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
@@ -26,9 +30,38 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:gold_{uuid.uuid4().hex};create=true")
 
+    def create(self, spark: SparkSession, table: str, columns: str, primary_key: str) -> None:
+        """Create ``table`` empty, with the ``columns`` given as Spark DDL, unless it exists."""
+        if self.layout(spark, table) is None:
+            typed = (f'"{one.name}" {_SQL_TYPES[one.dataType.simpleString()]}' for one in StructType.fromDDL(columns))
+            with self._connection(spark, table) as connection, closing(connection.createStatement()) as statement:
+                statement.executeUpdate(f'CREATE TABLE {table} ({", ".join(typed)}, PRIMARY KEY ("{primary_key}"))')
+
+    def layout(self, spark: SparkSession, table: str) -> tuple[list[str], list[str]] | None:
+        """The columns of ``table`` and those of its primary key, as the database reports them; None if it is missing."""
+        with self._connection(spark, table) as connection:
+            catalogue, schema = connection.getMetaData(), connection.getSchema()
+            name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
+            columns = _column_names(catalogue.getColumns(None, schema, name, None))
+            return (columns, _column_names(catalogue.getPrimaryKeys(None, schema, name))) if columns else None
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of ``table``, which is created if it is missing."""
-        rows.write.jdbc(self.url, table, mode="overwrite", properties={**_WRITE_DEFAULTS, **self.options})
+        # Truncating keeps a table's keys and grants. But Derby's keys take "Drama" and "Drama " for the same.
+        truncate = {"truncate": str(not self.url.startswith("jdbc:derby:"))}
+        rows.write.jdbc(self.url, table, mode="overwrite", properties={**_WRITE_DEFAULTS, **truncate, **self.options})
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
+
+    def _connection(self, spark: SparkSession, table: str) -> closing:
+        """A connection made the way Spark makes its own, so that the same options and jars apply."""
+        given = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": table})
+        options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(given)
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return closing(dialect.createConnectionFactory(options).apply(-1))
+
+
+def _column_names(result: JavaObject) -> list[str]:
+    with closing(result):
+        return [result.getString("COLUMN_NAME").lower() for _ in iter(result.next, False)]

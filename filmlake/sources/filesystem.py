@@ -36,14 +36,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    entries = system.listStatus(location)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call rather than one per file."""
-    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")
-    return uris.split(" ") if uris else []
+def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
+    """The names of the folders directly inside ``parent`` that hold a file of the given name."""
+    system, pattern = locate(spark, f"{parent}/*/{file_name}")
+    return [path.split("/")[-2] for path in _paths(spark, system.globStatus(pattern))]
+
+
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one call rather than one per entry."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table of ``uri``. The list stays in the JVM, which holds it for the scan anyway."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import schemas
+from filmlake.operators.extras import widened
 from filmlake.search.index import SearchIndex
 from filmlake.search.postings import FIELD_WEIGHTS
 from filmlake.sources import filesystem
@@ -55,6 +56,15 @@ class Lake:
     def bookmark(self, name: str) -> Bookmark:
         return Bookmark(self.spark, f"{self.root}/state/{name}")
 
+    def tables(self) -> dict[str, Table]:
+        """The bronze, silver, gold and index tables by name."""
+        index = {"documents": self.index.documents, "postings": self.index.postings, "terms": self.index.terms}
+        return {"bronze_movies": self.bronze, **self.silver, **self.gold, **index}
+
+    def read_bronze(self, extra_columns: Iterable[str] | None = None) -> DataFrame:
+        """Bronze with the given columns that senders have brought beyond the film fields, by default all."""
+        return widened(self.bronze.read(), extra_columns)
+
     def read_silver(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.silver.items()}
 
@@ -72,6 +82,6 @@ class Lake:
 
     def register_views(self) -> None:
         """Make the current bronze, silver and gold tables available to ``spark.sql`` under their names."""
-        tables = {"bronze_movies": self.bronze.read(), **self.read_silver(), **self.read_gold()}
+        tables = {"bronze_movies": self.read_bronze(), **self.read_silver(), **self.read_gold()}
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)

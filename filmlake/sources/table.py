@@ -1,4 +1,4 @@
-"""Parquet tables that are never overwritten in place.
+"""Parquet tables whose writes count only once they are complete.
 
 Overwriting Parquet deletes the old files before the new ones exist, and it rewrites a whole table to change
 one row. Here each write is an ordinary ``DataFrame.write.parquet`` into a new numbered folder::
@@ -6,6 +6,7 @@ one row. Here each write is an ordinary ``DataFrame.write.parquet`` into a new n
     bronze_movies/000001-full      all rows (or -link: the path of existing Parquet data that holds them)
     bronze_movies/000002-append    further rows
     bronze_movies/000003-merge     keys whose earlier rows no longer count, and further rows
+    bronze_movies/000004-packed    the rows of all small files so far, and which folders still have large ones
 
 A folder counts once Spark has marked it with ``_SUCCESS``, so a failed write leaves the table as it was, and
 a DataFrame that was read earlier keeps its rows. A table has one writer at a time. Nothing is ever deleted.
@@ -13,44 +14,38 @@ a DataFrame that was read earlier keeps its rows. A table has one writer at a ti
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from filmlake.functions.numbers import finite
+from filmlake.operators.keyed import union_all
 from filmlake.sources import filesystem
 
-FULL, LINK, APPEND, MERGE = "full", "link", "append", "merge"
-# Beyond this many folders, small files and removed rows slow reads enough for a rewrite to pay off.
-WRITES_BEFORE_COMPACTION = 100
+FULL, LINK, PACKED, APPEND, MERGE = "full", "link", "packed", "append", "merge"
+TARGET_FILE_BYTES = 128 * 2**20
 
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{LINK}|{APPEND}|{MERGE})")
+_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{LINK}|{PACKED}|{APPEND}|{MERGE})")
 # Appends and merges carry their version in each row, and merges flag the rows that only name a removed key.
 _VERSION, _REMOVED = "_version", "_removed"
 
+# The folders of the table, or the path of adopted data, each with the size from which its files count.
+_Sources = dict[str, int]
 
-@dataclass(frozen=True, order=True)
-class _Write:
-    version: int
-    kind: str
-    path: str
 
+def _number(folder: str) -> int:
+    return int(folder.partition("-")[0])
 
-@dataclass(frozen=True)
-class Changes:
-    """The rows ``added`` to a table after some version, and the rows of that version ``removed`` since."""
 
-    added: DataFrame
-    removed: DataFrame | None
-
-    @property
-    def append_only(self) -> bool:
-        return self.removed is None
+def _kind(source: str) -> str | None:
+    """What a folder of the table holds; None for adopted data."""
+    return name[2] if (name := _FOLDER_NAME.fullmatch(source)) else None
 
 
 class Table:
@@ -83,45 +78,15 @@ class Table:
 
     def version(self) -> int:
         """The number of the last complete write; 0 if there is none."""
-        newest = next(filter(self._is_complete, reversed(self._attempts())), None)
-        return newest.version if newest else 0
+        return max(map(_number, self._complete_folders()), default=0)
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now or as they were at ``version``. A missing table is empty."""
-        writes = self._live_writes(version)
-        if not writes:
-            return self._empty()
-        schema = self._schema_at(writes[-1])
-        base, *later = writes
-        rows = self._scan([base], schema)
-        if base.kind == LINK:
-            # Other writers may have stored a missing number as NaN or infinity.
-            numbers = [field.name for field in self._declared_schema if field.dataType == DoubleType()]
-            rows = rows.withColumns({name: finite(F.col(name)) for name in numbers})
-        if later:
-            rows = rows.unionByName(self._scan(later, schema).where(F.isnull(_REMOVED)))
-        if (removed := self._removed(later, schema)) is not None:
-            removed = removed.selectExpr(f"{self._key} AS _removed_key", f"{_VERSION} AS _removed_in")
-            outdated = F.expr(f"{self._key} = _removed_key AND coalesce({_VERSION}, 0) < _removed_in")
-            rows = rows.join(removed, outdated, "left_anti")
-        return rows.drop(_VERSION, _REMOVED)
-
-    def changes_since(self, version: int) -> Changes | None:
-        """The writes after ``version``; None if the whole table has been replaced since."""
-        writes = self._live_writes()
-        if not writes or writes[0].version > version:
-            return None
-        later = [write for write in writes if write.version > version]
-        if not later:
-            return Changes(self._empty(), None)
-        schema = self._schema_at(later[-1])
-        removed = self._removed(later, schema)
-        if removed is not None:
-            removed = self.read(version).join(removed.select(self._key), self._key, "left_semi")
-        return Changes(self._scan(later, schema).where(F.isnull(_REMOVED)).drop(_VERSION, _REMOVED), removed)
+    def read(self) -> DataFrame:
+        """The current rows. A missing table is empty."""
+        sources = self._sources()
+        return self._current_rows(sources).drop(_VERSION, _REMOVED) if sources else self._empty()
 
     def create(self) -> None:
         """Write the table empty and typed, unless it exists."""
@@ -129,99 +94,119 @@ class Table:
             self.replace(self._empty())
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(FULL, self._conform(rows, self._declared_schema))
+        self._write(self._next_folder(FULL), self._conform(rows, self._declared_schema))
 
     def adopt(self, source: str) -> None:
         """Replace the rows by existing Parquet data without copying it. The data must stay as it is."""
-        folder = self._next_write(LINK).path
-        filesystem.write_text(self.spark, f"{folder}/_SOURCE", filesystem.qualified(self.spark, source))
-        filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        folder = self._next_folder(LINK)
+        self._link(folder, {filesystem.qualified(self.spark, source): 0})
+        filesystem.write_text(self.spark, f"{self.path}/{folder}/_SUCCESS", "")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, aligned by column name; columns that they lack are null."""
-        writes = self._live_writes()
-        if not writes:
+        if sources := self._sources():
+            self._write(self._next_folder(APPEND), self._conform(rows, self._schema(sources)))
+        else:
             self.replace(rows)
-            return
-        self._write(APPEND, self._conform(rows, self._schema_at(writes[-1])))
 
     def merge(self, removed: DataFrame, added: DataFrame | None = None) -> None:
         """Drop all rows with a key in ``removed`` and add ``added``, in one write as small as the change."""
         self.create()
-        schema = self._schema_at(self._live_writes()[-1])
+        schema = self._schema(self._sources())
         rows = removed.select(self._key).to(schema).withColumn(_REMOVED, F.lit(True))
         if added is not None:
             rows = rows.unionByName(self._conform(added, schema), allowMissingColumns=True)
-        self._write(MERGE, rows)
+        self._write(self._next_folder(MERGE), rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Let ``rows`` take the place of the stored rows with their keys, compacting when that is due."""
-        if not self.exists():
+        """Let ``rows`` take the place of the stored rows with their keys."""
+        if self.exists():
+            self.merge(rows, rows)
+        else:
             self.replace(rows)
-            return
-        self.merge(rows, rows)
-        self.compact_if_due()
 
-    def compact_if_due(self) -> bool:
-        """Replace the table by its own rows if too many folders have piled up, and say whether it did."""
-        due = len(self._live_writes()) > WRITES_BEFORE_COMPACTION
-        if due:
-            self.replace(self.read())
-        return due
+    def small_files(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """How many of the data files are below half of the target size."""
+        sources = self._sources()
+        return self._files(sources).where(F.col("length") < target_bytes // 2).count() if sources else 0
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the `small_files`, if there are several, into files of about the target size. The others stay."""
+        if not (sources := self._sources()):
+            return
+        half = target_bytes // 2
+        small = F.when(F.col("length") < half, F.col("length"))
+        with_large_files = F.collect_set(F.when(small.isNull(), F.col("source")))
+        count, size, staying = self._files(sources).agg(F.count(small), F.sum(small), with_large_files).first()
+        if count < 2:
+            return
+        in_small_file = F.col("_metadata.file_size") < half
+        rows, folder = self._current_rows(sources, in_small_file), self._next_folder(PACKED if staying else FULL)
+        if not staying:
+            rows = rows.drop(_VERSION, _REMOVED)
+        else:
+            self._link(folder, {source: max(sources[source], half) for source in staying})
+            if (removals := self._removals(sources, in_small_file)) is not None:
+                rows = rows.unionByName(removals)
+        self._write(folder, rows.repartitionByRange(math.ceil(size / target_bytes), self._key or rows.columns[0]))
 
     def obsolete_folders(self) -> list[str]:
-        """Failed and superseded writes, which a retention job may remove once nothing reads old versions."""
-        live = self._live_writes()
-        return [write.path for write in self._attempts() if live and write < live[-1] and write not in live]
-
-    def _attempts(self) -> list[_Write]:
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return sorted(_Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in matches if name)
-
-    def _is_complete(self, write: _Write) -> bool:
-        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _live_writes(self, version: int | None = None) -> list[_Write]:
-        """The last complete full write up to ``version`` and the complete writes after it, oldest first."""
-        live: list[_Write] = []
-        for write in reversed(self._attempts()):
-            if (version is None or write.version <= version) and self._is_complete(write):
-                live.insert(0, write)
-                if write.kind in (FULL, LINK):
-                    return live
-        if live or version:
-            raise FileNotFoundError(f"{self.path} has lost folders that this read needs")
-        return live
-
-    def _next_write(self, kind: str) -> _Write:
-        version = max((write.version for write in self._attempts()), default=0) + 1
-        return _Write(version, kind, f"{self.path}/{version:06d}-{kind}")
-
-    def _write(self, kind: str, rows: DataFrame) -> None:
-        write = self._next_write(kind)
-        if kind != FULL:
-            rows = rows.withColumn(_VERSION, F.lit(write.version))
+        """Failed and superseded writes, which a retention job may remove once nothing reads them any more."""
+        needed, version = {*self._live_folders(), *self._sources()}, self.version()
+        return [f"{self.path}/{one}" for one in self._all_folders() if _number(one) < version and one not in needed]
+
+    def _all_folders(self) -> list[str]:
+        return list(filter(_kind, filesystem.list_names(self.spark, self.path)))
+
+    def _complete_folders(self) -> list[str]:
+        return sorted(filter(_kind, filesystem.folders_with(self.spark, self.path, "_SUCCESS")), key=_number)
+
+    def _next_folder(self, kind: str) -> str:
+        return f"{max(map(_number, self._all_folders()), default=0) + 1:06d}-{kind}"
+
+    def _live_folders(self) -> list[str]:
+        """The last complete folder that stands for all before it, and the complete ones after it."""
+        folders = self._complete_folders()
+        bases = [place for place, folder in enumerate(folders) if _kind(folder) in (FULL, LINK, PACKED)]
+        if folders and not bases:
+            raise FileNotFoundError(f"{self.path} has lost folders that a read needs")
+        return folders[max(bases, default=0) :]
+
+    def _sources(self) -> _Sources:
+        live, linked = self._live_folders(), {}
+        if live and _kind(live[0]) != FULL:
+            lines = filesystem.read_text(self.spark, f"{self.path}/{live[0]}/_SOURCE").split("\n")
+            linked = {source: int(size or 0) for source, _, size in (line.partition("\t") for line in lines)}
+        return linked | {folder: 0 for folder in live if _kind(folder) != LINK}
+
+    def _link(self, folder: str, sources: _Sources) -> None:
+        lines = "\n".join(f"{source}\t{size}" for source, size in sources.items())
+        filesystem.write_text(self.spark, f"{self.path}/{folder}/_SOURCE", lines)
+
+    def _write(self, folder: str, rows: DataFrame) -> None:
+        if _kind(folder) in (APPEND, MERGE):
+            rows = rows.withColumn(_VERSION, F.lit(_number(folder)))
         if self._sorted_by:
             rows = rows.sortWithinPartitions(self._sorted_by)
-        writer = rows.write.options(**self._parquet_options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(write.path)
-        self._schemas[write.path] = rows.schema
+        writer = rows.write.mode("append" if _kind(folder) == PACKED else "error").options(**self._parquet_options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._location(folder))
+        self._schemas = {folder: rows.schema}
 
-    def _data_path(self, write: _Write) -> str:
-        return filesystem.read_text(self.spark, f"{write.path}/_SOURCE") if write.kind == LINK else write.path
+    def _location(self, source: str) -> str:
+        return f"{self.path}/{source}" if _kind(source) else source
 
     @cached_property
     def _declared_schema(self) -> StructType:
         return StructType.fromDDL(self._columns or "struct<>")
 
-    def _schema_at(self, write: _Write) -> StructType:
+    def _schema(self, sources: _Sources) -> StructType:
         """Each write carries all columns known before it, so one footer tells the whole schema."""
         if not self._extensible:
             return self._declared_schema
-        if write.path not in self._schemas:
-            self._schemas[write.path] = self.spark.read.parquet(self._data_path(write)).schema
-        stored = self._schemas[write.path].toNullable()
-        return StructType([field for field in stored if field.name not in (_VERSION, _REMOVED)])
+        newest = list(sources)[-1]
+        stored = self._schemas.get(newest) or self.spark.read.parquet(self._location(newest)).schema
+        self._schemas = {newest: stored}
+        return StructType([field for field in stored.toNullable() if field.name not in (_VERSION, _REMOVED)])
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         if self._extensible:
@@ -232,10 +217,38 @@ class Table:
     def _empty(self) -> DataFrame:
         return self.spark.range(0).drop("id").to(self._declared_schema).where(F.lit(False))
 
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
+    def _scans(self, sources: _Sources, **reading) -> Iterator[tuple[DataFrame, str | None]]:
+        """The files that count in as few scans as possible, each with the adopted path that it reads, if any."""
+        alike = defaultdict(list)
+        for source, least_bytes in sources.items():
+            alike[None if _kind(source) else source, least_bytes].append(self._location(source))
+        for (adopted, least_bytes), paths in alike.items():
+            scan = self.spark.read.load(paths, **reading)
+            yield scan.where(F.col("_metadata.file_size") >= least_bytes) if least_bytes else scan, adopted
+
+    def _files(self, sources: _Sources) -> DataFrame:
+        folder = F.element_at(F.split("path", "/"), -2)
+        scans = self._scans(sources, format="binaryFile")
+        return union_all(scan.select("length", (F.lit(path) if path else folder).alias("source")) for scan, path in scans)
+
+    def _stored_rows(self, sources: _Sources, schema: StructType, in_file: Column | None) -> DataFrame:
         marked = StructType([*schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
-        return self.spark.read.schema(marked).parquet(*map(self._data_path, writes))
-
-    def _removed(self, writes: list[_Write], schema: StructType) -> DataFrame | None:
-        merges = [write for write in writes if write.kind == MERGE]
-        return self._scan(merges, schema).where(_REMOVED) if merges else None
+        numbers = [field.name for field in self._declared_schema if field.dataType == DoubleType()]
+        parts = []
+        for scan, adopted in self._scans(sources, format="parquet", schema=marked):
+            rows = scan if in_file is None else scan.where(in_file)
+            # Other writers may have stored a missing number as NaN or infinity.
+            parts.append(rows.withColumns({name: finite(F.col(name)) for name in numbers}) if adopted else rows)
+        return union_all(parts)
+
+    def _removals(self, sources: _Sources, in_file: Column | None = None) -> DataFrame | None:
+        merges = {source: size for source, size in sources.items() if _kind(source) in (MERGE, PACKED)}
+        return self._stored_rows(merges, self._schema(sources), in_file).where(_REMOVED) if merges and self._key else None
+
+    def _current_rows(self, sources: _Sources, in_file: Column | None = None) -> DataFrame:
+        rows = self._stored_rows(sources, self._schema(sources), in_file)
+        if (removals := self._removals(sources)) is None:
+            return rows
+        removals = removals.selectExpr(f"{self._key} AS _removed_key", f"{_VERSION} AS _removed_in")
+        outdated = F.expr(f"{self._key} = _removed_key AND coalesce({_VERSION}, 0) < _removed_in")
+        return rows.where(F.isnull(_REMOVED)).join(removals, outdated, "left_anti")

@@ -38,8 +38,8 @@ class BatchStream:
         self._journal.run(clean_records(feed), self._admit, every_seconds)
 
     def _admit(self, step: Step) -> None:
-        append_unseen(self._lake, step.rows, ["batch_id"], "row_id")
-        catch_up(self._lake, self._refresh)
+        loaded = append_unseen(self._lake, step.rows, ["batch_id"], "row_id")
+        catch_up(self._lake, self._refresh, changes=loaded.changes)
 
 
 class NewFilmStream:
@@ -87,9 +87,11 @@ class FeedMonitor:
         self._journal.run(measured.dropDuplicates(["row_id"]), self._add_up, every_seconds)
 
     def _add_up(self, step: Step) -> None:
-        so_far = self.hours.read(step.version_before(self.hours))
+        version = self.hours.version()
+        if step.at_first_attempt(version) != version:
+            return
         rows = flag_known(step.rows, self._bronze, "uuid", "known")
         rows = rows.withColumn("known_rows", F.col("known").cast("int"))
         sums = [F.sum(count).alias(count) for count in _HOURLY_COUNTS]
         sums.append(total("total_revenue").alias("total_revenue"))
-        self.hours.replace(union_all([so_far, rows]).groupBy("hour_start").agg(*sums))
+        self.hours.replace(union_all([self.hours.read(), rows]).groupBy("hour_start").agg(*sums))

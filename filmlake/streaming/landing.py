@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.jobs.load import FILE_ORDER, append_unseen, read_files
+from filmlake.jobs.load import FILE_ORDER, append_unseen, last_seq, read_files
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.operators import records
 from filmlake.operators.admission import unseen_records
 from filmlake.runtime import in_parallel, partition_count, session_settings
 from filmlake.sources.lake import Lake
-from filmlake.sources.uploads import read_empty_uploads, stream_uploads
+from filmlake.sources.uploads import empty_uploads, read_arrivals, stream_arrivals
 from filmlake.streaming.journal import Journal, Step
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -34,32 +34,33 @@ class LandingStream:
         spark = self._lake.spark
         # Spark looks each new file up again, by default in a task of its own, which costs more than parsing it.
         with session_settings(spark, {_LISTING_TASKS: str(partition_count(spark))}):
-            self._journal.run(read_files(stream_uploads(spark, self._folder)), self._load, every_seconds)
+            self._journal.run(stream_arrivals(spark, self._folder), self._load, every_seconds)
 
     def load_log(self) -> DataFrame:
         """Per file its status (loaded, nothing_new or why it was refused), records and new_records.
 
         A file without bytes never reaches the stream, so those are added from the folder.
         """
-        empty = records.check_files(read_empty_uploads(self._lake.spark, self._folder))
-        logged = self._log.read().unionByName(_log_rows(empty.withColumn("new_records", F.lit(0))))
-        return logged.drop("upload")
+        refused = {"verdict": records.refusal(F.lit(False)), "records": F.lit(None), "new_records": F.lit(0)}
+        empty = empty_uploads(self._lake.spark, self._folder).withColumns(refused)
+        return self._log.read().unionByName(_log_rows(empty)).drop("upload")
 
     def _load(self, step: Step) -> None:
         lake = self._lake
-        files, cleaned = records.split_verdicts(step.rows)
-        version = step.version_before(lake.bronze)
-        repeated = version != lake.bronze.version()
-        added = append_unseen(lake, cleaned, FILE_ORDER, "record_no").added
-        if repeated:
+        files, cleaned = read_files(read_arrivals(step.rows, self._folder))
+        last = last_seq(lake)
+        last_before_step = step.at_first_attempt(last)
+        loaded = append_unseen(lake, cleaned, FILE_ORDER, "record_no")
+        added = loaded.added
+        if last != last_before_step:
             # An earlier attempt has appended the records, which the log must still count as new.
-            added = unseen_records(cleaned, lake.bronze.read(version), FILE_ORDER)
+            added = unseen_records(cleaned, lake.bronze.read().where(F.col("seq") <= last_before_step), FILE_ORDER)
         counts = added.groupBy(*FILE_ORDER).agg(F.count("*").alias("new_records"))
         logged = _log_rows(files.join(counts, list(FILE_ORDER), "left"))
         in_parallel(
             lake.spark,
             lambda: self._log.upsert(logged),
-            lambda: catch_up(lake, self._refresh),
+            lambda: catch_up(lake, self._refresh, changes=loaded.changes),
         )
 
 

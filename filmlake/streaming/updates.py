@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas
 from filmlake.jobs.change import rewrite_rows
-from filmlake.jobs.refresh import LAYERS, catch_up
+from filmlake.jobs.layers import Changes
+from filmlake.jobs.refresh import GOLD, INDEX, catch_up
 from filmlake.operators import changes
 from filmlake.operators.keyed import lookup, with_key_in
 from filmlake.runtime import gathered, in_parallel, materialize
@@ -27,12 +28,15 @@ class UpdateStream:
 
     Entries stand alone: a faulty one goes to ``rejected`` and the rest of its request applies. They address
     rows by the ids that bronze had when the stream first ran, so the stream must be bronze's only writer.
+
+    An update can shift the keys of the whole star, so by default silver is left to a scheduled refresh.
     """
 
-    def __init__(self, lake: Lake, refresh: Sequence[str] = LAYERS, name: str = "updates"):
+    def __init__(self, lake: Lake, refresh: Sequence[str] = (INDEX, GOLD), name: str = "updates"):
         self._lake = lake
         self._refresh = refresh
         self._journal = Journal(lake, name)
+        self._originals = self._journal.table("originals", f"seq bigint, uuid string, {schemas.FILM}")
         self._patches = self._journal.table("patches", _PATCHES, key="uuid")
         self.rejected = self._journal.table("rejected", _REJECTED, key="ordinal")
 
@@ -43,32 +47,33 @@ class UpdateStream:
     def changed_rows(self) -> DataFrame:
         """The bronze rows that differ from before the stream, with the ``last_ordinal`` addressed to them."""
         film = F.struct(*schemas.FILM_FIELDS)
-        original = self._original().select("seq", "uuid", film.alias("original"))
+        original = self._originals.read().select("seq", "uuid", film.alias("original"))
         addressed = lookup(original, self._patches.read().select("uuid", "last_ordinal"), "uuid").drop("uuid")
         current = self._lake.bronze.read().select("seq", "uuid", *schemas.FILM_FIELDS)
         return current.join(materialize(gathered(addressed)), "seq").where(film != F.col("original")).drop("original")
 
-    def _original(self) -> DataFrame:
-        bronze = self._lake.bronze
-        return bronze.read(self._journal.bookmark("original_bronze").pin(bronze.version()))
-
     def _merge(self, step: Step) -> None:
-        original = self._original()
+        # A row is remembered before it first changes, so the others still have the ids that entries address.
+        addressed = with_key_in(self._lake.bronze.read(), step.rows, "uuid")
+        self._originals.append(gathered(addressed.join(self._originals.read(), "seq", "left_anti")))
+        original = self._originals.read()
+
         checked = materialize(changes.check_patches(step.rows, original))
         sound = checked.where(F.isnull("fault"))
         earlier = with_key_in(self._patches.read(), sound, "uuid")
         patches = materialize(changes.combine_patches(changes.net_patches(sound).unionByName(earlier)))
-        in_parallel(
+        written, _, _ = in_parallel(
             self._lake.spark,
             lambda: self._rewrite(changes.apply_patches(original, patches)),
             lambda: self._patches.upsert(patches),
             lambda: self.rejected.upsert(checked.where(F.isnotnull("fault"))),
         )
-        catch_up(self._lake, self._refresh)
+        catch_up(self._lake, self._refresh, changes=written)
 
-    def _rewrite(self, wanted: DataFrame) -> None:
+    def _rewrite(self, wanted: DataFrame) -> Changes:
         """Store the rows that are not yet as wanted, which includes those that return to their original."""
-        row = F.struct("uuid", *schemas.FILM_FIELDS)
-        current = self._lake.bronze.read().select("seq", row.alias("_current"))
-        outdated = materialize(gathered(wanted)).join(current, "seq").where(row != F.col("_current"))
-        rewrite_rows(self._lake, materialize(gathered(outdated)))
+        fields = ("uuid", *schemas.FILM_FIELDS)
+        targets = materialize(gathered(wanted.select("seq", F.struct(*fields).alias("_wanted"))))
+        outdated = self._lake.bronze.read().join(targets, "seq").where(F.struct(*fields) != F.col("_wanted"))
+        outdated = materialize(gathered(outdated))
+        return rewrite_rows(self._lake, outdated, outdated.withColumns({f: F.col("_wanted")[f] for f in fields}))

@@ -35,6 +35,8 @@ def test_a_whole_session(run, tmp_path):
     assert run("update", update) == [{"rows": 1, "ids": {"updated": 1}, "rejected_requests": 0}]
     assert run("create", request("create.json", {"name": "Incomplete"})) == [{"added": 0, "rejected_requests": 1}]
     assert run("delete", request("delete.json", id_of("Gamma")))[0]["ids"] == {"not_found": 1}
+    assert run("merge-duplicates") == [{"removed": 0}]
+    assert run("compact", "bronze_movies")[0]["bronze_movies"]["small_files_after"] == 1
     assert run("refresh") == [{"refreshed": []}]
     assert run("audit") == []
 
@@ -57,8 +59,9 @@ def test_an_adopted_catalogue_is_published_imported_into_and_audited(spark, run,
     stored = write_rows(tmp_path / "stored.parquet", "bronze_movies", [film(1, "Alpha")])
     database = "--jdbc-url", Database.embedded(spark).url
     (tmp_path / "feed.csv").write_text("names,orig_title,date\nAlpha,Alpha,1/1/2020\n")
-    run("init", "--adopt", stored)
-    assert run("ingest", tmp_path / "feed.csv", "--split-csv") == [{"added": 0}]
+    run("init", "--adopt", stored, *database)
+    assert run("gold", "revenue_by_genre", *database) == []
+    assert run("ingest", tmp_path / "feed.csv", "--split-csv") == [{"added": 0, "refused_files": 0}]
     assert run("repair") == [{"rows": 0}]
     run("publish", *database)
     assert [(row["year"], row["avg_score"]) for row in run("gold", "avg_score_by_year", *database)] == [(2023, 70)]
@@ -68,3 +71,12 @@ def test_an_adopted_catalogue_is_published_imported_into_and_audited(spark, run,
     assert run("import-documents", lines) == [{"existed": False, "remains": True, "ids": 1}]
     assert run("audit") == [{"drift": "orphan", "documents": 1}]
     assert [row["name"] for row in run("search", "alpha two", "--match", "relevance", "--hide-deleted")] == ["Alpha"]
+
+
+def test_the_searched_fields_can_be_chosen(run, tmp_path):
+    films = [film(1, "Alpha"), film(2, "Beta", status="Rumoured")]
+    run("init", "--adopt", write_rows(tmp_path / "stored.parquet", "bronze_movies", films))
+    run("refresh", "--fields", "name=2,status=1")
+    assert [row["name"] for row in run("search", "rumored", "--fields", "name=2,status=1")] == ["Beta"]
+    with pytest.raises(SystemExit):
+        run("search", "70", "--fields", "score=1")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 import math
 import random
@@ -14,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.functions import dates, lists, numbers
-from filmlake.functions.formats import csv_records, json_records
+from filmlake.functions.formats import json_records
 from filmlake.functions.identity import identity, normal_id
 from filmlake.functions.text import WHITE_SPACE, strip, terms
 from filmlake.runtime import session_settings
+from tests import awkward
 from tests.support import NBSP, film_id, frame, rows_of
 
 ALPHA = "045e5f41-7030-5f5e-ae43-66894ea6f96e"
@@ -91,25 +90,6 @@ def test_total_keeps_cents_beside_billions(spark):
     assert totals == {math.fsum(amounts)}
 
 
-def test_csv_written_by_python_reads_back(spark):
-    chance = random.Random(3)
-
-    def cell():
-        return "".join(chance.choices(['"', ",", "\n", "\r\n", "\\", " ", "é", "NA"], k=chance.randrange(4)))
-
-    tables = [[["h", cell(), cell()] for _ in range(chance.randrange(1, 6))] for _ in range(60)]
-    tables.append([["long"], ['say "hi", ' * 50_000]])
-    texts = []
-    for table in tables:
-        out = io.StringIO()
-        csv.writer(out, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(table)
-        texts.append(out.getvalue())
-
-    for table, records in zip(tables, evaluate(spark, csv_records, texts)):
-        header, *rows = table
-        assert records == [{"keys": header, "cells": [text or None for text in row]} for row in rows]
-
-
 def test_json_written_by_python_reads_back(spark):
     film = {"name": 'é "🌙"\n', "runtime": 95, "Name": "", "studio": None}
     expected = {"keys": list(film), "cells": [film["name"], "95", "", None]}
@@ -117,10 +97,5 @@ def test_json_written_by_python_reads_back(spark):
     assert evaluate(spark, json_records, texts) == [[expected], [expected, expected], []]
 
 
-def test_unreadable_text_gives_null(spark):
-    # Deliberately broken files, made up for this test.
-    broken_csv = ["", "\r\n\n", 'a\n"b', "a\nb,c", None]
-    broken_json = ["", "null", "3", '"{}"', "[3]", '["{}"]', "[{}, null]", "[[{}]]", "{}\n{}", "{},{}", "{} x"]
-    broken_json += ["[{}]]", "[{},]", '{}],[{"seal":""}]]', "{'a': 1}", '{"a": NaN}', '{"a": "cut', None]
-    assert set(evaluate(spark, csv_records, broken_csv)) == {None}
-    assert set(evaluate(spark, json_records, broken_json)) == {None}
+def test_an_unreadable_body_gives_null(spark):
+    assert set(evaluate(spark, json_records, [*awkward.BROKEN_JSON, None])) == {None}

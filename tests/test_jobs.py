@@ -11,11 +11,11 @@ from py4j.protocol import Py4JJavaError
 
 from filmlake import Database, Lake, schemas
 from filmlake.analytics.quality import audit_star
-from filmlake.jobs import change, indexing, load, refresh
+from filmlake.jobs import change, indexing, load, maintenance, refresh
 from filmlake.jobs.refresh import GOLD, INDEX, SILVER
 from filmlake.operators import gold
-from filmlake.operators.admission import extra_columns
-from filmlake.operators.cleaning import MissingColumnsError
+from filmlake.operators.cleaning import MissingColumnsError, renormalize
+from filmlake.operators.extras import column_names
 from filmlake.search.documents import documents_of
 from filmlake.sources import bulk, requests
 from tests import awkward
@@ -129,7 +129,7 @@ def test_files_keep_their_stamp_and_extra_columns_and_refusals_are_reported(spar
     change.update_records(stocked, update, refresh=())
 
     supplied = datetime(2020, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
-    stored = stocked.bronze.read().where("seq > 2")
+    stored = stocked.read_bronze().where("seq > 2")
     assert tuples(stored, "seq", "score", "Score#2", "created_at") == [
         (5, 70, None, STORED_AT),
         (6, 1, "x", supplied),
@@ -143,28 +143,36 @@ def test_files_keep_their_stamp_and_extra_columns_and_refusals_are_reported(spar
     ]
 
 
-def test_clashing_extra_keys_get_distinct_columns_that_lead_back_to_them():
-    keys = ["Studio", "studio", "NAME", "_seq", "", "x#2"]
-    columns = extra_columns(schemas.BRONZE_COLUMNS, keys)
-    assert list(columns.values()) == ["Studio", "studio#2", "NAME#2", "_seq#2", "#2", "x#2#2"]
-    assert extra_columns([*schemas.BRONZE_COLUMNS, *columns.values()]) == columns
+def test_clashing_extra_keys_get_distinct_columns():
+    columns = column_names(["Studio", "studio", "NAME", "", "studio#2"], schemas.BRONZE_COLUMNS)
+    assert list(columns.values()) == ["Studio", "studio#2", "NAME#2", "#2", "studio#2#2"]
 
 
 def test_a_bulk_feed_loads_with_aliases_and_extra_columns(spark, lake, tmp_path):
     (tmp_path / "a.csv").write_text("names,release_date,studio.name\nOne,1/1/2020,North\nOne,1/2/2020,\n")
     (tmp_path / "b.csv").write_text("names,release_date,studio.name\nOne,1/3/2020,\nTwo,1/4/2020,South\n")
     load.load_batches(lake, bulk.read_feed(spark, f"{tmp_path}/*.csv"), refresh=())
-    assert tuples(lake.bronze.read(), "seq", "date_x", "`studio.name`") == [
+    assert tuples(lake.read_bronze(), "seq", "date_x", "`studio.name`") == [
         (1, "1/1/2020", "North"),
         (2, "1/2/2020", None),
         (3, "1/4/2020", "South"),
     ]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_bulk_file_with_an_overlong_row_is_refused_whole(spark, lake, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("names,date_x,revenue\nFine,1/1/2020,5\nA,1/1/2020,1,000\n")
+    (tmp_path / "b.csv").write_text('names,date_x,revenue\n"Short, but, fine, too"\nB,1/1/2020,7\n')
+    load.load_batches(lake, bulk.read_csv(spark, f"{tmp_path}/*.csv", multiline), refresh=())
+    assert tuples(lake.bronze.read(), "name", "revenue") == [("B", 7), ("Short, but, fine, too", None)]
+    ((batch, rows),) = tuples(lake.report("refused_batches").read(), "batch_id", "overlong_rows")
+    assert batch.endswith("/a.csv") and rows == 1
+
+
 def test_every_layer_follows_inserts_renames_and_deletes(spark, stocked):
     refresh.catch_up(stocked)
     load.create_records(stocked, requests.create_request(spark, record("Gamma", genre="Noir", crew="Zed, Spy")))
-    assert stocked.silver["bridge_movie_crew"].changes_since(1).added.count() == 1
+    assert spark.read.parquet(f"{stocked.silver['bridge_movie_crew'].path}/000002-append").count() == 1
     assert_layers_are_current(stocked)
 
     renames = [{"uuid": id_of("Beta"), "names": "Omega"}, {"uuid": id_of("Gamma"), **record("Alpha", genre="Noir")}]
@@ -242,22 +250,62 @@ def test_a_full_refresh_that_breaks_off_is_finished_and_leaves_no_orphan_after_a
     assert_index_is_current(lake)
 
 
-def test_compaction_leaves_every_layer_current(spark, stocked, monkeypatch):
-    monkeypatch.setattr("filmlake.sources.table.WRITES_BEFORE_COMPACTION", 1)
+def test_after_a_full_refresh_every_surviving_film_keeps_its_document(spark, lake):
+    rows = [film(1, "Alpha"), film(2, "Alpha", uuid=awkward.STALE), film(3, "Beta", uuid=awkward.UNKNOWN_ID)]
+    lake.bronze.replace(frame(spark, "bronze_movies", rows))
+    refresh.full_refresh(lake, [INDEX])
+    update = requests.update_request(spark, {"uuid": awkward.UNKNOWN_ID, "score": 1})
+    change.update_records(lake, update, refresh=[INDEX])
+    change.delete_records(lake, requests.delete_request(spark, id_of("Alpha")), refresh=[INDEX])
+    assert tuples(lake.index.documents.read(), "score", "id") == [(1, id_of("Beta")), (70, id_of("Alpha"))]
+    assert_same_rows(lake.index.documents.read(), documents_of(renormalize(lake.bronze.read())))
+
+
+def test_compaction_leaves_every_layer_current(spark, stocked):
     refresh.catch_up(stocked)
     load.load_batches(stocked, frame(spark, "raw_movies", SIX_FILMS))
     for table in (stocked.bronze, stocked.index.postings, stocked.silver["dim_movie"]):
+        assert maintenance.compact(stocked, table).small_files_after == 1
         assert len(table.obsolete_folders()) == 2
     assert refresh.catch_up(stocked) == []
     assert_layers_are_current(stocked)
 
 
+def test_copies_are_merged_into_their_first_row_which_is_restamped_only_if_it_gains(spark, lake):
+    rows = [
+        film(1, "Alpha", score=None, crew=""),
+        film(2, "ALPHA!", date_x="03/02/2023", score=0.0),
+        film(3, "Alpha"),
+        *(film(seq, "Beta") for seq in (4, 5)),
+        *(film(seq, "Undated", date_x=None) for seq in (6, 7)),
+    ]
+    lake.bronze.replace(frame(spark, "bronze_movies", rows))
+    refresh.catch_up(lake, [INDEX])
+    maintenance.merge_duplicates(lake, refresh=[INDEX], now=NOW)
+    assert_same_rows(lake.bronze.read(), [rows[0] | {"score": 0.0, "updated_at": NOW}, rows[3], *rows[5:]])
+    assert tuples(lake.report("merged_rows").read(), "seq", "merged_into") == [(2, 1), (3, 1), (5, 4)]
+    assert_index_is_current(lake)
+    written = data_folders(lake)
+    assert maintenance.merge_duplicates(lake, refresh=[INDEX]).isEmpty() and data_folders(lake) == written
+
+
 def test_layers_can_lie_in_separate_places(spark, tmp_path):
     places = {layer: str(tmp_path / f"{layer}-store") for layer in ("bronze", "silver", "gold")}
     refresh.initialize(Lake(spark, str(tmp_path / "root"), **places))
     assert [len(list(Path(place).iterdir())) for place in places.values()] == [1, 10, 2]
 
 
+def test_start_up_creates_the_database_tables_and_publishing_keeps_near_equal_genres_apart(spark, lake):
+    lake = Lake(spark, lake.root, database=Database.embedded(spark))
+    lake.bronze.replace(frame(spark, "bronze_movies", [film(1, "Alpha", genre="Drama , Drama, drama")]))
+    refresh.initialize(lake)
+    assert lake.database.layout(spark, "avg_score_by_year") == (["year", "avg_score", "updated_at"], ["year"])
+    assert lake.database.read(spark, "revenue_by_genre").collect() == []
+    refresh.catch_up(lake, [GOLD])
+    refresh.initialize(lake)
+    assert values(lake.database.read(spark, "revenue_by_genre"), "genre_name") == ["Drama", "Drama ", "drama"]
+
+
 def test_the_database_follows_gold_and_its_failure_fails_the_job(spark, stocked):
     unreachable = Lake(spark, stocked.root, database=Database("jdbc:derby:memory:never_created"))
     served = Lake(spark, stocked.root, database=Database.embedded(spark))

@@ -15,9 +15,7 @@ from filmlake.runtime import in_parallel, materialize, scratch_path, session_set
 from filmlake.sources import bulk
 from filmlake.sources.filesystem import Bookmark
 from filmlake.sources.table import Table
-from filmlake.sources.uploads import land_uploads, read_uploads
-from tests import awkward
-from tests.support import assert_same_rows, frame, tuples, values, write_rows
+from tests.support import frame, tuples, values, write_rows
 
 COLUMNS = "id int, amount double"
 
@@ -40,19 +38,16 @@ def test_a_missing_table_is_empty_and_typed(table):
     assert table.read().dtypes == [("id", "int"), ("amount", "double")] and table.read().isEmpty()
 
 
-def test_appends_and_merges_apply_in_order_and_old_versions_stay_readable(spark, table):
+def test_appends_and_merges_apply_in_order_and_earlier_reads_keep_their_rows(spark, table):
     table.replace(amounts(spark, {1: 1, 2: 2}))
     table.append(amounts(spark, {3: 3}))
+    earlier = table.read()
     table.merge(amounts(spark, {1: None, 3: None}), amounts(spark, {1: 10}))
     table.append(amounts(spark, {3: 30}))
     table.create()
 
     assert content(table.read()) == [(1, 10), (2, 2), (3, 30)]
-    assert content(table.read(2)) == [(1, 1), (2, 2), (3, 3)]
-    assert content(table.changes_since(2).added) == [(1, 10), (3, 30)]
-    assert values(table.changes_since(2).removed, "id") == [1, 3]
-    assert table.changes_since(3).append_only and table.changes_since(4).added.isEmpty()
-    assert table.changes_since(0) is None
+    assert content(earlier) == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_new_columns_survive_later_writes_and_a_restart(spark, table):
@@ -76,12 +71,37 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert f"{table.path}/000003-append" in table.obsolete_folders()
 
 
-def test_upserts_compact_the_table_without_deleting_anything(spark, table, monkeypatch):
-    monkeypatch.setattr("filmlake.sources.table.WRITES_BEFORE_COMPACTION", 7)
-    for amount in range(8):
-        table.upsert(amounts(spark, {0: amount, amount + 1: 0}))
-    assert len(os.listdir(table.path)) == len(table.obsolete_folders()) + 1
-    assert content(table.read()) == [(0, amount), *((key, 0) for key in range(1, amount + 2))]
+def test_a_small_write_stays_small_however_many_came_before(spark, table):
+    table.replace(amounts(spark, {0: 0}))
+    for version in range(2, 150):
+        write_rows(Path(table.path, f"{version:06d}-append", "rows.parquet"), COLUMNS, [{"id": version}])
+        Path(table.path, f"{version:06d}-append", "_SUCCESS").touch()
+    table.upsert(amounts(spark, {0: 1}))
+    assert max(os.listdir(table.path)) == "000150-merge" and table.obsolete_folders() == []
+
+    table.compact()
+    assert table.small_files() == 1 and len(table.obsolete_folders()) == 150 == len(os.listdir(table.path)) - 1
+    assert content(table.read()) == [(0, 1), *((key, None) for key in range(2, 150))]
+
+
+@pytest.mark.parametrize("adopted", [False, True])
+def test_compaction_leaves_large_files_alone_and_their_removed_rows_removed(spark, table, tmp_path, adopted):
+    large = spark.range(20_000, numPartitions=1).selectExpr("int(id) AS id", "sin(id) AS amount")
+    if adopted:
+        large.write.parquet(str(tmp_path / "source"))
+        table.adopt(str(tmp_path / "source"))
+    else:
+        table.replace(large)
+    table.append(amounts(spark, {-1: 1, -2: 2}).withColumn("Studio", F.lit("North")))
+    table.merge(amounts(spark, {-1: None, 5: None}), amounts(spark, {5: 50}))
+    for removed in (6, 7):
+        table.merge(amounts(spark, {removed: None}))
+        expected = tuples(table.read(), "id", "amount", "Studio")
+        table.compact(target_bytes=100_000)
+        reopened = Table(spark, table.path, COLUMNS, key="id", extensible=True)
+        assert tuples(reopened.read(), "id", "amount", "Studio") == expected and reopened.small_files(100_000) == 1
+    assert len(expected) == 19_999 and not any(folder.endswith("-full") for folder in table.obsolete_folders())
+    assert sum(file.stat().st_size > 50_000 for file in tmp_path.rglob("*.parquet")) == 1
 
 
 def test_adopted_data_is_neither_copied_nor_changed(spark, table, tmp_path):
@@ -126,21 +146,6 @@ def test_a_failed_parallel_step_fails_the_whole(spark):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
 
 
-def test_uploads_read_back_from_the_landing_folder_exactly(spark, tmp_path):
-    uploads = frame(spark, "upload_files", awkward.TABLES["upload_files"]).drop("uploaded_at")
-    folder = str(tmp_path / "a landing folder")
-    land_uploads(uploads, folder)
-    land_uploads(uploads, folder)
-    assert_same_rows(read_uploads(spark, folder), uploads)
-
-
-def test_unnumbered_uploads_are_ordered_by_modification_time(spark, tmp_path):
-    for name, second in (("b 50%.csv", 1_000), ("a+b.json", 2_000), (".draft", 3_000)):
-        (tmp_path / name).write_text("x")
-        os.utime(tmp_path / name, (second, second))
-    assert values(read_uploads(spark, str(tmp_path)), "file_name", by="file_id") == ["b 50%.csv", "a+b.json"]
-
-
 def test_bulk_csv_keeps_the_order_of_a_split_file(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("names,score\n" + "".join(f"{number},NA\n" for number in range(2_000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

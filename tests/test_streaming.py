@@ -17,6 +17,7 @@ from filmlake.sources.inputs import stream_input
 from filmlake.sources.uploads import land_uploads
 from filmlake.streaming.feed import BatchStream, FeedMonitor, NewFilmStream
 from filmlake.streaming.index import IndexStream
+from filmlake.streaming.journal import Journal
 from filmlake.streaming.landing import LandingStream
 from filmlake.streaming.updates import UpdateStream
 from tests import awkward
@@ -122,6 +123,22 @@ def test_no_upload_is_lost_or_loaded_twice(spark, lake, expected, tmp_path):
     assert_layers_are_current(lake)
 
 
+def test_each_of_many_micro_batches_is_applied_once_and_a_repeated_step_has_the_same_rows(spark, lake, tmp_path):
+    steps = []
+
+    def run(*numbers: int) -> None:
+        for number in numbers:
+            write_rows(tmp_path / "feed" / f"{number}.parquet", "number int", [{"number": number}])
+        feed = spark.readStream.option("maxFilesPerTrigger", 1).schema("number int").parquet(str(tmp_path / "feed"))
+        Journal(lake, "odd name%").run(feed, lambda step: steps.append(values(step.rows, "number")))
+
+    run(0, 1)
+    with crash_before_progress_is_recorded():
+        run(*range(2, 11))
+    run(11)
+    assert steps == [[0, 1], [*range(2, 11)], [*range(2, 11)], [11]]
+
+
 def test_a_running_stream_applies_rows_as_they_arrive(spark, lake, tmp_path):
     folder = tmp_path / "feed"
     folder.mkdir()
