@@ -54,7 +54,8 @@ def test_a_cosine_at_the_threshold_links_and_unsound_vectors_do_not(spark):
     sound = [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0), (3, [1.0, 0.0], None), (4, [1.0, 0.0], None), (5, [1.0, 0.0], 1)]
     rows = [*sound, sound[-1], (None, [1.0, 0.0], 0), *((10 + n, vector, 0) for n, vector in enumerate(UNSOUND * 2))]
     rows = with_clashing_columns(spark.createDataFrame(rows, COLUMNS), "vector", "n_links", "kept")
-    found = tuples(embedding_dedup.near_duplicates(rows, 0.6, label_column="label"), "vec_id", "n_links", "component_id")
+    found = embedding_dedup.near_duplicates(rows, 0.6, label_column="label")
+    found = tuples(found, "vec_id", "n_links", "component_id")
     assert found[:7] == [(None, 0, None), (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4), (5, 1, 5), (5, 1, 5)]
     assert found[7:] == [(one, 0, one) for one in range(10, 10 + 2 * len(UNSOUND))]
 
@@ -78,7 +79,8 @@ def recall_of(found: list[tuple], ids: np.ndarray, vectors: np.ndarray, query_id
 def test_the_neighbour_query_reaches_its_recall(spark, data_root):
     rows = table_rows(str(data_root / "sf0.1"), "embeddings")
     ids, vectors = np.array([row["vec_id"] for row in rows]), np.array([row["embedding"] for row in rows])
-    found = tuples(queries.find_nearest_neighbours(spark, str(data_root / "sf0.1")), "query_id", "rank", "vec_id", "score")
+    found = queries.find_nearest_neighbours(spark, str(data_root / "sf0.1"))
+    found = tuples(found, "query_id", "rank", "vec_id", "score")
     assert recall_of(found, ids, vectors, sorted(ids[ids % 20 == 0].tolist()), 20) >= 0.9
 
 

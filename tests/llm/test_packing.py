@@ -79,7 +79,8 @@ def test_instruction_data_keeps_all_three_limits_and_comes_back_whole(spark, tok
     chance, limits = random.Random(0), Limits(tokens=96, segments=5, loss_tokens=40)
     rows = [(n, "why so " * chance.randrange(70), "just because " * chance.randrange(30)) for n in range(150)]
     rows += [(200, None, None), (200, None, None), (None, "", "no id"), (201, "long", "very " * 3000)]
-    examples = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, ask string, text string"), "prompt", "ids")
+    examples = spark.createDataFrame(rows, "doc_id long, ask string, text string")
+    examples = with_clashing_columns(examples, "prompt", "ids")
     pieces = packing.cut_pieces(examples, tokenizer_file, 2, limits, prompt_column="ask")
     placed = packing.place_pieces(pieces, limits, pool_pieces=100)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 0, limits).collect()}

@@ -40,7 +40,8 @@ def test_packing_by_counts_equals_packing_one_by_one(seed):
     sizes = [int(chance.expovariate(1 / 30)) for _ in range(500)]
     distinct, counts = (array[::-1] for array in np.unique(sizes, return_counts=True))
     plan = sharding.best_fit_decreasing(distinct, counts, 100)
-    assert [shard for first, last, shard in plan.stretches for _ in range(first, last + 1)] == plain_best_fit(sizes, 100)
+    one_by_one = [shard for first, last, shard in plan.stretches for _ in range(first, last + 1)]
+    assert one_by_one == plain_best_fit(sizes, 100)
     assert all(sharding.fit_into(distinct, counts, shards).shards <= shards for shards in (1, 7, 200, 1000))
 
 

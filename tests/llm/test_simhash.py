@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -61,7 +62,7 @@ def test_odd_texts_repeated_rows_and_rows_without_an_id(spark):
     prints = {one: plain_fingerprint(text) for one, text in rows}
     components = plain_components({one: bits for one, bits in prints.items() if one is not None}, 3)
     found = [tuple(row) for row in simhash.near_duplicates(docs).collect()]
-    assert sorted(found, key=str) == sorted(((one, signed(prints[one]), components.get(one)) for one, _ in rows), key=str)
+    assert Counter(found) == Counter((one, signed(prints[one]), components.get(one)) for one, _ in rows)
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

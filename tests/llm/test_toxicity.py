@@ -41,7 +41,7 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds():
 
 def test_misspelt_abuse_is_caught_and_quoted_abuse_is_not(spark):
     abuse = ["You idiot!", "you IDIOTT", "you 1d10t", "you wurthles id*ot", "fine " * 50_000 + "you worthless idiot"]
-    harmless = ['The sign read "you idiot" in red.', "They called me an idiot.", "> you idiot\nPlease be kind.", "idyll"]
+    harmless = ['The sign read "you idiot" in red.', "They called me an idiot.", "> you idiot\nBe kind.", "idyll"]
     found = scores(spark, toxicity.Model.of_terms("idiot", "worthless"), abuse + harmless + ODD_TEXTS)
     assert [score >= 0.5 for score in found] == [True] * len(abuse) + [False] * len(harmless + ODD_TEXTS)
     assert all(0 < score < 1 for score in found)

@@ -39,6 +39,7 @@ def plain_rule(url: str | None) -> tuple:
 
 def test_the_query_applies_the_longest_rule(spark, data_dir, tmp_path):
     pages = table_rows(data_dir, "pages") + [{"page_id": -1 - n, "url": url} for n, url in enumerate(ODD_URLS)]
+    pages += [{"page_id": -100 - n, "url": f"http://big-casino.example.org/play/{n}"} for n in range(5)]
     write_rows(tmp_path / "pages.parquet", "page_id long, url string, html string", pages)
     result = queries.filter_urls(spark, str(tmp_path))
     found = tuples(result, "page_id", "host", "path", "rule", "verdict")
@@ -46,7 +47,9 @@ def test_the_query_applies_the_longest_rule(spark, data_dir, tmp_path):
     for page, (_, *judged, verdict) in zip(sorted(pages, key=lambda page: page["page_id"]), found):
         host, path, rule = plain_rule(page["url"])
         assert judged == [host, path, rule and rule.name]
-        assert verdict == (rule.verdict if rule else "allow")
+        if rule or set(re.split("[^a-z]+", host)).isdisjoint(queries.UNWANTED_HOST_WORDS):
+            assert verdict == (rule.verdict if rule else "allow")
+    assert {verdict for page, *_, verdict in found if page <= -100} == {"block"}
 
 
 def test_templates_generalise_merge_and_decide_for_unlabelled_pages(spark):
