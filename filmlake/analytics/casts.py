@@ -99,10 +99,11 @@ def _candidates(casts: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = rare.where(F.col("rest") >= _at_least(2 * F.col("size"), overlap))
     # An actor in n casts is split over the square root of n blocks, as these meetings can far outnumber the rows.
     blocks = F.floor(F.sqrt("count"))
-    left = smaller.withColumn("count", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    right = rare.withColumn("count", F.pmod(F.xxhash64("cast_id"), blocks))
-    left, right = (one.toDF("actor", "block", f"cast_{s}", f"size_{s}", f"rest_{s}") for one, s in zip((left, right), "ab"))
-    meetings = left.repartition(partition_count(casts.sparkSession), "actor", "block").join(right, ["actor", "block"])
+    left = smaller.select("actor", F.explode(F.sequence(F.lit(0), blocks - 1)), "cast_id", "size", "rest")
+    right = rare.select("actor", F.pmod(F.xxhash64("cast_id"), blocks), "cast_id", "size", "rest")
+    key = ["actor", "block"]
+    left = left.toDF(*key, "cast_a", "size_a", "rest_a").repartition(partition_count(casts.sparkSession), *key)
+    meetings = left.join(right.toDF(*key, "cast_b", "size_b", "rest_b"), key)
     enough_left = F.least("rest_a", "rest_b") >= _at_least(F.col("size_a") + F.col("size_b"), overlap)
     ordered = F.expr("size_a < size_b OR (size_a = size_b AND cast_a < cast_b)")
     return meetings.where(ordered & enough_left).select("cast_a", "cast_b").distinct()

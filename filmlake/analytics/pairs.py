@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,27 +28,35 @@ def recurring_pairs(members: DataFrame, occasion: str, *amounts: str) -> DataFra
     sends on only the pairs that can recur. So a large cast is counted in many tasks but copied once per block, not
     once per actor, and a star, who has hardly any busier colleague, receives next to nothing.
     """
+    copies = _casts_by_block(members, occasion, amounts).repartition(partition_count(members.sparkSession), "block")
+    places = copies.select("*", F.col("rising.actor").alias("names"), F.posexplode("rising").alias("place", "member"))
+    busier = F.slice("names", F.col("place") + 2, F.size("names"))
+    meetings = places.where("member.block = block").withColumn("partner", F.explode(busier))
+
+    sums = [total(amount).alias(amount) for amount in amounts]
+    split = (F.col("member.casts") > CASTS_PER_TASK).alias("split")
+    counted = meetings.groupBy("block", F.col("member.actor").alias("actor"), split, "partner")
+    possible = counted.agg(F.count_distinct("occasion").alias("occasions"), *sums).where("occasions > 1 OR split")
+    pair = F.least("actor", "partner").alias("actor_a"), F.greatest("actor", "partner").alias("actor_b")
+    return possible.groupBy(*pair).agg(F.sum("occasions").alias("occasions"), *sums).where("occasions > 1")
+
+
+def _casts_by_block(members: DataFrame, occasion: str, amounts: Sequence[str]) -> DataFrame:
+    """Each cast once per ``block`` of its actors, ``rising`` from the block's least busy one to the busiest of all."""
     careers = members.groupBy("actor").agg(
         F.count("*").alias("casts"),
         (F.min(occasion) != F.max(occasion)).alias("recurs"),
         F.max(F.struct("size", "cast_id")).alias("largest"),
     )
-    split = F.col("casts") > CASTS_PER_TASK
     shard = F.xxhash64("actor", F.pmod(F.hash(occasion), F.ceil(F.col("casts") / CASTS_PER_TASK)))
-    block = F.xxhash64("largest.cast_id", F.pmod(F.hash("actor"), F.ceil(F.col("largest.size") / ACTORS_PER_BLOCK)))
-    member = F.struct("casts", "actor", F.when(split, shard).otherwise(block).alias("block"))
-    casts = lookup(members, careers.where("recurs"), "actor").groupBy("cast_id", F.col(occasion).alias("occasion"), *amounts)
-    casts = casts.agg(F.sort_array(F.collect_list(member)).alias("rising"))
-
+    shared = F.xxhash64("largest.cast_id", F.pmod(F.hash("actor"), F.ceil(F.col("largest.size") / ACTORS_PER_BLOCK)))
+    member = F.struct("casts", "actor", F.when(F.col("casts") > CASTS_PER_TASK, shard).otherwise(shared).alias("block"))
+    casts = (
+        lookup(members, careers.where("recurs"), "actor")
+        .groupBy("cast_id", F.col(occasion).alias("occasion"), *amounts)
+        .agg(F.sort_array(F.collect_list(member)).alias("rising"))
+    )
     size = F.size("rising")
     copies = casts.withColumn("block", F.explode(F.array_distinct(F.slice("rising.block", 1, size - 1))))
-    copies = copies.withColumn("rising", F.slice("rising", F.expr("int(array_position(rising.block, block))"), size))
-    arrived = copies.drop("cast_id").repartition(partition_count(members.sparkSession), "block")
-    places = arrived.select("*", F.col("rising.actor").alias("names"), F.posexplode("rising")).where("col.block = block")
-    meetings = places.select("*", "col.actor", "col.casts", F.explode(F.slice("names", F.col("pos") + 2, size)).alias("partner"))
-
-    sums = [total(amount).alias(amount) for amount in amounts]
-    counted = meetings.groupBy("block", "actor", split.alias("split"), "partner")
-    possible = counted.agg(F.count_distinct("occasion").alias("occasions"), *sums).where("occasions > 1 OR split")
-    pair = F.least("actor", "partner").alias("actor_a"), F.greatest("actor", "partner").alias("actor_b")
-    return possible.groupBy(*pair).agg(F.sum("occasions").alias("occasions"), *sums).where("occasions > 1")
+    from_block_on = F.slice("rising", F.expr("int(array_position(rising.block, block))"), size)
+    return copies.select("block", "occasion", *amounts, from_block_on.alias("rising"))

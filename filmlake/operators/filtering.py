@@ -32,10 +32,27 @@ def filter_films(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     A null filter passes everything. Requests with equal filters share their work.
     """
     paged = valid_pages(requests).where("(start_date > end_date) IS NOT TRUE")
-    searches = paged.groupBy(*_FILTERS).agg(F.min("request_id").alias("search_id"), F.expr("max(skip + take) AS needed"))
-    searches, (bounds, stretches) = in_parallel(bronze.sparkSession, lambda: materialize(searches), lambda: _cut(bronze))
-    pages = lookup(paged, searches, _FILTERS).select("request_id", "search_id", "skip", "take")
+    needs = F.min("request_id").alias("search_id"), F.expr("max(skip + take) AS needed")
+    searches, (bounds, stretches) = in_parallel(
+        bronze.sparkSession, lambda: materialize(paged.groupBy(*_FILTERS).agg(*needs)), lambda: _cut(bronze)
+    )
+    page = ["search_id", "skip", "take"]
+    pages = lookup(paged, searches, _FILTERS).select("request_id", *page)
+
+    through = F.sum("count").over(Window.partitionBy("search_id").orderBy("range"))
+    spans = _count_matches(bronze, bounds, stretches, searches).withColumn("before", through - F.col("count"))
+    spans = spans.join(pages.select(*page).distinct(), "search_id").join(searches, "search_id")
+    wanted = materialize(spans.where("before < skip + take AND before + count > skip"))
+    films = bronze.where(covering("seq", bounds, wanted.agg(F.collect_set("range")).first()[0]))
+
+    match_no = F.col("before") + F.row_number().over(Window.partitionBy(*page, "range").orderBy("seq"))
+    ranked = _matches(films, bounds, wanted, "range").select(*page, match_no.alias("match_no"), "seq", "film")
+    on_page = ranked.where("match_no BETWEEN skip + 1 AND skip + take")
+    return pages.join(on_page, page).select("request_id", "match_no", "seq", "film.*")
+
 
+def _count_matches(bronze: DataFrame, bounds: list[int], stretches: list[range], searches: DataFrame) -> DataFrame:
+    """(search_id, range, count), up to the stretch in which a search has the matches that it ``needed``."""
     counts, looking = Iterations(), searches
     for ranges in stretches:
         any_left, could_pass = _loosest_filter(looking)
@@ -45,18 +62,7 @@ def filter_films(bronze: DataFrame, requests: DataFrame) -> DataFrame:
         counts.store(_matches(films, bounds, looking).groupBy("search_id", "range").count())
         found = counts.all_rows().groupBy("search_id").agg(F.sum("count")).toDF("done", "found")
         looking = searches.join(found, F.expr("search_id = done AND found >= needed"), "left_anti")
-
-    through = F.sum("count").over(Window.partitionBy("search_id").orderBy("range"))
-    spans = counts.all_rows().withColumn("before", through - F.col("count"))
-    spans = spans.join(pages.drop("request_id").distinct(), "search_id").where("before < skip + take AND before + count > skip")
-    wanted = materialize(spans.join(searches, "search_id"))
-    films = bronze.where(covering("seq", bounds, wanted.agg(F.collect_set("range")).first()[0]))
-
-    page = ["search_id", "skip", "take"]
-    match_no = F.col("before") + F.row_number().over(Window.partitionBy(*page, "range").orderBy("seq"))
-    ranked = _matches(films, bounds, wanted, "range").select(*page, match_no.alias("match_no"), "seq", "film")
-    on_page = ranked.where("match_no BETWEEN skip + 1 AND skip + take")
-    return pages.join(on_page, page).select("request_id", "match_no", "seq", "film.*")
+    return counts.all_rows()
 
 
 def _cut(bronze: DataFrame) -> tuple[list[int], list[range]]:
@@ -69,7 +75,8 @@ def _cut(bronze: DataFrame) -> tuple[list[int], list[range]]:
         for bits in range(_FIRST_RANGE_BITS, rows.bit_length())
     }
     bounds = sorted({*quantiles, *after.values()})
-    ends = {bisect_left(bounds, after[bits]) + 1 for bits in range(_FIRST_STRETCH_BITS, rows.bit_length(), _GROWTH_BITS)}
+    sizes = range(_FIRST_STRETCH_BITS, rows.bit_length(), _GROWTH_BITS)
+    ends = {bisect_left(bounds, after[bits]) + 1 for bits in sizes}
     return bounds, [range(start, end) for start, end in pairwise([0, *sorted(ends), len(bounds) + 1])]
 
 
@@ -80,7 +87,8 @@ def _loosest_filter(searches: DataFrame) -> tuple[bool, Column]:
         return F.when(F.count(column) == F.count("*"), value)
 
     shared = (if_all_have(one, F.when(F.min(one) == F.max(one), F.min(one))) for one in _MARKET)
-    count, country, language, score = searches.agg(F.count("*"), *shared, if_all_have("min_score", F.min("min_score"))).first()
+    least_score = if_all_have("min_score", F.min("min_score"))
+    count, country, language, score = searches.agg(F.count("*"), *shared, least_score).first()
     passes = F.lit(True) if score is None else F.col("score") >= score
     for column, value in (("country", country), ("orig_lang", language)):
         passes = passes if value is None else passes & (F.col(column) == value)
@@ -89,9 +97,8 @@ def _loosest_filter(searches: DataFrame) -> tuple[bool, Column]:
 
 def _matches(films: DataFrame, bounds: Sequence[int], searches: DataFrame, *on: str) -> DataFrame:
     """Each ``film`` with the searches that it passes. It is offered under its own market and under null."""
-    film = F.struct(
-        "name", release_date().alias("release_date"), "country", F.col("orig_lang").alias("language"), "score", "revenue"
-    )
+    language = F.col("orig_lang").alias("language")
+    film = F.struct("name", release_date().alias("release_date"), "country", language, "score", "revenue")
     offers = films.select("seq", range_of(F.col("seq"), bounds).alias("range"), film.alias("film"))
     for market in _MARKET:
         offers = offers.withColumn(market, F.explode(F.array_distinct(F.array(f"film.{market}", F.lit(None)))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.identity import normal_id
@@ -42,7 +42,8 @@ def find_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     )
     handles = F.stack(F.lit(2), F.lit("uuid"), "uuid", F.lit("name"), "name").alias("matched_by", "key")
     keys = few_values(asked, "key")
-    stored = bronze.where(is_among("uuid", keys) | is_among("name", keys)).select(F.struct("*").alias("record"), handles)
+    stored = bronze.where(is_among("uuid", keys) | is_among("name", keys))
+    stored = stored.select(F.struct("*").alias("record"), handles)
     # An inner join and a list of misses, because an outer join could not broadcast the requests.
     on = ["matched_by", "key"]
     hits = materialize(gathered(lookup(stored, asked, on)))

@@ -109,7 +109,8 @@ def repair_stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the copies of each film, refresh all layers, and return bronze with the rows that each film had."""
     lake = stocked_lake(spark, data_dir, [INDEX])
-    absorbed = maintenance.merge_duplicates(lake).groupBy("merged_into").agg(F.count("*") + 1).toDF("seq", "source_rows")
+    removed = maintenance.merge_duplicates(lake)
+    absorbed = removed.groupBy("merged_into").agg(F.count("*") + 1).toDF("seq", "source_rows")
     return lake.bronze.read().select("seq", "uuid", *FILM_FIELDS).join(absorbed, "seq", "left").fillna(1, "source_rows")
 
 

@@ -38,7 +38,7 @@ class Database:
                 statement.executeUpdate(f'CREATE TABLE {table} ({", ".join(typed)}, PRIMARY KEY ("{primary_key}"))')
 
     def layout(self, spark: SparkSession, table: str) -> tuple[list[str], list[str]] | None:
-        """The columns of ``table`` and those of its primary key, as the database reports them; None if it is missing."""
+        """The columns of ``table`` and of its primary key, as the database reports them; None if it is missing."""
         with self._connection(spark, table) as connection:
             catalogue, schema = connection.getMetaData(), connection.getSchema()
             name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table

@@ -228,8 +228,10 @@ class Table:
 
     def _files(self, sources: _Sources) -> DataFrame:
         folder = F.element_at(F.split("path", "/"), -2)
-        scans = self._scans(sources, format="binaryFile")
-        return union_all(scan.select("length", (F.lit(path) if path else folder).alias("source")) for scan, path in scans)
+        return union_all(
+            scan.select("length", (F.lit(adopted) if adopted else folder).alias("source"))
+            for scan, adopted in self._scans(sources, format="binaryFile")
+        )
 
     def _stored_rows(self, sources: _Sources, schema: StructType, in_file: Column | None) -> DataFrame:
         marked = StructType([*schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
@@ -243,7 +245,9 @@ class Table:
 
     def _removals(self, sources: _Sources, in_file: Column | None = None) -> DataFrame | None:
         merges = {source: size for source, size in sources.items() if _kind(source) in (MERGE, PACKED)}
-        return self._stored_rows(merges, self._schema(sources), in_file).where(_REMOVED) if merges and self._key else None
+        if not (merges and self._key):
+            return None
+        return self._stored_rows(merges, self._schema(sources), in_file).where(_REMOVED)
 
     def _current_rows(self, sources: _Sources, in_file: Column | None = None) -> DataFrame:
         rows = self._stored_rows(sources, self._schema(sources), in_file)

@@ -66,8 +66,8 @@ FILES = {
 }
 
 BROKEN_JSON = ["", "null", "3", '"{}"', "[3]", '["{}"]', "[{}, null]", "[[{}]]", "{}\n{}", "{},{}", "{} x", "[{} {}]"]
-BROKEN_JSON += ["[{}]]", "[{},]", '{}],[{"seal":""}]]', "{'a': 1}", '{"a": "cut', '{"a": 1', "{}}", "}{", "[{}", "[,{}]"]
-BROKEN_JSON += ['{"a": nan}', '{"a": +INF}', '{"a": "\\q"}', '{"a": [1}', '{"a": 1,}', "\N{BYTE ORDER MARK}{}"]
+BROKEN_JSON += ["[{}]]", "[{},]", '{}],[{"seal":""}]]', "{'a': 1}", '{"a": "cut', '{"a": 1', "{}}", "}{", "[{}"]
+BROKEN_JSON += ['{"a": nan}', '{"a": +INF}', '{"a": "\\q"}', '{"a": [1}', '{"a": 1,}', "[,{}]", "\N{BYTE ORDER MARK}{}"]
 
 BODIES = [
     json.dumps([record("Made", score="bad", extra=1), record(" Made", revenue=None, genre=None), record("Alpha")]),

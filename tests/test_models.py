@@ -134,7 +134,8 @@ def test_all_six_segments_are_used_on_three_tight_groups(spark):
     chance = random.Random(13)
     figures = [[size * (1 + chance.random() / 1000) for _ in range(3)] for size in (10, 30, 90) for _ in range(100)]
     films = [film(seq, "Film", budget_x=a, revenue=b, score=c) for seq, (a, b, c) in enumerate(figures)]
-    assert {row["segment"] for row in rows_of(models.segment_films(frame(spark, "bronze_movies", films)))} == {*range(6)}
+    segmented = models.segment_films(frame(spark, "bronze_movies", films))
+    assert {row["segment"] for row in rows_of(segmented)} == set(range(6))
 
 
 def test_a_trait_rarer_than_1500_others_is_still_learned(spark):

@@ -44,7 +44,8 @@ def test_what_python_wrote_reads_back(checked):
     def cell():
         return "".join(chance.choices([*'",\n\\ é{}[]#', "\r\n", "NA", "NaN"], k=chance.randrange(5)))
 
-    tables = [[{"name": cell(), "date": cell(), 'a,"b"\n}': cell()} for _ in range(chance.randrange(1, 6))] for _ in range(60)]
+    keys = ["name", 'a,"b"\n}', *map(str, range(30)), "date"]
+    tables = [[{key: cell() for key in keys} for _ in range(chance.randrange(1, 6))] for _ in range(60)]
     tables.append([{"name": 'say "hi",\n' * 20_000, "date": ""}])
     files, expected = [], []
     for table in tables:
