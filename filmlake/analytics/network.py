@@ -37,13 +37,13 @@ def components(bronze: DataFrame) -> DataFrame:
     """
     members = _memberships(bronze).select("cast_id", F.col("actor").alias("node"))
     in_cast = Window.partitionBy("cast_id")
-    mergers = []
+    mergers, passes = [], Iterations()
     for seed in count():
         lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "node"), "node")).over(in_cast)
         choices = members.select("node", lowest.alias("lowest")).groupBy("node")
         mergers.append(materialize(choices.agg(F.min("lowest")["node"].alias("into"))))
         casts = lookup(members, mergers[-1], "node").groupBy("cast_id").agg(F.collect_set("into").alias("nodes"))
-        members = materialize(casts.where(F.size("nodes") > 1).select("cast_id", F.explode("nodes").alias("node")))
+        members = passes.replace(casts.where(F.size("nodes") > 1).select("cast_id", F.explode("nodes").alias("node")))
         if members.isEmpty():
             break
 
@@ -118,13 +118,13 @@ def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
     even = 1 / max(nodes.count(), 1)
     paid = F.sum(F.col("rank") * F.col("share")).alias("paid")
     updated = ((1 - DAMPING) * even + DAMPING * F.sum("paid")).alias("rank")
-    ranks = nodes.select("node", F.lit(even).alias("rank"))
+    ranks, passes = nodes.select("node", F.lit(even).alias("rank")), Iterations()
     for iteration in range(1, iterations + 1):
         totals = lookup(payers, ranks, "node").select("rank", F.inline_outer("stakes")).groupBy("pool").agg(paid)
         drawn = pools.join(totals, "pool").select(F.explode_outer("nodes").alias("node"), "paid")
         ranks = drawn.groupBy("node").agg(updated)
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            ranks = materialize(ranks)
+            ranks = passes.replace(ranks)
     return nodes.join(ranks, "node").select("actor", "rank")
 
 

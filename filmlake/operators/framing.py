@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from filmlake.functions.formats import occurrences
+from filmlake.runtime import partition_count
+
 CUT_AT = {"csv": "\n", "json": "}"}
 FILE = ("upload", "file_id", "file_name")
 
@@ -48,7 +51,9 @@ def record_texts(pieces: DataFrame) -> DataFrame:
     is_json, piece, quotes, nesting = F.col("cut_at") == CUT_AT["json"], *map(F.col, ("piece", "quotes", "nesting"))
     unescaped = F.when(is_json, F.regexp_replace(piece, r"(?s)\\.", "")).otherwise(piece)
     cut_bytes = F.sum(F.octet_length(piece) + 1)
-    quoted = pieces.withColumn("quotes", F.regexp_count(unescaped, F.lit('"'))).withColumns(
+    # Parsing takes long per byte, so the tasks are not to be merged by their size.
+    pieces = pieces.repartition(partition_count(pieces.sparkSession), "upload")
+    quoted = pieces.withColumn("quotes", occurrences(unescaped, '"')).withColumns(
         {
             "ends_quoted": F.sum(quotes).over(so_far("place")) % 2 == 1,
             "was_cut": cut_bytes.over(so_far("place")) <= F.col("file_bytes"),
