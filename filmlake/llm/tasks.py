@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
@@ -15,17 +15,21 @@ from filmlake.runtime import partition_count
 
 # So many remembered words take about 100 MB.
 _REMEMBERED_WORDS = 690_000
+# In scripts without spaces a word can be a whole text.
+_LONGEST_REMEMBERED = 48
 _SLICE_BYTES = 2**21
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, which bounds its memory."""
+    """The results of a function for short texts. It starts afresh when full, which bounds its memory."""
 
     def __init__(self, compute: Callable[[Any], Any], size: int = _REMEMBERED_WORDS):
         self._compute = compute
         self._size = size
 
-    def __missing__(self, key: Hashable) -> Any:
+    def __missing__(self, key: str | bytes) -> Any:
+        if len(key) > _LONGEST_REMEMBERED:
+            return self._compute(key)
         if len(self) >= self._size:
             self.clear()
         value = self[key] = self._compute(key)

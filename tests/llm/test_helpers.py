@@ -17,10 +17,10 @@ from tests.llm.support import smallest_reachable
 from tests.support import tuples, values
 
 
-def test_a_memo_never_outgrows_its_size():
-    squares = Memo(lambda number: number**2, size=3)
-    assert [squares[number] for number in range(10)] == [number**2 for number in range(10)]
-    assert len(squares) <= 3
+def test_a_memo_holds_few_words_and_no_long_ones():
+    lengths = Memo(len, size=3)
+    assert [lengths["x" * number] for number in (*range(10), 1000)] == [*range(10), 1000]
+    assert len(lengths) <= 3 and 1000 not in lengths.values()
 
 
 def test_a_hot_group_is_joined_in_many_tasks_without_help_from_the_optimizer(spark):
