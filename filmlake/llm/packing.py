@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.tasks import map_groups, small_batches
 from filmlake.llm.tokens import ID_BYTES, packed, text_encoder
+from filmlake.operators.keyed import lookup
 from filmlake.runtime import materialize
 
 _PIECES = "id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
@@ -89,13 +90,12 @@ def place_pieces(
 
     Pieces are dealt by a hash of their id and start into pools of about ``pool_pieces``, so every pool has the
     whole table's mix of sizes, and each pool is packed on its own. Only a pool's last sequences stay emptier than
-    one global run would leave them. Sequence ids are unique but have gaps; offsets have none. The result does not
-    depend on partitioning, as ties go to the smaller id and start. No pieces give no rows.
+    one global run would leave them. Sequence ids are unique but have gaps; offsets have none. Ties go to the
+    smaller id and start, so with unique ids the result does not depend on partitioning. No pieces give no rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    pools = max(math.ceil(stored.count() / pool_pieces), 1)
-    first_of_pool = F.shiftleft(F.pmod(F.xxhash64(id_column, "start"), F.lit(pools)), _SEQUENCE_BITS)
-    pooled = stored.select(first_of_pool.alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"), "*")
+    pieces = pieces.drop("sequence_id", "offset")
+    unplaced = F.shiftleft("_pool", _SEQUENCE_BITS).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
+    pooled = _with_pools(pieces, id_column, pool_pieces).select(*unplaced, *pieces.columns)
 
     def place(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         for pool in tables:
@@ -104,7 +104,18 @@ def place_pieces(
             yield from pa.table([*places, *pool.columns[2:]], pool.column_names).to_batches()
 
     placed = map_groups(pooled, ["sequence_id"], [id_column, "start"], place, pooled.schema.toDDL())
-    return placed.select(*stored.columns, "sequence_id", "offset")
+    return placed.select(*pieces.columns, "sequence_id", "offset")
+
+
+def _with_pools(pieces: DataFrame, id_column: str, pool_pieces: int) -> DataFrame:
+    """Add each piece's ``_pool``. A pool that a null or much repeated id has overfilled is shared among all."""
+    stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    pools = max(math.ceil(stored.count() / pool_pieces), 1)
+    dealt = stored.withColumn("_pool", F.pmod(F.xxhash64(id_column, "start"), F.lit(pools)))
+    sizes = dealt.groupBy("_pool").agg((F.count("*") > 2 * pool_pieces).alias("_overfilled"))
+    marked = lookup(dealt, materialize(sizes.where("_overfilled")), "_pool", "left")
+    any_pool = F.pmod(F.xxhash64("_piece"), F.lit(pools))
+    return marked.withColumn("_pool", F.when(F.col("_overfilled"), any_pool).otherwise(F.col("_pool")))
 
 
 def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:

@@ -100,6 +100,13 @@ def test_instruction_data_keeps_all_three_limits_and_comes_back_whole(spark, tok
     assert again.exceptAll(placed).isEmpty()
 
 
+def test_pieces_without_an_id_are_shared_among_the_pools(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "0L AS start", "1L AS length")
+    placed = packing.place_pieces(pieces.selectExpr("*", "1L AS loss_tokens"), Limits(segments=4096), pool_pieces=100)
+    sequences = by(placed.collect(), "sequence_id", "offset").values()
+    assert sum(map(len, sequences)) == 3000 and max(map(len, sequences)) <= 200
+
+
 def test_no_examples(spark, tokenizer_file):
     pieces = packing.cut_pieces(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, 2)
     assert packing.assemble_sequences(packing.place_pieces(pieces), 0).collect() == []
