@@ -128,6 +128,7 @@ class NeighbourIndex:
         depth = math.ceil(math.log2(max(self._space.vectors / leaf_rows, 1)))
         self.forest = Forest.fit(matrix(sample, self._space.dimensions), trees, depth, seed)
         self._filed = materialize(rows.withColumn("leaves", _own_leaves(self.forest)))
+        self._contenders_by_k: dict[int, DataFrame] = {}
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, leaves: int | None = None) -> DataFrame:
         """(query_id, rank, id, score): the ``k`` best found for each query, or all vectors if there are fewer.
@@ -172,15 +173,23 @@ class NeighbourIndex:
         rows = rows.select(F.col(self._columns[0]).cast("bigint"), self._columns[1]).toDF("id", "vector")
         return rows.where(F.isnotnull("id") & self._space.holds(F.col("vector")))
 
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be among anyone's ``k`` best: of equal vectors, ties leave only the first ``k + 1``."""
+        if k not in self._contenders_by_k:
+            ranked = self._filed.withColumn("turn", F.dense_rank().over(Window.partitionBy("vector").orderBy("id")))
+            self._contenders_by_k[k] = materialize(ranked.where(F.col("turn") <= k + 1).drop("turn"))
+        return self._contenders_by_k[k]
+
     def _brute_force(self, probes: pa.Table, k: int) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _rerank(((batch, probes) for batch in batches if batch.num_rows), k)
 
-        return materialize(_ranked(self._filed.select("id", "vector").mapInArrow(scan, _CANDIDATES), k))
+        return materialize(_ranked(self._contenders(k).select("id", "vector").mapInArrow(scan, _CANDIDATES), k))
 
     def _candidates(self, queries: DataFrame, k: int, leaves: int) -> DataFrame:
         routed = materialize(queries.withColumn("leaves", _nearest_leaves(self.forest, leaves)))
-        sides = (rows.select("id", "vector", F.explode("leaves").alias("leaf")) for rows in (self._filed, routed))
+        by_leaf = "id", "vector", F.explode("leaves").alias("leaf")
+        sides = self._contenders(k).select(*by_leaf), routed.select(*by_leaf)
         shape = 4 * self._leaf_rows, 16 * self._leaf_rows
         return meet_in_tiles(*sides, ["leaf"], shape, lambda tiles: _rerank(tiles, k), _CANDIDATES)
 

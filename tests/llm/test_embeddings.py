@@ -112,6 +112,16 @@ def test_ties_few_candidates_and_unsound_vectors(spark):
     assert tuples(found, "query_id", "rank", "vec_id", "score") == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
+def test_among_thousands_of_copies_the_smallest_other_ids_win(spark):
+    rows = spark.range(30_000).selectExpr("id AS vec_id", "if(id % 3 = 0, array(2d, 0), array(sin(id), cos(id))) AS v")
+    found = NeighbourIndex(rows, vector_column="v").search(rows.where("vec_id % 3 = 0"), 2)
+    assert tuples(found, "query_id", "rank", "vec_id") == [
+        (query, rank, one)
+        for query in range(0, 30_000, 3)
+        for rank, one in enumerate([one for one in (0, 3, 6) if one != query][:2], start=1)
+    ]
+
+
 def test_no_embeddings(spark):
     rows = spark.createDataFrame([], COLUMNS)
     assert embedding_dedup.near_duplicates(rows, 0.98, label_column="label").collect() == []
