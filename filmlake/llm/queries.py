@@ -142,7 +142,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    docs = _texts(spark, data_dir).select("doc_id", pii.find_spans(F.col("text")).alias("found"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", pii.find_spans(F.col("text")).alias("found"))
     return docs.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_PII_KINDS),
