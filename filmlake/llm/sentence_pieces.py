@@ -1,12 +1,13 @@
 """Encoding and decoding with a SentencePiece vocabulary, by streaming Viterbi search.
 
-The encoder finds the segmentation with the highest sum of piece scores. It keeps only the part of the lattice that
+The encoder finds the best path through the lattice of a text's pieces. It keeps only the part of the lattice that
 is still undecided: a later piece can begin no further back than the longest piece, and once the best paths to all
 those places run through one boundary, the ids before that boundary are final and leave the window.
 
-A unigram model's scores are log probabilities and are used as they are. A BPE model stores merge ranks instead,
-which become log probabilities by Zipf's law. Its ids then decode like any others, but they are not always the ones
-that replaying the merges would give. Text is not normalised, so that decoding returns it exactly.
+In a unigram model the best path has the highest sum of piece scores. A BPE model's scores are merge priorities,
+which do not add up. But merging gives a sequence of pieces exactly if it would give each two neighbours from their
+own letters. So there a path may only take steps between such neighbours, and the one path that survives has the
+very ids that the model was trained with. Text is not normalised, so that decoding returns it exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +40,16 @@ _SPACED_WORD = re.compile(" *+[^ ]+| +")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The (id, score) of each piece's text, the bytes that each id stands for, and the ids for other characters."""
+    """The (id, score) of each piece's text, the bytes that each id stands for, and the ids for other characters.
+
+    ``merges`` tells that the scores are the priorities of a BPE model, which are whole numbers.
+    """
 
     pieces: dict[str, tuple[int, float]]
     surfaces: list[bytes]
     byte_ids: dict[int, int]
     unknown_id: int
+    merges: bool = False
 
     @staticmethod
     def read(model_file: str) -> Vocabulary:
@@ -61,10 +68,17 @@ class Vocabulary:
                 surface = text.encode()
                 pieces[text] = number, model.get_score(number)
             surfaces.append(surface)
-        if all(score.is_integer() for _, score in pieces.values()):
-            harmonic = sum(1 / (number + 1) for number, _ in pieces.values())
-            pieces = {text: (number, -math.log((number + 1) * harmonic)) for text, (number, _) in pieces.items()}
-        return Vocabulary(pieces, surfaces, byte_ids, model.unk_id())
+        merges = all(score.is_integer() for _, score in pieces.values())
+        return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), merges)
+
+
+class _Edge(NamedTuple):
+    """A piece in the lattice. It began ``back`` characters from its end, a negative number."""
+
+    back: int
+    score: float
+    ids: bytes
+    text: str
 
 
 class StreamingViterbi:
@@ -76,8 +90,11 @@ class StreamingViterbi:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(len(piece) + 1)}
-        self._unknown_score = min(score for _, score in vocabulary.pieces.values()) - _UNKNOWN_PENALTY
+        self._scores = {text: score for text, (_, score) in vocabulary.pieces.items()}
+        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        self._edges = Memo(self._edge, size=2**16)
         self._moves = Memo(self._move, size=2**17)
+        self._neighbours = Memo(self._are_neighbours, size=2**18)
         self.longest_piece = max(map(len, vocabulary.pieces))
 
     def commits(self, characters: Iterable[str]) -> Iterator[bytes]:
@@ -86,14 +103,15 @@ class StreamingViterbi:
         Paths are traced whenever the window outgrows the longest piece. In a run of one character they may stay
         apart until it ends; then the window grows, and is traced each time that it has doubled.
         """
-        moves, window = self._moves, self.longest_piece
-        state, scores, steps = "", [0.0], [None]
+        moves, neighbours, window = self._moves, self._neighbours, self.longest_piece
+        any_step = not self._vocabulary.merges
+        state, scores, steps = "", [0.0], [_Edge(0, 0.0, b"", "")]
         for character in characters:
             state, edges = moves[state + character]
             best = -math.inf
             for edge in edges:
-                score = scores[edge[0]] + edge[1]
-                if score > best:
+                score = scores[edge.back] + edge.score
+                if score > best and (any_step or neighbours[steps[edge.back].text, edge.text]):
                     best, step = score, edge
             scores.append(best)
             steps.append(step)
@@ -104,35 +122,51 @@ class StreamingViterbi:
                 window = max(self.longest_piece, 2 * len(steps))
         yield _path_to(len(steps) - 1, steps)
 
-    def _move(self, text: str) -> tuple[str, tuple[tuple[int, float, bytes], ...]]:
-        """The next state, and (-length, score, ids) for each piece that ends with the text, longest first."""
-        pieces, byte_ids = self._vocabulary.pieces, self._vocabulary.byte_ids
+    def _move(self, text: str) -> tuple[str, tuple[_Edge, ...]]:
+        """The next state, and the edges that end with the text, longest first. Its last character always has one."""
         ends = [text[start:] for start in range(len(text) + 1)]
-        edges = [(-len(end), pieces[end][1], packed([pieces[end][0]])) for end in ends if end in pieces]
-        if text[-1] not in pieces:
-            ids = [byte_ids[byte] for byte in text[-1].encode()] if byte_ids else [self._vocabulary.unknown_id]
-            edges.append((-1, self._unknown_score, packed(ids)))
-        return next(end for end in ends if end in self._beginnings), tuple(edges)
-
-
-def _convergence(steps: list, open_characters: int) -> int:
+        edges = tuple(self._edges[end] for end in ends if end in self._scores or len(end) == 1)
+        return next(end for end in ends if end in self._beginnings), edges
+
+    def _edge(self, text: str) -> _Edge:
+        vocabulary = self._vocabulary
+        if text in vocabulary.pieces:
+            ids = [vocabulary.pieces[text][0]]
+        elif vocabulary.byte_ids:
+            ids = [vocabulary.byte_ids[byte] for byte in text.encode()]
+        else:
+            ids = [vocabulary.unknown_id]
+        score = 0.0 if vocabulary.merges else self._scores.get(text, self._unknown_score)
+        return _Edge(-len(text), score, packed(ids), text)
+
+    def _are_neighbours(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the letters of two pieces, best and leftmost first, ends in the second piece."""
+        symbols, priority, never = list("".join(pair)), self._scores.get, -math.inf
+        while priorities := [priority(left + right, never) for left, right in pairwise(symbols)]:
+            if (highest := max(priorities)) == never:
+                break
+            place = priorities.index(highest)
+            symbols[place] += symbols.pop(place + 1)
+        return symbols[-1] == pair[1]
+
+
+def _convergence(steps: list[_Edge], open_characters: int) -> int:
     """The last boundary that lies on the best path to every place where a later piece can begin."""
     survivors = set(range(len(steps) - 1 - open_characters, len(steps)))
     place = len(steps) - 1
     while len(survivors) > 1:
         if place in survivors:
             survivors.remove(place)
-            survivors.add(place + steps[place][0])
+            survivors.add(place + steps[place].back)
         place -= 1
     return survivors.pop()
 
 
-def _path_to(place: int, steps: list) -> bytes:
+def _path_to(place: int, steps: list[_Edge]) -> bytes:
     ids = []
     while place:
-        back, _, piece = steps[place]
-        ids.append(piece)
-        place += back
+        ids.append(steps[place].ids)
+        place += steps[place].back
     return b"".join(ids[::-1])
 
 
@@ -173,6 +207,7 @@ def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_col
 
     A text is encoded with a space before it, as SentencePiece does. A character without a piece becomes the ids of
     its bytes; in a model without those it becomes the unknown id, the only case in which the round trip fails.
+    `SPACE_MARK` in a text is such a character, where the sentencepiece library would turn it into a space.
     An empty text has no ids and a null text null. Rows are independent, and other columns are ignored.
     """
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
@@ -21,13 +21,13 @@ _SLICE_BYTES = 2**21
 
 
 class Memo(dict):
-    """The results of a function for short texts. It starts afresh when full, which bounds its memory."""
+    """The results of a function for short arguments. It starts afresh when full, which bounds its memory."""
 
     def __init__(self, compute: Callable[[Any], Any], size: int = _REMEMBERED_WORDS):
         self._compute = compute
         self._size = size
 
-    def __missing__(self, key: str | bytes) -> Any:
+    def __missing__(self, key: Sized) -> Any:
         if len(key) > _LONGEST_REMEMBERED:
             return self._compute(key)
         if len(self) >= self._size:

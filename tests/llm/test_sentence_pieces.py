@@ -53,15 +53,40 @@ def test_ids_are_committed_while_a_text_without_spaces_is_still_being_read(model
     assert committed.decode() == text
 
 
-def test_the_query_gives_best_paths_that_the_sentencepiece_library_decodes(spark, data_dir, model_file):
-    library, pieces = SentencePieceProcessor(model_file=model_file), Vocabulary.read(model_file).pieces
-    scores, texts = dict(pieces.values()), {doc["doc_id"]: doc["text"] for doc in table_rows(data_dir, "documents")}
+def merged(pieces: dict[str, tuple[int, float]], text: str) -> list[int]:
+    symbols = list(text)
+    while places := [place for place in range(len(symbols) - 1) if symbols[place] + symbols[place + 1] in pieces]:
+        best = max(places, key=lambda place: pieces[symbols[place] + symbols[place + 1]][1])
+        symbols[best : best + 2] = [symbols[best] + symbols[best + 1]]
+    return [pieces[symbol][0] for symbol in symbols]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_streaming_finds_what_merging_the_whole_text_gives_whatever_the_priorities(seed):
+    chance = random.Random(seed)
+    texts = sorted({"a", "b", *("".join(chance.choices("ab", k=chance.randrange(2, 6))) for _ in range(25))})
+    pieces = {text: (number, -float(chance.randrange(1, 9))) for number, text in enumerate(texts)}
+    for text in ("".join(chance.choices("ab", k=300)), "a" * 301, "ab" * 100, "b", ""):
+        assert streamed(Vocabulary(pieces, [], {}, 99, merges=True), text) == merged(pieces, text)
+
+
+def test_the_query_gives_the_ids_of_the_sentencepiece_library(spark, data_dir, model_file):
+    library = SentencePieceProcessor(model_file=model_file)
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(data_dir, "documents")}
     rows = queries.encode_sentence_pieces(spark, data_dir).collect()
     assert {row.doc_id: library.decode(row.ids) for row in rows} == texts
     assert all(row.round_trip and row.n_ids == len(row.ids) for row in rows)
-    assert sum(row.n_ids for row in rows) <= sum(map(len, library.encode(list(texts.values()))))
-    for row in (row for row in rows if "\n" not in texts[row.doc_id]):
-        assert sum(map(scores.get, row.ids)) == pytest.approx(whole_lattice(pieces, " " + texts[row.doc_id])[0])
+    assert [row.doc_id for row in rows if row.ids != library.encode(texts[row.doc_id])] == []
+
+
+def test_odd_texts_get_the_ids_of_the_sentencepiece_library(spark, model_file):
+    chance, parts = random.Random(0), [*"ae  \n\t.-=é日😀", "the", "ing", " " * 7, "....", "12"]
+    texts = [text.replace(sentence_pieces.SPACE_MARK, "") for text in ODD_TEXTS[1:]]
+    texts += ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = SentencePieceProcessor(model_file=model_file).encode(texts)
+    rows = sentence_pieces.encode(docs, model_file).collect()
+    assert len(rows) == len(texts) and [row.doc_id for row in rows if row.ids != expected[row.doc_id]] == []
 
 
 def test_odd_texts_make_the_round_trip(spark, model_file):
