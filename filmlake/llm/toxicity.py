@@ -43,6 +43,7 @@ _QUOTATION = re.compile(r'(?<!\w)"[^"\n]{1,400}"|[“„][^“”„\n]{1,400}[
 _FEWEST_TOXIC_TEXTS = 2
 _LEAST_PURITY = 0.6
 _LEAST_BLAME_PER_TEXT = 0.01
+_STRENGTH_OF_ANY_WORD = 0.025
 _NEWTON_STEPS = 50
 
 
@@ -163,7 +164,8 @@ def _choose_terms(sample: DataFrame, vocabulary: DataFrame) -> dict[str, float]:
 
     Many rare words occur only in toxic texts by chance, or because such a text has many near copies. So each toxic
     text shares one unit of blame among its suspects, by how much blame they drew overall, and the words that are
-    left with next to none are dropped.
+    left with next to none are dropped. Any other word of the text may be the cause as well and takes a little of the
+    blame, so a long text, which holds many rare words by chance, says less against each of them than a short one.
     """
 
     @F.arrow_udf("array<string>")
@@ -172,17 +174,18 @@ def _choose_terms(sample: DataFrame, vocabulary: DataFrame) -> dict[str, float]:
 
     suspects = vocabulary.withColumn("purity", F.expr("toxic / (toxic + clean + 1)"))
     suspects = suspects.where((F.col("toxic") >= _FEWEST_TOXIC_TEXTS) & (F.col("purity") >= _LEAST_PURITY))
-    uses = sample.where("toxic").select(F.xxhash64("text").alias("text"), F.explode(distinct_words("text")))
-    uses = uses.toDF("text", "word").join(suspects, "word").toArrow()
+    texts = sample.where("toxic").select(F.xxhash64("text"), distinct_words("text")).toDF("text", "words")
+    uses = texts.select("text", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
+    uses = uses.join(suspects, "word").toArrow()
     uses = uses.sort_by([("word", "ascending"), ("text", "ascending")])
 
     words, first, word = np.unique(uses["word"].to_numpy(), return_index=True, return_inverse=True)
     text = np.unique(uses["text"].to_numpy(), return_inverse=True)[1]
     toxic, clean, purity = (uses[name].to_numpy()[first] for name in ("toxic", "clean", "purity"))
-    blame = toxic.astype(float)
+    blame, of_others = toxic.astype(float), _STRENGTH_OF_ANY_WORD * uses["length"].to_numpy()
     for _ in range(2):
         strength = (blame * purity)[word]
-        blame = np.bincount(word, strength / np.bincount(text, strength)[text])
+        blame = np.bincount(word, strength / (np.bincount(text, strength)[text] + of_others))
     chosen = (blame >= _LEAST_BLAME_PER_TEXT * toxic) & (4 * blame >= clean)
     return dict(zip(words[chosen].tolist(), purity[chosen].tolist()))
 

@@ -61,6 +61,13 @@ def test_training_blames_neither_the_words_of_near_copies_nor_ordinary_neighbour
     assert [score >= 0.5 for score in found] == [False, False, True]
 
 
+def test_a_word_that_two_long_toxic_texts_share_by_chance_is_no_term(spark):
+    long_texts = [" ".join(["harbour", *(f"text{text}word{word}" for word in range(2000))]) for text in range(2)]
+    rows = [*((text, 1) for text in [*long_texts, "what a dolt", "go away, dolt"]), ("go and see what a day it is", 0)]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    assert set(toxicity.train(docs, docs).weights) == {"dolt"}
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert max(scores(spark, toxicity.train(docs, docs), ["you idiot", None])) < 0.5
