@@ -15,10 +15,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,7 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 
 _UNKNOWN_PENALTY = 10.0
+_REMEMBERED_STEPS = 2**20
 _SPACED_WORD = re.compile(" *+[^ ]+| +")
 
 
@@ -72,19 +72,27 @@ class Vocabulary:
         return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), merges)
 
 
-class _Edge(NamedTuple):
-    """A piece in the lattice. It began ``back`` characters from its end, a negative number."""
+@dataclass(slots=True)
+class _Edge:
+    """A piece in the lattice. It began ``back`` characters from its end, a negative number.
+
+    In a BPE model, ``stages`` has the first and the last symbol before each merge of its letters, with that merge's
+    priority, and ``follows`` remembers which pieces it may come after.
+    """
 
     back: int
     score: float
     ids: bytes
     text: str
+    stages: tuple[tuple[str, str, float], ...]
+    follows: dict[str, bool] = field(default_factory=dict)
 
 
 class StreamingViterbi:
     """The best segmentation of a stream of characters. Of equally good paths, the one with the longer last piece wins.
 
     The lattice is read off a matcher whose state is the longest end of the text so far that begins some piece.
+    In a BPE model just one edge is allowed at each place, so the single character wins where no longer piece does.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -94,7 +102,8 @@ class StreamingViterbi:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._edges = Memo(self._edge, size=2**16)
         self._moves = Memo(self._move, size=2**17)
-        self._neighbours = Memo(self._are_neighbours, size=2**18)
+        self._start = _Edge(0, 0.0, b"", "", ())
+        self._known_steps = 0
         self.longest_piece = max(map(len, vocabulary.pieces))
 
     def commits(self, characters: Iterable[str]) -> Iterator[bytes]:
@@ -103,17 +112,20 @@ class StreamingViterbi:
         Paths are traced whenever the window outgrows the longest piece. In a run of one character they may stay
         apart until it ends; then the window grows, and is traced each time that it has doubled.
         """
-        moves, neighbours, window = self._moves, self._neighbours, self.longest_piece
-        any_step = not self._vocabulary.merges
-        state, scores, steps = "", [0.0], [_Edge(0, 0.0, b"", "")]
+        moves, window, merges = self._moves, self.longest_piece, self._vocabulary.merges
+        state, scores, steps = "", [0.0], [self._start]
         for character in characters:
             state, edges = moves[state + character]
-            best = -math.inf
-            for edge in edges:
-                score = scores[edge.back] + edge.score
-                if score > best and (any_step or neighbours[steps[edge.back].text, edge.text]):
-                    best, step = score, edge
-            scores.append(best)
+            if merges:
+                for step in edges:
+                    if step.back == -1:
+                        break
+                    allowed = step.follows.get(steps[step.back].text)
+                    if allowed or allowed is None and self._learn_step(steps[step.back], step):
+                        break
+            else:
+                step = _likeliest(edges, scores)
+                scores.append(scores[step.back] + step.score)
             steps.append(step)
             if len(steps) > window:
                 boundary = _convergence(steps, len(state))
@@ -136,18 +148,47 @@ class StreamingViterbi:
             ids = [vocabulary.byte_ids[byte] for byte in text.encode()]
         else:
             ids = [vocabulary.unknown_id]
-        score = 0.0 if vocabulary.merges else self._scores.get(text, self._unknown_score)
-        return _Edge(-len(text), score, packed(ids), text)
-
-    def _are_neighbours(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the letters of two pieces, best and leftmost first, ends in the second piece."""
-        symbols, priority, never = list("".join(pair)), self._scores.get, -math.inf
-        while priorities := [priority(left + right, never) for left, right in pairwise(symbols)]:
-            if (highest := max(priorities)) == never:
-                break
+        stages = tuple(self._stages(text)) if vocabulary.merges else ()
+        return _Edge(-len(text), self._scores.get(text, self._unknown_score), packed(ids), text, stages)
+
+    def _stages(self, text: str) -> Iterator[tuple[str, str, float]]:
+        """Merge the letters, best and leftmost first. The last stage has no merge left, and the lowest priority."""
+        symbols = list(text)
+        while True:
+            priorities = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            highest = max(priorities, default=-math.inf)
+            yield symbols[0], symbols[-1], highest
+            if highest == -math.inf:
+                return
             place = priorities.index(highest)
             symbols[place] += symbols.pop(place + 1)
-        return symbols[-1] == pair[1]
+
+    def _learn_step(self, before: _Edge, edge: _Edge) -> bool:
+        self._known_steps += 1
+        if self._known_steps % _REMEMBERED_STEPS == 0:
+            self._moves.clear()
+            self._edges.clear()
+        allowed = edge.follows[before.text] = edge.stages[-1][0] == edge.text and self._stay_apart(before, edge)
+        return allowed
+
+    def _stay_apart(self, left: _Edge, right: _Edge) -> bool:
+        """Whether both pieces finish their merges, taken in turn by priority, before one across the border is due."""
+        on_left = on_right = 0
+        while on_left < len(left.stages):
+            _, last, left_due = left.stages[on_left]
+            first, _, right_due = right.stages[on_right]
+            across = self._scores.get(last + first, -math.inf)
+            if across > left_due and across >= right_due:
+                return False
+            if left_due >= right_due:
+                on_left += 1
+            else:
+                on_right += 1
+        return True
+
+
+def _likeliest(edges: Iterable[_Edge], scores: list[float]) -> _Edge:
+    return max(edges, key=lambda edge: scores[edge.back] + edge.score)
 
 
 def _convergence(steps: list[_Edge], open_characters: int) -> int:
