@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from filmlake.llm.components import LocalForest, connected_components
 from filmlake.llm.groups import Groups
 from filmlake.llm.tiles import Tiles, meet_in_tiles
-from filmlake.llm.vectors import Space, matrix, pair_products, unit
+from filmlake.llm.vectors import Space, is_sound, matrix, pair_products, unit
 from filmlake.runtime import materialize
 
 _AXES_AT_ONCE = 16
@@ -48,15 +48,16 @@ def near_duplicates(
 
     ``n_links`` counts the rows linked directly, the component is the smallest id reachable, and its row is kept.
     With a ``label_column``, only rows with equal labels link. These link with nothing: a null id or label, and a
-    vector that is null or zero, has a null or non-finite component, or differs in length from most. Repeated rows
-    are copies that link with each other. Other columns are ignored, and no rows give none.
+    vector that is null or zero or has a null or non-finite component. A vector that differs in length from most is
+    compared with those of its own length, along the axes as given. Repeated rows are copies that link with each
+    other. Other columns are ignored, and no rows give none.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine, from -1 to 1")
     vector, label = F.col("vector"), F.col(label_column) if label_column else F.lit(0)
     rows = embeddings.select(F.col(id_column).cast("bigint"), vector_column, label).toDF("id", "vector", "label")
     space = Space.of(rows, vector)
-    takes_part = space.holds(vector) & F.isnotnull("id") & F.isnotnull("label")
+    takes_part = is_sound(vector) & F.isnotnull("id") & F.isnotnull("label")
 
     copies = Groups(rows.where(takes_part), ["label", "vector"], "id", first=F.min("id"), copies=F.count("*"))
     distinct = materialize(copies.table)
@@ -101,7 +102,7 @@ class PrincipalAxes:
 
 def _compare(distinct: DataFrame, dimensions: int, threshold: float, tile_rows: int) -> DataFrame:
     """(id, links, root) for each tile and vector with links in it. Partners count with all their ``copies``."""
-    axes = PrincipalAxes.of(distinct, dimensions)
+    axes = PrincipalAxes.of(distinct.where(F.size("vector") == dimensions), dimensions)
     shared = distinct.sparkSession.sparkContext.broadcast((axes.rotation, axes.centre))
     placed = materialize(_with_cells(distinct, shared, threshold, tile_rows))
     members = placed.withColumn("cell", F.col("home")).drop("cells")
@@ -116,9 +117,15 @@ def _compare(distinct: DataFrame, dimensions: int, threshold: float, tile_rows:
 
 
 def _with_cells(distinct: DataFrame, axes: Broadcast, threshold: float, tile_rows: int) -> DataFrame:
-    """Each vector with a number for its label, its ``home`` cell, and the ``cells`` that it visits."""
-    depth = F.greatest(F.ceil(F.log2(2 * F.count("*") / tile_rows)), F.lit(0))
-    labels = Groups(distinct.select("id", "vector", "copies", "label"), ["label"], "id", part=F.min("id"), depth=depth)
+    """Each vector with a number for its label and length, its ``home`` cell, and the ``cells`` that it visits.
+
+    Vectors of another length than the axes have one cell, which is cut into tiles like any other.
+    """
+    dimensions = len(axes.value[1])
+    has_axes = F.col("length") == dimensions
+    depth = F.greatest(F.ceil(F.log2(2 * F.count_if(has_axes) / tile_rows)), F.lit(0))
+    rows = distinct.select("id", "vector", "copies", "label", F.size("vector").alias("length"))
+    labels = Groups(rows, ["label", "length"], "id", part=F.min("id"), depth=depth)
 
     @F.arrow_udf("array<bigint>")
     def cells_in_reach(vectors: pa.Array, depths: pa.Array) -> pa.Array:
@@ -126,7 +133,8 @@ def _with_cells(distinct: DataFrame, axes: Broadcast, threshold: float, tile_row
         margins = unit(matrix(vectors, len(centre))) @ rotation[:, :_DEEPEST] - centre[:_DEEPEST]
         return _cells_in_reach(margins, depths.to_numpy(), 2 - 2 * threshold + _SLACK)
 
-    placed = labels.attach().select("id", "vector", "copies", "part", cells_in_reach("vector", "depth").alias("cells"))
+    point = F.when(has_axes, F.col("vector")).otherwise(F.array_repeat(F.lit(1.0), dimensions))
+    placed = labels.attach().select("id", "vector", "copies", "part", cells_in_reach(point, "depth").alias("cells"))
     return placed.withColumn("home", F.array_min("cells"))
 
 
@@ -156,8 +164,9 @@ def _links_of_tile(members: pa.Table, visitors: pa.Table, rotation: np.ndarray,
     member_places, visitor_places = forest.places(member_ids), forest.places(visitor_ids)
     links = np.zeros(len(forest.ids), np.int64)
 
-    sides = (matrix(side["vector"], len(rotation)) for side in (visitors, members))
-    for visitor, member in close_pairs(*sides, rotation, threshold):
+    length = len(members["vector"][0])
+    sides = (matrix(side["vector"], length) for side in (visitors, members))
+    for visitor, member in close_pairs(*sides, rotation if length == len(rotation) else None, threshold):
         once = from_abroad[visitor] | (visitor_ids[visitor] > member_ids[member])
         visitor, member = visitor[once], member[once]
         np.add.at(links, visitor_places[visitor], member_copies[member])
@@ -167,18 +176,18 @@ def _links_of_tile(members: pa.Table, visitors: pa.Table, rotation: np.ndarray,
 
 
 def close_pairs(
-    left: np.ndarray, right: np.ndarray, rotation: np.ndarray, threshold: float
+    left: np.ndarray, right: np.ndarray, rotation: np.ndarray | None, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the pairs whose cosine reaches the threshold, in portions.
 
     The few pairs within rounding of the threshold are decided on the vectors as they were given.
     """
-    turned_left, turned_right = unit(left) @ rotation, unit(right) @ rotation
+    turned_left, turned_right = (unit(side) if rotation is None else unit(side) @ rotation for side in (left, right))
     rest_left, rest_right = _suffix_norms(turned_left), _suffix_norms(turned_right)
     for start in range(0, len(left), _VISITORS_AT_ONCE):
         rows, columns = np.arange(start, min(start + _VISITORS_AT_ONCE, len(left))), np.arange(len(right))
         sums = np.zeros((len(rows), len(columns)))
-        for step, first in enumerate(range(0, len(rotation), _AXES_AT_ONCE)):
+        for step, first in enumerate(range(0, left.shape[1], _AXES_AT_ONCE)):
             axes = slice(first, first + _AXES_AT_ONCE)
             sums += turned_left[rows, axes] @ turned_right[columns, axes].T
             alive = sums + np.outer(rest_left[rows, step], rest_right[columns, step]) >= threshold - _SLACK

@@ -14,7 +14,8 @@ from tests.llm.support import smallest_reachable, table_rows, with_clashing_colu
 from tests.support import assert_same_rows, tuples, write_rows
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
-UNSOUND = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
+UNSOUND = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
+LONGER = [1.0, 0.0, 0.0]
 
 
 def clustered(count: int, dimensions: int, noise: float) -> np.ndarray:
@@ -60,6 +61,16 @@ def test_a_cosine_at_the_threshold_links_and_unsound_vectors_do_not(spark):
     assert found[7:] == [(one, 0, one) for one in range(10, 10 + 2 * len(UNSOUND))]
 
 
+@pytest.mark.parametrize("tile_rows", [2, 4096])
+def test_vectors_of_a_rarer_length_link_among_themselves(spark, tile_rows):
+    usual = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0], [1.0, 1.0]]
+    vectors = [*usual, LONGER, LONGER, [2.0, 0.1, 0.0], [0.0, 0.0, 1.0], [3.0], [5.0]]
+    rows = spark.createDataFrame([(one, vector, 0) for one, vector in enumerate(vectors)], COLUMNS)
+    found = embedding_dedup.near_duplicates(rows, 0.98, label_column="label", tile_rows=tile_rows)
+    rarer = [(5, 2, 5), (6, 2, 5), (7, 2, 5), (8, 0, 8), (9, 1, 9), (10, 1, 9)]
+    assert tuples(found, "vec_id", "n_links", "component_id") == [(one, 0, one) for one in range(5)] + rarer
+
+
 def recall_of(found: list[tuple], ids: np.ndarray, vectors: np.ndarray, query_ids: list[int], k: int) -> float:
     """The share of the true neighbours among rows of (query_id, rank, id, score), which must be exact and in order."""
     answers, place, hits = defaultdict(list), {one: row for row, one in enumerate(ids)}, 0
@@ -106,7 +117,7 @@ def test_a_walk_begins_with_the_own_leaves_and_reaches_each_leaf_once():
 
 def test_ties_few_candidates_and_unsound_vectors(spark):
     rows = [(1, [1.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (2, [2.0, 5.0]), (4, [-1.0, 0.0]), (None, [9.0, 0.0])]
-    rows = spark.createDataFrame([*rows, *enumerate(UNSOUND, 10)], "vec_id long, embedding array<float>")
+    rows = spark.createDataFrame([*rows, *enumerate([*UNSOUND, LONGER], 10)], "vec_id long, embedding array<float>")
     rows = with_clashing_columns(rows, "vector", "leaves", "score")
     found = NeighbourIndex(rows).search(rows.where("vec_id = 1 OR vec_id >= 10"), 20)
     assert tuples(found, "query_id", "rank", "vec_id", "score") == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
