@@ -175,7 +175,7 @@ def _choose_terms(sample: DataFrame, vocabulary: DataFrame) -> dict[str, float]:
     suspects = vocabulary.withColumn("purity", F.expr("toxic / (toxic + clean + 1)"))
     suspects = suspects.where((F.col("toxic") >= _FEWEST_TOXIC_TEXTS) & (F.col("purity") >= _LEAST_PURITY))
     texts = sample.where("toxic").select(F.xxhash64("text"), distinct_words("text")).toDF("text", "words")
-    uses = texts.select("text", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
+    uses = texts.withColumn("length", F.size("words")).select("text", "length", F.explode_outer("words").alias("word"))
     uses = uses.join(suspects, "word").toArrow()
     uses = uses.sort_by([("word", "ascending"), ("text", "ascending")])
 
