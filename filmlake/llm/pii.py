@@ -26,6 +26,14 @@ _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 # In UTF-32 every code point has four bytes. The mark keeps a decoder from taking a leading U+FEFF for one.
 _CODE_POINT_BYTES = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+# The countries whose IBANs end with a full group of four, by the length of their IBANs.
+_FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 def _digits(span: Column) -> Column:
@@ -57,6 +65,14 @@ def passes_mod_97(span: Column) -> Column:
     return F.aggregate(values, F.lit(0), append) == 1
 
 
+def _iban_pattern() -> str:
+    """A short last group ends an IBAN. Where there is none, only its country's length parts it from the next word."""
+    group = "(?: ?[A-Z0-9]{4})"
+    fixed = (f"(?<=(?:{codes})..){group}{{{length // 4 - 1}}}" for length, codes in _FULL_GROUP_COUNTRIES.items())
+    account = "|".join([*fixed, group + "{2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}" + f"(?:{account})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data. A confirmed span scores ``points`` out of 100 before its context is weighed.
@@ -106,7 +122,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         lambda span: (F.length(F.replace(span, F.lit(" "))) >= 15) & passes_mod_97(span),
         points=70,
         supporting_words="iban|account|bank|transfer|konto|compte|cuenta",

@@ -83,6 +83,9 @@ def test_redaction_replaces_the_spans_and_nothing_else(spark):
     expected = {text: text for text in ODD_TEXTS} | {
         "😀 ann@example.org\ufeff or 10.0.0.1": "😀 [EMAIL]\ufeff or [IP]",
         "x@10.0.0.1.example.org, then +4222222222222 ends": "[EMAIL], then [PHONE] ends",
+        "BE68 5390 0754 7034 BIC TESTBEBB": "[IBAN] BIC TESTBEBB",
+        "AT611904300234573201 EUR 20": "[IBAN] EUR 20",
+        "ES91 2100 0418 4502 0005 1332 GB82 WEST 1234 5698 7654 32 BIC": "[IBAN] [IBAN] BIC",
         "é a@b.cd " * 30_000: "é [EMAIL] " * 30_000,
         "7" * 300_000: "7" * 300_000,
         "1 " * 100_000 + "a." * 100_000 + "@": "1 " * 100_000 + "a." * 100_000 + "@",
