@@ -118,7 +118,7 @@ def sorted_runs(archives: DataFrame, run_lines: int) -> DataFrame:
 
 def _line(record: Record) -> str:
     fields = {name: value for name, value in record.items() if name != "payload" and value is not None}
-    timestamp = "".join(filter(str.isdigit, record["date"]))
+    timestamp = "".join(filter(str.isdigit, record["date"].partition(".")[0]))
     return f"{url_key(record['url'])} {timestamp} {json.dumps(fields)}"
 
 

@@ -19,7 +19,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,7 @@ CAPTURE_COLUMNS = (
 
 _RECORD_ID = "<urn:filmlake:page:{}>"
 _PAGE_IN_RECORD_ID = re.compile(_RECORD_ID.format("(-?[0-9]+)"))
+_BASE32_SHA1 = re.compile("[A-Z2-7]{32}")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
@@ -99,6 +100,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _escaped(url: str | None) -> str:
+    return _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url or NO_URL)
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, seconds: int, refers_to: int | None) -> bytes:
     block = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     digest = payload_digest(payload)
@@ -106,7 +111,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, seconds: int,
         "WARC-Type": RESPONSE if refers_to is None else REVISIT,
         "WARC-Record-ID": _RECORD_ID.format(f"unnumbered:{digest}" if page_id is None else page_id),
         "WARC-Date": datetime.fromtimestamp(seconds, timezone.utc).isoformat().replace("+00:00", "Z"),
-        "WARC-Target-URI": _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url or NO_URL),
+        "WARC-Target-URI": _escaped(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if refers_to is None:
@@ -136,10 +141,19 @@ def _write_archive(address: str, members: Iterable[bytes], archive_bytes: int) -
     return name, count
 
 
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.warc.gz`` files of a folder as (folder, archive), for a crawl that another program has written."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    address = F.lit(filesystem.arrow_address(spark, folder))
+    return files.select(address.alias("folder"), F.substring_index("path", "/", -1).alias("archive"))
+
+
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of a list of (folder, archive): `CAPTURE_COLUMNS` and the ``payload``, which is null in a revisit.
+    """The captures in a list of (folder, archive): `CAPTURE_COLUMNS` and the ``payload``, which is null in a revisit.
 
-    A response's size and digest are computed from its bytes. A cut-off or altered record fails the job.
+    Captures are the responses and revisits; warcinfo, request and other records are passed over. A response's size
+    and digest are computed from its bytes, and a revisit's are null unless it states them. Only records from
+    `write_archives` have page ids. A cut-off record, or a payload that departs from its SHA-1, fails the job.
     """
     columns = f"{CAPTURE_COLUMNS}, payload binary"
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -148,7 +162,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         held, size = [], 0
         for record in records_in(batches):
             held.append(record)
-            size += record["payload_bytes"] + record["length"]
+            size += len(record["payload"] or b"") + record["length"]
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, schema)
                 held, size = [], 0
@@ -163,13 +177,14 @@ def dealt_out(archives: DataFrame) -> DataFrame:
 
 
 def records_in(archives: Iterable[pa.RecordBatch]) -> Iterator[Record]:
-    """Inside a task: the records of its batches of (folder, archive)."""
+    """Inside a task: the captures in its batches of (folder, archive)."""
     for batch in archives:
         for folder, archive in zip(batch["folder"].to_pylist(), batch["archive"].to_pylist()):
             system, root = fs.FileSystem.from_uri(folder)
             with system.open_input_stream(f"{root}/{archive}", compression=None, buffer_size=_BATCH_BYTES) as source:
                 for offset, length, record in _members(source):
-                    yield _parsed(record) | {"archive": archive, "offset": offset, "length": length}
+                    if capture := _parsed(record):
+                        yield capture | {"archive": archive, "offset": offset, "length": length}
 
 
 def _members(source: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
@@ -188,7 +203,7 @@ def _members(source: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
 
 def _fields_and_rest(message: bytes) -> tuple[dict[str, str], bytes]:
     header, _, rest = message.partition(_BLANK_LINE)
-    lines = (line.partition(":") for line in header.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip(" ") for name, _, value in lines}, rest
 
 
@@ -197,20 +212,31 @@ def _page_in(record_id: str) -> int | None:
     return int(found[1]) if found else None
 
 
-def _parsed(record: bytes) -> Record:
+def _parsed(record: bytes) -> Record | None:
+    """The capture that a record holds, if it holds one."""
     fields, rest = _fields_and_rest(record)
-    http, payload = _fields_and_rest(rest[: int(fields["content-length"])])
-    is_response = fields["warc-type"] == RESPONSE
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    if is_response and payload_digest(payload) != digest:
-        raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest")
+    if fields["warc-type"] not in (RESPONSE, REVISIT):
+        return None
+    block = rest[: int(fields["content-length"])]
+    http, payload = _fields_and_rest(block) if block.startswith(b"HTTP/") else ({}, block)
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if fields["warc-type"] == RESPONSE:
+        size, digest = len(payload), payload_digest(payload)
+        if digest != stated and _BASE32_SHA1.fullmatch(stated):
+            raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest")
+    else:
+        length = http.get("content-length", "")
+        size, digest, payload = int(length) if length.isdecimal() else None, stated or None, None
+    url = fields["warc-target-uri"]
+    if record.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
     return {
         "page_id": _page_in(fields["warc-record-id"]),
-        "url": fields["warc-target-uri"],
+        "url": _escaped(url),
         "date": fields["warc-date"],
         "record_type": fields["warc-type"],
         "refers_to": _page_in(fields.get("warc-refers-to", "")),
-        "payload_bytes": len(payload) if is_response else int(http["content-length"]),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload if is_response else None,
+        "payload": payload,
     }
