@@ -11,11 +11,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm import embedding_dedup, packing, pii, sentence_pieces, sharding, simhash, toxicity, warc
+from filmlake.llm import (
+    best_fit,
+    embedding_dedup,
+    packing,
+    pii,
+    sentence_pieces,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
 from filmlake.llm.capture_index import capture_histories
+from filmlake.llm.fixed_point import by_length, count_and_deviation, to_fixed_point
 from filmlake.llm.neighbours import NeighbourIndex
 from filmlake.llm.url_filter import ALLOW, BLOCK, Rule, fitting_rule, is_thin, judge_urls, url_host, url_path
-from filmlake.runtime import scratch_path, spread
+from filmlake.runtime import in_parallel, materialize, scratch_path, spread
 from filmlake.sources.inputs import input_path
 
 URL_RULES = (
@@ -35,6 +47,10 @@ SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=256, loss_tokens=4096)
 PACKING_TOKENIZER, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
 BASE_PII_KINDS = "email", "ip", "card", "phone"
+BEST_FIT_TOKENS, BEST_FIT_TOKENIZER, BEST_FIT_END_ID = 2048, "byte_bpe_50k.json", 0
+WHITENED_COMPONENTS = 32
+# Embeddings are whitened in fixed point: so many steps to the unit, counted from this zero point.
+FIXED_POINT_STEPS, FIXED_POINT_ZERO = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -155,3 +171,39 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest doc_id that it reaches in steps of 3 bits."""
     classes = simhash.near_duplicates(_texts(spark, data_dir), shingle_words=SHINGLE_WORDS, radius=FINGERPRINT_RADIUS)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def pack_whole_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into few sequences of 2,048 tokens, cutting only longer ones: each piece and its place."""
+    tokenizer = _tokenizer_file(BEST_FIT_TOKENIZER, tokenizer_dir)
+    pieces = best_fit.cut_documents(_texts(spark, data_dir), tokenizer, BEST_FIT_END_ID, BEST_FIT_TOKENS)
+    return best_fit.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), BEST_FIT_TOKENS).pieces
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fixed-point embedding's first 32 whitened coordinates, one per row, with measures of the fit.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` how far the whitened vectors'
+    covariance is from the identity. ``deviation`` is the vector's exact squared distance from the mean, times ``n``
+    squared; null if it exceeds a long. Each length of vector has its own fit, and entries beyond a long count as
+    infinite.
+    """
+    x = F.col("x")
+    fixed = to_fixed_point(F.col("embedding"), FIXED_POINT_STEPS, FIXED_POINT_ZERO).alias("x")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed)
+    vectors = materialize(vectors.where(whitening.is_finite(x)))
+    bases, (n, deviation) = in_parallel(
+        spark, lambda: whitening.fit(vectors, WHITENED_COMPONENTS, "x"), lambda: count_and_deviation(vectors, x)
+    )
+    shares = {length: F.lit(basis.explained.tolist()) for length, basis in bases.items()}
+    errors = {length: F.lit(error) for length, error in whitening.identity_errors(vectors, bases, "x").items()}
+    measured = vectors.select(
+        "vec_id",
+        n.alias("n"),
+        deviation.alias("deviation"),
+        whitening.whitened(spark, x, bases).alias("whitened"),
+        by_length(x, shares, "array<double>").alias("explained"),
+        by_length(x, errors, "double").alias("identity_error"),
+    )
+    each = measured.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one"))
+    return each.selectExpr("vec_id", "place + 1 AS component", "n", "deviation", "one.*", "identity_error")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from struct import pack
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from filmlake.llm.tasks import Memo
 
@@ -17,6 +18,13 @@ _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 # Marks that begin neither a contraction nor a special token.
 _MARKS = '.,;:!?"()*#$%&/-'
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
+# Stretches that a byte-level tokenizer encodes alike wherever they stand: a word, marks, the white space before a word,
+# and anything else up to the next white space.
+_STRETCH = re.compile(
+    rf" ?[{_LATIN_LETTERS}]++(?![^ \n{_MARKS}])| ?[{_MARKS}]++(?![^ \n])"
+    rf"|[ \n]+(?=[ \n][{_LATIN_LETTERS}])|\n(?=[{_LATIN_LETTERS}])|(?s:.)+?(?:(?<=\S)(?=[ \n])|\Z)"
+)
+_SPACED_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _SPACED_WORDS = " It's  two\twords,\n\nor 30\r\nmore.\x0bAnd\x0cmore "
 
 
@@ -24,11 +32,14 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids as little-endian 32-bit numbers, without special tokens around them.
 
     ``definition`` is the tokenizer's JSON. If it drops white space, a text's ids are those of its words one after
-    the other, and words are remembered. Any other tokenizer is given whole texts.
+    the other, and words are remembered. A byte-level one is treated alike, with the space as part of the word after
+    it. Any other tokenizer is given whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if _is_plain_byte_level(tokenizer):
+        return _byte_level_encoder(tokenizer)
 
     def encode(text: bytes) -> bytes:
         return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
@@ -44,6 +55,30 @@ def packed(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits texts by the standard byte-level pattern, and no special token can straddle two stretches."""
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+        return False
+    return splitter.use_regex and all(
+        re.fullmatch(r"<\S*", added.content) and not (added.lstrip or added.rstrip or added.single_word)
+        for added in tokenizer.get_added_tokens_decoder().values()
+    )
+
+
+def _byte_level_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in _LATIN_LETTERS + " "}
+    merge = tokenizer.model.tokenize
+
+    def encode_stretch(stretch: str) -> bytes:
+        if _SPACED_WORD.fullmatch(stretch):
+            return packed([token.id for token in merge(stretch.translate(spelling))])
+        return packed(tokenizer.encode(stretch, add_special_tokens=False).ids)
+
+    stretches = Memo(encode_stretch)
+    return lambda text: b"".join(map(stretches.__getitem__, _STRETCH.findall(text.decode(errors="replace"))))
+
+
 def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
     """The ids by word. Latin letters go straight to the tokenizer's model, as preparing a word costs more than that.
 
