@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas
 from filmlake.jobs import change, indexing, layers, load, maintenance, refresh
+from filmlake.jobs.serving import look_up, query_warehouse
 from filmlake.operators import gold, serving
+from filmlake.operators.extras import extra_keys
 from filmlake.operators.filtering import filter_films
 from filmlake.runtime import temporary_results
 from filmlake.search import ranking
-from filmlake.search.postings import FIELD_WEIGHTS
 from filmlake.search.relevance import search_by_relevance
 from filmlake.session import build_session
 from filmlake.sources import bulk, requests
 from filmlake.sources.database import Database
+from filmlake.sources.editions import TARGET_FILE_BYTES
 from filmlake.sources.lake import Lake
-from filmlake.sources.table import TARGET_FILE_BYTES
 from filmlake.streaming.landing import LandingStream
 
-Answer = DataFrame | dict[str, Any] | None
+Answer = DataFrame | dict[str, Any] | list[dict[str, Any]] | None
 Handler = Callable[[Lake, argparse.Namespace], Answer]
 
 _COMMANDS: dict[str, tuple[Handler, dict[str, dict[str, Any]]]] = {}
@@ -54,7 +55,7 @@ def _read_requests(lake: Lake, path: str, table: str, from_json: Callable[..., D
 @_command("init", {"--adopt": {"help": "existing Parquet data that becomes bronze if there is none yet"}})
 def _init(lake: Lake, args: argparse.Namespace) -> Answer:
     """Create the missing bronze, silver and gold tables, the latter also in the database if one is given."""
-    if args.adopt and not lake.bronze.exists():
+    if args.adopt and not lake.bronze.version():
         load.adopt_catalogue(lake, args.adopt)
     return refresh.initialize(lake)
 
@@ -114,6 +115,13 @@ def _delete(lake: Lake, args: argparse.Namespace) -> Answer:
     return _summary(change.delete_records(lake, entries))
 
 
+@_command("soft-delete", _REQUESTS | {"--undo": {"action": "store_true", "help": "clear the flags instead"}})
+def _soft_delete(lake: Lake, args: argparse.Namespace) -> Answer:
+    """Flag search documents as deleted, by id. Bronze keeps the films."""
+    entries = _read_requests(lake, args.requests, "delete_requests", requests.delete_request)
+    return {"documents": indexing.mark_deleted(lake, entries, deleted=not args.undo)}
+
+
 @_command("repair")
 def _repair(lake: Lake, args: argparse.Namespace) -> Answer:
     """Clean the stored rows again and correct stale ids."""
@@ -129,7 +137,7 @@ def _merge_duplicates(lake: Lake, args: argparse.Namespace) -> Answer:
 @_command(
     "compact",
     {
-        "tables": {"nargs": "*", "help": "bronze_movies, silver tables, documents, postings or terms; by default all"},
+        "tables": {"nargs": "*", "help": "such as bronze_movies, dim_movie or search_postings; by default all"},
         "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     },
 )
@@ -138,14 +146,32 @@ def _compact(lake: Lake, args: argparse.Namespace) -> Answer:
     tables = lake.tables()
     if unknown := set(args.tables) - set(tables):
         raise ValueError(f"Unknown tables {sorted(unknown)}: expected any of {', '.join(tables)}")
-    return {name: asdict(maintenance.compact(lake, tables[name], args.target_bytes)) for name in args.tables or tables}
+    return {name: asdict(maintenance.compact(tables[name], args.target_bytes)) for name in args.tables or tables}
+
+
+@_command("obsolete")
+def _obsolete(lake: Lake, args: argparse.Namespace) -> Answer:
+    """List the superseded files and the leftovers of failed writes, for a retention job to remove."""
+    return list(map(asdict, maintenance.list_obsolete(lake, args.keep_editions or 0)))
 
 
-@_command("refresh", {"--full": {"action": "store_true", "help": "rebuild even what is up to date"}})
+@_command("status")
+def _status(lake: Lake, args: argparse.Namespace) -> Answer:
+    """Print the version of bronze and the one that each layer reflects."""
+    return refresh.versions(lake)
+
+
+@_command(
+    "refresh",
+    {
+        "--full": {"action": "store_true", "help": "rebuild even what is up to date"},
+        "--keep-flags": {"action": "store_true", "help": "let soft deletes outlast a full refresh"},
+    },
+)
 def _refresh(lake: Lake, args: argparse.Namespace) -> Answer:
-    """Bring the index, silver and gold up to date with bronze."""
+    """Bring the index, silver, gold and the key tables up to date with bronze, which finishes any interrupted job."""
     if args.full:
-        refresh.full_refresh(lake)
+        refresh.full_refresh(lake, keep_flags=args.keep_flags)
     return {"refreshed": refresh.LAYERS if args.full else refresh.catch_up(lake)}
 
 
@@ -165,10 +191,16 @@ def _gold(lake: Lake, args: argparse.Namespace) -> Answer:
 @_command("lookup", {"identifier": {"help": "an id or an exact title"}})
 def _lookup(lake: Lake, args: argparse.Namespace) -> Answer:
     """Print the bronze records of a film."""
-    found = serving.find_records(lake.bronze.read(), requests.lookup_request(lake.spark, args.identifier))
+    found = look_up(lake, requests.lookup_request(lake.spark, args.identifier))
     return found.dropna(subset="record").select("record.*").orderBy("seq")
 
 
+@_command("extras")
+def _extras(lake: Lake, args: argparse.Namespace) -> Answer:
+    """List the columns that senders have brought beyond the film fields."""
+    return extra_keys(lake.bronze.read()).orderBy("column_name")
+
+
 @_command("page", {"--page": {"type": int}, "--size": {"type": int}})
 def _page(lake: Lake, args: argparse.Namespace) -> Answer:
     """Print one page of bronze."""
@@ -185,12 +217,20 @@ _FILTERS = {
 }
 
 
-@_command("filter", {f"--{name.replace('_', '-')}": {"type": kind} for name, kind in _FILTERS.items()} | _PAGING)
+@_command(
+    "filter",
+    {
+        **{f"--{name.replace('_', '-')}": {"type": kind} for name, kind in _FILTERS.items()},
+        "--from-bronze": {"action": "store_true", "help": "answer from bronze, which may be ahead of the star"},
+        **_PAGING,
+    },
+)
 def _filter(lake: Lake, args: argparse.Namespace) -> Answer:
-    """Print one page of the films that pass the given filters."""
+    """Print one page of the films in the warehouse that pass the given filters."""
     filters = {name: getattr(args, name) for name in _FILTERS}
     request = requests.filter_request(lake.spark, args.limit, args.offset, **filters)
-    return filter_films(lake.bronze.read(), request).orderBy("match_no")
+    films = filter_films(lake.bronze.read(), request) if args.from_bronze else query_warehouse(lake, request)
+    return films.orderBy("match_no")
 
 
 @_command(
@@ -257,8 +297,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--fields",
             type=_field_weights,
-            default=FIELD_WEIGHTS,
-            help="the fields to index and search, with their weights, as in name=5,overview=3,status=1",
+            help="fields and weights other than the index's own, as in name=5,status=1; a job stores them in the index",
+        )
+        command.add_argument(
+            "--keep-editions",
+            type=int,
+            help="spare so many earlier editions for readers, and remove this run's own files from before them",
         )
     return parser
 
@@ -267,7 +311,8 @@ def _open_lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     options = json.loads(Path(args.jdbc_options).read_text(encoding="utf-8")) if args.jdbc_options else {}
     database = Database(args.jdbc_url, options) if args.jdbc_url else None
     places = {"bronze": args.bronze, "silver": args.silver, "gold": args.gold}
-    return Lake(spark, args.lake, **places, database=database, search_weights=args.fields)
+    chosen = {"database": database, "search_weights": args.fields, "keep_editions": args.keep_editions}
+    return Lake(spark, args.lake, **places, **chosen)
 
 
 def _print(answer: Answer) -> None:
@@ -276,7 +321,8 @@ def _print(answer: Answer) -> None:
         for (line,) in lines.toLocalIterator():
             print(line)
     elif answer is not None:
-        print(json.dumps(answer))
+        for line in answer if isinstance(answer, list) else [answer]:
+            print(json.dumps(line))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,111 +1,143 @@
-"""Writing each derived layer: rebuilt from all bronze rows, or advanced by what has changed."""
+"""Writing each derived layer: advanced by what it has missed, or rebuilt from all bronze rows.
+
+Each function publishes one edition of its layer, together with the marks of how far that has followed bronze. If it
+breaks off, readers keep the whole edition before, and the next run starts from there.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake import schemas
 from filmlake.functions.identity import identity
 from filmlake.jobs.reporting import stamp
 from filmlake.operators import gold, star
-from filmlake.operators.cleaning import renormalize
+from filmlake.operators.cleaning import renormalize, standardize_columns
 from filmlake.operators.keyed import with_key_in
 from filmlake.runtime import gathered, in_parallel, materialize
 from filmlake.search.documents import documents_of
-from filmlake.sources.lake import Lake
-from filmlake.sources.table import Table
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What a job did to bronze version ``since``: the rows that it ``added`` and ``removed``, ``count`` films in all.
-
-    An updated row is in both. Of a removed row, its id and titles are enough.
-    """
+from filmlake.search.index import DOCUMENTS, IndexDraft
+from filmlake.sources import keys
+from filmlake.sources.bronze import Changes, Snapshot, reflected_version
+from filmlake.sources.editions import Draft
+from filmlake.sources.lake import GOLD_TOTALS, Lake
 
-    since: int
-    count: int
-    added: DataFrame
-    removed: DataFrame | None = None
+# The mark of an index that files freshly cleaned rows under their recomputed identities instead of their stored ids.
+_BY_IDENTITY = "by_identity"
 
-    @property
-    def append_only(self) -> bool:
-        return self.removed is None
 
+def _films(bronze: Snapshot) -> DataFrame:
+    return standardize_columns(bronze.read())
 
-def rebuild_index(lake: Lake, films: DataFrame, by_identity: bool) -> None:
-    """File the films under their stored ids, or freshly cleaned under their recomputed identities."""
-    lake.index.replace(documents_of(renormalize(films) if by_identity else films))
 
+def advance_index(lake: Lake, bronze: Snapshot) -> None:
+    """Derive anew the documents of the ids that the missed rows have or had. All others stay, imported ones too.
 
-def update_index(lake: Lake, films: DataFrame, changes: Changes, by_identity: bool) -> None:
-    """Add, replace or remove the documents that ``changes`` touch, by the rule that the index was built with."""
-    if changes.append_only:
+    Only after bronze has been replaced are all documents derived anew. Fields, id rule and flags are kept even then.
+    """
+    edition = lake.index.tables.latest()
+    if DOCUMENTS in edition.contents and not lake.index.has_chosen_weights(edition):
+        lake.index.adopt_chosen_weights()
+    if bronze.is_reflected_by(edition):
+        return
+    imported_only = DOCUMENTS in edition.contents and reflected_version(edition) is None
+    changes = Changes(_films(bronze)) if imported_only else bronze.changes_since(edition)
+    by_identity = edition.marks.get(_BY_IDENTITY, False)
+    with lake.index.changing() as index:
+        if changes is None:
+            index.replace(documents_of(renormalize(_films(bronze)) if by_identity else _films(bronze)))
+        else:
+            _apply_to_index(lake, index, changes, by_identity)
+        index.draft.marks |= bronze.progress
+
+
+def _apply_to_index(lake: Lake, index: IndexDraft, changes: Changes, by_identity: bool) -> None:
+    if changes.superseded is None:
         # Appended rows come last, so they decide their documents without a look at the stored rows.
         documents = materialize(documents_of(renormalize(changes.added) if by_identity else changes.added))
-        lake.index.merge(documents, documents)
+        index.merge_derived(documents, documents)
         return
-    filed_under = identity().alias("uuid") if by_identity else F.col("uuid")
-    touched = materialize(changes.added.select(filed_under).union(changes.removed.select(filed_under)).distinct())
-    affected = with_key_in(renormalize(films) if by_identity else films, touched, "uuid")
-    lake.index.merge(touched.toDF("id"), materialize(documents_of(affected)))
-
-
-def rebuild_silver(lake: Lake, films: DataFrame) -> None:
-    in_parallel(
-        lake.spark,
-        lambda: _write_star(lake, star.StarBuilder(films), Table.replace),
-        lambda: lake.silver["dim_role"].replace(star.dim_role(lake.spark)),
-    )
-
-
-def extend_silver(lake: Lake, added: DataFrame) -> None:
-    """Append the members, links and facts of new films, with the keys that a rebuild would give them."""
-    _write_star(lake, star.StarBuilder(added, extending=lake.read_silver()), Table.append)
-
-
-def _write_star(lake: Lake, builder: star.StarBuilder, write: Callable[[Table, DataFrame], None]) -> None:
+    filed_under = (identity() if by_identity else F.col("uuid")).alias("id")
+    former_ids = changes.superseded.select("seq", filed_under)
+    touched = materialize(changes.added.select(filed_under).union(former_ids.select("id")).distinct())
+    films = renormalize(lake.bronze.read()) if by_identity else lake.keys.rows_for(touched, "id")
+    documents = materialize(documents_of(with_key_in(films, touched.toDF("uuid"), "uuid"), "seq"))
+    index.merge_derived(touched, documents, former_ids)
+
+
+def refill_index(lake: Lake, bronze: Snapshot, keep_flags: bool = False) -> None:
+    """Empty the index, and file the freshly cleaned films under their recomputed identities from now on."""
+    with lake.index.changing() as index:
+        if not keep_flags:
+            index.forget_flags()
+        index.replace(documents_of(renormalize(_films(bronze))))
+        index.draft.marks |= bronze.progress | {_BY_IDENTITY: True}
+
+
+def advance_silver(lake: Lake, bronze: Snapshot, rebuild: bool = False) -> None:
+    """Append new films with the keys that a rebuild would give them. Any other change can shift keys, and rebuilds."""
+    with lake.silver.next_edition() as draft:
+        changes = None if rebuild else bronze.changes_since(draft)
+        if changes and changes.superseded is None:
+            stored = {name: draft.read(name) for name in schemas.SILVER}
+            _write_star(draft, star.StarBuilder(changes.added, extending=stored), draft.append)
+        else:
+            in_parallel(
+                lake.spark,
+                lambda: _write_star(draft, star.StarBuilder(_films(bronze)), draft.replace),
+                lambda: draft.replace("dim_role", star.dim_role(lake.spark)),
+            )
+        draft.marks |= bronze.progress
+
+
+def _write_star(draft: Draft, builder: star.StarBuilder, write: Callable[[str, DataFrame], None]) -> None:
     """The dimensions are stored first, so that the larger tables join to sides whose true size is known."""
 
     def write_dimensions() -> dict[str, DataFrame]:
-        members = {name: gathered(rows) for name, rows in builder.dimensions(*star.DIMENSIONS).items()}
-        in_parallel(lake.spark, *(partial(write, lake.silver[name], rows) for name, rows in members.items()))
-        return {name: lake.silver[name].read() for name in members}
+        members = builder.dimensions(*star.DIMENSIONS)
+        in_parallel(draft.spark, *(partial(write, name, gathered(rows)) for name, rows in members.items()))
+        return {name: draft.read(name) for name in members}
 
-    dimensions, _ = in_parallel(lake.spark, write_dimensions, builder.store_base)
+    dimensions, _ = in_parallel(draft.spark, write_dimensions, builder.store_base)
 
     def write_film_table(name: str) -> None:
-        write(lake.silver[name], star.FILM_TABLES[name](builder, dimensions))
-
-    in_parallel(lake.spark, *(partial(write_film_table, name) for name in star.FILM_TABLES))
-
+        write(name, star.FILM_TABLES[name](builder, dimensions))
 
-def rebuild_gold(lake: Lake, films: DataFrame, now: datetime | None = None) -> None:
-    _write_gold(lake, gold.totals_of(films), now)
+    in_parallel(draft.spark, *(partial(write_film_table, name) for name in star.FILM_TABLES))
 
 
-def extend_gold(lake: Lake, added: DataFrame, now: datetime | None = None) -> None:
-    """Fold new films into the stored totals."""
-    _write_gold(lake, gold.add_totals(lake.gold_totals.read(), gold.totals_of(added)), now)
+def advance_gold(lake: Lake, bronze: Snapshot, now: datetime | None = None, rebuild: bool = False) -> None:
+    """Add the missed rows to the stored totals and take their earlier forms out. The result equals a rebuild exactly."""
+    with lake.gold.next_edition() as draft:
+        if changes := None if rebuild else bronze.changes_since(draft):
+            draft.replace(GOLD_TOTALS, gold.moved_totals(draft.read(GOLD_TOTALS), changes.added, changes.removed))
+        else:
+            draft.replace(GOLD_TOTALS, gold.totals_of(_films(bronze)))
+        tables, updated_at = gold.gold_tables(draft.read(GOLD_TOTALS)), stamp(now)
+        stamped = {name: rows.withColumn("updated_at", updated_at) for name, rows in tables.items()}
+        in_parallel(lake.spark, *(partial(draft.replace, name, rows) for name, rows in stamped.items()))
+        # Gold counts as current only once the database has it, so a failure there is made good by the next run.
+        if lake.database:
+            lake.database.replace(lake.spark, {name: draft.read(name) for name in tables})
+        draft.marks |= bronze.progress
 
 
-def _write_gold(lake: Lake, totals: DataFrame, now: datetime | None) -> None:
-    lake.gold_totals.replace(totals)
-    tables, updated_at = gold.gold_tables(lake.gold_totals.read()), stamp(now)
-    stamped = {name: rows.withColumn("updated_at", updated_at) for name, rows in tables.items()}
-    in_parallel(lake.spark, *(partial(lake.gold[name].replace, rows) for name, rows in stamped.items()))
-    if lake.database:
-        publish_gold(lake)
+def advance_keys(lake: Lake, bronze: Snapshot, rebuild: bool = False) -> None:
+    with lake.keys.tables.next_edition() as draft:
+        if changes := None if rebuild else bronze.changes_since(draft):
+            keys.extend(draft, changes)
+        else:
+            keys.rebuild(draft, _films(bronze))
+        draft.marks |= bronze.progress
 
 
 def publish_gold(lake: Lake) -> None:
-    """Replace the gold tables in the lake's database by the stored ones."""
+    """Replace the gold tables in the lake's database by the stored ones, both in one transaction."""
     if lake.database is None:
         raise ValueError("The lake has no database to publish to")
-    for name, rows in lake.read_gold().items():
-        lake.database.replace(name, rows)
+    lake.database.replace(lake.spark, lake.read_gold())

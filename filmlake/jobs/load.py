@@ -1,7 +1,7 @@
 """Adding films to bronze: from uploaded files, from feeds of raw records and from insert requests.
 
 A film whose identity is already known is skipped, so loading the same input again adds nothing. Each job
-then brings the layers named in ``refresh`` up to date; a layer that is left out is rebuilt by a later job.
+then brings the layers named in ``refresh`` up to date; a layer that is left out catches up in a later job.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas
 from filmlake.functions.numbers import finite
-from filmlake.jobs.layers import Changes
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.jobs.reporting import report, stamp
 from filmlake.operators import admission, records
@@ -38,16 +37,12 @@ _FEED_COLUMNS = ("batch_id", "row_id", "sent_at", OVERLONG)
 
 @dataclass(frozen=True)
 class Load:
-    """The ``added`` records with their ``seq`` and origin, the ``changes`` to bronze, and what was ``refused``."""
+    """The ``added`` records with their ``seq`` and origin, their ``count``, and what was ``refused``."""
 
     added: DataFrame
-    changes: Changes
+    count: int
     refused: DataFrame | None = None
 
-    @property
-    def count(self) -> int:
-        return self.changes.count
-
 
 def adopt_catalogue(lake: Lake, path: str) -> None:
     """Make existing Parquet data with bronze's columns the lake's bronze table. It is neither copied nor changed.
@@ -65,12 +60,6 @@ def adopt_catalogue(lake: Lake, path: str) -> None:
         raise MissingColumnsError(f"{path} is no stored catalogue: it lacks seq or uuid")
 
 
-def last_seq(lake: Lake) -> int:
-    """The highest ``seq`` of bronze. After a load it is known without a scan."""
-    known = lake.bookmark(f"last_seq/{lake.bronze.version()}").get()
-    return admission.last_seq(lake.bronze.read()) if known is None else known
-
-
 def append_unseen(
     lake: Lake,
     cleaned: DataFrame,
@@ -86,15 +75,13 @@ def append_unseen(
     share their position are one record, delivered again. ``cleaned`` is read several times and should be
     stored. Nothing is written if nothing is new.
     """
-    order, last = [*load, position], last_seq(lake)
-    unseen = admission.unseen_records(cleaned, lake.bronze.read(), order if first_only else load)
+    order, last = [*load, position], lake.bronze.snapshot().last_seq
+    unseen = admission.unseen_records(cleaned, lake.keys.known_among(cleaned), order if first_only else load)
     added, count = number_rows(unseen, order, "seq", after=last)
     log.info("%d new records", count)
-    changes = Changes(lake.bronze.version(), count, admission.as_bronze_rows(added, stamp(now)))
     if count:
-        lake.bronze.append(changes.added)
-        lake.bookmark(f"last_seq/{lake.bronze.version()}").advance(last + count)
-    return Load(added, changes)
+        lake.bronze.append(admission.as_bronze_rows(added, stamp(now)), last + count)
+    return Load(added, count)
 
 
 def load_batches(
@@ -121,7 +108,7 @@ def load_batches(
         report(lake, "refused_batches", refused)
         cleaned = lookup(cleaned, refused, "batch_id", "left_anti")
     result = append_unseen(lake, cleaned, ["batch_id"], "row_id", first_only=first_only, now=now)
-    catch_up(lake, refresh, now, result.changes)
+    catch_up(lake, refresh, now)
     return replace(result, refused=refused)
 
 
@@ -155,7 +142,7 @@ def load_uploads(
         lambda: append_unseen(lake, cleaned, FILE_ORDER, "record_no", first_only=first_only, now=now),
         lambda: report(lake, "refused_files", refused),
     )
-    catch_up(lake, refresh, now, result.changes)
+    catch_up(lake, refresh, now)
     return replace(result, refused=refused)
 
 
@@ -176,5 +163,5 @@ def create_records(
         lambda: append_unseen(lake, cleaned, ["request_id"], "record_no", now=now),
         lambda: report(lake, "rejected_creates", refused),
     )
-    catch_up(lake, refresh, now, result.changes)
+    catch_up(lake, refresh, now)
     return replace(result, refused=refused)

@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from filmlake.jobs.change import rewrite_rows
-from filmlake.jobs.refresh import LAYERS, catch_up, keeping_layers_current
-from filmlake.jobs.reporting import report
+from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.operators.duplicates import completed_rows, copies_of_films
 from filmlake.runtime import gathered, materialize
+from filmlake.sources import filesystem
+from filmlake.sources.editions import TARGET_FILE_BYTES
 from filmlake.sources.lake import Lake
-from filmlake.sources.table import TARGET_FILE_BYTES, Table
+from filmlake.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -25,28 +26,81 @@ class Compaction:
     small_files_after: int
 
 
-def compact(lake: Lake, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Merge the small files that many writes have left in one of the lake's tables.
+@dataclass(frozen=True)
+class Obsolete:
+    """A file or folder that no current table needs."""
+
+    layer: str
+    table_name: str
+    path: str
+    bytes: int
+
+
+@dataclass(frozen=True)
+class Usage:
+    """The size of all files kept for a table before and after reclaiming, and of those that it is read from."""
+
+    layer: str
+    table_name: str
+    bytes_before: int
+    bytes_after: int
+    live_bytes: int
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Merge the small files that many writes have left in one of `Lake.tables`.
 
-    No row changes, large files are not rewritten, and a failed run leaves the table as it was.
+    No row changes, large files are not rewritten, every layer that was current still is, and a failed run leaves the
+    table as it was.
     """
     before = table.small_files(target_bytes)
-    with keeping_layers_current(lake):
-        table.compact(target_bytes)
+    table.compact(target_bytes)
     return Compaction(before, table.small_files(target_bytes))
 
 
+def list_obsolete(lake: Lake, keep_editions: int = 0) -> list[Obsolete]:
+    """The superseded files and the leftovers of failed writes in all layers, whichever run wrote them. Removes nothing.
+
+    An older file that a current table still uses is not listed, nor is adopted data or anything that is no table of the
+    lake. To spare readers that are still at work, leave out what the last ``keep_editions`` earlier editions use. What a
+    running job has not yet published looks like a leftover, so act on the list only while nothing writes.
+    """
+    return [
+        Obsolete(layer, name, path, filesystem.total_bytes(lake.spark, [path]))
+        for layer, tables in lake.layers().items()
+        for name, path in tables.obsolete_paths(keep_editions)
+    ]
+
+
+def reclaim_storage(lake: Lake, keep_editions: int = 0) -> list[Usage]:
+    """Remove those files of `list_obsolete` that this process has written, and tell each table's sizes.
+
+    The library never removes what an earlier run has made. Such files stay listed, for the retention job of the store,
+    and show as the excess of ``bytes_after`` over ``live_bytes``. No row changes, a second call removes nothing, and a
+    failed one leaves every table whole.
+    """
+    usage = []
+    for layer, tables in lake.layers().items():
+        before = tables.stored_bytes()
+        tables.reclaim(keep_editions)
+        after, edition = tables.stored_bytes(), tables.latest()
+        for name, size in before.items():
+            live = filesystem.total_bytes(lake.spark, edition.locations(name))
+            usage.append(Usage(layer, name, size, after.get(name, 0), live))
+    return usage
+
+
 def merge_duplicates(lake: Lake, *, refresh: Sequence[str] = LAYERS, now: datetime | None = None) -> DataFrame:
     """Merge the copies of a film, which inflate gold, into its first row. A second run changes nothing.
 
-    Returns the removed rows, each with the seq that it was ``merged_into``. They are set aside in the report
-    ``merged_rows`` before bronze loses them. Only first rows that gain a value are restamped.
+    Returns the removed rows, each with the seq that it was ``merged_into``. They enter the report ``merged_rows`` as
+    bronze loses them. Only first rows that gain a value are restamped.
     """
     copies = materialize(gathered(copies_of_films(lake.bronze.read())))
-    removed, changes = copies.where("seq != merged_into"), None
+    removed = copies.where("seq != merged_into")
     if not removed.isEmpty():
-        report(lake, "merged_rows", removed)
         completed = materialize(completed_rows(copies))
-        changes = rewrite_rows(lake, removed.unionByName(completed), completed, now)
-    catch_up(lake, refresh, now, changes)
+        incomplete = copies.join(completed.select("seq"), "seq", "left_semi")
+        rewrite_rows(lake, removed.unionByName(incomplete), completed, now, {"merged_rows": removed})
+    catch_up(lake, refresh, now)
     return removed

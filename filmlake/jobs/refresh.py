@@ -1,30 +1,29 @@
-"""Keeping the search index, silver and gold in step with bronze.
+"""Keeping the search index, silver, gold and the key tables in step with bronze.
 
-The lake remembers which bronze version each of these layers reflects. Every job ends with `catch_up`, which
-compares those versions with bronze instead of asking whether the job itself changed anything. So a run that
-finds nothing new does no work, and a run that follows a crash finishes what the crashed one left undone.
+Every job ends with `catch_up`, which is told nothing about what the job did: each layer finds what it has missed in
+storage. So a run that finds nothing new does no work, and a run after a crash does exactly what the crashed one would
+have done, by the same code.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from filmlake import schemas
 from filmlake.jobs import layers as write
-from filmlake.operators.cleaning import standardize_columns
+from filmlake.operators.cleaning import require_columns
 from filmlake.operators.gold import LAYOUT
 from filmlake.runtime import in_parallel
-from filmlake.sources.lake import Lake
+from filmlake.sources.bronze import MOVIES, Snapshot, reflected_version
+from filmlake.sources.lake import GOLD, INDEX, KEYS, SILVER, Lake
+from filmlake.sources.table import TableSet
 
 log = logging.getLogger(__name__)
 
-INDEX, SILVER, GOLD = LAYERS = ("index", "silver", "gold")
+LAYERS = (INDEX, SILVER, GOLD, KEYS)
 
 
 def initialize(lake: Lake) -> None:
@@ -32,112 +31,79 @@ def initialize(lake: Lake) -> None:
 
     Nothing else is touched.
     """
-    tables = (lake.bronze, *lake.silver.values(), *lake.gold.values())
-    in_parallel(lake.spark, *(table.create for table in tables))
+    wanted = (lake.bronze.tables, [MOVIES]), (lake.silver, schemas.SILVER), (lake.gold, schemas.GOLD)
+    in_parallel(lake.spark, *(partial(_create_missing, *one) for one in wanted))
     if lake.database:
         initialize_database(lake)
 
 
+def _create_missing(tables: TableSet, names: Sequence[str]) -> None:
+    if not tables.latest().contents.keys() >= set(names):
+        with tables.next_edition() as draft:
+            in_parallel(tables.spark, *(partial(draft.create, name) for name in names))
+
+
 def initialize_database(lake: Lake) -> None:
     """Create the missing gold tables in the lake's database with their primary keys, so that they can be served."""
     for name, columns in schemas.GOLD.items():
         lake.database.create(lake.spark, name, columns, primary_key=LAYOUT[name][0])
 
 
-def catch_up(
-    lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None, changes: write.Changes | None = None
-) -> list[str]:
-    """Bring those of ``layers`` that lag behind bronze up to date, and name them.
+def versions(lake: Lake) -> dict[str, int | None]:
+    """The version of bronze, and the one that each layer reflects; None if it was never built."""
+    tables = lake.layers()
+    return {"bronze": lake.bronze.version(), **{name: reflected_version(tables[name].latest()) for name in LAYERS}}
 
-    A layer that lags by just ``changes`` takes the short way: the index takes only the affected documents, and
-    silver and gold are extended if bronze has only grown. Any other lagging layer is rebuilt.
-    """
-    version = lake.bronze.version()
-    stale = [layer for layer in _layers(lake, layers, now) if layer.reflected_version() != version]
-    if stale:
-        films = standardize_columns(lake.bronze.read())
-        in_parallel(lake.spark, *(partial(layer.advance, films, version, changes) for layer in stale))
-    return [layer.name for layer in stale]
 
+def catch_up(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None) -> list[str]:
+    """Bring those of ``layers`` that lag behind bronze up to date, and name them.
 
-def full_refresh(lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None) -> None:
+    However many jobs they have missed, the index, gold and the key tables take in just the rows concerned. Silver is
+    extended if bronze has only grown, and rebuilt otherwise.
+    """
+    bronze = lake.bronze.snapshot()
+
+    def is_current(layer: str) -> bool:
+        edition = lake.layers()[layer].latest()
+        return bronze.is_reflected_by(edition) and (layer != INDEX or lake.index.has_chosen_weights(edition))
+
+    stale = [layer for layer in _in_order(layers) if not is_current(layer)]
+    steps = {
+        INDEX: write.advance_index,
+        SILVER: write.advance_silver,
+        GOLD: partial(write.advance_gold, now=now),
+        KEYS: write.advance_keys,
+    }
+    _run(lake, bronze, steps, stale)
+    return stale
+
+
+def full_refresh(
+    lake: Lake, layers: Sequence[str] = LAYERS, now: datetime | None = None, keep_flags: bool = False
+) -> None:
     """Rebuild ``layers`` from all of bronze, whatever they hold.
 
-    The index is filled from freshly cleaned rows, under their recomputed identities, and later changes keep it
-    that way. Bronze itself stays as it is; `filmlake.jobs.change.repair_bronze` gives it the same ids.
+    The index keeps its fields but loses its imported documents, and its soft deletes unless ``keep_flags`` is set. It is
+    filled from freshly cleaned rows, under their recomputed identities, and later changes keep it that way. Bronze
+    itself stays as it is; `filmlake.jobs.change.repair_bronze` gives it the same ids.
     """
-    version, films = lake.bronze.version(), standardize_columns(lake.bronze.read())
-    rebuilds = (partial(layer.rebuild, films, version, by_identity=True) for layer in _layers(lake, layers, now))
-    in_parallel(lake.spark, *rebuilds)
+    steps = {
+        INDEX: partial(write.refill_index, keep_flags=keep_flags),
+        SILVER: partial(write.advance_silver, rebuild=True),
+        GOLD: partial(write.advance_gold, now=now, rebuild=True),
+        KEYS: partial(write.advance_keys, rebuild=True),
+    }
+    _run(lake, lake.bronze.snapshot(), steps, _in_order(layers))
 
 
-@contextmanager
-def keeping_layers_current(lake: Lake) -> Iterator[None]:
-    """Encloses writes that change no row of bronze: the layers that were current before them still are."""
-    version = lake.bronze.version()
-    yield
-    for layer in _layers(lake, LAYERS, None):
-        if layer.reflected_version() == version:
-            layer.mark_current(lake.bronze.version())
+def _in_order(layers: Sequence[str]) -> list[str]:
+    if unknown := set(layers) - set(LAYERS):
+        raise ValueError(f"Unknown layers {sorted(unknown)}: expected any of {', '.join(LAYERS)}")
+    return [layer for layer in LAYERS if layer in layers]
 
 
-def _layers(lake: Lake, names: Sequence[str], now: datetime | None) -> list[_Layer]:
-    if unknown := set(names) - set(LAYERS):
-        raise ValueError(f"Unknown layers {sorted(unknown)}: expected any of {', '.join(LAYERS)}")
-    return [_Layer(lake, name, now) for name in LAYERS if name in names]
-
-
-class _Layer:
-    """One derived layer and the stored marks of its progress."""
-
-    def __init__(self, lake: Lake, name: str, now: datetime | None):
-        self.name = name
-        self._lake = lake
-        self._now = now
-        self._version = lake.bookmark(f"{name}/bronze_version")
-        self._begun = lake.bookmark(f"{name}/attempts_begun")
-        self._ended = lake.bookmark(f"{name}/attempts_ended")
-        self._by_identity = lake.bookmark(f"{name}/attempts_by_identity")
-
-    def reflected_version(self) -> int | None:
-        """The bronze version that the layer reflects; None if it was never built or is half written."""
-        return self._version.get() if self._begun.get() == self._ended.get() else None
-
-    def mark_current(self, version: int) -> None:
-        self._version.advance(version)
-        log.info("Layer %s reflects bronze version %d", self.name, version)
-
-    def advance(self, films: DataFrame, version: int, changes: write.Changes | None) -> None:
-        """Reach ``version`` by the cheapest way that is open."""
-        follows = changes is not None and changes.since == self.reflected_version()
-        if follows and self.name == INDEX:
-            write.update_index(self._lake, films, changes, by_identity=self._by_identity.get() == self._ended.get())
-            self.mark_current(version)
-        elif follows and changes.append_only:
-            with self._attempt(version):
-                if self.name == SILVER:
-                    write.extend_silver(self._lake, changes.added)
-                else:
-                    write.extend_gold(self._lake, changes.added, self._now)
-        else:
-            self.rebuild(films, version)
-
-    def rebuild(self, films: DataFrame, version: int, by_identity: bool = False) -> None:
-        with self._attempt(version) as number:
-            if self.name == INDEX:
-                write.rebuild_index(self._lake, films, by_identity)
-                if by_identity:
-                    self._by_identity.advance(number)
-            elif self.name == SILVER:
-                write.rebuild_silver(self._lake, films)
-            else:
-                write.rebuild_gold(self._lake, films, self._now)
-
-    @contextmanager
-    def _attempt(self, version: int) -> Iterator[int]:
-        """Encloses writes that cannot be taken up half way. If they break off, the layer will be rebuilt."""
-        number = (self._begun.get() or 0) + 1
-        self._begun.advance(number)
-        yield number
-        self.mark_current(version)
-        self._ended.advance(number)
+def _run(lake: Lake, bronze: Snapshot, steps: Mapping[str, Callable[[Lake, Snapshot], None]], layers: list[str]) -> None:
+    if layers:
+        require_columns(bronze.read().columns)
+        in_parallel(lake.spark, *(partial(steps[layer], lake, bronze) for layer in layers))
+        log.info("Bronze version %d is reflected by %s", bronze.version, ", ".join(layers))

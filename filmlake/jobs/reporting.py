@@ -16,6 +16,10 @@ def stamp(now: datetime | None = None) -> Column:
     return F.lit(now or datetime.now(timezone.utc))
 
 
+def as_report(rows: DataFrame) -> DataFrame:
+    return gathered(rows).withColumn("reported_at", stamp())
+
+
 def report(lake: Lake, name: str, rows: DataFrame) -> None:
     """Append ``rows`` to one of the lake's reports."""
-    lake.report(name).append(gathered(rows).withColumn("reported_at", stamp()))
+    lake.report(name).append(as_report(rows))

@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake import schemas
-from filmlake.operators.keyed import flag_known, lookup, shared_keys
+from filmlake.operators.keyed import flag_known, lookup
 
 
-def unseen_records(records: DataFrame, bronze: DataFrame, load: Sequence[str]) -> DataFrame:
-    """The records whose identity is neither stored nor part of an earlier load.
+def unseen_records(records: DataFrame, known: DataFrame, load: Sequence[str]) -> DataFrame:
+    """The records whose identity is neither ``known`` nor part of an earlier load.
 
     The ``load`` columns identify and order the loads. A whole backlog is settled at once, since a record is
     admitted exactly if its load is the first to bring its identity. Repeats inside that load all enter; to
     keep only the first, add the record's position to ``load``.
     """
     debuts = records.groupBy("uuid").agg(F.min(F.struct(*load)).alias("load")).select("uuid", "load.*")
-    unseen = debuts.join(shared_keys(bronze, records, "uuid"), "uuid", "left_anti")
+    unseen = debuts.join(known, "uuid", "left_anti")
     return lookup(records, unseen, ["uuid", *load], "left_semi")
 
 

@@ -15,7 +15,7 @@ from filmlake import schemas
 from filmlake.functions.arrays import word_array
 from filmlake.functions.identity import identity, normal_id
 from filmlake.operators.cleaning import cleaned
-from filmlake.operators.keyed import flag_known, lookup, shared_keys, with_key_in
+from filmlake.operators.keyed import flag_known, lookup, with_key_in
 
 
 def check_ids(entries: DataFrame) -> DataFrame:
@@ -117,17 +117,17 @@ def apply_patches(bronze: DataFrame, patches: DataFrame) -> DataFrame:
     return rows.withColumns({**values, **before}).withColumns(after).drop("_patch", "_film", "_titles")
 
 
-def update_outcomes(bronze: DataFrame, patches: DataFrame, addressed: DataFrame) -> DataFrame:
+def update_outcomes(known: DataFrame, patches: DataFrame, addressed: DataFrame) -> DataFrame:
     """Per patched id: updated, unchanged or not_found, its id afterwards, and whether that id collides.
 
-    ``addressed`` is the result of `apply_patches`.
+    ``addressed`` is the result of `apply_patches`, and ``known`` has those of its ids that bronze had before.
     """
     effects = addressed.groupBy(F.col("_stored_uuid")).agg(
         F.count("*").alias("matched_rows"),
         F.count_if("_changed").alias("changed_rows"),
         F.min_by("uuid", "seq").alias("new_uuid"),
     )
-    bystanders = shared_keys(bronze, addressed, "uuid").join(patches, "uuid", "left_anti")
+    bystanders = known.join(patches, "uuid", "left_anti")
     holders = addressed.select("uuid", "_stored_uuid").union(bystanders.select("uuid", "uuid"))
     shared = holders.groupBy(F.col("uuid").alias("new_uuid")).agg(
         (F.min("_stored_uuid") != F.max("_stored_uuid")).alias("shared")

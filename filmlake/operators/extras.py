@@ -1,7 +1,7 @@
 """The columns that senders bring beyond the film fields.
 
 Bronze stores them in one text map, ``extras``, so that no upload can make the table wide, however many keys it has.
-They become columns when they are read.
+A reader names those that it wants as columns, and can reach any other through the map.
 """
 
 from __future__ import annotations
@@ -29,17 +29,18 @@ def extra_cells(bronze: DataFrame) -> DataFrame:
     return bronze.select("seq", "uuid", F.explode(extras).alias("column_name", "cell")).where(F.isnotnull("cell"))
 
 
-def widened(bronze: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
-    """Bronze with a text column in place of ``extras`` for each of the ``keys``, by default all that occur in it."""
-    if "extras" not in bronze.columns:
-        return bronze
-    if keys is None:
-        keys = sorted(key for (key,) in bronze.select(F.explode(F.map_keys("extras"))).distinct().collect())
-    others = bronze.drop("extras").columns
-    columns = column_names(keys, others)
+def extra_keys(bronze: DataFrame) -> DataFrame:
+    """Each extra ``column_name`` that has a value somewhere, and in how many ``rows``."""
+    return extra_cells(bronze).groupBy("column_name").agg(F.count("*").alias("rows"))
+
+
+def widened(bronze: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Bronze with a further text column for each of the ``keys`` of ``extras``, null where a row lacks it."""
+    columns = column_names(keys, bronze.columns)
+    extras = "extras" if "extras" in bronze.columns else "CAST(NULL AS map<string, string>)"
     # Written as hex, any key is a safe literal, and all columns take one call to the JVM.
-    cells = (f"extras[string(X'{key.encode().hex()}')]" for key in columns)
-    return bronze.selectExpr(*map(_quoted, others), *cells).toDF(*others, *columns.values())
+    cells = (f"{extras}[string(X'{key.encode().hex()}')]" for key in columns)
+    return bronze.selectExpr("*", *cells).toDF(*bronze.columns, *columns.values())
 
 
 def column_names(keys: Iterable[str], other_columns: Iterable[str]) -> dict[str, str]:

@@ -1,109 +1,197 @@
 """Pages of the films that pass optional filters on market, score and release date, in arrival order.
 
-A page needs only the matches up to its end. So the catalogue is read in stretches of ``seq`` that grow 32-fold, and
-a search leaves as soon as it has counted enough: it meets at most about 32 times the films before its last match,
-and only those of its market. Matches are counted per range, and only the ranges that hold a page are sorted.
+Two things keep the work far below films times requests.
+
+A *binned range join* lets a search meet only films that nearly match. Its dates are covered by a few bins of 1, 32 or
+1,024 days, and its least score falls into one of a few ever thinner tails of the scores. With its market, that makes the
+key of an equi-join, under which a film is offered once for each *pattern* of key that some search has.
+
+A page needs only the matches up to its end. So the films are read in stretches that grow 32-fold, and a search leaves as
+soon as it has counted enough. Matches are counted per range, and only the ranges that hold a page are sorted.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.dates import release_date
-from filmlake.operators.keyed import lookup, salted_lookup
+from filmlake.operators.keyed import lookup, salted_lookup, union_all
 from filmlake.operators.ordering import covering, quantile_bounds, range_of
 from filmlake.operators.serving import valid_pages
-from filmlake.runtime import Iterations, in_parallel, materialize
+from filmlake.runtime import in_parallel, materialize
 
 _MARKET = ("country", "language")
 _FILTERS = (*_MARKET, "min_score", "start_date", "end_date")
-_FIRST_RANGE_BITS, _FIRST_STRETCH_BITS, _GROWTH_BITS = 5, 10, 5
+_FILTERED = (*_MARKET, "score", "release_date")
+_PASSES = (
+    "(min_score IS NULL OR film.score >= min_score)"
+    " AND (start_date IS NULL OR film.release_date >= start_date)"
+    " AND (end_date IS NULL OR film.release_date <= end_date)"
+)
+
+# Days are binned from 1880 on, for 2**16 days. Earlier and later ones share the first and the last bin.
+_FIRST_DAY, _DAY_BITS = "DATE'1880-01-01'", 16
+_BIN_BITS, _MOST_BINS = (0, 5, 10), 64
+# Each tail of the scores holds a quarter of the one before, and the last one none.
+_TAILS = [*(1 - 0.25**step for step in range(1, 6)), 1.0]
+
+_FIRST_RANGE_BITS, _GROWTH_BITS = 5, 5
+# The first stretch is the longer the fewer searches there are: about 2**23 pairs at worst, and 2**10 to 2**16 films.
+_FIRST_PAIRS_BITS, _FIRST_STRETCH_BITS = 23, (10, 16)
 
 
 def filter_films(bronze: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's page of the films that pass its filters, numbered as ``match_no``.
+    """Each request's page of the bronze rows that pass its filters, numbered as ``match_no``."""
+    typed = release_date().alias("release_date"), "country", F.col("orig_lang").alias("language")
+    return FilmSearch(bronze.select("seq", "name", *typed, "score", "revenue"), "seq", requests).pages()
+
+
+@dataclass(frozen=True)
+class _Demand:
+    """How many searches there are, their key patterns, and a filter for the scan that all their matches pass."""
 
-    A null filter passes everything. Requests with equal filters share their work.
+    searches: int
+    patterns: Sequence[Row]
+    could_pass: Column
+
+
+class FilmSearch:
+    """The filter ``requests`` over ``films`` with a typed release_date, country, language, score and unique ``order``.
+
+    A null filter passes everything, and a missing value fails any other. Requests with equal filters are one search.
     """
-    paged = valid_pages(requests).where("(start_date > end_date) IS NOT TRUE")
-    needs = F.min("request_id").alias("search_id"), F.expr("max(skip + take) AS needed")
-    searches, (bounds, stretches) = in_parallel(
-        bronze.sparkSession, lambda: materialize(paged.groupBy(*_FILTERS).agg(*needs)), lambda: _cut(bronze)
-    )
-    page = ["search_id", "skip", "take"]
-    pages = lookup(paged, searches, _FILTERS).select("request_id", *page)
-
-    through = F.sum("count").over(Window.partitionBy("search_id").orderBy("range"))
-    spans = _count_matches(bronze, bounds, stretches, searches).withColumn("before", through - F.col("count"))
-    spans = spans.join(pages.select(*page).distinct(), "search_id").join(searches, "search_id")
-    wanted = materialize(spans.where("before < skip + take AND before + count > skip"))
-    films = bronze.where(covering("seq", bounds, wanted.agg(F.collect_set("range")).first()[0]))
-
-    match_no = F.col("before") + F.row_number().over(Window.partitionBy(*page, "range").orderBy("seq"))
-    ranked = _matches(films, bounds, wanted, "range").select(*page, match_no.alias("match_no"), "seq", "film")
-    on_page = ranked.where("match_no BETWEEN skip + 1 AND skip + take")
-    return pages.join(on_page, page).select("request_id", "match_no", "seq", "film.*")
-
-
-def _count_matches(bronze: DataFrame, bounds: list[int], stretches: list[range], searches: DataFrame) -> DataFrame:
-    """(search_id, range, count), up to the stretch in which a search has the matches that it ``needed``."""
-    counts, looking = Iterations(), searches
-    for ranges in stretches:
-        any_left, could_pass = _loosest_filter(looking)
-        if ranges.start and not any_left:
-            break
-        films = bronze.where(covering("seq", bounds, ranges) & could_pass)
-        counts.store(_matches(films, bounds, looking).groupBy("search_id", "range").count())
-        found = counts.all_rows().groupBy("search_id").agg(F.sum("count")).toDF("done", "found")
-        looking = searches.join(found, F.expr("search_id = done AND found >= needed"), "left_anti")
-    return counts.all_rows()
-
-
-def _cut(bronze: DataFrame) -> tuple[list[int], list[range]]:
-    """Bounds of ``seq`` that cut the table evenly and its beginning finely, and the ranges of each stretch."""
-    quantiles = quantile_bounds(bronze, "seq")
-    rows, first, last = bronze.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    known = [first, *quantiles, last]
-    after = {
-        bits: int(np.interp(2**bits / rows, np.linspace(0, 1, len(known)), known))
-        for bits in range(_FIRST_RANGE_BITS, rows.bit_length())
+
+    def __init__(self, films: DataFrame, order: str, requests: DataFrame):
+        self._films, self._order, spark = films, order, films.sparkSession
+        figures = F.count("*"), F.min(order), F.max(order), F.percentile_approx("score", _TAILS, 4_096)
+        (self._rows, *ends, tails), self._quantiles = in_parallel(
+            spark, lambda: films.agg(*figures).first(), lambda: quantile_bounds(films, order)
+        )
+        self._ends, self._tails = ends, sorted(set(tails or ()))
+
+        self._requests = valid_pages(requests).where("(start_date > end_date) IS NOT TRUE")
+        needs = F.min("request_id").alias("search_id"), F.expr("max(skip + take) AS needed")
+        binned = self._binned(self._requests.groupBy(*_FILTERS).agg(*needs))
+        self._bins, self._demand = in_parallel(spark, lambda: materialize(binned), lambda: _demand_of(binned))
+
+    def pages(self) -> DataFrame:
+        """(request_id, match_no) and the film, for each match on a request's page."""
+        page, order = ["search_id", "skip", "take"], self._order
+        pages = self._with_search_ids().select("request_id", *page)
+        bounds, stretches = self._cut()
+        counts, ranges = self._count_matches(bounds, stretches)
+
+        through = F.sum("count").over(Window.partitionBy("search_id").orderBy("range"))
+        spans = counts.withColumn("before", through - F.col("count")).join(pages.select(*page).distinct(), "search_id")
+        wanted = materialize(spans.where("before < skip + take AND before + count > skip").join(self._bins, "search_id"))
+        if ranges != stretches[0]:
+            ranges = wanted.agg(F.collect_set("range")).first()[0]
+
+        matches = self._meet(self._ranged(bounds, ranges), wanted, self._demand, "range").where(_PASSES)
+        match_no = F.col("before") + F.row_number().over(Window.partitionBy(*page, "range").orderBy(f"film.{order}"))
+        on_page = matches.select(*page, match_no.alias("match_no"), "film").where("match_no - skip BETWEEN 1 AND take")
+        return pages.join(on_page, page).select("request_id", "match_no", "film.*")
+
+    def totals(self) -> DataFrame:
+        """(request_id, total_matches) for the requests with a match. Films that no filter tells apart count as one."""
+        alike = self._films.groupBy(*_FILTERED).agg(F.count("*").alias("films"), F.min(self._order).alias(self._order))
+        matches = self._meet(alike, self._bins, self._demand).where(_PASSES)
+        totals = matches.groupBy("search_id").agg(F.sum("film.films").alias("total_matches"))
+        return lookup(self._with_search_ids(), totals, "search_id").select("request_id", "total_matches")
+
+    def candidates(self) -> DataFrame:
+        """Every pair of a search and a ``film`` that the join can bring together, whether or not the film passes."""
+        return self._meet(self._films, self._bins, self._demand)
+
+    def _with_search_ids(self) -> DataFrame:
+        return lookup(self._requests, self._bins.where("is_first_bin").select(*_FILTERS, "search_id"), _FILTERS)
+
+    def _tail(self, score: str) -> Column:
+        return F.expr(" + ".join(["0", *(f"int(({score} > {bound!r}D) IS TRUE)" for bound in self._tails)]))
+
+    def _binned(self, searches: DataFrame) -> DataFrame:
+        """One row for each bin of each search, at the finest width that takes no more than `_MOST_BINS`."""
+        first, last = _day("start_date"), f"if(end_date IS NULL, {2**_DAY_BITS - 1}, {_day('end_date')})"
+        fitting = (f"WHEN (last_day >> {bits}) - (first_day >> {bits}) < {_MOST_BINS} THEN {bits}" for bits in _BIN_BITS)
+        width = f"CASE WHEN coalesce(start_date, end_date) IS NULL THEN {_DAY_BITS} {' '.join(fitting)} END"
+        spans = searches.selectExpr("*", f"{first} AS first_day", f"{last} AS last_day").selectExpr("*", f"{width} AS bits")
+        bins = spans.selectExpr("*", "posexplode(sequence(first_day >> bits, last_day >> bits)) AS (place, bin)")
+        first_bin = (F.col("place") == 0).alias("is_first_bin")
+        return bins.select(*searches.columns, "bits", "bin", self._tail("min_score").alias("tail"), first_bin)
+
+    def _meet(self, films: DataFrame, bins: DataFrame, demand: _Demand, *on: str) -> DataFrame:
+        listed = ", ".join(f"({', '.join(map(str, pattern))})" for pattern in sorted(demand.patterns))
+        patterns = f"CAST(array({listed}) AS array<struct<by_country: boolean, by_language: boolean, bits: int, tail: int>>)"
+        whole = F.struct(*(name for name in films.columns if name not in on)).alias("film")
+        offers = films.where(demand.could_pass).select(whole, *on, self._order, self._tail("score").alias("own_tail"))
+        offers = offers.selectExpr("*", f"{_day('film.release_date')} AS day", f"inline({patterns})").where(
+            f"own_tail >= tail AND (bits = {_DAY_BITS} OR film.release_date IS NOT NULL)"
+            " AND NOT (by_country AND film.country IS NULL) AND NOT (by_language AND film.language IS NULL)"
+        )
+        markets = (f"if(by_{one}, film.{one}, NULL) AS {one}" for one in _MARKET)
+        offers = offers.selectExpr("film", *on, self._order, *markets, "bits", "day >> bits AS bin", "tail")
+        return salted_lookup(offers, bins, [*_MARKET, "bits", "bin", "tail", *on], self._order)
+
+    def _ranged(self, bounds: list[int], ranges: Sequence[int]) -> DataFrame:
+        films = self._films.where(covering(self._order, bounds, ranges))
+        return films.withColumn("range", range_of(F.col(self._order), bounds))
+
+    def _count_matches(self, bounds: list[int], stretches: list[range]) -> tuple[DataFrame, range]:
+        """(search_id, range, count) up to the stretch in which a search has enough, and the ranges that were read."""
+        counted, looking, demand = [], self._bins, self._demand
+        for ranges in stretches:
+            matches = self._meet(self._ranged(bounds, ranges), looking, demand).where(_PASSES)
+            counts = matches.groupBy("search_id", "film.range").count()
+            counted.append(counts if ranges == stretches[-1] else materialize(counts))
+            found = union_all(counted).groupBy("search_id").agg(F.sum("count")).toDF("done", "found")
+            looking = self._bins.join(found, F.expr("search_id = done AND found >= needed"), "left_anti")
+            if ranges == stretches[-1] or not (demand := _demand_of(looking)).searches:
+                break
+        return union_all(counted), range(ranges.stop)
+
+    def _cut(self) -> tuple[list[int], list[range]]:
+        """Bounds of the order that cut the films evenly and their beginning finely, and the ranges of each stretch."""
+        known, size_bits = [self._ends[0], *self._quantiles, self._ends[1]], self._rows.bit_length()
+        after = {
+            bits: int(np.interp(2**bits / self._rows, np.linspace(0, 1, len(known)), known))
+            for bits in range(_FIRST_RANGE_BITS, size_bits)
+        }
+        bounds = sorted({*self._quantiles, *after.values()})
+        first_bits = int(np.clip(_FIRST_PAIRS_BITS - self._demand.searches.bit_length(), *_FIRST_STRETCH_BITS))
+        ends = {bisect_left(bounds, after[bits]) + 1 for bits in range(first_bits, size_bits, _GROWTH_BITS)}
+        return bounds, [range(start, end) for start, end in pairwise([0, *sorted(ends), len(bounds) + 1])]
+
+
+def _day(date: str) -> str:
+    """The number of a date among the binned days, as SQL; 0 for null."""
+    return f"least(greatest(datediff({date}, {_FIRST_DAY}), 0), {2**_DAY_BITS - 1})"
+
+
+def _demand_of(bins: DataFrame) -> _Demand:
+    loosest = {
+        **{one: f"if(min({one}) = max({one}), min({one}), NULL)" for one in _MARKET},
+        "min_score": "min(min_score)",
+        "start_date": "unix_date(min(start_date))",
+        "end_date": "unix_date(max(end_date))",
     }
-    bounds = sorted({*quantiles, *after.values()})
-    sizes = range(_FIRST_STRETCH_BITS, rows.bit_length(), _GROWTH_BITS)
-    ends = {bisect_left(bounds, after[bits]) + 1 for bits in sizes}
-    return bounds, [range(start, end) for start, end in pairwise([0, *sorted(ends), len(bounds) + 1])]
-
-
-def _loosest_filter(searches: DataFrame) -> tuple[bool, Column]:
-    """Whether there are searches, and a filter for the Parquet reader that all their matches pass."""
-
-    def if_all_have(column: str, value: Column) -> Column:
-        return F.when(F.count(column) == F.count("*"), value)
-
-    shared = (if_all_have(one, F.when(F.min(one) == F.max(one), F.min(one))) for one in _MARKET)
-    least_score = if_all_have("min_score", F.min("min_score"))
-    count, country, language, score = searches.agg(F.count("*"), *shared, least_score).first()
-    passes = F.lit(True) if score is None else F.col("score") >= score
-    for column, value in (("country", country), ("orig_lang", language)):
-        passes = passes if value is None else passes & (F.col(column) == value)
-    return count > 0, passes
-
-
-def _matches(films: DataFrame, bounds: Sequence[int], searches: DataFrame, *on: str) -> DataFrame:
-    """Each ``film`` with the searches that it passes. It is offered under its own market and under null."""
-    language = F.col("orig_lang").alias("language")
-    film = F.struct("name", release_date().alias("release_date"), "country", language, "score", "revenue")
-    offers = films.select("seq", range_of(F.col("seq"), bounds).alias("range"), film.alias("film"))
-    for market in _MARKET:
-        offers = offers.withColumn(market, F.explode(F.array_distinct(F.array(f"film.{market}", F.lit(None)))))
-    return salted_lookup(offers, searches, [*_MARKET, *on], "seq").where(
-        "(min_score IS NULL OR film.score >= min_score)"
-        " AND (start_date IS NULL OR film.release_date >= start_date)"
-        " AND (end_date IS NULL OR film.release_date <= end_date)"
+    shared = (f"if(count({column}) = count(*), {value}, NULL)" for column, value in loosest.items())
+    pattern = "collect_set((country IS NOT NULL, language IS NOT NULL, bits, tail))"
+    count, patterns, *limits = bins.where("is_first_bin").selectExpr("count(*)", pattern, *shared).first()
+    conditions = (
+        lambda country: F.col("country") == country,
+        lambda language: F.col("language") == language,
+        lambda score: F.col("score") >= score,
+        lambda day: F.col("release_date") >= F.date_from_unix_date(F.lit(day)),
+        lambda day: F.col("release_date") <= F.date_from_unix_date(F.lit(day)),
     )
+    could_pass = F.lit(True)
+    for condition, limit in zip(conditions, limits):
+        could_pass = could_pass if limit is None else could_pass & condition(limit)
+    return _Demand(count, patterns, could_pass)

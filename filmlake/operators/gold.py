@@ -1,7 +1,8 @@
 """The gold layer: total revenue per genre and average score per release year.
 
 Both tables are views of one small table of *totals*, with a sum and a count for each genre and each year.
-Totals of different films add up, so appended films are folded in without reading the stored ones again.
+The sums are decimals, which add and subtract without rounding. So loaded films are folded in and changed or deleted
+ones taken out without reading any others, and the result is the one that a rebuild gives, to the last digit.
 """
 
 from __future__ import annotations
@@ -13,15 +14,26 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import release_year
 from filmlake.functions.lists import genre_links
-from filmlake.functions.numbers import total
 from filmlake.operators.keyed import lookup, union_all
+from filmlake.schemas import EXACT_SUM
 
 # For each gold table, the column it is grouped by and the figure it holds.
 LAYOUT = {"revenue_by_genre": ("genre_name", "total_revenue"), "avg_score_by_year": ("year", "avg_score")}
 
+# No decimal spans all doubles. So values are summed apart by their order of magnitude, in steps of so many digits.
+_EXPONENT_STEP, _LEAST_EXPONENT = 10, -300
+_SUMS = ("total", "value_count", "row_count")
+
 
 def _sum_by(rows: DataFrame, key: str, value: str) -> DataFrame:
-    return rows.groupBy(key).agg(total(value).alias("total"), F.count(value).alias("value_count"))
+    """Per key and ``exponent``, the ``total`` of the values over that power of ten, and how many values and rows."""
+    exponent = F.coalesce(F.floor(F.log10(F.abs(value)) / _EXPONENT_STEP), F.lit(0)) * _EXPONENT_STEP
+    scaled = rows.withColumn("exponent", F.greatest(exponent, F.lit(_LEAST_EXPONENT)).cast("int"))
+    return scaled.groupBy(key, "exponent").agg(
+        F.coalesce(F.sum((F.col(value) / F.pow(10.0, "exponent")).cast(EXACT_SUM)), F.lit(0)).alias("total"),
+        F.count(value).alias("value_count"),
+        F.count("*").alias("row_count"),
+    )
 
 
 def _totals(genre_rows: DataFrame, year_rows: DataFrame) -> DataFrame:
@@ -45,19 +57,25 @@ def totals_of_star(star: Mapping[str, DataFrame]) -> DataFrame:
     return _totals(genre_rows, lookup(facts, star["dim_date"], "date_id"))
 
 
-def add_totals(*totals: DataFrame) -> DataFrame:
-    sums = total("total").alias("total"), F.sum("value_count").alias("value_count")
-    return union_all(totals).groupBy("genre_name", "year").agg(*sums)
+def moved_totals(totals: DataFrame, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """``totals`` with the bronze rows ``added`` and without those ``removed``. A group goes with its last row."""
+    parts = [totals, totals_of(added)]
+    if removed is not None:
+        parts.append(totals_of(removed).withColumns({name: -F.col(name) for name in _SUMS}))
+    summed = union_all(parts).groupBy("genre_name", "year", "exponent").agg(*(F.sum(one).alias(one) for one in _SUMS))
+    return summed.where("row_count > 0")
 
 
 def _figure(table: str) -> Column:
-    return F.try_divide("total", "value_count") if table == "avg_score_by_year" else F.col("total")
+    total = F.sum(F.col("total").cast("double") * F.pow(10.0, "exponent"))
+    return F.try_divide(total, F.sum("value_count")) if table == "avg_score_by_year" else total
 
 
 def gold_tables(totals: DataFrame) -> dict[str, DataFrame]:
     """Both gold tables by name, each with the ``value_count`` behind its figure."""
+    values = F.sum("value_count").alias("value_count")
     return {
-        table: totals.where(F.isnotnull(key)).select(key, _figure(table).alias(figure), "value_count")
+        table: totals.where(F.isnotnull(key)).groupBy(key).agg(_figure(table).alias(figure), values)
         for table, (key, figure) in LAYOUT.items()
     }
 

@@ -16,6 +16,8 @@ from filmlake.runtime import partition_count
 
 # Up to this many join keys are also pushed into a scan as a filter; more are left to the join alone.
 MAX_PUSHED_VALUES = 5_000
+# Where files are not sorted by a key, more values than this would occur in nearly every row group.
+FEW_KEYS = 200
 # A salted join copies its table up to this many times. Adaptive execution splits what is still too large.
 _MOST_SALTS = 64
 
@@ -66,23 +68,24 @@ def flag_known(incoming: DataFrame, stored: DataFrame, key: str, flag: str) -> D
     return lookup(incoming, known, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def few_values(rows: DataFrame, column: str) -> list[str] | None:
-    """The distinct values of a non-null text column; None if there are more than `MAX_PUSHED_VALUES`."""
-    values = rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)
-    return [value for (value,) in values] if len(values) <= MAX_PUSHED_VALUES else None
+def few_values(rows: DataFrame, column: str, most: int | None = None) -> list | None:
+    """The distinct non-null texts or whole numbers of a column; None if over ``most``, by default `MAX_PUSHED_VALUES`."""
+    most = most or MAX_PUSHED_VALUES
+    values = rows.select(column).dropna().distinct().take(most + 1)
+    return [value for (value,) in values] if len(values) <= most else None
 
 
-def narrowed_to(scan: DataFrame, column: str, values: list[str] | None) -> DataFrame:
+def narrowed_to(scan: DataFrame, column: str, values: list | None) -> DataFrame:
     """Filter a scan by `few_values` ahead of a join. Unlike the join, the filter reaches the Parquet reader."""
     return scan.where(is_among(column, values))
 
 
-def is_among(column: str, values: list[str] | None) -> Column:
+def is_among(column: str, values: list | None) -> Column:
     """The condition of `narrowed_to`, which is always true if the values are too many."""
     if values is None:
         return F.lit(True)
     # Written as hex, any text is a safe literal, and the whole list takes one call to the JVM.
-    literals = [f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values]
+    literals = [f"CAST(X'{one.encode().hex()}' AS STRING)" if isinstance(one, str) else f"{one}L" for one in values]
     return F.expr(f"{column} IN ({', '.join(literals or ['NULL'])})")
 
 

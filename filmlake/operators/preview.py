@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.operators import changes, records
 from filmlake.operators.admission import unseen_records
 from filmlake.operators.cleaning import clean_records
-from filmlake.operators.keyed import union_all
+from filmlake.operators.keyed import shared_keys, union_all
 from filmlake.runtime import gathered, in_parallel, materialize
 
 OUTCOMES = {
@@ -22,7 +22,8 @@ def preview_updates(bronze: DataFrame, accepted: DataFrame) -> DataFrame:
     """The outcome per id that accepted update entries would have."""
     patches = materialize(changes.net_patches(accepted))
     addressed = changes.apply_patches(bronze, patches).select("seq", "uuid", "_stored_uuid", "_changed")
-    return changes.update_outcomes(bronze, patches, materialize(gathered(addressed)))
+    addressed = materialize(gathered(addressed))
+    return changes.update_outcomes(shared_keys(bronze, addressed, "uuid"), patches, addressed)
 
 
 def dry_run(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _create_outcomes(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     unpacked = records.request_records(records.check_create_requests(requests), keep_empty=True)
     identified = clean_records(unpacked).select("request_id", "verdict", "record_no", "uuid")
     verdicts, accepted = records.split_verdicts(materialize(identified))
-    inserted = unseen_records(accepted, bronze, ["request_id"])
+    inserted = unseen_records(accepted, shared_keys(bronze, accepted, "uuid"), ["request_id"])
     skipped = accepted.join(inserted, ["request_id", "record_no"], "left_anti")
     rejected = verdicts.where(F.col("verdict") != records.ACCEPTED)
     return union_all([_as("inserted", inserted), _as("skipped", skipped), _as("rejected", rejected)])

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.identity import normal_id
-from filmlake.operators.keyed import few_values, is_among, lookup, union_all
+from filmlake.operators.keyed import FEW_KEYS, few_values, is_among, lookup, shared_keys, union_all
 from filmlake.operators.ordering import ArrivalOrder, range_of
-from filmlake.runtime import gathered, materialize
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
@@ -27,28 +26,26 @@ def valid_pages(requests: DataFrame) -> DataFrame:
     return paged.drop("page_offset", "page_limit")
 
 
+def asked_keys(requests: DataFrame) -> DataFrame:
+    """Each distinct identifier with its request_count, the column that it is ``matched_by`` and the ``key`` there."""
+    asked = requests.where(F.isnotnull("identifier")).groupBy("identifier")
+    asked = asked.agg(F.count("*").alias("request_count")).withColumn("normal", normal_id("identifier"))
+    matched_by = F.when(F.isnull("normal"), "name").otherwise("uuid").alias("matched_by")
+    return asked.select("identifier", matched_by, "request_count", F.coalesce("normal", "identifier").alias("key"))
+
+
 def find_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:
     """The bronze rows of each distinct identifier: by id if it is one, otherwise by exact title.
 
     Gives identifier, matched_by, request_count and the ``record``, which is null if nothing matches.
     """
-    asked = requests.where(F.isnotnull("identifier")).groupBy("identifier")
-    asked = asked.agg(F.count("*").alias("request_count")).withColumn("normal", normal_id("identifier"))
-    asked = asked.select(
-        "identifier",
-        F.when(F.isnull("normal"), "name").otherwise("uuid").alias("matched_by"),
-        "request_count",
-        F.coalesce("normal", "identifier").alias("key"),
-    )
-    handles = F.stack(F.lit(2), F.lit("uuid"), "uuid", F.lit("name"), "name").alias("matched_by", "key")
-    keys = few_values(asked, "key")
-    stored = bronze.where(is_among("uuid", keys) | is_among("name", keys))
-    stored = stored.select(F.struct("*").alias("record"), handles)
+    asked, on = asked_keys(requests), ["matched_by", "key"]
+    keys = few_values(asked, "key", FEW_KEYS)
+    handles = F.stack(F.lit(2), F.lit("uuid"), "uuid", F.lit("name"), "name").alias(*on)
+    stored = bronze.where(is_among("uuid", keys) | is_among("name", keys)).select(F.struct("*").alias("record"), handles)
     # An inner join and a list of misses, because an outer join could not broadcast the requests.
-    on = ["matched_by", "key"]
-    hits = materialize(gathered(lookup(stored, asked, on)))
-    answers = union_all([hits, asked.join(hits.select("identifier").distinct(), "identifier", "left_anti")])
-    return answers.select("identifier", "matched_by", "request_count", "record")
+    misses = asked.join(shared_keys(stored, asked, *on), on, "left_anti")
+    return union_all([lookup(stored, asked, on), misses]).select("identifier", "matched_by", "request_count", "record")
 
 
 def page_records(bronze: DataFrame, requests: DataFrame) -> DataFrame:

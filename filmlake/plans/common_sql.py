@@ -140,13 +140,15 @@ DOCUMENTS = (
 )
 
 
-def postings_of(weights: Mapping[str, int]) -> Block:
+def postings_of(weights: Mapping[str, int], documents: str = "collection", *before: str) -> Block:
     texts = ", ".join("array_to_string(genres, ' ')" if field == "genres" else field for field in weights)
-    return DOCUMENTS + (
+    return (
+        *DOCUMENTS,
+        *before,
         f"""field_texts AS (
             SELECT id, unnest({list(weights)}) AS field, unnest({list(weights.values())}) AS weight,
                 unnest([{texts}]) AS text
-            FROM collection)""",
+            FROM {documents})""",
         f"""postings AS (
             SELECT term, id, field, weight, count(*)::INT AS frequency
             FROM (SELECT id, field, weight, unnest({terms("text")}) AS term FROM field_texts) GROUP BY ALL)""",

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from filmlake.plans import common_sql as sql
+from filmlake.plans.changes_sql import DELETES, UPDATES, updates_of
 from filmlake.plans.common_sql import FILMS, statement
 from filmlake.plans.ingest_sql import LOADED_FEED, LOADED_FILES
+from filmlake.plans.search_sql import UPSERT_DOCUMENTS
 from filmlake.plans.star_sql import STAR
 from filmlake.schemas import GOLD, SILVER
+from filmlake.search.postings import WEIGHTS_WITH_STATUS
 
 INIT_LAKE = """
     SELECT 'bronze' AS layer, 'bronze_movies' AS table_name, 16 AS column_count, count(*) AS row_count
@@ -57,6 +60,45 @@ RESUME_INTERRUPTED_LOAD = statement(
     sql.DOCUMENTS,
 )
 
+RECOVER_LIVE_LAKE = statement(
+    """SELECT id, name, overview, status, release_date, revenue, score, is_deleted,
+        (SELECT count(*) FROM films WHERE uuid = id) AS source_rows,
+        (SELECT count(*) FROM postings WHERE postings.id = recovered.id) AS posting_count
+    FROM recovered""",
+    (f"imported AS ({UPSERT_DOCUMENTS})",),
+    DELETES,
+    LOADED_FEED,
+    updates_of("grown"),
+    sql.films_of("updated"),
+    sql.postings_of(
+        WEIGHTS_WITH_STATUS,
+        "recovered",
+        "flagged AS (SELECT id FROM imported WHERE is_deleted OR id IN (SELECT id FROM deletes))",
+        "touched AS (SELECT uuid FROM added UNION SELECT unnest([uuid, stored_uuid]) FROM updated WHERE changed)",
+        "heirs AS (SELECT uuid FROM updated GROUP BY uuid HAVING arg_max(stored_uuid, seq) IN (FROM flagged))",
+        """recovered AS (
+            SELECT * REPLACE (id IN (FROM flagged UNION FROM heirs) AS is_deleted)
+            FROM (FROM collection WHERE id IN (FROM touched)
+                  UNION ALL BY NAME FROM imported WHERE id NOT IN (FROM touched)))""",
+    ),
+)
+
+# The sizes in bytes depend on how the files are written, so this states only the other columns of its query.
+ROWS_AFTER_RECLAIMING = statement(
+    f"""SELECT 'bronze' AS layer, 'bronze_movies' AS table_name, count(*) AS row_count FROM films
+    UNION ALL SELECT 'index', 'search_documents', count(*) FROM collection
+    UNION ALL SELECT 'index', 'search_postings', count(*) FROM postings
+    {sql.each("UNION ALL SELECT 'silver', '$', count(*) FROM $", SILVER, " ")}
+    {sql.each("UNION ALL SELECT 'gold', '$', count(*) FROM gold WHERE gold_table = '$'", GOLD, " ")}""",
+    UPDATES,
+    DELETES,
+    ("remaining AS (FROM updated WHERE uuid NOT IN (SELECT id FROM deletes))",),
+    sql.films_of("remaining"),
+    STAR,
+    sql.gold_of(),
+    sql.POSTINGS,
+)
+
 INIT_GOLD_DATABASE = statement(
     """SELECT layout.*, 0::BIGINT AS rows_at_start, count(group_key) AS rows_published,
         rows_published AS rows_after_restart

@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filmlake.jobs.change import delete_records, update_records
 from filmlake.jobs.indexing import export_films
+from filmlake.jobs.load import load_batches
+from filmlake.jobs.refresh import KEYS, SILVER, catch_up
+from filmlake.jobs.serving import look_up, query_warehouse
 from filmlake.operators import serving
 from filmlake.operators.filtering import filter_films
+from filmlake.plans.staging import FailingTables, WriteFailure, stocked_lake
 from filmlake.runtime import scratch_path
 from filmlake.search.documents import documents_of
 from filmlake.sources.inputs import read_bronze, read_input
+from filmlake.sources.lake import Lake
+
+_LOOKED_UP = ("seq", "uuid", "name", "orig_title", "date_x", "score", "revenue")
 
 
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze records of each requested identifier, by id if it is one and by exact title otherwise."""
-    bronze = read_bronze(spark, data_dir).select("seq", "uuid", "name", "orig_title", "date_x", "score", "revenue")
+    bronze = read_bronze(spark, data_dir).select(*_LOOKED_UP)
     found = serving.find_records(bronze, read_input(spark, data_dir, "lookup_requests"))
     return found.select("*", "record.*").drop("record")
 
 
+def lookup_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`lookup_records` through key tables that have followed the raw feed's load and then the updates."""
+    lake = stocked_lake(spark, data_dir, [KEYS])
+    load_batches(lake, read_input(spark, data_dir, "raw_movies"), refresh=[KEYS])
+    update_records(lake, read_input(spark, data_dir, "update_requests"), refresh=[KEYS])
+    found = look_up(lake, read_input(spark, data_dir, "lookup_requests"))
+    return found.select("*", *(f"record.{name}" for name in _LOOKED_UP)).drop("record")
+
+
 def page_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pages of bronze in stored order, with the total numbers of records and pages."""
     bronze = read_bronze(spark, data_dir).select("seq", "uuid", "name")
@@ -31,6 +51,25 @@ def filter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_films(read_bronze(spark, data_dir), read_input(spark, data_dir, "filter_requests"))
 
 
+def serve_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filter requests answered from the stored star, after its rebuild has ``failed`` and once it is ``rebuilt``.
+
+    The deletes reach bronze, but the rebuild stops at the fact table, so the first answers still have the deleted films.
+    """
+    lake, requests = stocked_lake(spark, data_dir, [SILVER]), read_input(spark, data_dir, "filter_requests")
+
+    def answers(stage: str) -> DataFrame:
+        return query_warehouse(lake, requests).select(F.lit(stage).alias("stage"), "*")
+
+    failing = Lake(spark, lake.root)
+    failing.silver = FailingTables(lake.silver, refused="fact_movie_performance")
+    with suppress(WriteFailure):
+        delete_records(failing, read_input(spark, data_dir, "delete_requests"), refresh=[SILVER])
+    after_failure = answers("failed")
+    catch_up(lake, [SILVER])
+    return after_failure.union(answers("rebuilt"))
+
+
 def export_movies_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue as JSON Lines, and return each line with its film's profit."""
     return export_films(documents_of(read_bronze(spark, data_dir)), scratch_path(spark, "export"))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from filmlake.plans import common_sql as sql
+from filmlake.plans.changes_sql import DELETES, updates_of
 from filmlake.plans.common_sql import FILMS, STORED, statement
+from filmlake.plans.ingest_sql import LOADED_FEED
 
-LOOKUP_RECORDS = statement(
-    """SELECT identifier, 'uuid' AS matched_by, request_count, seq, uuid, name, orig_title, date_x, score, revenue
-    FROM asked LEFT JOIN stored ON uuid = id WHERE id IS NOT NULL
+_ASKED = (
+    f"""asked AS (
+        SELECT identifier, {sql.normal_id("identifier")} AS id, count(*) AS request_count
+        FROM lookup_requests WHERE identifier IS NOT NULL GROUP BY identifier)""",
+)
+_LOOKUPS = """
+    SELECT identifier, 'uuid' AS matched_by, request_count, seq, uuid, name, orig_title, date_x, score, revenue
+    FROM asked LEFT JOIN $ ON uuid = id WHERE id IS NOT NULL
     UNION ALL
     SELECT identifier, 'name', request_count, seq, uuid, name, orig_title, date_x, score, revenue
-    FROM asked LEFT JOIN stored ON name = identifier WHERE id IS NULL""",
-    STORED,
-    (
-        f"""asked AS (
-            SELECT identifier, {sql.normal_id("identifier")} AS id, count(*) AS request_count
-            FROM lookup_requests WHERE identifier IS NOT NULL GROUP BY identifier)""",
-    ),
-)
+    FROM asked LEFT JOIN $ ON name = identifier WHERE id IS NULL"""
+
+LOOKUP_RECORDS = statement(sql.each(_LOOKUPS, ["stored"]), STORED, _ASKED)
+
+LOOKUP_AFTER_CHANGES = statement(sql.each(_LOOKUPS, ["updated"]), LOADED_FEED, updates_of("grown"), _ASKED)
 
 PAGE_BRONZE = statement(
     """SELECT request_id, page, page_size, total_records, ceil(total_records / page_size)::BIGINT AS total_pages,
@@ -30,14 +34,29 @@ PAGE_BRONZE = statement(
     FILMS,
 )
 
-FILTER_MOVIES = statement(
-    """SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY seq) AS match_no, seq, name,
-        released AS release_date, f.country, orig_lang AS language, score, revenue
+_ON_PAGES = """
     FROM filter_requests r JOIN films f
         ON (r.country IS NULL OR r.country = f.country) AND (r.language IS NULL OR r.language = orig_lang)
         AND (min_score IS NULL OR score >= min_score)
         AND (start_date IS NULL OR released >= start_date) AND (end_date IS NULL OR released <= end_date)
     WHERE coalesce(page_offset, 0) >= 0
-    QUALIFY match_no - coalesce(page_offset, 0) BETWEEN 1 AND coalesce(page_limit, 10)""",
+    QUALIFY match_no - coalesce(page_offset, 0) BETWEEN 1 AND coalesce(page_limit, 10)"""
+
+FILTER_MOVIES = statement(
+    f"""SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY seq) AS match_no, seq, name,
+        released AS release_date, f.country, orig_lang AS language, score, revenue {_ON_PAGES}""",
     FILMS,
 )
+
+SERVE_STORED_WAREHOUSE = statement(
+    f"""SELECT stage, request_id, row_number() OVER (PARTITION BY stage, request_id ORDER BY seq) AS match_no,
+        count(*) OVER (PARTITION BY stage, request_id) AS total_matches, movie_id, name, released AS release_date,
+        f.country, orig_lang AS language, score, revenue - budget_x AS profit, genre_links AS genres, credits AS crew
+    {_ON_PAGES}""",
+    STORED,
+    DELETES,
+    ("remaining AS (FROM stored WHERE uuid NOT IN (SELECT id FROM deletes))",),
+    sql.films_of("stored", "old_star"),
+    sql.films_of("remaining", "new_star"),
+    ("films AS (SELECT 'failed' AS stage, * FROM old_star UNION ALL SELECT 'rebuilt', * FROM new_star)",),
+)

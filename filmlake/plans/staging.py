@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from filmlake.jobs.load import adopt_catalogue
 from filmlake.jobs.refresh import catch_up
 from filmlake.operators.ordering import quantile_bounds, range_of
 from filmlake.runtime import in_parallel, scratch_path, spread
-from filmlake.sources.database import Database
+from filmlake.sources.editions import Draft
 from filmlake.sources.inputs import input_path, read_bronze, read_input, stream_input
 from filmlake.sources.lake import Lake
+from filmlake.sources.table import TableSet
 from filmlake.sources.uploads import land_uploads
 
 # A recorded table is fed to a stream in this many deliveries. The stream stops and restarts between them.
@@ -25,15 +28,38 @@ def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_bronze(spark, data_dir), "seq")
 
 
-def new_lake(spark: SparkSession, database: Database | None = None) -> Lake:
-    return Lake(spark, scratch_path(spark, "lake"), database=database)
+class WriteFailure(OSError):
+    """The failure of a drill, as opposed to a real one."""
 
 
-def stocked_lake(
-    spark: SparkSession, data_dir: str, layers: Sequence[str] = (), database: Database | None = None
-) -> Lake:
+class FailingTables(TableSet):
+    """The same tables in a store that refuses to replace one of them, for drilling what a failure half way leaves."""
+
+    def __init__(self, tables: TableSet, refused: str):
+        super().__init__(tables.spark, tables.path, tables.layouts)
+        self._refused = refused
+
+    @contextmanager
+    def next_edition(self) -> Iterator[Draft]:
+        with super().next_edition() as draft:
+            write = draft.replace
+
+            def replace(name: str, rows: DataFrame) -> None:
+                if name == self._refused:
+                    raise WriteFailure(f"Cannot write {name}")
+                write(name, rows)
+
+            draft.replace = replace
+            yield draft
+
+
+def new_lake(spark: SparkSession, **options: Any) -> Lake:
+    return Lake(spark, scratch_path(spark, "lake"), **options)
+
+
+def stocked_lake(spark: SparkSession, data_dir: str, layers: Sequence[str] = (), **options: Any) -> Lake:
     """A new lake with the stored catalogue as its bronze table, and the given layers built from it."""
-    lake = new_lake(spark, database)
+    lake = new_lake(spark, **options)
     adopt_catalogue(lake, input_path(data_dir, "bronze_movies"))
     catch_up(lake, layers)
     return lake

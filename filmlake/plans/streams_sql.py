@@ -25,6 +25,10 @@ STREAM_NEW_IDENTITIES = statement(
 
 STREAM_GOLD_TOTALS = statement("SELECT * FROM gold", LOADED_FEED, sql.films_of("grown"), sql.gold_of())
 
+STREAM_GOLD_CORRECTIONS = statement(
+    "SELECT * FROM gold", STORED, updates_of("stored", rejected_by="ordinal"), sql.films_of("updated"), sql.gold_of()
+)
+
 STREAM_APPLY_UPDATES = statement(
     f"""SELECT seq, uuid, {FIELDS}, (SELECT max(ordinal) FROM updates WHERE id = stored_uuid) AS last_ordinal
     FROM updated WHERE changed""",

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from filmlake.sources.filesystem import locate
+from filmlake.sources.filesystem import remove
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -73,8 +73,7 @@ class Iterations:
 
 def _remove(spark: SparkSession, own_folders: list[str]) -> None:
     for folder in own_folders:
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        remove(spark, folder)
 
 
 @contextmanager
@@ -119,9 +118,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def gathered(rows: DataFrame) -> DataFrame:
-    """Prepare rows picked from a much larger scan for writing, so that not every scan task leaves a tiny file."""
-    return rows.hint("rebalance")
+def gathered(rows: DataFrame, *by: str) -> DataFrame:
+    """Prepare rows for writing, so that not every task leaves a tiny file, or one for each value of the ``by`` columns.
+
+    Adaptive execution merges the tasks that are too small, and splits those of a hot value.
+    """
+    return rows.hint("rebalance", *by)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -31,6 +31,12 @@ FILM = ", ".join(f"{field} {kind}" for field, kind in FILM_TYPES.items())
 BRONZE_COLUMNS = ("seq", "uuid", *FILM_FIELDS, "created_at", "updated_at")
 BRONZE = f"seq bigint, uuid string, {FILM}, created_at timestamp, updated_at timestamp"
 
+# What the layers file a bronze row under and add up of it, and so need in order to take it out again.
+_FILED_FIELDS = (*TITLE_FIELDS, "date_x", "genre", "score", "revenue")
+FILED_COLUMNS = ("seq", "uuid", *_FILED_FIELDS)
+SUPERSEDED = f"seq bigint, uuid string, {', '.join(f'{one} {FILM_TYPES[one]}' for one in _FILED_FIELDS)}, version int"
+REPORT = "reported_at timestamp"
+
 # The first column of each silver table is its surrogate key.
 SILVER = {
     "dim_date": "date_id bigint, date_x date, year int, month int, day int, quarter int",
@@ -59,7 +65,8 @@ GOLD = {
     "revenue_by_genre": "genre_name string, total_revenue double, updated_at timestamp",
     "avg_score_by_year": "year int, avg_score double, updated_at timestamp",
 }
-GOLD_TOTALS = "genre_name string, year int, total double, value_count bigint"
+EXACT_SUM = "decimal(38, 16)"
+GOLD_TOTALS = f"genre_name string, year int, exponent int, total {EXACT_SUM}, value_count bigint, row_count bigint"
 
 DOCUMENT_TYPES = {
     "name": "string",

@@ -44,7 +44,7 @@ def _shape(films: DataFrame, date: Column, genres: Column, crew: Column, keep: t
 
 def documents_of(films: DataFrame, *keep: str) -> DataFrame:
     """One document per ``uuid`` of the bronze rows, made from its last row, with the ``keep`` columns."""
-    latest = last_per_key(films.selectExpr("uuid", "seq", *keep, *schemas.FILM_FIELDS), "uuid", "seq")
+    latest = last_per_key(films.selectExpr("uuid", *{"seq", *keep}, *schemas.FILM_FIELDS), "uuid", "seq")
     return _shape(latest, release_date(), genre_tokens(), crew_credits(), keep)
 
 

@@ -1,16 +1,31 @@
-"""The stored search index."""
+"""The stored search index: documents, postings, terms and the ids marked as deleted, all published together."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake import schemas
-from filmlake.runtime import in_parallel
-from filmlake.search.postings import FIELD_WEIGHTS, postings_of
-from filmlake.sources.table import Table
+from filmlake.operators.keyed import FEW_KEYS, few_values, is_among, with_key_in
+from filmlake.runtime import in_parallel, materialize, partition_count
+from filmlake.search.postings import (
+    FIELD_WEIGHTS,
+    TERM_BUCKET,
+    field_texts,
+    has_term_among,
+    postings_in,
+    postings_of,
+    term_bucket,
+)
+from filmlake.sources.editions import BUCKETS, Draft, Edition, Layout, Partitioning
+from filmlake.sources.table import TableSet
 
+DOCUMENTS, POSTINGS, TERMS, DELETED_IDS = "search_documents", "search_postings", "search_terms", "deleted_ids"
+
+_MOST_BUCKETS = 4_096
 # A Bloom filter lets a page of hits skip the row groups that have none of its documents.
 _DOCUMENT_FILES = {"parquet.bloom.filter.expected.ndv#id": 200_000}
 # Parquet keeps a dictionary only while it is small and if it pays off on the first page. Larger limits let
@@ -20,42 +35,153 @@ _POSTING_FILES = {
     "parquet.page.size": 8 * 2**20,
     "parquet.page.row.count.limit": 200_000,
 }
+_BY_TERM = Partitioning(TERM_BUCKET, lambda marks: term_bucket(marks[BUCKETS]))
+_LAYOUTS = {
+    DOCUMENTS: Layout(schemas.DOCUMENTS, "id", sorted_by="id", parquet_options=_DOCUMENT_FILES),
+    POSTINGS: Layout(schemas.POSTINGS, "id", sorted_by="term", partitioning=_BY_TERM, parquet_options=_POSTING_FILES),
+    TERMS: Layout("term string"),
+    DELETED_IDS: Layout("id string", "id"),
+}
+
+
+def indexed_fields(edition: Edition) -> Mapping[str, int]:
+    """The fields that an edition of the index has postings for, and their weights."""
+    return edition.marks.get("weights", FIELD_WEIGHTS)
 
 
 class SearchIndex:
-    """A table of documents and a table of their postings, for the fields in ``weights``.
+    """The index under ``path``. Its fields are stored with it, and ``weights`` is needed only to choose others.
 
-    Postings stay in the partition of their document, so a common term burdens no single task. The files of both
-    tables are laid out so that a search can skip most of them, and the distinct terms are stored beside them so
-    that typo matching need not read the postings. After changes some of them have lost their postings.
+    Postings lie in one folder per hash bucket of their term, so a search opens only the folders of its terms. The bucket
+    of a common term is written by many tasks. The distinct terms are stored apart, so that typo matching need not read
+    the postings; after changes some of them have none left.
+
+    Bronze knows nothing of soft deletes. They are kept as a table of ids, which is laid over the documents whenever
+    those are derived from bronze anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str, weights: Mapping[str, int] = FIELD_WEIGHTS):
-        self.spark = spark
-        self.weights = weights
-        self.documents = Table(
-            spark, f"{path}/documents", schemas.DOCUMENTS, key="id", sorted_by="id", parquet_options=_DOCUMENT_FILES
-        )
-        self.postings = Table(
-            spark, f"{path}/postings", schemas.POSTINGS, key="id", sorted_by="term", parquet_options=_POSTING_FILES
-        )
-        self.terms = Table(spark, f"{path}/terms", "term string")
+    def __init__(
+        self, spark: SparkSession, path: str, weights: Mapping[str, int] | None = None, keep_editions: int | None = None
+    ):
+        self.tables = TableSet(spark, path, _LAYOUTS, keep_editions)
+        self.chosen_weights = weights and dict(weights)
+        self.documents, self.postings, self.terms = (self.tables[name] for name in (DOCUMENTS, POSTINGS, TERMS))
+
+    def has_chosen_weights(self, edition: Edition) -> bool:
+        return not self.chosen_weights or self.chosen_weights == indexed_fields(edition)
+
+    @contextmanager
+    def changing(self) -> Iterator[IndexDraft]:
+        """The next edition, for one change. Searches see none of it until the block has ended."""
+        with self.tables.next_edition() as draft:
+            yield IndexDraft(draft, self.chosen_weights)
+
+    def replace(self, documents: DataFrame) -> None:
+        with self.changing() as index:
+            index.replace(documents)
+
+    def adopt_chosen_weights(self) -> None:
+        """Make the chosen fields the index's own. Documents stay, and postings too if only the weights differ."""
+        with self.changing() as index:
+            if set(self.chosen_weights) != set(indexed_fields(index.draft)):
+                index.derive_postings()
+            index.draft.marks["weights"] = self.chosen_weights
+
+
+class IndexDraft:
+    """The changes that an edition of the index can be made by."""
+
+    def __init__(self, draft: Draft, chosen_weights: Mapping[str, int] | None):
+        self.draft = draft
+        self._chosen_weights = chosen_weights
+        if DOCUMENTS not in draft.contents:
+            self._choose_layout()
+
+    @property
+    def has_flags(self) -> bool:
+        return DELETED_IDS in self.draft.contents
+
+    def forget_flags(self) -> None:
+        self.draft.drop(DELETED_IDS)
 
     def replace(self, documents: DataFrame) -> None:
-        """Make ``documents`` the whole content of the index."""
-        self.documents.replace(documents)
-        self.postings.replace(postings_of(self.documents.read(), self.weights))
-        self.terms.replace(self.postings.read().select("term").distinct())
+        """Make ``documents`` the whole content, flagged where their ids are marked as deleted."""
+        self.draft.replace(DOCUMENTS, self._flagged(documents) if self.has_flags else documents)
+        self.derive_postings()
+
+    def derive_postings(self) -> None:
+        draft = self.draft
+        self._choose_layout()
+        draft.replace(POSTINGS, postings_of(draft.read(DOCUMENTS), indexed_fields(draft)))
+        draft.replace(TERMS, draft.read(POSTINGS).select("term").distinct())
+
+    def merge_imported(self, ids: DataFrame, documents: DataFrame) -> None:
+        """Remove the documents with the given ``id`` values and add ``documents``, which bring their own flags."""
+        flagged = documents.where("is_deleted").select("id")
+        in_parallel(
+            self.draft.spark,
+            lambda: self._merge(ids.select("id"), documents),
+            lambda: self.draft.merge(DELETED_IDS, ids.select("id"), flagged),
+        )
 
-    def merge(self, ids: DataFrame, documents: DataFrame) -> None:
-        """Remove the documents with the given ``id`` values, with their postings, and add ``documents``.
+    def merge_derived(self, ids: DataFrame, documents: DataFrame, former_ids: DataFrame | None = None) -> None:
+        """The same for documents made from the bronze rows with their ``seq``, which take their flags from the marks.
 
-        Doing so twice has the same effect as once, provided that ``ids`` covers the added documents.
+        A mark follows its film through a rename: ``former_ids`` has the (seq, id) that rows had before.
         """
-        postings = postings_of(documents, self.weights)
+        if self.has_flags:
+            if former_ids is not None:
+                marked = with_key_in(self.draft.read(DELETED_IDS), ids, "id")
+                heirs = documents.join(with_key_in(former_ids, marked, "id").select("seq"), "seq", "left_semi")
+                self.draft.append(DELETED_IDS, heirs.select("id").subtract(marked))
+            documents = materialize(self._flagged(documents))
+        self._merge(ids.select("id"), documents)
+
+    def set_flags(self, documents: DataFrame, deleted: bool) -> None:
+        """Store some of the documents with another flag, and mark or unmark their ids. Postings stay as they are."""
+        ids, flagged = documents.select("id"), documents.withColumn("is_deleted", F.lit(deleted))
+        in_parallel(
+            self.draft.spark,
+            lambda: self.draft.merge(DOCUMENTS, ids, flagged, self._files_of(ids)),
+            lambda: self.draft.merge(DELETED_IDS, ids, ids if deleted else None),
+        )
+
+    def _flagged(self, documents: DataFrame) -> DataFrame:
+        marks = self.draft.read(DELETED_IDS).withColumn("is_deleted", F.lit(True))
+        return documents.drop("is_deleted").join(marks, "id", "left").fillna(False, "is_deleted")
+
+    def _choose_layout(self) -> None:
+        weights = self._chosen_weights or indexed_fields(self.draft)
+        self.draft.marks |= {"weights": dict(weights), BUCKETS: min(partition_count(self.draft.spark), _MOST_BUCKETS)}
+
+    def _files_of(self, ids: DataFrame) -> list[str]:
+        return self.draft.files_with(DOCUMENTS, ids, is_among("id", few_values(ids, "id", FEW_KEYS)))
+
+    def _merge(self, ids: DataFrame, documents: DataFrame) -> None:
+        """Postings are touched only for the fields whose text differs, so a new score or revenue costs none."""
+        draft, fields, files = self.draft, indexed_fields(self.draft), self._files_of(ids)
+        documents = documents.select("id", *schemas.DOCUMENT_FIELDS)
+        before = field_texts(with_key_in(draft.scan_files(DOCUMENTS, files), ids, "id"), fields)
+        after = field_texts(documents, fields)
+        in_parallel(
+            draft.spark,
+            lambda: draft.merge(DOCUMENTS, ids, documents, files) if files else draft.append(DOCUMENTS, documents),
+            lambda: self._exchange_postings(before, after) if files else self._add_postings(postings_in(after)),
+        )
+
+    def _exchange_postings(self, before: DataFrame, after: DataFrame) -> None:
+        draft, key = self.draft, ["id", "field"]
+        both = before.withColumnRenamed("text", "old_text").join(after, key, "full")
+        differing = materialize(both.where(~F.equal_null("old_text", "text")))
+        outdated = differing.where(F.isnotnull("old_text")).selectExpr(*key, "old_text AS text")
+        holding = has_term_among(few_values(postings_in(outdated), "term"), draft.marks[BUCKETS])
+        files = draft.files_with(POSTINGS, outdated.select(*key), holding)
+        self._add_postings(postings_in(differing.dropna(subset="text")), outdated.select(*key), files)
+
+    def _add_postings(self, postings: DataFrame, outdated: DataFrame | None = None, files: Sequence[str] = ()) -> None:
+        draft = self.draft
         in_parallel(
-            self.spark,
-            lambda: self.documents.merge(ids, documents),
-            lambda: self.postings.merge(ids, postings),
-            lambda: self.terms.append(postings.select("term").subtract(self.terms.read())),
+            draft.spark,
+            lambda: draft.merge(POSTINGS, outdated, postings, files) if files else draft.append(POSTINGS, postings),
+            lambda: draft.append(TERMS, postings.select("term").subtract(draft.read(TERMS))),
         )

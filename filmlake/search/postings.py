@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.arrays import bind
 from filmlake.functions.text import terms
+from filmlake.operators.keyed import is_among
 
 # The searched fields, and how much a match in each of them weighs.
 FIELD_WEIGHTS = {"name": 5, "overview": 4, "genres": 3, "country": 2, "language": 1}
+WEIGHTS_WITH_STATUS = {"name": 6, "overview": 5, "genres": 4, "country": 3, "language": 2, "status": 1}
+TERM_BUCKET = "term_bucket"
 
 
 def field_text(field: str) -> Column:
@@ -35,12 +39,31 @@ def _run_lengths(ordered: Column) -> Column:
     return bind(F.filter(F.sequence(F.lit(1), F.size(ordered)), closes_run), runs)
 
 
-def postings_of(documents: DataFrame, fields: Iterable[str] = FIELD_WEIGHTS) -> DataFrame:
-    """The postings of whole documents. Terms are counted inside each row, so nothing is shuffled."""
+def field_texts(documents: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """One row of (id, field, text) for each of the fields of each document."""
     texts = F.array(*(F.struct(F.lit(name).alias("field"), field_text(name).alias("text")) for name in fields))
+    return documents.select("id", F.inline(texts))
+
+
+def postings_in(texts: DataFrame) -> DataFrame:
+    """The postings of `field_texts`. Terms are counted inside each row, so nothing is shuffled."""
     counted = F.inline(bind(F.sort_array(terms("text")), _run_lengths))
-    postings = documents.select("id", F.inline(texts)).select("id", "field", counted)
-    return postings.select("term", "id", "field", "frequency")
+    return texts.select("id", "field", counted).select("term", "id", "field", "frequency")
+
+
+def postings_of(documents: DataFrame, fields: Iterable[str] = FIELD_WEIGHTS) -> DataFrame:
+    return postings_in(field_texts(documents, fields))
+
+
+def term_bucket(buckets: int) -> Column:
+    return F.crc32("term") % buckets
+
+
+def has_term_among(wanted: list[str] | None, buckets: int | None) -> Column:
+    """`is_among` for the terms of postings. If those are stored in ``buckets``, it also rules out all other folders."""
+    if wanted is None or not buckets:
+        return is_among("term", wanted)
+    return is_among(TERM_BUCKET, sorted({zlib.crc32(one.encode()) % buckets for one in wanted})) & is_among("term", wanted)
 
 
 def vocabulary_of(postings: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ from filmlake.operators.ordering import Ordering, range_count, range_of
 from filmlake.operators.serving import valid_pages
 from filmlake.runtime import materialize
 from filmlake.search.documents import as_films
-from filmlake.search.index import SearchIndex
+from filmlake.search.index import DOCUMENTS, POSTINGS, TERMS, SearchIndex, indexed_fields
 from filmlake.search.matching import MATCH_ALL, distinct_queries, exact_matches, loose_matches, query_words
-from filmlake.search.postings import FIELD_WEIGHTS, postings_of
+from filmlake.search.postings import FIELD_WEIGHTS, has_term_among, postings_of
+from filmlake.sources.editions import BUCKETS
 
 # Hits of equal score are split into up to this many ranges of their ids.
 _MOST_ID_RANGES = 4_096
@@ -36,10 +37,17 @@ class Collection:
     postings: DataFrame
     terms: DataFrame
     weights: Mapping[str, int]
+    term_buckets: int | None = None
 
     @classmethod
     def stored_in(cls, index: SearchIndex) -> Collection:
-        return cls(index.documents.read(), index.postings.read(), index.terms.read(), index.weights)
+        """The latest edition of the index, with its own weights unless others were chosen for some of its fields."""
+        edition = index.tables.latest()
+        weights = index.chosen_weights or indexed_fields(edition)
+        if edition.number and (missing := weights.keys() - indexed_fields(edition).keys()):
+            raise ValueError(f"The index does not cover {', '.join(sorted(missing))}; refresh it with these fields first")
+        tables = edition.read(DOCUMENTS), edition.scan(POSTINGS), edition.read(TERMS)
+        return cls(*tables, weights, edition.marks.get(BUCKETS))
 
     @classmethod
     def of(cls, documents: DataFrame, weights: Mapping[str, int] = FIELD_WEIGHTS) -> Collection:
@@ -55,9 +63,9 @@ class Collection:
 
     def postings_for(self, matches: DataFrame) -> DataFrame:
         """(term, id, weight) for at least the terms of ``matches``."""
-        wanted = few_values(matches, "term")
+        wanted = has_term_among(few_values(matches, "term"), self.term_buckets)
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        searched = narrowed_to(self.postings, "term", wanted).where(F.col("field").isin(*self.weights))
+        searched = self.postings.where(wanted & F.col("field").isin(*self.weights))
         return searched.select("term", "id", weights[F.col("field")].alias("weight"))
 
     def with_match_all(self, hits: DataFrame, queries: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # numPartitions bounds the number of connections.
@@ -34,29 +35,59 @@ class Database:
         """Create ``table`` empty, with the ``columns`` given as Spark DDL, unless it exists."""
         if self.layout(spark, table) is None:
             typed = (f'"{one.name}" {_SQL_TYPES[one.dataType.simpleString()]}' for one in StructType.fromDDL(columns))
-            with self._connection(spark, table) as connection, closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f'CREATE TABLE {table} ({", ".join(typed)}, PRIMARY KEY ("{primary_key}"))')
+            self._transact(spark, [f'CREATE TABLE {table} ({", ".join(typed)}, PRIMARY KEY ("{primary_key}"))'])
 
     def layout(self, spark: SparkSession, table: str) -> tuple[list[str], list[str]] | None:
         """The columns of ``table`` and of its primary key, as the database reports them; None if it is missing."""
-        with self._connection(spark, table) as connection:
+        with self._connection(spark) as connection:
             catalogue, schema = connection.getMetaData(), connection.getSchema()
             name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
             columns = _column_names(catalogue.getColumns(None, schema, name, None))
             return (columns, _column_names(catalogue.getPrimaryKeys(None, schema, name))) if columns else None
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``table``, which is created if it is missing."""
-        # Truncating keeps a table's keys and grants. But Derby's keys take "Drama" and "Drama " for the same.
-        truncate = {"truncate": str(not self.url.startswith("jdbc:derby:"))}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties={**_WRITE_DEFAULTS, **truncate, **self.options})
+    def replace(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Give all of ``tables`` their new rows at once, or none of them. Missing tables are created.
+
+        Spark's tasks each commit on their own, so they fill staging tables, from which one transaction takes over the
+        rows. The served tables keep their keys and grants.
+        """
+        staging = {table: f"{table}_{uuid.uuid4().hex[:12]}" for table in tables}
+        properties, switch = {**_WRITE_DEFAULTS, **self.options}, []
+        try:
+            for table, rows in tables.items():
+                rows.write.jdbc(self.url, staging[table], properties=properties)
+                rows.limit(0).write.jdbc(self.url, table, mode="ignore", properties=properties)
+                columns = ", ".join(f'"{name}"' for name in rows.columns)
+                if self._confuses_keys(spark, table, rows):
+                    switch.append(f"ALTER TABLE {table} DROP PRIMARY KEY")
+                switch += [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}"]
+            self._transact(spark, switch)
+        finally:
+            self._transact(spark, [f"DROP TABLE {name}" for name in staging.values() if self.layout(spark, name)])
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
 
-    def _connection(self, spark: SparkSession, table: str) -> closing:
+    def _confuses_keys(self, spark: SparkSession, table: str, rows: DataFrame) -> bool:
+        """Derby's primary keys take "Drama" and "Drama " for the same, and have to go if both are to be stored."""
+        if not (self.url.startswith("jdbc:derby:") and (key := self.layout(spark, table)[1])):
+            return False
+        return not rows.groupBy(*(F.rtrim(F.col(one).cast("string")) for one in key)).count().where("count > 1").isEmpty()
+
+    def _transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        with self._connection(spark) as connection, closing(connection.createStatement()) as statement:
+            connection.setAutoCommit(False)
+            try:
+                for text in statements:
+                    statement.executeUpdate(text)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _connection(self, spark: SparkSession) -> closing:
         """A connection made the way Spark makes its own, so that the same options and jars apply."""
-        given = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": table})
+        given = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
         options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(given)
         dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         return closing(dialect.createConnectionFactory(options).apply(-1))

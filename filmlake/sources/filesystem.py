@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,19 +43,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
 
 
-def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly inside ``parent`` that hold a file of the given name."""
-    system, pattern = locate(spark, f"{parent}/*/{file_name}")
-    return [path.split("/")[-2] for path in _paths(spark, system.globStatus(pattern))]
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    return _texts(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
 
 
-def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
-    """The paths of a listing, fetched from the JVM in one call rather than one per entry."""
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array as text, fetched from the JVM in one call rather than one each."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n")
     return joined.split("\n") if joined else []
 
 
+def from_uri(uri: str) -> str:
+    """A file as Spark names it in a scan, spelled as `qualified` would."""
+    return re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
+
+
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The files that a scan reads."""
+    return list(map(from_uri, _texts(scan.sparkSession, scan._jdf.inputFiles())))
+
+
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of all files at or below the paths, which may be patterns."""
+    total = 0
+    for path in paths:
+        system, location = locate(spark, path)
+        found = [location] if system.exists(location) else [one.getPath() for one in system.globStatus(location) or ()]
+        total += sum(system.getContentSummary(one).getLength() for one in found)
+    return total
+
+
+def remove(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that the library has made in this run."""
+    system, location = locate(spark, own_path)
+    system.delete(location, True)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """``scan.inputFiles()`` as a table of ``uri``. The list stays in the JVM, which holds it for the scan anyway."""
     spark = scan.sparkSession
@@ -66,11 +98,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Cannot create {folder}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; it must not exist yet."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
     system, location = locate(spark, path)
-    with closing(system.create(location, False)) as out:
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as out:
         out.write(text.encode())
+    if not system.rename(draft, location):
+        raise OSError(f"Cannot create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -80,7 +115,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 class Bookmark:
-    """A stored number that only rises, such as the bronze version that a layer was built from.
+    """A stored number that only rises, such as how many steps a stream has applied.
 
     Each value is the name of an empty folder, so that it is either recorded whole or not at all.
     """

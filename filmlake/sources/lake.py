@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import schemas
 from filmlake.operators.extras import widened
 from filmlake.search.index import SearchIndex
-from filmlake.search.postings import FIELD_WEIGHTS
-from filmlake.sources import filesystem
+from filmlake.sources.bronze import BLOCK_ROWS, CHANGE_REPORTS, MOVIES, Bronze
 from filmlake.sources.database import Database
-from filmlake.sources.filesystem import Bookmark
-from filmlake.sources.table import Table
+from filmlake.sources.editions import Layout
+from filmlake.sources.keys import KeyTables
+from filmlake.sources.table import Table, TableSet
+
+BRONZE, INDEX, SILVER, GOLD, KEYS = "bronze", "index", "silver", "gold", "keys"
+GOLD_TOTALS = "gold_totals"
 
 
 class Lake:
     """A catalogue under ``root``. Making one touches no storage.
 
-    Each layer lies in the folder of its name unless it is given a location of its own. With a ``database``,
-    the gold tables are also published there whenever they are refreshed. ``search_weights`` names the document
-    fields to index and search; after adding one, rebuild the index.
+    Each layer lies in the folder of its name unless it is given a location of its own. With a ``database``, the gold
+    tables are also published there whenever they are refreshed. The index remembers its fields; ``search_weights``
+    names others, which the next refresh adopts. With ``keep_editions``, of at least 1, the files that this process has
+    written are removed again once they are superseded for more than so many editions.
     """
 
     def __init__(
@@ -33,55 +38,64 @@ class Lake:
         silver: str | None = None,
         gold: str | None = None,
         database: Database | None = None,
-        search_weights: Mapping[str, int] = FIELD_WEIGHTS,
+        search_weights: Mapping[str, int] | None = None,
+        block_rows: int = BLOCK_ROWS,
+        keep_editions: int | None = None,
     ):
+        if keep_editions is not None and keep_editions < 1:
+            raise ValueError("Keep at least one earlier edition: a job may still be reading it")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        bronze = bronze or f"{self.root}/bronze"
-        silver = silver or f"{self.root}/silver"
-        gold = gold or f"{self.root}/gold"
-        self.locations = {"bronze": bronze, "silver": silver, "gold": gold}
+        self._keep_editions = keep_editions
+        places = [given or f"{self.root}/{name}" for name, given in ((BRONZE, bronze), (SILVER, silver), (GOLD, gold))]
+        if len(set(places)) < len(places):
+            raise ValueError("Bronze, silver and gold each need a location of their own")
+
+        def plain_tables(path: str, columns: Mapping[str, str]) -> TableSet:
+            return TableSet(spark, path, {name: Layout(ddl) for name, ddl in columns.items()}, keep_editions)
+
+        self.bronze = Bronze(spark, places[0], block_rows, keep_editions)
+        self.silver = plain_tables(places[1], schemas.SILVER)
+        self.gold = plain_tables(places[2], schemas.GOLD | {GOLD_TOTALS: schemas.GOLD_TOTALS})
+        self.gold_totals = self.gold[GOLD_TOTALS]
+        self.index = SearchIndex(spark, f"{self.root}/{INDEX}", search_weights, keep_editions)
+        self.keys = KeyTables(spark, f"{self.root}/{KEYS}", self.bronze, keep_editions)
+
+    def layers(self) -> dict[str, TableSet]:
+        """The tables of each layer, which change together."""
+        derived = {INDEX: self.index.tables, SILVER: self.silver, GOLD: self.gold, KEYS: self.keys.tables}
+        return {BRONZE: self.bronze.tables, **derived}
+
+    def tables(self) -> dict[str, Table]:
+        """The tables of all layers that have been written, by name."""
+        return {name: tables[name] for tables in self.layers().values() for name in tables.latest().contents}
 
-        self.bronze = Table(spark, f"{bronze}/bronze_movies", schemas.BRONZE, key="seq", extensible=True)
-        self.silver = {name: Table(spark, f"{silver}/{name}", ddl) for name, ddl in schemas.SILVER.items()}
-        self.gold = {name: Table(spark, f"{gold}/{name}", ddl) for name, ddl in schemas.GOLD.items()}
-        self.gold_totals = Table(spark, f"{self.root}/state/gold_totals", schemas.GOLD_TOTALS)
-        self.index = SearchIndex(spark, f"{self.root}/index", search_weights)
+    def side_table(self, place: str, columns: str, **layout: Any) -> Table:
+        """A table at a place under the root that belongs to no layer."""
+        return Table.alone(self.spark, f"{self.root}/{place}", columns, self._keep_editions, **layout)
 
     def report(self, name: str) -> Table:
         """A log that jobs append to: refused files, rejected requests, outcomes per id and the like."""
-        return Table(self.spark, f"{self.root}/reports/{name}", "reported_at timestamp", extensible=True)
-
-    def bookmark(self, name: str) -> Bookmark:
-        return Bookmark(self.spark, f"{self.root}/state/{name}")
+        if name in CHANGE_REPORTS:
+            return self.bronze.tables[name]
+        return self.side_table(f"reports/{name}", schemas.REPORT, extensible=True)
 
-    def tables(self) -> dict[str, Table]:
-        """The bronze, silver, gold and index tables by name."""
-        index = {"documents": self.index.documents, "postings": self.index.postings, "terms": self.index.terms}
-        return {"bronze_movies": self.bronze, **self.silver, **self.gold, **index}
-
-    def read_bronze(self, extra_columns: Iterable[str] | None = None) -> DataFrame:
-        """Bronze with the given columns that senders have brought beyond the film fields, by default all."""
+    def read_bronze(self, extra_columns: Iterable[str] = ()) -> DataFrame:
+        """Bronze with what senders have brought beyond the film fields: all in ``extras``, the named ones as columns."""
         return widened(self.bronze.read(), extra_columns)
 
     def read_silver(self) -> dict[str, DataFrame]:
-        return {name: table.read() for name, table in self.silver.items()}
+        """The ten tables of one and the same build of the star."""
+        edition = self.silver.latest()
+        return {name: edition.read(name) for name in schemas.SILVER}
 
     def read_gold(self) -> dict[str, DataFrame]:
-        return {name: table.read() for name, table in self.gold.items()}
-
-    def stored_tables(self) -> dict[tuple[str, str], Table]:
-        """Whatever tables the three layers hold, by layer and name, with the columns found in their files."""
-        found = {
-            (layer, name): Table(self.spark, f"{location}/{name}", "", key="seq", extensible=True)
-            for layer, location in self.locations.items()
-            for name in filesystem.list_names(self.spark, location)
-        }
-        return {place: table for place, table in found.items() if table.exists()}
-
-    def register_views(self) -> None:
+        edition = self.gold.latest()
+        return {name: edition.read(name) for name in schemas.GOLD}
+
+    def register_views(self, extra_columns: Iterable[str] = ()) -> None:
         """Make the current bronze, silver and gold tables available to ``spark.sql`` under their names."""
-        tables = {"bronze_movies": self.read_bronze(), **self.read_silver(), **self.read_gold()}
+        tables = {MOVIES: self.read_bronze(extra_columns), **self.read_silver(), **self.read_gold()}
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)

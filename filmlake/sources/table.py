@@ -1,258 +1,186 @@
-"""Parquet tables whose writes count only once they are complete.
-
-Overwriting Parquet deletes the old files before the new ones exist, and it rewrites a whole table to change
-one row. Here each write is an ordinary ``DataFrame.write.parquet`` into a new numbered folder::
-
-    bronze_movies/000001-full      all rows (or -link: the path of existing Parquet data that holds them)
-    bronze_movies/000002-append    further rows
-    bronze_movies/000003-merge     keys whose earlier rows no longer count, and further rows
-    bronze_movies/000004-packed    the rows of all small files so far, and which folders still have large ones
-
-A folder counts once Spark has marked it with ``_SUCCESS``, so a failed write leaves the table as it was, and
-a DataFrame that was read earlier keeps its rows. A table has one writer at a time. Nothing is ever deleted.
-"""
+"""Sets of tables in storage: finding their latest edition, publishing the next, and giving back superseded files."""
 
 from __future__ import annotations
 
-import math
-import re
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
+from itertools import islice
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.functions.numbers import finite
-from filmlake.operators.keyed import union_all
 from filmlake.sources import filesystem
+from filmlake.sources.editions import TARGET_FILE_BYTES, Contents, Draft, Edition, Layout, way_to, worth_merging
+
+_LIST = "_CONTENTS"
 
-FULL, LINK, PACKED, APPEND, MERGE = "full", "link", "packed", "append", "merge"
-TARGET_FILE_BYTES = 128 * 2**20
+# By set, the edition folders that this process has made and is done with. Nothing outside them is ever removed.
+_own_editions: dict[str, set[str]] = defaultdict(set)
 
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{LINK}|{PACKED}|{APPEND}|{MERGE})")
-# Appends and merges carry their version in each row, and merges flag the rows that only name a removed key.
-_VERSION, _REMOVED = "_version", "_removed"
 
-# The folders of the table, or the path of adopted data, each with the size from which its files count.
-_Sources = dict[str, int]
+class ConcurrentWriteError(RuntimeError):
+    """Another job has published an edition since this one read the tables."""
 
 
-def _number(folder: str) -> int:
-    return int(folder.partition("-")[0])
+class TableSet:
+    """The tables with the given ``layouts`` under ``path``; see `filmlake.sources.editions`.
 
+    With ``keep_editions``, each publication is followed by `reclaim`, so that a long-running job stays in bounds.
+    """
 
-def _kind(source: str) -> str | None:
-    """What a folder of the table holds; None for adopted data."""
-    return name[2] if (name := _FOLDER_NAME.fullmatch(source)) else None
+    def __init__(self, spark: SparkSession, path: str, layouts: Mapping[str, Layout], keep_editions: int | None = None):
+        self.spark = spark
+        self.path = path
+        self.layouts = layouts
+        self._keep_editions = keep_editions
+
+    def __getitem__(self, name: str) -> Table:
+        if name not in self.layouts:
+            raise KeyError(f"{self.path} has no table {name}")
+        return Table(self, name)
+
+    @cached_property
+    def root(self) -> str:
+        return filesystem.qualified(self.spark, self.path)
+
+    def latest(self) -> Edition:
+        """Take all tables that belong together from one call of this."""
+        return next(self._published(), None) or Edition(self.spark, self.root, self.layouts)
+
+    @contextmanager
+    def next_edition(self) -> Iterator[Draft]:
+        """A draft that starts as the latest edition, and is published if the block ends without an error."""
+        base, number = self.latest(), max(map(int, self._folders()), default=0) + 1
+        folder = f"{number:06d}"
+        draft = Draft(self.spark, self.root, self.layouts, number, base.contents, base.marks)
+        filesystem.make_folder(self.spark, f"{self.root}/{folder}")
+        try:
+            yield draft
+            if self.latest().number != base.number:
+                raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again")
+            listed = {"tables": {name: vars(one) for name, one in draft.contents.items()}, "marks": draft.marks}
+            filesystem.publish_text(self.spark, f"{self.root}/{folder}/{_LIST}", json.dumps(listed))
+        finally:
+            _own_editions[self.root].add(folder)
+        if self._keep_editions is not None:
+            self.reclaim(self._keep_editions)
+
+    def stored_bytes(self) -> dict[str, int]:
+        """By table, the size of all files kept for it, superseded ones and the adopted data in use included."""
+        sizes: dict[str, int] = defaultdict(int)
+        for name, contents in self.latest().contents.items():
+            sizes[name] += filesystem.total_bytes(self.spark, contents.adopted_parts)
+        for folder in self._folders():
+            for name in self._tables_in(folder):
+                sizes[name] += filesystem.total_bytes(self.spark, [f"{self.root}/{folder}/{name}"])
+        return dict(sizes)
+
+    def obsolete_paths(self, keep_editions: int = 0) -> list[tuple[str, str]]:
+        """(table, path) of the superseded files and folders and the leftovers of failed writes, whoever wrote them.
+
+        What the latest edition uses is not among them, nor what the ``keep_editions`` before it use, for the sake of
+        readers that are still at work.
+        """
+        unused = self._unused(self._folders(), list(islice(self._published(), keep_editions + 1)))
+        return [(part.split("/")[1], f"{self.root}/{part}") for part in unused]
+
+    def reclaim(self, keep_editions: int = 0) -> None:
+        """Remove those of the `obsolete_paths` that this process has written. Stopping half way harms no table."""
+        own, kept = _own_editions[self.root], list(islice(self._published(), keep_editions + 1))
+        for part in self._unused(sorted(own), kept):
+            filesystem.remove(self.spark, f"{self.root}/{part}")
+        for folder in sorted(own - {f"{edition.number:06d}" for edition in kept}):
+            if set(filesystem.list_names(self.spark, f"{self.root}/{folder}")) <= {_LIST}:
+                filesystem.remove(self.spark, f"{self.root}/{folder}")
+                own.remove(folder)
+
+    def _folders(self) -> list[str]:
+        return sorted(filter(str.isdecimal, filesystem.list_names(self.spark, self.root)), key=int)
+
+    def _tables_in(self, folder: str) -> list[str]:
+        return [name for name in filesystem.list_names(self.spark, f"{self.root}/{folder}") if name in self.layouts]
+
+    def _published(self) -> Iterator[Edition]:
+        """The editions that have their list, the latest first."""
+        for folder in reversed(self._folders()):
+            if filesystem.exists(self.spark, path := f"{self.root}/{folder}/{_LIST}"):
+                listed = json.loads(filesystem.read_text(self.spark, path))
+                contents = {name: Contents(**one) for name, one in listed["tables"].items()}
+                yield Edition(self.spark, self.root, self.layouts, int(folder), contents, listed["marks"])
+
+    def _unused(self, folders: list[str], kept: list[Edition]) -> list[str]:
+        """The largest parts of the tables in ``folders`` from which no kept edition reads anything."""
+        used = {part for edition in kept for contents in edition.contents.values() for part in contents.parts}
+        partly_used = {step for part in used for step in way_to(part)} - used
+
+        def unused_in(part: str) -> Iterator[str]:
+            if part in partly_used:
+                for name in filesystem.list_names(self.spark, f"{self.root}/{part}"):
+                    if name != "_SUCCESS":
+                        yield from unused_in(f"{part}/{name}")
+            elif part not in used:
+                yield part
+
+        return [part for one in folders for name in self._tables_in(one) for part in unused_in(f"{one}/{name}")]
 
 
 class Table:
-    """A table at ``path``.
+    """One table of a set. Each of these writes is an edition of its own."""
 
-    ``columns`` is its schema as DDL. An ``extensible`` table also keeps any further columns written to it.
-    ``key`` is the column by which `merge` removes rows. Each file is sorted by the column ``sorted_by``, so that
-    a filter on a few of its values skips most pages.
-    """
+    def __init__(self, tables: TableSet, name: str):
+        self.tables = tables
+        self.name = name
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: str,
-        key: str | None = None,
-        *,
-        extensible: bool = False,
-        sorted_by: str | None = None,
-        parquet_options: Mapping[str, int] | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self._columns = columns
-        self._key = key
-        self._extensible = extensible
-        self._sorted_by = sorted_by
-        self._parquet_options = parquet_options or {}
-        self._schemas: dict[str, StructType] = {}
+    @staticmethod
+    def alone(spark: SparkSession, path: str, columns: str, keep_editions: int | None = None, **layout: Any) -> Table:
+        """A table that is a set by itself, with the given fields of a `Layout`."""
+        return TableSet(spark, path, {"rows": Layout(columns, **layout)}, keep_editions)["rows"]
 
     def version(self) -> int:
-        """The number of the last complete write; 0 if there is none."""
-        return max(map(_number, self._complete_folders()), default=0)
+        """The edition in which its rows last changed; 0 if it was never written."""
+        return self.tables.latest().version(self.name)
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def read(self) -> DataFrame:
         """The current rows. A missing table is empty."""
-        sources = self._sources()
-        return self._current_rows(sources).drop(_VERSION, _REMOVED) if sources else self._empty()
+        return self.tables.latest().read(self.name)
 
-    def create(self) -> None:
-        """Write the table empty and typed, unless it exists."""
-        if not self.exists():
-            self.replace(self._empty())
+    def locations(self) -> list[str]:
+        return self.tables.latest().locations(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(self._next_folder(FULL), self._conform(rows, self._declared_schema))
-
-    def adopt(self, source: str) -> None:
-        """Replace the rows by existing Parquet data without copying it. The data must stay as it is."""
-        folder = self._next_folder(LINK)
-        self._link(folder, {filesystem.qualified(self.spark, source): 0})
-        filesystem.write_text(self.spark, f"{self.path}/{folder}/_SUCCESS", "")
+        with self.tables.next_edition() as draft:
+            draft.replace(self.name, rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, aligned by column name; columns that they lack are null."""
-        if sources := self._sources():
-            self._write(self._next_folder(APPEND), self._conform(rows, self._schema(sources)))
-        else:
-            self.replace(rows)
+        with self.tables.next_edition() as draft:
+            draft.append(self.name, rows)
 
     def merge(self, removed: DataFrame, added: DataFrame | None = None) -> None:
-        """Drop all rows with a key in ``removed`` and add ``added``, in one write as small as the change."""
-        self.create()
-        schema = self._schema(self._sources())
-        rows = removed.select(self._key).to(schema).withColumn(_REMOVED, F.lit(True))
-        if added is not None:
-            rows = rows.unionByName(self._conform(added, schema), allowMissingColumns=True)
-        self._write(self._next_folder(MERGE), rows)
+        """Drop all rows with a key in ``removed`` and add ``added``. Files without such a key stay as they are."""
+        with self.tables.next_edition() as draft:
+            keys = removed.select(self.tables.layouts[self.name].key)
+            draft.merge(self.name, keys, added, files=None if self.name in draft.contents else ())
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of the stored rows with their keys."""
-        if self.exists():
-            self.merge(rows, rows)
-        else:
-            self.replace(rows)
+        self.merge(rows, rows)
 
     def small_files(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """How many of the data files are below half of the target size."""
-        sources = self._sources()
-        return self._files(sources).where(F.col("length") < target_bytes // 2).count() if sources else 0
+        return sum(size < target_bytes // 2 for size in self.tables.latest().file_sizes(self.name).values())
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the `small_files`, if there are several, into files of about the target size. The others stay."""
-        if not (sources := self._sources()):
-            return
-        half = target_bytes // 2
-        small = F.when(F.col("length") < half, F.col("length"))
-        with_large_files = F.collect_set(F.when(small.isNull(), F.col("source")))
-        count, size, staying = self._files(sources).agg(F.count(small), F.sum(small), with_large_files).first()
-        if count < 2:
-            return
-        in_small_file = F.col("_metadata.file_size") < half
-        rows, folder = self._current_rows(sources, in_small_file), self._next_folder(PACKED if staying else FULL)
-        if not staying:
-            rows = rows.drop(_VERSION, _REMOVED)
-        else:
-            self._link(folder, {source: max(sources[source], half) for source in staying})
-            if (removals := self._removals(sources, in_small_file)) is not None:
-                rows = rows.unionByName(removals)
-        self._write(folder, rows.repartitionByRange(math.ceil(size / target_bytes), self._key or rows.columns[0]))
-
-    def obsolete_folders(self) -> list[str]:
-        """Failed and superseded writes, which a retention job may remove once nothing reads them any more."""
-        needed, version = {*self._live_folders(), *self._sources()}, self.version()
-        return [f"{self.path}/{one}" for one in self._all_folders() if _number(one) < version and one not in needed]
-
-    def _all_folders(self) -> list[str]:
-        return list(filter(_kind, filesystem.list_names(self.spark, self.path)))
-
-    def _complete_folders(self) -> list[str]:
-        return sorted(filter(_kind, filesystem.folders_with(self.spark, self.path, "_SUCCESS")), key=_number)
-
-    def _next_folder(self, kind: str) -> str:
-        return f"{max(map(_number, self._all_folders()), default=0) + 1:06d}-{kind}"
-
-    def _live_folders(self) -> list[str]:
-        """The last complete folder that stands for all before it, and the complete ones after it."""
-        folders = self._complete_folders()
-        bases = [place for place, folder in enumerate(folders) if _kind(folder) in (FULL, LINK, PACKED)]
-        if folders and not bases:
-            raise FileNotFoundError(f"{self.path} has lost folders that a read needs")
-        return folders[max(bases, default=0) :]
-
-    def _sources(self) -> _Sources:
-        live, linked = self._live_folders(), {}
-        if live and _kind(live[0]) != FULL:
-            lines = filesystem.read_text(self.spark, f"{self.path}/{live[0]}/_SOURCE").split("\n")
-            linked = {source: int(size or 0) for source, _, size in (line.partition("\t") for line in lines)}
-        return linked | {folder: 0 for folder in live if _kind(folder) != LINK}
-
-    def _link(self, folder: str, sources: _Sources) -> None:
-        lines = "\n".join(f"{source}\t{size}" for source, size in sources.items())
-        filesystem.write_text(self.spark, f"{self.path}/{folder}/_SOURCE", lines)
-
-    def _write(self, folder: str, rows: DataFrame) -> None:
-        if _kind(folder) in (APPEND, MERGE):
-            rows = rows.withColumn(_VERSION, F.lit(_number(folder)))
-        if self._sorted_by:
-            rows = rows.sortWithinPartitions(self._sorted_by)
-        writer = rows.write.mode("append" if _kind(folder) == PACKED else "error").options(**self._parquet_options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._location(folder))
-        self._schemas = {folder: rows.schema}
-
-    def _location(self, source: str) -> str:
-        return f"{self.path}/{source}" if _kind(source) else source
+        """Merge the `small_files` of each partition that has several into files of about the target size."""
+        if files := worth_merging(self.tables.latest(), self.name, target_bytes):
+            with self.tables.next_edition() as draft:
+                draft.compact(self.name, files, target_bytes)
 
-    @cached_property
-    def _declared_schema(self) -> StructType:
-        return StructType.fromDDL(self._columns or "struct<>")
-
-    def _schema(self, sources: _Sources) -> StructType:
-        """Each write carries all columns known before it, so one footer tells the whole schema."""
-        if not self._extensible:
-            return self._declared_schema
-        newest = list(sources)[-1]
-        stored = self._schemas.get(newest) or self.spark.read.parquet(self._location(newest)).schema
-        self._schemas = {newest: stored}
-        return StructType([field for field in stored.toNullable() if field.name not in (_VERSION, _REMOVED)])
-
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        if self._extensible:
-            further = [field for field in rows.schema if field.name not in schema.names]
-            schema = StructType([*schema, *further])
-        return rows.to(schema)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.range(0).drop("id").to(self._declared_schema).where(F.lit(False))
-
-    def _scans(self, sources: _Sources, **reading) -> Iterator[tuple[DataFrame, str | None]]:
-        """The files that count in as few scans as possible, each with the adopted path that it reads, if any."""
-        alike = defaultdict(list)
-        for source, least_bytes in sources.items():
-            alike[None if _kind(source) else source, least_bytes].append(self._location(source))
-        for (adopted, least_bytes), paths in alike.items():
-            scan = self.spark.read.load(paths, **reading)
-            yield scan.where(F.col("_metadata.file_size") >= least_bytes) if least_bytes else scan, adopted
-
-    def _files(self, sources: _Sources) -> DataFrame:
-        folder = F.element_at(F.split("path", "/"), -2)
-        return union_all(
-            scan.select("length", (F.lit(adopted) if adopted else folder).alias("source"))
-            for scan, adopted in self._scans(sources, format="binaryFile")
-        )
-
-    def _stored_rows(self, sources: _Sources, schema: StructType, in_file: Column | None) -> DataFrame:
-        marked = StructType([*schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
-        numbers = [field.name for field in self._declared_schema if field.dataType == DoubleType()]
-        parts = []
-        for scan, adopted in self._scans(sources, format="parquet", schema=marked):
-            rows = scan if in_file is None else scan.where(in_file)
-            # Other writers may have stored a missing number as NaN or infinity.
-            parts.append(rows.withColumns({name: finite(F.col(name)) for name in numbers}) if adopted else rows)
-        return union_all(parts)
-
-    def _removals(self, sources: _Sources, in_file: Column | None = None) -> DataFrame | None:
-        merges = {source: size for source, size in sources.items() if _kind(source) in (MERGE, PACKED)}
-        if not (merges and self._key):
-            return None
-        return self._stored_rows(merges, self._schema(sources), in_file).where(_REMOVED)
-
-    def _current_rows(self, sources: _Sources, in_file: Column | None = None) -> DataFrame:
-        rows = self._stored_rows(sources, self._schema(sources), in_file)
-        if (removals := self._removals(sources)) is None:
-            return rows
-        removals = removals.selectExpr(f"{self._key} AS _removed_key", f"{_VERSION} AS _removed_in")
-        outdated = F.expr(f"{self._key} = _removed_key AND coalesce({_VERSION}, 0) < _removed_in")
-        return rows.where(F.isnull(_REMOVED)).join(removals, outdated, "left_anti")
+    def obsolete_paths(self) -> list[str]:
+        return [path for name, path in self.tables.obsolete_paths() if name == self.name]

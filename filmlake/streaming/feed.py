@@ -26,7 +26,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 class BatchStream:
     """Admits whole batches to bronze as they arrive, in ``batch_id`` order, and extends the given layers.
 
-    Bronze is the memory of known identities, and gold is advanced by the totals of the admitted rows alone.
+    The lake is the memory of known identities, and gold is advanced by the totals of the admitted rows alone.
     """
 
     def __init__(self, lake: Lake, refresh: Sequence[str] = LAYERS, name: str = "batches"):
@@ -38,8 +38,8 @@ class BatchStream:
         self._journal.run(clean_records(feed), self._admit, every_seconds)
 
     def _admit(self, step: Step) -> None:
-        loaded = append_unseen(self._lake, step.rows, ["batch_id"], "row_id")
-        catch_up(self._lake, self._refresh, changes=loaded.changes)
+        append_unseen(self._lake, step.rows, ["batch_id"], "row_id")
+        catch_up(self._lake, self._refresh)
 
 
 class NewFilmStream:

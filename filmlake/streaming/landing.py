@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.jobs.load import FILE_ORDER, append_unseen, last_seq, read_files
+from filmlake.jobs.load import FILE_ORDER, append_unseen, read_files
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.operators import records
 from filmlake.operators.admission import unseen_records
+from filmlake.operators.keyed import shared_keys
 from filmlake.runtime import in_parallel, partition_count, session_settings
 from filmlake.sources.lake import Lake
 from filmlake.sources.uploads import empty_uploads, read_arrivals, stream_arrivals
@@ -48,20 +49,17 @@ class LandingStream:
     def _load(self, step: Step) -> None:
         lake = self._lake
         files, cleaned = read_files(read_arrivals(step.rows, self._folder))
-        last = last_seq(lake)
+        last = lake.bronze.snapshot().last_seq
         last_before_step = step.at_first_attempt(last)
         loaded = append_unseen(lake, cleaned, FILE_ORDER, "record_no")
         added = loaded.added
         if last != last_before_step:
             # An earlier attempt has appended the records, which the log must still count as new.
-            added = unseen_records(cleaned, lake.bronze.read().where(F.col("seq") <= last_before_step), FILE_ORDER)
+            earlier = lake.bronze.read().where(F.col("seq") <= last_before_step)
+            added = unseen_records(cleaned, shared_keys(earlier, cleaned, "uuid"), FILE_ORDER)
         counts = added.groupBy(*FILE_ORDER).agg(F.count("*").alias("new_records"))
         logged = _log_rows(files.join(counts, list(FILE_ORDER), "left"))
-        in_parallel(
-            lake.spark,
-            lambda: self._log.upsert(logged),
-            lambda: catch_up(lake, self._refresh, changes=loaded.changes),
-        )
+        in_parallel(lake.spark, lambda: self._log.upsert(logged), lambda: catch_up(lake, self._refresh))
 
 
 def _log_rows(files: DataFrame) -> DataFrame:

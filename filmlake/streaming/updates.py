@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas
 from filmlake.jobs.change import rewrite_rows
-from filmlake.jobs.layers import Changes
-from filmlake.jobs.refresh import GOLD, INDEX, catch_up
+from filmlake.jobs.refresh import GOLD, INDEX, KEYS, catch_up
 from filmlake.operators import changes
-from filmlake.operators.keyed import lookup, with_key_in
+from filmlake.operators.keyed import few_values, lookup, with_key_in
 from filmlake.runtime import gathered, in_parallel, materialize
 from filmlake.sources.lake import Lake
 from filmlake.streaming.journal import Journal, Step
@@ -29,10 +28,11 @@ class UpdateStream:
     Entries stand alone: a faulty one goes to ``rejected`` and the rest of its request applies. They address
     rows by the ids that bronze had when the stream first ran, so the stream must be bronze's only writer.
 
-    An update can shift the keys of the whole star, so by default silver is left to a scheduled refresh.
+    A step moves the index, gold and the key tables by its own rows. An update can shift the keys of the whole star,
+    so by default silver is left to a scheduled refresh.
     """
 
-    def __init__(self, lake: Lake, refresh: Sequence[str] = (INDEX, GOLD), name: str = "updates"):
+    def __init__(self, lake: Lake, refresh: Sequence[str] = (INDEX, GOLD, KEYS), name: str = "updates"):
         self._lake = lake
         self._refresh = refresh
         self._journal = Journal(lake, name)
@@ -54,7 +54,7 @@ class UpdateStream:
 
     def _merge(self, step: Step) -> None:
         # A row is remembered before it first changes, so the others still have the ids that entries address.
-        addressed = with_key_in(self._lake.bronze.read(), step.rows, "uuid")
+        addressed = with_key_in(self._lake.keys.rows_for(step.rows, "uuid"), step.rows, "uuid")
         self._originals.append(gathered(addressed.join(self._originals.read(), "seq", "left_anti")))
         original = self._originals.read()
 
@@ -62,18 +62,19 @@ class UpdateStream:
         sound = checked.where(F.isnull("fault"))
         earlier = with_key_in(self._patches.read(), sound, "uuid")
         patches = materialize(changes.combine_patches(changes.net_patches(sound).unionByName(earlier)))
-        written, _, _ = in_parallel(
+        in_parallel(
             self._lake.spark,
             lambda: self._rewrite(changes.apply_patches(original, patches)),
             lambda: self._patches.upsert(patches),
             lambda: self.rejected.upsert(checked.where(F.isnotnull("fault"))),
         )
-        catch_up(self._lake, self._refresh, changes=written)
+        catch_up(self._lake, self._refresh)
 
-    def _rewrite(self, wanted: DataFrame) -> Changes:
+    def _rewrite(self, wanted: DataFrame) -> None:
         """Store the rows that are not yet as wanted, which includes those that return to their original."""
         fields = ("uuid", *schemas.FILM_FIELDS)
         targets = materialize(gathered(wanted.select("seq", F.struct(*fields).alias("_wanted"))))
-        outdated = self._lake.bronze.read().join(targets, "seq").where(F.struct(*fields) != F.col("_wanted"))
-        outdated = materialize(gathered(outdated))
-        return rewrite_rows(self._lake, outdated, outdated.withColumns({f: F.col("_wanted")[f] for f in fields}))
+        stored = self._lake.bronze.snapshot().rows_at(targets, few_values(targets, "seq"))
+        outdated = materialize(gathered(stored.join(targets, "seq").where(F.struct(*fields) != F.col("_wanted"))))
+        if not outdated.isEmpty():
+            rewrite_rows(self._lake, outdated, outdated.withColumns({f: F.col("_wanted")[f] for f in fields}))

@@ -37,7 +37,8 @@ def test_a_whole_session(run, tmp_path):
     assert run("delete", request("delete.json", id_of("Gamma")))[0]["ids"] == {"not_found": 1}
     assert run("merge-duplicates") == [{"removed": 0}]
     assert run("compact", "bronze_movies")[0]["bronze_movies"]["small_files_after"] == 1
-    assert run("refresh") == [{"refreshed": []}]
+    assert run("refresh") == [{"refreshed": []}] and len(set(run("status")[0].values())) == 1
+    assert {"bronze_movies", "dim_movie"} < {row["table_name"] for row in run("obsolete")} and run("extras") == []
     assert run("audit") == []
 
     assert [row["total_revenue"] for row in run("gold", "revenue_by_genre")] == [301]
@@ -77,6 +78,9 @@ def test_the_searched_fields_can_be_chosen(run, tmp_path):
     films = [film(1, "Alpha"), film(2, "Beta", status="Rumoured")]
     run("init", "--adopt", write_rows(tmp_path / "stored.parquet", "bronze_movies", films))
     run("refresh", "--fields", "name=2,status=1")
-    assert [row["name"] for row in run("search", "rumored", "--fields", "name=2,status=1")] == ["Beta"]
+    assert [row["name"] for row in run("search", "rumored")] == ["Beta"]
+    (tmp_path / "hide.json").write_text(json.dumps(id_of("Beta")))
+    assert run("soft-delete", tmp_path / "hide.json") == [{"documents": 1}]
+    assert run("search", "rumored", "--hide-deleted") == []
     with pytest.raises(SystemExit):
         run("search", "70", "--fields", "score=1")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from filmlake.operators.cleaning import MissingColumnsError, renormalize
 from filmlake.operators.extras import column_names
 from filmlake.search.documents import documents_of
 from filmlake.sources import bulk, requests
+from filmlake.sources.editions import Draft
 from tests import awkward
 from tests.support import (
     NBSP,
@@ -55,11 +57,21 @@ def stocked(spark, lake) -> Lake:
 
 
 def data_folders(lake: Lake) -> set[Path]:
-    return {marker.parent for marker in Path(lake.root).rglob("_SUCCESS") if "reports" not in marker.parts}
+    return {marker.parent for marker in Path(lake.root).rglob("_CONTENTS") if "reports" not in marker.parts}
 
 
-def fail(*_):
-    raise OSError("storage is unreachable")
+@contextmanager
+def failing_to_write(*tables: str):
+    append = Draft.append
+
+    def failing(draft, name, *arguments, **options):
+        if name in tables:
+            raise OSError("storage is unreachable")
+        append(draft, name, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="unreachable"):
+        patch.setattr(Draft, "append", failing)
+        yield
 
 
 def test_six_films_from_feed_to_gold(spark, lake):
@@ -129,7 +141,7 @@ def test_files_keep_their_stamp_and_extra_columns_and_refusals_are_reported(spar
     change.update_records(stocked, update, refresh=())
 
     supplied = datetime(2020, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
-    stored = stocked.read_bronze().where("seq > 2")
+    stored = stocked.read_bronze(["Score"]).where("seq > 2")
     assert tuples(stored, "seq", "score", "Score#2", "created_at") == [
         (5, 70, None, STORED_AT),
         (6, 1, "x", supplied),
@@ -152,7 +164,7 @@ def test_a_bulk_feed_loads_with_aliases_and_extra_columns(spark, lake, tmp_path)
     (tmp_path / "a.csv").write_text("names,release_date,studio.name\nOne,1/1/2020,North\nOne,1/2/2020,\n")
     (tmp_path / "b.csv").write_text("names,release_date,studio.name\nOne,1/3/2020,\nTwo,1/4/2020,South\n")
     load.load_batches(lake, bulk.read_feed(spark, f"{tmp_path}/*.csv"), refresh=())
-    assert tuples(lake.read_bronze(), "seq", "date_x", "`studio.name`") == [
+    assert tuples(lake.read_bronze(["studio.name"]), "seq", "date_x", "`studio.name`") == [
         (1, "1/1/2020", "North"),
         (2, "1/2/2020", None),
         (3, "1/4/2020", "South"),
@@ -172,7 +184,7 @@ def test_a_bulk_file_with_an_overlong_row_is_refused_whole(spark, lake, tmp_path
 def test_every_layer_follows_inserts_renames_and_deletes(spark, stocked):
     refresh.catch_up(stocked)
     load.create_records(stocked, requests.create_request(spark, record("Gamma", genre="Noir", crew="Zed, Spy")))
-    assert spark.read.parquet(f"{stocked.silver['bridge_movie_crew'].path}/000002-append").count() == 1
+    assert spark.read.parquet(stocked.silver["bridge_movie_crew"].locations()[1]).count() == 1
     assert_layers_are_current(stocked)
 
     renames = [{"uuid": id_of("Beta"), "names": "Omega"}, {"uuid": id_of("Gamma"), **record("Alpha", genre="Noir")}]
@@ -214,9 +226,7 @@ def test_rejected_requests_write_nothing_but_their_report(spark, stocked):
 def test_a_load_that_fails_in_the_middle_of_every_layer_is_finished_by_the_next_run(spark, stocked):
     refresh.catch_up(stocked)
     feed = frame(spark, "raw_movies", SIX_FILMS)
-    stocked.silver["bridge_movie_crew"].append = stocked.index.postings.merge = fail
-    stocked.gold["revenue_by_genre"].replace = fail
-    with pytest.raises(OSError, match="unreachable"):
+    with failing_to_write("bridge_movie_crew", "search_postings", "revenue_by_genre", "places"):
         load.load_batches(stocked, feed)
 
     restarted = Lake(spark, stocked.root)
@@ -234,14 +244,12 @@ def test_repair_keeps_the_index_current(lake, tmp_path):
     assert_index_is_current(lake)
 
 
-def test_a_full_refresh_that_breaks_off_is_finished_and_leaves_no_orphan_after_a_delete(spark, lake):
+def test_a_full_refresh_that_breaks_off_changes_nothing_and_a_whole_one_leaves_no_orphan_after_a_delete(spark, lake):
     lake.bronze.replace(frame(spark, "bronze_movies", [film(1, "Alpha"), film(2, "Beta", uuid=awkward.STALE)]))
     refresh.catch_up(lake, [INDEX])
-    broken = Lake(spark, lake.root)
-    broken.index.postings.replace = fail
-    with pytest.raises(OSError, match="unreachable"):
-        refresh.full_refresh(broken, [INDEX])
-    assert refresh.catch_up(lake, [INDEX]) == [INDEX]
+    with failing_to_write("search_postings"):
+        refresh.full_refresh(lake, [INDEX])
+    assert refresh.catch_up(lake, [INDEX]) == []
     assert_index_is_current(lake)
 
     refresh.full_refresh(lake, [INDEX])
@@ -264,9 +272,12 @@ def test_after_a_full_refresh_every_surviving_film_keeps_its_document(spark, lak
 def test_compaction_leaves_every_layer_current(spark, stocked):
     refresh.catch_up(stocked)
     load.load_batches(stocked, frame(spark, "raw_movies", SIX_FILMS))
-    for table in (stocked.bronze, stocked.index.postings, stocked.silver["dim_movie"]):
-        assert maintenance.compact(stocked, table).small_files_after == 1
-        assert len(table.obsolete_folders()) == 2
+    for table in (stocked.bronze.movies, stocked.index.documents, stocked.silver["dim_movie"]):
+        assert maintenance.compact(table).small_files_after == 1
+        assert len(table.obsolete_paths()) == 2
+    folders = {file.split("/")[-2] for file in stocked.index.postings.read().inputFiles()}
+    merged = maintenance.compact(stocked.index.postings)
+    assert merged.small_files_before > merged.small_files_after == len(folders)
     assert refresh.catch_up(stocked) == []
     assert_layers_are_current(stocked)
 
@@ -292,7 +303,7 @@ def test_copies_are_merged_into_their_first_row_which_is_restamped_only_if_it_ga
 def test_layers_can_lie_in_separate_places(spark, tmp_path):
     places = {layer: str(tmp_path / f"{layer}-store") for layer in ("bronze", "silver", "gold")}
     refresh.initialize(Lake(spark, str(tmp_path / "root"), **places))
-    assert [len(list(Path(place).iterdir())) for place in places.values()] == [1, 10, 2]
+    assert [len(list(Path(place).glob("000001/*/"))) for place in places.values()] == [1, 10, 2]
 
 
 def test_start_up_creates_the_database_tables_and_publishing_keeps_near_equal_genres_apart(spark, lake):

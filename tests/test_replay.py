@@ -123,4 +123,4 @@ def test_restored_bronze_keeps_stored_rows_and_appends_created_ones_as_received(
         (10, "New", 6, NOW, NOW),
         (11, "Returns", 1, NOW, NOW),
     ]
-    assert tuples(lake.read_bronze().dropna(subset="studio"), "name", "studio") == [("New", "N")]
+    assert tuples(lake.read_bronze(["studio"]).dropna(subset="studio"), "name", "studio") == [("New", "N")]

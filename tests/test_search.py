@@ -7,11 +7,12 @@ import uuid
 
 import pytest
 
+from filmlake import Lake
 from filmlake.jobs import indexing
 from filmlake.plans.search import assign_fallback_ids
 from filmlake.search.documents import documents_of
 from filmlake.search.matching import loose_matches
-from filmlake.search.postings import FIELD_WEIGHTS, postings_of
+from filmlake.search.postings import FIELD_WEIGHTS, WEIGHTS_WITH_STATUS, postings_of
 from filmlake.search.ranking import Collection, search
 from filmlake.search.relevance import search_by_relevance
 from tests import awkward
@@ -172,3 +173,21 @@ def test_lines_without_an_id_get_distinct_random_ones(spark, tmp_path):
     drawn = {row["id"] for row in rows if row["assigned"]}
     assert len(drawn) == 2 and all(str(uuid.UUID(one, version=4)) == one for one in drawn)
     assert_same_rows(result.select("*"), rows)
+
+
+def test_a_stored_index_with_the_status_ranks_by_its_six_weights(spark, lake):
+    films = [
+        film(1, "Planned Escape", status="Released"),
+        film(2, "Escape", status="Planned"),
+        film(3, "Harbour", status="Planned", overview="An escape"),
+        film(4, "Escapade", status=None),
+    ]
+    Lake(spark, lake.root, search_weights=WEIGHTS_WITH_STATUS).index.replace(documents_of(frame(spark, "bronze_movies", films)))
+    asked = [{"request_id": 1, "query_text": "planned escape"}, {"request_id": 2, "query_text": " UNKNOWN escap"}]
+    hits = search(Collection.stored_in(lake.index), frame(spark, "search_requests", asked))
+    assert tuples(hits, "request_id", "hit_rank", "id", "cost", "weight") == [
+        (1, 1, films[0]["uuid"], 0, 6 + 6),
+        (1, 2, films[1]["uuid"], 0, 1 + 6),
+        (1, 3, films[2]["uuid"], 0, 1 + 5),
+        (2, 1, films[3]["uuid"], 1, 1 + 6),
+    ]

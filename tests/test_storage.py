@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filmlake.runtime import in_parallel, materialize, scratch_path, session_settings, temporary_results
 from filmlake.sources import bulk
 from filmlake.sources.filesystem import Bookmark
-from filmlake.sources.table import Table
+from filmlake.sources.table import ConcurrentWriteError, Table
 from tests.support import frame, tuples, values, write_rows
 
 COLUMNS = "id int, amount double"
@@ -22,13 +22,18 @@ COLUMNS = "id int, amount double"
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "table"), COLUMNS, key="id", extensible=True)
+    return Table.alone(spark, str(tmp_path / "table"), COLUMNS, key="id", extensible=True)
 
 
 def amounts(spark, by_id: dict):
     return frame(spark, COLUMNS, [{"id": key, "amount": amount} for key, amount in by_id.items()])
 
 
+def adopt(table: Table, source: Path) -> None:
+    with table.tables.next_edition() as draft:
+        draft.adopt(table.name, str(source))
+
+
 def content(rows) -> list[tuple]:
     return tuples(rows, "id", "amount")
 
@@ -44,7 +49,8 @@ def test_appends_and_merges_apply_in_order_and_earlier_reads_keep_their_rows(spa
     earlier = table.read()
     table.merge(amounts(spark, {1: None, 3: None}), amounts(spark, {1: 10}))
     table.append(amounts(spark, {3: 30}))
-    table.create()
+    with table.tables.next_edition() as draft:
+        draft.create(table.name)
 
     assert content(table.read()) == [(1, 10), (2, 2), (3, 30)]
     assert content(earlier) == [(1, 1), (2, 2), (3, 3)]
@@ -54,7 +60,7 @@ def test_new_columns_survive_later_writes_and_a_restart(spark, table):
     table.replace(amounts(spark, {1: 1}))
     table.append(amounts(spark, {2: 2}).withColumn("Studio", F.lit("North")))
     table.merge(amounts(spark, {}), amounts(spark, {3: 3}))
-    reopened = Table(spark, table.path, COLUMNS, key="id", extensible=True).read()
+    reopened = Table.alone(spark, table.tables.path, COLUMNS, key="id", extensible=True).read()
     assert reopened.columns == ["id", "amount", "Studio"]
     assert values(reopened, "Studio", by="id") == [None, "North", None]
 
@@ -63,24 +69,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(amounts(spark, {1: 1}))
     with pytest.raises(PySparkException):
         table.replace(spark.range(1).select(F.raise_error(F.lit("lost")).cast("double").alias("amount")))
-    write_rows(Path(table.path) / "000003-append" / "half.parquet", COLUMNS, [{"id": 9}])
+    write_rows(Path(table.tables.path, "000003", "rows", "half.parquet"), COLUMNS, [{"id": 9}])
     assert table.version() == 1 and content(table.read()) == [(1, 1)]
 
     table.append(amounts(spark, {2: 2}))
     assert content(table.read()) == [(1, 1), (2, 2)]
-    assert f"{table.path}/000003-append" in table.obsolete_folders()
+    assert f"{table.tables.root}/000003/rows" in table.obsolete_paths()
 
 
 def test_a_small_write_stays_small_however_many_came_before(spark, table):
     table.replace(amounts(spark, {0: 0}))
-    for version in range(2, 150):
-        write_rows(Path(table.path, f"{version:06d}-append", "rows.parquet"), COLUMNS, [{"id": version}])
-        Path(table.path, f"{version:06d}-append", "_SUCCESS").touch()
+    table.append(spark.range(2, 150, numPartitions=148))
+    before = set(table.read().inputFiles())
     table.upsert(amounts(spark, {0: 1}))
-    assert max(os.listdir(table.path)) == "000150-merge" and table.obsolete_folders() == []
+    after = set(table.read().inputFiles())
+    assert len(before - after) == len(after - before) == len(table.obsolete_paths()) == 1
 
     table.compact()
-    assert table.small_files() == 1 and len(table.obsolete_folders()) == 150 == len(os.listdir(table.path)) - 1
+    assert table.small_files() == 1 and len(table.obsolete_paths()) == 3 == len(os.listdir(table.tables.path)) - 1
     assert content(table.read()) == [(0, 1), *((key, None) for key in range(2, 150))]
 
 
@@ -89,33 +95,52 @@ def test_compaction_leaves_large_files_alone_and_their_removed_rows_removed(spar
     large = spark.range(20_000, numPartitions=1).selectExpr("int(id) AS id", "sin(id) AS amount")
     if adopted:
         large.write.parquet(str(tmp_path / "source"))
-        table.adopt(str(tmp_path / "source"))
+        adopt(table, tmp_path / "source")
     else:
         table.replace(large)
     table.append(amounts(spark, {-1: 1, -2: 2}).withColumn("Studio", F.lit("North")))
     table.merge(amounts(spark, {-1: None, 5: None}), amounts(spark, {5: 50}))
     for removed in (6, 7):
         table.merge(amounts(spark, {removed: None}))
+        for added in (-10 * removed, -100 * removed):
+            table.append(amounts(spark, {added: 1}).withColumn("Studio", F.lit("South")))
         expected = tuples(table.read(), "id", "amount", "Studio")
+        (large_file,) = (file for file, size in table.tables.latest().file_sizes(table.name).items() if size > 50_000)
         table.compact(target_bytes=100_000)
-        reopened = Table(spark, table.path, COLUMNS, key="id", extensible=True)
+        assert large_file in table.tables.latest().file_sizes(table.name)
+        reopened = Table.alone(spark, table.tables.path, COLUMNS, key="id", extensible=True)
         assert tuples(reopened.read(), "id", "amount", "Studio") == expected and reopened.small_files(100_000) == 1
-    assert len(expected) == 19_999 and not any(folder.endswith("-full") for folder in table.obsolete_folders())
-    assert sum(file.stat().st_size > 50_000 for file in tmp_path.rglob("*.parquet")) == 1
+    assert len(expected) == 20_003 and len(table.read().inputFiles()) == 2
 
 
 def test_adopted_data_is_neither_copied_nor_changed(spark, table, tmp_path):
     source = tmp_path / "source.parquet"
     write_rows(source, COLUMNS, [{"id": 1, "amount": float("nan")}, {"id": 2, "amount": 2}])
     original = source.read_bytes()
-    table.adopt(str(source))
-    assert not list(Path(table.path).rglob("*.parquet"))
+    adopt(table, source)
+    assert not list(Path(table.tables.path).rglob("*.parquet"))
 
     table.append(amounts(spark, {3: 3}))
     table.merge(amounts(spark, {2: None}))
     assert content(table.read()) == [(1, None), (3, 3)] and source.read_bytes() == original
 
 
+def test_a_change_to_partitioned_adopted_data_copies_one_file_and_keeps_its_partition_values(spark, table, tmp_path):
+    for key in range(4):
+        write_rows(tmp_path / "a source" / f"day={key // 2}" / f"{key}.parquet", COLUMNS, [{"id": key}])
+    adopt(table, tmp_path / "a source")
+    table.upsert(table.read().where("id = 0").withColumn("amount", F.lit(5.0)))
+    assert [path.rpartition("/")[2] for path in table.locations()] == ["1.parquet", "day=1", "rows"]
+    assert tuples(table.read(), "id", "amount", "day") == [(0, 5, 0), (1, None, 0), (2, None, 1), (3, None, 1)]
+
+
+def test_a_writer_that_was_overtaken_publishes_nothing(spark, table):
+    with pytest.raises(ConcurrentWriteError), table.tables.next_edition() as draft:
+        draft.append(table.name, amounts(spark, {1: 1}))
+        table.append(amounts(spark, {2: 2}))
+    assert content(table.read()) == [(2, 2)]
+
+
 def test_bookmarks(spark, tmp_path):
     mark = Bookmark(spark, str(tmp_path / "mark"))
     assert mark.get() is None

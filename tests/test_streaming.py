@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,7 @@ from filmlake.streaming.journal import Journal
 from filmlake.streaming.landing import LandingStream
 from filmlake.streaming.updates import UpdateStream
 from tests import awkward
+from tests.executions import executed_scans
 from tests.support import (
     assert_index_is_current,
     assert_layers_are_current,
@@ -137,6 +140,22 @@ def test_each_of_many_micro_batches_is_applied_once_and_a_repeated_step_has_the_
         run(*range(2, 11))
     run(11)
     assert steps == [[0, 1], [*range(2, 11)], [*range(2, 11)], [11]]
+    assert list(Path(lake.root).glob("streams/*/journal/_spark_metadata/*.compact"))
+
+
+def test_a_step_opens_only_its_own_files_whatever_their_names_and_times(spark, lake, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for number in range(5):
+        (folder / f"{number}__early.csv").write_text(f"name,date\nEarly {number},\n")
+    LandingStream(lake, str(folder), refresh=()).run()
+    for name, second in (("5__[old] {50%}*.CSV", 1_000), ("6__new.csv", 2_000_000_000)):
+        (folder / name).write_text(f"name,date\n{name},\n")
+        os.utime(folder / name, (second, second))
+    with executed_scans(spark) as scans:
+        LandingStream(lake, str(folder), refresh=()).run()
+    assert {scan.files for scan in scans if "parquet" not in scan.description} - {0} == {2}
+    assert lake.bronze.read().count() == 7
 
 
 def test_a_running_stream_applies_rows_as_they_arrive(spark, lake, tmp_path):

@@ -11,7 +11,7 @@ import random
 import pytest
 
 from filmlake.jobs import load
-from filmlake.operators.extras import extra_cells
+from filmlake.operators.extras import extra_cells, extra_keys
 from filmlake.operators.framing import pieces_of
 from filmlake.operators.records import check_files, file_records, file_verdicts
 from filmlake.runtime import session_settings
@@ -107,5 +107,6 @@ def test_6000_extra_columns_load_beside_good_files_in_a_batch_a_request_and_a_re
         (folder / f"{number}__film.json").write_text(json.dumps(film))
         LandingStream(lake, str(folder), refresh=()).run()
 
-    assert extra_cells(lake.bronze.read()).count() == 3 * 6_000 and len(lake.read_bronze().columns) == 16 + 6_000
+    assert extra_cells(lake.bronze.read()).count() == 3 * 6_000 == 3 * extra_keys(lake.bronze.read()).count()
+    assert len(lake.read_bronze().columns) == 17 and len(lake.read_bronze(wide).columns) == 17 + 6_000
     assert values(lake.read_bronze(["key 5999"]), "key 5999", by="seq") == ["5999", None, "5999", "5999", None]
