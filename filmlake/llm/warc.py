@@ -1,7 +1,8 @@
 """Writing pages as WARC 1.1 archives and reading them back. Executors do both, one record at a time.
 
-Each record is a gzip member of its own, so it can be read from its offset alone. Archives are reached through
-``pyarrow.fs``, and so lie on a file system that Arrow knows: a shared mount, HDFS, S3, GCS or Azure.
+Each record is written as a gzip member of its own, so it can be read from its offset alone. Other archives may be
+compressed in any way; a record's ``offset`` and ``length`` then span the bytes that have to be inflated to reach it.
+Archives are reached through ``pyarrow.fs``, and so lie on a shared mount, HDFS, S3, GCS or Azure.
 """
 
 from __future__ import annotations
@@ -42,9 +43,11 @@ _PAGE_IN_RECORD_ID = re.compile(_RECORD_ID.format("(-?[0-9]+)"))
 _BASE32_SHA1 = re.compile("[A-Z2-7]{32}")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _BLANK_LINE = b"\r\n\r\n"
+_LINE_ENDS = re.compile(rb"[\r\n]*")
+_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]+)", re.IGNORECASE)
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**15
-_BATCH_BYTES = 2**23
+_BATCH_BYTES, _ROW_BYTES = 2**23, 2**9
 
 Record = dict[str, Any]
 
@@ -162,7 +165,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         held, size = [], 0
         for record in records_in(batches):
             held.append(record)
-            size += len(record["payload"] or b"") + record["length"]
+            size += len(record["payload"] or b"") + len(record["url"]) + _ROW_BYTES
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, schema)
                 held, size = [], 0
@@ -182,23 +185,51 @@ def records_in(archives: Iterable[pa.RecordBatch]) -> Iterator[Record]:
         for folder, archive in zip(batch["folder"].to_pylist(), batch["archive"].to_pylist()):
             system, root = fs.FileSystem.from_uri(folder)
             with system.open_input_stream(f"{root}/{archive}", compression=None, buffer_size=_BATCH_BYTES) as source:
-                for offset, length, record in _members(source):
+                for offset, length, record in _records(source):
                     if capture := _parsed(record):
                         yield capture | {"archive": archive, "offset": offset, "length": length}
 
 
-def _members(source: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
-    offset, pending = 0, b""
+def _inflated(source: BinaryIO) -> Iterator[tuple[bytes, int, int, bool]]:
+    """An archive in portions, each with the offset of its gzip member, the offset reached, and whether the member ends."""
+    reached, pending = 0, b""
     while pending := pending or source.read(_READ_BYTES):
-        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        inflater, member = zlib.decompressobj(_GZIP), reached
         while not inflater.eof:
             if not (pending := pending or source.read(_READ_BYTES)):
-                raise ValueError(f"The archive ends inside the record at offset {offset}")
-            parts.append(inflater.decompress(pending))
-            length += len(pending) - len(inflater.unused_data)
+                raise ValueError(f"The archive ends inside the record at offset {member}")
+            portion = inflater.decompress(pending)
+            reached += len(pending) - len(inflater.unused_data)
             pending = inflater.unused_data
-        yield offset, length, b"".join(parts)
-        offset += length
+            yield portion, member, reached, inflater.eof
+
+
+def _records(source: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The (offset, length, bytes) of each record. Records end by their Content-Length, wherever the members do."""
+    held, offset = bytearray(), 0
+    for portion, member, reached, closed in _inflated(source):
+        offset = offset if held else member
+        held += portion
+        while True:
+            del held[: _LINE_ENDS.match(held).end()]
+            # A member's last record waits for the member's end, so that its length includes the checksum.
+            size = _record_size(held, offset)
+            if size is None or len(held) < size + (0 if closed else len(_BLANK_LINE) + 1):
+                break
+            yield offset, reached - offset, bytes(held[:size])
+            del held[:size]
+            offset = member
+    if held:
+        raise ValueError(f"The archive ends inside the record at offset {offset}")
+
+
+def _record_size(beginning: bytearray, offset: int) -> int | None:
+    """The size of a record's header and block; None while the header is incomplete."""
+    if (end := beginning.find(_BLANK_LINE)) < 0:
+        return None
+    if not (stated := _CONTENT_LENGTH.search(beginning, 0, end)):
+        raise ValueError(f"The record at offset {offset} has no Content-Length")
+    return end + len(_BLANK_LINE) + int(stated[1])
 
 
 def _fields_and_rest(message: bytes) -> tuple[dict[str, str], bytes]:

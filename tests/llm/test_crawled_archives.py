@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 import pyarrow as pa
 import pytest
@@ -52,5 +53,21 @@ def test_a_payload_that_departs_from_its_digest_is_refused(tmp_path):
         list(warc.records_in([pa.record_batch({"folder": [str(tmp_path)], "archive": ["a.warc.gz"]})]))
 
 
+@pytest.mark.parametrize("member_bytes", [10**9, 50_001, 997])
+def test_every_record_is_read_however_the_archive_is_cut_into_members(tmp_path, member_bytes):
+    payloads = [b"", b"\r\n", b"WARC/1.0\r\nContent-Length: 1\r\n\r\n", random.Random(0).randbytes(200_000), PAGE]
+    whole = b"".join(gzip.decompress(member("response", payload, "http://a.org/")) for payload in payloads)
+
+    def payloads_in(content: bytes) -> list[bytes]:
+        members = (gzip.compress(content[at : at + member_bytes]) for at in range(0, len(content), member_bytes))
+        (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+        listed = pa.record_batch({"folder": [str(tmp_path)], "archive": ["a.warc.gz"]})
+        return [record["payload"] for record in warc.records_in([listed])]
+
+    assert payloads_in(whole) == payloads
+    with pytest.raises(ValueError, match="ends inside the record"):
+        payloads_in(whole[:-6])
+
+
 def test_a_folder_without_archives(spark, tmp_path):
     assert warc.read_archives(warc.list_archives(spark, str(tmp_path))).collect() == []
