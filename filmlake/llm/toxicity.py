@@ -16,12 +16,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.groups import bounded_sample
 from filmlake.llm.lexicon import FuzzyLexicon
 from filmlake.llm.tasks import Memo
+from filmlake.operators.keyed import lookup
 from filmlake.runtime import materialize, temporary_results
 
 # Words that report what was said, and words that address somebody, in English, German, French and Spanish.
@@ -39,7 +40,8 @@ EDIT_WEIGHTS = (1.0, 0.8, 0.6)
 COEFFICIENTS = (-4.0, 4.0, 1.0)
 
 _WORD = re.compile(r"\$?[^\W_]++(?:[@$*]++[^\W_]++)*+")
-_QUOTATION = re.compile(r'(?<!\w)"[^"\n]{1,400}"|[“„][^“”„\n]{1,400}[”“]|«[^«»\n]{1,400}»|^>.*', re.MULTILINE)
+# Marks pair up within a line, however long. No search goes past the next mark of its kind, so the scan is linear.
+_QUOTATION = re.compile(r'(?<!\w)"[^"\n]++"|[“„][^“”„\n]++[”“]|«[^«»\n]++»|^>.*', re.MULTILINE)
 _FEWEST_TOXIC_TEXTS = 2
 _LEAST_PURITY = 0.6
 _LEAST_BLAME_PER_TEXT = 0.01
@@ -98,7 +100,10 @@ def _context_factor(words: list[str], place: int, quoted: bool) -> float:
 
 
 def score(text: Column, model: Model) -> Column:
-    """How likely the whole text is to be toxic, from 0 to 1. Null and empty texts score like those without a hit."""
+    """How likely the whole text is to be toxic, from 0 to 1.
+
+    Null and empty texts score like those without a hit. Each row is scored by itself, so repeated rows score alike.
+    """
     features = _features(text, model)
     terms = F.zip_with(features, F.lit(list(model.coefficients)), lambda feature, weight: feature * weight)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term, lambda total: 1 / (1 + F.exp(-total)))
@@ -176,18 +181,16 @@ def _choose_terms(sample: DataFrame, vocabulary: DataFrame) -> dict[str, float]:
     suspects = suspects.where((F.col("toxic") >= _FEWEST_TOXIC_TEXTS) & (F.col("purity") >= _LEAST_PURITY))
     texts = sample.where("toxic").select(F.xxhash64("text"), distinct_words("text")).toDF("text", "words")
     uses = texts.withColumn("length", F.size("words")).select("text", "length", F.explode_outer("words").alias("word"))
-    uses = uses.join(suspects, "word").toArrow()
-    uses = uses.sort_by([("word", "ascending"), ("text", "ascending")])
+    uses = materialize(lookup(uses, suspects.select("word"), "word", "left_semi"))
 
-    words, first, word = np.unique(uses["word"].to_numpy(), return_index=True, return_inverse=True)
-    text = np.unique(uses["text"].to_numpy(), return_inverse=True)[1]
-    toxic, clean, purity = (uses[name].to_numpy()[first] for name in ("toxic", "clean", "purity"))
-    blame, of_others = toxic.astype(float), _STRENGTH_OF_ANY_WORD * uses["length"].to_numpy()
+    blamed = suspects.withColumn("blame", F.col("toxic"))
+    of_text = F.sum("strength").over(Window.partitionBy("text")) + _STRENGTH_OF_ANY_WORD * F.col("length")
     for _ in range(2):
-        strength = (blame * purity)[word]
-        blame = np.bincount(word, strength / (np.bincount(text, strength)[text] + of_others))
-    chosen = (blame >= _LEAST_BLAME_PER_TEXT * toxic) & (4 * blame >= clean)
-    return dict(zip(words[chosen].tolist(), purity[chosen].tolist()))
+        shares = lookup(uses, blamed.selectExpr("word", "blame * purity AS strength"), "word")
+        shares = shares.select("word", (F.col("strength") / of_text).alias("share"))
+        blamed = shares.groupBy("word").agg(F.sum("share").alias("blame")).join(suspects, "word")
+    chosen = blamed.where(f"blame >= {_LEAST_BLAME_PER_TEXT} * toxic AND 4 * blame >= clean")
+    return dict(sorted(chosen.select("word", "purity").collect()))
 
 
 def _weigh_misspellings(terms: dict[str, float], vocabulary: DataFrame) -> Model:
@@ -202,13 +205,14 @@ def _weigh_misspellings(terms: dict[str, float], vocabulary: DataFrame) -> Model
                 yield batch.take(rows).append_column("edits", edits).append_column("term", nearest)
 
     found = vocabulary.mapInArrow(near_misses, "word string, toxic long, clean long, edits long, term string")
+    # Only what the model keeps leaves the cluster: the ordinary words, and sums by term for all others.
+    kept_word = F.when(F.col("clean") > F.greatest("toxic", F.lit(1)), F.col("word")).alias("ordinary")
     ordinary, toxic, clean = set(), Counter(), Counter()
-    for miss in found.collect():
-        if miss.clean > max(miss.toxic, 1):
-            ordinary.add(miss.word)
+    for word, term, edits, *counts in found.groupBy(kept_word, "term", "edits").sum("toxic", "clean").collect():
+        if word is None:
+            toxic[term, edits], clean[term, edits] = counts
         else:
-            toxic[miss.term, miss.edits] += miss.toxic
-            clean[miss.term, miss.edits] += miss.clean
+            ordinary.add(word)
 
     def weight(term: str, edits: int) -> float:
         trust = (toxic[term, edits] + 1) / (toxic[term, edits] + 2 * clean[term, edits] + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -47,6 +48,33 @@ def test_misspelt_abuse_is_caught_and_quoted_abuse_is_not(spark):
     assert all(0 < score < 1 for score in found)
 
 
+def plain_score(words: list[str], quoted: range, model: toxicity.Model) -> float:
+    evidence = 0.0
+    for place, word in enumerate(words):
+        near = [(edits, term) for term in model.weights if (edits := edit_distance(word, term)) <= allowed_edits(term)]
+        before, after = set(words[:place][-5:]), set(words[place + 1 :][:2])
+        factor = (0.2 if place in quoted else 1) * (0.4 if before & toxicity.REPORTING_WORDS else 1)
+        if factor == 1 and (before | after) & toxicity.ADDRESSING_WORDS:
+            factor = 1.5
+        evidence += sum(factor * model.weights[term][edits] for edits, term in sorted(near)[:1])
+    features = 1, math.log1p(evidence), math.log1p(100 * evidence / (len(words) + 20))
+    return 1 / (1 + math.exp(-math.sumprod(features, model.coefficients)))
+
+
+def test_scores_equal_a_plain_scorer_for_quotations_of_any_length(spark):
+    chance, model = random.Random(1), toxicity.Model.of_terms("idiot", "worthless")
+    vocabulary = [*"idiot idiots wortless worthles you said idyll".split(), *["fine"] * 9]
+    cases = [(chance.choices(vocabulary, k=30), range(*sorted(chance.sample(range(31), 2)))) for _ in range(200)]
+    cases += [(["fine"] * count + ["you", "idiot"], range(1, count + 2)) for count in (78, 80, 1_000)]
+    texts = []
+    for words, quoted in cases:
+        opening, closing = chance.choice(['""', "“”", "„“", "«»"])
+        quotation = opening + " ".join(words[quoted.start : quoted.stop]) + closing
+        texts.append(" ".join([*words[: quoted.start], quotation, *words[quoted.stop :]]))
+    found = scores(spark, model, [*texts, "«“ " * 100_000 + "idiot"])
+    assert found[:-1] == pytest.approx([plain_score(*case, model) for case in cases]) and max(found[-4:-1]) < 0.1
+
+
 def test_training_blames_neither_the_words_of_near_copies_nor_ordinary_neighbours(spark):
     chance, fillers = random.Random(0), [f"filler{letter}" for letter in "abcdefghij"] + ["closer"]
     texts = [" ".join(chance.choices(fillers, k=20) + ["loser", "loser"] * (n % 4 == 0)) for n in range(600)]
