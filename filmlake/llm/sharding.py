@@ -8,7 +8,6 @@ practice. The result is a few stretches of the sorted groups per shard, which Sp
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +21,6 @@ from filmlake.operators.ordering import number_rows
 from filmlake.runtime import materialize
 
 _BLOCK_BITS = 12
-_FINEST_SLACK = 2**-16
 
 
 class _Node(NamedTuple):
@@ -50,6 +48,12 @@ class RoomTree:
         found, self._root = _without_first_from(self._root, size)
         return found
 
+    def take_roomiest(self) -> tuple[int, int]:
+        node = self._root
+        while node.right:
+            node = node.right
+        return self.take_tightest(node.key[0])
+
 
 def _height(node: _Node | None) -> int:
     return node.height if node else 0
@@ -102,40 +106,46 @@ class Plan:
 
 def best_fit_decreasing(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> Plan:
     """Pack ``counts`` groups of each of the falling ``sizes``. A group above the capacity gets a shard to itself."""
-    tree, stretches, shards, placed = RoomTree(), [], 0, 0
+    tree, stretches, shards = RoomTree(), [], 0
     for size, waiting in zip(map(int, sizes), map(int, counts)):
         while waiting:
             room, shard = tree.take_tightest(size) or (capacity, shards)
             taken = min(max(room // size, 1), waiting) if size else waiting
             tree.add(room - taken * size, shard)
-            if stretches and stretches[-1][2] == shard:
-                stretches[-1][1] += taken
-            else:
-                stretches.append([placed, placed + taken - 1, shard])
-            shards, placed, waiting = max(shards, shard + 1), placed + taken, waiting - taken
+            _extend(stretches, taken, shard)
+            shards, waiting = max(shards, shard + 1), waiting - taken
     return Plan(stretches, shards)
 
 
 def fit_into(sizes: np.ndarray, counts: np.ndarray, shards: int) -> Plan:
-    """`best_fit_decreasing` at about the least capacity with which it needs no more than ``shards``.
+    """Best fit decreasing into ``shards`` that are all open from the start, with the even share as their capacity.
 
-    The search starts from an even share of what remains once each group above that share has its own shard.
+    A group that fits nowhere goes to the emptiest shard and closes it, which lowers the share of the others.
     """
-    remaining, free = int(sizes @ counts), shards
-    for size, count in zip(map(int, sizes), map(int, counts)):
-        if size * free <= remaining:
-            break
-        remaining, free = remaining - size * count, free - count
-    too_small = math.ceil(remaining / free) - 1
-    precision = step = max(int(too_small * _FINEST_SLACK), 1)
-    while (plan := best_fit_decreasing(sizes, counts, too_small + step)).shards > shards:
-        too_small, step = too_small + step, 2 * step
-    while (step := step // 2) >= precision:
-        if (tighter := best_fit_decreasing(sizes, counts, too_small + step)).shards > shards:
-            too_small += step
-        else:
-            plan = tighter
-    return plan
+    # The share is the same for all open shards, so the tree holds their room without it: minus their load.
+    tree, stretches, to_share, open_shards = RoomTree(), [], int(sizes @ counts), shards
+    for shard in range(shards):
+        tree.add(0, shard)
+    for size, waiting in zip(map(int, sizes), map(int, counts)):
+        while waiting:
+            share = to_share // open_shards
+            minus_load, shard = tree.take_tightest(size - share) or tree.take_roomiest()
+            taken = min(max((share + minus_load) // size, 1), waiting) if size else waiting
+            if (load := taken * size - minus_load) > share and open_shards > 1:
+                to_share, open_shards = to_share - load, open_shards - 1
+            else:
+                tree.add(-load, shard)
+            _extend(stretches, taken, shard)
+            waiting -= taken
+    return Plan(stretches, len({shard for *_, shard in stretches}))
+
+
+def _extend(stretches: list[list[int]], groups: int, shard: int) -> None:
+    """Give the next so many groups to a shard."""
+    if not stretches or stretches[-1][2] != shard:
+        first = stretches[-1][1] + 1 if stretches else 0
+        stretches.append([first, first - 1, shard])
+    stretches[-1][1] += groups
 
 
 def assign_shards(

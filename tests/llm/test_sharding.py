@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.llm import queries, sharding
-from tests.llm.support import table_rows, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, table_rows, with_clashing_columns
+from tests.support import write_rows
 
 
 def plain_best_fit(sizes: list[int], capacity: int) -> list[int]:
@@ -24,6 +25,19 @@ def plain_best_fit(sizes: list[int], capacity: int) -> list[int]:
     return shards
 
 
+def plain_even_fit(sizes: list[int], shards: int) -> list[int]:
+    """The load of each shard."""
+    loads, still_open = [0] * shards, list(range(shards))
+    for size in sorted(sizes, reverse=True):
+        share = (sum(sizes) - sum(loads) + sum(loads[one] for one in still_open)) // len(still_open)
+        fitting = [one for one in still_open if loads[one] + size <= share]
+        shard = max(fitting, key=loads.__getitem__, default=min(still_open, key=loads.__getitem__))
+        loads[shard] += size
+        if not fitting:
+            still_open.remove(shard)
+    return loads
+
+
 def loads_of(rows: list) -> dict[int, int]:
     """The size of each shard. Slots must count from 0 without gaps."""
     slots, loads = defaultdict(list), Counter()
@@ -61,6 +75,25 @@ def test_the_query_fills_24_shards_evenly_and_keeps_equal_texts_together(spark,
     loads = loads_of(rows)
     assert sorted(loads) == list(range(24)) and max(loads.values()) < 1.02 * min(loads.values())
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
+    groups = [(len(text) + 8) * copies for text, copies in Counter(texts.values()).items()]
+    assert [loads[shard] for shard in range(24)] == plain_even_fit(groups, 24)
+
+
+@pytest.mark.parametrize("groups", [5, 24, 25, 47, 100, 241])
+def test_groups_of_one_size_fill_the_shards_within_one_of_each_other(groups):
+    plan = sharding.fit_into(np.array([100]), np.array([groups]), 24)
+    counts = Counter(shard for first, last, shard in plan.stretches for _ in range(first, last + 1))
+    assert counts.total() == groups and {counts[shard] for shard in range(24)} <= {groups // 24, groups // 24 + 1}
+
+
+def test_the_query_on_tied_null_empty_and_very_long_texts(spark, tmp_path):
+    texts = [None, "", ODD_TEXTS[-1], *(f"{number:092d}" for number in range(100))]
+    docs = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    write_rows(tmp_path / "documents.parquet", "doc_id long, text string", docs)
+    rows = sorted(queries.shard_documents(spark, str(tmp_path)).collect())
+    loads = loads_of(rows)
+    assert rows[0].shard == rows[1].shard and loads.pop(rows[2].shard) == rows[2].size
+    assert len(loads) == 23 and set(loads.values()) == {400, 416, 500}
 
 
 def test_a_hot_group_gets_its_own_shard_and_the_others_stay_even(spark):
