@@ -7,7 +7,8 @@ those places run through one boundary, the ids before that boundary are final an
 In a unigram model the best path has the highest sum of piece scores. A BPE model's scores are merge priorities,
 which do not add up. But merging gives a sequence of pieces exactly if it would give each two neighbours from their
 own letters. So there a path may only take steps between such neighbours, and the one path that survives has the
-very ids that the model was trained with. Text is not normalised, so that decoding returns it exactly.
+very ids that the model was trained with. A text is normalised first if the model asks for that; otherwise decoding
+returns it exactly.
 """
 
 from __future__ import annotations
@@ -36,13 +37,16 @@ UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 2**20
 _SPACED_WORD = re.compile(" *+[^ ]+| +")
+# A text that any normaliser would change.
+_UNTIDY_TEXT = " Two  Words\t\N{LATIN SMALL LIGATURE FI} \N{LATIN SMALL LETTER E WITH ACUTE}e\N{COMBINING ACUTE ACCENT} "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The (id, score) of each piece's text, the bytes that each id stands for, and the ids for other characters.
 
-    ``merges`` tells that the scores are the priorities of a BPE model, which are whole numbers.
+    ``merges`` tells that the scores are the priorities of a BPE model, which are whole numbers. ``normalizer`` is
+    the model's file, if it does more to a text than put a space before it.
     """
 
     pieces: dict[str, tuple[int, float]]
@@ -50,6 +54,7 @@ class Vocabulary:
     byte_ids: dict[int, int]
     unknown_id: int
     merges: bool = False
+    normalizer: bytes | None = None
 
     @staticmethod
     def read(model_file: str) -> Vocabulary:
@@ -69,7 +74,12 @@ class Vocabulary:
                 pieces[text] = number, model.get_score(number)
             surfaces.append(surface)
         merges = all(score.is_integer() for _, score in pieces.values())
-        return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), merges)
+        normalizer = None if _normalized(model, _UNTIDY_TEXT) == " " + _UNTIDY_TEXT else model.serialized_model_proto()
+        return Vocabulary(pieces, surfaces, byte_ids, model.unk_id(), merges, normalizer)
+
+
+def _normalized(model: SentencePieceProcessor, text: str) -> str:
+    return model.normalize(text).replace(SPACE_MARK, " ")
 
 
 @dataclass(slots=True)
@@ -222,17 +232,24 @@ class _Codec:
         self._search = lambda text: b"".join(search.commits(text))
         self._words = None if any(" " in piece.lstrip(" ") for piece in vocabulary.pieces) else Memo(self._search)
         self._surfaces = pa.array(vocabulary.surfaces, pa.binary())
-        self._unknown_id = vocabulary.unknown_id
+        self._unknown_id, self._has_bytes = vocabulary.unknown_id, bool(vocabulary.byte_ids)
+        self._normalizer = SentencePieceProcessor(model_proto=vocabulary.normalizer) if vocabulary.normalizer else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._encode(" " + text) if text else b"" for text in texts.to_pylist()]
+        encoded = [self._encode(text) if text else b"" for text in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"), mask=texts.is_null())
 
     def _encode(self, text: str) -> bytes:
+        text = " " + text if self._normalizer is None else _normalized(self._normalizer, text)
         if self._words is None:
-            return self._search(text)
-        return b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(text)))
+            encoded = self._search(text)
+        else:
+            encoded = b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(text)))
+        if self._has_bytes:
+            return encoded
+        ids = np.frombuffer(encoded, "<i4")
+        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)].tobytes()
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten().fill_null(self._unknown_id).to_numpy()
@@ -247,8 +264,9 @@ def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_col
     """Each row's id, its ``ids``, and as ``round_trip`` whether they decode to the text again.
 
     A text is encoded with a space before it, as SentencePiece does. A character without a piece becomes the ids of
-    its bytes; in a model without those it becomes the unknown id, the only case in which the round trip fails.
-    `SPACE_MARK` in a text is such a character, where the sentencepiece library would turn it into a space.
+    its bytes; in a model without those, a run of them becomes one unknown id. Only that and a normaliser make the
+    round trip fail. Without a normaliser, `SPACE_MARK` in a text is such a character, where
+    the sentencepiece library would turn it into a space.
     An empty text has no ids and a null text null. Rows are independent, and other columns are ignored.
     """
 

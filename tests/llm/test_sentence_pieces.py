@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import random
+import struct
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from filmlake.llm import queries, sentence_pieces
 from filmlake.llm.sentence_pieces import StreamingViterbi, Vocabulary
@@ -103,3 +104,29 @@ def test_decoding_control_unknown_and_broken_ids(spark, model_file):
     rows = spark.createDataFrame([(1, [1, 2]), (2, [half_a_letter, None, -1, 2**40])], "doc_id long, ids array<long>")
     decoded = tuples(sentence_pieces.decode(rows, model_file), "doc_id", "text")
     assert decoded == [(1, ""), (2, "\ufffd" + 3 * sentence_pieces.UNKNOWN_TEXT)]
+
+
+def message_field(number: int, content: bytes) -> bytes:
+    """A length-delimited field of a protocol buffer."""
+    size, prefix = len(content), [number << 3 | 2]
+    while size >= 0x80:
+        size, prefix = size >> 7, [*prefix, size & 0x7F | 0x80]
+    return bytes([*prefix, size]) + content
+
+
+def test_a_unigram_model_with_the_usual_normaliser_gives_the_librarys_ids(spark, data_dir, tmp_path):
+    # The pieces and their scores are made up for this test.
+    chance, letters = random.Random(0), "▁aehinorst.,"
+    texts = sorted({*letters, *("".join(chance.choices(letters[:9], k=chance.randrange(2, 5))) for _ in range(900))})
+    pieces = [message_field(1, b"<unk>") + b"\x18\x02"]
+    pieces += [message_field(1, one.encode()) + struct.pack("<Bf", 0x15, -chance.randrange(20, 99) / 8) for one in texts]
+    normalizer = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    model = b"".join(message_field(1, piece) for piece in pieces) + message_field(3, normalizer.serialized_normalizer_spec())
+    (tmp_path / "unigram.model").write_bytes(model)
+
+    docs = [*ODD_TEXTS[1:-1], "  ｔｈｅ\tﬆone  ", *(doc["text"] for doc in table_rows(data_dir, "documents")[:100])]
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = tuples(sentence_pieces.encode(rows, str(tmp_path / "unigram.model")), "doc_id", "ids")
+    assert [ids for _, ids in found] == SentencePieceProcessor(model_proto=model).encode(docs)
