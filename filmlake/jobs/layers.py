@@ -112,7 +112,7 @@ def _write_star(draft: Draft, builder: star.StarBuilder, write: Callable[[str, D
 
 
 def advance_gold(lake: Lake, bronze: Snapshot, now: datetime | None = None, rebuild: bool = False) -> None:
-    """Add the missed rows to the stored totals and take their earlier forms out. The result equals a rebuild exactly."""
+    """Add the missed rows to the stored totals and take their earlier forms out, which equals a rebuild."""
     with lake.gold.next_edition() as draft:
         if changes := None if rebuild else bronze.changes_since(draft):
             draft.replace(GOLD_TOTALS, gold.moved_totals(draft.read(GOLD_TOTALS), changes.added, changes.removed))

@@ -62,8 +62,8 @@ def list_obsolete(lake: Lake, keep_editions: int = 0) -> list[Obsolete]:
     """The superseded files and the leftovers of failed writes in all layers, whichever run wrote them. Removes nothing.
 
     An older file that a current table still uses is not listed, nor is adopted data or anything that is no table of the
-    lake. To spare readers that are still at work, leave out what the last ``keep_editions`` earlier editions use. What a
-    running job has not yet published looks like a leftover, so act on the list only while nothing writes.
+    lake. To spare readers that are still at work, leave out what the last ``keep_editions`` earlier editions use. What
+    a running job has not yet published looks like a leftover, so act on the list only while nothing writes.
     """
     return [
         Obsolete(layer, name, path, filesystem.total_bytes(lake.spark, [path]))

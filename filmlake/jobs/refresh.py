@@ -83,8 +83,8 @@ def full_refresh(
 ) -> None:
     """Rebuild ``layers`` from all of bronze, whatever they hold.
 
-    The index keeps its fields but loses its imported documents, and its soft deletes unless ``keep_flags`` is set. It is
-    filled from freshly cleaned rows, under their recomputed identities, and later changes keep it that way. Bronze
+    The index keeps its fields but loses its imported documents, and its soft deletes unless ``keep_flags`` is set. It
+    is filled from freshly cleaned rows, under their recomputed identities, and later changes keep it that way. Bronze
     itself stays as it is; `filmlake.jobs.change.repair_bronze` gives it the same ids.
     """
     steps = {
@@ -102,7 +102,7 @@ def _in_order(layers: Sequence[str]) -> list[str]:
     return [layer for layer in LAYERS if layer in layers]
 
 
-def _run(lake: Lake, bronze: Snapshot, steps: Mapping[str, Callable[[Lake, Snapshot], None]], layers: list[str]) -> None:
+def _run(lake: Lake, bronze: Snapshot, steps: Mapping[str, Callable[..., None]], layers: list[str]) -> None:
     if layers:
         require_columns(bronze.read().columns)
         in_parallel(lake.spark, *(partial(steps[layer], lake, bronze) for layer in layers))

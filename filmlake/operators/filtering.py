@@ -3,11 +3,11 @@
 Two things keep the work far below films times requests.
 
 A *binned range join* lets a search meet only films that nearly match. Its dates are covered by a few bins of 1, 32 or
-1,024 days, and its least score falls into one of a few ever thinner tails of the scores. With its market, that makes the
-key of an equi-join, under which a film is offered once for each *pattern* of key that some search has.
+1,024 days, and its least score falls into one of a few ever thinner tails of the scores. With its market, that makes
+the key of an equi-join, under which a film is offered once for each *pattern* of key that some search has.
 
-A page needs only the matches up to its end. So the films are read in stretches that grow 32-fold, and a search leaves as
-soon as it has counted enough. Matches are counted per range, and only the ranges that hold a page are sorted.
+A page needs only the matches up to its end. So the films are read in stretches that grow 32-fold, and a search leaves
+as soon as it has counted enough. Matches are counted per range, and only the ranges that hold a page are sorted.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ _FIRST_DAY, _DAY_BITS = "DATE'1880-01-01'", 16
 _BIN_BITS, _MOST_BINS = (0, 5, 10), 64
 # Each tail of the scores holds a quarter of the one before, and the last one none.
 _TAILS = [*(1 - 0.25**step for step in range(1, 6)), 1.0]
+# What a key is made of: which market filters are set, how many bits of the day a bin spans, and the tail.
+_PATTERN = "struct<by_country: boolean, by_language: boolean, bits: int, tail: int>"
 
 _FIRST_RANGE_BITS, _GROWTH_BITS = 5, 5
 # The first stretch is the longer the fewer searches there are: about 2**23 pairs at worst, and 2**10 to 2**16 films.
@@ -71,10 +73,8 @@ class FilmSearch:
     def __init__(self, films: DataFrame, order: str, requests: DataFrame):
         self._films, self._order, spark = films, order, films.sparkSession
         figures = F.count("*"), F.min(order), F.max(order), F.percentile_approx("score", _TAILS, 4_096)
-        (self._rows, *ends, tails), self._quantiles = in_parallel(
-            spark, lambda: films.agg(*figures).first(), lambda: quantile_bounds(films, order)
-        )
-        self._ends, self._tails = ends, sorted(set(tails or ()))
+        self._rows, *self._ends, tails = films.agg(*figures).first()
+        self._tails = sorted(set(tails or ()))
 
         self._requests = valid_pages(requests).where("(start_date > end_date) IS NOT TRUE")
         needs = F.min("request_id").alias("search_id"), F.expr("max(skip + take) AS needed")
@@ -83,6 +83,8 @@ class FilmSearch:
 
     def pages(self) -> DataFrame:
         """(request_id, match_no) and the film, for each match on a request's page."""
+        if self._rows < 2 ** self._first_stretch_bits():
+            return self._pages_of_few_films()
         page, order = ["search_id", "skip", "take"], self._order
         pages = self._with_search_ids().select("request_id", *page)
         bounds, stretches = self._cut()
@@ -90,7 +92,8 @@ class FilmSearch:
 
         through = F.sum("count").over(Window.partitionBy("search_id").orderBy("range"))
         spans = counts.withColumn("before", through - F.col("count")).join(pages.select(*page).distinct(), "search_id")
-        wanted = materialize(spans.where("before < skip + take AND before + count > skip").join(self._bins, "search_id"))
+        spans = spans.where("before < skip + take AND before + count > skip")
+        wanted = materialize(spans.join(self._bins, "search_id"))
         if ranges != stretches[0]:
             ranges = wanted.agg(F.collect_set("range")).first()[0]
 
@@ -110,6 +113,16 @@ class FilmSearch:
         """Every pair of a search and a ``film`` that the join can bring together, whether or not the film passes."""
         return self._meet(self._films, self._bins, self._demand)
 
+    def _pages_of_few_films(self) -> DataFrame:
+        """All films fit the first stretch, so one task can rank a search's matches without counting them first."""
+        match_no = F.row_number().over(Window.partitionBy("search_id").orderBy(f"film.{self._order}")).cast("bigint")
+        ranked = self.candidates().where(_PASSES).select(*_FILTERS, "needed", "film", match_no.alias("match_no"))
+        asked = lookup(ranked.where("match_no <= needed"), self._requests, _FILTERS)
+        return asked.where("match_no - skip BETWEEN 1 AND take").select("request_id", "match_no", "film.*")
+
+    def _first_stretch_bits(self) -> int:
+        return int(np.clip(_FIRST_PAIRS_BITS - self._demand.searches.bit_length(), *_FIRST_STRETCH_BITS))
+
     def _with_search_ids(self) -> DataFrame:
         return lookup(self._requests, self._bins.where("is_first_bin").select(*_FILTERS, "search_id"), _FILTERS)
 
@@ -119,16 +132,16 @@ class FilmSearch:
     def _binned(self, searches: DataFrame) -> DataFrame:
         """One row for each bin of each search, at the finest width that takes no more than `_MOST_BINS`."""
         first, last = _day("start_date"), f"if(end_date IS NULL, {2**_DAY_BITS - 1}, {_day('end_date')})"
-        fitting = (f"WHEN (last_day >> {bits}) - (first_day >> {bits}) < {_MOST_BINS} THEN {bits}" for bits in _BIN_BITS)
+        fitting = (f"WHEN ({last} >> {bits}) - ({first} >> {bits}) < {_MOST_BINS} THEN {bits}" for bits in _BIN_BITS)
         width = f"CASE WHEN coalesce(start_date, end_date) IS NULL THEN {_DAY_BITS} {' '.join(fitting)} END"
-        spans = searches.selectExpr("*", f"{first} AS first_day", f"{last} AS last_day").selectExpr("*", f"{width} AS bits")
-        bins = spans.selectExpr("*", "posexplode(sequence(first_day >> bits, last_day >> bits)) AS (place, bin)")
+        spans = searches.withColumn("bits", F.expr(width))
+        bins = spans.selectExpr("*", f"posexplode(sequence({first} >> bits, {last} >> bits)) AS (place, bin)")
         first_bin = (F.col("place") == 0).alias("is_first_bin")
         return bins.select(*searches.columns, "bits", "bin", self._tail("min_score").alias("tail"), first_bin)
 
     def _meet(self, films: DataFrame, bins: DataFrame, demand: _Demand, *on: str) -> DataFrame:
         listed = ", ".join(f"({', '.join(map(str, pattern))})" for pattern in sorted(demand.patterns))
-        patterns = f"CAST(array({listed}) AS array<struct<by_country: boolean, by_language: boolean, bits: int, tail: int>>)"
+        patterns = f"CAST(array({listed}) AS array<{_PATTERN}>)"
         whole = F.struct(*(name for name in films.columns if name not in on)).alias("film")
         offers = films.where(demand.could_pass).select(whole, *on, self._order, self._tail("score").alias("own_tail"))
         offers = offers.selectExpr("*", f"{_day('film.release_date')} AS day", f"inline({patterns})").where(
@@ -158,14 +171,15 @@ class FilmSearch:
 
     def _cut(self) -> tuple[list[int], list[range]]:
         """Bounds of the order that cut the films evenly and their beginning finely, and the ranges of each stretch."""
-        known, size_bits = [self._ends[0], *self._quantiles, self._ends[1]], self._rows.bit_length()
+        quantiles = quantile_bounds(self._films, self._order)
+        known, size_bits = [self._ends[0], *quantiles, self._ends[1]], self._rows.bit_length()
         after = {
             bits: int(np.interp(2**bits / self._rows, np.linspace(0, 1, len(known)), known))
             for bits in range(_FIRST_RANGE_BITS, size_bits)
         }
-        bounds = sorted({*self._quantiles, *after.values()})
-        first_bits = int(np.clip(_FIRST_PAIRS_BITS - self._demand.searches.bit_length(), *_FIRST_STRETCH_BITS))
-        ends = {bisect_left(bounds, after[bits]) + 1 for bits in range(first_bits, size_bits, _GROWTH_BITS)}
+        bounds = sorted({*quantiles, *after.values()})
+        sizes = range(self._first_stretch_bits(), size_bits, _GROWTH_BITS)
+        ends = {bisect_left(bounds, after[bits]) + 1 for bits in sizes}
         return bounds, [range(start, end) for start, end in pairwise([0, *sorted(ends), len(bounds) + 1])]
 
 

@@ -69,8 +69,8 @@ def flag_known(incoming: DataFrame, stored: DataFrame, key: str, flag: str) -> D
 
 
 def few_values(rows: DataFrame, column: str, most: int | None = None) -> list | None:
-    """The distinct non-null texts or whole numbers of a column; None if over ``most``, by default `MAX_PUSHED_VALUES`."""
-    most = most or MAX_PUSHED_VALUES
+    """The distinct non-null texts or whole numbers of a column; None if over ``most`` or `MAX_PUSHED_VALUES`."""
+    most = min(most or MAX_PUSHED_VALUES, MAX_PUSHED_VALUES)
     values = rows.select(column).dropna().distinct().take(most + 1)
     return [value for (value,) in values] if len(values) <= most else None
 

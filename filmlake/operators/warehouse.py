@@ -1,4 +1,4 @@
-"""Filtered film records from the star alone, where dates are typed and filters reach the scans of fact and dimensions."""
+"""Filtered film records from the star alone, where dates are typed and filters reach the scans."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from filmlake.operators import changes, gold, preview
 from filmlake.operators.history import field_changes
 from filmlake.operators.keyed import union_all
 from filmlake.operators.renames import follow_renames
-from filmlake.plans.staging import new_lake, stocked_lake
+from filmlake.plans.staging import SERVED_LAYERS, new_lake, stocked_lake
 from filmlake.schemas import FILM_FIELDS
 from filmlake.search.postings import with_posting_counts
 from filmlake.sources.inputs import read_bronze, read_input
@@ -63,14 +63,14 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update batch, refresh all layers, and return bronze with a flag on the rewritten rows."""
     lake, now = stocked_lake(spark, data_dir, [INDEX]), datetime.now(timezone.utc)
-    change.update_records(lake, read_input(spark, data_dir, "update_requests"), now=now)
+    change.update_records(lake, read_input(spark, data_dir, "update_requests"), refresh=SERVED_LAYERS, now=now)
     return lake.bronze.read().select("seq", "uuid", *FILM_FIELDS, (F.col("updated_at") == now).alias("changed"))
 
 
 def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete batch, refresh all layers, and return what is left of bronze."""
     lake = stocked_lake(spark, data_dir, [INDEX])
-    change.delete_records(lake, read_input(spark, data_dir, "delete_requests"))
+    change.delete_records(lake, read_input(spark, data_dir, "delete_requests"), refresh=SERVED_LAYERS)
     return lake.bronze.read()
 
 
@@ -109,7 +109,7 @@ def repair_stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the copies of each film, refresh all layers, and return bronze with the rows that each film had."""
     lake = stocked_lake(spark, data_dir, [INDEX])
-    removed = maintenance.merge_duplicates(lake)
+    removed = maintenance.merge_duplicates(lake, refresh=SERVED_LAYERS)
     absorbed = removed.groupBy("merged_into").agg(F.count("*") + 1).toDF("seq", "source_rows")
     return lake.bronze.read().select("seq", "uuid", *FILM_FIELDS).join(absorbed, "seq", "left").fillna(1, "source_rows")
 

@@ -10,9 +10,9 @@ from filmlake.jobs import load
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators import admission, cleaning, records
 from filmlake.operators.extras import extra_cells
-from filmlake.operators.framing import file_type, pieces_of
+from filmlake.operators.framing import pieces_of
 from filmlake.operators.keyed import last_per_key
-from filmlake.plans.staging import lake_and_uploads, landed_uploads, spread_bronze, stocked_lake
+from filmlake.plans.staging import SERVED_LAYERS, lake_and_uploads, landed_uploads, spread_bronze, stocked_lake
 from filmlake.runtime import spread
 from filmlake.schemas import FILM_FIELDS, NUMBER_FIELDS
 from filmlake.sources.inputs import read_bronze, read_input
@@ -27,8 +27,8 @@ def check_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uploaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    rows = records.file_records(records.check_files(read_uploads(spark, landed_uploads(spark, data_dir))))
-    return rows.where(file_type() == kind).select("file_id", "record_no", *FILM_FIELDS)
+    rows = records.file_records(records.check_files(read_uploads(spark, landed_uploads(spark, data_dir), [kind])))
+    return rows.select("file_id", "record_no", *FILM_FIELDS)
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def ingest_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the insert requests, refresh all layers, and return the inserted rows."""
     lake = stocked_lake(spark, data_dir, [INDEX])
-    loaded = load.create_records(lake, read_input(spark, data_dir, "create_requests"))
+    loaded = load.create_records(lake, read_input(spark, data_dir, "create_requests"), refresh=SERVED_LAYERS)
     return _as_stored(lake, loaded, "request_id", "record_no")
 
 

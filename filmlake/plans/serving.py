@@ -54,7 +54,8 @@ def filter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filter requests answered from the stored star, after its rebuild has ``failed`` and once it is ``rebuilt``.
 
-    The deletes reach bronze, but the rebuild stops at the fact table, so the first answers still have the deleted films.
+    The deletes reach bronze, but the rebuild stops at the fact table, so the first answers still have the deleted
+    films.
     """
     lake, requests = stocked_lake(spark, data_dir, [SILVER]), read_input(spark, data_dir, "filter_requests")
 

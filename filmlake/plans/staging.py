@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.jobs.load import adopt_catalogue
-from filmlake.jobs.refresh import catch_up
+from filmlake.jobs.refresh import GOLD, INDEX, SILVER, catch_up
 from filmlake.operators.ordering import quantile_bounds, range_of
 from filmlake.runtime import in_parallel, scratch_path, spread
 from filmlake.sources.editions import Draft
@@ -21,6 +21,8 @@ from filmlake.sources.uploads import land_uploads
 
 # A recorded table is fed to a stream in this many deliveries. The stream stops and restarts between them.
 DELIVERIES = 2
+# The key tables pay off over many jobs, so a lake that sees only one goes without them.
+SERVED_LAYERS = (INDEX, SILVER, GOLD)
 
 
 def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

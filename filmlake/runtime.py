@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from filmlake.sources.filesystem import remove
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+# A few values hashed to as few partitions would collide, and leave most cores without work.
+_FEWEST_GATHERING_PARTITIONS = 256
 
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -123,7 +125,9 @@ def gathered(rows: DataFrame, *by: str) -> DataFrame:
 
     Adaptive execution merges the tasks that are too small, and splits those of a hot value.
     """
-    return rows.hint("rebalance", *by)
+    if not by:
+        return rows.hint("rebalance")
+    return rows.hint("rebalance", max(partition_count(rows.sparkSession), _FEWEST_GATHERING_PARTITIONS), *by)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -52,9 +52,9 @@ def indexed_fields(edition: Edition) -> Mapping[str, int]:
 class SearchIndex:
     """The index under ``path``. Its fields are stored with it, and ``weights`` is needed only to choose others.
 
-    Postings lie in one folder per hash bucket of their term, so a search opens only the folders of its terms. The bucket
-    of a common term is written by many tasks. The distinct terms are stored apart, so that typo matching need not read
-    the postings; after changes some of them have none left.
+    Postings lie in one folder per hash bucket of their term, so a search opens only the folders of its terms. The
+    bucket of a common term is written by many tasks. The distinct terms are stored apart, so that typo matching need
+    not read the postings; after changes some of them have none left.
 
     Bronze knows nothing of soft deletes. They are kept as a table of ids, which is laid over the documents whenever
     those are derived from bronze anew.

@@ -63,7 +63,8 @@ def has_term_among(wanted: list[str] | None, buckets: int | None) -> Column:
     """`is_among` for the terms of postings. If those are stored in ``buckets``, it also rules out all other folders."""
     if wanted is None or not buckets:
         return is_among("term", wanted)
-    return is_among(TERM_BUCKET, sorted({zlib.crc32(one.encode()) % buckets for one in wanted})) & is_among("term", wanted)
+    their_buckets = sorted({zlib.crc32(term.encode()) % buckets for term in wanted})
+    return is_among(TERM_BUCKET, their_buckets) & is_among("term", wanted)
 
 
 def vocabulary_of(postings: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Collection:
         edition = index.tables.latest()
         weights = index.chosen_weights or indexed_fields(edition)
         if edition.number and (missing := weights.keys() - indexed_fields(edition).keys()):
-            raise ValueError(f"The index does not cover {', '.join(sorted(missing))}; refresh it with these fields first")
+            raise ValueError(f"The index does not cover {', '.join(sorted(missing))}; refresh it with these fields")
         tables = edition.read(DOCUMENTS), edition.scan(POSTINGS), edition.read(TERMS)
         return cls(*tables, weights, edition.marks.get(BUCKETS))
 

@@ -105,7 +105,8 @@ class Bronze:
     """The stored films under ``path``, in folders of about ``block_rows`` consecutive rows."""
 
     def __init__(self, spark: SparkSession, path: str, block_rows: int = BLOCK_ROWS, keep_editions: int | None = None):
-        movies = Layout(schemas.BRONZE, "seq", extensible=True, sorted_by="seq", partitioning=Partitioning(BLOCK, _block))
+        by_block = Partitioning(BLOCK, _block)
+        movies = Layout(schemas.BRONZE, "seq", extensible=True, sorted_by="seq", partitioning=by_block)
         reports = dict.fromkeys(CHANGE_REPORTS, Layout(schemas.REPORT, extensible=True))
         layouts = {MOVIES: movies, SUPERSEDED: Layout(schemas.SUPERSEDED), **reports}
         self.tables = TableSet(spark, path, layouts, keep_editions)
@@ -152,8 +153,9 @@ class Bronze:
     ) -> int:
         """Replace the stored rows ``old`` by ``new``, and count the former. Only the files that hold them are copied.
 
-        The ``reports`` are appended to, and the name of the ``batch`` is recorded, in the same step. ``needed_since`` is
-        the lowest version that a layer still reflects; the forms that earlier changes superseded go once it is this one.
+        The ``reports`` are appended to, and the name of the ``batch`` is recorded, in the same step. ``needed_since``
+        is the lowest version that a layer still reflects; the forms that earlier changes superseded go once it is this
+        one.
         """
         with self.tables.next_edition() as draft:
             draft.marks.setdefault("block_bits", self._block_bits(1))
@@ -184,10 +186,10 @@ def _rewrite_rows(draft: Draft, old: DataFrame, new: DataFrame | None, needed_si
     if needed_since in (None, draft.version(MOVIES)):
         draft.drop(SUPERSEDED)
         draft.marks["traced_since"] = draft.version(MOVIES)
-    places = old.select("seq")
+    places, superseded = old.select("seq"), old.select(*schemas.FILED_COLUMNS, F.lit(draft.number).alias("version"))
     in_parallel(
         draft.spark,
         lambda: draft.merge(MOVIES, places, new, draft.files_with(MOVIES, places, is_among(BLOCK, blocks))),
-        lambda: draft.append(SUPERSEDED, gathered(old.select(*schemas.FILED_COLUMNS, F.lit(draft.number).alias("version")))),
+        lambda: draft.append(SUPERSEDED, gathered(superseded)),
     )
     return count

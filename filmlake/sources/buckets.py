@@ -24,7 +24,9 @@ def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None
 
 
 @contextmanager
-def read_bucketed(spark: SparkSession, folders: Sequence[str], columns: str, key: str, buckets: int) -> Iterator[DataFrame]:
+def read_bucketed(
+    spark: SparkSession, folders: Sequence[str], columns: str, key: str, buckets: int
+) -> Iterator[DataFrame]:
     """Folders of `write_bucketed` as one table, which can be read inside the block.
 
     A filter on the key reads only its buckets, and a join or a grouping by the key shuffles none of these rows.

@@ -60,7 +60,8 @@ class Database:
                 columns = ", ".join(f'"{name}"' for name in rows.columns)
                 if self._confuses_keys(spark, table, rows):
                     switch.append(f"ALTER TABLE {table} DROP PRIMARY KEY")
-                switch += [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}"]
+                switch.append(f"DELETE FROM {table}")
+                switch.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}")
             self._transact(spark, switch)
         finally:
             self._transact(spark, [f"DROP TABLE {name}" for name in staging.values() if self.layout(spark, name)])
@@ -72,7 +73,8 @@ class Database:
         """Derby's primary keys take "Drama" and "Drama " for the same, and have to go if both are to be stored."""
         if not (self.url.startswith("jdbc:derby:") and (key := self.layout(spark, table)[1])):
             return False
-        return not rows.groupBy(*(F.rtrim(F.col(one).cast("string")) for one in key)).count().where("count > 1").isEmpty()
+        unpadded = (F.rtrim(F.col(one).cast("string")) for one in key)
+        return not rows.groupBy(*unpadded).count().where("count > 1").isEmpty()
 
     def _transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
         with self._connection(spark) as connection, closing(connection.createStatement()) as statement:

@@ -175,8 +175,8 @@ class Edition:
 
         scans = []
         if contents.adopted_parts:
-            partly = list(contents.adopted_parts) != [contents.adopted] and filesystem.exists(self.spark, contents.adopted)
-            options = {"basePath": contents.adopted} if partly else {}
+            source, partly = contents.adopted, list(contents.adopted_parts) != [contents.adopted]
+            options = {"basePath": source} if partly and filesystem.exists(self.spark, source) else {}
             rows = located(self.spark.read.load(list(contents.adopted_parts), "parquet", schema, **options))
             # Other writers may have stored a missing number as NaN or infinity.
             declared = _parsed(self.layouts[name].columns)
@@ -239,9 +239,12 @@ class Draft(Edition):
             rows = gathered(rows, layout.partitioning.column)
         self._write(name, rows)
         before, stored = self._of(name), schema.jsonValue() if layout.extensible else None
-        self.contents[name] = replace(before, version=self.number, parts=[*before.parts, self._folder(name)], schema=stored)
+        parts = [*before.parts, self._folder(name)]
+        self.contents[name] = replace(before, version=self.number, parts=parts, schema=stored)
 
-    def merge(self, name: str, removed: DataFrame, added: DataFrame | None, files: Collection[str] | None = None) -> None:
+    def merge(
+        self, name: str, removed: DataFrame, added: DataFrame | None, files: Collection[str] | None = None
+    ) -> None:
         """Drop the rows equal to one of ``removed`` in all its columns, and add ``added``.
 
         Only the ``files`` that hold such rows are copied, without them. They are looked for unless they are given.

@@ -82,7 +82,7 @@ class Lake:
         return self.side_table(f"reports/{name}", schemas.REPORT, extensible=True)
 
     def read_bronze(self, extra_columns: Iterable[str] = ()) -> DataFrame:
-        """Bronze with what senders have brought beyond the film fields: all in ``extras``, the named ones as columns."""
+        """Bronze with its senders' further columns: all in the map ``extras``, the named ones also as columns."""
         return widened(self.bronze.read(), extra_columns)
 
     def read_silver(self) -> dict[str, DataFrame]:

@@ -29,7 +29,8 @@ UNTITLED = 6 * BLOCK_ROWS
 def prepared(spark, tmp_path_factory) -> str:
     lake = Lake(spark, str(tmp_path_factory.mktemp("large") / "lake"), block_rows=BLOCK_ROWS)
     title = F.expr(f"if(seq < {UNTITLED}, 'Untitled', 'Film ' || seq)")
-    films = frame(spark, "bronze_movies", [film(0, "")]).withColumn("seq", F.expr(f"explode(sequence(0L, {FILMS - 1}))"))
+    seqs = F.expr(f"explode(sequence(0L, {FILMS - 1}))")
+    films = frame(spark, "bronze_movies", [film(0, "")]).withColumn("seq", seqs)
     lake.bronze.replace(films.withColumns({"name": title, "orig_title": title}).withColumn("uuid", identity()))
     refresh.catch_up(lake, [KEYS, GOLD])
     return lake.root
@@ -48,7 +49,8 @@ def test_one_lookup_reads_one_file_of_bronze(spark, large):
     assert len(large.bronze.read().inputFiles()) == FILMS // BLOCK_ROWS
     for identifier in ("Film 20000", id_of("Film 20000").upper()):
         with executed_scans(spark) as scans:
-            assert values(look_up(large, requests.lookup_request(spark, identifier)).select("record.*"), "seq") == [20_000]
+            found = look_up(large, requests.lookup_request(spark, identifier))
+            assert values(found.select("record.*"), "seq") == [20_000]
         assert {scan.files for scan in of_bronze(scans)} == {1} and max(scan.files for scan in scans) == 1
         assert max(scan.rows for scan in of_bronze(scans)) <= BLOCK_ROWS
 
@@ -92,7 +94,8 @@ def test_a_small_update_reads_and_copies_one_file_and_moves_gold_without_a_rebui
 
 def test_answers_equal_a_scan_while_the_tables_lag_and_after_they_caught_up_and_were_compacted(spark, large):
     load.load_batches(large, frame(spark, "raw_movies", [raw(1, 1, "New"), raw(2, 1, "New")]), refresh=())
-    change.update_records(large, requests.update_request(spark, {"uuid": id_of("Film 9000"), "name": "Moved"}), refresh=())
+    rename = requests.update_request(spark, {"uuid": id_of("Film 9000"), "name": "Moved"})
+    change.update_records(large, rename, refresh=())
     change.delete_records(large, requests.delete_request(spark, id_of("Film 9001")), refresh=())
 
     kept = sorted([id_of("New"), id_of("Film 9002"), film_id("Moved", "Film 9000")])

@@ -40,7 +40,7 @@ def changed(spark, tmp_path) -> Lake:
 
 
 def test_only_files_of_this_run_that_no_table_needs_are_removed(spark, changed, tmp_path, monkeypatch):
-    foreign = [Path(write_rows(Path(changed.root, *place, "own.parquet"), "a int", [])) for place in (["gold"], ["notes"])]
+    foreign = [Path(write_rows(Path(changed.root, place, "own.parquet"), "a int", [])) for place in ("gold", "notes")]
     stored, needed = data_files(changed.root), files_in_use(changed)
     listed = [Path(one.path.removeprefix("file:")) for one in maintenance.list_obsolete(changed)]
     assert {file for path in listed for file in data_files(path)} == stored - needed - set(foreign)

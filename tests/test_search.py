@@ -182,7 +182,8 @@ def test_a_stored_index_with_the_status_ranks_by_its_six_weights(spark, lake):
         film(3, "Harbour", status="Planned", overview="An escape"),
         film(4, "Escapade", status=None),
     ]
-    Lake(spark, lake.root, search_weights=WEIGHTS_WITH_STATUS).index.replace(documents_of(frame(spark, "bronze_movies", films)))
+    with_status = Lake(spark, lake.root, search_weights=WEIGHTS_WITH_STATUS)
+    with_status.index.replace(documents_of(frame(spark, "bronze_movies", films)))
     asked = [{"request_id": 1, "query_text": "planned escape"}, {"request_id": 2, "query_text": " UNKNOWN escap"}]
     hits = search(Collection.stored_in(lake.index), frame(spark, "search_requests", asked))
     assert tuples(hits, "request_id", "hit_rank", "id", "cost", "weight") == [

@@ -42,7 +42,7 @@ def test_what_python_wrote_reads_back(checked):
     chance = random.Random(3)
 
     def cell():
-        return "".join(chance.choices([*'",\n\\ é{}[]#', "\r\n", "NA", "NaN"], k=chance.randrange(5)))
+        return "".join(chance.choices([*'",\n\\ é{}[]#01\ufffe\uffff', "\r\n", "NA", "NaN"], k=chance.randrange(5)))
 
     keys = ["name", 'a,"b"\n}', *map(str, range(30)), "date"]
     tables = [[{key: cell() for key in keys} for _ in range(chance.randrange(1, 6))] for _ in range(60)]
