@@ -13,7 +13,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.bins import Bin, best_fit_decreasing, lower_bound, repacked
 from filmlake.llm.tasks import map_groups, small_batches
-from filmlake.llm.tokens import ID_BYTES, packed, text_encoder
+from filmlake.llm.tokens import ID_BYTES, packed, shared_encoder
 from filmlake.operators.keyed import lookup, union_all
 from filmlake.operators.ordering import number_rows
 from filmlake.runtime import materialize
@@ -57,12 +56,10 @@ def cut_documents(
     piece holds its ids as little-endian 32-bit numbers. A null text is empty, so every row gives at least one piece,
     also a repeated row or one without an id. Other columns are ignored, and no rows give none.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encode = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in small_batches(batches):
-            encode = encode or text_encoder(definition.value)
             encoded = (encode(text or b"") + packed([end_id]) for text in batch["text"].to_pylist())
             pieces = [(row, *piece) for row, ids in enumerate(encoded) for piece in _cuts(ids, capacity)]
             rows, numbers, *columns = map(pa.array, zip(*pieces))

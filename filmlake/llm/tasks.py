@@ -21,7 +21,10 @@ _SLICE_BYTES = 2**21
 
 
 class Memo(dict):
-    """The results of a function for short arguments. It starts afresh when full, which bounds its memory."""
+    """The results of a function for short arguments, up to a number that bounds its memory.
+
+    When full it forgets the latest quarter, as the arguments that were met first are the common ones.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], size: int = _REMEMBERED_WORDS):
         self._compute = compute
@@ -31,7 +34,8 @@ class Memo(dict):
         if len(key) > _LONGEST_REMEMBERED:
             return self._compute(key)
         if len(self) >= self._size:
-            self.clear()
+            for _ in range(self._size // 4 + 1):
+                self.popitem()
         value = self[key] = self._compute(key)
         return value
 

@@ -1,15 +1,18 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a task encoded only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once by a worker."""
 
 from __future__ import annotations
 
 import re
 import weakref
 from collections.abc import Callable, Sequence
+from pathlib import Path
+from string import ascii_lowercase
 from struct import pack
 
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from filmlake.llm.byte_level import accelerated
 from filmlake.llm.tasks import Memo
 
 ID_BYTES = 4
@@ -18,35 +21,41 @@ _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 # Marks that begin neither a contraction nor a special token.
 _MARKS = '.,;:!?"()*#$%&/-'
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
-# Stretches that a byte-level tokenizer encodes alike wherever they stand: a word, marks, the white space before a word,
-# and anything else up to the next white space.
-_STRETCH = re.compile(
-    rf" ?[{_LATIN_LETTERS}]++(?![^ \n{_MARKS}])| ?[{_MARKS}]++(?![^ \n])"
-    rf"|[ \n]+(?=[ \n][{_LATIN_LETTERS}])|\n(?=[{_LATIN_LETTERS}])|(?s:.)+?(?:(?<=\S)(?=[ \n])|\Z)"
-)
-_SPACED_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _SPACED_WORDS = " It's  two\twords,\n\nor 30\r\nmore.\x0bAnd\x0cmore "
 
 
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[bytes], bytes]:
+    """The `text_encoder` of a file, for use inside tasks.
+
+    It is built on first use and kept with the broadcast of the file. A Python worker holds that until it turns to
+    another job, so its next task starts with the words that the last one has learned.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def encode(text: bytes) -> bytes:
+        if "encoder" not in (held := shared.value):
+            held["encoder"] = text_encoder(held["definition"])
+        return held["encoder"](text)
+
+    return encode
+
+
 def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids as little-endian 32-bit numbers, without special tokens around them.
 
     ``definition`` is the tokenizer's JSON. If it drops white space, a text's ids are those of its words one after
-    the other, and words are remembered. A byte-level one is treated alike, with the space as part of the word after
-    it. Any other tokenizer is given whole texts.
+    the other, and words are remembered. Any other tokenizer is given whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _is_plain_byte_level(tokenizer):
-        return _byte_level_encoder(tokenizer)
 
     def encode(text: bytes) -> bytes:
         return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     sample = _SPACED_WORDS.encode()
     if encode(sample) != b"".join(map(encode, sample.split())):
-        return encode
+        return accelerated(tokenizer, encode)
     words = _word_ids(tokenizer, encode)
     return lambda text: b"".join(map(words.__getitem__, text.split()))
 
@@ -55,28 +64,8 @@ def packed(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether it splits texts by the standard byte-level pattern, and no special token can straddle two stretches."""
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
-        return False
-    return splitter.use_regex and all(
-        re.fullmatch(r"<\S*", added.content) and not (added.lstrip or added.rstrip or added.single_word)
-        for added in tokenizer.get_added_tokens_decoder().values()
-    )
-
-
-def _byte_level_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    spelling = {ord(one): tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in _LATIN_LETTERS + " "}
-    merge = tokenizer.model.tokenize
-
-    def encode_stretch(stretch: str) -> bytes:
-        if _SPACED_WORD.fullmatch(stretch):
-            return packed([token.id for token in merge(stretch.translate(spelling))])
-        return packed(tokenizer.encode(stretch, add_special_tokens=False).ids)
-
-    stretches = Memo(encode_stretch)
-    return lambda text: b"".join(map(stretches.__getitem__, _STRETCH.findall(text.decode(errors="replace"))))
+def _packed_ids(tokenizer: Tokenizer) -> list[bytes]:
+    return [packed([number]) for number in range(max(tokenizer.get_vocab().values()) + 1)]
 
 
 def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
@@ -97,9 +86,12 @@ def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
         return Memo(encode)
     if any(set(added.content) <= set(run + _MARKS) for added in tokenizer.get_added_tokens_decoder().values()):
         return Memo(encode)
-    merge = tokenizer.model.tokenize
+    merge, as_bytes = tokenizer.model.tokenize, _packed_ids(tokenizer)
+    keeps_ascii = ascii_lowercase.translate(spelling) == ascii_lowercase
 
     def encode_word(word: bytes) -> bytes:
+        if keeps_ascii and word.isalpha() and word.islower():
+            return b"".join([as_bytes[token.id] for token in merge(word.decode())])
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
         if not plain:
             return encode(word)
@@ -107,9 +99,9 @@ def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
             return words[word[:-marks].lower()] + words[word[-marks:]]
         if (lowered := word.lower()) != word:
             return words[lowered]
-        return packed([token.id for token in merge(plain[1].translate(spelling))])
+        return b"".join([as_bytes[token.id] for token in merge(plain[1].translate(spelling))])
 
-    # A weak reference lets the words go with their task, without waiting for the cycle collector.
+    # A weak reference lets the words go with their encoder, without waiting for the cycle collector.
     memo = Memo(encode_word)
     words = weakref.proxy(memo)
     return memo
