@@ -86,11 +86,15 @@ def drop_near_duplicates(
     Of rows that repeat that id one stays. Rows without an id all stay.
     """
     classes = near_duplicates(docs, id_column, text_column, shingle_words, radius)
-    kept = classes.where(F.col(id_column) == F.col("component_id")).select(F.col(id_column).alias("id"))
-    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row")).join(kept, "id", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    once = rows.withColumn("turn", turn).where("turn = 1").select("row.*")
-    return once.union(docs.where(F.isnull(id_column)))
+    per_id = classes.dropna(subset=id_column).groupBy(F.col(id_column).alias("id"))
+    per_id = per_id.agg(F.bool_or(F.col(id_column) == F.col("component_id")).alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(per_id.where("NOT kept OR rows > 1"))
+    rows = docs.dropna(subset=id_column).select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    parts = [rows.join(exceptions, "id", "left_anti").select("row.*"), docs.where(F.isnull(id_column))]
+    if not (repeated := exceptions.where("kept")).isEmpty():
+        turn = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+        parts.append(rows.join(repeated, "id", "left_semi").withColumn("turn", turn).where("turn = 1").select("row.*"))
+    return reduce(lambda left, right: left.union(right), parts)
 
 
 def link_fingerprints(prints: DataFrame, radius: int = 3, tile_rows: int = 50_000) -> DataFrame:
