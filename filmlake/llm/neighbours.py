@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.groups import bounded_sample
 from filmlake.llm.tiles import Tiles, meet_in_tiles
-from filmlake.llm.vectors import Space, matrix, pair_products, unit
+from filmlake.llm.vectors import Space, is_sound, matrix, pair_products, unit
 from filmlake.operators.keyed import union_all
 from filmlake.runtime import materialize
 
@@ -102,12 +102,24 @@ class Effort:
     recall: float
 
 
+def nearest_neighbours(
+    embeddings: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
+    """`NeighbourIndex.search` for every sound query, among the vectors of its own length."""
+    vector = F.col(vector_column)
+    lengths = queries.where(is_sound(vector)).select(F.size(vector)).distinct().collect()
+    return union_all(
+        NeighbourIndex(embeddings.where(F.size(vector) == length), id_column, vector_column).search(queries, k)
+        for (length,) in sorted(lengths) or [(0,)]
+    )
+
+
 class NeighbourIndex:
-    """All vectors of a table, filed in a `Forest` that is fitted on at most ``sample_rows`` of them.
+    """The vectors of one length, filed in a `Forest` that is fitted on at most ``sample_rows`` of them.
 
-    These take no part, as candidates or as queries: a row without an id, and a vector that is null or zero, has a
-    null or non-finite component, or differs in length from most indexed ones. A repeated row counts once. Other
-    columns are ignored, and an empty table or no queries give no rows.
+    That is the commonest length in the table; `nearest_neighbours` builds an index for each. These take no part, as
+    candidates or as queries: a row without an id, and a vector that is null or zero or has a null or non-finite
+    component. A repeated row counts once. Other columns are ignored, and an empty table or no queries give no rows.
     """
 
     def __init__(

@@ -2,43 +2,69 @@
 
 `cut_pieces` tokenizes the examples and cuts those that no sequence could hold, `place_pieces` solves the vector bin
 packing problem with the dot-product heuristic, and `assemble_sequences` makes the rows that a trainer reads.
+
+Where pieces may be cut to fill a sequence, any stretch of a table packs well by itself. `pack_in_place` then does all
+of this in the tasks that read the examples, and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filmlake.llm.tasks import map_groups, small_batches
-from filmlake.llm.tokens import ID_BYTES, packed, text_encoder
+from filmlake.llm.tokens import ID_BYTES, packed, shared_encoder
 from filmlake.operators.keyed import lookup
 from filmlake.runtime import materialize
 
 _PIECES = "id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
 _SEQUENCES = "sequence_id long, input_ids array<int>, segment_ids array<int>, loss_mask array<boolean>"
-_SEQUENCE_BITS = 24
+_LISTED = "start", "length", "doc_tokens", "offset", "loss_tokens"
+# A sequence's id is the number of its pool or task, followed by so many bits.
+_SEQUENCE_BITS = 32
+_SEQUENCES_AT_ONCE = 64
+# No piece is cut to fill less than this share of a sequence.
+_TOLERATED_PADDING = 1 / 128
 
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold, and whether pieces may be cut anywhere to fill it, as suits text without prompts."""
 
     tokens: int = 4096
     segments: int = 256
     loss_tokens: int = 4096
+    cut_to_fill: bool = False
 
     def __post_init__(self) -> None:
         if min(self.tokens, self.segments, self.loss_tokens) < 1:
             raise ValueError("Every limit must be at least 1")
 
 
+class Placement(NamedTuple):
+    """Where the tokens of a ``piece`` lie that follow its first ``skipped`` ones."""
+
+    piece: int
+    skipped: int
+    length: int
+    loss_tokens: int
+    sequence: int
+    offset: int
+
+
 def cut_pieces(
     examples: DataFrame,
     tokenizer_file: str,
@@ -54,24 +80,30 @@ def cut_pieces(
     holds them as little-endian 32-bit numbers, the last ``loss_tokens`` of which bear loss. Null counts as empty,
     so every row gives at least one piece, also a repeated row or one without an id. Other columns are ignored.
     """
-    definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
-        for batch in small_batches(batches):
-            encode = encode or text_encoder(definition.value)
-            pieces = []
-            for row, (prompt, text) in enumerate(zip(batch["prompt"].to_pylist(), batch["text"].to_pylist())):
-                silent = encode(prompt or b"")
-                ids = silent + encode(text or b"") + packed([end_id])
-                pieces += [(row, *piece) for piece in _cuts(ids, len(silent) // ID_BYTES, limits)]
-            rows, *columns = map(pa.array, zip(*pieces))
-            names = ["id", "start", "length", "loss_tokens", "doc_tokens", "ids"]
-            yield pa.record_batch([batch["id"].take(rows), *columns], names)
+    encode = shared_encoder(examples.sparkSession, tokenizer_file)
+    rows = _texts(examples, id_column, text_column, prompt_column)
+    pieces = rows.mapInArrow(lambda batches: _pieces(batches, encode, end_id, limits), _PIECES)
+    return pieces.withColumnRenamed("id", id_column)
+
 
+def _texts(examples: DataFrame, id_column: str, text_column: str, prompt_column: str | None) -> DataFrame:
     prompt = F.col(prompt_column) if prompt_column else F.lit("")
     rows = examples.select(F.col(id_column).cast("bigint"), prompt.cast("binary"), F.col(text_column).cast("binary"))
-    return rows.toDF("id", "prompt", "text").mapInArrow(cut, _PIECES).withColumnRenamed("id", id_column)
+    return rows.toDF("id", "prompt", "text")
+
+
+def _pieces(
+    batches: Iterable[pa.RecordBatch], encode: Callable[[bytes], bytes], end_id: int, limits: Limits
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        pieces = []
+        for row, (prompt, text) in enumerate(zip(batch["prompt"].to_pylist(), batch["text"].to_pylist())):
+            silent = encode(prompt) if prompt else b""
+            ids = silent + encode(text or b"") + packed([end_id])
+            pieces += [(row, *piece) for piece in _cuts(ids, len(silent) // ID_BYTES, limits)]
+        rows, *columns = map(pa.array, zip(*pieces))
+        names = ["id", "start", "length", "loss_tokens", "doc_tokens", "ids"]
+        yield pa.record_batch([batch["id"].take(rows), *columns], names)
 
 
 def _cuts(ids: bytes, prompt_tokens: int, limits: Limits) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -90,58 +122,87 @@ def place_pieces(
 
     Pieces are dealt by a hash of their id and start into pools of about ``pool_pieces``, so every pool has the
     whole table's mix of sizes, and each pool is packed on its own. Only a pool's last sequences stay emptier than
-    one global run would leave them. Sequence ids are unique but have gaps; offsets have none. Ties go to the
-    smaller id and start, so with unique ids the result does not depend on partitioning. No pieces give no rows.
+    one global run would leave them. A piece that is cut to fill a sequence comes back as several rows. Sequence ids
+    are unique but have gaps; offsets have none. Ties go to the smaller id and start, so with unique ids the result
+    does not depend on partitioning. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    unplaced = F.shiftleft("_pool", _SEQUENCE_BITS).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
-    pooled = _with_pools(pieces, id_column, pool_pieces).select(*unplaced, *pieces.columns)
+    rows = pieces.select(F.struct("*").alias("row"), F.xxhash64(id_column, "start").alias("draw"))
+    unplaced = f"shiftleft(_pool, {_SEQUENCE_BITS}) AS sequence_id", "0L AS offset"
+    pooled = _with_pools(rows, pool_pieces).selectExpr(*unplaced, "row.*")
 
-    def place(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        for pool in tables:
-            sequences, offsets = fill_sequences(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
-            places = [pool["sequence_id"].to_numpy() + sequences, offsets]
-            yield from pa.table([*places, *pool.columns[2:]], pool.column_names).to_batches()
+    def place(pools: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        for pool in pools:
+            yield from _placed(pool, limits, pool["sequence_id"][0].as_py()).cast(pool.schema).to_batches()
 
     placed = map_groups(pooled, ["sequence_id"], [id_column, "start"], place, pooled.schema.toDDL())
     return placed.select(*pieces.columns, "sequence_id", "offset")
 
 
-def _with_pools(pieces: DataFrame, id_column: str, pool_pieces: int) -> DataFrame:
+def _with_pools(pieces: DataFrame, pool_pieces: int) -> DataFrame:
     """Add each piece's ``_pool``. A pool that a null or much repeated id has overfilled is shared among all."""
     stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
     pools = max(math.ceil(stored.count() / pool_pieces), 1)
-    dealt = stored.withColumn("_pool", F.pmod(F.xxhash64(id_column, "start"), F.lit(pools)))
+    dealt = stored.withColumn("_pool", F.pmod("draw", F.lit(pools)))
     sizes = dealt.groupBy("_pool").agg((F.count("*") > 2 * pool_pieces).alias("_overfilled"))
     marked = lookup(dealt, materialize(sizes.where("_overfilled")), "_pool", "left")
     any_pool = F.pmod(F.xxhash64("_piece"), F.lit(pools))
     return marked.withColumn("_pool", F.when(F.col("_overfilled"), any_pool).otherwise(F.col("_pool")))
 
 
-def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's sequence, from 0, and its offset there, by the dot-product heuristic.
+def _placed(pool: pa.Table, limits: Limits, first_sequence: int) -> pa.Table:
+    """A row for each `Placement` of the pool's pieces, in the order of sequences and offsets."""
+    found = Placement(*np.array(fill_sequences(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)).T)
+    rows = pool.take(found.piece)
+    columns = {
+        "sequence_id": first_sequence + found.sequence,
+        "offset": found.offset,
+        "start": rows["start"].to_numpy() + found.skipped,
+        "length": found.length,
+        "loss_tokens": found.loss_tokens,
+    }
+    if "ids" in rows.column_names and (is_cut := found.length < rows["length"].to_numpy()).any():
+        spans = zip(rows["ids"].filter(is_cut).to_pylist(), found.skipped[is_cut], found.length[is_cut])
+        parts = pa.array([ids[skipped * ID_BYTES : (skipped + length) * ID_BYTES] for ids, skipped, length in spans])
+        columns["ids"] = pc.replace_with_mask(rows["ids"], is_cut, parts.cast(rows["ids"].type))
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
+def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> list[Placement]:
+    """The places of the pieces, in sequences numbered from 0, by the dot-product heuristic.
 
     One sequence is open at a time. Of the pieces that still fit, it takes the one whose demand has the largest
     dot product with the room left, both as shares of the limits. So it prefers pieces that need much of whatever
-    it has most of, and the three limits are approached together.
+    it has most of, and the three limits are approached together. If none fits and pieces may be cut, the same rule
+    chooses among their beginnings, and the rest of the chosen piece waits on.
     """
     if (lengths > limits.tokens).any() or (loss_tokens > limits.loss_tokens).any():
         raise ValueError("A piece exceeds the limits of a sequence; cut and place with the same limits")
-    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
-    demands = np.stack([lengths, np.ones_like(lengths), loss_tokens])
-    scaled = demands / capacity[:, None] ** 2.0
-    sequences, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    waiting, sequence = np.ones(len(lengths), bool), 0
+    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
+    demands = np.stack([lengths, np.ones_like(lengths), loss_tokens]).astype(float)
+    placements, waiting, sequence = [], np.ones(len(lengths), bool), 0
+
+    def take(piece: int, demand: np.ndarray) -> None:
+        figures = lengths[piece] - demands[0, piece], demand[0], demand[2], sequence, limits.tokens - room[0]
+        placements.append(Placement(int(piece), *map(int, figures)))
+        room[:] -= demand
+        demands[::2, piece] -= demand[::2]
+
     while waiting.any():
         room, fitting = capacity.copy(), waiting.copy()
         while room[1] and fitting.any():
-            best = np.argmax((room.astype(float) @ scaled) * fitting)
-            sequences[best], offsets[best] = sequence, limits.tokens - room[0]
-            room -= demands[:, best]
+            best = np.argmax((room / capacity**2 @ demands) * fitting)
+            take(best, demands[:, best].copy())
             waiting[best] = fitting[best] = False
-            fitting &= (lengths <= room[0]) & (loss_tokens <= room[2])
+            fitting &= (demands[0] <= room[0]) & (demands[2] <= room[2])
+        if limits.cut_to_fill and room.all() and room[0] > _TOLERATED_PADDING * limits.tokens and waiting.any():
+            silent = demands[0] - demands[2]
+            heads = np.minimum(room[0], silent + room[2])
+            beginnings = np.stack([heads, demands[1], np.maximum(heads - silent, 0)])
+            best = np.argmax((room / capacity**2 @ beginnings) * waiting)
+            take(best, beginnings[:, best])
         sequence += 1
-    return sequences, offsets
+    return placements
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
@@ -152,15 +213,77 @@ def assemble_sequences(placed: DataFrame, pad_id: int, limits: Limits = Limits()
     """
 
     def assemble(sequences: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        for pieces in sequences:
-            lengths, losses = pieces["length"].to_numpy(), pieces["loss_tokens"].to_numpy()
-            ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<i4")
-            segments = np.repeat(np.arange(1, len(lengths) + 1, dtype=np.int32), lengths)
-            mask = np.arange(len(ids)) >= np.repeat(np.cumsum(lengths) - losses, lengths)
-            padding = 0 if len(ids).bit_count() == 1 else limits.tokens - len(ids)
-            columns = {"input_ids": (ids, pad_id), "segment_ids": (segments, 0), "loss_mask": (mask, False)}
-            padded = {name: [np.pad(row, (0, padding), constant_values=fill)] for name, (row, fill) in columns.items()}
-            yield pa.record_batch({"sequence_id": [pieces["sequence_id"][0].as_py()], **padded})
+        for some in batched(sequences, _SEQUENCES_AT_ONCE):
+            yield pa.RecordBatch.from_pylist([_sequence(pieces, pad_id, limits) for pieces in some])
 
     needed = placed.select("sequence_id", "offset", "length", "loss_tokens", "ids")
     return map_groups(needed, ["sequence_id"], ["offset"], assemble, _SEQUENCES)
+
+
+def pack_in_place(
+    examples: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits = Limits(cut_to_fill=True),
+    pad_id: int | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    prompt_column: str | None = None,
+    pool_pieces: int = 2048,
+) -> DataFrame:
+    """`cut_pieces` and `place_pieces` for a stored table, with pools of consecutive pieces. Ties go to the earlier one.
+
+    Given a ``pad_id``, it goes on to the rows of `assemble_sequences`, each of which also lists its ``pieces`` with the
+    CRC-32 of their ids. No id can be hot, since none is shuffled, but the sequences depend on how the table is split.
+    """
+    encode, names = shared_encoder(examples.sparkSession, tokenizer_file), {"id": id_column}
+    listed = ", ".join(f"`{name}`: long" for name in (id_column, *_LISTED, "ids_crc32"))
+    of_sequences = StructType.fromDDL(f"{_SEQUENCES}, pieces array<struct<{listed}>>")
+
+    def described(own: pa.Table) -> dict:
+        checksums = pa.array(map(zlib.crc32, own["ids"].to_pylist()), pa.int64())
+        listing = own.select(["id", *_LISTED]).rename_columns(names).append_column("ids_crc32", checksums)
+        return _sequence(own, pad_id, limits) | {"pieces": listing.to_pylist()}
+
+    def assembled(placed: pa.Table) -> Iterator[pa.RecordBatch]:
+        spans = pairwise([*np.flatnonzero(placed["offset"].to_numpy() == 0), len(placed)])
+        for some in batched(spans, _SEQUENCES_AT_ONCE):
+            rows = [described(placed[start:end]) for start, end in some]
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(of_sequences))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
+        for pool in _consecutive(_pieces(batches, encode, end_id, limits), pool_pieces):
+            placed = _placed(pool, limits, first_sequence)
+            first_sequence = placed["sequence_id"][-1].as_py() + 1
+            yield from placed.to_batches() if pad_id is None else assembled(placed)
+
+    # Each task leaves one sequence partly empty, so none is given less than a pool.
+    rows = _texts(examples, id_column, text_column, prompt_column).coalesce(max(examples.count() // pool_pieces, 1))
+    if pad_id is not None:
+        return rows.mapInArrow(pack, of_sequences)
+    return rows.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long").withColumnsRenamed(names)
+
+
+def _consecutive(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows as tables of ``size``, and what is left over."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting = pa.Table.from_batches([*held, batch])
+        while len(waiting) >= size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+        held = list(filter(len, waiting.to_batches()))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _sequence(pieces: pa.Table, pad_id: int, limits: Limits) -> dict:
+    lengths, losses = pieces["length"].to_numpy(), pieces["loss_tokens"].to_numpy()
+    ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<i4")
+    segments = np.repeat(np.arange(1, len(lengths) + 1, dtype=np.int32), lengths)
+    mask = np.arange(len(ids)) >= np.repeat(np.cumsum(lengths) - losses, lengths)
+    padding = 0 if len(ids).bit_count() == 1 else limits.tokens - len(ids)
+    columns = {"input_ids": (ids, pad_id), "segment_ids": (segments, 0), "loss_mask": (mask, False)}
+    padded = {name: np.append(row, np.full(padding, fill, row.dtype)) for name, (row, fill) in columns.items()}
+    return {"sequence_id": pieces["sequence_id"][0].as_py(), **padded}

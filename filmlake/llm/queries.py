@@ -25,8 +25,8 @@ from filmlake.llm import (
 )
 from filmlake.llm.capture_index import capture_histories
 from filmlake.llm.fixed_point import by_length, count_and_deviation, to_fixed_point
-from filmlake.llm.neighbours import NeighbourIndex
-from filmlake.llm.url_filter import ALLOW, BLOCK, Rule, fitting_rule, is_thin, judge_urls, url_host, url_path
+from filmlake.llm.neighbours import nearest_neighbours
+from filmlake.llm.url_filter import ALLOW, BLOCK, Rule, is_thin, judge_urls, shows_any
 from filmlake.runtime import in_parallel, materialize, scratch_path, spread
 from filmlake.sources.inputs import input_path
 
@@ -36,15 +36,16 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
-# Words by which a host name gives away gambling, pornography and spam.
-UNWANTED_HOST_WORDS = "adult bets betting casino gambling pills poker porn spam viagra xxx".split()
+# Words by which a page's text gives away gambling, pornography and spam.
+UNWANTED_WORDS = "adult bets betting casino gambling pills poker porn spam viagra xxx".split()
 TOXIC_SCORE = 0.5
 SHINGLE_WORDS, FINGERPRINT_RADIUS = 3, 3
 DUPLICATE_COSINE = 0.98
 NEIGHBOURS, QUERY_ID_DIVISOR = 20, 20
 SHARDS, ROW_OVERHEAD_BYTES = 24, 8
-SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=256, loss_tokens=4096)
-PACKING_TOKENIZER, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 2
+SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=256, loss_tokens=4096, cut_to_fill=True)
+PACKING_TOKENIZER, END_OF_DOCUMENT_ID, PAD_ID = "word_bpe_49k.json", 2, 0
+PIECE_COLUMNS = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
 PIECE_MODEL = "piece_bpe_32k.model"
 BASE_PII_KINDS = "email", "ip", "card", "phone"
 BEST_FIT_TOKENS, BEST_FIT_TOKENIZER, BEST_FIT_END_ID = 2048, "byte_bpe_50k.json", 0
@@ -73,17 +74,17 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_histories(archives).select(*record, *history)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of the documents and their places in sequences, with the CRC-32 of each piece's ids."""
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `pack_documents` describes, with their ids and the list of their pieces."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS)
-    placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LIMITS)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    return packing.pack_in_place(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS, PAD_ID)
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens: one row per piece, with its sequence and offset."""
-    return packed_pieces(_texts(spark, data_dir), tokenizer_dir)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    placed = packing.pack_in_place(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS)
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -120,23 +121,23 @@ def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others found with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return NeighbourIndex(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0), NEIGHBOURS)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0), NEIGHBOURS)
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL, by the rule that fits it or else by its path template.
 
-    Templates learn from the rules' verdicts, and take other pages for bad if their host's name or thin content says so.
+    Templates learn from content: a page is bad if it is thin or shows an unwanted word, and unlabelled without html.
     """
-    url = F.col("url")
-    blocked_by_rule = fitting_rule(url_host(url), url_path(url), URL_RULES)["verdict"] == BLOCK
-    unwanted_host = F.arrays_overlap(F.split(url_host(url), "[^a-z]+"), F.lit(UNWANTED_HOST_WORDS))
-    bad = F.coalesce(blocked_by_rule, unwanted_host | is_thin(F.col("html")))
+    bad = is_thin(F.col("html")) | shows_any(F.col("html"), UNWANTED_WORDS)
     return judge_urls(read_table(spark, data_dir, "pages"), bad, URL_RULES)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 24 shards of nearly equal bytes. Equal texts share a shard."""
+    """Each document's shard and slot among 24 shards of nearly equal bytes. Equal texts share a shard.
+
+    A null text equals an empty one, and a text or group that exceeds the even share has its shard to itself.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -38,7 +38,7 @@ _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 2**20
 _SPACED_WORD = re.compile(" *+[^ ]+| +")
 # A text that any normaliser would change.
-_UNTIDY_TEXT = " Two  Words\t\N{LATIN SMALL LIGATURE FI} \N{LATIN SMALL LETTER E WITH ACUTE}e\N{COMBINING ACUTE ACCENT} "
+_UNTIDY_TEXT = " Two  Words\t\N{LATIN SMALL LIGATURE FI} ée\N{COMBINING ACUTE ACCENT} "
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,21 @@
 """Judging URLs by fixed rules and by path templates learned per host, with DataFrame functions alone.
 
-The paths of a host form a tree, which is generalised from the root down, one level per pass:
+The paths of a host form a tree, which is generalised from the root down, however deep it is:
 
 1. Numbers and hexadecimal ids in a segment become ``{n}`` and ``{id}``.
 2. Where a node has many rare children, such as titles or user names, they become one ``*``.
-3. Children whose share of bad pages cannot be told from that of their best-labelled sibling merge with it, as
-   ``~`` and that sibling's name, and so pool their labels.
+3. Children whose shares of bad pages cannot be told apart merge, as ``~`` and the name of the best-labelled one (of
+   equals, that with more bad pages, then the last by name), and so pool their labels.
+
+Each pass takes every branch to its next fork. A branch that has none left, or too few paths and labels for any of the
+above, is finished, so deep paths cost no passes of their own.
 
 A template is rejected if its share of bad pages is high even after smoothing towards that of its host.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +31,11 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = "(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9A-Fa-f]{16,}+)(?![0-9A-Za-z])"
 _COUNTS = "pages", "labelled", "bad"
+_NODE = "host", "template"
+# Siblings are first pooled by their share of bad pages in so many bands, which bounds the work on a node of any width.
+_BANDS = 20
+_LEADER = "struct<labelled: long, bad: long, segment: string>"
+_RUNS = f"array<struct<band: long, labelled: long, bad: long, members: long, leader: {_LEADER}>>"
 
 
 @dataclass(frozen=True)
@@ -47,9 +56,9 @@ class TemplateSettings:
     """How paths are generalised and templates judged.
 
     A child with under ``common_pages`` pages is rare, and ``rare_siblings`` of them make a wildcard. Branches with
-    ``testable_labels`` labels or more merge if their shares of bad pages lie within ``merge_z`` standard errors.
-    Smoothing adds ``prior_labels`` imagined labels: at the host's share for a template, and at ``prior_share`` for
-    a host. A path's segments from number ``levels`` on are taken as one.
+    ``testable_labels`` labels or more merge if their shares of bad pages lie in the same twentieth, and those bands,
+    from the cleanest up, while they lie within ``merge_z`` standard errors. Smoothing adds ``prior_labels`` imagined
+    labels: at the host's share for a template, and at ``prior_share`` for a host.
     """
 
     common_pages: int = 3
@@ -59,7 +68,6 @@ class TemplateSettings:
     prior_labels: float = 2.0
     prior_share: float = 0.1
     rejected_purity: float = 0.8
-    levels: int = 8
 
 
 def url_host(url: Column) -> Column:
@@ -82,10 +90,18 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def _shown_text(html: Column) -> Column:
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>", " ")
+
+
 def is_thin(html: Column, fewest_letters: int = 200) -> Column:
     """A label from a page's content: whether it shows next to no text. Null for a page without content."""
-    unseen = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>"
-    return ~F.regexp_replace(html, unseen, "").rlike(rf"\A(?:\P{{L}}*+\p{{L}}){{{fewest_letters}}}+")
+    return ~_shown_text(html).rlike(rf"\A(?:\P{{L}}*+\p{{L}}){{{fewest_letters}}}+")
+
+
+def shows_any(html: Column, words: Sequence[str]) -> Column:
+    """Another such label: whether the page's text has one of the words, in any case."""
+    return _shown_text(html).rlike(rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b")
 
 
 def judge_urls(
@@ -123,29 +139,67 @@ def _sums(prefix: str) -> dict[str, Column]:
 
 
 def _with_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    passes = Iterations()
-    segments = F.split("shape", "/", settings.levels + 1)
-    shapes = passes.replace(shapes.withColumn("template", F.lit("")))
-    for level in range(1, shapes.agg(F.max(F.size(segments))).first()[0] or 0):
-        shapes = passes.replace(_descend(shapes.withColumn("segment", F.get(segments, level)), settings))
-    return shapes
+    """While a shape is on its way, its ``template`` is the node that it has reached and ``rest`` the segments ahead."""
+    # A segment that looks like a wildcard or a merged branch is told from those by a backslash.
+    segments = F.split(F.regexp_replace("shape", r"/([*~\\])", r"/\\$1"), "/")
+    start = {"template": F.lit(""), "rest": F.slice(segments, 2, F.size(segments))}
+    forks, steps = Iterations(), Iterations()
+    moving = steps.replace(shapes.withColumns(start))
+    while not (moving := forks.store(_to_next_fork(moving, settings)).where("size(rest) > 0")).isEmpty():
+        moving = steps.replace(_descend(moving, settings))
+    return forks.all_rows().where("size(rest) = 0").drop("rest")
+
+
+def _to_next_fork(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Pass over the segments in which a node has one child, and over all if nothing below it can be generalised."""
+    may_generalise = (F.count("*") >= settings.rare_siblings) | (F.sum("labelled") >= 2 * settings.testable_labels)
+    compared = Groups(shapes, _NODE, "shape", last=F.when(may_generalise, F.max("rest"))).attach()
+    parting = F.nullif(F.array_position(F.zip_with("rest", "last", lambda own, other: own != other), True), F.lit(0))
+    forked = Groups(compared.withColumn("parting", parting), _NODE, "shape", fork=F.min("parting")).attach()
+    passed = F.coalesce(F.col("fork") - 1, F.size("rest")).cast("int")
+    return _advanced(forked, F.slice("rest", 1, passed)).select(*shapes.columns)
+
+
+def _advanced(shapes: DataFrame, names: Column) -> DataFrame:
+    """Move each shape down by as many segments as there are ``names`` for them."""
+    rest = F.slice("rest", F.size(names) + 1, F.size("rest"))
+    return shapes.withColumns({"template": F.concat_ws("/", "template", names), "rest": rest})
 
 
 def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Extend each shape's ``template``, its node so far, by what its next ``segment`` generalises to."""
-    children = Groups(shapes.where("segment IS NOT NULL"), ["host", "template", "segment"], "shape", **_sums("child"))
-    child = F.struct(F.col("child_labelled").alias("labelled"), F.col("child_bad").alias("bad"), "segment")
-    rare, testable = F.col("child_pages") < settings.common_pages, child["labelled"] >= settings.testable_labels
-    about_siblings = {"rare": F.count_if(rare), "testable": F.count_if(testable), "leader": F.max(child)}
-    siblings = Groups(children.table, ["host", "template"], "segment", **about_siblings).attach()
-
-    leader = F.col("leader")
-    merges = F.when(testable & (F.col("testable") > 1), _are_alike(child, leader, settings.merge_z))
-    general = F.when(rare & (F.col("rare") >= settings.rare_siblings), "*")
-    general = general.when(merges, F.concat(F.lit("~"), leader["segment"])).otherwise(F.col("segment"))
-    named = children.attach(siblings.withColumn("general", general))
-    deeper = named.withColumn("template", F.concat_ws("/", "template", "general")).select(*shapes.columns)
-    return deeper.union(shapes.where("segment IS NULL")).drop("segment")
+    """Move each shape to the child that its next segment generalises to."""
+    children = Groups(shapes.withColumn("segment", F.col("rest")[0]), [*_NODE, "segment"], "shape", **_sums("child"))
+    rare, testable = F.col("child_pages") < settings.common_pages, F.col("child_labelled") >= settings.testable_labels
+    banded = children.table.withColumn("band", F.when(testable, F.expr(f"{_BANDS} * child_bad div child_labelled")))
+    pooled = {
+        "labelled": F.sum("child_labelled"),
+        "bad": F.sum("child_bad"),
+        "members": F.count("*"),
+        "leader": F.max(F.struct("child_labelled", "child_bad", "segment")),
+    }
+    bands = Groups(banded, [*_NODE, "band"], "segment", rare=F.count_if(rare), **pooled)
+    listed = F.sort_array(F.collect_list(F.when(F.isnotnull("band"), F.struct("band", *pooled)))).cast(_RUNS)
+    about_node = {"all_rare": F.sum("rare"), "runs": _merged(listed, settings.merge_z)}
+    own_run = F.get(F.filter("runs", lambda run: run["band"] >= F.col("band")), 0).alias("run")
+    siblings = Groups(bands.table, _NODE, "band", **about_node).attach().select("*", own_run).drop("runs", *pooled)
+
+    general = F.when(rare & (F.col("all_rare") >= settings.rare_siblings), "*")
+    general = general.when(F.col("run.members") > 1, F.concat(F.lit("~"), "run.leader.segment"))
+    named = children.attach(bands.attach(siblings).withColumn("general", general.otherwise(F.col("segment"))))
+    return _advanced(named, F.array("general")).select(*shapes.columns)
+
+
+def _merged(bands: Column, z: float) -> Column:
+    """The runs of consecutive bands that are alike, each with its last band, its sums and its leader."""
+
+    def add(runs: Column, band: Column) -> Column:
+        run = F.try_element_at(runs, F.lit(-1))
+        sums = (run[name] + band[name] for name in ("labelled", "bad", "members"))
+        longer = F.array(F.struct(band["band"], *sums, F.greatest(run["leader"], band["leader"]))).cast(_RUNS)
+        joined = F.concat(F.slice(runs, 1, F.size(runs) - 1), longer)
+        return F.when(_are_alike(run, band, z), joined).otherwise(F.array_append(runs, band))
+
+    return F.aggregate(bands, F.array().cast(_RUNS), add)
 
 
 def _are_alike(one: Column, other: Column, z: float) -> Column:

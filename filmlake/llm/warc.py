@@ -191,7 +191,7 @@ def records_in(archives: Iterable[pa.RecordBatch]) -> Iterator[Record]:
 
 
 def _inflated(source: BinaryIO) -> Iterator[tuple[bytes, int, int, bool]]:
-    """An archive in portions, each with the offset of its gzip member, the offset reached, and whether the member ends."""
+    """An archive in portions, each with its gzip member's offset, the offset reached, and whether it ends there."""
     reached, pending = 0, b""
     while pending := pending or source.read(_READ_BYTES):
         inflater, member = zlib.decompressobj(_GZIP), reached

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from filmlake.llm import embedding_dedup, queries, queries_sql
-from filmlake.llm.neighbours import Forest, NeighbourIndex
+from filmlake.llm.neighbours import Forest, NeighbourIndex, nearest_neighbours
 from tests.llm.support import smallest_reachable, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, tuples, write_rows
 
@@ -95,6 +95,15 @@ def test_the_neighbour_query_reaches_its_recall(spark, data_root):
     assert recall_of(found, ids, vectors, sorted(ids[ids % 20 == 0].tolist()), 20) >= 0.9
 
 
+def test_the_neighbour_query_answers_each_length_of_vector_among_its_own(spark, tmp_path):
+    spaces = {range(60): clustered(60, 8, 0.4), range(60, 100): clustered(40, 4, 0.4)}
+    rows = [{"vec_id": one, "embedding": row} for ids, vectors in spaces.items() for one, row in zip(ids, vectors)]
+    write_rows(tmp_path / "embeddings.parquet", "vec_id long, embedding array<double>", rows)
+    found = tuples(queries.find_nearest_neighbours(spark, str(tmp_path)), "query_id", "rank", "vec_id", "score")
+    for ids, vectors in spaces.items():
+        assert recall_of([row for row in found if row[0] in ids], np.array(ids), vectors, [*ids[::20]], 20) == 1
+
+
 def test_effort_measured_on_some_queries_holds_for_others_and_short_answers_are_completed(spark):
     ids, vectors = np.arange(3000), clustered(3000, 24, 0.4)
     rows = spark.createDataFrame([(one, vector, 0) for one, vector in enumerate(vectors.tolist())], COLUMNS)
@@ -136,4 +145,4 @@ def test_among_thousands_of_copies_the_smallest_other_ids_win(spark):
 def test_no_embeddings(spark):
     rows = spark.createDataFrame([], COLUMNS)
     assert embedding_dedup.near_duplicates(rows, 0.98, label_column="label").collect() == []
-    assert NeighbourIndex(rows).search(rows, 20).collect() == []
+    assert nearest_neighbours(rows, rows, 20).collect() == []

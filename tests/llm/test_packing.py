@@ -6,12 +6,15 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from filmlake.llm import packing, queries
 from filmlake.llm.packing import Limits
 from filmlake.llm.tokens import packed, text_encoder
+from filmlake.runtime import materialize
 from tests.llm.support import ODD_TEXTS, table_rows, with_clashing_columns
+from tests.support import assert_same_rows, tuples, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +61,8 @@ def test_the_heuristic_equals_a_plain_loop():
             expected[best] = sequence, 128 * (1 - room[0])
             room -= waiting.pop(best)
         sequence += 1
-    assert list(zip(*packing.fill_sequences(lengths, losses, limits))) == [expected[n] for n in range(200)]
+    placements = packing.fill_sequences(lengths, losses, limits)
+    assert {one.piece: (one.sequence, one.offset) for one in placements} == expected
 
 
 def test_the_query_places_every_id_once_with_little_padding(spark, data_dir, ids_of):
@@ -74,6 +78,42 @@ def test_the_query_places_every_id_once_with_little_padding(spark, data_dir, ids
     assert sum(piece.length for piece in pieces) > 0.99 * 4096 * len(sequences)
 
 
+def test_documents_of_over_half_a_sequence_are_cut_to_fill_it_as_a_plain_loop_would(spark, tmp_path, ids_of):
+    docs = [{"doc_id": number, "text": "red green blue " * (700 + number % 3)} for number in range(200)]
+    write_rows(tmp_path / "documents.parquet", "doc_id long, text string", docs)
+    waiting, expected, sequence = {doc["doc_id"]: (0, [*ids_of(doc["text"]), 2]) for doc in docs}, [], 0
+    while waiting:
+        room = 4096
+        while (fitting := [one for one in waiting if len(waiting[one][1]) <= room]) or (waiting and room > 32):
+            best = max(fitting, key=lambda one: len(waiting[one][1]), default=min(waiting))
+            start, ids = waiting[best]
+            expected.append((sequence, 4096 - room, best, start, zlib.crc32(packed(ids[:room]))))
+            waiting[best], room = (start + room, ids[room:]), max(room - len(ids), 0)
+            if not waiting[best][1]:
+                del waiting[best]
+        sequence += 1
+    placed = queries.pack_documents(spark, str(tmp_path))
+    assert tuples(placed, "sequence_id", "offset", "doc_id", "start", "ids_crc32") == expected
+    assert 200 * 2104 > 0.99 * 4096 * sequence
+
+
+def test_the_limits_on_loss_and_segments_bind_on_conversations(spark, data_dir, tokenizer_file):
+    turns = queries.read_table(spark, data_dir, "conversations")
+    asks = turns.selectExpr("conv_id", "turn + 1 AS turn", "text AS ask")
+    answers = turns.where("role = 'assistant'").join(asks, ["conv_id", "turn"])
+    limits = Limits(tokens=300, segments=4, loss_tokens=200, cut_to_fill=True)
+    examples = answers.withColumn("doc_id", F.xxhash64("conv_id", "turn"))
+    pieces = packing.cut_pieces(examples, tokenizer_file, 2, limits, prompt_column="ask")
+    placed = packing.place_pieces(with_clashing_columns(pieces, "_piece", "_pool"), limits).collect()
+    loads = np.array([
+        (sum(one.length for one in own), len(own), sum(one.loss_tokens for one in own))
+        for own in by(placed, "sequence_id", "offset").values()
+    ])
+    assert loads.max(axis=0).tolist() == [300, 4, 200]
+    assert {(one["_piece"], one["_pool"]) for one in placed} == {("clash",) * 2}
+    assert tuple(loads.sum(axis=0)[::2]) == pieces.agg(F.sum("length"), F.sum("loss_tokens")).first()
+
+
 def test_instruction_data_keeps_all_three_limits_and_comes_back_whole(spark, tokenizer_file, ids_of):
     # The prompts and answers are made up for this test.
     chance, limits = random.Random(0), Limits(tokens=96, segments=5, loss_tokens=40)
@@ -107,6 +147,15 @@ def test_pieces_without_an_id_are_shared_among_the_pools(spark):
     assert sum(map(len, sequences)) == 3000 and max(map(len, sequences)) <= 200
 
 
+def test_packing_in_place_shuffles_nothing_and_assembles_what_it_places(spark, tokenizer_file):
+    docs = spark.range(400, numPartitions=3).selectExpr("7L AS doc_id", "repeat('ox ', int(id % 90)) AS text")
+    docs, limits = materialize(docs), Limits(tokens=64, cut_to_fill=True)
+    placed, whole = (packing.pack_in_place(docs, tokenizer_file, 2, limits, pad, pool_pieces=50) for pad in (None, 0))
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+    assert all(has_no_gaps(own, "offset") for own in by(placed.collect(), "sequence_id", "offset").values())
+    assert_same_rows(whole.drop("pieces"), packing.assemble_sequences(placed, 0, limits))
+
+
 def test_no_examples(spark, tokenizer_file):
     pieces = packing.cut_pieces(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, 2)
     assert packing.assemble_sequences(packing.place_pieces(pieces), 0).collect() == []

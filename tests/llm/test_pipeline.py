@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from collections import defaultdict
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from filmlake.llm import queries
 from filmlake.runtime import materialize
-from tests.llm.support import table_rows, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, table_rows, with_clashing_columns
 from tests.support import rows_of, write_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -38,6 +42,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tokenizer_
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, data_dir).collect()} == set(ids[2])
 
 
+def test_a_run_leaves_sequences_that_read_back_to_the_redacted_documents(spark, tmp_path, tokenizer_dir):
+    # The address is made up for this test. The table has no n_chars, and one of its rows twice.
+    given = {1: "write to ann@example.org today", 2: ODD_TEXTS[-1], 3: None, 4: ODD_TEXTS[5]}
+    docs = [{"doc_id": one, "text": given[one], "ids": "clash"} for one in (1, 2, 3, 4, 4)]
+    write_rows(tmp_path / "documents.parquet", "doc_id long, text string, ids string", docs)
+    write_rows(tmp_path / "labels.parquet", "doc_id long, toxic int", [])
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "sequences"))
+
+    sequences = dict(spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "input_ids").collect())
+    restored, tokenizer = defaultdict(list), Tokenizer.from_file(str(tokenizer_dir / queries.PACKING_TOKENIZER))
+    for piece in sorted(pieces.collect()):
+        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    redacted = given | {1: "write to [EMAIL] today", 3: ""}
+    expected = {one: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for one, text in redacted.items()}
+    assert restored == expected
+
+
 def test_a_run_without_documents(spark, tmp_path, tokenizer_dir):
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
     write_rows(tmp_path / "labels.parquet", "doc_id long, toxic int", [])

@@ -119,11 +119,13 @@ def test_a_unigram_model_with_the_usual_normaliser_gives_the_librarys_ids(spark,
     chance, letters = random.Random(0), "▁aehinorst.,"
     texts = sorted({*letters, *("".join(chance.choices(letters[:9], k=chance.randrange(2, 5))) for _ in range(900))})
     pieces = [message_field(1, b"<unk>") + b"\x18\x02"]
-    pieces += [message_field(1, one.encode()) + struct.pack("<Bf", 0x15, -chance.randrange(20, 99) / 8) for one in texts]
+    for text in texts:
+        pieces.append(message_field(1, text.encode()) + struct.pack("<Bf", 0x15, -chance.randrange(20, 99) / 8))
     normalizer = SentencePieceNormalizer(
         rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
     )
-    model = b"".join(message_field(1, piece) for piece in pieces) + message_field(3, normalizer.serialized_normalizer_spec())
+    model = b"".join(message_field(1, piece) for piece in pieces)
+    model += message_field(3, normalizer.serialized_normalizer_spec())
     (tmp_path / "unigram.model").write_bytes(model)
 
     docs = [*ODD_TEXTS[1:-1], "  ｔｈｅ\tﬆone  ", *(doc["text"] for doc in table_rows(data_dir, "documents")[:100])]

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from filmlake.llm import queries
-from filmlake.llm.url_filter import TemplateSettings, is_thin, judge_urls
+from filmlake.llm import queries, url_filter
+from filmlake.llm.url_filter import is_thin, judge_urls
 from tests.llm.support import runs_python, table_rows, with_clashing_columns
 from tests.support import tuples, values, write_rows
 
@@ -37,9 +40,74 @@ def plain_rule(url: str | None) -> tuple:
     return host, path, max(fitting, key=lambda rule: len(rule.name), default=None)
 
 
+def plain_templates(pages: list[tuple[int, list[str], bool | None]], node: str = "") -> dict[int, str]:
+    """The template of each (id, segments, label) of one host, by recursion over a tree in memory."""
+    children, bands = defaultdict(list), defaultdict(list)
+    for page_id, segments, label in pages:
+        children[segments[0].replace("*", "\\*") if segments else None].append((page_id, segments[1:], label))
+    found = {page[0]: node for page in children.pop(None, [])}
+
+    def labels(*names: str) -> list[bool]:
+        return [label for name in names for *_, label in children[name] if label is not None]
+
+    for name in children:
+        if len(labels(name)) >= 5:
+            bands[20 * sum(labels(name)) // len(labels(name))].append(name)
+    runs = []
+    for _, names in sorted(bands.items()):
+        one, other = labels(*names), labels(*runs[-1]) if runs else []
+        share = sum(one + other) / len(one + other)
+        error = runs and (share * (1 - share) * (1 / len(one) + 1 / len(other))) ** 0.5
+        alike = runs and abs(sum(one) / len(one) - sum(other) / len(other)) <= 1.96 * error
+        runs.append(runs.pop() + names if alike else names)
+    leaders = [max((len(labels(name)), sum(labels(name)), name) for name in run)[2] for run in runs]
+    general = {name: f"~{leader}" for run, leader in zip(runs, leaders) for name in run if len(run) > 1}
+    if len(rare := [name for name in children if len(children[name]) < 3]) >= 8:
+        general |= dict.fromkeys(rare, "*")
+    merged = defaultdict(list)
+    for name, below in children.items():
+        merged[general.get(name, name)] += below
+    for name, below in merged.items():
+        found |= plain_templates(below, f"{node}/{name}")
+    return found
+
+
+def test_templates_and_purities_equal_a_plain_tree(spark):
+    chance, shares = random.Random(2), {"news": 0.05, "sport": 0.1, "ads": 0.9, "win": 1, "*": 0.5, "": 0.6}
+    pages = []
+    for number in range(1_500):
+        segments = [chance.choice([*shares, "".join(chance.choices("xyzw", k=4))]) for _ in range(chance.randrange(4))]
+        bad = chance.random() < shares.get([None, *segments][-1], 0.3)
+        pages.append((number, segments, chance.choice([bad, bad, None])))
+    templates = plain_templates(pages)
+
+    def smoothed(template: str | None, prior: float) -> float:
+        labels = [label for page_id, _, label in pages if label is not None and template in (None, templates[page_id])]
+        return (sum(labels) + 2 * prior) / (len(labels) + 2)
+
+    rows = [(page_id, "/".join(["http://a.org", *segments]), label) for page_id, segments, label in pages]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), F.col("bad"))
+    purities = {one: pytest.approx(smoothed(one, smoothed(None, 0.1))) for one in set(templates.values())}
+    expected = [(page_id, template, purities[template]) for page_id, template in sorted(templates.items())]
+    assert tuples(judged, "page_id", "template", "purity") == expected
+
+
+def test_the_query_blocks_unlabelled_pages_of_deep_bad_branches_on_a_neutral_host(spark, tmp_path, monkeypatch):
+    # These pages are made up for this test. No bad branch has enough labels to be rejected alone.
+    site, prose, passes, descend = "http://shop.example.org" + "/a" * 300, "calm report " * 50, [], url_filter._descend
+    content = {"news": [prose] * 60, "win": [prose + "Casino!"] * 5, "deal": ["<p>Buy</p>"] * 5, "free": [""] * 5}
+    pages = [{"url": f"{site}/{name}/{n}", "html": html} for name in content for n, html in enumerate(content[name])]
+    pages += [{"url": "http://shop.example.org" + "/a" * depth, "html": prose} for depth in range(300)]
+    pages += [{"page_id": number, "url": f"{site}/{name}/99"} for number, name in enumerate(content)]
+    write_rows(tmp_path / "pages.parquet", "page_id long, url string, html string", pages)
+    monkeypatch.setattr(url_filter, "_descend", lambda *arguments: passes.append(1) or descend(*arguments))
+    judged = queries.filter_urls(spark, str(tmp_path)).dropna(subset="page_id")
+    assert values(judged, "verdict", by="page_id") == ["allow", "block", "block", "block"] and len(passes) == 1
+
+
 def test_the_query_applies_the_longest_rule(spark, data_dir, tmp_path):
     pages = table_rows(data_dir, "pages") + [{"page_id": -1 - n, "url": url} for n, url in enumerate(ODD_URLS)]
-    pages += [{"page_id": -100 - n, "url": f"http://big-casino.example.org/play/{n}"} for n in range(5)]
+    pages += [{"page_id": -100 - n, "url": f"http://big.example.org/play/{n}", "html": "poker"} for n in range(5)]
     write_rows(tmp_path / "pages.parquet", "page_id long, url string, html string", pages)
     result = queries.filter_urls(spark, str(tmp_path))
     found = tuples(result, "page_id", "host", "path", "rule", "verdict")
@@ -47,7 +115,7 @@ def test_the_query_applies_the_longest_rule(spark, data_dir, tmp_path):
     for page, (_, *judged, verdict) in zip(sorted(pages, key=lambda page: page["page_id"]), found):
         host, path, rule = plain_rule(page["url"])
         assert judged == [host, path, rule and rule.name]
-        if rule or set(re.split("[^a-z]+", host)).isdisjoint(queries.UNWANTED_HOST_WORDS):
+        if rule or set(re.split("[^a-z]+", page.get("html", ""))).isdisjoint(queries.UNWANTED_WORDS):
             assert verdict == (rule.verdict if rule else "allow")
     assert {verdict for page, *_, verdict in found if page <= -100} == {"block"}
 
@@ -67,7 +135,7 @@ def test_templates_generalise_merge_and_decide_for_unlabelled_pages(spark):
     rows = [(None, f"http://{url}", bad) for url, bad in labelled]
     rows += [(number, f"http://{url}", None) for number, url in enumerate(expected)]
     pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), "host", "label")
-    judged = judge_urls(pages, F.col("bad"), settings=TemplateSettings(levels=2))
+    judged = judge_urls(pages, F.col("bad"))
     found = tuples(judged, "page_id", "template", "verdict", "purity")
     assert len(found) == len(rows) and [row[1:3] for row in found[len(labelled) :]] == list(expected.values())
     assert found[len(labelled) + 1][3] == (10 + 2 * (12 + 2 * 0.1) / (34 + 2)) / (10 + 2)
