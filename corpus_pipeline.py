@@ -1,39 +1,53 @@
 """From raw documents to packed training sequences: drop toxic texts and near-duplicates, redact, and pack.
 
-A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Null texts count as empty, and no documents give no rows.
+A stage takes the session, the documents that the stage before it kept, and the data folder. It needs ``doc_id`` and
+``text``, and all but the last return the columns that they were given, whatever their names. Texts are processed whole
+however long they are, null ones count as empty, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import pii, queries, simhash, toxicity
-from filmlake.runtime import Iterations, spread
+from filmlake.runtime import Iterations, scratch_path
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, trained on the folder's labels, does not take for toxic."""
+    """Keep the documents that a model, trained on the folder's labels, does not take for toxic, repeats included."""
     model = queries.toxicity_model(queries.read_table(spark, sf_dir, "documents"), sf_dir)
     return docs.where(toxicity.score(F.col("text"), model) < queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose SimHash fingerprints link up."""
+    """Keep the document with the smallest id of each group whose SimHash fingerprints link up, and it only once."""
     return simhash.drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, radius=queries.FINGERPRINT_RADIUS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its personal data replaced by tags and ``n_chars`` moved along with its length."""
+    """Keep every row, with its personal data replaced by tags and any ``n_chars`` moved along with its length."""
+    if "n_chars" not in docs.columns:
+        return pii.redact(docs)
     length = F.coalesce(F.length("text"), F.lit(0))
     redacted = pii.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
-    return queries.packed_pieces(spread(docs, "doc_id"))
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_dir: str | None = None) -> DataFrame:
+    """Write the training sequences, and return the place of each piece in them. A repeated row is packed each time.
+
+    ``sequences_dir`` must not exist yet. By default it is a new folder ``sequences-...`` in the shared scratch space.
+    """
+    sequences, folder = queries.training_sequences(docs), sequences_dir or scratch_path(spark, "sequences")
+    sequences.write.parquet(folder)
+    log.info("The training sequences are in %s", folder)
+    written = spark.read.schema(sequences.schema).parquet(folder)
+    return written.select("sequence_id", F.inline("pieces")).select(*queries.PIECE_COLUMNS)
 
 
 STAGES = [
@@ -44,9 +58,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, sequences_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs, results = queries.read_table(spark, sf_dir, "documents"), Iterations()
     for _, stage in STAGES:
-        docs = results.replace(stage(spark, docs, sf_dir))
+        options = {"sequences_dir": sequences_dir} if stage is pack else {}
+        docs = results.replace(stage(spark, docs, sf_dir, **options))
     return docs
