@@ -168,7 +168,8 @@ class Bronze:
         count, first, last = rows.agg(F.count("seq"), F.min("seq"), F.max("seq")).first()
         spacing = (last - first) // count + 1 if count else 1
         draft.drop(SUPERSEDED)
-        draft.marks = {"last_seq": last or 0, "block_bits": self._block_bits(spacing), "traced_since": draft.number}
+        draft.marks = {"first_seq": first or 0, "last_seq": last or 0, "traced_since": draft.number}
+        draft.marks["block_bits"] = self._block_bits(spacing)
 
     def _block_bits(self, spacing: int) -> int:
         """Blocks are widened by the gaps between seqs, so that sparse numbers do not make a folder for each row."""
@@ -176,7 +177,9 @@ class Bronze:
 
 
 def _block(marks: Marks) -> Column:
-    return F.shiftright("seq", marks.get("block_bits", 63))
+    """Blocks count from the first seq. Both are halved before the subtraction, which therefore cannot overflow."""
+    distance = F.shiftright("seq", 1) - marks.get("first_seq", 0) // 2
+    return F.shiftright(distance, max(marks.get("block_bits", 63) - 1, 0))
 
 
 def _rewrite_rows(draft: Draft, old: DataFrame, new: DataFrame | None, needed_since: int | None) -> int:

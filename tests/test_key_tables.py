@@ -115,5 +115,5 @@ def test_sparse_and_negative_seqs_do_not_make_a_folder_each(spark, lake):
     seqs = [-(2**62), -1, *range(0, 2**62, 2**56)]
     lake.bronze.replace(frame(spark, "bronze_movies", [film(seq, str(seq)) for seq in seqs]))
     refresh.catch_up(lake, [KEYS])
-    assert len(lake.bronze.read().inputFiles()) == 2
+    assert len(lake.bronze.read().inputFiles()) == 1
     assert tuples(look_up(lake, requests.lookup_request(spark, "-1")).select("record.*"), "seq") == [(-1,)]
