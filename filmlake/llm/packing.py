@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmlake.llm.tasks import map_groups, small_batches
+from filmlake.llm.tasks import REMEMBERED_WORDS, map_groups, small_batches
 from filmlake.llm.tokens import ID_BYTES, packed, shared_encoder
 from filmlake.operators.keyed import lookup
 from filmlake.runtime import materialize
@@ -230,13 +230,15 @@ def pack_in_place(
     text_column: str = "text",
     prompt_column: str | None = None,
     pool_pieces: int = 2048,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """`cut_pieces` and `place_pieces` for a stored table, with pools of consecutive pieces. Ties go to the earlier one.
 
     Given a ``pad_id``, it goes on to the rows of `assemble_sequences`, each of which also lists its ``pieces`` with the
     CRC-32 of their ids. No id can be hot, since none is shuffled, but the sequences depend on how the table is split.
+    Fewer ``remembered_words`` cost time and save memory in each worker; the result is the same.
     """
-    encode, names = shared_encoder(examples.sparkSession, tokenizer_file), {"id": id_column}
+    encode, names = shared_encoder(examples.sparkSession, tokenizer_file, remembered_words), {"id": id_column}
     listed = ", ".join(f"`{name}`: long" for name in (id_column, *_LISTED, "ids_crc32"))
     of_sequences = StructType.fromDDL(f"{_SEQUENCES}, pieces array<struct<{listed}>>")
 
@@ -257,6 +259,7 @@ def pack_in_place(
             placed = _placed(pool, limits, first_sequence)
             first_sequence = placed["sequence_id"][-1].as_py() + 1
             yield from placed.to_batches() if pad_id is None else assembled(placed)
+            pa.default_memory_pool().release_unused()
 
     # Each task leaves one sequence partly empty, so none is given less than a pool.
     rows = _texts(examples, id_column, text_column, prompt_column).coalesce(max(examples.count() // pool_pieces, 1))

@@ -46,6 +46,8 @@ SHARDS, ROW_OVERHEAD_BYTES = 24, 8
 SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=256, loss_tokens=4096, cut_to_fill=True)
 PACKING_TOKENIZER, END_OF_DOCUMENT_ID, PAD_ID = "word_bpe_49k.json", 2, 0
 PIECE_COLUMNS = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
+# As the last stage of a pipeline, packing shares its executors with the idle workers of all stages before it.
+_SPARING_MEMORY = {"remembered_words": 80_000}
 PIECE_MODEL = "piece_bpe_32k.model"
 BASE_PII_KINDS = "email", "ip", "card", "phone"
 BEST_FIT_TOKENS, BEST_FIT_TOKENIZER, BEST_FIT_END_ID = 2048, "byte_bpe_50k.json", 0
@@ -77,7 +79,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequences that `pack_documents` describes, with their ids and the list of their pieces."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    return packing.pack_in_place(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS, PAD_ID)
+    return packing.pack_in_place(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS, PAD_ID, **_SPARING_MEMORY)
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

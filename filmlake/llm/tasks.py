@@ -9,15 +9,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.runtime import partition_count
 
-# So many remembered words take about 100 MB.
-_REMEMBERED_WORDS = 690_000
+# So many remembered words take about 150 MB.
+REMEMBERED_WORDS = 690_000
 # In scripts without spaces a word can be a whole text.
 _LONGEST_REMEMBERED = 48
 _SLICE_BYTES = 2**21
+_TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
 
 
 class Memo(dict):
@@ -26,7 +27,7 @@ class Memo(dict):
     When full it forgets the latest quarter, as the arguments that were met first are the common ones.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], size: int = _REMEMBERED_WORDS):
+    def __init__(self, compute: Callable[[Any], Any], size: int = REMEMBERED_WORDS):
         self._compute = compute
         self._size = size
 
@@ -40,6 +41,16 @@ class Memo(dict):
         return value
 
 
+def use_small_text_batches(spark: SparkSession) -> None:
+    """Have the session read and hand over texts a few megabytes at a time, unless it has chosen its own batch sizes.
+
+    Spark's defaults suit narrow rows. With whole documents, each task and worker holds several buffers of 64 MB.
+    """
+    for setting, value in _TEXT_BATCHES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about 2 MB, for work that makes several times as much of them."""
     for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from filmlake.llm.byte_level import accelerated
-from filmlake.llm.tasks import Memo
+from filmlake.llm.tasks import REMEMBERED_WORDS, Memo
 
 ID_BYTES = 4
 
@@ -24,7 +24,9 @@ _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
 _SPACED_WORDS = " It's  two\twords,\n\nor 30\r\nmore.\x0bAnd\x0cmore "
 
 
-def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[bytes], bytes]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_file: str, remembered_words: int = REMEMBERED_WORDS
+) -> Callable[[bytes], bytes]:
     """The `text_encoder` of a file, for use inside tasks.
 
     It is built on first use and kept with the broadcast of the file. A Python worker holds that until it turns to
@@ -34,13 +36,13 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[bytes]
 
     def encode(text: bytes) -> bytes:
         if "encoder" not in (held := shared.value):
-            held["encoder"] = text_encoder(held["definition"])
+            held["encoder"] = text_encoder(held["definition"], remembered_words)
         return held["encoder"](text)
 
     return encode
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
+def text_encoder(definition: str, remembered_words: int = REMEMBERED_WORDS) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids as little-endian 32-bit numbers, without special tokens around them.
 
     ``definition`` is the tokenizer's JSON. If it drops white space, a text's ids are those of its words one after
@@ -56,7 +58,7 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     sample = _SPACED_WORDS.encode()
     if encode(sample) != b"".join(map(encode, sample.split())):
         return accelerated(tokenizer, encode)
-    words = _word_ids(tokenizer, encode)
+    words = _word_ids(tokenizer, encode, remembered_words)
     return lambda text: b"".join(map(words.__getitem__, text.split()))
 
 
@@ -68,14 +70,14 @@ def _packed_ids(tokenizer: Tokenizer) -> list[bytes]:
     return [packed([number]) for number in range(max(tokenizer.get_vocab().values()) + 1)]
 
 
-def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
+def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes], size: int) -> Memo:
     """The ids by word. Latin letters go straight to the tokenizer's model, as preparing a word costs more than that.
 
     The tokenizer is first asked whether it ignores case, prepares letters one by one and parts them from marks. Then
     ``Word,`` is also merged only once, together with ``word``.
     """
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return Memo(encode)
+        return Memo(encode, size)
 
     def prepared(text: str) -> list[str]:
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
@@ -83,9 +85,9 @@ def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
     spelling = {ord(letter): "".join(prepared(letter.lower())) for letter in _LATIN_LETTERS}
     run = _LATIN_LETTERS + _LATIN_LETTERS[::-1]
     if any(prepared(run + mark) != [run.translate(spelling), mark] for mark in _MARKS):
-        return Memo(encode)
+        return Memo(encode, size)
     if any(set(added.content) <= set(run + _MARKS) for added in tokenizer.get_added_tokens_decoder().values()):
-        return Memo(encode)
+        return Memo(encode, size)
     merge, as_bytes = tokenizer.model.tokenize, _packed_ids(tokenizer)
     keeps_ascii = ascii_lowercase.translate(spelling) == ascii_lowercase
 
@@ -102,6 +104,6 @@ def _word_ids(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Memo:
         return b"".join([as_bytes[token.id] for token in merge(plain[1].translate(spelling))])
 
     # A weak reference lets the words go with their encoder, without waiting for the cycle collector.
-    memo = Memo(encode_word)
+    memo = Memo(encode_word, size)
     words = weakref.proxy(memo)
     return memo
