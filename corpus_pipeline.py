@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. It needs ``doc_id`` and
 ``text``, and all but the last return the columns that they were given, whatever their names. Texts are processed whole
-however long they are, null ones count as empty, and no documents give no rows.
+however long they are, null ones count as empty, and no documents give no rows. Where the session has not set its batch
+sizes, the stages lower them to suit whole documents.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import pii, queries, simhash, toxicity
+from filmlake.llm.tasks import use_small_text_batches
 from filmlake.runtime import Iterations, scratch_path
 
 log = logging.getLogger(__name__)
@@ -20,12 +22,14 @@ log = logging.getLogger(__name__)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model, trained on the folder's labels, does not take for toxic, repeats included."""
+    use_small_text_batches(spark)
     model = queries.toxicity_model(queries.read_table(spark, sf_dir, "documents"), sf_dir)
     return docs.where(toxicity.score(F.col("text"), model) < queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose SimHash fingerprints link up, and it only once."""
+    use_small_text_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, radius=queries.FINGERPRINT_RADIUS)
 
 
@@ -43,6 +47,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_dir: str |
 
     ``sequences_dir`` must not exist yet. By default it is a new folder ``sequences-...`` in the shared scratch space.
     """
+    use_small_text_batches(spark)
     sequences, folder = queries.training_sequences(docs), sequences_dir or scratch_path(spark, "sequences")
     sequences.write.parquet(folder)
     log.info("The training sequences are in %s", folder)
