@@ -27,7 +27,7 @@ from filmlake.operators.ordering import number_rows
 from filmlake.runtime import in_parallel, materialize
 from filmlake.sources.bulk import OVERLONG
 from filmlake.sources.lake import Lake
-from filmlake.sources.uploads import read_uploads
+from filmlake.sources.uploads import Uploads, read_uploads
 
 log = logging.getLogger(__name__)
 
@@ -112,12 +112,6 @@ def load_batches(
     return replace(result, refused=refused)
 
 
-def read_files(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The verdict on each upload, and the cleaned records of those that can be loaded."""
-    stored = materialize(clean_records(records.file_records(records.check_files(pieces), keep_files=True)))
-    return records.file_verdicts(stored), stored.where(F.isnotnull("record_no"))
-
-
 def load_files(lake: Lake, folder: str, **options: Any) -> Load:
     """`load_uploads` for the files of a landing folder."""
     return load_uploads(lake, read_uploads(lake.spark, folder), **options)
@@ -125,17 +119,17 @@ def load_files(lake: Lake, folder: str, **options: Any) -> Load:
 
 def load_uploads(
     lake: Lake,
-    pieces: DataFrame,
+    uploads: Uploads,
     *,
     first_only: bool = False,
     refresh: Sequence[str] = LAYERS,
     now: datetime | None = None,
 ) -> Load:
-    """Load CSV and JSON files, given as the pieces of `filmlake.operators.framing`, each by its own columns.
+    """Load the records of CSV and JSON files. Each file is one load.
 
     A file that cannot be loaded stops nothing. It is listed with the reason in the report ``refused_files``.
     """
-    files, cleaned = read_files(pieces)
+    files, cleaned = uploads.files, materialize(clean_records(uploads.records))
     refused = files.where(F.col("verdict") != records.OK).select(*FILE_ORDER, F.col("verdict").alias("reason"))
     result, _ = in_parallel(
         lake.spark,

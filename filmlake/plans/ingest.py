@@ -10,7 +10,6 @@ from filmlake.jobs import load
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators import admission, cleaning, records
 from filmlake.operators.extras import extra_cells
-from filmlake.operators.framing import pieces_of
 from filmlake.operators.keyed import last_per_key
 from filmlake.plans.staging import SERVED_LAYERS, lake_and_uploads, landed_uploads, spread_bronze, stocked_lake
 from filmlake.runtime import spread
@@ -22,12 +21,12 @@ from filmlake.sources.uploads import read_uploads
 
 def check_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's type, whether it can be loaded or why not, and its number of records."""
-    checked = records.check_files(pieces_of(read_input(spark, data_dir, "upload_files")))
-    return records.file_verdicts(checked).selectExpr("file_id", "file_type", "verdict AS status", "records")
+    files = read_uploads(spark, landed_uploads(spark, data_dir)).files
+    return files.selectExpr("file_id", "file_type", "verdict AS status", "records")
 
 
 def _uploaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    rows = records.file_records(records.check_files(read_uploads(spark, landed_uploads(spark, data_dir), [kind])))
+    rows = read_uploads(spark, landed_uploads(spark, data_dir), [kind]).records
     return rows.select("file_id", "record_no", *FILM_FIELDS)
 
 

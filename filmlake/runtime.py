@@ -120,6 +120,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the tasks of a file scan. Spark would give a task no more than 32 files, however small they are."""
+    return scan.coalesce(partition_count(scan.sparkSession))
+
+
 def gathered(rows: DataFrame, *by: str) -> DataFrame:
     """Prepare rows for writing, so that not every task leaves a tiny file, or one for each value of the ``by`` columns.
 

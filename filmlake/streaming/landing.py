@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.jobs.load import FILE_ORDER, append_unseen, read_files
+from filmlake.jobs.load import FILE_ORDER, append_unseen
 from filmlake.jobs.refresh import LAYERS, catch_up
 from filmlake.operators import records
 from filmlake.operators.admission import unseen_records
+from filmlake.operators.cleaning import clean_records
 from filmlake.operators.keyed import shared_keys
-from filmlake.runtime import in_parallel, partition_count, session_settings
+from filmlake.runtime import in_parallel, materialize, partition_count, session_settings
 from filmlake.sources.lake import Lake
 from filmlake.sources.uploads import empty_uploads, read_arrivals, stream_arrivals
 from filmlake.streaming.journal import Journal, Step
@@ -48,7 +49,8 @@ class LandingStream:
 
     def _load(self, step: Step) -> None:
         lake = self._lake
-        files, cleaned = read_files(read_arrivals(step.rows, self._folder))
+        files, arrived = read_arrivals(step.rows, self._folder)
+        cleaned = materialize(clean_records(arrived))
         last = lake.bronze.snapshot().last_seq
         last_before_step = step.at_first_attempt(last)
         loaded = append_unseen(lake, cleaned, FILE_ORDER, "record_no")

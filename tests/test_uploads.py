@@ -1,4 +1,4 @@
-"""Reading uploads record by record, from a table and from a landing folder. All broken files are made up."""
+"""Reading the uploads of a landing folder, each by its own columns. All broken files are made up."""
 
 from __future__ import annotations
 
@@ -7,15 +7,14 @@ import io
 import json
 import os
 import random
+from itertools import zip_longest
 
 import pytest
 
 from filmlake.jobs import load
 from filmlake.operators.extras import extra_cells, extra_keys
-from filmlake.operators.framing import pieces_of
-from filmlake.operators.records import check_files, file_records, file_verdicts
 from filmlake.runtime import session_settings
-from filmlake.sources import requests
+from filmlake.sources import csv_files, json_files, requests
 from filmlake.sources.uploads import land_uploads, read_uploads
 from filmlake.streaming.landing import LandingStream
 from tests import awkward
@@ -27,13 +26,18 @@ def uploads_of(spark, files: list[tuple[str, str]]):
     return frame(spark, "upload_files", rows)
 
 
-@pytest.fixture(params=["table", "folder"])
-def checked(request, spark, tmp_path):
+@pytest.fixture(params=["small files", "large files"])
+def either_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "_HARMLESS_BYTES", 0)
+
+
+@pytest.fixture
+def checked(spark, tmp_path, either_size):
     def check(files: list[tuple[str, str]]):
-        if request.param == "table":
-            return check_files(pieces_of(uploads_of(spark, files)))
         land_uploads(uploads_of(spark, files), str(tmp_path))
-        return check_files(read_uploads(spark, str(tmp_path)))
+        return read_uploads(spark, str(tmp_path))
 
     return check
 
@@ -54,30 +58,72 @@ def test_what_python_wrote_reads_back(checked):
         writer.writerows([table[0], *(row.values() for row in table)])
         files += [("a.csv", out.getvalue()), ("a.json", json.dumps(table, indent=chance.choice([None, 1])))]
         expected += [*({key: text or None for key, text in row.items()} for row in table), *table]
-    found = file_records(checked(files)).orderBy("file_id", "record_no").collect()
+    found = checked(files).records.orderBy("file_id", "record_no").collect()
     assert [{"name": row.name, "date": row.date_x, **row.extras} for row in found] == expected
 
 
+def test_csv_of_any_width_and_mix_of_line_ends_reads_back(spark, tmp_path):
+    chance, expected = random.Random(5), []
+
+    def line(cells: list[str]) -> str:
+        bare = [not set(cell) & set('",\r\n') and (cell or len(cells) > 1) and chance.random() < 0.7 for cell in cells]
+        texts = [cell if plain else '"' + cell.replace('"', '""') + '"' for cell, plain in zip(cells, bare)]
+        return ",".join(texts) + "".join(chance.choices(["\n", "\r\n"], k=chance.choice([1, 1, 2])))
+
+    def cell() -> str:
+        return "".join(chance.choices([*'"",\n\r\t \\#aé星\0\ufeff\uffff', "\r\n", "null"], k=chance.randrange(5)))
+
+    # The last file is several times as long as the parser's buffer.
+    shapes = [(width, 4) for width in (2, 3, 31, 32, 33, 63, 64) for _ in range(12)] + [(6, 120_000)]
+    for number, (width, length) in enumerate(shapes):
+        keys = ["name", "date", *map(str, range(width - 2))]
+        rows = [[cell() for _ in range(chance.choice([width, chance.randint(1, width)]))] for _ in range(length)]
+        text = chance.choice(["", "\ufeff", "\r\n"]) + "".join(map(line, [keys, *rows]))
+        (tmp_path / f"{number}__50% a+b.csv").write_bytes(chance.choice([text, text.rstrip("\r\n")]).encode())
+        for record_no, row in enumerate(rows, start=1):
+            expected.append((number, record_no, {key: text or None for key, text in zip_longest(keys, row)}))
+    records = read_uploads(spark, str(tmp_path)).records.select("file_id", "record_no", "name", "date_x", "extras")
+    found = sorted((*row[:2], {"name": row.name, "date": row.date_x, **row.extras}) for row in records.collect())
+    assert [pair for pair in zip_longest(found, expected) if pair[0] != pair[1]][:3] == []
+
+
+def test_stray_quotes_lose_no_cell(spark, tmp_path):
+    (tmp_path / "1__a.csv").write_text('name,date,genre\n5" nails,3" screws,Drama\n"The" End,x,Crime\n')
+    found = tuples(read_uploads(spark, str(tmp_path)).records, "record_no", "name", "date_x", "genre")
+    assert found == [(1, '5" nails', '3" screws', "Drama"), (2, '"The" End', "x", "Crime")]
+
+
+def test_other_encodings_and_endless_rows_stop_no_other_file(spark, tmp_path, either_size):
+    (tmp_path / "1__a.csv").write_bytes("name,date\né,x\n".encode("latin-1"))
+    (tmp_path / "2__a.json").write_bytes('{"name": "é", "date": "x"}'.encode("latin-1"))
+    (tmp_path / "3__a.csv").write_text("name,date\n" + "," * 50_000)
+    (tmp_path / "4__a.csv").write_text("name,date\n" + '"\n",' * 60_000)
+    (tmp_path / "5__a.csv").write_text("name,date\nGood,x\n")
+    files, records = read_uploads(spark, str(tmp_path))
+    assert values(files, "verdict", by="file_id") == ["unreadable"] * 4 + ["ok"]
+    assert tuples(records, "file_id", "name") == [(5, "Good")]
+
+
 def test_broken_files_are_unreadable(checked):
     files = [("a.csv", text) for text in ("", "\r\n\n", 'a\n"b', "a\nb,c", "a,b\nc,d,", "\N{BYTE ORDER MARK}")]
     files += [("a.json", text) for text in awkward.BROKEN_JSON]
-    verdicts = values(file_verdicts(checked(files)), "verdict", by="file_id")
+    verdicts = values(checked(files).files, "verdict", by="file_id")
     assert dict(zip(files, verdicts, strict=True)) == dict.fromkeys(files, "unreadable")
 
 
 def test_bare_nan_and_infinity_are_missing_and_nested_values_are_text(checked):
     text = '{"name": "NaN", "date": NaN, "score": -Infinity, "revenue": -1, "budget_x": Infinity, "more": {"a": [{}]}}'
-    (row,) = file_records(checked([("a.json", text)])).collect()
+    (row,) = checked([("a.json", text)]).records.collect()
     assert (row.name, row.date_x, row.score, row.revenue, row.budget_x) == ("NaN", None, None, "-1", None)
     assert row.extras == {"more": '{"a":[{}]}'}
 
 
-def test_a_file_that_many_tasks_scan_keeps_its_records_in_order(spark, tmp_path):
+def test_a_file_that_many_tasks_scan_keeps_its_records_in_order(spark, tmp_path, either_size):
     names = [f"line {number}\nand }} more" for number in range(2_000)]
     (tmp_path / "1__a.csv").write_text("name,date\n" + "".join(f'"{name}",x\n' for name in names))
     (tmp_path / "2__a.json").write_text(json.dumps([{"name": name, "date": "x"} for name in names]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        records = tuples(file_records(check_files(read_uploads(spark, str(tmp_path)))), "file_id", "record_no", "name")
+        records = tuples(read_uploads(spark, str(tmp_path)).records, "file_id", "record_no", "name")
     assert [name for *_, name in records] == names * 2
 
 
@@ -85,14 +131,14 @@ def test_any_name_comes_back_from_the_landing_folder(spark, tmp_path):
     names, folder = [*awkward.FILES, "星" * 2_000 + ".csv"], str(tmp_path / "a landing folder")
     for _ in range(2):
         land_uploads(uploads_of(spark, [(name, awkward.FILES.get(name, "x")) for name in names]), folder)
-    assert values(file_verdicts(check_files(read_uploads(spark, folder))), "file_name", by="file_id") == names
+    assert values(read_uploads(spark, folder).files, "file_name", by="file_id") == names
 
 
 def test_unnumbered_uploads_are_ordered_by_modification_time(spark, tmp_path):
     for name, second in (("b 50%.csv", 1_000), ("a+b.json", 2_000), (".draft", 3_000)):
         (tmp_path / name).write_text("x")
         os.utime(tmp_path / name, (second, second))
-    verdicts = file_verdicts(check_files(read_uploads(spark, str(tmp_path))))
+    verdicts = read_uploads(spark, str(tmp_path)).files
     assert values(verdicts, "file_name", by="file_id") == ["b 50%.csv", "a+b.json"]
 
 
