@@ -7,6 +7,7 @@ import io
 import json
 import os
 import random
+import re
 from itertools import zip_longest
 
 import pytest
@@ -18,6 +19,7 @@ from filmlake.sources import csv_files, json_files, requests
 from filmlake.sources.uploads import land_uploads, read_uploads
 from filmlake.streaming.landing import LandingStream
 from tests import awkward
+from tests.executions import executed_plans
 from tests.support import frame, record, tuples, values
 
 
@@ -127,6 +129,18 @@ def test_a_file_that_many_tasks_scan_keeps_its_records_in_order(spark, tmp_path,
     assert [name for *_, name in records] == names * 2
 
 
+def test_no_cell_of_an_upload_is_shuffled_and_each_file_is_parsed_once(spark, tmp_path):
+    chance = random.Random(1)
+    (tmp_path / "1__a.csv").write_text("name,date\n" + "".join(f"{chance.random()},x\n" for _ in range(50_000)))
+    (tmp_path / "2__a.json").write_text(json.dumps([{"name": chance.random(), "date": "x"} for _ in range(50_000)]))
+    # The rows are too large to broadcast under this threshold, and the tables of files are not.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), executed_plans(spark) as plans:
+        assert len(read_uploads(spark, str(tmp_path)).records.toArrow()) == 100_000
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    assert shuffled and not re.search(r"\b(cells|value|text|name)#", " ".join(shuffled))
+    assert sum("Scan csv" in plan for plan in plans) == 1 == sum("from_json" in plan for plan in plans)
+
+
 def test_any_name_comes_back_from_the_landing_folder(spark, tmp_path):
     names, folder = [*awkward.FILES, "星" * 2_000 + ".csv"], str(tmp_path / "a landing folder")
     for _ in range(2):
