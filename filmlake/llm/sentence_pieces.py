@@ -37,6 +37,8 @@ UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 2**20
 _SPACED_WORD = re.compile(" *+[^ ]+| +")
+_WORD_END = re.compile(r"(?<=[^ ]) |\Z")
+_STRETCH_CHARACTERS = 2**14
 # A text that any normaliser would change.
 _UNTIDY_TEXT = " Two  Words\t\N{LATIN SMALL LIGATURE FI} ée\N{COMBINING ACUTE ACCENT} "
 
@@ -221,6 +223,15 @@ def _path_to(place: int, steps: list[_Edge]) -> bytes:
     return b"".join(ids[::-1])
 
 
+def word_stretches(text: str, characters: int = _STRETCH_CHARACTERS) -> Iterator[list[str]]:
+    """All words of a text, each with the spaces before it, in lists that end with the first word past ``characters``."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + characters).start()
+        yield _SPACED_WORD.findall(text, start, end)
+        start = end
+
+
 class _Codec:
     """Encodes and decodes Arrow columns.
 
@@ -245,7 +256,7 @@ class _Codec:
         if self._words is None:
             encoded = self._search(text)
         else:
-            encoded = b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(text)))
+            encoded = b"".join([b"".join(map(self._words.__getitem__, words)) for words in word_stretches(text)])
         if self._has_bytes:
             return encoded
         ids = np.frombuffer(encoded, "<i4")

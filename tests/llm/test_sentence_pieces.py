@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import struct
 
 import numpy as np
@@ -40,6 +41,15 @@ def test_streaming_finds_the_path_of_the_whole_lattice_ties_included(seed):
         assert streamed(Vocabulary(pieces, [], {}, 99), text) == whole_lattice(pieces, text)[1]
 
 
+@pytest.mark.parametrize("characters", [1, 2, 7, 50])
+def test_words_come_in_short_stretches_and_none_is_cut(characters):
+    chance = random.Random(characters)
+    for text in ("", " ", "a", *("".join(chance.choices("ab\n  ", k=200)) for _ in range(50))):
+        stretches = list(sentence_pieces.word_stretches(text, characters))
+        assert [word for words in stretches for word in words] == re.findall(" *[^ ]+| +", text)
+        assert all(len("".join(words[:-1])) < characters for words in stretches)
+
+
 def test_without_byte_pieces_a_strange_character_is_unknown():
     assert streamed(Vocabulary({"a": (1, -1.5)}, [], {}, 0), "aéa") == [1, 0, 1]
 
