@@ -37,13 +37,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, group_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     The result survives lost executors and has no lineage. As Parquet it is also pruned by column and has
-    a true size, from which Spark decides whether it may be broadcast.
+    a true size, from which Spark decides whether it may be broadcast. Small row groups, of ``group_bytes``,
+    let many tasks read what one has written.
     """
-    return Iterations().store(rows)
+    return Iterations().store(rows, group_bytes)
 
 
 class Iterations:
@@ -53,9 +54,10 @@ class Iterations:
         self._folders: list[str] = []
         self._reader: DataFrameReader | None = None
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, group_bytes: int | None = None) -> DataFrame:
         folder = scratch_path(rows.sparkSession, "rows")
-        rows.write.parquet(folder)
+        options = {"parquet.block.size": group_bytes} if group_bytes else {}
+        rows.write.options(**options).parquet(folder)
         self._folders.append(folder)
         _temporary_folders.get([]).append(folder)
         self._reader = rows.sparkSession.read.schema(rows.schema)
