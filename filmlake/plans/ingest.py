@@ -21,7 +21,7 @@ from filmlake.sources.uploads import read_uploads
 
 def check_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's type, whether it can be loaded or why not, and its number of records."""
-    files = read_uploads(spark, landed_uploads(spark, data_dir)).files
+    files = records.check_uploads(read_input(spark, data_dir, "upload_files"))
     return files.selectExpr("file_id", "file_type", "verdict AS status", "records")
 
 

@@ -14,6 +14,7 @@ import pytest
 
 from filmlake.jobs import load
 from filmlake.operators.extras import extra_cells, extra_keys
+from filmlake.operators.records import check_uploads
 from filmlake.runtime import session_settings
 from filmlake.sources import csv_files, json_files, requests
 from filmlake.sources.uploads import land_uploads, read_uploads
@@ -37,9 +38,13 @@ def either_size(request, monkeypatch):
 
 @pytest.fixture
 def checked(spark, tmp_path, either_size):
+    """Lands and reads files, which must get the same verdicts while they still wait in a table."""
+
     def check(files: list[tuple[str, str]]):
         land_uploads(uploads_of(spark, files), str(tmp_path))
-        return read_uploads(spark, str(tmp_path))
+        landed, waiting = read_uploads(spark, str(tmp_path)), check_uploads(uploads_of(spark, files))
+        assert tuples(waiting, *landed.files.columns) == tuples(landed.files, *landed.files.columns)
+        return landed
 
     return check
 
@@ -113,6 +118,12 @@ def test_broken_files_are_unreadable(checked):
     assert dict(zip(files, verdicts, strict=True)) == dict.fromkeys(files, "unreadable")
 
 
+def test_awkward_files_are_judged_alike_before_and_after_landing(checked):
+    headers = '"name","date"\r\n\r\n""', '"x,name,y",date\n1', 'name,"date\r"\n1', 'name,date\n5" x,y\n3" z,'
+    files = checked([*(("a.csv", text) for text in headers), *awkward.FILES.items()]).files
+    assert values(files, "verdict", by="file_id")[:4] == ["ok", "missing_columns", "missing_columns", "ok"]
+
+
 def test_bare_nan_and_infinity_are_missing_and_nested_values_are_text(checked):
     text = '{"name": "NaN", "date": NaN, "score": -Infinity, "revenue": -1, "budget_x": Infinity, "more": {"a": [{}]}}'
     (row,) = checked([("a.json", text)]).records.collect()
