@@ -224,7 +224,7 @@ def _path_to(place: int, steps: list[_Edge]) -> bytes:
 
 
 def word_stretches(text: str, characters: int = _STRETCH_CHARACTERS) -> Iterator[list[str]]:
-    """All words of a text, each with the spaces before it, in lists that end with the first word past ``characters``."""
+    """All words of a text, each with the spaces before it, in lists of about so many ``characters``."""
     start = 0
     while start < len(text):
         end = _WORD_END.search(text, start + characters).start()
