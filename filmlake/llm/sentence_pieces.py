@@ -299,14 +299,18 @@ def decode(encoded: DataFrame, model_file: str, id_column: str = "doc_id", ids_c
 
 
 def _convert(rows: DataFrame, model_file: str, convert: Callable[[_Codec, pa.Array], dict], columns: str) -> DataFrame:
-    """The first column of ``rows``, and what ``convert`` makes of the second."""
-    vocabulary = rows.sparkSession.sparkContext.broadcast(vars(Vocabulary.read(model_file)))
+    """The first column of ``rows``, and what ``convert`` makes of the second.
+
+    The codec is kept with the broadcast vocabulary, so a worker's next task starts with the lattice steps and words
+    that its last one has learned.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({"vocabulary": vars(Vocabulary.read(model_file))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in small_batches(batches):
-            codec = codec or _Codec(Vocabulary(**vocabulary.value))
-            yield pa.record_batch({"id": batch["id"], **convert(codec, batch["value"])})
+            if "codec" not in (held := shared.value):
+                held["codec"] = _Codec(Vocabulary(**held["vocabulary"]))
+            yield pa.record_batch({"id": batch["id"], **convert(held["codec"], batch["value"])})
 
     converted = rows.toDF("id", "value").mapInArrow(run, f"id {rows.dtypes[0][1]}, {columns}")
     return converted.withColumnRenamed("id", rows.columns[0])
