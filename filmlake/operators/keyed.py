@@ -6,6 +6,7 @@ below the session's threshold, and otherwise shuffles both sides and splits the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -20,6 +21,7 @@ MAX_PUSHED_VALUES = 5_000
 FEW_KEYS = 200
 # A salted join copies its table up to this many times. Adaptive execution splits what is still too large.
 _MOST_SALTS = 64
+_PLAIN_TEXT = re.compile("[A-Za-z0-9 -]*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -84,9 +86,15 @@ def is_among(column: str, values: list | None) -> Column:
     """The condition of `narrowed_to`, which is always true if the values are too many."""
     if values is None:
         return F.lit(True)
-    # Written as hex, any text is a safe literal, and the whole list takes one call to the JVM.
-    literals = [f"CAST(X'{one.encode().hex()}' AS STRING)" if isinstance(one, str) else f"{one}L" for one in values]
-    return F.expr(f"{column} IN ({', '.join(literals or ['NULL'])})")
+    # As SQL, the whole list takes one call to the JVM.
+    return F.expr(f"{column} IN ({', '.join(map(_literal, values)) or 'NULL'})")
+
+
+def _literal(value: str | int) -> str:
+    """Hex makes any text a safe literal, but takes Spark much longer to parse and fold than a plain one."""
+    if not isinstance(value, str):
+        return f"{value}L"
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
 def _pick_per_key(rows: DataFrame, key: str, order: str, pick) -> DataFrame:
