@@ -36,10 +36,10 @@ def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: D
     spark = bronze.sparkSession
     entries = materialize(_change_entries(updates, deletes))
     log = _merge_log(creates, entries)
-    rows = _candidate_rows(bronze, creates, log)
+    stored, created = bronze.withColumn("_step", F.lit(0)), _created_rows(creates, log)
 
     mentioned = entries.select("uuid").union(creates.select("uuid"))
-    starts = materialize(with_key_in(starting_states(rows), mentioned, "uuid"))
+    starts = materialize(with_key_in(starting_states(_by_cohort(stored, created)), mentioned, "uuid"))
     moves, settings = in_parallel(spark, lambda: trace_moves(starts, log), lambda: _settings_in_force(log))
     states = starts.withColumn("deleted", F.lit(False)).unionByName(moves.drop("left_uuid", "left_since"))
     ends = materialize(last_per_key(states, "cohort", "since"))
@@ -51,7 +51,8 @@ def replay(bronze: DataFrame, creates: DataFrame, updates: DataFrame, deletes: D
         lambda: _refused_insertions(stays, log),
         lambda: materialize(endings.join(_last_settings(stays, settings, log), "cohort", "left")),
     )
-    return _final_rows(lookup(rows.select("*", _insertion()), refused, "insertion", "left_anti"), fates)
+    inserted = lookup(_by_cohort(created).select("row", _insertion()), refused, "insertion", "left_anti")
+    return _final_rows(_by_cohort(stored, inserted.select("row.*")), fates)
 
 
 def _change_entries(updates: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -68,14 +69,17 @@ def _merge_log(creates: DataFrame, entries: DataFrame) -> Log:
     return Log.of(steps.withColumn("deletes", F.col("operation") == _DELETE), ["received_at", *request, "ordinal"])
 
 
-def _candidate_rows(bronze: DataFrame, creates: DataFrame, log: Log) -> DataFrame:
-    """Stored rows and all records that ask to be inserted, as their cohort and the whole row."""
+def _created_rows(creates: DataFrame, log: Log) -> DataFrame:
+    """All records that ask to be inserted, with the step of their request."""
     steps = log.entries.where(F.col("operation") == _CREATE).select("request_id", "step")
-    created = lookup(creates, steps, "request_id").selectExpr(
+    return lookup(creates, steps, "request_id").selectExpr(
         "request_id AS _request_id", "record_no AS _record_no", "step AS _step", "uuid", *FILM_FIELDS
     )
-    rows = union_all([bronze.withColumn("_step", F.lit(0)), created])
-    return rows.select(cohort(F.col("_step")), F.struct("*").alias("row"))
+
+
+def _by_cohort(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables as their cohort and the whole row."""
+    return union_all(tables).select(cohort(F.col("_step")), F.struct("*").alias("row"))
 
 
 def _stays(moves: DataFrame, ends: DataFrame, log: Log) -> DataFrame:
