@@ -74,14 +74,14 @@ def _as_stored(lake: Lake, loaded: load.Load, *origin: str) -> DataFrame:
 
 def seed_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into bronze and return the rows that this adds."""
-    lake, folder = lake_and_uploads(spark, data_dir)
-    return _as_stored(lake, load.load_files(lake, folder, refresh=()), "file_id", "record_no")
+    lake, uploads = lake_and_uploads(spark, data_dir)
+    return _as_stored(lake, load.load_uploads(lake, uploads, refresh=()), "file_id", "record_no")
 
 
 def append_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads and return the cells of the columns by which bronze grew."""
-    lake, folder = lake_and_uploads(spark, data_dir)
-    origins = load.load_files(lake, folder, refresh=()).added.select("seq", "file_id", "record_no")
+    lake, uploads = lake_and_uploads(spark, data_dir)
+    origins = load.load_uploads(lake, uploads, refresh=()).added.select("seq", "file_id", "record_no")
     return origins.join(extra_cells(lake.bronze.read()), "seq").drop("seq")
 
 

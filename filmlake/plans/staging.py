@@ -17,7 +17,7 @@ from filmlake.sources.editions import Draft
 from filmlake.sources.inputs import input_path, read_bronze, read_input, stream_input
 from filmlake.sources.lake import Lake
 from filmlake.sources.table import TableSet
-from filmlake.sources.uploads import land_uploads
+from filmlake.sources.uploads import Uploads, land_uploads, read_uploads
 
 # A recorded table is fed to a stream in this many deliveries. The stream stops and restarts between them.
 DELIVERIES = 2
@@ -74,12 +74,14 @@ def landed_uploads(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def lake_and_uploads(spark: SparkSession, data_dir: str, layers: Sequence[str] = ()) -> tuple[Lake, str]:
-    """`stocked_lake` and `landed_uploads`, set up side by side."""
-    lake, folder = in_parallel(
-        spark, lambda: stocked_lake(spark, data_dir, layers), lambda: landed_uploads(spark, data_dir)
+def lake_and_uploads(spark: SparkSession, data_dir: str, layers: Sequence[str] = ()) -> tuple[Lake, Uploads]:
+    """A `stocked_lake`, and the `landed_uploads` as read from their folder while the lake is being built."""
+    lake, uploads = in_parallel(
+        spark,
+        lambda: stocked_lake(spark, data_dir, layers),
+        lambda: read_uploads(spark, landed_uploads(spark, data_dir)),
     )
-    return lake, folder
+    return lake, uploads
 
 
 def deliveries(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
