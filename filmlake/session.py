@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     ),
     # A refresh alone generates more classes than the default of 100, which would be compiled anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code asks the application for every name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
