@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import strip, terms
 from filmlake.operators.keyed import lookup, union_all
+from filmlake.runtime import materialize
 
 MATCH_ALL = "*"
 # The lengths from which a query word may hold one typo and two typos.
@@ -34,6 +35,20 @@ def query_words(queries: DataFrame) -> DataFrame:
     return words.toDF("query_id", "word_count", "slot", "word").withColumn("is_last", is_last)
 
 
+def spelling(fuzzy: bool) -> Column:
+    """A key for the `query_words` that match the same terms. In a ``fuzzy`` search the last word may be unfinished."""
+    return F.concat("word", F.when(F.col("is_last") & fuzzy, "~").otherwise(""))
+
+
+def by_rarest_word(words: DataFrame, matches: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each query_id with the ``spellings`` of all its words, and the ``rarest`` of them by matching postings."""
+    counted = matches.join(postings.groupBy("term").count(), "term")
+    sizes = counted.groupBy("spelling").agg(F.sum("count").alias("postings"))
+    rarest = F.min_by("spelling", F.coalesce("postings", F.lit(0))).alias("rarest")
+    per_query = lookup(words, sizes, "spelling", "left").groupBy("query_id")
+    return materialize(per_query.agg(rarest, F.collect_list("spelling").alias("spellings")))
+
+
 def exact_matches(words: DataFrame) -> DataFrame:
     """Each query word as the one ``term`` that it matches, at no ``cost``."""
     return words.withColumns({"term": F.col("word"), "cost": F.lit(EXACT_COST)})

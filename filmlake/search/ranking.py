@@ -21,7 +21,15 @@ from filmlake.operators.serving import valid_pages
 from filmlake.runtime import materialize
 from filmlake.search.documents import as_films
 from filmlake.search.index import DOCUMENTS, POSTINGS, TERMS, SearchIndex, indexed_fields
-from filmlake.search.matching import MATCH_ALL, distinct_queries, exact_matches, loose_matches, query_words
+from filmlake.search.matching import (
+    MATCH_ALL,
+    by_rarest_word,
+    distinct_queries,
+    exact_matches,
+    loose_matches,
+    query_words,
+    spelling,
+)
 from filmlake.search.postings import FIELD_WEIGHTS, has_term_among, postings_of
 from filmlake.sources.editions import BUCKETS
 
@@ -86,19 +94,32 @@ def best_matches(collection: Collection, matches: DataFrame, best: Column) -> Da
 
 
 def find_hits(collection: Collection, queries: DataFrame, fuzzy: bool) -> DataFrame:
-    """All hits of the queries other than ``*``, as (id, query_id, cost, weight)."""
-    words = query_words(queries)
-    matches = materialize(loose_matches(words, collection.terms)) if fuzzy else exact_matches(words)
+    """All hits of the queries other than ``*``, as (id, query_id, cost, weight).
+
+    The postings of a word are shuffled once, however many queries have it. Each document collects the words that it
+    matches, meets the queries whose rarest word is among them, and checks their other words in place.
+    """
+    words = query_words(queries).withColumn("spelling", spelling(fuzzy))
+    spellings = words.select("spelling", "word", (F.col("is_last") & fuzzy).alias("is_last")).distinct()
+    matches = materialize(loose_matches(spellings, collection.terms)) if fuzzy else exact_matches(spellings)
+    postings = collection.postings_for(matches)
 
     # One number orders by cost and then by falling weight, which keeps the aggregation in a hash table.
     heaviest = max(collection.weights.values())
-    per_word = best_matches(collection, matches, F.col("cost") * (heaviest + 1) + heaviest - F.col("weight"))
-    hits = per_word.groupBy("id", "query_id", "word_count").agg(
-        F.count("*").alias("matched"),
-        F.sum(F.expr(f"best div {heaviest + 1}")).cast("int").alias("cost"),
-        F.sum(heaviest - F.col("best") % (heaviest + 1)).cast("int").alias("weight"),
-    )
-    return hits.where("matched = word_count").drop("matched", "word_count")
+    best = (F.col("cost") * (heaviest + 1) + heaviest - F.col("weight")).alias("best")
+    matched = salted_lookup(postings, matches, ["term"], "id").select("id", "spelling", best)
+    per_word = matched.repartition("id").groupBy("id", "spelling").agg(F.min("best").alias("best"))
+    found = per_word.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("spelling", "best"))).alias("found"))
+
+    offers = found.withColumn("rarest", F.explode_outer(F.map_keys("found")))
+    candidates = salted_lookup(offers, by_rarest_word(words, matches, postings), ["rarest"], "id")
+    hits = candidates.where("forall(spellings, one -> try_element_at(found, one) IS NOT NULL)")
+
+    def added_up(part: str) -> Column:
+        return F.expr(f"int(aggregate(spellings, 0L, (so_far, one) -> so_far + {part}))")
+
+    cost, weight = added_up(f"found[one] div {heaviest + 1}"), added_up(f"{heaviest} - found[one] % {heaviest + 1}")
+    return hits.select("id", "query_id", cost.alias("cost"), weight.alias("weight"))
 
 
 def paged_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -37,6 +38,18 @@ def executed_plans(spark: SparkSession) -> AbstractContextManager[list[str]]:
     return _recorded(spark, lambda _, execution: [execution.physicalPlanDescription()])
 
 
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Collects how many rows each shuffle inside the block has written."""
+
+    def shuffles(store, execution) -> list[int]:
+        values = store.executionMetrics(execution.executionId()).mkString("\0").split("\0")
+        values = dict(one.split(" -> ", 1) for one in values if one)
+        ids = set(re.findall(r"shuffle records written,(\d+)", execution.metrics().mkString("\0")))
+        return [int(values.get(one, "0").replace(",", "")) for one in ids]
+
+    return _recorded(spark, shuffles)
+
+
 def executed_scans(spark: SparkSession) -> AbstractContextManager[list[Scan]]:
     def scans(store, execution) -> list[Scan]:
         values = store.executionMetrics(execution.executionId()).mkString("\0").split("\0")
