@@ -6,14 +6,18 @@ import hashlib
 
 import pytest
 
-from filmlake.runtime import materialize
+from filmlake.jobs import change
+from filmlake.jobs.refresh import INDEX
+from filmlake.operators.sieve import may_have_key
+from filmlake.plans.staging import stocked_lake
+from filmlake.runtime import materialize, session_settings
 from filmlake.search.documents import documents_of
 from filmlake.search.matching import distinct_queries
 from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
 from filmlake.sources.inputs import read_bronze
 from tests.executions import shuffled_rows
-from tests.support import film, frame, tuples, write_inputs
+from tests.support import entry, film, frame, id_of, tuples, write_inputs
 
 FILMS = 12_000
 
@@ -34,6 +38,18 @@ def documents(spark, data_dir):
     return materialize(documents_of(read_bronze(spark, data_dir)))
 
 
+@pytest.fixture
+def indexed(spark, data_dir):
+    """A lake with its index, in a session that broadcasts nothing."""
+    lake = stocked_lake(spark, data_dir, [INDEX])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lake
+
+
+def digest(rows) -> tuple:
+    return tuple(rows.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(sorted(rows.columns))}))").first())
+
+
 def test_a_word_of_many_queries_has_its_postings_shuffled_once(spark, documents):
     collection = Collection.of(documents)
     asked = [{"request_id": number, "query_text": f"drama {number}"} for number in range(30)]
@@ -48,3 +64,26 @@ def test_an_index_is_built_without_shuffling_its_postings(spark, lake, documents
         lake.index.replace(documents)
     assert sum(shuffles) - lake.index.terms.read().count() < 1.1 * FILMS
     assert lake.index.postings.read().count() == postings_of(documents).count()
+
+
+def test_the_sieve_loses_no_wanted_row_and_passes_few_others(spark):
+    rows = spark.range(20_000).selectExpr("int(nullif(id, 7)) AS key")
+    wanted = spark.range(0, 20_000, 7).selectExpr("nullif(id, 7) AS key")
+    possible = may_have_key(rows, wanted, "key")
+    passed = rows.where(possible)
+    assert wanted.subtract(passed).isEmpty() and passed.count() < 1.2 * wanted.count()
+    assert passed.count() + rows.where(~possible).count() == 20_000
+    assert rows.where(may_have_key(rows, wanted.limit(0), "key")).isEmpty()
+
+
+def test_updates_and_deletes_shuffle_neither_bronze_nor_the_index(spark, indexed):
+    updates = [entry(seq, id_of(f"Film {seq}"), overview="A storm") for seq in range(0, FILMS, 100)]
+    deletes = [entry(seq, id_of(f"Film {seq}")) for seq in range(1, FILMS, 100)]
+    with shuffled_rows(spark) as shuffles:
+        change.update_records(indexed, frame(spark, "update_requests", updates), refresh=[INDEX])
+        change.delete_records(indexed, frame(spark, "delete_requests", deletes), refresh=[INDEX])
+    assert max(shuffles) < FILMS / 2
+    bronze = indexed.bronze.read()
+    assert (bronze.count(), bronze.where("overview = 'A storm'").count()) == (FILMS - len(deletes), len(updates))
+    assert digest(indexed.index.documents.read()) == digest(documents_of(bronze))
+    assert digest(indexed.index.postings.read()) == digest(postings_of(documents_of(bronze)))
