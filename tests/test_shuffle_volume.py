@@ -6,7 +6,7 @@ import hashlib
 
 import pytest
 
-from filmlake.jobs import change
+from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
 from filmlake.plans.staging import stocked_lake
@@ -20,6 +20,12 @@ from tests.executions import shuffled_rows
 from tests.support import entry, film, frame, id_of, tuples, write_inputs
 
 FILMS = 12_000
+IMPORTS = [
+    {"line_id": 1, "action": "upsert", "id": id_of("Film 1"), "name": "Replaced"},
+    {"line_id": 2, "action": "upsert", "id": "guest", "name": "Guest"},
+    {"line_id": 3, "action": "update", "id": id_of("Film 3"), "score": "1"},
+    {"line_id": 4, "action": "delete", "id": id_of("Film 4")},
+]
 
 
 def overview(seq: int) -> str:
@@ -39,8 +45,9 @@ def documents(spark, data_dir):
 
 
 @pytest.fixture
-def indexed(spark, data_dir):
-    """A lake with its index, in a session that broadcasts nothing."""
+def indexed(spark, data_dir, monkeypatch):
+    """A lake with its index, in which no table counts as small."""
+    monkeypatch.setattr("filmlake.operators.sieve._LEAST_SIFTED_BYTES", 2**14)
     lake = stocked_lake(spark, data_dir, [INDEX])
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield lake
@@ -87,3 +94,13 @@ def test_updates_and_deletes_shuffle_neither_bronze_nor_the_index(spark, indexed
     assert (bronze.count(), bronze.where("overview = 'A storm'").count()) == (FILMS - len(deletes), len(updates))
     assert digest(indexed.index.documents.read()) == digest(documents_of(bronze))
     assert digest(indexed.index.postings.read()) == digest(postings_of(documents_of(bronze)))
+
+
+def test_imports_and_soft_deletes_shuffle_only_their_documents(spark, indexed):
+    with shuffled_rows(spark) as shuffles:
+        indexing.import_documents(indexed, frame(spark, "document_imports", IMPORTS))
+        indexing.mark_deleted(indexed, frame(spark, "delete_requests", [entry(1, id_of("Film 5"))]))
+    stored = indexed.index.documents.read()
+    assert max(shuffles) < FILMS / 2 and stored.count() == FILMS
+    assert tuples(stored.where("is_deleted"), "name") == [("Film 5",)]
+    assert digest(indexed.index.postings.read()) == digest(postings_of(stored))
