@@ -11,7 +11,7 @@ from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
-from filmlake.search.documents import documents_of
+from filmlake.search.documents import documents_of, documents_of_catalogue
 from filmlake.search.matching import distinct_queries
 from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
@@ -104,3 +104,12 @@ def test_imports_and_soft_deletes_shuffle_only_their_documents(spark, indexed):
     assert max(shuffles) < FILMS / 2 and stored.count() == FILMS
     assert tuples(stored.where("is_deleted"), "name") == [("Film 5",)]
     assert digest(indexed.index.postings.read()) == digest(postings_of(stored))
+
+
+def test_only_rows_that_share_an_id_are_shuffled_to_make_documents(spark, data_dir):
+    copies = [film(FILMS, "Film 1", score=1.0), film(-1, "Film 2", score=2.0)]
+    films = materialize(read_bronze(spark, data_dir).unionByName(frame(spark, "bronze_movies", copies)))
+    documents = documents_of_catalogue(films)
+    with shuffled_rows(spark) as shuffles:
+        found = digest(documents)
+    assert max(shuffles) < FILMS / 10 and found == digest(documents_of(films))
