@@ -9,6 +9,7 @@ import pytest
 from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
+from filmlake.operators.star import StarBuilder
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
 from filmlake.search.documents import documents_of, documents_of_catalogue
@@ -16,7 +17,7 @@ from filmlake.search.matching import distinct_queries
 from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
 from filmlake.sources.inputs import read_bronze
-from tests.executions import shuffled_rows
+from tests.executions import executed_scans, shuffled_rows
 from tests.support import entry, film, frame, id_of, tuples, write_inputs
 
 FILMS = 12_000
@@ -113,3 +114,10 @@ def test_only_rows_that_share_an_id_are_shuffled_to_make_documents(spark, data_d
     with shuffled_rows(spark) as shuffles:
         found = digest(documents)
     assert max(shuffles) < FILMS / 10 and found == digest(documents_of(films))
+
+
+def test_the_members_of_a_dimension_are_found_in_one_pass(spark, data_dir):
+    builder = StarBuilder(read_bronze(spark, data_dir))
+    with executed_scans(spark) as scans:
+        builder.dimensions("dim_genre", "dim_crew")
+    assert sum(scan.rows for scan in scans if "crew" in scan.description.split("]")[0]) == FILMS
