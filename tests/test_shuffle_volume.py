@@ -121,3 +121,16 @@ def test_the_members_of_a_dimension_are_found_in_one_pass(spark, data_dir):
     with executed_scans(spark) as scans:
         builder.dimensions("dim_genre", "dim_crew")
     assert sum(scan.rows for scan in scans if "crew" in scan.description.split("]")[0]) == FILMS
+
+
+def test_an_audit_shuffles_only_the_documents_that_differ(spark, indexed):
+    indexing.import_documents(indexed, frame(spark, "document_imports", IMPORTS))
+    audit = indexing.audit_index(indexed)
+    with shuffled_rows(spark) as shuffles:
+        found = {one: (kind, fields) for one, kind, fields in audit.collect()}
+    assert max(shuffles) < FILMS / 10 and found.pop(id_of("Film 1"))[0] == "different"
+    assert found == {
+        "guest": ("orphan", None),
+        id_of("Film 3"): ("different", "score"),
+        id_of("Film 4"): ("missing", None),
+    }
