@@ -10,6 +10,7 @@ from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
 from filmlake.operators.star import StarBuilder
+from filmlake.plans import search
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
 from filmlake.search.documents import documents_of, documents_of_catalogue
@@ -37,7 +38,7 @@ def overview(seq: int) -> str:
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
     films = [film(seq, f"Film {seq}", overview=overview(seq)) for seq in range(FILMS)]
-    return write_inputs(tmp_path_factory.mktemp("catalogue"), bronze_movies=films)
+    return write_inputs(tmp_path_factory.mktemp("catalogue"), bronze_movies=films, document_imports=IMPORTS)
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,15 @@ def indexed(spark, data_dir, monkeypatch):
         yield lake
 
 
+def read_back(spark, query, data_dir):
+    """The stored result of a query, which must be read without shuffling the catalogue."""
+    result = query(spark, data_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffles:
+        stored = materialize(result)
+    assert max(shuffles) < FILMS / 10
+    return stored
+
+
 def digest(rows) -> tuple:
     return tuple(rows.selectExpr("count(*)", f"bit_xor(xxhash64({', '.join(sorted(rows.columns))}))").first())
 
@@ -134,3 +144,8 @@ def test_an_audit_shuffles_only_the_documents_that_differ(spark, indexed):
         id_of("Film 3"): ("different", "score"),
         id_of("Film 4"): ("missing", None),
     }
+
+
+def test_kept_documents_are_listed_without_a_shuffle(spark, data_dir):
+    outcomes = read_back(spark, search.upsert_documents, data_dir).groupBy("outcome").count()
+    assert tuples(outcomes, "outcome", "count") == [("inserted", 1), ("kept", FILMS - 1), ("replaced", 1)]
