@@ -10,7 +10,7 @@ from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
 from filmlake.operators.star import StarBuilder
-from filmlake.plans import search
+from filmlake.plans import search, streams
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
 from filmlake.search.documents import documents_of, documents_of_catalogue
@@ -149,3 +149,8 @@ def test_an_audit_shuffles_only_the_documents_that_differ(spark, indexed):
 def test_kept_documents_are_listed_without_a_shuffle(spark, data_dir):
     outcomes = read_back(spark, search.upsert_documents, data_dir).groupBy("outcome").count()
     assert tuples(outcomes, "outcome", "count") == [("inserted", 1), ("kept", FILMS - 1), ("replaced", 1)]
+
+
+def test_documents_that_no_line_of_a_stream_names_are_listed_without_a_shuffle(spark, data_dir):
+    lines = read_back(spark, streams.stream_index_maintenance, data_dir).groupBy("last_line_id").count()
+    assert dict(lines.collect()) == {1: 1, 2: 1, 3: 1, None: FILMS - 3}
