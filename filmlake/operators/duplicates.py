@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.dates import release_date
 from filmlake.functions.text import terms
 from filmlake.operators.keyed import lookup
+from filmlake.operators.sieve import sifted
 from filmlake.runtime import gathered, materialize
 from filmlake.schemas import FILM_FIELDS
 
@@ -26,7 +27,8 @@ def copies_of_films(bronze: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct(F.unix_date("released"), *_COMPARED_TEXTS)), 256))
     keyed = materialize(worded.select("seq", F.when(comparable, digest).alias("film"))).dropna()
     films = keyed.groupBy("film").agg(F.min("seq").alias("merged_into"), F.count("*").alias("rows")).where("rows > 1")
-    return bronze.join(materialize(gathered(lookup(keyed, films, "film").select("seq", "merged_into"))), "seq")
+    copies = materialize(gathered(lookup(keyed, films, "film").select("seq", "merged_into")))
+    return sifted(bronze, copies, "seq").join(copies, "seq")
 
 
 def completed_rows(copies: DataFrame) -> DataFrame:

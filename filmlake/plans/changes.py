@@ -15,6 +15,7 @@ from filmlake.operators import changes, gold, preview
 from filmlake.operators.history import field_changes
 from filmlake.operators.keyed import union_all
 from filmlake.operators.renames import follow_renames
+from filmlake.operators.sieve import annotated
 from filmlake.plans.staging import SERVED_LAYERS, new_lake, stocked_lake
 from filmlake.schemas import FILM_FIELDS
 from filmlake.search.postings import with_posting_counts
@@ -111,7 +112,7 @@ def merge_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = stocked_lake(spark, data_dir, [INDEX])
     removed = maintenance.merge_duplicates(lake, refresh=SERVED_LAYERS)
     absorbed = removed.groupBy("merged_into").agg(F.count("*") + 1).toDF("seq", "source_rows")
-    return lake.bronze.read().select("seq", "uuid", *FILM_FIELDS).join(absorbed, "seq", "left").fillna(1, "source_rows")
+    return annotated(lake.bronze.read().select("seq", "uuid", *FILM_FIELDS), absorbed, "seq").fillna(1, "source_rows")
 
 
 def field_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

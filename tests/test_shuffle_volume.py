@@ -10,7 +10,7 @@ from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
 from filmlake.operators.star import StarBuilder
-from filmlake.plans import search, streams
+from filmlake.plans import changes, search, streams
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
 from filmlake.search.documents import documents_of, documents_of_catalogue
@@ -154,3 +154,9 @@ def test_kept_documents_are_listed_without_a_shuffle(spark, data_dir):
 def test_documents_that_no_line_of_a_stream_names_are_listed_without_a_shuffle(spark, data_dir):
     lines = read_back(spark, streams.stream_index_maintenance, data_dir).groupBy("last_line_id").count()
     assert dict(lines.collect()) == {1: 1, 2: 1, 3: 1, None: FILMS - 3}
+
+
+def test_films_without_a_copy_are_listed_without_a_shuffle(spark, tmp_path):
+    films = [film(seq, f"Film {seq % FILMS}", overview=overview(seq % FILMS)) for seq in range(FILMS + 2)]
+    merged = read_back(spark, changes.merge_duplicate_films, write_inputs(tmp_path, bronze_movies=films))
+    assert dict(merged.groupBy("source_rows").count().collect()) == {1: FILMS - 2, 2: 2}
