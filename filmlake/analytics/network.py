@@ -8,17 +8,27 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from filmlake.analytics.pairs import CASTS_PER_TASK, recurring_pairs
+from filmlake.analytics.pairs import recurring_pairs
 from filmlake.functions.lists import actors
 from filmlake.operators.keyed import lookup
-from filmlake.runtime import Iterations, in_parallel, materialize
+from filmlake.runtime import COMPRESSION, Iterations, in_parallel, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
 _ITERATIONS_PER_WRITE = 5
+_MEMBERSHIPS_PER_BLOCK = 500_000
+# Routes are long rows, of which a reader decodes a whole row group at once.
+_ROUTE_GROUP_BYTES = 4 * 2**20
+_ROUTES = (
+    "block bigint, shard bigint, nodes array<bigint>, link_weights array<bigint>, "
+    "members array<int>, casts array<int>, copies array<bigint>"
+)
+_AMOUNTS = "block bigint, shard bigint, amounts array<double>"
 
 
 def _memberships(bronze: DataFrame) -> DataFrame:
@@ -91,41 +101,78 @@ def separation(bronze: DataFrame) -> DataFrame:
 def influence(bronze: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each linked actor's number of ``costars`` and PageRank, with links weighted by shared films."""
     members = _memberships(bronze).where("size > 1")
+    careers = members.groupBy("actor").agg(F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"))
+    nodes = materialize(careers.withColumn("node", F.monotonically_increasing_id()))
+    numbered = materialize(lookup(members, nodes, "actor").drop("actor"), compression=COMPRESSION)
     costars, ranks = in_parallel(
         bronze.sparkSession,
-        lambda: materialize(_count_costars(members)),
-        lambda: _page_rank(members, iterations),
+        lambda: materialize(_count_costars(numbered.withColumnRenamed("node", "actor"))).toDF("node", "costars"),
+        lambda: _page_rank(numbered, nodes, iterations),
     )
-    return costars.join(ranks, "actor").toDF("actor_name", "costars", "influence")
+    described = nodes.join(costars, "node").join(ranks, "node")
+    return described.selectExpr("actor AS actor_name", "costars", "rank AS influence")
 
 
-def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
-    """Each actor pays shares of their rank into one pool per cast, and draws the total of each of these pools.
+def _page_rank(members: DataFrame, nodes: DataFrame, iterations: int) -> DataFrame:
+    """Each actor pays shares of their rank into one pool per cast, and draws what the others have paid into those.
 
-    Nobody is linked to themselves, so every actor also has a private pool that takes their payments back.
+    Casts are divided into blocks and actors into shards. Which actors a block needs from a shard never changes, so a
+    pass shuffles only arrays of bare amounts, in an order that both sides know.
     """
-    careers = members.groupBy("actor").agg(
-        F.sum("copies").alias("films"), F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight")
-    )
-    nodes = materialize(careers.withColumn("node", F.monotonically_increasing_id()))
-    shared = lookup(members, nodes, "actor").selectExpr("node", "films", "cast_id", "copies / link_weight")
-    private = nodes.selectExpr("node", "films", "-1 - node", "-films / link_weight")
-    stakes = shared.union(private).toDF("node", "films", "pool", "share")
-    shard = F.pmod(F.hash("pool"), F.ceil(F.col("films") / CASTS_PER_TASK)).alias("shard")
-    payers = materialize(stakes.groupBy("node", shard).agg(F.collect_list(F.struct("pool", "share")).alias("stakes")))
-    pools = materialize(stakes.groupBy("pool").agg(F.collect_list("node").alias("nodes")))
-
     even = 1 / max(nodes.count(), 1)
-    paid = F.sum(F.col("rank") * F.col("share")).alias("paid")
-    updated = ((1 - DAMPING) * even + DAMPING * F.sum("paid")).alias("rank")
-    ranks, passes = nodes.select("node", F.lit(even).alias("rank")), Iterations()
+    if iterations < 1:
+        return nodes.select("node", F.lit(even).alias("rank"))
+    routes = _routes(members)
+
+    def pay_and_draw(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+        ranks, rows = dict(zip(sent["shard"], sent["amounts"])), list(block.itertuples())
+        paid = [(ranks.get(row.shard, even) / row.link_weights)[row.members] * row.copies for row in rows]
+        pools = np.bincount(np.concatenate(list(block["casts"])), np.concatenate(paid))
+        drawn = [np.bincount(row.members, pools[row.casts] - own) for row, own in zip(rows, paid)]
+        return block[["block", "shard"]].assign(amounts=drawn)
+
+    def new_ranks(shard: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        both = shard.merge(drawn, on="block")
+        own, places = np.unique(np.concatenate(list(both["nodes"])), return_inverse=True)
+        totals = np.bincount(places, np.concatenate(list(both["amounts"])))
+        return pd.DataFrame({"node": own, "rank": (1 - DAMPING) * even + DAMPING * totals})
+
+    def send_ranks(shard: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        own, ranks = (column.to_numpy() for _, column in new_ranks(shard, drawn).items())
+        return shard[["block", "shard"]].assign(amounts=[ranks[own.searchsorted(some)] for some in shard["nodes"]])
+
+    def meeting(amounts: DataFrame, key: str, fixed: DataFrame) -> PandasCogroupedOps:
+        # New aliases keep the routes apart from their earlier uses in the lineage of the amounts.
+        return fixed.toDF(*fixed.columns).groupBy(key).cogroup(amounts.groupBy(key))
+
+    blocks, shards = routes.drop("nodes"), routes.select("block", "shard", "nodes")
+    sent, passes = members.sparkSession.createDataFrame([], _AMOUNTS), Iterations()
     for iteration in range(1, iterations + 1):
-        totals = lookup(payers, ranks, "node").select("rank", F.inline_outer("stakes")).groupBy("pool").agg(paid)
-        drawn = pools.join(totals, "pool").select(F.explode_outer("nodes").alias("node"), "paid")
-        ranks = drawn.groupBy("node").agg(updated)
+        drawn = meeting(sent, "block", blocks).applyInPandas(pay_and_draw, _AMOUNTS)
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            ranks = passes.replace(ranks)
-    return nodes.join(ranks, "node").select("actor", "rank")
+            drawn = passes.replace(drawn)
+        sent = meeting(drawn, "shard", shards).applyInPandas(send_ranks, _AMOUNTS)
+    return meeting(drawn, "shard", shards).applyInPandas(new_ranks, "node bigint, rank double")
+
+
+def _routes(members: DataFrame) -> DataFrame:
+    """Per block of casts and shard of actors, the sorted ``nodes`` that they share and their ``link_weights``.
+
+    The other arrays have one element per membership: its place in ``nodes``, its cast within the block and its copies.
+    """
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for key, part in block.assign(cast=pd.factorize(block["cast_id"])[0]).groupby(["block", "shard"]):
+            own, first, places = np.unique(part["node"].to_numpy(), return_index=True, return_inverse=True)
+            weights, casts, copies = (part[name].to_numpy() for name in ("link_weight", "cast", "copies"))
+            rows.append((*key, own, weights[first], places.astype(np.int32), casts.astype(np.int32), copies))
+        return pd.DataFrame(rows)
+
+    parts = max(members.sparkSession.sparkContext.defaultParallelism, members.count() // _MEMBERSHIPS_PER_BLOCK)
+    places = {"block": F.pmod(F.xxhash64("cast_id"), parts), "shard": F.pmod(F.xxhash64("node"), parts)}
+    links = members.drop("size").withColumns(places)
+    return materialize(links.groupBy("block").applyInPandas(pack, _ROUTES), _ROUTE_GROUP_BYTES, COMPRESSION)
 
 
 def _count_costars(members: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 
 import pytest
 
+from filmlake.analytics.network import influence
 from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX
 from filmlake.operators.sieve import may_have_key
@@ -160,3 +161,15 @@ def test_films_without_a_copy_are_listed_without_a_shuffle(spark, tmp_path):
     films = [film(seq, f"Film {seq % FILMS}", overview=overview(seq % FILMS)) for seq in range(FILMS + 2)]
     merged = read_back(spark, changes.merge_duplicate_films, write_inputs(tmp_path, bronze_movies=films))
     assert dict(merged.groupBy("source_rows").count().collect()) == {1: FILMS - 2, 2: 2}
+
+
+def test_a_pass_of_page_rank_shuffles_no_row_per_actor(spark):
+    actors = 3_000
+    ring = spark.range(actors).selectExpr(f"concat(id, ', a, ', (id + 1) % {actors}, ', b') AS crew")
+    volumes = []
+    for iterations in (1, 4):
+        with shuffled_rows(spark) as shuffles:
+            ranks = [row.influence for row in influence(ring, iterations).collect()]
+        assert ranks == pytest.approx([1 / actors] * actors)
+        volumes.append(sum(shuffles))
+    assert volumes[1] - volumes[0] < actors
