@@ -173,3 +173,7 @@ def test_a_pass_of_page_rank_shuffles_no_row_per_actor(spark):
         assert ranks == pytest.approx([1 / actors] * actors)
         volumes.append(sum(shuffles))
     assert volumes[1] - volumes[0] < actors
+
+
+def test_updated_documents_are_read_back_without_shuffling_the_others(spark, data_dir):
+    assert tuples(read_back(spark, search.update_documents, data_dir), "name", "score") == [("Film 3", 1)]
