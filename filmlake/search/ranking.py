@@ -89,8 +89,8 @@ def best_matches(collection: Collection, matches: DataFrame, best: Column) -> Da
     """Per query, document and query word, the least value of ``best`` over the word's matches there."""
     word = ["id", "query_id", "word_count", "slot"]
     matched = salted_lookup(collection.postings_for(matches), matches, ["term"], "id").select(*word, best.alias("best"))
-    # This one shuffle also serves the grouping by query and document that follows.
-    return matched.repartition("id", "query_id").groupBy(*word).agg(F.min("best").alias("best"))
+    # This one shuffle also serves the grouping by query and document that follows, and a document's rows compress well.
+    return matched.repartition("id").groupBy(*word).agg(F.min("best").alias("best"))
 
 
 def find_hits(collection: Collection, queries: DataFrame, fuzzy: bool) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import terms
 from filmlake.operators.keyed import lookup
-from filmlake.runtime import materialize
+from filmlake.runtime import COMPRESSION, materialize
 from filmlake.search.matching import EXACT_COST, PREFIX_COST, loose_matches, query_words
 from filmlake.search.postings import field_text
 from filmlake.search.ranking import Collection, best_matches, page_hits, paged_queries
@@ -33,7 +33,7 @@ def search_by_relevance(
     """
     queries, pages = paged_queries(requests)
     matches = _plausible_matches(collection, queries, alternatives)
-    hits = _first_successful_attempt(materialize(_attempts(collection, matches)))
+    hits = _first_successful_attempt(materialize(_attempts(collection, matches), compression=COMPRESSION))
     scored = materialize(_with_closeness(hits.join(collection.documents, "id"), list(collection.weights)))
     scored = collection.with_match_all(scored, queries)
     score = [F.col("cost"), F.isnull("gap"), F.coalesce("gap", F.lit(0)), ~F.col("exact"), -F.col("weight")]
@@ -82,7 +82,8 @@ def _attempts(collection: Collection, matches: DataFrame) -> DataFrame:
 
 
 def _first_successful_attempt(attempts: DataFrame) -> DataFrame:
-    first = attempts.groupBy("query_id").agg(F.min(F.struct("attempt", "typos")).alias("first"))
+    """The one row per query is stored, so that Spark knows its size before it would shuffle all attempts."""
+    first = materialize(attempts.groupBy("query_id").agg(F.min(F.struct("attempt", "typos")).alias("first")))
     return lookup(attempts, first.select("query_id", "first.*"), ["query_id", "attempt", "typos"], "left_semi")
 
 

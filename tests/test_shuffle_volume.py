@@ -18,6 +18,7 @@ from filmlake.search.documents import documents_of, documents_of_catalogue
 from filmlake.search.matching import distinct_queries
 from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
+from filmlake.search.relevance import _first_successful_attempt
 from filmlake.sources.inputs import read_bronze
 from tests.executions import executed_scans, shuffled_rows
 from tests.support import entry, film, frame, id_of, tuples, write_inputs
@@ -177,3 +178,11 @@ def test_a_pass_of_page_rank_shuffles_no_row_per_actor(spark):
 
 def test_updated_documents_are_read_back_without_shuffling_the_others(spark, data_dir):
     assert tuples(read_back(spark, search.update_documents, data_dir), "name", "score") == [("Film 3", 1)]
+
+
+def test_failed_attempts_of_a_search_are_dropped_without_a_shuffle(spark):
+    rows = spark.range(FILMS).selectExpr("md5(string(id)) AS id", "id % 2 AS query_id", "id AS attempt", "0 AS typos")
+    attempts = materialize(rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), shuffled_rows(spark) as shuffles:
+        assert tuples(_first_successful_attempt(attempts), "query_id", "attempt") == [(0, 0), (1, 1)]
+    assert max(shuffles) < FILMS / 10
