@@ -12,6 +12,7 @@ from filmlake.jobs.change import rewrite_rows
 from filmlake.jobs.refresh import GOLD, INDEX, KEYS, catch_up
 from filmlake.operators import changes
 from filmlake.operators.keyed import few_values, lookup, with_key_in
+from filmlake.operators.sieve import picked, sifted
 from filmlake.runtime import gathered, in_parallel, materialize
 from filmlake.sources.lake import Lake
 from filmlake.streaming.journal import Journal, Step
@@ -49,12 +50,13 @@ class UpdateStream:
         film = F.struct(*schemas.FILM_FIELDS)
         original = self._originals.read().select("seq", "uuid", film.alias("original"))
         addressed = lookup(original, self._patches.read().select("uuid", "last_ordinal"), "uuid").drop("uuid")
-        current = self._lake.bronze.read().select("seq", "uuid", *schemas.FILM_FIELDS)
-        return current.join(materialize(gathered(addressed)), "seq").where(film != F.col("original")).drop("original")
+        addressed = materialize(gathered(addressed))
+        current = sifted(self._lake.bronze.read().select("seq", "uuid", *schemas.FILM_FIELDS), addressed, "seq")
+        return current.join(addressed, "seq").where(film != F.col("original")).drop("original")
 
     def _merge(self, step: Step) -> None:
         # A row is remembered before it first changes, so the others still have the ids that entries address.
-        addressed = with_key_in(self._lake.keys.rows_for(step.rows, "uuid"), step.rows, "uuid")
+        addressed = picked(self._lake.keys.rows_for(step.rows, "uuid"), step.rows, "uuid")
         self._originals.append(gathered(addressed.join(self._originals.read(), "seq", "left_anti")))
         original = self._originals.read()
 

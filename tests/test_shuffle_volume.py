@@ -40,7 +40,8 @@ def overview(seq: int) -> str:
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
     films = [film(seq, f"Film {seq}", overview=overview(seq)) for seq in range(FILMS)]
-    return write_inputs(tmp_path_factory.mktemp("catalogue"), bronze_movies=films, document_imports=IMPORTS)
+    folder, updates = tmp_path_factory.mktemp("catalogue"), [entry(1, id_of("Film 6"), overview="A storm")]
+    return write_inputs(folder, bronze_movies=films, document_imports=IMPORTS, update_requests=updates)
 
 
 @pytest.fixture(scope="module")
@@ -186,3 +187,7 @@ def test_failed_attempts_of_a_search_are_dropped_without_a_shuffle(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), shuffled_rows(spark) as shuffles:
         assert tuples(_first_successful_attempt(attempts), "query_id", "attempt") == [(0, 0), (1, 1)]
     assert max(shuffles) < FILMS / 10
+
+
+def test_rows_that_a_stream_changed_are_found_without_shuffling_the_others(spark, data_dir):
+    assert tuples(read_back(spark, streams.stream_apply_updates, data_dir), "seq", "overview") == [(6, "A storm")]
