@@ -16,6 +16,7 @@ from filmlake.operators.changes import patched_value, read_patches
 from filmlake.operators.keyed import last_per_key, lookup, union_all, with_key_in
 from filmlake.operators.ordering import Ordering, join_intervals
 from filmlake.operators.renames import FIELD_HISTORY, Log, cohort, starting_states, trace_moves
+from filmlake.operators.sieve import annotated
 from filmlake.runtime import in_parallel, materialize
 from filmlake.schemas import FILM_FIELDS, TITLE_FIELDS
 
@@ -137,7 +138,7 @@ def _last_settings(stays: DataFrame, settings: DataFrame, log: Log) -> DataFrame
 
 def _final_rows(rows: DataFrame, fates: DataFrame) -> DataFrame:
     """Give each row its cohort's ``end`` state and ``patch``. Rows that the log never mentions have neither."""
-    remaining = lookup(rows, fates, "cohort", "left").where("end.deleted IS NOT TRUE")
+    remaining = annotated(rows, fates, "cohort").where("end.deleted IS NOT TRUE")
     remaining = remaining.selectExpr("row.*", "end AS _end", "patch AS _patch")
 
     film = F.struct("uuid", *FILM_FIELDS)

@@ -191,3 +191,8 @@ def test_failed_attempts_of_a_search_are_dropped_without_a_shuffle(spark):
 
 def test_rows_that_a_stream_changed_are_found_without_shuffling_the_others(spark, data_dir):
     assert tuples(read_back(spark, streams.stream_apply_updates, data_dir), "seq", "overview") == [(6, "A storm")]
+
+
+def test_a_replay_does_not_shuffle_the_rows_that_its_log_never_mentions(spark, data_dir):
+    replayed = read_back(spark, changes.replay_change_log, data_dir)
+    assert replayed.count() == FILMS and tuples(replayed.where("overview = 'A storm'"), "origin_id") == [(6,)]
