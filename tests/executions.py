@@ -71,3 +71,13 @@ def executed_scans(spark: SparkSession) -> AbstractContextManager[list[Scan]]:
 
 def _each(sequence) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def shuffled_columns(spark: SparkSession) -> AbstractContextManager[list[set[str]]]:
+    """Collects the names of the columns in each shuffle that was planned inside the block."""
+
+    def shuffles(_, execution) -> list[set[str]]:
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", execution.physicalPlanDescription())
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return _recorded(spark, shuffles)

@@ -8,9 +8,10 @@ import pytest
 
 from filmlake.analytics.network import influence
 from filmlake.jobs import change, indexing
-from filmlake.jobs.refresh import INDEX
+from filmlake.jobs.refresh import INDEX, SILVER
+from filmlake.operators.ordering import position_in_place
 from filmlake.operators.sieve import may_have_key
-from filmlake.operators.star import StarBuilder
+from filmlake.operators.star import FILM_TABLES, StarBuilder
 from filmlake.plans import changes, search, streams
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
@@ -20,7 +21,7 @@ from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
 from filmlake.search.relevance import _first_successful_attempt
 from filmlake.sources.inputs import read_bronze
-from tests.executions import executed_scans, shuffled_rows
+from tests.executions import executed_scans, shuffled_columns, shuffled_rows
 from tests.support import entry, film, frame, id_of, tuples, write_inputs
 
 FILMS = 12_000
@@ -196,3 +197,25 @@ def test_rows_that_a_stream_changed_are_found_without_shuffling_the_others(spark
 def test_a_replay_does_not_shuffle_the_rows_that_its_log_never_mentions(spark, data_dir):
     replayed = read_back(spark, changes.replay_change_log, data_dir)
     assert replayed.count() == FILMS and tuples(replayed.where("overview = 'A storm'"), "origin_id") == [(6,)]
+
+
+def test_a_star_is_rebuilt_after_deletes_without_shuffling_the_texts(spark, data_dir):
+    lake, deletes = stocked_lake(spark, data_dir), [entry(seq, id_of(f"Film {seq}")) for seq in range(0, FILMS, 7)]
+    with shuffled_columns(spark) as shuffles:
+        change.delete_records(lake, frame(spark, "delete_requests", deletes), refresh=[SILVER])
+    in_arrival_order = set().union(*(columns for columns in shuffles if "range" in columns))
+    assert "crew" in in_arrival_order and not {"name", "overview"} & in_arrival_order
+    stored, by_sorting = lake.read_silver(), StarBuilder(lake.bronze.read())
+    for name, derive in FILM_TABLES.items():
+        assert digest(stored[name]) == digest(derive(by_sorting, stored).to(stored[name].schema))
+
+
+def test_positions_in_place_are_exact_or_declined(spark):
+    def ranks(numbers):
+        rows = frame(spark, "seq bigint", [{"seq": number} for number in numbers])
+        position = position_in_place(rows, "seq")
+        return None if position is None else dict(rows.select("seq", position).collect())
+
+    numbers = [*range(-70, 200), *range(1_000, 140_000, 37)]
+    assert ranks(numbers[::-1]) == {number: rank for rank, number in enumerate(numbers, 1)}
+    assert [ranks(odd) for odd in ([], [1, 1, 2], [1, None], [-(2**63), 2**63 - 1])] == [None] * 4
