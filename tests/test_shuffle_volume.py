@@ -16,6 +16,7 @@ from filmlake.plans import changes, search, streams
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
 from filmlake.search.documents import documents_of, documents_of_catalogue
+from filmlake.search.index import _DOCUMENT_FILES
 from filmlake.search.matching import distinct_queries
 from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
@@ -219,3 +220,15 @@ def test_positions_in_place_are_exact_or_declined(spark):
     numbers = [*range(-70, 200), *range(1_000, 140_000, 37)]
     assert ranks(numbers[::-1]) == {number: rank for rank, number in enumerate(numbers, 1)}
     assert [ranks(odd) for odd in ([], [1, 1, 2], [1, None], [-(2**63), 2**63 - 1])] == [None] * 4
+
+
+def test_a_large_index_is_built_from_its_files_without_shuffling_the_texts(spark, lake, documents, monkeypatch):
+    monkeypatch.setitem(_DOCUMENT_FILES, "parquet.block.size", 2**17)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with shuffled_columns(spark) as shuffles:
+        lake.index.replace(documents.coalesce(1))
+    assert {"term"} in shuffles and not any("overview" in columns for columns in shuffles)
+    postings = lake.index.postings.read()
+    assert sum("term_bucket=0" in file for file in postings.inputFiles()) > 1
+    assert digest(postings) == digest(postings_of(documents))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
