@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from filmlake import schemas
 from filmlake.operators.keyed import flag_known, lookup
+from filmlake.operators.sieve import is_worth_sifting, sifted
+from filmlake.runtime import materialize
 
 
 def unseen_records(records: DataFrame, known: DataFrame, load: Sequence[str]) -> DataFrame:
@@ -16,10 +18,13 @@ def unseen_records(records: DataFrame, known: DataFrame, load: Sequence[str]) ->
 
     The ``load`` columns identify and order the loads. A whole backlog is settled at once, since a record is
     admitted exactly if its load is the first to bring its identity. Repeats inside that load all enter; to
-    keep only the first, add the record's position to ``load``.
+    keep only the first, add the record's position to ``load``. Of many records, few but the admitted ones are shuffled.
     """
     debuts = records.groupBy("uuid").agg(F.min(F.struct(*load)).alias("load")).select("uuid", "load.*")
     unseen = debuts.join(known, "uuid", "left_anti")
+    if is_worth_sifting(records):
+        unseen = materialize(unseen)
+        records = sifted(records, unseen, "uuid", *load)
     return lookup(records, unseen, ["uuid", *load], "left_semi")
 
 

@@ -9,6 +9,7 @@ import pytest
 from filmlake.analytics.network import influence
 from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX, SILVER
+from filmlake.operators.admission import unseen_records
 from filmlake.operators.ordering import position_in_place
 from filmlake.operators.sieve import may_have_key
 from filmlake.operators.star import FILM_TABLES, StarBuilder
@@ -232,3 +233,11 @@ def test_a_large_index_is_built_from_its_files_without_shuffling_the_texts(spark
     assert sum("term_bucket=0" in file for file in postings.inputFiles()) > 1
     assert digest(postings) == digest(postings_of(documents))
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
+def test_a_repeated_load_does_not_shuffle_the_records_that_it_skips(spark, data_dir):
+    records = read_bronze(spark, data_dir).withColumnRenamed("seq", "batch_id")
+    unseen = unseen_records(records, records.where("batch_id > 1").select("uuid"), ["batch_id"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffles:
+        assert tuples(unseen, "name") == [("Film 0",), ("Film 1",)]
+    assert max(shuffles) < FILMS / 10
