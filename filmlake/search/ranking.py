@@ -39,13 +39,17 @@ _MOST_ID_RANGES = 4_096
 
 @dataclass(frozen=True)
 class Collection:
-    """Documents, their postings, the terms that occur in those, and the weights of the fields to search."""
+    """Documents, their postings, the terms that occur in those, and the weights of the fields to search.
+
+    The postings may still include those of the ``hidden_ids``, which no search finds.
+    """
 
     documents: DataFrame
     postings: DataFrame
     terms: DataFrame
     weights: Mapping[str, int]
     term_buckets: int | None = None
+    hidden_ids: DataFrame | None = None
 
     @classmethod
     def stored_in(cls, index: SearchIndex) -> Collection:
@@ -66,11 +70,19 @@ class Collection:
     def without_deleted(self) -> Collection:
         """The collection less the documents marked as deleted, which are otherwise found like any other."""
         marked = self.documents.where("is_deleted").select("id")
-        live = self.documents.where("NOT is_deleted")
-        return replace(self, documents=live, postings=self.postings.join(marked, "id", "left_anti"))
+        hidden = marked if self.hidden_ids is None else marked.union(self.hidden_ids)
+        return replace(self, documents=self.documents.where("NOT is_deleted"), hidden_ids=hidden)
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``id`` is not hidden."""
+        return rows if self.hidden_ids is None else rows.join(self.hidden_ids, "id", "left_anti")
 
     def postings_for(self, matches: DataFrame) -> DataFrame:
         """(term, id, weight) for at least the terms of ``matches``."""
+        return self.visible(self.stored_postings_for(matches)).select("term", "id", "weight")
+
+    def stored_postings_for(self, matches: DataFrame) -> DataFrame:
+        """`postings_for` with those of the hidden ids, which are cheaper to drop once they are grouped by id."""
         wanted = has_term_among(few_values(matches, "term"), self.term_buckets)
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
         searched = self.postings.where(wanted & F.col("field").isin(*self.weights))
@@ -102,7 +114,7 @@ def find_hits(collection: Collection, queries: DataFrame, fuzzy: bool) -> DataFr
     words = query_words(queries).withColumn("spelling", spelling(fuzzy))
     spellings = words.select("spelling", "word", (F.col("is_last") & fuzzy).alias("is_last")).distinct()
     matches = materialize(loose_matches(spellings, collection.terms)) if fuzzy else exact_matches(spellings)
-    postings = collection.postings_for(matches)
+    postings = collection.stored_postings_for(matches)
 
     # One number orders by cost and then by falling weight, which keeps the aggregation in a hash table.
     heaviest = max(collection.weights.values())
@@ -111,7 +123,7 @@ def find_hits(collection: Collection, queries: DataFrame, fuzzy: bool) -> DataFr
     per_word = matched.repartition("id").groupBy("id", "spelling").agg(F.min("best").alias("best"))
     found = per_word.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("spelling", "best"))).alias("found"))
 
-    offers = found.withColumn("rarest", F.explode_outer(F.map_keys("found")))
+    offers = collection.visible(found).withColumn("rarest", F.explode_outer(F.map_keys("found")))
     candidates = salted_lookup(offers, by_rarest_word(words, matches, postings), ["rarest"], "id")
     hits = candidates.where("forall(spellings, one -> try_element_at(found, one) IS NOT NULL)")
 

@@ -241,3 +241,16 @@ def test_a_repeated_load_does_not_shuffle_the_records_that_it_skips(spark, data_
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffles:
         assert tuples(unseen, "name") == [("Film 0",), ("Film 1",)]
     assert max(shuffles) < FILMS / 10
+
+
+def test_hiding_deleted_documents_takes_no_further_shuffle_of_the_postings(spark, documents):
+    flagged = documents.withColumn("is_deleted", documents.name == "Film 1")
+    collection = Collection.of(flagged)
+    asked = [{"request_id": number, "query_text": f"drama {number}"} for number in range(3)]
+    queries, _ = distinct_queries(materialize(frame(spark, "search_requests", asked)))
+    volumes = []
+    for searched, expected in ((collection, [(0,), (1,), (2,)]), (collection.without_deleted(), [(0,), (2,)])):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffles:
+            assert tuples(find_hits(searched, queries, fuzzy=False), "query_id") == expected
+        volumes.append(sum(shuffles))
+    assert volumes[1] - volumes[0] < FILMS / 10
