@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.filtering import FilmSearch
 from filmlake.operators.keyed import few_values, lookup, narrowed_to, with_key_in
+from filmlake.operators.sieve import is_worth_sifting, sifted
 from filmlake.operators.star import FILM_DIMENSIONS, Tables
 from filmlake.runtime import in_parallel, materialize
 from filmlake.schemas import SILVER_KEYS
@@ -36,10 +37,15 @@ def _details(star: Tables, wanted: DataFrame) -> DataFrame:
     few = few_values(wanted, "movie_id")
 
     def rows_of(table: str) -> DataFrame:
-        return with_key_in(narrowed_to(star[table], "movie_id", few), wanted, "movie_id")
+        rows = sifted(star[table], wanted, "movie_id") if few is None else narrowed_to(star[table], "movie_id", few)
+        return with_key_in(rows, wanted, "movie_id")
 
     def listed(bridge: str, dimension: str, item: Column, name: str) -> DataFrame:
-        links = lookup(rows_of(bridge), star[dimension], SILVER_KEYS[dimension])
+        links, members, key = rows_of(bridge), star[dimension], SILVER_KEYS[dimension]
+        if is_worth_sifting(members):
+            links = materialize(links)
+            members = sifted(members, links, key)
+        links = lookup(links, members, key)
         in_order = F.sort_array(F.collect_list(F.struct(SILVER_KEYS[bridge], item.alias("item"))))
         return links.groupBy("movie_id").agg(in_order["item"].alias(name))
 

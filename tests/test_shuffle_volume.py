@@ -7,8 +7,10 @@ import hashlib
 import pytest
 
 from filmlake.analytics.network import influence
+from filmlake.functions.lists import crew_credits
 from filmlake.jobs import change, indexing
 from filmlake.jobs.refresh import INDEX, SILVER
+from filmlake.jobs.serving import query_warehouse
 from filmlake.operators.admission import unseen_records
 from filmlake.operators.ordering import position_in_place
 from filmlake.operators.sieve import may_have_key
@@ -254,3 +256,18 @@ def test_hiding_deleted_documents_takes_no_further_shuffle_of_the_postings(spark
             assert tuples(find_hits(searched, queries, fuzzy=False), "query_id") == expected
         volumes.append(sum(shuffles))
     assert volumes[1] - volumes[0] < FILMS / 10
+
+
+def test_a_page_of_the_warehouse_does_not_shuffle_all_actors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("filmlake.operators.sieve._LEAST_SIFTED_BYTES", 2**14)
+    odd = [None, "", ", ", ", , ", "Ann", "Ann, Zoë", "Ann, Zoë, Bo", "Ann,Bo, ,, Cy, ", "Ann, One, Ann, Two"]
+    casts = [*odd, *(", ".join(f"Actor {seq} {one}, Extra" for one in range(100)) for seq in range(FILMS // 100))]
+    films = [film(seq, f"Film {seq}", crew=cast) for seq, cast in enumerate(casts)]
+    lake = stocked_lake(spark, write_inputs(tmp_path, bronze_movies=films), [SILVER])
+    page = query_warehouse(lake, frame(spark, "filter_requests", [{"request_id": 1, "page_limit": 10}]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffles:
+        served = dict(page.select("name", "crew").collect())
+    assert served == dict(lake.bronze.read().where("seq < 10").select("name", crew_credits()).collect())
+    assert max(shuffles) < FILMS / 10
+    links = tuples(lake.silver["bridge_movie_crew"].read(), "movie_crew_id")
+    assert links == [(number + 1,) for number in range(FILMS + 11)]
