@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from filmlake.analytics.network import influence
 from filmlake.functions.lists import crew_credits
 from filmlake.jobs import change, indexing
-from filmlake.jobs.refresh import INDEX, SILVER
+from filmlake.jobs.refresh import INDEX, SILVER, catch_up
 from filmlake.jobs.serving import query_warehouse
 from filmlake.operators.admission import unseen_records
 from filmlake.operators.ordering import position_in_place
@@ -25,7 +26,7 @@ from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
 from filmlake.search.relevance import _first_successful_attempt
 from filmlake.sources.inputs import read_bronze
-from tests.executions import executed_scans, shuffled_columns, shuffled_rows
+from tests.executions import executed_plans, executed_scans, shuffled_columns, shuffled_rows
 from tests.support import entry, film, frame, id_of, tuples, write_inputs
 
 FILMS = 12_000
@@ -271,3 +272,23 @@ def test_a_page_of_the_warehouse_does_not_shuffle_all_actors(spark, tmp_path, mo
     assert max(shuffles) < FILMS / 10
     links = tuples(lake.silver["bridge_movie_crew"].read(), "movie_crew_id")
     assert links == [(number + 1,) for number in range(FILMS + 11)]
+
+
+def test_the_texts_of_a_load_are_cut_into_terms_once(spark, indexed):
+    added = frame(spark, "bronze_movies", [film(FILMS, "Latecomer", overview="A squall")])
+    indexed.bronze.append(added, FILMS)
+    with executed_plans(spark) as plans:
+        catch_up(indexed, [INDEX])
+    assert sum("lower(" in plan for plan in plans) == 1
+    assert digest(indexed.index.terms.read()) == digest(indexed.index.postings.read().select("term").distinct())
+
+
+def test_postings_that_are_written_to_all_buckets_at_once_stay_sorted(spark, lake, documents, monkeypatch):
+    monkeypatch.setitem(_DOCUMENT_FILES, "parquet.block.size", 2**17)
+    with executed_plans(spark) as plans:
+        lake.index.replace(documents)
+    sorts = [line for plan in plans for line in plan.splitlines() if "term#" in line and "ASC NULLS" in line]
+    assert sorts and not any("term_bucket" in line for line in sorts)
+    for file in lake.index.postings.read().inputFiles():
+        terms = pq.ParquetFile(file.removeprefix("file://")).read(["term"])["term"].to_pylist()
+        assert terms == sorted(terms)
