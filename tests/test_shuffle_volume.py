@@ -292,3 +292,14 @@ def test_postings_that_are_written_to_all_buckets_at_once_stay_sorted(spark, lak
     for file in lake.index.postings.read().inputFiles():
         terms = pq.ParquetFile(file.removeprefix("file://")).read(["term"])["term"].to_pylist()
         assert terms == sorted(terms)
+
+
+def test_many_documents_are_removed_without_comparing_their_texts(spark, indexed):
+    lines = [{"line_id": seq, "action": "delete", "id": id_of(f"Film {seq}")} for seq in range(0, FILMS + 1, 40)]
+    with shuffled_columns(spark) as shuffles:
+        indexing.import_documents(indexed, frame(spark, "document_imports", lines))
+    stored = indexed.index.documents.read()
+    assert shuffles and not any("old_text" in columns for columns in shuffles)
+    assert stored.count() == FILMS - FILMS // 40
+    assert digest(indexed.index.postings.read()) == digest(postings_of(stored))
+    assert tuples(indexed.report("documents_not_found").read(), "id") == [(id_of(f"Film {FILMS}"),)]
