@@ -26,6 +26,7 @@ from filmlake.search.postings import postings_of
 from filmlake.search.ranking import Collection, find_hits
 from filmlake.search.relevance import _first_successful_attempt
 from filmlake.sources.inputs import read_bronze
+from filmlake.sources.uploads import read_uploads
 from tests.executions import executed_plans, executed_scans, shuffled_columns, shuffled_rows
 from tests.support import entry, film, frame, id_of, tuples, write_inputs
 
@@ -303,3 +304,15 @@ def test_many_documents_are_removed_without_comparing_their_texts(spark, indexed
     assert stored.count() == FILMS - FILMS // 40
     assert digest(indexed.index.postings.read()) == digest(postings_of(stored))
     assert tuples(indexed.report("documents_not_found").read(), "id") == [(id_of(f"Film {FILMS}"),)]
+
+
+def test_the_rows_of_many_csv_files_are_shuffled_once(spark, tmp_path):
+    files, rows = 10, 200
+    for number in range(files):
+        lines = (f"Film {number} {row},01/02/2023\n" for row in range(rows))
+        (tmp_path / f"{number}__films.csv").write_text("names,date_x\n" + "".join(lines))
+    records = read_uploads(spark, str(tmp_path)).records
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffles:
+        found = set(map(tuple, records.select("file_id", "record_no", "name").collect()))
+    assert found == {(number, row + 1, f"Film {number} {row}") for number in range(files) for row in range(rows)}
+    assert sum(shuffles) < 1.1 * files * rows
