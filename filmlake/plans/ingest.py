@@ -68,7 +68,9 @@ def validate_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_stored(lake: Lake, loaded: load.Load, *origin: str) -> DataFrame:
     """The added rows as bronze now holds them, each with the columns that say where it came from."""
-    stored = loaded.added.select("seq", *origin).join(lake.bronze.read().select("seq", "uuid", *FILM_FIELDS), "seq")
+    bronze = lake.bronze.snapshot()
+    appended = bronze.read().where(f"seq > {bronze.last_seq - loaded.count}")
+    stored = loaded.added.select("seq", *origin).join(appended.select("seq", "uuid", *FILM_FIELDS), "seq")
     return stored.select(*origin, "seq", "uuid", *FILM_FIELDS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +17,10 @@ from filmlake.operators.admission import unseen_records
 from filmlake.operators.ordering import position_in_place
 from filmlake.operators.sieve import may_have_key
 from filmlake.operators.star import FILM_TABLES, StarBuilder
-from filmlake.plans import changes, search, streams
+from filmlake.plans import changes, ingest, search, streams
 from filmlake.plans.staging import stocked_lake
 from filmlake.runtime import materialize, session_settings
+from filmlake.schemas import FILM_FIELDS
 from filmlake.search.documents import documents_of, documents_of_catalogue
 from filmlake.search.index import _DOCUMENT_FILES
 from filmlake.search.matching import distinct_queries
@@ -316,3 +318,11 @@ def test_the_rows_of_many_csv_files_are_shuffled_once(spark, tmp_path):
         found = set(map(tuple, records.select("file_id", "record_no", "name").collect()))
     assert found == {(number, row + 1, f"Film {number} {row}") for number in range(files) for row in range(rows)}
     assert sum(shuffles) < 1.1 * files * rows
+
+
+def test_created_records_are_read_back_without_shuffling_the_catalogue(spark, tmp_path):
+    films = [film(seq, f"Film {seq}") for seq in range(FILMS // 5)]
+    body = json.dumps([dict.fromkeys(FILM_FIELDS, "1") | {"name": name} for name in ("First", "Second")])
+    folder = write_inputs(tmp_path, bronze_movies=films, create_requests=[{"request_id": 1, "body": body}])
+    created = read_back(spark, ingest.create_records, folder)
+    assert tuples(created, "seq", "name") == [(len(films), "First"), (len(films) + 1, "Second")]
